@@ -1,0 +1,156 @@
+"""Solving ``(K + penalty I) alpha = y`` for a set whose kernel matrix fits on no single machine.
+
+Preconditioned conjugate gradients over tiles of points. K is never stored: every step recomputes its blocks across
+the cluster. A Nyström approximation of K preconditions the system (Cutajar and others, 2016); it decides how many
+steps are needed but has no effect on the solution. The vectors stay in a table, and only sums whose size depends on
+the number of landmarks are collected.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.execution import materialize, parallelism
+from tallymill.operators.kernels.arrays import kernel_products, to_matrix
+from tallymill.operators.kernels.feature_maps import NystromMap
+from tallymill.operators.kernels.landmarks import landmark_matrix
+from tallymill.operators.kernels.ridge import sum_products
+from tallymill.operators.kernels.sets import TILE_POINTS, count_tiles, map_tile_pairs, pack_tiles
+
+LANDMARKS = 2500
+RELATIVE_RESIDUAL = 1e-10
+MAX_STEPS = 2000
+
+_VECTORS = ("alpha", "residual", "direction", "product")
+_STATE = "tile int, n_tiles int, vec array<array<double>>, " + ", ".join(f"{name} array<double>" for name in _VECTORS)
+
+
+class _Sums:
+    """Sums over all points, from which the residual after a step of any length can be described."""
+
+    def __init__(self, totals: np.ndarray):
+        self.slope, self.curvature = totals[:2]
+        self._dots = totals[2:6].reshape(2, 2)
+        self._at_landmarks = totals[6:].reshape(-1, 2)
+
+    def squared_residual(self, length: float) -> float:
+        """The squared norm of ``residual - length * product``."""
+        return self._dots @ (1.0, -length) @ (1.0, -length)
+
+    def residual_at_landmarks(self, length: float) -> np.ndarray:
+        """That vector's kernel-weighted sum at each landmark."""
+        return self._at_landmarks @ (1.0, -length)
+
+
+@dataclass(frozen=True, eq=False)
+class _Step:
+    """One step as the tasks see it. ``product`` stands for ``(K + penalty I) direction`` throughout."""
+
+    landmarks: np.ndarray
+    bandwidth: float
+    penalty: float
+    length: float
+    momentum: float
+    correction: np.ndarray
+
+    def advance(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Move every tile along the last direction and give it its part of the next one."""
+        for tile in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+            alpha, residual, direction, product = (tile[name][0].values.to_numpy() for name in _VECTORS)
+            alpha, residual = alpha + self.length * direction, residual - self.length * product
+            points = to_matrix(tile["vec"][0].values)
+            explained, _ = kernel_products(points, self.landmarks, self.bandwidth, right_weights=self.correction)
+            moved = (alpha, residual, residual - explained + self.momentum * direction, product)
+            yield pa.record_batch([*tile.columns[:3], *(pa.array([vector]) for vector in moved)], tile.column_names)
+
+    def multiply(self, tiles: pa.Table) -> pa.Table:
+        """One block's contributions to ``product``. A diagonal block also carries its tile's state onward."""
+        points = [to_matrix(cell.values) for cell in tiles["vec"]]
+        directions = [cell.values.to_numpy() for cell in tiles["direction"]]
+        products = kernel_products(points[0], points[-1], self.bandwidth, directions[0], directions[-1])
+        state = tiles.select(["tile", "n_tiles", "vec", *_VECTORS[:-1]])
+        if len(tiles) == 1:
+            return state.append_column("product", pa.array([products[0] + self.penalty * directions[0]]))
+        blanks = [pa.nulls(2, column.type) for column in state.columns[1:]]
+        return pa.table([state["tile"], *blanks, pa.array(products)], [*state.column_names, "product"])
+
+    def gather(self, parts: pa.Table) -> pa.Table:
+        """Add up one tile's contributions and work out its share of the sums that steer the next step."""
+        product = to_matrix(parts["product"]).sum(axis=0)
+        tile = parts.drop_null().drop_columns("product")
+        residual, direction = (tile[name][0].values.to_numpy() for name in ("residual", "direction"))
+        points, both = to_matrix(tile["vec"][0].values), np.column_stack([residual, product])
+        _, at_landmarks = kernel_products(points, self.landmarks, self.bandwidth, left_weights=both)
+        sums = np.concatenate([direction @ both, (both.T @ both).ravel(), at_landmarks.ravel()])
+        return tile.append_column("product", pa.array([product])).append_column("sums", pa.array([sums]))
+
+    def run(self, state: DataFrame) -> tuple[DataFrame, _Sums]:
+        """The state after this step, written to shared storage, and its sums over all tiles."""
+        parts = map_tile_pairs(state.mapInArrow(self.advance, _STATE), self.multiply, _STATE)
+        by_tile = parts.repartitionById(parallelism(state.sparkSession), "tile").groupBy("tile")
+        state = materialize(by_tile.applyInArrow(self.gather, f"{_STATE}, sums array<double>"))
+        sums = state.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
+        return state.drop("sums"), _Sums(np.array([total for _, total in sorted(sums)]))
+
+
+def solve_dual(
+    train: DataFrame,
+    n_train: int,
+    bandwidth: float,
+    penalty: float,
+    tile_points: int = TILE_POINTS,
+    n_landmarks: int = LANDMARKS,
+) -> DataFrame:
+    """Tiles of the training points, as rows of ``tile``, ``n_tiles``, ``vec`` and their dual coefficients ``alpha``."""
+    nystrom = NystromMap.on(landmark_matrix(train, n_landmarks, "random"), bandwidth)
+    inverse = np.linalg.inv(sum_products(train, nystrom, F.lit(True))[0].penalized(penalty))
+    tiles = pack_tiles(train.select("point_id", "vec", "y"), n_train, tile_points)
+    zeros = F.array_repeat(F.lit(0.0), F.size("y"))
+    state = tiles.select("tile", "n_tiles", "vec", *[(F.col("y") if v == "residual" else zeros).alias(v) for v in _VECTORS])
+
+    def precondition(squared_norm: float, at_landmarks: np.ndarray) -> tuple[float, np.ndarray]:
+        """A residual's energy under the preconditioner, and the landmark weights of the part it takes out."""
+        projected = nystrom.whitening @ at_landmarks
+        fitted = inverse @ projected
+        return squared_norm - projected @ fitted, nystrom.whitening @ fitted
+
+    # The first pass moves nothing: it measures the labels against the landmarks, which gives the first direction.
+    step = _Step(nystrom.landmarks, bandwidth, penalty, length=0.0, momentum=0.0, correction=np.zeros(nystrom.width))
+    state, sums = step.run(state)
+    target = RELATIVE_RESIDUAL**2 * sums.squared_residual(0.0)
+    step = replace(step, correction=precondition(0.0, sums.residual_at_landmarks(0.0))[1])
+    for _ in range(MAX_STEPS):
+        state, sums = step.run(state)
+        if sums.squared_residual(0.0) <= target:
+            return state.select("tile", "n_tiles", "vec", "alpha")
+        length = sums.slope / sums.curvature
+        energy, correction = precondition(sums.squared_residual(length), sums.residual_at_landmarks(length))
+        step = replace(step, length=length, momentum=max(energy, 0.0) / sums.slope, correction=correction)
+    raise ArithmeticError(f"no convergence in {MAX_STEPS} steps; raise the penalty or the number of landmarks")
+
+
+def predict_dual(
+    points: DataFrame, n_points: int, fitted: DataFrame, bandwidth: float, tile_points: int = TILE_POINTS
+) -> DataFrame:
+    """``point_id`` and ``prediction`` from the tiles of :func:`solve_dual`, one kernel block at a time."""
+    n_fitted_tiles = fitted.select("n_tiles").first()[0]
+    tiles = pack_tiles(points.select("point_id", "vec"), n_points, tile_points)
+    targets = tiles.selectExpr("tile", "point_id", "vec", f"explode(sequence(0, {n_fitted_tiles - 1})) AS source")
+    n_tiles = count_tiles(n_points, tile_points)
+    sources = fitted.selectExpr("tile AS source", "vec AS source_vec", "alpha", f"explode(sequence(0, {n_tiles - 1})) AS tile")
+
+    def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, vec, source_vec, alpha in zip(*batch.columns):
+                sides = to_matrix(vec.values), to_matrix(source_vec.values)
+                part, _ = kernel_products(*sides, bandwidth, right_weights=alpha.values.to_numpy())
+                yield pa.record_batch({"point_id": ids.values, "part": part})
+
+    tasks = parallelism(points.sparkSession)
+    blocks = targets.repartition(tasks, "tile", "source").join(sources.hint("merge"), ["tile", "source"])
+    parts = blocks.select("point_id", "vec", "source_vec", "alpha").mapInArrow(contributions, "point_id bigint, part double")
+    return parts.groupBy("point_id").agg(F.sum("part").alias("prediction"))
