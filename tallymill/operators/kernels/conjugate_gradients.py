@@ -90,9 +90,11 @@ class _Step:
 
     def run(self, state: DataFrame) -> tuple[DataFrame, _Sums]:
         """The state after this step, written to shared storage, and its sums over all tiles."""
-        parts = map_tile_pairs(state.mapInArrow(self.advance, _STATE), self.multiply, _STATE)
+        # Spark would count the ``self`` of a bound method as a parameter and pass the group's key as well.
+        multiply, gather = (lambda tiles: self.multiply(tiles)), (lambda parts: self.gather(parts))
+        parts = map_tile_pairs(state.mapInArrow(self.advance, _STATE), multiply, _STATE)
         by_tile = parts.repartitionById(parallelism(state.sparkSession), "tile").groupBy("tile")
-        state = materialize(by_tile.applyInArrow(self.gather, f"{_STATE}, sums array<double>"))
+        state = materialize(by_tile.applyInArrow(gather, f"{_STATE}, sums array<double>"))
         sums = state.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
         return state.drop("sums"), _Sums(np.array([total for _, total in sorted(sums)]))
 

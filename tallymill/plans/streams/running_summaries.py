@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators import moments
 from tallymill.operators.sketches.bloom import BloomFilter, bits_for
 from tallymill.operators.sketches.count_min import CountMinSketch
 from tallymill.operators.sketches.hyperloglog import HyperLogLog
@@ -26,7 +27,9 @@ def watch_order_prices(
     target = output_target(spark, output, "price-stats")
     orders = raw_csv.valid_records(raw_csv.stream_lines(spark, csv_dir, files_per_batch), ORDER_SCHEMA)
     summaries.keep_moments(orders, target, "price").awaitTermination()
-    return target.table(ANSWERS).read().selectExpr(
+    answers = target.table(ANSWERS)
+    current = answers.read() if answers.exists else moments.describe(moments.summarize(spark.range(0), "id"))
+    return current.selectExpr(
         "n_values AS n_prices",
         "mean AS mean_price",
         "sqrt(var_population) AS std_price",

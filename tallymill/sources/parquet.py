@@ -46,7 +46,7 @@ def _folder_name(value: Column) -> Column:
     text = F.nullif(value.cast("string"), F.lit(""))
     slug = F.substring(F.regexp_replace(text, r"\W+", "_"), 1, 40)
     escaped = F.concat(slug, F.lit("~"), F.substring(F.sha2(text, 256), 1, 24))
-    return F.when(text.rlike(r"\A[\w-]{1,64}\z"), text).otherwise(escaped)
+    return F.when(text.rlike(r"\A(?!_)[\w-]{1,64}\z"), text).otherwise(escaped)
 
 
 def write_by_key(df: DataFrame, path: str, key: str) -> None:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallymill.operators import ordering
-
-pytest.register_assert_rewrite("tests.support")
+from tallymill.sources.tables import SCHEMAS
+from tests.awkward_tables import as_arrow, write_awkward_tables, write_table
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,53 @@ def tiny_blocks(monkeypatch):
     """Cut even a few dozen rows into many blocks, so that small tests cross block borders all the time."""
     monkeypatch.setattr(ordering, "MIN_TASK_ROWS", 1)
     monkeypatch.setattr(ordering, "TARGET_TASK_ROWS", 25)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    """A folder of small input tables full of edge values."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A folder of input tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def shared_dir():
+    """A folder of realistic input tables."""
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(params=["shared_dir", "awkward_dir"])
+def tables_dir(request):
+    """The realistic tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Make a DataFrame from tuples and a schema."""
+    return lambda rows, schema: spark.createDataFrame(as_arrow(rows, schema), schema)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)

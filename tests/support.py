@@ -1,6 +1,7 @@
 """Comparing results with DuckDB, and looking into plans."""
 
 import inspect
+import json
 import math
 import os
 from collections.abc import Callable, Iterable, Sequence
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallymill.sources.tables import SCHEMAS, table_path
+from tallymill.sources.versions import MARKER
 
 NAN, INF = math.nan, math.inf
 
@@ -72,14 +74,25 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, to
     assert not differing, f"{len(differing)} rows differ, the first being {differing[0]}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The result has the columns, types and rows that the SQL gives."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """The result has the columns, types and rows that the SQL gives. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(rows_of(actual), rows_of(expected))
+    return len(actual)
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan as text."""
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as text: the final one if the DataFrame has run, and otherwise the initial one."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def published(output: Path | str) -> Path:
+    """The folder of an output's newest finished version."""
+    return max(Path(output).glob(f"v*/{MARKER}")).parent
+
+
+def metrics_of(output: Path | str) -> dict:
+    """The metrics that a job saved with its output."""
+    return json.loads((published(output) / "metrics.json").read_text())
