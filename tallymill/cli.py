@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import UnionType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def _converter(annotation: Any) -> Callable[[str], Any] | None:
     """How to read a parameter from text; None for one that takes code."""
-    kinds = [kind for kind in get_args(annotation) if kind is not NoneType] if isinstance(annotation, UnionType) else [annotation]
+    kinds = get_args(annotation) if isinstance(annotation, UnionType) else [annotation]
     if Callable in kinds:
         return None
     return kinds[0] if kinds[0] in (str, int, float) else json.loads
@@ -52,7 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if (convert := _converter(parameter.annotation)) is None:
                 continue
@@ -61,7 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it"
+        )
     return parser
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.sources import files
 
 SPLIT_BYTES = 128 << 20
+SMALLEST_SPLIT_BYTES = 4 << 20
 TASK_WAVES = 4
 MAX_CONCURRENT_JOBS = 8
 
@@ -30,10 +31,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(df: DataFrame, at_least: int = 1) -> DataFrame:
-    """Share a small input among all cores ahead of costly per-row work. A large one has splits enough already."""
+def spread(df: DataFrame, at_least: int = 1, enough_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Share a small input among all cores ahead of costly per-row work.
+
+    An input with ``enough_bytes`` per core has enough splits as it is, and is not shuffled.
+    """
     tasks = max(at_least, parallelism(df.sparkSession))
-    return df.repartition(tasks) if estimated_bytes(df) < tasks * SPLIT_BYTES else df
+    return df.repartition(tasks) if estimated_bytes(df) < tasks * enough_bytes else df
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key ahead of work that is heavy for its bytes, which adaptive execution would give too few tasks."""
+    spark = df.sparkSession
+    return df.repartition(max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def few_waves(df: DataFrame) -> DataFrame:

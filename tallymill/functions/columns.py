@@ -1,4 +1,4 @@
-"""Accepting either a column or its name."""
+"""Small helpers for building expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(text: str) -> str:
+    """Any text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

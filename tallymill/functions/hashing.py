@@ -6,27 +6,28 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName, as_column
 
 
-def _sha256_hex(item: ColumnOrName) -> Column:
-    return F.sha2(as_column(item).cast("string"), 256)
+def _hex_digits(digest: Column, start: int, end: int) -> Column:
+    return F.conv(F.substring(digest, start + 1, end - start), 16, 10).cast("long")
 
 
-def _word(hex_digest: Column, number: int) -> Column:
-    return F.conv(F.substring(hex_digest, 8 * number + 1, 8), 16, 10).cast("long")
+def _sha256(item: ColumnOrName) -> Column:
+    return F.sha2(as_column(item).cast("string"), 256)
 
 
 def sha256_prefix(item: ColumnOrName) -> Column:
     """The first 32 bits of the SHA-256 digest of the item's text, as an unsigned number."""
-    return _word(_sha256_hex(item), 0)
+    return _hex_digits(_sha256(item), 0, 8)
 
 
 def sha256_bucket(item: ColumnOrName, n_buckets: int) -> Column:
-    """The whole SHA-256 digest of the item's text modulo ``n_buckets``."""
+    """The whole SHA-256 digest of the item's text modulo ``n_buckets``, by long division."""
     if not 1 <= n_buckets <= 2**31:
         raise ValueError("n_buckets must lie between 1 and 2**31")
-    digest = _sha256_hex(item)
-    remainder = F.lit(0)
-    for number in range(8):
-        remainder = F.pmod(remainder * 2**32 + _word(digest, number), n_buckets)
+    digest, remainder = _sha256(item), F.expr("0L")
+    digits_at_once = (63 - n_buckets.bit_length()) // 4
+    for start in range(0, 64, digits_at_once):
+        end = min(start + digits_at_once, 64)
+        remainder = F.pmod(F.shiftleft(remainder, 4 * (end - start)) + _hex_digits(digest, start, end), n_buckets)
     return remainder.cast("int")
 
 

@@ -3,7 +3,6 @@
 import math
 import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -82,15 +81,14 @@ def bin_label(value: ColumnOrName, edges: Sequence[float], labels: Sequence[str]
     return labelled
 
 
-def band(value: ColumnOrName, edges: range) -> Column:
+def band(column: str, edges: range) -> Column:
     """How many of the evenly spaced ``edges`` lie strictly below a finite value.
 
     Division only finds the nearest edge. A comparison with that edge decides, so rounding cannot move a value
     into the neighbouring band.
     """
-    value = as_column(value)
-    nearest = F.least(F.greatest(F.rint((value - edges.start) / edges.step), F.lit(0)), F.lit(len(edges) - 1))
-    return nearest.cast("int") + (value > nearest * edges.step + edges.start).cast("int")
+    nearest = f"int(least(greatest(rint((`{column}` - {edges.start}) / {edges.step}), 0), {len(edges) - 1}))"
+    return F.expr(f"{nearest} + int(`{column}` > {edges.start} + {edges.step} * {nearest})")
 
 
 def money(amount: ColumnOrName) -> Column:

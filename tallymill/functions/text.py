@@ -11,7 +11,7 @@ from tallymill.functions.columns import ColumnOrName, as_column
 
 def words(text: ColumnOrName) -> Column:
     """The lower-cased words of a text, cut at runs of Unicode white space."""
-    return F.array_remove(F.split(F.lower(text), r"\p{IsWhite_Space}+"), "")
+    return F.array_remove(F.split(F.lower(text), r"\p{IsWhite_Space}"), "")
 
 
 def numbered_label(prefix: str, number: ColumnOrName, digits: int = 0) -> Column:

@@ -4,10 +4,6 @@ With a known, modest dimension the sums are spelled out term by term, which keep
 Spark interprets lambda functions.
 """
 
-import math
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,16 +12,14 @@ from tallymill.functions.columns import ColumnOrName, as_column
 MAX_SPELLED_OUT_TERMS = 64
 
 
-def is_usable(vector: ColumnOrName, dimension: int) -> Column:
+def is_usable(vector: str, dimension: int) -> Column:
     """True if the vector holds exactly ``dimension`` numbers, all finite; otherwise false or null."""
-    checks = [
-        F.size(vector) == dimension,
-        F.array_min(vector) > -math.inf,
-        F.array_max(vector) < math.inf,
-        # Searching in vain gives null rather than false when the array holds a null.
-        F.isnotnull(F.array_contains(vector, math.inf)),
-    ]
-    return reduce(operator.and_, checks)
+    # NaN is the greatest of all numbers, and a vain search gives null rather than false if the array holds a null.
+    return F.expr(
+        f"""size(`{vector}`) = {dimension}
+        AND array_max(`{vector}`) < double('inf')
+        AND NOT array_contains(`{vector}`, double('-inf'))"""
+    )
 
 
 def _sum_of_terms(term: str, left: str, right: str, dimension: int | None) -> Column:

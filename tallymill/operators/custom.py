@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def row_formula(formula: Callable[[pd.DataFrame], pd.Series], columns: Sequence[str], returns: str = "double") -> Column:
+def row_formula(
+    formula: Callable[[pd.DataFrame], pd.Series], columns: Sequence[str], returns: str = "double"
+) -> Column:
     """A column computed by ``formula``, which gets batches of ``columns`` and returns one value per row."""
 
     @F.pandas_udf(returns)

@@ -46,7 +46,9 @@ def extract_region(
     table = StoredTable(messages.sparkSession, path, {"run": run_label(), "step": F.format_string("%03d", "step_h")})
     reaches_box = f"lat0 >= {float(box.south)}D AND lat0 - (n_lat - 1) / {NODES_PER_DEGREE} <= {float(box.north)}D"
     candidates = messages.where(wanted).where(reaches_box)
-    runs = dict(candidates.select(*STEP).distinct().select(table.partition_name(), F.expr("string(run_time)")).collect())
+    runs = dict(
+        candidates.select(*STEP).distinct().select(table.partition_name(), F.expr("string(run_time)")).collect()
+    )
 
     def rows_of(steps: Sequence[str]) -> DataFrame:
         # The range of runs is implied by the steps, but unlike them it lets the scan skip data.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.execution import spread_by
 from tallymill.functions.numeric import is_finite
 from tallymill.functions.weather import NODES_AROUND_GLOBE, NODES_PER_DEGREE
 
@@ -37,9 +38,10 @@ def _point_on(edge: str) -> str:
         first, second = sorted((number, (number + 1) % 4), key=_CORNERS.__getitem__)
         (row, column), runs_north = _CORNERS[first], number % 2
         along = f"(contour - corner{first}) / (corner{second} - corner{first})"
+        first_node = f"(row + {row}) * {NODES_AROUND_GLOBE} + (col + {column}) % {NODES_AROUND_GLOBE}"
         branches.append(
             f"""WHEN {number} THEN struct(
-                ((row + {row}) * {NODES_AROUND_GLOBE} + (col + {column}) % {NODES_AROUND_GLOBE}) * 2 + {runs_north} AS id,
+                ({first_node}) * 2 + {runs_north} AS id,
                 (row + {row} + {along if runs_north else 0}) / {NODES_PER_DEGREE} AS lat,
                 pmod((col + {column} + {0 if runs_north else along}) / {NODES_PER_DEGREE} + 180, 360) - 180 AS lon)"""
         )
@@ -58,7 +60,9 @@ def contour_segments(values: DataFrame, by: Sequence[str], levels: Sequence[floa
     corners = [f"corner{corner}" for corner in range(4)]
     cells = (
         values.where(is_finite("value"))
-        .withColumns({f"node_{axis}": F.expr(f"int({x} * {NODES_PER_DEGREE})") for axis, x in (("row", "lat"), ("col", "lon"))})
+        .withColumns(
+            {f"node_{axis}": F.expr(f"int({x} * {NODES_PER_DEGREE})") for axis, x in (("row", "lat"), ("col", "lon"))}
+        )
         .select(*by, "value", F.expr(f"inline(array({cells_of_node}))"))
         .groupBy(*by, "row", "col")
         .agg(*[F.expr(f"max(if(corner = {number}, value, NULL)) AS {name}") for number, name in enumerate(corners)])
@@ -70,7 +74,9 @@ def contour_segments(values: DataFrame, by: Sequence[str], levels: Sequence[floa
     shapes = [[4 * a + b for a, b in _crossings(high, centre)] for centre in (False, True) for high in range(16)]
     heights = [*corners, f"({' + '.join(corners)}) / 4"]
     shape = F.expr(" + ".join(f"if({height} > contour, {2**bit}, 0)" for bit, height in enumerate(heights)))
-    segments = crossed.withColumn("edges", F.explode(F.get(F.from_json(F.lit(str(shapes)), "array<array<int>>"), shape)))
+    segments = crossed.withColumn(
+        "edges", F.explode(F.get(F.from_json(F.lit(str(shapes)), "array<array<int>>"), shape))
+    )
     ends = {"start": _point_on("edges div 4"), "end": _point_on("edges % 4")}
     return segments.select(*by, "contour", *[F.expr(point).alias(name) for name, point in ends.items()])
 
@@ -107,4 +113,5 @@ def link_segments(segments: DataFrame) -> DataFrame:
         }
         return pa.table({name: group[name].take([0] * len(lines)) for name in names} | described)
 
-    return segments.groupBy(*names).applyInArrow(link, StructType([*keys, *StructType.fromDDL(_LINE)]))
+    per_contour = spread_by(segments, *names).groupBy(*names)
+    return per_contour.applyInArrow(link, StructType([*keys, *StructType.fromDDL(_LINE)]))

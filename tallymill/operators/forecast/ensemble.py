@@ -14,6 +14,8 @@ from tallymill.functions.text import look_up
 from tallymill.operators.forecast.fields import FIELD, Field, field_values
 from tallymill.operators.forecast.verification import with_truth
 
+SLOTS = 16
+
 
 def _total(term: str) -> str:
     """SQL that adds up a term over the members, each being ``x`` at 0-based rank ``i``."""
@@ -31,13 +33,20 @@ def _n_above(threshold: Column) -> Column:
 
 
 def cases(ensemble: DataFrame) -> DataFrame:
-    """One row per case with finite values: ``members``, ``n_members``, ``mean_value`` and the sample ``variance``."""
+    """One row per case with finite values: ``members``, ``n_members``, ``mean_value`` and the sample ``variance``.
+
+    Members are first pivoted into a fixed number of slots. That drops repeated rows and folds a case into a row or two
+    ahead of the shuffle, in a plain hash aggregation.
+    """
     keys = [name for name in ensemble.columns if name not in ("member_no", "value")]
-    members = F.expr("sort_array(collect_set(struct(member_no, value)).value) AS members")
+    slots = ", ".join(f"max(value) FILTER (WHERE slot = {slot})" for slot in range(SLOTS))
     return (
         ensemble.where(is_finite("value"))
+        .withColumn("slot", F.pmod("member_no", F.lit(SLOTS)))
+        .groupBy(*keys, F.expr("member_no - slot"))
+        .agg(F.expr(f"array_compact(array({slots})) AS members"))
         .groupBy(*keys)
-        .agg(members)
+        .agg(F.expr("sort_array(flatten(collect_list(members))) AS members"))
         .withColumn("n_members", F.size("members"))
         .withColumn("mean_value", F.expr(f"members[0] + {_total('x - members[0]')} / n_members"))
         .withColumn("variance", F.expr(f"try_divide({_total('(x - mean_value) * (x - mean_value)')}, n_members - 1)"))

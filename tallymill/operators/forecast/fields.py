@@ -1,11 +1,14 @@
 """Selecting fields from a grid table and lining them up node by node."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import quoted
 from tallymill.functions.numeric import finite, is_finite
 from tallymill.functions.weather import celsius, fahrenheit, hectopascals, height_metres, signed_longitude
 
@@ -26,8 +29,8 @@ class Field(NamedTuple):
 
     def matches(self) -> Column:
         """Whether a row belongs to this field, in a form that reaches the Parquet scan."""
-        named = (F.col("short_name") == self.short_name) & (F.col("level_type") == self.level_type)
-        return named & (F.col("level") == self.level)
+        name, kind = quoted(self.short_name), quoted(self.level_type)
+        return F.expr(f"short_name = {name} AND level_type = {kind} AND level = {self.level:d}")
 
 
 TEMPERATURE_2M = Field("2t", "heightAboveGround", 2)
@@ -73,10 +76,10 @@ def field_values(grid: DataFrame, field: Field) -> DataFrame:
 
 def side_by_side(grid: DataFrame, **fields: Field) -> DataFrame:
     """One row per step and node that has any of the fields, with a column for each. One shuffle, and no join."""
-    label = F.coalesce(*[F.when(field.matches(), name) for name, field in fields.items()])
-    candidates = grid.where(F.col("short_name").isin([field.short_name for field in fields.values()]))
-    wanted = candidates.where(is_finite("value")).withColumn("_field", label).where("_field IS NOT NULL")
-    return wanted.groupBy(*STEP, *NODE).agg(*[F.expr(f"max(if(_field = '{n}', value, NULL)) AS {n}") for n in fields])
+    wanted = grid.where(reduce(operator.or_, (field.matches() for field in fields.values()))).where(is_finite("value"))
+    value = F.col("value")
+    columns = [F.max(F.when(field.matches(), value)).alias(name) for name, field in fields.items()]
+    return wanted.groupBy(*STEP, *NODE).agg(*columns)
 
 
 def with_totals(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -123,11 +126,16 @@ def region_stats(grid: DataFrame) -> DataFrame:
 
 def catalog(grid: DataFrame) -> DataFrame:
     """Per run and field: its steps, its nodes, and how many values are present, missing or loaded more than once."""
-    once = grid.groupBy(*GRID_KEY).agg(F.count("*").alias("copies"), F.count(finite("value")).alias("finite_copies"))
-    return once.groupBy("run_time", *FIELD).agg(
-        F.sort_array(F.collect_set("step_h")).alias("step_list"),
-        F.count_distinct(*NODE).alias("n_nodes"),
-        F.expr("count_if(finite_copies > 0) AS n_values"),
-        F.expr("count_if(finite_copies = 0) AS n_missing"),
-        F.expr("sum(copies - 1) AS n_repeats"),
+    run_and_field = ["run_time", *FIELD]
+    once = grid.groupBy(*GRID_KEY).agg(F.count("*").alias("copies"), F.max(finite("value")).alias("value"))
+    by_step_or_node = once.groupingSets([[*run_and_field, "step_h"], [*run_and_field, *NODE]], *GRID_KEY).agg(
+        F.sum("copies").alias("n_copies"), F.count("*").alias("n_rows"), F.count("value").alias("n_values")
+    )
+    over_steps = "FILTER (WHERE step_h IS NOT NULL)"
+    return by_step_or_node.groupBy(*run_and_field).agg(
+        F.sort_array(F.collect_list("step_h")).alias("step_list"),
+        F.count("lat").alias("n_nodes"),
+        F.expr(f"sum(n_values) {over_steps} AS n_values"),
+        F.expr(f"sum(n_rows - n_values) {over_steps} AS n_missing"),
+        F.expr(f"sum(n_copies - n_rows) {over_steps} AS n_repeats"),
     )

@@ -99,7 +99,7 @@ def search_budgets(
         return _first_sufficient(set_id, size, errors, tolerance)
 
     sets = PointSets(points.select("point_id", "set_id", "vec"), max_task_points)
-    found = sets.small().groupBy("set_id").applyInArrow(search_in_task, _RESULT)
+    found = sets.map_small(search_in_task, _RESULT)
     if large := sets.map_large(search_across_tasks):
         found = found.unionByName(points.sparkSession.createDataFrame(pa.Table.from_pylist(large)))
     return found.withColumns({name: F.col(name).cast("int") for name in ("rounds", "n_landmarks")})

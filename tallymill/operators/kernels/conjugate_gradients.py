@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import materialize, parallelism
+from tallymill.execution import materialize, parallelism, spread_by
 from tallymill.operators.kernels.arrays import kernel_products, to_matrix
 from tallymill.operators.kernels.feature_maps import NystromMap
 from tallymill.operators.kernels.landmarks import landmark_matrix
@@ -112,7 +112,9 @@ def solve_dual(
     inverse = np.linalg.inv(sum_products(train, nystrom, F.lit(True))[0].penalized(penalty))
     tiles = pack_tiles(train.select("point_id", "vec", "y"), n_train, tile_points)
     zeros = F.array_repeat(F.lit(0.0), F.size("y"))
-    state = tiles.select("tile", "n_tiles", "vec", *[(F.col("y") if v == "residual" else zeros).alias(v) for v in _VECTORS])
+    state = tiles.select(
+        "tile", "n_tiles", "vec", *[(F.col("y") if v == "residual" else zeros).alias(v) for v in _VECTORS]
+    )
 
     def precondition(squared_norm: float, at_landmarks: np.ndarray) -> tuple[float, np.ndarray]:
         """A residual's energy under the preconditioner, and the landmark weights of the part it takes out."""
@@ -143,7 +145,9 @@ def predict_dual(
     tiles = pack_tiles(points.select("point_id", "vec"), n_points, tile_points)
     targets = tiles.selectExpr("tile", "point_id", "vec", f"explode(sequence(0, {n_fitted_tiles - 1})) AS source")
     n_tiles = count_tiles(n_points, tile_points)
-    sources = fitted.selectExpr("tile AS source", "vec AS source_vec", "alpha", f"explode(sequence(0, {n_tiles - 1})) AS tile")
+    sources = fitted.selectExpr(
+        "tile AS source", "vec AS source_vec", "alpha", f"explode(sequence(0, {n_tiles - 1})) AS tile"
+    )
 
     def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +156,8 @@ def predict_dual(
                 part, _ = kernel_products(*sides, bandwidth, right_weights=alpha.values.to_numpy())
                 yield pa.record_batch({"point_id": ids.values, "part": part})
 
-    tasks = parallelism(points.sparkSession)
-    blocks = targets.repartition(tasks, "tile", "source").join(sources.hint("merge"), ["tile", "source"])
-    parts = blocks.select("point_id", "vec", "source_vec", "alpha").mapInArrow(contributions, "point_id bigint, part double")
+    blocks = spread_by(targets, "tile", "source").join(sources.hint("merge"), ["tile", "source"])
+    parts = blocks.select("point_id", "vec", "source_vec", "alpha").mapInArrow(
+        contributions, "point_id bigint, part double"
+    )
     return parts.groupBy("point_id").agg(F.sum("part").alias("prediction"))

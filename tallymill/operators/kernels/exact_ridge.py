@@ -51,5 +51,5 @@ def holdout_per_set(
         return scored.withColumn("set_mse", scored.agg(F.expr("avg(pow(y - prediction, 2))")).scalar())
 
     sets = PointSets(labelled.select("point_id", "set_id", "vec", "y"), max_task_points)
-    small = sets.small().groupBy("set_id").applyInArrow(score_in_task, _SCORED)
+    small = sets.map_small(score_in_task, _SCORED)
     return union_all([small, *sets.map_large(score_across_tasks)])

@@ -6,7 +6,8 @@ every task and mapping a table needs no shuffle.
 
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 from typing import Any, Self
 
 import numpy as np
@@ -32,9 +33,9 @@ class FeatureMap(ABC):
     def transform(self, vectors: np.ndarray) -> np.ndarray:
         """One row of features per row of ``vectors``."""
 
+    @abstractmethod
     def paired_kernel(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The approximate kernel value of each row of ``left`` with the same row of ``right``."""
-        return np.einsum("ij,ij->i", self.transform(left), self.transform(right))
+        """The dot product of the features of each row of ``left`` with those of the same row of ``right``."""
 
     def features(self, vector: str = "vec") -> Column:
         """The features of a vector column."""
@@ -47,7 +48,8 @@ class FeatureMap(ABC):
 
     def to_json(self) -> dict[str, Any]:
         """The parameters as plain lists and numbers."""
-        return {"kind": type(self).__name__, **{name: np.asarray(value).tolist() for name, value in vars(self).items()}}
+        parameters = {field.name: np.asarray(getattr(self, field.name)).tolist() for field in fields(self)}
+        return {"kind": type(self).__name__, **parameters}
 
     @staticmethod
     def from_json(stored: dict[str, Any]) -> "FeatureMap":
@@ -131,5 +133,13 @@ class NystromMap(FeatureMap):
             return np.empty((len(vectors), 0))
         return kernel_block(vectors, self.landmarks, self.bandwidth) @ self.whitening
 
+    @cached_property
+    def _inverse(self) -> np.ndarray:
+        return self.whitening @ self.whitening
+
+    def paired_kernel(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        left, right = (kernel_block(side, self.landmarks, self.bandwidth) for side in (left, right))
+        return np.einsum("ij,ij->i", left @ self._inverse, right)
+
 
 FOURIER_METHODS = {"rff": FourierMap.independent, "orf": FourierMap.orthogonal}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import parallelism
+from tallymill.execution import spread_by
 from tallymill.functions.vectors import gaussian, squared_distance
 from tallymill.operators.kernels.sets import PointSets
 
@@ -29,7 +29,6 @@ def kernel_matrix(
     right = left if others is None else others.select(*columns)
     sets = PointSets(left if others is None else left.union(right), tile_points)
     block = ["set_id", "left_tile", "right_tile"]
-    tasks = max(parallelism(points.sparkSession), int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def in_blocks(side: DataFrame, own: str, other: str, first: str, last: str) -> DataFrame:
         tiled = (
@@ -43,10 +42,12 @@ def kernel_matrix(
             f"vec AS {own}_vec",
             f"tile AS {own}_tile",
             f"explode(sequence({first}, {last})) AS {other}_tile",
-        ).repartition(tasks, *block)
+        ).transform(spread_by, *block)
 
     if others is None:
-        upper = in_blocks(left, "left", "right", "tile", "n_tiles - 1").join(in_blocks(right, "right", "left", "0", "tile"), block)
+        upper = in_blocks(left, "left", "right", "tile", "n_tiles - 1").join(
+            in_blocks(right, "right", "left", "0", "tile"), block
+        )
         pairs = upper.where("left_tile < right_tile OR left_id <= right_id").withColumns(
             {"left_id": F.least("left_id", "right_id"), "right_id": F.greatest("left_id", "right_id")}
         )

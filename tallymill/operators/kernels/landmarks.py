@@ -25,7 +25,9 @@ def select_landmarks(points: DataFrame, n_landmarks: int, strategy: str = "strid
         raise ValueError(f"unknown strategy {strategy!r}; choose from {STRATEGIES}")
     points = points.select("point_id", "vec")
     if strategy == "random":
-        return sample_rows(points, "point_id", n_landmarks, seed).selectExpr("place - 1 AS landmark_no", "point_id", "vec")
+        return sample_rows(points, "point_id", n_landmarks, seed).selectExpr(
+            "place - 1 AS landmark_no", "point_id", "vec"
+        )
     index = RowIndex(points, ["point_id"])
     positions = stride_positions(index.n_rows, n_landmarks)
     number = f"int(array_position(cast(array({', '.join(map(str, positions))}) AS array<bigint>), position) - 1)"

@@ -54,6 +54,9 @@ def relative_error(exact: ColumnOrName, approximate: ColumnOrName) -> Column:
 def approximation_errors(pairs: DataFrame, maps: Sequence[FeatureMap]) -> DataFrame:
     """``n_pairs`` and the relative ``error`` per ``map_no`` over the result of :func:`exact_pairs`, in one pass."""
     values = pairs.select("exact_kernel", approximate_kernels(pairs.sparkSession, maps).alias("kernels"))
-    every = pairs.sparkSession.range(0, len(maps), numPartitions=1).selectExpr("double(NULL)", "int(id)", "double(NULL)")
-    per_map = values.selectExpr("exact_kernel", "posexplode(kernels) AS (map_no, kernel)").union(every).groupBy("map_no")
+    every = pairs.sparkSession.range(0, len(maps), numPartitions=1).selectExpr(
+        "double(NULL)", "int(id)", "double(NULL)"
+    )
+    kernels = values.selectExpr("exact_kernel", "posexplode(kernels) AS (map_no, kernel)")
+    per_map = kernels.union(every).groupBy("map_no")
     return per_map.agg(F.count("kernel").alias("n_pairs"), relative_error("exact_kernel", "kernel").alias("error"))

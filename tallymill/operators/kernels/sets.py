@@ -4,13 +4,12 @@ import math
 import warnings
 from collections.abc import Callable
 from functools import partial
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import materialize, parallelism, run_together
+from tallymill.execution import materialize, parallelism, run_together, spread_by
 from tallymill.operators.joins import salted_join
 
 # Exact work on a set grows with the square of its size; above this many points a job says so.
@@ -22,8 +21,6 @@ MAX_TASK_POINTS = 7000
 TILE_POINTS = 2000
 MAX_BROADCAST_SETS = 100_000
 
-Result = TypeVar("Result")
-
 
 class PointSets:
     """Points by ``set_id``, with the sets of more than ``limit`` points singled out by one counting pass."""
@@ -35,7 +32,9 @@ class PointSets:
         largest = notable.orderBy(F.desc("set_size"), "set_id").take(MAX_BROADCAST_SETS + 1)
         if largest and largest[0].set_size > WARN_POINTS:
             set_id, size = largest[0]
-            warnings.warn(f"set {set_id} has {size:,} points; the work on it is quadratic", RuntimeWarning, stacklevel=3)
+            warnings.warn(
+                f"set {set_id} has {size:,} points; the work on it is quadratic", RuntimeWarning, stacklevel=3
+            )
         self._sizes = sizes.where(F.col("set_size") > limit)
         self._large = [row for row in largest if row.set_size > limit]
 
@@ -48,11 +47,12 @@ class PointSets:
         sizes = points.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in self._large]))
         return points.join(F.broadcast(sizes), "set_id", "left")
 
-    def small(self) -> DataFrame:
-        """The points of the sets that one task can hold."""
-        return self.with_large_size(self._points).where("set_size IS NULL").drop("set_size")
+    def map_small(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``function`` to the points of every set that one task can hold."""
+        small = self.with_large_size(self._points).where("set_size IS NULL").drop("set_size")
+        return spread_by(small, "set_id").groupBy("set_id").applyInArrow(function, schema)
 
-    def map_large(self, job: Callable[[DataFrame, int, int], Result]) -> list[Result]:
+    def map_large[Result](self, job: Callable[[DataFrame, int, int], Result]) -> list[Result]:
         """Run ``job(points, set_id, size)``, itself a series of Spark jobs, for every large set."""
         if not self._large:
             return []
@@ -69,7 +69,7 @@ def count_tiles(n_points: int, tile_points: int) -> int:
 
 
 def pack_tiles(points: DataFrame, n_points: int, tile_points: int = TILE_POINTS) -> DataFrame:
-    """One row per tile of about ``tile_points``: ``tile``, ``n_tiles``, and every column as an array over its points."""
+    """One row per tile of about ``tile_points``: ``tile``, ``n_tiles``, and an array of each column's values."""
     n_tiles = count_tiles(n_points, tile_points)
     tiles = points.groupBy(F.pmod(F.hash("point_id"), n_tiles).alias("tile"))
     packed = tiles.agg(F.sort_array(F.collect_list(F.struct(*points.columns))).alias("points"))

@@ -45,7 +45,9 @@ def bucket_loads(
     """Keys and rows per hash scheme and bucket, unused buckets included. Each distinct key is hashed once."""
     keys = df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"))
     buckets = F.array(*[bucket(key, n_buckets) for bucket in schemes.values()])
-    used = keys.select(F.posexplode(buckets).alias("scheme_no", "bucket_no"), "n_rows")
+    used = keys.select(buckets.alias("buckets"), "n_rows").selectExpr(
+        "posexplode_outer(buckets) AS (scheme_no, bucket_no)", "n_rows"
+    )
     every = df.sparkSession.range(0, len(schemes) * n_buckets, numPartitions=1).selectExpr(
         f"int(id div {n_buckets})", f"int(id % {n_buckets})", "0L"
     )

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import ColumnOrName
+
+
+def _salted_key(df: DataFrame, by: Sequence[str], salts: int) -> list[ColumnOrName]:
+    return [*by, F.pmod(F.xxhash64(*df.columns), salts)] if by and salts > 1 else list(by)
+
 
 def lay_out(df: DataFrame, n_partitions: int, by: Sequence[str] = (), salts: int = 1) -> DataFrame:
     """Exactly ``n_partitions``: even in size, or with equal ``by`` values together.
@@ -12,8 +18,22 @@ def lay_out(df: DataFrame, n_partitions: int, by: Sequence[str] = (), salts: int
     Keeping a frequent value together makes a hot spot; with ``salts`` above 1, each value is split into that
     many pieces.
     """
-    salt = [F.pmod(F.hash(*df.columns), salts)] if by and salts > 1 else []
-    return df.repartition(n_partitions, *by, *salt)
+    return df.repartition(n_partitions, *_salted_key(df, by, salts))
+
+
+def salted_loads(df: DataFrame, n_partitions: int, by: Sequence[str], salt_counts: Sequence[int]) -> DataFrame:
+    """How :func:`lay_out` would load the partitions with each number of ``salts``, worked out without moving a row.
+
+    ``imbalance`` is the largest partition's size as a multiple of the mean.
+    """
+    # Spark places a row by this very hash of its partitioning key.
+    placements = F.array(*[F.pmod(F.hash(*_salted_key(df, by, salts)), n_partitions) for salts in salt_counts])
+    loads = df.select(F.posexplode(placements).alias("trial", "partition_no")).groupBy("trial", "partition_no").count()
+    return loads.groupBy(F.get(F.lit(list(salt_counts)), "trial").alias("salts")).agg(
+        F.expr(f"int({n_partitions} - count(*)) AS n_empty"),
+        F.max("count").alias("largest_rows"),
+        F.expr(f"max(count) / sum(count) * {n_partitions} AS imbalance"),
+    )
 
 
 def with_partition_no(df: DataFrame) -> DataFrame:
@@ -29,7 +49,9 @@ def partition_loads(placed: DataFrame, n_partitions: int, key: str | None = None
     """
     keys = [key] if key else []
     counted = placed.groupBy("partition_no", *keys).agg(F.count("*").alias("n_rows"))
-    every = placed.sparkSession.range(0, n_partitions, numPartitions=1).selectExpr("int(id) AS partition_no", "0L AS n_rows")
+    every = placed.sparkSession.range(0, n_partitions, numPartitions=1).selectExpr(
+        "int(id) AS partition_no", "0L AS n_rows"
+    )
     listed = [F.expr(f"sort_array(collect_list(struct(`{k}`)) FILTER (WHERE n_rows > 0)).`{k}` AS keys") for k in keys]
     loads = counted.unionByName(every, allowMissingColumns=True).groupBy("partition_no")
     return loads.agg(F.sum("n_rows").alias("n_rows"), *listed)

@@ -113,7 +113,9 @@ def choose_types(df: DataFrame) -> list[TypeChoice]:
 
 def narrow(df: DataFrame, choices: Sequence[TypeChoice]) -> DataFrame:
     """Cast every column to its stored type."""
-    return df.withColumns({choice.column_name: F.col(choice.column_name).cast(choice.stored_type) for choice in choices})
+    return df.withColumns(
+        {choice.column_name: F.col(choice.column_name).cast(choice.stored_type) for choice in choices}
+    )
 
 
 def widen(narrowed: DataFrame, original: DataFrame) -> DataFrame:

@@ -3,22 +3,24 @@
 The rows, ordered by ``(*by, *order)``, are cut into consecutive blocks at sampled keys. Work inside a block is an
 ordinary window. What a block needs from the blocks before it comes from a table of per-block totals, which has at
 most two rows per block, because only a group that holds a cut can span blocks. A huge group thus becomes many
-blocks, while small groups share one.
+blocks, while small groups share one. If no group exceeds a task's share, none is cut: whole groups are hashed into
+blocks, and the table of totals is empty and drops out of the plan.
 
 The cuts are literals in the plan. A row's block never depends on the partitioning, nothing has to be stored, and
 lost tasks can be run again.
 """
 
 from bisect import bisect_right
-from collections.abc import Sequence
-from functools import cached_property
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from tallymill.execution import parallelism
+from tallymill.execution import estimated_bytes, parallelism
+from tallymill.functions.columns import quoted
 from tallymill.operators.joins import join_groups
 
 BLOCK = "_block"
@@ -26,12 +28,14 @@ BLOCK = "_block"
 MIN_TASK_ROWS = 4096
 TARGET_TASK_ROWS = 4_000_000
 MAX_BLOCKS = 1 << 17
-SAMPLES_PER_BLOCK = 4
-MIN_SAMPLES = 1024
+SAMPLES_PER_TASK = 128
+MAX_SAMPLES = 1 << 19
+OVERSAMPLING = 8
+BYTES_PER_KEY = 4
 
 _EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
@@ -39,54 +43,80 @@ def _power_of_two_at_least(number: int) -> int:
     return 1 << max(number - 1, 0).bit_length()
 
 
+def _is_among(column: str, numbers: Iterable[int]) -> str:
+    """As text, a long list reaches the JVM in one call instead of one per number."""
+    return f"{column} IN ({', '.join(map(str, sorted(numbers))) or 'NULL'})"
+
+
 class OrderedBlocks:
-    """A table cut into consecutive blocks. Making one counts the rows and samples the key columns.
+    """A table cut into consecutive blocks. Making one takes a pass over the key columns.
 
-    ``rows`` is the table with its ``BLOCK`` column. There are ``n_tasks * per_task`` blocks, and ``per_task``
+    ``rows`` is the table with its ``BLOCK`` column. There are up to ``n_tasks * per_task`` blocks, and ``per_task``
     must be a power of two.
     """
 
     def __init__(self, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), per_task: int = 1):
-        self.by, self.order = list(by), list(order)
-        self.n_rows = df.count()
-        tasks = max(min(parallelism(df.sparkSession), self.n_rows // MIN_TASK_ROWS), self.n_rows // TARGET_TASK_ROWS)
-        self.n_tasks = min(_power_of_two_at_least(tasks), MAX_BLOCKS // per_task)
+        self.by, self.order, self._per_task = list(by), list(order), per_task
+        self._keys = df.select(*by, *order)
         self._key = F.struct(*by, *order)
-        self._key_type = StructType([df.schema[name] for name in (*by, *order)])
         self._group_hash = F.xxhash64(*by) if by else F.lit(0)
-        cuts = self._sample_cuts(df, self.n_tasks * per_task) if self.n_tasks > 1 else []
-        self._cuts = [cut.key for cut in cuts]
-        self._cut_groups = {cut.group_hash for cut in cuts}
-        self.rows = self._search(df)
-
-    def _sample_cuts(self, df: DataFrame, n_blocks: int) -> list:
-        wanted = max(MIN_SAMPLES, SAMPLES_PER_BLOCK * n_blocks)
-        keys = df.select(*self.by, *self.order)
-        drawn = keys.sample(min(1.0, wanted / self.n_rows), seed=0).orderBy(*keys.columns).limit(2 * wanted)
-        described = drawn.select(F.to_json(self._key, _EXACT_TIMES).alias("key"), self._group_hash.alias("group_hash"))
-        sample = described.collect()
-        return [sample[block * len(sample) // n_blocks] for block in range(1, n_blocks)]
-
-    def _literal(self, cuts: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._key_type), _EXACT_TIMES)
+
+        # The size in bytes hints at the number of rows. Only if that hint was far off are they counted.
+        n_rows, sample = self._sample(min(estimated_bytes(self._keys) // BYTES_PER_KEY, 2**62))
+        if not sample or 2 * len(sample) < min(n_rows, self._sample_size(n_rows)):
+            n_rows, sample = self._sample(df.count())
+        self.n_tasks = self._tasks(n_rows)
+        n_blocks = self.n_tasks * per_task if self.n_tasks > 1 else 1
+        largest_group = max(Counter(row.group_hash for row in sample).values(), default=0)
+        if by and largest_group * self.n_tasks <= len(sample):
+            self._cuts, self._cut_groups = [], set()
+            self.rows = df.withColumn(BLOCK, F.pmod(self._group_hash, n_blocks).cast("int"))
+        else:
+            cuts = [sample[block * len(sample) // n_blocks] for block in range(1, n_blocks)]
+            self._cuts, self._cut_groups = [cut.key for cut in cuts], {cut.group_hash for cut in cuts} if by else {0}
+            self.rows = self._search(df)
+
+    def _tasks(self, n_rows: int) -> int:
+        busy_cores = min(parallelism(self._keys.sparkSession), n_rows // MIN_TASK_ROWS)
+        return min(_power_of_two_at_least(max(busy_cores, n_rows // TARGET_TASK_ROWS)), MAX_BLOCKS // self._per_task)
+
+    def _sample_size(self, n_rows: int) -> int:
+        return min(SAMPLES_PER_TASK * self._tasks(n_rows), MAX_SAMPLES)
+
+    def _sample(self, expected_rows: int) -> tuple[int, list[Row]]:
+        """About how many rows there are, and a sorted uniform sample of their keys, of bounded size."""
+        size = self._sample_size(OVERSAMPLING * expected_rows)
+        share = min(1.0, OVERSAMPLING * size / max(expected_rows, 1))
+        drawn = self._keys.withColumn("_draw", F.rand(0)).where(f"_draw < {share}D").orderBy("_draw").limit(size)
+        key, group = F.to_json(self._key, _EXACT_TIMES).alias("key"), self._group_hash.alias("group_hash")
+        sample = drawn.orderBy(*self._keys.columns).select(key, group, "_draw").collect()
+        if len(sample) == size:
+            share = max(row["_draw"] for row in sample)
+        return round(len(sample) / share), sample
+
+    def _cut_of_block(self, cuts: Sequence[str]) -> str:
+        """SQL that looks up a row's block number in a list of keys."""
+        keys, kind = quoted(f"[{','.join(cuts)}]"), quoted(ArrayType(self._keys.schema).json())
+        return f"get(from_json({keys}, {kind}), {BLOCK})"
 
     def _search(self, df: DataFrame) -> DataFrame:
         """Binary search among the cuts, one projection per bit of the block number."""
         rows = df.withColumns({"_key": self._key, BLOCK: F.lit(0)})
         stride = len(self._cuts) + 1
         while stride > 1:
-            is_above = F.col("_key") > F.get(self._literal(self._cuts[stride // 2 - 1 :: stride]), BLOCK)
-            rows = rows.withColumn(BLOCK, F.shiftleft(BLOCK, 1) + is_above.cast("int"))
+            middle = self._cut_of_block(self._cuts[stride // 2 - 1 :: stride])
+            rows = rows.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + if(_key > {middle}, 1, 0)"))
             stride //= 2
         return rows.drop("_key")
 
     def is_on_cut(self) -> Column:
         """Whether a row's key equals the cut that ends its block. Any key shared by very many rows does."""
-        return F.equal_null(self._key, F.get(self._literal(self._cuts), BLOCK))
+        return F.equal_null(self._key, F.expr(self._cut_of_block(self._cuts)))
 
     def totals(self, *aggregates: Column, rows: DataFrame | None = None) -> DataFrame:
         """Aggregates per group and block, for the groups that span blocks. Its size is bounded by ``MAX_BLOCKS``."""
-        spanning = (self.rows if rows is None else rows).where(self._group_hash.isin(sorted(self._cut_groups)))
+        hashed = (self.rows if rows is None else rows).withColumn("_group", self._group_hash)
+        spanning = hashed.where(_is_among("_group", self._cut_groups))
         return spanning.groupBy(*self.by, BLOCK).agg(*aggregates)
 
     def shuffled(self) -> DataFrame:
@@ -98,44 +128,47 @@ class OrderedBlocks:
         return join_groups(rows, F.broadcast(totals), [*self.by, BLOCK], "left")
 
 
-def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), position: str = "position") -> DataFrame:
-    """Number the rows of each group, or of the whole table, from 0 in ascending ``order``, nulls first."""
-    return _numbered(OrderedBlocks(df, order, by), position)
+def _numbered(df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_position``, and ``_size``, which is the number of rows if there are no groups."""
+    blocks = OrderedBlocks(df, order, by)
+    across = Window.partitionBy(*by).orderBy(BLOCK)
+    offsets = blocks.totals(F.count("*").alias("_size")).withColumns(
+        {
+            "_offset": F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+            "_size": F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    inside = Window.partitionBy(*by, BLOCK).orderBy(*order)
+    ranked = blocks.attach(blocks.shuffled().withColumn("_rank", F.row_number().over(inside)), offsets)
+    return ranked.withColumn("_position", F.expr("coalesce(_offset, 0) + _rank - 1"))
 
 
-def _numbered(blocks: OrderedBlocks, position: str) -> DataFrame:
-    earlier = Window.partitionBy(*blocks.by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.totals(F.count("*").alias("_offset")).withColumn("_offset", F.sum("_offset").over(earlier))
-    inside = Window.partitionBy(*blocks.by, BLOCK).orderBy(*blocks.order)
-    ranked = blocks.attach(blocks.shuffled().withColumn("_rank", F.row_number().over(inside)), offsets)
-    return ranked.withColumn(position, F.expr("coalesce(_offset, 0) + _rank - 1")).drop(BLOCK, "_rank", "_offset")
+def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), position: str = "position") -> DataFrame:
+    """Number the rows of each group, or of the whole table, from 0 in ascending ``order``, nulls first.
+
+    Without groups, the result's partitions, taken in order, hold the rows in order.
+    """
+    return _numbered(df, order, by).select(*df.columns, F.col("_position").alias(position))
 
 
 def with_slice(df: DataFrame, order: Sequence[str], n_slices: int, slice_no: str = "slice_no") -> DataFrame:
     """Cut N ordered rows into consecutive slices; slice i starts at position ``i * N // n_slices``."""
     if n_slices < 1:
         raise ValueError("n_slices must be at least 1")
-    blocks = OrderedBlocks(df, order)
-    number = F.expr(f"int(((_position + 1) * {n_slices} - 1) div {max(blocks.n_rows, 1)})")
-    return _numbered(blocks, "_position").withColumn(slice_no, number).drop("_position")
+    number = F.expr(f"int(((_position + 1) * {n_slices} - 1) div _size)")
+    return _numbered(df, order).select(*df.columns, number.alias(slice_no))
 
 
 class RowIndex:
     """Picks rows by position. Only the narrow blocks that hold a wanted position are shuffled and sorted."""
 
-    BLOCKS_PER_TASK = 16
+    BLOCKS_PER_TASK = 64
 
     def __init__(self, df: DataFrame, order: Sequence[str]):
         self._blocks = OrderedBlocks(df, order, per_task=self.BLOCKS_PER_TASK)
-        self.n_rows = self._blocks.n_rows
-
-    @cached_property
-    def _starts(self) -> list[tuple[int, int]]:
-        """The first position and the number of each non-empty block."""
-        if self._blocks.n_tasks == 1:
-            return [(0, 0)]
-        sizes = dict(sorted(self._blocks.totals(F.count("*")).collect()))
-        return list(zip(accumulate(sizes.values(), initial=0), sizes))
+        sizes = dict(sorted(self._blocks.totals(F.count("*")).collect())) or {0: 0}
+        self.n_rows = sum(sizes.values())
+        self._starts = list(zip(accumulate(sizes.values(), initial=0), sizes))
 
     def rows_at(self, positions: Sequence[int]) -> DataFrame:
         """The rows at the given 0-based positions, with a ``position`` column."""
@@ -146,4 +179,4 @@ class RowIndex:
         # A generator keeps the filter from being pushed down, which would inline the whole search into it.
         held = rows.withColumn("_start", F.explode(F.array("_start"))).where("_start IS NOT NULL")
         numbered = held.withColumn("position", F.expr("_start - 1") + rank)
-        return numbered.where(f"position IN ({', '.join(map(str, positions)) or 'NULL'})").drop(BLOCK, "_start")
+        return numbered.where(_is_among("position", positions)).drop(BLOCK, "_start")

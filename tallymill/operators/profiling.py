@@ -4,7 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType, StructField, TimestampNTZType
+from pyspark.sql.types import (
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
 
 from tallymill.execution import few_waves
 from tallymill.functions.numeric import finite
@@ -24,23 +32,30 @@ def _by_column_no(values: Sequence) -> Column:
     return F.get(F.lit(list(values)), "column_no")
 
 
+def _with_every_column(counted: DataFrame, n_columns: int) -> DataFrame:
+    """Add a row that counts for nothing to each column, so that an empty table is described too."""
+    every = counted.sparkSession.range(0, n_columns, numPartitions=1).selectExpr("int(id) AS column_no", "0L AS n_rows")
+    return counted.unionByName(every, allowMissingColumns=True)
+
+
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Missing values, an estimated distinct count, the range and four moments of numeric columns, in one pass."""
-    values = df.select(*[finite(F.col(name).cast("double")).alias(f"x{i}") for i, name in enumerate(columns)])
+    cells = df.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias("column_no", "x"))
     # Adding zero turns -0.0 into 0.0 before it is hashed.
-    figures = """struct(
-        count({x}) AS n_values,
-        count(*) - count({x}) AS n_missing,
-        hll_sketch_estimate(hll_sketch_agg(if({x} IS NULL, NULL, xxhash64({x} + 0D)), 14)) AS distinct_estimate,
-        min({x}) AS min_value,
-        max({x}) AS max_value,
-        avg({x}) AS mean,
-        coalesce(var_samp({x}), 0) AS variance,
-        if(min({x}) < max({x}), skewness({x}), NULL) AS skewness,
-        if(min({x}) < max({x}), kurtosis({x}), NULL) AS kurtosis)"""
-    profile = few_waves(values).agg(F.array(*[F.expr(figures.format(x=x)) for x in values.columns]).alias("columns"))
-    per_column = profile.select(F.posexplode("columns").alias("column_no", "figures"))
-    return per_column.select(_by_column_no(columns).alias("column_name"), "figures.*")
+    values = _with_every_column(cells.withColumns({"x": finite("x") + 0.0, "n_rows": F.lit(1)}), len(columns))
+    figures = [
+        "count(x) AS n_values",
+        "sum(n_rows) - count(x) AS n_missing",
+        "hll_sketch_estimate(hll_sketch_agg(if(x IS NULL, NULL, xxhash64(x)), 14)) AS distinct_estimate",
+        "min(x) AS min_value",
+        "max(x) AS max_value",
+        "avg(x) AS mean",
+        "coalesce(var_samp(x), 0) AS variance",
+        "if(min(x) < max(x), skewness(x), NULL) AS skewness",
+        "if(min(x) < max(x), kurtosis(x), NULL) AS kurtosis",
+    ]
+    profile = few_waves(values).groupBy("column_no").agg(*map(F.expr, figures))
+    return profile.select(_by_column_no(columns).alias("column_name"), "*").drop("column_no")
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
@@ -94,9 +109,8 @@ def column_ranges(df: DataFrame, order: str, n_samples: int = 5) -> DataFrame:
     fields = df.schema.fields
     cells = df.select(F.posexplode(F.array(*map(_cell, fields))).alias("column_no", "cell"))
     values = cells.groupBy("column_no", "cell.whole", "cell.real", "cell.text").agg(F.count("*").alias("n_rows"))
-    every = df.sparkSession.range(0, len(fields), numPartitions=1).selectExpr("int(id) AS column_no", "0L AS n_rows")
     measured = (
-        values.unionByName(every, allowMissingColumns=True)
+        _with_every_column(values, len(fields))
         .withColumn("is_number", _by_column_no([isinstance(field.dataType, NumericType) for field in fields]))
         .withColumn("number", F.expr("if(is_number, coalesce(whole, real, try_cast(text AS double)), NULL)"))
         .groupBy("column_no")

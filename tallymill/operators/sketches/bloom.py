@@ -1,12 +1,15 @@
 """Bloom filters (Bloom, 1970)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.execution import materialize
 from tallymill.functions.hashing import hash_positions
+from tallymill.operators.joins import union_all
 from tallymill.operators.keys import distinct_keys
 from tallymill.operators.sketches.base import Sketch
 
@@ -50,3 +53,24 @@ class BloomFilter(Sketch):
         masks = _masks(distinct_keys(df, item), item, **self.parameters)
         looked_up = masks.join(self.table, "word_no", "left")
         return looked_up.groupBy(item).agg(F.expr("bool_and((coalesce(bits, 0) & _mask) != 0)").alias(answer))
+
+
+def size_report(
+    members: DataFrame, probes: DataFrame, item: str, bits_per_item: Sequence[int], n_hashes: int = 3
+) -> DataFrame:
+    """Per filter size, the share of non-member probes that it wrongly accepts, next to what theory expects."""
+    members = materialize(distinct_keys(members, item))
+    strangers = materialize(distinct_keys(probes, item).join(members, item, "left_anti"))
+    n_members = members.count()
+
+    def errors(bits: int) -> DataFrame:
+        n_bits = bits_for(n_members, bits)
+        return BloomFilter.build(members, item, n_bits, n_hashes).probe(strangers, item).selectExpr(
+            f"{bits} AS bits_per_item",
+            f"{n_bits}L AS n_bits",
+            "count(*) AS n_strangers",
+            "avg(int(maybe_present)) AS false_positive_rate",
+            f"pow(1 - exp(-{n_hashes * n_members} / {n_bits}), {n_hashes}) AS expected_rate",
+        )
+
+    return union_all(map(errors, bits_per_item))

@@ -1,13 +1,16 @@
 """Count-Min sketches (Cormode and Muthukrishnan, 2005)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.execution import materialize
 from tallymill.functions.hashing import hash_positions
 from tallymill.functions.numeric import sum_or_zero
+from tallymill.operators.joins import union_all
 from tallymill.operators.keys import distinct_keys
 from tallymill.operators.sketches.base import Sketch
 
@@ -16,7 +19,7 @@ _CELL = ["row_no", "column_no"]
 
 
 def _cells(items: DataFrame, item: str, width: int, depth: int, seed: int) -> DataFrame:
-    return items.select(item, F.posexplode(hash_positions(item, depth, width, seed)).alias(*_CELL))
+    return items.select("*", F.posexplode(hash_positions(item, depth, width, seed)).alias(*_CELL))
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,12 +31,17 @@ class CountMinSketch(Sketch):
     seed: int
 
     @classmethod
-    def build(cls, df: DataFrame, item: str, width: int, depth: int, seed: int = 0) -> Self:
-        """Count every non-null value of a column. Each task hands on at most one set of counters. Works on streams."""
+    def build(cls, df: DataFrame, item: str, width: int, depth: int, seed: int = 0, weight: str | None = None) -> Self:
+        """Count every non-null value of a column, once or as often as the column ``weight`` says.
+
+        Each task hands on at most one set of counters. Works on streams.
+        """
         if min(width, depth) < 1:
             raise ValueError("width and depth must be at least 1")
-        cells = _cells(df.where(F.isnotnull(item)), item, width, depth, seed)
-        return cls(cells.groupBy(*_CELL).agg(F.count("*").alias("counter")), width, depth, seed)
+        items = df.where(F.isnotnull(item)).select([item, weight] if weight else [item])
+        cells = _cells(items, item, width, depth, seed)
+        counter = F.sum(weight) if weight else F.count("*")
+        return cls(cells.groupBy(*_CELL).agg(counter.alias("counter")), width, depth, seed)
 
     def _pool(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_CELL).agg(F.sum("counter").alias("counter"))
@@ -55,7 +63,9 @@ class CountMinSketch(Sketch):
         The estimate is a decimal, because the join of two large tables can pass 64 bits.
         """
         self.require_like(other)
-        both = self.table.selectExpr(*_CELL, "counter AS a", "0L AS b").union(other.table.selectExpr(*_CELL, "0L", "counter"))
+        both = self.table.selectExpr(*_CELL, "counter AS a", "0L AS b").union(
+            other.table.selectExpr(*_CELL, "0L", "counter")
+        )
         rows = (
             both.groupBy(*_CELL)
             .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
@@ -65,3 +75,20 @@ class CountMinSketch(Sketch):
         return rows.selectExpr(
             "coalesce(max(a), 0) AS n_left", "coalesce(max(b), 0) AS n_right", "coalesce(min(pairs), 0) AS estimate"
         )
+
+
+def width_report(df: DataFrame, item: str, widths: Sequence[int], depth: int) -> DataFrame:
+    """Per sketch ``width``: by how much the items are overcounted, and the share within ``e * n_total / width``."""
+    counts = materialize(df.where(F.isnotnull(item)).groupBy(item).agg(F.count("*").alias("n_rows")))
+
+    def errors(width: int) -> DataFrame:
+        estimates = CountMinSketch.build(counts, item, width, depth, weight="n_rows").estimate(counts, item)
+        return estimates.join(counts, item).selectExpr(
+            f"{width} AS width",
+            "count(*) AS n_items",
+            "avg(estimate - n_rows) AS mean_overcount",
+            "max(estimate - n_rows) AS max_overcount",
+            f"avg(int(estimate - n_rows <= e() * n_total / {width})) AS share_within_bound",
+        )
+
+    return union_all(map(errors, widths))

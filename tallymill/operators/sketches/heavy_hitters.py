@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallymill.execution import few_waves
 
@@ -28,20 +29,24 @@ def heavy_hitters(df: DataFrame, item: str, k: int) -> DataFrame:
     """At most ``k`` values with an ``estimate`` of their count, and ``n_total``, the number of non-null values.
 
     Every value that occurs more than ``n_total / k`` times is listed. An estimate is never too high, and at most
-    ``n_total / k`` too low. Each task hands on ``k`` counters, however many distinct values it saw.
+    ``n_total / k`` too low. Each task hands on ``k`` counters, however many distinct values it saw. Of an array
+    column, the elements are counted.
     """
+    kind = df.schema[item].dataType
+    is_array = isinstance(kind, ArrayType)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters, n_seen = None, 0
         for batch in batches:
-            counters = _add_batch(counters, batch[0], k)
-            n_seen += len(batch)
+            items = (batch[0].flatten() if is_array else batch[0]).drop_null()
+            counters = _add_batch(counters, items, k)
+            n_seen += len(items)
         if counters is not None:
             yield from counters.to_batches()
             yield pa.record_batch({"item": [None], "estimate": [n_seen]}, schema=counters.schema)
 
-    items = few_waves(df.select(item).where(F.isnotnull(item)))
-    summaries = items.mapInArrow(summarize, f"item {items.dtypes[0][1]}, estimate bigint")
+    schema = f"item {(kind.elementType if is_array else kind).simpleString()}, estimate bigint"
+    summaries = few_waves(df.select(item)).mapInArrow(summarize, schema)
     # The total travels as the count of the null item, and so sorts first.
     pooled = summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
     largest = pooled.orderBy(F.desc("estimate"), "item").limit(k + 1)

@@ -95,7 +95,9 @@ def precision_report(df: DataFrame, columns: Sequence[str], precisions: Sequence
 
     The exact count needs the distinct values anyway, so only those are hashed, once, at the highest precision.
     """
-    texts = df.select(F.posexplode(F.array(*[F.col(name).cast("string") for name in columns])).alias("column_no", "item"))
+    texts = df.select(
+        F.posexplode(F.array(*[F.col(name).cast("string") for name in columns])).alias("column_no", "item")
+    )
     every = df.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id)", "string(NULL)")
     finest = HyperLogLog.build(texts.union(every).distinct(), "item", max(precisions), by=["column_no"])
     estimates = union_all(finest.reduced(p).estimate().withColumn("p", F.lit(p)) for p in precisions)

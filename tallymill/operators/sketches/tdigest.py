@@ -42,7 +42,9 @@ def _compress(means: np.ndarray, weights: np.ndarray, compression: float) -> tup
 
 def _compress_groups(centroids: pa.Table, by: Sequence[str], compression: float) -> pa.Table:
     if not by:
-        return pa.table(list(_compress(*(c.to_numpy() for c in centroids.columns), compression)), centroids.column_names)
+        return pa.table(
+            list(_compress(*(c.to_numpy() for c in centroids.columns), compression)), centroids.column_names
+        )
     groups = centroids.group_by(list(by), use_threads=False).aggregate([("mean", "list"), ("weight", "list")])
     digests = [
         _compress(means.values.to_numpy(), weights.values.to_numpy(), compression)
@@ -92,7 +94,9 @@ class TDigest(Sketch):
 
     def _pool(self, rows: DataFrame) -> DataFrame:
         by, compression = self.by, self.compression
-        partial = _compress_partitions(few_waves(rows.select(*by, "mean", "weight")), by, compression * PARTIAL_REFINEMENT)
+        partial = _compress_partitions(
+            few_waves(rows.select(*by, "mean", "weight")), by, compression * PARTIAL_REFINEMENT
+        )
         middle_tasks = TASK_WAVES * parallelism(rows.sparkSession) // MAX_FAN_IN
         if middle_tasks > 1:
             partial = _compress_partitions(partial.repartition(middle_tasks), by, compression * PARTIAL_REFINEMENT)
@@ -121,7 +125,9 @@ class TDigest(Sketch):
         cumulated = self.table.withColumns(
             {
                 "_reached": F.sum("weight").over(ascending),
-                "_total": F.sum("weight").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "_total": F.sum("weight").over(
+                    ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+                ),
             }
         )
         answer = "struct({q}D AS q, coalesce(min(if(_reached >= {q}D * _total, mean, NULL)), 0) AS estimate)"

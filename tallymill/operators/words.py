@@ -11,10 +11,9 @@ def count_words(df: DataFrame, text: str = "text", single_space: bool = False) -
     """``word`` and ``count``, ignoring case, most frequent first.
 
     Words are cut at runs of Unicode white space or, with ``single_space``, at every space with empty tokens kept.
-    Either way the texts are first cut at spaces and counted, which is cheap. Unicode case rules and the regular
-    expression then run once per distinct token rather than once per occurrence.
+    Every task counts its own words first, so the commonest word is no hot spot.
     """
-    tokens = spread(df.select(text)).select(F.explode(F.split(text, " ")).alias("token")).groupBy("token").count()
-    word = F.lower("token") if single_space else F.explode(words("token"))
-    counts = tokens.select(word.alias("word"), "count").groupBy("word").agg(F.sum("count").alias("count"))
+    tokens = F.split(F.lower(text), " ") if single_space else words(text)
+    counts = spread(df.select(text)).select(F.explode(tokens).alias("word")).groupBy("word").count()
+    # Without the word as a tie-break, all words that occur once would be sorted by a single task.
     return counts.orderBy(F.desc("count"), "word")

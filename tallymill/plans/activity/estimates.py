@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.keys import distinct_keys
-from tallymill.operators.sketches.bloom import BloomFilter, bits_for
-from tallymill.operators.sketches.count_min import CountMinSketch
+from tallymill.operators.sketches.bloom import BloomFilter, bits_for, size_report
+from tallymill.operators.sketches.count_min import CountMinSketch, width_report
 from tallymill.operators.sketches.hyperloglog import HyperLogLog, precision_report
 from tallymill.operators.sketches.kmv import KMinimumValues
 from tallymill.operators.sketches.reservoir import Reservoir
@@ -25,7 +25,9 @@ def log_reservoir_sample(spark: SparkSession, data_dir: str, size: int = 1000, s
     return Reservoir.build(log, "seq", size, seed).rows().select("sample_no", "n_total", *SAMPLED_COLUMNS)
 
 
-def bloom_buyer_probe(spark: SparkSession, data_dir: str, bits_per_customer: int = 20, output: str | None = None) -> DataFrame:
+def bloom_buyer_probe(
+    spark: SparkSession, data_dir: str, bits_per_customer: int = 20, output: str | None = None
+) -> DataFrame:
     """Store a membership filter of all customers, and test every user of the log against it."""
     purchases = read_table(spark, data_dir, "purchases")
     n_bits = bits_for(distinct_keys(purchases, "customer_id").count(), bits_per_customer)
@@ -81,3 +83,16 @@ def sketch_error_report(
 ) -> DataFrame:
     """Distinct-count sketches of several sizes next to the exact counts, to choose a size by."""
     return precision_report(read_table(spark, data_dir, "user_log"), columns, precisions)
+
+
+def cms_error_report(
+    spark: SparkSession, data_dir: str, widths: Sequence[int] = (200, 2000, 20_000), depth: int = 5
+) -> DataFrame:
+    """How far frequency sketches of several widths overcount the log's items, to choose a width by."""
+    return width_report(read_table(spark, data_dir, "user_log"), "item_id", widths, depth)
+
+
+def bloom_error_report(spark: SparkSession, data_dir: str, bits_per_customer: Sequence[int] = (5, 10, 20)) -> DataFrame:
+    """How often customer filters of several sizes accept a user who never bought, to choose a size by."""
+    customers = read_table(spark, data_dir, "purchases").selectExpr("customer_id AS user_id")
+    return size_report(customers, read_table(spark, data_dir, "user_log"), "user_id", bits_per_customer)

@@ -66,6 +66,6 @@ def log_sliding_min_max(spark: SparkSession, data_dir: str, size: int = 100) ->
 
 def log_last_hour_mean(spark: SparkSession, data_dir: str, seconds: float = 3600) -> DataFrame:
     """For each event, the mean value of the same user's events over the ``seconds`` up to it."""
-    events = read_table(spark, data_dir, "user_log").select("seq", "user_id", "ts", "value").where("user_id IS NOT NULL")
+    events = read_table(spark, data_dir, "user_log").select("seq", "user_id", "ts", "value").dropna()
     means = windows.sliding_time_mean(events, "value", "ts", timedelta(seconds=seconds), by=["user_id"])
     return means.select("seq", "user_id", "n_values", "window_mean")

@@ -1,7 +1,6 @@
 """Jobs over ``documents``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.execution import spread
 from tallymill.functions.text import words
@@ -23,4 +22,4 @@ def word_count_single_space(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_heavy_hitters(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
     """The frequent words, found with ``k`` counters per task instead of one per distinct word."""
     texts = spread(read_table(spark, data_dir, "documents").select("text"))
-    return heavy_hitters(texts.select(F.explode(words("text")).alias("word")), "word", k)
+    return heavy_hitters(texts.select(words("text").alias("word")), "word", k)

@@ -48,7 +48,11 @@ def orf_feature_table(
 
 
 def nystrom_feature_table(
-    spark: SparkSession, data_dir: str, n_landmarks: int = LANDMARKS, bandwidth: float = BANDWIDTH, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    n_landmarks: int = LANDMARKS,
+    bandwidth: float = BANDWIDTH,
+    output: str | None = None,
 ) -> DataFrame:
     """Features of every usable point from its kernel values with evenly spaced landmarks."""
     points = usable_points(spark, data_dir)
@@ -66,3 +70,10 @@ def kernel_landmarks(
 ) -> DataFrame:
     """Landmark points: evenly spaced by id ("stride"), or a seeded uniform choice ("random")."""
     return select_landmarks(usable_points(spark, data_dir), n_landmarks, strategy, seed)
+
+
+def kernel_random_landmarks(
+    spark: SparkSession, data_dir: str, n_landmarks: int = LANDMARKS, seed: int = SEED
+) -> DataFrame:
+    """Landmarks drawn uniformly without repeats, for tables in which the order of the ids follows the data."""
+    return select_landmarks(usable_points(spark, data_dir), n_landmarks, "random", seed)

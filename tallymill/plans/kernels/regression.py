@@ -39,7 +39,9 @@ def _fit_and_store(
     return models
 
 
-def ridge_exact_holdout(spark: SparkSession, data_dir: str, bandwidth: float = BANDWIDTH, penalty: float = PENALTY) -> DataFrame:
+def ridge_exact_holdout(
+    spark: SparkSession, data_dir: str, bandwidth: float = BANDWIDTH, penalty: float = PENALTY
+) -> DataFrame:
     """Fit an exact regression to each data set, and score it on the set's last fifth."""
     return holdout_per_set(labelled_points(spark, data_dir), bandwidth, penalty)
 
@@ -58,7 +60,9 @@ def ridge_nystrom_fit(
     maps = {"nystrom": NystromMap.on(landmarks, bandwidth)}
     model = _fit_and_store(points, maps, penalty, is_train, output)["nystrom"]
     scored = points.withColumns({"is_train": is_train, "prediction": model.prediction()})
-    return scored.select("point_id", "is_train", F.when(is_train, model.dual_coefficient()).alias("alpha"), "prediction")
+    return scored.select(
+        "point_id", "is_train", F.when(is_train, model.dual_coefficient()).alias("alpha"), "prediction"
+    )
 
 
 def ridge_rff_holdout(

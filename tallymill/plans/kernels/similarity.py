@@ -24,7 +24,9 @@ def pair_distance_similarity(spark: SparkSession, data_dir: str, bandwidth: floa
     """Each point's Euclidean distance and Gaussian similarity to its partner; null unless both are usable."""
     points = read_table(spark, data_dir, "kernel_points")
     points = points.select("point_id", "paired_id", F.when(is_usable("vec", DIMENSION), F.col("vec")).alias("vec"))
-    pairs = with_partner(points, points, "left").withColumn("squared", squared_distance("vec", "partner_vec", DIMENSION))
+    pairs = with_partner(points, points, "left").withColumn(
+        "squared", squared_distance("vec", "partner_vec", DIMENSION)
+    )
     similarity = gaussian("squared", bandwidth).alias("similarity")
     return pairs.select("point_id", "paired_id", F.sqrt("squared").alias("distance"), similarity)
 
@@ -39,7 +41,9 @@ def kernel_median_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     return median_bandwidth(usable_points(spark, data_dir), DIMENSION)
 
 
-def kernel_budget_search(spark: SparkSession, data_dir: str, bandwidth: float = BANDWIDTH, tolerance: float = 0.1) -> DataFrame:
+def kernel_budget_search(
+    spark: SparkSession, data_dir: str, bandwidth: float = BANDWIDTH, tolerance: float = 0.1
+) -> DataFrame:
     """For each data set, double the landmarks until the approximation's relative error is under ``tolerance``."""
     return search_budgets(usable_points(spark, data_dir), bandwidth, tolerance)
 

@@ -22,7 +22,10 @@ def purchases_column_ranges(spark: SparkSession, data_dir: str, output: str | No
     """Each column's distinct values, range and size. ``metrics.json`` has their types and the total size."""
     ranges = column_ranges(read_table(spark, data_dir, "purchases"), order="purchase_id").toArrow()
     found = ranges.to_pydict()
-    metrics = {"types": dict(zip(found["column_name"], found["column_type"])), "total_bytes": sum(found["logical_bytes"])}
+    metrics = {
+        "types": dict(zip(found["column_name"], found["column_type"])),
+        "total_bytes": sum(found["logical_bytes"]),
+    }
     with job_folder(spark, output, "column-ranges") as folder:
         files.write_json(spark, f"{folder}/metrics.json", metrics)
     return spark.createDataFrame(ranges.drop_columns("column_type"))

@@ -43,13 +43,15 @@ def category_score(spark: SparkSession, data_dir: str, per_batch: Callable | Non
     ``per_batch`` replaces the score: it turns a pandas batch of ``category``, ``price`` and ``quantity`` into
     ``score_sum`` and ``score_count`` per ``category``, and those partial results are merged.
     """
-    lines = read_table(spark, data_dir, "purchases").where("category IS NOT NULL").select("category", "price", "quantity")
+    lines = read_table(spark, data_dir, "purchases").select("category", "price", "quantity").dropna(subset="category")
     if per_batch is None:
         score = F.when(F.expr("price >= 0 AND quantity >= 0"), F.sqrt(finite("price")) * F.log1p("quantity"))
         scores = lines.select("category", score.alias("score")).groupBy("category")
         totals = scores.agg(sum_or_zero("score").alias("score_sum"), F.count("score").alias("score_count"))
     else:
-        totals = aggregate_batches(lines, per_batch, "category string, score_sum double, score_count bigint", ["category"])
+        totals = aggregate_batches(
+            lines, per_batch, "category string, score_sum double, score_count bigint", ["category"]
+        )
     return totals.selectExpr("category", "try_divide(score_sum, score_count) AS score_mean", "score_sum", "score_count")
 
 
@@ -64,4 +66,5 @@ def purchases_filtered_read(
 def purchases_top_revenue(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The order lines with the highest revenue; of equal ones, the earlier."""
     lines = read_table(spark, data_dir, "purchases").select("purchase_id", "category", revenue().alias("revenue"))
-    return top_k(lines.where("revenue IS NOT NULL"), [F.desc("revenue"), "purchase_id"], k).select("place", *lines.columns)
+    highest = top_k(lines.where("revenue IS NOT NULL"), [F.desc("revenue"), "purchase_id"], k)
+    return highest.select("place", *lines.columns)

@@ -11,7 +11,7 @@ from tallymill.functions.numeric import classify, finite, mean_to_cents, money
 from tallymill.functions.temporal import strict_date
 from tallymill.functions.text import look_up, numbered_label
 from tallymill.operators.joins import union_all
-from tallymill.operators.layout import lay_out, partition_loads, with_partition_no
+from tallymill.operators.layout import lay_out, partition_loads, salted_loads, with_partition_no
 from tallymill.sources.parquet import store, write_parquet
 from tallymill.sources.tables import read_table
 from tallymill.sources.versions import job_folder
@@ -21,7 +21,9 @@ AGE_RULES = (("<", 18, "child"), ("<", 65, "adult"))
 LAYOUTS = {"by_country": ["pais"], "even": []}
 
 
-def segment_product_sales(spark: SparkSession, data_dir: str, country: str = "ES", client_type: str = "premium") -> DataFrame:
+def segment_product_sales(
+    spark: SparkSession, data_dir: str, country: str = "ES", client_type: str = "premium"
+) -> DataFrame:
     """Count, total and mean of sales per product for one country and client type, largest total first.
 
     Sales are summed per client and product ahead of the join, so a client with a huge share of them reaches
@@ -79,6 +81,13 @@ def sales_layout_report(
     return loads.select("layout", "partition_no", table_rows, "n_rows", F.expr("keys AS countries"))
 
 
+def sales_salting_report(
+    spark: SparkSession, data_dir: str, n_partitions: int = 5, salt_counts: Sequence[int] = (1, 4, 16, 64)
+) -> DataFrame:
+    """How many salts it takes to remove the hot spot from a layout by country."""
+    return salted_loads(read_table(spark, data_dir, "ventas"), n_partitions, ["pais"], salt_counts)
+
+
 def sales_labels_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each sale's date, and derive its display labels and its country's name."""
     return read_table(spark, data_dir, "ventas").select(
@@ -91,7 +100,9 @@ def sales_labels_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def client_age_classes(spark: SparkSession, data_dir: str, rules: Sequence = AGE_RULES, default: str = "senior") -> DataFrame:
+def client_age_classes(
+    spark: SparkSession, data_dir: str, rules: Sequence = AGE_RULES, default: str = "senior"
+) -> DataFrame:
     """Classify every client by the first ``(comparison, age, label)`` rule that matches."""
     clients = read_table(spark, data_dir, "clientes")
     return clients.select("cliente_id", "edad", classify("edad", rules, default).alias("age_class"))

@@ -2,13 +2,13 @@
 
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.execution import run_together, spread
+from tallymill.execution import SMALLEST_SPLIT_BYTES, run_together, spread
 from tallymill.functions.numeric import sum_or_zero
 from tallymill.operators.checksums import require_same_rows
+from tallymill.operators.joins import union_all
 from tallymill.operators.ordering import with_position, with_slice
 from tallymill.operators.revenue import partial_revenue, revenue
 from tallymill.sources import files
@@ -43,7 +43,8 @@ def log_csv_round_trip(
     log = read_table(spark, data_dir, "user_log")
     chosen = ["seq", "ts", "user_id", "value"]
     output = output_path(spark, output, "log-round-trip")
-    csv_path = Versions(spark, f"{output}/csv").publish_once(lambda to: write_csv(spread(log), f"{to}/rows")) + "/rows"
+    shared_out = spread(log, enough_bytes=SMALLEST_SPLIT_BYTES)
+    csv_path = Versions(spark, f"{output}/csv").publish_once(lambda to: write_csv(shared_out, f"{to}/rows")) + "/rows"
     csv_copy = read_csv(spark, csv_path, log.schema)
     with Versions(spark, f"{output}/parquet").publish() as version:
         written = write_measured(csv_copy, f"{version.folder}/rows", write_parquet)
@@ -66,17 +67,17 @@ def purchases_format_export(spark: SparkSession, data_dir: str, output: str | No
         sum_or_zero(F.length("note")).alias("note_chars"),
     ]
 
-    def export(folder: str, name: str) -> pa.Table:
-        write, read = FORMATS[name]
-        write(purchases, f"{folder}/{name}")
-        size = F.lit(files.size_bytes(spark, f"{folder}/{name}")).cast("long").alias("size_bytes")
-        copy = read(spark, f"{folder}/{name}", checked if name == "feather" else purchases.schema)
-        return copy.agg(F.lit(name).alias("format_name"), *figures, size).toArrow()
+    def export(folder: str, name: str) -> tuple[DataFrame, int]:
+        (write, read), path = FORMATS[name], f"{folder}/{name}"
+        write(purchases, path)
+        size = files.size_bytes(spark, path)
+        copy = read(spark, path, checked if name == "feather" else purchases.schema)
+        return copy.agg(F.lit(name).alias("format_name"), *figures, F.expr(f"{size}L AS size_bytes")), size
 
     with job_folder(spark, output, "purchase-formats") as folder:
-        copies = pa.concat_tables(run_together(spark, *[partial(export, folder, name) for name in FORMATS]))
-    csv_bytes = copies["size_bytes"][list(FORMATS).index("csv")].as_py()
-    return spark.createDataFrame(copies).withColumn("csv_ratio", F.try_divide(F.lit(csv_bytes), "size_bytes"))
+        reports, sizes = zip(*run_together(spark, *[partial(export, folder, name) for name in FORMATS]))
+    csv_bytes = dict(zip(FORMATS, sizes))["csv"]
+    return union_all(reports).withColumn("csv_ratio", F.try_divide(F.lit(csv_bytes), "size_bytes"))
 
 
 def purchases_feather_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,7 +98,9 @@ def purchases_partitioned_write(spark: SparkSession, data_dir: str, output: str
     return totals.selectExpr("category", "n_rows", "revenue_sum AS revenue")
 
 
-def purchases_split_files(spark: SparkSession, data_dir: str, n_slices: int = 16, output: str | None = None) -> DataFrame:
+def purchases_split_files(
+    spark: SparkSession, data_dir: str, n_slices: int = 16, output: str | None = None
+) -> DataFrame:
     """Cut the purchases into consecutive slices of equal size, store each as Parquet and as CSV, and describe them."""
     sliced = with_slice(read_table(spark, data_dir, "purchases"), ["purchase_id"], n_slices)
     with job_folder(spark, output, "purchase-slices") as folder:
@@ -109,7 +112,11 @@ def purchases_split_files(spark: SparkSession, data_dir: str, n_slices: int = 16
         stored.select("slice_no", "purchase_id")
         .union(every)
         .groupBy("slice_no")
-        .agg(F.count("purchase_id").alias("n_rows"), F.min("purchase_id").alias("first_id"), F.max("purchase_id").alias("last_id"))
+        .agg(
+            F.count("purchase_id").alias("n_rows"),
+            F.min("purchase_id").alias("first_id"),
+            F.max("purchase_id").alias("last_id"),
+        )
     )
 
 
@@ -118,12 +125,16 @@ def purchases_sorted_by_price(spark: SparkSession, data_dir: str, output: str |
     purchases = read_table(spark, data_dir, "purchases")
     # NaN sorts after every number, so it can stand for null as well.
     keyed = purchases.withColumn("sort_price", F.expr("coalesce(price, double('NaN'))"))
-    ordered = with_position(keyed, ["sort_price", "purchase_id"]).selectExpr(*purchases.columns, "position + 1 AS row_no")
+    ordered = with_position(keyed, ["sort_price", "purchase_id"]).selectExpr(
+        *purchases.columns, "position + 1 AS row_no"
+    )
     with job_folder(spark, output, "purchases-by-price") as folder:
         return store(ordered, f"{folder}/purchases").select("purchase_id", "price", "row_no")
 
 
-def parquet_footer_audit(spark: SparkSession, data_dir: str, table: str = "purchases", output: str | None = None) -> DataFrame:
+def parquet_footer_audit(
+    spark: SparkSession, data_dir: str, table: str = "purchases", output: str | None = None
+) -> DataFrame:
     """Rows, nulls, integer ranges and stored size of each column of a table, from its Parquet footers.
 
     The output ``chunks`` has the type and statistics per file, row group and column.

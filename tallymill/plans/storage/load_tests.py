@@ -46,7 +46,9 @@ def generate_sales_table(
     sales = synthetic.sales_table(spark, _size(spark, data_dir, "purchases", n_rows), seed, preset)
     with job_folder(spark, output, "sales-table") as folder:
         run_together(
-            spark, lambda: write_csv(sales, f"{folder}/csv"), lambda: write_by_key(sales, f"{folder}/parquet", "category")
+            spark, lambda: write_csv(sales, f"{folder}/csv"), lambda: write_by_key(
+                sales, f"{folder}/parquet", "category"
+            )
         )
     return read_by_key(spark, f"{folder}/parquet", sales.schema, "category")
 
@@ -69,6 +71,8 @@ def generate_star_tables(
     sales, clients = synthetic.star_tables(spark, *sizes, seed)
     with job_folder(spark, output, "star-tables") as folder:
         stored_sales, stored_clients = run_together(
-            spark, lambda: store(sales, f"{folder}/ventas.parquet"), lambda: store(clients, f"{folder}/clientes.parquet")
+            spark,
+            lambda: store(sales, f"{folder}/ventas.parquet"),
+            lambda: store(clients, f"{folder}/clientes.parquet"),
         )
     return stored_sales.join(stored_clients, "cliente_id").select(*sales.columns, "nombre", "tipo")

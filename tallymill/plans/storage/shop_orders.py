@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.execution import run_together, spread
 from tallymill.functions.numeric import sum_or_zero
+from tallymill.operators.joins import union_all
 from tallymill.operators.revenue import BAND_KEYS, band_report, merge_revenue, partial_band_revenue
 from tallymill.sources import files, raw_csv
 from tallymill.sources.parquet import write_parquet
@@ -49,7 +50,9 @@ def order_price_totals(spark: SparkSession, csv_dir: str, output: str | None = N
     return spark.createDataFrame(figures)
 
 
-def extract_orders(spark: SparkSession, csv_dir: str, category: str = "Electronics", output: str | None = None) -> DataFrame:
+def extract_orders(
+    spark: SparkSession, csv_dir: str, category: str = "Electronics", output: str | None = None
+) -> DataFrame:
     """Filter one category's valid lines out of raw order files into the Parquet table ``orders``."""
     matches = raw_csv.read_valid(spark, csv_dir, ORDER_SCHEMA, having=("category", category))
     with job_folder(spark, output, "order-extract") as folder:
@@ -86,3 +89,22 @@ def shop_csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     # A header is blanked rather than dropped, so that a file with nothing else is still reported.
     lines = read_table(spark, data_dir, "shop_csv").selectExpr("file_id", "if(line_no > 1, line, '') AS line")
     return raw_csv.infer_types(spread(lines), ORDER_HEADER, by="file_id")
+
+
+def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "shop_csv").where("line_no > 1"))
+
+
+def shop_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order file and reason, how many lines are invalid and where the first one is, to send back to the source."""
+    invalid = raw_csv.parse_lines(_data_lines(spark, data_dir), ORDER_SCHEMA).where("reason IS NOT NULL")
+    return invalid.groupBy("file_id", "reason").agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line"))
+
+
+def combined_band_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category and price band over both the raw orders and the typed purchases, from partial results."""
+    sources = [
+        raw_csv.valid_records(_data_lines(spark, data_dir), ORDER_SCHEMA),
+        read_table(spark, data_dir, "purchases"),
+    ]
+    return band_report(merge_revenue(union_all(map(partial_band_revenue, sources)), BAND_KEYS))

@@ -16,7 +16,7 @@ from tallymill.sources import raw_csv
 from tallymill.sources.tables import read_table
 from tallymill.streaming import summaries
 from tallymill.streaming.replay import replay_table
-from tallymill.streaming.summaries import ANSWERS, SKETCH, SMALL_STATE_PARTITIONS
+from tallymill.streaming.summaries import ANSWERS, SKETCH
 from tallymill.streaming.target import output_target
 
 
@@ -48,7 +48,9 @@ def stream_reservoir_sample(
     return Reservoir.load(target.table(SKETCH)).rows().select("sample_no", "n_total", *SAMPLED_COLUMNS)
 
 
-def stream_bloom_filter(spark: SparkSession, data_dir: str, n_bits: int | None = None, output: str | None = None) -> DataFrame:
+def stream_bloom_filter(
+    spark: SparkSession, data_dir: str, n_bits: int | None = None, output: str | None = None
+) -> DataFrame:
     """Grow a membership filter of customers as purchases arrive, then test the log's users against it.
 
     The filter's size is fixed when it is first made, by default at ten bits per purchase.
@@ -58,7 +60,8 @@ def stream_bloom_filter(spark: SparkSession, data_dir: str, n_bits: int | None =
         n_bits = BloomFilter.load(stored).n_bits
     n_bits = n_bits or bits_for(read_table(spark, data_dir, "purchases").count(), 10)
     purchases = replay_table(data_dir, "purchases", ["customer_id"], target)
-    summaries.fold_sketch(purchases, target, lambda rows: BloomFilter.build(rows, "customer_id", n_bits)).awaitTermination()
+    query = summaries.fold_sketch(purchases, target, lambda rows: BloomFilter.build(rows, "customer_id", n_bits))
+    query.awaitTermination()
     customers = BloomFilter.load(target.table(SKETCH))
     return customers.probe(read_table(spark, data_dir, "user_log"), "user_id", "maybe_buyer")
 
@@ -69,7 +72,7 @@ def stream_cms_frequencies(
     """Running item frequencies in a sketch of fixed size, queried at the end for every item of the log."""
     target = output_target(spark, output, "item-frequencies")
     sketch = CountMinSketch.build(replay_table(data_dir, "user_log", ["item_id"], target), "item_id", width, depth)
-    summaries.keep_sketch(sketch, target, state_partitions=SMALL_STATE_PARTITIONS).awaitTermination()
+    summaries.keep_sketch(sketch, target, small_state=True).awaitTermination()
     return CountMinSketch.load(target.table(SKETCH)).estimate(read_table(spark, data_dir, "user_log"), "item_id")
 
 
@@ -82,7 +85,7 @@ def stream_hll_users(spark: SparkSession, data_dir: str, precision: int = 8, out
     def estimates(current: HyperLogLog) -> DataFrame:
         return current.estimate().selectExpr("region", "n_added AS n_events", "estimate")
 
-    summaries.keep_sketch(sketch, target, estimates, SMALL_STATE_PARTITIONS).awaitTermination()
+    summaries.keep_sketch(sketch, target, estimates, small_state=True).awaitTermination()
     return target.table(ANSWERS).read()
 
 

@@ -20,13 +20,23 @@ from tallymill.sources.stored_table import output_table
 from tallymill.sources.tables import read_table
 from tallymill.sources.versions import job_folder
 
-MEASURED_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "extra", "tip_amount", "tolls_amount", "total_amount")
+MEASURED_COLUMNS = (
+    "passenger_count",
+    "trip_distance",
+    "fare_amount",
+    "extra",
+    "tip_amount",
+    "tolls_amount",
+    "total_amount",
+)
 CODED_COLUMNS = ("vendor_code", "rate_code", "store_and_fwd_flag", "pickup_zone", "dropoff_zone", "payment_type")
 Z_SCORE_NAMES = {"trip_distance": "distance_z", "fare_amount": "fare_z", "total_amount": "total_z"}
 PREVIEW_ROWS = 5
 
 
-def taxi_zone_mean_fare(spark: SparkSession, data_dir: str, min_miles: float = 2.0, output: str | None = None) -> DataFrame:
+def taxi_zone_mean_fare(
+    spark: SparkSession, data_dir: str, min_miles: float = 2.0, output: str | None = None
+) -> DataFrame:
     """Mean fare per pickup zone for trips over ``min_miles``.
 
     The output holds the five ``dearest_zones``, and the input's rows and columns in ``metrics.json``.
@@ -68,11 +78,14 @@ def taxi_profile(
         profile, _ = run_together(
             spark, numeric_profile(trips, columns).toArrow, lambda: write_parquet(sample, f"{folder}/sample")
         )
+        profile = profile.take([profile["column_name"].to_pylist().index(name) for name in columns])
         write_markdown(spark, f"{folder}/profile.md", {"Numeric columns": profile.to_pylist()})
     return spark.createDataFrame(profile)
 
 
-def taxi_frequent_values(spark: SparkSession, data_dir: str, columns: Sequence[str] = CODED_COLUMNS, k: int = 10) -> DataFrame:
+def taxi_frequent_values(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = CODED_COLUMNS, k: int = 10
+) -> DataFrame:
     """The most frequent values of the coded columns, and how many are missing."""
     return frequent_values(read_table(spark, data_dir, "taxi_trips"), columns, k)
 
@@ -103,7 +116,9 @@ def taxi_clipped_score(
     return scores.withColumn("score", clip("score", lower, upper))
 
 
-def tdigest_trip_totals(spark: SparkSession, data_dir: str, compression: float = 100.0, output: str | None = None) -> DataFrame:
+def tdigest_trip_totals(
+    spark: SparkSession, data_dir: str, compression: float = 100.0, output: str | None = None
+) -> DataFrame:
     """Store the trip totals of each payment type as a quantile digest, and list its centroids."""
     digests = TDigest.build(read_table(spark, data_dir, "taxi_trips"), "total_amount", compression, by=["payment_type"])
     return digests.save(output_table(spark, output, "trip-digests")).centroids()

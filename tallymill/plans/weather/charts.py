@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import band
 from tallymill.functions.temporal import minute_label
-from tallymill.functions.weather import NODES_PER_DEGREE, celsius, hectopascals, signed_longitude, valid_time, wind_speed
+from tallymill.functions.weather import (
+    NODES_PER_DEGREE,
+    celsius,
+    hectopascals,
+    signed_longitude,
+    valid_time,
+    wind_speed,
+)
 from tallymill.operators.forecast import fields
 from tallymill.operators.forecast.contours import contour_segments, link_segments
 from tallymill.operators.forecast.fields import FIELD, NODE, STEP, Box, Field, field_values, side_by_side, with_totals
@@ -34,7 +41,9 @@ def forecast_t500_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 500 hPa temperature in Celsius over each run's steps per node, with the run's coldest and warmest mean."""
     per_node = field_values(_grid(spark, data_dir), fields.TEMPERATURE_500).groupBy("run_time", *NODE)
     means = per_node.agg(F.count("*").alias("n_steps"), celsius(F.avg("value")).alias("mean_c"))
-    return with_totals(means, ["run_time"], F.min("mean_c").alias("region_min_c"), F.max("mean_c").alias("region_max_c"))
+    return with_totals(
+        means, ["run_time"], F.min("mean_c").alias("region_min_c"), F.max("mean_c").alias("region_max_c")
+    )
 
 
 def forecast_thickness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +80,9 @@ def forecast_wind_map(spark: SparkSession, data_dir: str, barb_every: int = 4) -
     """The 850 hPa wind chart: speed and band per node, with a barb on every few nodes along both axes."""
     winds = side_by_side(_grid(spark, data_dir).where("step_h = 0"), u=fields.U_WIND_850, v=fields.V_WIND_850).dropna()
     has_barb = " AND ".join(f"{axis} * {NODES_PER_DEGREE} % {barb_every} = 0" for axis in NODE)
-    nodes = winds.select("run_time", "lat", signed_longitude().alias("lon"), "u", "v", wind_speed("u", "v").alias("speed"))
+    nodes = winds.select(
+        "run_time", "lat", signed_longitude().alias("lon"), "u", "v", wind_speed("u", "v").alias("speed")
+    )
     return nodes.withColumns({"speed_band": band("speed", WIND_EDGES_M_S), "has_barb": F.expr(has_barb)})
 
 
@@ -84,6 +95,13 @@ def forecast_contour_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_segments(isobars.union(heights))
 
 
+def ensemble_spaghetti_lines(spark: SparkSession, data_dir: str, isotherm_c: float = 25.0) -> DataFrame:
+    """One 2 m isotherm as every member draws it. Lines that lie close together mean a confident forecast."""
+    members = read_table(spark, data_dir, "ensemble_grid").where(fields.TEMPERATURE_2M.matches())
+    in_celsius = members.withColumn("value", celsius("value"))
+    return link_segments(contour_segments(in_celsius, [*STEP, "member_no"], [isotherm_c]))
+
+
 def forecast_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes, plain mean and area-weighted mean of every field and step over the whole grid."""
     return fields.region_stats(_grid(spark, data_dir))
@@ -127,7 +145,10 @@ def forecast_meteogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_nodes(
-    spark: SparkSession, data_dir: str, box: Sequence[float] = COMPARISON_BOX, spacings: Mapping[str, float] = GRID_SPACINGS
+    spark: SparkSession,
+    data_dir: str,
+    box: Sequence[float] = COMPARISON_BOX,
+    spacings: Mapping[str, float] = GRID_SPACINGS,
 ) -> DataFrame:
     """The nodes of model grids over a box (south, north, west, east), each marked if the archive covers it."""
     box = Box(*box)

@@ -43,7 +43,7 @@ def forecast_region_extract(
     steps: Sequence[int] = EXTRACT_STEPS,
     output: str | None = None,
 ) -> DataFrame:
-    """Cut a region's chart fields out of the feed into ``region``, by run and step; broken messages go to ``quarantine``.
+    """File a region's chart fields from the feed in ``region``, by run and step, and ``quarantine`` broken messages.
 
     ``box`` is south, north, west and east. ``run_date`` and ``run_hour`` limit the job to one run. Steps that are
     in the output already are not done again.

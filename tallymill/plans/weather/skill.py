@@ -18,7 +18,7 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_anomaly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomaly correlation of 500 hPa height from 20 to 80 degrees north, and each run's first step without skill."""
+    """The anomaly correlation of 500 hPa height at 20 to 80 degrees north, and each run's first step without skill."""
     grid, climatology = (read_table(spark, data_dir, name) for name in ("forecast_grid", "climatology"))
     return verification.anomaly_correlation(grid.where(NORTHERN_EXTRATROPICS), climatology, HEIGHT_500)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tallymill.execution import few_waves, parallelism
+from tallymill.execution import few_waves, spread_by
 from tallymill.functions.numeric import finite
 from tallymill.functions.text import look_up
 from tallymill.sources.files import arrow_location, list_files
@@ -121,11 +121,12 @@ def _signed(section: str, first: int, n_octets: int = 1) -> str:
 def _decode_headers(sections: DataFrame) -> DataFrame:
     # Product templates 1 and 11 add an ensemble member; 8 and 11 add a time range, whose end is the step.
     range_at = "if(template = 8, 49, 52)"
+    scaled_height = f"{_signed('product', 25, 4)} / pow(10, {_signed('product', 24)})"
     coded = sections.withColumn("template", F.expr(_unsigned("product", 8, 2))).selectExpr(
         "*",
         f"concat_ws('.', discipline, {_unsigned('product', 10)}, {_unsigned('product', 11)}) AS variable",
         f"int({_unsigned('product', 23)}) AS surface",
-        f"if({_unsigned('product', 24)} = 255, 0, {_signed('product', 25, 4)} / pow(10, {_signed('product', 24)})) AS height",
+        f"if({_unsigned('product', 24)} = 255, 0, {scaled_height}) AS height",
         f"int({_unsigned('product', 18)}) AS lead_unit",
         f"{_signed('product', 19, 4)} AS lead",
         f"if(template IN (8, 11), int({_unsigned('product', range_at)}), 1) AS range_unit",
@@ -204,7 +205,7 @@ def decode_grib(index: DataFrame) -> DataFrame:
                 fields = batch.slice(start, at_once)
                 yield fields.append_column("vals", pa.array(list(_values_of_fields(fields)), pa.list_(pa.float64())))
 
-    readable = index.where("problem IS NULL").repartition(parallelism(index.sparkSession), "file", "offset")
+    readable = spread_by(index.where("problem IS NULL"), "file", "offset")
     schema = StructType([*index.schema.toNullable(), StructField("vals", ArrayType(DoubleType()))])
     tiles = readable.sortWithinPartitions("file", "offset").mapInArrow(decode, schema)
     return tiles.select("*", F.posexplode("vals").alias("node", "value")).select(

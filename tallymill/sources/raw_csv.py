@@ -100,7 +100,8 @@ def read_valid(spark: SparkSession, path: str, schema: str, having: tuple[str, s
     if having is None:
         return valid_records(lines, schema)
     column, text = having
-    return valid_records(lines.where(F.col("line").contains(text.replace('"', '""'))), schema).where(F.col(column) == text)
+    candidates = lines.where(F.col("line").contains(text.replace('"', '""')))
+    return valid_records(candidates, schema).where(F.col(column) == text)
 
 
 def read_blank_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -122,7 +123,10 @@ def infer_types(lines: DataFrame, column_names: Sequence[str], by: str = "file")
     """
     texts = (
         lines.select(by, _fields(F.col("line")).alias("fields"))
-        .select(by, F.expr(f"if(size(fields) = {len(column_names)}, fields, array_repeat('', {len(column_names)})) AS fields"))
+        .select(
+            by,
+            F.expr(f"if(size(fields) = {len(column_names)}, fields, array_repeat('', {len(column_names)})) AS fields"),
+        )
         .select(by, F.posexplode("fields").alias("position", "text"))
     )
     text = F.col("text")

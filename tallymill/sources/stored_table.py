@@ -120,11 +120,13 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
         folder = f"{self.path}/{version}"
+        if self._labels:
+            # Rebalancing gives a small partition one file and shares a large one among tasks.
+            rows = rows.withColumns(self._labels).hint("rebalance", *self._labels)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(folder, mode="append", partitionBy=list(self._labels))
         if not self._labels:
-            rows.write.parquet(folder, mode="append")
             return {version: version}
-        labelled = rows.withColumns(self._labels).hint("rebalance", *self._labels)
-        labelled.write.parquet(folder, mode="append", partitionBy=list(self._labels))
         written = files.matching(self.spark, folder, "/".join(f"{name}=*" for name in self._labels))
         return {unquote(name): f"{version}/{name}" for name in written}
 

@@ -17,8 +17,6 @@ from tallymill.streaming.target import Target, once_per_batch
 SKETCH = "sketch"
 ANSWERS = "answers"
 
-SMALL_STATE_PARTITIONS = 1
-
 
 def keep_moments(stream: DataFrame, target: Target, value: str, by: Sequence[str] = ()) -> StreamingQuery:
     """Keep count, mean, variance and extremes per group in the table ``ANSWERS``."""
@@ -28,7 +26,7 @@ def keep_moments(stream: DataFrame, target: Target, value: str, by: Sequence[str
 
 
 def keep_sketch[S: Sketch](
-    sketch: S, target: Target, answer: Callable[[S], DataFrame] | None = None, state_partitions: int | None = None
+    sketch: S, target: Target, answer: Callable[[S], DataFrame] | None = None, small_state: bool = False
 ) -> StreamingQuery:
     """Hold a sketch that was built on a stream in Spark's state store.
 
@@ -43,7 +41,7 @@ def keep_sketch[S: Sketch](
         else:
             current.save(table, batch_id)
 
-    return target.start(sketch.table, once_per_batch(table, publish), "complete", state_partitions)
+    return target.start(sketch.table, once_per_batch(table, publish), "complete", small_state)
 
 
 def fold_sketch[S: Sketch](

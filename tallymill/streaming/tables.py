@@ -75,6 +75,7 @@ def keep_time_windows(
     slide: str | None = None,
     by: Sequence[str] = (),
     lateness: str | None = None,
+    small_state: bool = False,
 ) -> StreamingQuery:
     """Keep the count of events and the mean and extremes of their values per window of event time in ``WINDOWS``.
 
@@ -104,7 +105,7 @@ def keep_time_windows(
         with _cached(rows):
             table.upsert(rows, merge, batch_id)
 
-    return target.start(revised, once_per_batch(table, publish), "update")
+    return target.start(revised, once_per_batch(table, publish), "update", small_state)
 
 
 def keep_trending(stream: DataFrame, target: Target, time: str, item: str, k: int = 10) -> StreamingQuery:
@@ -124,7 +125,9 @@ def keep_trending(stream: DataFrame, target: Target, time: str, item: str, k: in
     return target.start(events.select(start_of_hour(time).alias("hour_start"), item, F.expr("1L AS n_events")), publish)
 
 
-def keep_sliding_means(stream: DataFrame, target: Target, key: str, order: str, value: str, size: int) -> StreamingQuery:
+def keep_sliding_means(
+    stream: DataFrame, target: Target, key: str, order: str, value: str, size: int
+) -> StreamingQuery:
     """Append to ``MEANS``, for every finite value, the mean of its key's last ``size`` values.
 
     Rows count in ``order`` within a batch and after all rows of earlier batches. Between batches, ``RECENT_VALUES``

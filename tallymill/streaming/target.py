@@ -1,16 +1,19 @@
 """Where a streaming job keeps its progress and publishes its tables."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.execution import parallelism
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.versions import output_path
 
 Publish = Callable[[DataFrame, int], None]
 
+CORES_PER_SMALL_STATE_PARTITION = 8
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -31,20 +34,23 @@ class Target:
         return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
 
     def start(
-        self, stream: DataFrame, publish: Publish, mode: str = "append", state_partitions: int | None = None
+        self, stream: DataFrame, publish: Publish, mode: str = "append", small_state: bool = False
     ) -> StreamingQuery:
         """Call ``publish(rows, batch_id)`` for every batch.
 
-        A state of fixed, small size sets ``state_partitions``, so as not to commit thousands of empty stores per batch.
+        A ``small_state`` gets few partitions, so as not to commit thousands of nearly empty stores in every batch.
         """
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.path}/progress")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        writer = writer.foreachBatch(publish)
+        if not small_state:
+            return writer.start()
+        # A query copies the session's settings as it starts, so the change can be undone at once.
         conf = stream.sparkSession.conf
         usual = conf.get(_SHUFFLE_PARTITIONS)
-        # A query copies the session's settings as it starts.
-        conf.set(_SHUFFLE_PARTITIONS, str(state_partitions or usual))
+        conf.set(_SHUFFLE_PARTITIONS, math.ceil(parallelism(self.spark) / CORES_PER_SMALL_STATE_PARTITION))
         try:
-            return writer.foreachBatch(publish).start()
+            return writer.start()
         finally:
             conf.set(_SHUFFLE_PARTITIONS, usual)
 

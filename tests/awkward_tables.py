@@ -22,6 +22,7 @@ CLOCK_CHANGE = datetime(2024, 3, 31, 2)
 
 MISSING = [None, NAN, INF, -INF]
 TEXTS = [None, "", " ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash", "a/b=50%", "家電 📦", "007", "null"]
+DAYS = ["2025-03-07", "2024-02-29", "2025-02-29", "2025-3-7", "2025-03-07 ", "2025-03-07\n", "0000-01-01", None]
 HEADER = "order_id,product_id,category,price,quantity,country,timestamp"
 BAD_LINES = [
     "",
@@ -55,7 +56,11 @@ FIELDS = [
     ("prmsl", "meanSea", 0),
     ("tp", "surface", 0),
 ]
-EDGE_VALUES = {"gh": [5400.0, 5440.0, 5880.0, 5880.01, 0.0], "prmsl": [99000.0, 99400.0, 102600.1], "tp": [0.0, 50.0, 51.0]}
+EDGE_VALUES = {
+    "gh": [5400.0, 5440.0, 5880.0, 5880.01, 0.0],
+    "prmsl": [99000.0, 99400.0, 102600.1],
+    "tp": [0.0, 50.0, 51.0],
+}
 NODES = [(90.0, 0.0), (80.0, 180.0), (40.0, 359.75), (40.0, 0.0), (35.0, 350.0), (20.0, 179.75), (-0.25, 5.0)]
 
 
@@ -83,7 +88,9 @@ def _purchases(pick: random.Random) -> Iterator[tuple]:
             pick.choice([None, CLOCK_CHANGE + timedelta(days=pick.randint(-2, 2), microseconds=pick.randint(0, 9))]),
             pick.choice([1, None, pick.randint(0, 255)]),
             pick.choice(["Electronics"] * 8 + ["electronics", "Home", "x" * 400, "__HIVE_DEFAULT_PARTITION__", *TEXTS]),
-            pick.choice([pick.randint(1, 999_999) / 1000] * 8 + [0.0, -5.0, 50.0, 200.0, 500.0, 1000.0, 16383.999, *MISSING]),
+            pick.choice(
+                [pick.randint(1, 999_999) / 1000] * 8 + [0.0, -5.0, 50.0, 200.0, 500.0, 1000.0, 16383.999, *MISSING]
+            ),
             pick.choice([None, 0, -1, 50, 51, pick.randint(1, 49)]),
             pick.choice([7, None, 2**53 + pick.randint(0, 5)]),
             pick.choice(["Spain"] * 8 + ["spain", "～", "\U0001f600", *TEXTS]),
@@ -105,7 +112,7 @@ def _ventas(pick: random.Random) -> Iterator[tuple]:
             pick.choice(["ES"] * 6 + ["es", "ES ", "FR", "PT", "", None]),
             pick.choice(["fußpedal", "cable 🔌", "", None, f"rare {pick.randint(0, 20)}"]),
             pick.choice([0.01, 0.02, -0.01, -0.02, 1.005, 476.19, 476.2, 1e9 + 0.5, *MISSING]),
-            pick.choice(["2025-03-07", "2024-02-29", "2025-02-29", "2025-3-7", "2025-03-07 ", "2025-03-07\n", "0000-01-01", None]),
+            pick.choice(DAYS),
             pick.choice([1, 1, 2, 3, 99, -(2**63), None]),
         )
         yield from [row] * pick.choice([1, 1, 2])
@@ -127,7 +134,15 @@ def _taxi_trips(pick: random.Random) -> Iterator[tuple]:
 
 
 def _documents(_: random.Random) -> Iterator[tuple]:
-    texts = [None, "", " ", "The the THE  the.", "a\tb\u00a0c\u2028d\u0085e\u200bf\x1cg \n", "ΤΕΛΟΣ ΣΤΟ İstanbul É é", " a b "]
+    texts = [
+        None,
+        "",
+        " ",
+        "The the THE  the.",
+        "a\tb\u00a0c\u2028d\u0085e\u200bf\x1cg \n",
+        "ΤΕΛΟΣ ΣΤΟ İstanbul É é",
+        " a b ",
+    ]
     return ((doc_id, text, None, None, None) for doc_id, text in enumerate(texts * 2))
 
 
@@ -165,7 +180,8 @@ def _ensemble_grid(pick: random.Random) -> Iterator[tuple]:
     for (run, step), field, node in product(_steps(), [FIELDS[6], FIELDS[8], FIELDS[0]], NODES[:4]):
         complete = pick.random() < 0.5
         for member in range(31 if complete else pick.randint(1, 4)):
-            value = pick.choice([298.15, 283.15, pick.uniform(280, 305)]) if complete else _weather_value(pick, field[0])
+            known = pick.choice([298.15, 283.15, pick.uniform(280, 305)])
+            value = known if complete else _weather_value(pick, field[0])
             yield from [(run, step, member, *field, *node, value)] * pick.choice([1, 1, 2])
 
 

@@ -16,6 +16,7 @@ from tallymill.plans.weather import charts, ingest
 from tallymill.sources import files
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.tables import read_table
+from tests.awkward_tables import write_table
 from tests.support import NAN, assert_matches_sql, assert_rows, expected_sql, plan_of, rows_of, sql_rows
 
 
@@ -118,7 +119,9 @@ def test_contours_use_every_crossing_of_every_whole_cell_once(spark, shared_dir)
     values = {row[:5]: row[5] for row in sql_rows(shared_dir, sql)}
     expected = Counter()
     for *chart, lat, lon in values:
-        corners = [(lat + north, (lon + east) % 360) for north, east in ((0, 0), (0, 0.25), (0.25, 0.25), (0.25, 0), (0, 0))]
+        corners = [
+            (lat + north, (lon + east) % 360) for north, east in ((0, 0), (0, 0.25), (0.25, 0.25), (0.25, 0), (0, 0))
+        ]
         heights = [values.get((*chart, *corner)) for corner in corners]
         if None not in heights:
             for level in charts.HEIGHT_EDGES_M if chart[2] == "gh" else charts.PRESSURE_EDGES_HPA:
@@ -128,3 +131,13 @@ def test_contours_use_every_crossing_of_every_whole_cell_once(spark, shared_dir)
         found[line["run_time"], line["step_h"], line["short_name"], line["contour"]] += line["n_points"] - 1
         assert all(abs(a - b) <= 0.25 + 1e-9 for axis in ("lats", "lons") for a, b in pairwise(line[axis]))
     assert found == +expected and found
+
+
+def test_every_member_draws_its_own_isotherm(spark, tmp_path):
+    run, field = datetime(2025, 1, 1), ("2t", "heightAboveGround", 2)
+    rows = [
+        (run, 6, m, *field, lat, lon, 297.15 - m + 16 * lon) for m in range(3) for lat in (0, 0.25) for lon in (0, 0.25)
+    ]
+    write_table(tmp_path, "ensemble_grid", [*rows[:-1], *rows[:3], (*rows[-1][:-1], NAN)])
+    lines = charts.ensemble_spaghetti_lines(spark, str(tmp_path))
+    assert_rows(lines, [(run, 6, m, 25.0, 0, False, 2, [0.25, 0.0], [(m + 1) / 16] * 2) for m in range(2)])

@@ -33,13 +33,16 @@ def test_clip_keeps_missing_values(apply):
 
 def test_first_matching_rule_wins(apply):
     rules = [("in", [1, 2], "listed"), ("<", 5, "small")]
-    assert apply(numeric.classify("x", rules, "other"), [1, 4, 5, None], "int") == ["listed", "small", "other", "unknown"]
+    classes = apply(numeric.classify("x", rules, "other"), [1, 4, 5, None], "int")
+    assert classes == ["listed", "small", "other", "unknown"]
     with pytest.raises(ValueError, match="unknown comparison"):
         numeric.classify("x", [("~", 1, "a")], "b")
 
 
 def test_bins_include_their_upper_edge(apply):
-    labels = apply(numeric.bin_label("x", [0, 50, 200], ["low", "mid"]), [0.0, 50.0, 50.01, 200.0, 201.0, NAN], "double")
+    labels = apply(
+        numeric.bin_label("x", [0, 50, 200], ["low", "mid"]), [0.0, 50.0, 50.01, 200.0, 201.0, NAN], "double"
+    )
     assert labels == [None, "low", "mid", "mid", None, None]
     with pytest.raises(ValueError):
         numeric.bin_label("x", [1, 0], ["a"])
@@ -82,9 +85,13 @@ def test_times_ignore_the_session_zone(apply):
     times = [datetime(2024, 3, 31, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59)]
     assert apply(temporal.from_epoch_micros(temporal.epoch_micros("x")), times, "timestamp_ntz") == times
     assert apply(temporal.minute_label("x"), times, "timestamp_ntz") == ["2024-03-31T02:30", "1969-12-31T23:59"]
-    assert apply(temporal.start_of_hour("x"), times, "timestamp_ntz") == [datetime(2024, 3, 31, 2), datetime(1969, 12, 31, 23)]
+    assert apply(temporal.start_of_hour("x"), times, "timestamp_ntz") == [
+        datetime(2024, 3, 31, 2),
+        datetime(1969, 12, 31, 23),
+    ]
     assert apply(temporal.hours_between("x", temporal.plus_hours("x", F.lit(30))), times, "timestamp_ntz") == [30, 30]
-    assert apply(temporal.strict_date("x"), ["2024-02-29", "2023-02-29", "2024-2-9"], "string") == [date(2024, 2, 29), None, None]
+    days = apply(temporal.strict_date("x"), ["2024-02-29", "2023-02-29", "2024-2-9"], "string")
+    assert days == [date(2024, 2, 29), None, None]
 
 
 @pytest.mark.parametrize("dimension", [2, None])
@@ -102,5 +109,6 @@ def test_usable_vectors(apply):
 
 def test_weather_units_and_coordinates(apply):
     assert apply(weather.fahrenheit("x"), [0.0, 100.0, -40.0], "double") == [32, 212, -40]
-    assert apply(weather.signed_longitude("x"), [0.0, 179.75, 180.0, 359.75, -190.0], "double") == [0, 179.75, -180, -0.25, 170]
+    signed = apply(weather.signed_longitude("x"), [0.0, 179.75, 180.0, 359.75, -190.0], "double")
+    assert signed == [0, 179.75, -180, -0.25, 170]
     assert apply(weather.nearest_longitude("x"), [-0.125, -0.126, 359.9, 0.125], "double") == [0, 359.75, 0, 0.25]

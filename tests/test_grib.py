@@ -43,10 +43,15 @@ def complex_packing(numbers, order):
     remaining = iter([0] * order + [difference - least for difference in differences])
     groups = list(batched([None if number is None else next(remaining) for number in numbers], 2))
     bases = [min((n for n in group if n is not None), default=2**12 - 1) for group in groups]
-    widths = [0 if len(set(g)) == 1 else (max(n or 0 for n in g) - base + 1).bit_length() for g, base in zip(groups, bases)]
+    widths = [
+        0 if len(set(g)) == 1 else (max(n or 0 for n in g) - base + 1).bit_length() for g, base in zip(groups, bases)
+    ]
     coded = [(2**w - 1 if n is None else n - base, w) for group, base, w in zip(groups, bases, widths) for n in group]
-    tables = bit_run(bases, [12] * len(groups)) + bit_run(widths, [5] * len(groups)) + bit_run([1] * len(groups), [1] * len(groups))
-    rest = octets(1, 1, None in numbers, 1, 0, 4, 0, 4, len(groups), 4, 0, 1, 5, 1, 0, 4, 2, 1, len(groups[-1]), 4, 1, 1)
+    lengths = [1] * len(groups)
+    tables = b"".join(bit_run(table, [bits] * len(groups)) for table, bits in ((bases, 12), (widths, 5), (lengths, 1)))
+    rest = octets(
+        1, 1, None in numbers, 1, 0, 4, 0, 4, len(groups), 4, 0, 1, 5, 1, 0, 4, 2, 1, len(groups[-1]), 4, 1, 1
+    )
     firsts = b"".join(octets(number, 2) for number in [*present[:order], least]) if order else b""
     header = packing(len(numbers), 3 if order else 2, 12, rest=rest + (octets(order, 1, 2, 1) if order else b""))
     return header, firsts + tables + bit_run(*zip(*coded))
@@ -55,7 +60,9 @@ def complex_packing(numbers, order):
 def grid(lat, lon, scanning=0, template=0):
     """Two rows of three nodes, half a degree apart."""
     shape = octets(0, 1, 6, 4, 0, 1, 0, 1, template, 2, 6, 1, 0, 15, 3, 4, 2, 4, 0, 4, 0, 4)
-    return section(3, shape + octets(int(lat * 1e6), 4, int(lon * 1e6), 4, 48, 1, 0, 8, 500_000, 4, 500_000, 4, scanning, 1))
+    return section(
+        3, shape + octets(int(lat * 1e6), 4, int(lon * 1e6), 4, 48, 1, 0, 8, 500_000, 4, 500_000, 4, scanning, 1)
+    )
 
 
 def product(category, number, lead, surface, level, template=0, rest=b"", lead_unit=1):
@@ -82,7 +89,8 @@ def test_simple_packing_with_scales_and_a_bitmap(bits):
 
 def test_constant_and_float_fields():
     assert unpack_values(packing(3, 0, 0, origin=7.0, decimal_scale=-1), None, b"", 3).tolist() == [70, 70, 70]
-    assert unpack_values(section(5, octets(2, 4, 4, 2, 1, 1)), None, struct.pack(">2f", 1.5, -2), 2).tolist() == [1.5, -2]
+    floats = unpack_values(section(5, octets(2, 4, 4, 2, 1, 1)), None, struct.pack(">2f", 1.5, -2), 2)
+    assert floats.tolist() == [1.5, -2]
 
 
 @pytest.mark.parametrize("order", [0, 1, 2])
@@ -99,13 +107,16 @@ def test_too_little_data_is_an_error():
 
 def test_headers_grids_and_repeated_sections(spark, tmp_path):
     six_hours = octets(0, 7, 1, 1, 0, 4, 1, 1, 2, 1, 1, 1, 6, 4, 255, 1, 0, 4)
-    winds = product(2, 2, 1, 103, 10, lead_unit=2), values([1, 2], b"\x00\x84"), product(2, 3, 24, 103, 10), values([3, 4], b"\xfe")
+    winds = [product(2, 2, 1, 103, 10, lead_unit=2), values([1, 2], b"\x00\x84")]
+    winds += [product(2, 3, 24, 103, 10), values([3, 4], b"\xfe")]
     (tmp_path / "a.grb2").write_bytes(
         b"bulletin header\r\n"
         + message(grid(0, -0.5), product(3, 5, 12, 100, 50_000), values([1, 2, 3, 4, 5, 6]))
         + message(grid(-10, 10, scanning=64 + 128), *winds)
         + message(grid(50, 5), product(1, 8, 18, 1, 0, template=8, rest=six_hours), values([9], b"\x00\x80"))
-        + message(grid(50, 5), product(19, 3, 0, 7, 0, template=1, rest=octets(3, 1, 17, 1, 30, 1)), values([8], b"\x00\x80"))
+        + message(
+            grid(50, 5), product(19, 3, 0, 7, 0, template=1, rest=octets(3, 1, 17, 1, 30, 1)), values([8], b"\x00\x80")
+        )
     )
     rows = decode_grib(index_grib(spark, str(tmp_path))).drop("file", "offset")
     nodes = [(lat, lon) for lat in (0.0, -0.5) for lon in (359.5, 0.0, 0.5)]
@@ -129,5 +140,13 @@ def test_damage_is_listed_and_the_rest_is_decoded(spark, tmp_path):
     (inbox / "b.grb2").write_bytes(message(grid(40, 0), product(3, 1, 6, 101, 0), values([9] * 6)))
     rows = decode_forecast_files(spark, str(inbox), ["2t"], f"{tmp_path}/out")
     assert [(row.short_name, row.value) for row in rows.collect()] == [("2t", 3.0)] * 6
-    problems = [row.problem for row in spark.read.parquet(str(published(tmp_path / "out") / "index")).sort("offset").collect()]
-    assert list(filter(None, problems)) == ["cut short", "not edition 2", "unsupported grid", "unsupported grid", "not edition 2"]
+    problems = [
+        row.problem for row in spark.read.parquet(str(published(tmp_path / "out") / "index")).sort("offset").collect()
+    ]
+    assert list(filter(None, problems)) == [
+        "cut short",
+        "not edition 2",
+        "unsupported grid",
+        "unsupported grid",
+        "not edition 2",
+    ]

@@ -123,7 +123,9 @@ def test_kernel_matrix_with_more_large_sets_than_can_be_broadcast(spark, awkward
 
 def test_kernel_matrix_between_two_tables_gives_predictions(spark, awkward_dir):
     points = labelled_points(spark, awkward_dir).withColumn("set_id", F.lit(0).cast("long"))
-    left, right = Points(awkward_dir, "isfinite(y) AND point_id < 0"), Points(awkward_dir, "isfinite(y) AND point_id > 0")
+    left, right = Points(awkward_dir, "isfinite(y) AND point_id < 0"), Points(
+        awkward_dir, "isfinite(y) AND point_id > 0"
+    )
     matrix = kernel_matrix(points.where("point_id < 0"), 3, points.where("point_id > 0"), tile_points=50)
     assert matrix.count() == len(left.x) * len(right.x)
     predictions = predict_from_matrix(matrix, points.withColumnRenamed("y", "alpha"))
@@ -170,7 +172,7 @@ def test_random_features_are_unbiased(draw):
 
 
 def test_random_landmarks(spark, awkward_dir):
-    chosen, other = (features.kernel_landmarks(spark, awkward_dir, 20, "random", seed).collect() for seed in (1, 2))
+    chosen, other = (features.kernel_random_landmarks(spark, awkward_dir, 20, seed).collect() for seed in (1, 2))
     assert [row.landmark_no for row in chosen] == list(range(20)) and chosen != other
     assert len({row.point_id for row in chosen} & set(Points(awkward_dir).ids)) == 20
     with pytest.raises(ValueError, match="unknown strategy"):
@@ -182,7 +184,9 @@ def test_pair_approximations(spark, tables_dir):
     vectors = dict(zip(points.ids.tolist(), points.x))
     pairs = [(own, other) for own, other in zip(vectors, points.partners) if other in vectors]
     found = sorted(rows_of(similarity.pair_kernel_approximations(spark, tables_dir)))
-    assert_rows([row[:3] for row in found], [(a, b, np.exp(-np.sum((vectors[a] - vectors[b]) ** 2) / 18)) for a, b in pairs])
+    assert_rows(
+        [row[:3] for row in found], [(a, b, np.exp(-np.sum((vectors[a] - vectors[b]) ** 2) / 18)) for a, b in pairs]
+    )
     exact, *approximations = np.array([row[2:] for row in found]).T
     assert all(frobenius_error(values, exact) < 0.1 for values in approximations)
 
@@ -203,7 +207,9 @@ def median_target(x):
 
 def test_median_bandwidth(spark, tables_dir):
     x = Points(tables_dir).x
-    assert rows_of(similarity.kernel_median_bandwidth(spark, tables_dir)) == [(len(x), pytest.approx(median_target(x), rel=0.01))]
+    assert rows_of(similarity.kernel_median_bandwidth(spark, tables_dir)) == [
+        (len(x), pytest.approx(median_target(x), rel=0.01))
+    ]
 
 
 @pytest.mark.parametrize("values", [[], [1.0], [2.0, 2.0], [0.0, 1.0, 10.0, 100.0]])
@@ -238,7 +244,8 @@ def test_random_feature_ridge_predicts_held_out_points(spark, tables_dir, tmp_pa
     for method in FOURIER_METHODS:
         _, ids, y, predictions = map(np.array, zip(*(row for row in found if row[0] == method)))
         error = np.mean((y - predictions) ** 2)
-        assert ids.tolist() == points.ids[t:].tolist() and metrics_of(tmp_path)[method]["test_mse"] == pytest.approx(error)
+        assert ids.tolist() == points.ids[t:].tolist()
+        assert metrics_of(tmp_path)[method]["test_mse"] == pytest.approx(error)
         assert error <= (0.15 if t >= 1000 else 0.5) * np.mean((y - points.y[:t].mean()) ** 2)
 
 

@@ -39,6 +39,15 @@ def test_positions(frame, n_rows, keyed):
     assert_rows(with_position(frame(rows, SCHEMA), ["seq"], ["key"] if keyed else []), expected)
 
 
+def test_groups_that_are_all_small_are_not_cut(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.operators.ordering.TARGET_TASK_ROWS", 1000)
+    table = spark.range(3000).selectExpr("id % 100 AS key", "id", "double(id) AS value")
+    means = windows.sliding_stats(table, "value", 2, ["id"], ["key"]).select("id", "window_mean")
+    assert "Join" not in plan_of(means)
+    assert_rows(means, [(row, row - 50.0 * (row >= 100)) for row in range(3000)])
+    assert with_position(table, ["id"], ["key"]).where("position != id div 100").isEmpty()
+
+
 def test_positions_with_awkward_keys(frame):
     values = [None, -INF, -0.0, 1e-320, INF, NAN]
     times = [datetime(2024, 3, 31, 2, 30, 0, micros) for micros in range(12)]
@@ -76,8 +85,12 @@ def test_running_stats(frame, keyed, offset, tolerance):
     for sequence in sequences(rows, keyed):
         for n, row in enumerate(sequence, start=1):
             seen = [value for *_, value in sequence[:n]]
-            expected.append((*row, n, statistics.fmean(seen), statistics.variance(seen) if n > 1 else 0.0, min(seen), max(seen)))
-    assert_rows(windows.running_stats(frame(rows + SKIPPED, SCHEMA), "value", ["seq"], ["key"] * keyed), expected, tolerance)
+            expected.append(
+                (*row, n, statistics.fmean(seen), statistics.variance(seen) if n > 1 else 0.0, min(seen), max(seen))
+            )
+    assert_rows(
+        windows.running_stats(frame(rows + SKIPPED, SCHEMA), "value", ["seq"], ["key"] * keyed), expected, tolerance
+    )
 
 
 @pytest.mark.parametrize("keyed", [False, True])

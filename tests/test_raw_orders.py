@@ -66,7 +66,9 @@ def test_price_totals(spark, csv_dir, output):
 @pytest.mark.parametrize("category", ["Electronics", '12" "LP"'])
 def test_extract_is_replaced_by_a_second_run(spark, csv_dir, output, category):
     for _ in range(2):
-        assert_rows(shop_orders.extract_orders(spark, csv_dir, category, output), [o for o in ORDERS if o[2] == category])
+        assert_rows(
+            shop_orders.extract_orders(spark, csv_dir, category, output), [o for o in ORDERS if o[2] == category]
+        )
     assert metrics_of(output)["rows"] == 2
 
 
@@ -80,7 +82,9 @@ def test_revenue_report_from_the_command_line(spark, csv_dir, output, tmp_path):
 
 def test_types_are_inferred_per_file(spark, csv_dir):
     inferred = raw_csv.infer_types(raw_csv.read_lines(spark, csv_dir), shop_orders.ORDER_HEADER)
-    prices = {row.file.rsplit("/", 1)[1]: row.inferred_type for row in inferred.where("column_name = 'price'").collect()}
+    prices = {
+        row.file.rsplit("/", 1)[1]: row.inferred_type for row in inferred.where("column_name = 'price'").collect()
+    }
     assert prices == {"unix.csv": "double", "windows.csv": "string"}
 
 
@@ -88,5 +92,7 @@ def test_price_statistics_follow_arriving_files(spark, output, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     assert rows_of(watch_order_prices(spark, str(inbox), output=output)) == [(0, 0, 0, INF, -INF)]
     for number, expected in enumerate([(1, 10.0, 0.0, 10.0, 10.0), (2, 15.0, 5.0, 10.0, 20.0)], start=1):
-        (inbox / f"{number}.csv").write_text("\n".join([HEADER, *BAD_LINES, f"1,1,Home,{10 * number},1,Spain,"]), "utf-8")
+        (inbox / f"{number}.csv").write_text(
+            "\n".join([HEADER, *BAD_LINES, f"1,1,Home,{10 * number},1,Spain,"]), "utf-8"
+        )
         assert_rows(watch_order_prices(spark, str(inbox), output=output), [expected])

@@ -52,7 +52,9 @@ def assert_within_ranks(estimate, values, q, error):
 def test_stored_halves_merge_into_the_sketch_of_the_whole(spark, items, tmp_path, build):
     first = build(items.where("id < 300"))
     first.save(StoredTable(spark, str(tmp_path)))
-    merged = type(first).load(StoredTable(spark, str(tmp_path))).merge(build(items.where("id >= 300")), build(items.limit(0)))
+    merged = type(first).load(StoredTable(spark, str(tmp_path))).merge(
+        build(items.where("id >= 300")), build(items.limit(0))
+    )
     assert_rows(merged.table, build(items.repartition(3)).table)
 
 
@@ -177,7 +179,9 @@ def test_heavy_hitters_in_unkind_orders(spark, item):
 )
 def test_digest_quantiles_have_nearly_the_right_rank(spark, tables_dir, job, key):
     groups, found = grouped_values(tables_dir, key, "value", "user_log"), rows_of(job(spark, tables_dir))
-    assert Counter(row[:3] for row in found) == Counter((g, q, len(groups[g])) for g in groups for q in estimates.QUANTILES)
+    assert Counter(row[:3] for row in found) == Counter(
+        (g, q, len(groups[g])) for g in groups for q in estimates.QUANTILES
+    )
     for group, q, _, estimate in found:
         assert_within_ranks(estimate, groups[group], q, 0.005 if q in (0.01, 0.99) else 0.02)
 
@@ -208,3 +212,19 @@ def test_digest_of_nothing_and_of_one_value(frame):
     empty, single = (TDigest.build(frame(rows, "x double"), "x") for rows in ([], [(42.0,)]))
     assert rows_of(empty.quantiles([0.5])) == [(0.5, 0, 0.0)]
     assert rows_of(empty.merge(single).quantiles([0, 1])) == [(0, 1, 42.0), (1, 1, 42.0)]
+
+
+def test_wider_frequency_sketches_err_less(spark, tables_dir):
+    counts = dict(sql_rows(tables_dir, "SELECT item_id, count(*) FROM user_log WHERE item_id IS NOT NULL GROUP BY 1"))
+    narrow, medium, wide = sorted(estimates.cms_error_report(spark, tables_dir).collect())
+    overcounts = [n - counts[item] for item, _, n in rows_of(estimates.cms_item_frequencies(spark, tables_dir, 200))]
+    assert_rows([narrow[:4]], [(200, len(counts), np.mean(overcounts), max(overcounts))])
+    assert narrow.mean_overcount >= medium.mean_overcount >= wide.mean_overcount and wide.share_within_bound > 0.99
+
+
+def test_false_positive_rates_follow_theory(spark, tables_dir):
+    sql = "SELECT count(DISTINCT user_id) FROM user_log ANTI JOIN purchases ON user_id = customer_id"
+    ((n_strangers,),), report = sql_rows(tables_dir, sql), estimates.bloom_error_report(spark, tables_dir).collect()
+    assert [row.n_strangers for row in report] == [n_strangers] * 3
+    for *_, rate, expected in report:
+        assert abs(rate - expected) <= 4 * math.sqrt(expected / n_strangers)

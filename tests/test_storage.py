@@ -50,7 +50,9 @@ def test_a_large_feather_file_is_shared_and_drafts_are_ignored(spark, tmp_path):
     pyarrow.feather.write_feather(table.slice(0, 0), tmp_path / "empty.feather")
     # Made up for the test: what an interrupted export leaves behind.
     (tmp_path / "_part-000001.feather.7.draft").write_bytes(b"ARROW1")
-    assert_rows(read_feather(spark, str(tmp_path), "b bigint, a bigint", split_bytes=2000), rows_of(table.select(["b", "a"])))
+    assert_rows(
+        read_feather(spark, str(tmp_path), "b bigint, a bigint", split_bytes=2000), rows_of(table.select(["b", "a"]))
+    )
 
 
 def test_format_export_reports_the_sources_figures(spark, tables_dir, tmp_path):
@@ -83,7 +85,9 @@ def test_footers_agree_with_a_full_scan(spark, tables_dir):
     assert len(audit) == 9
     for name, *figures, n_files, n_row_groups, stored_bytes in audit:
         extremes = f"min({name}), max({name})" if name.endswith("_id") or name == "quantity" else "NULL, NULL"
-        assert [tuple(figures)] == sql_rows(tables_dir, f"SELECT count(*), count(*) - count({name}), {extremes} FROM purchases")
+        assert [tuple(figures)] == sql_rows(
+            tables_dir, f"SELECT count(*), count(*) - count({name}), {extremes} FROM purchases"
+        )
         assert min(n_files, n_row_groups, stored_bytes) > 0
 
 
@@ -94,7 +98,9 @@ def test_data_is_read_only_where_footers_lack_statistics(spark, tmp_path):
     pq.ParquetWriter(tmp_path / "void.parquet", table.schema).close()
     chunks = read_footers(spark, str(tmp_path))
     assert {row.file.rsplit("/", 1)[1] for row in chunks.where("NOT from_footer").collect()} == {"bare.parquet"}
-    assert_rows(summarize_footers(chunks).drop("stored_bytes"), [("n", 8, 4, -3, 5, 3, 5), ("none", 8, 8, None, None, 3, 5)])
+    assert_rows(
+        summarize_footers(chunks).drop("stored_bytes"), [("n", 8, 4, -3, 5, 3, 5), ("none", 8, 8, None, None, 3, 5)]
+    )
 
 
 def test_round_trip_reuses_a_finished_csv_copy(spark, awkward_dir, tmp_path):
@@ -127,7 +133,8 @@ def test_upserts_touch_only_their_partitions_and_apply_once(spark, frame, tmp_pa
     upsert([(1, 1), (11, 1), (None, 1)], 0)
     for _ in range(2):
         touched, table = upsert([(11, 5), (25, 1), (None, 1)], 1)
-        assert sorted(touched) == ["tens=1", "tens=2", "tens=unknown"] and table.partitions["tens=0"].startswith("v00000001")
+        assert sorted(touched) == ["tens=1", "tens=2", "tens=unknown"]
+        assert table.partitions["tens=0"].startswith("v00000001")
     assert_rows(upsert([], 2)[1].read(), [(1, 1), (11, 6), (25, 1), (None, 2)])
 
 
@@ -162,7 +169,11 @@ def test_layouts(spark, tables_dir, tmp_path, n_files):
 @pytest.mark.parametrize(
     "job, name, sql",
     [
-        (sales.product_vat, "heavily_taxed", "SELECT *, importe * 0.21 AS iva FROM ventas WHERE isfinite(iva) AND iva > 100"),
+        (
+            sales.product_vat,
+            "heavily_taxed",
+            "SELECT *, importe * 0.21 AS iva FROM ventas WHERE isfinite(iva) AND iva > 100",
+        ),
         (
             trips.taxi_zone_mean_fare,
             "dearest_zones",
@@ -173,12 +184,13 @@ def test_layouts(spark, tables_dir, tmp_path, n_files):
         (
             trips.taxi_tip_percentage,
             "preview",
-            "SELECT trip_id, fare_amount, tip_amount, total_amount, 100 * tip_amount / total_amount FROM taxi_trips ORDER BY 1 LIMIT 5",
+            """SELECT trip_id, fare_amount, tip_amount, total_amount, 100 * tip_amount / total_amount
+                FROM taxi_trips ORDER BY 1 LIMIT 5""",
         ),
         (
             column_types.purchases_dictionary_encode,
             "country",
-            "SELECT rank() OVER (ORDER BY country) - 1, country FROM purchases WHERE country IS NOT NULL GROUP BY country",
+            "SELECT rank() OVER (ORDER BY country) - 1, country FROM purchases WHERE country IS NOT NULL GROUP BY 2",
         ),
     ],
 )
@@ -190,7 +202,8 @@ def test_side_outputs_are_replaced_by_a_second_run(spark, shared_dir, tmp_path,
 
 def test_saved_reports(spark, awkward_dir, tmp_path):
     narrowed = column_types.purchases_narrow_types(spark, awkward_dir, f"{tmp_path}/narrow").collect()
-    assert metrics_of(tmp_path / "narrow")["bytes_saved"] == sum(row.bytes_before - row.bytes_after for row in narrowed) > 0
+    saved = sum(row.bytes_before - row.bytes_after for row in narrowed)
+    assert metrics_of(tmp_path / "narrow")["bytes_saved"] == saved > 0
     assert ("price", "float") in spark.read.parquet(str(published(tmp_path / "narrow") / "purchases")).dtypes
 
     column_types.purchases_column_ranges(spark, awkward_dir, f"{tmp_path}/ranges")
@@ -198,4 +211,5 @@ def test_saved_reports(spark, awkward_dir, tmp_path):
 
     trips.taxi_profile(spark, awkward_dir, output=f"{tmp_path}/profile")
     assert "| fare_amount |" in (published(tmp_path / "profile") / "profile.md").read_text()
-    assert spark.read.parquet(str(published(tmp_path / "profile") / "sample")).select("trip_id").distinct().count() == 100
+    sample = spark.read.parquet(str(published(tmp_path / "profile") / "sample"))
+    assert sample.select("trip_id").distinct().count() == 100

@@ -45,7 +45,7 @@ def stop_in_second_batch(patch, after_commit):
 @pytest.mark.parametrize("job", JOBS)
 def test_stops_lose_and_double_nothing(spark, awkward_dir, tmp_path, job):
     for after_commit in (False, True):
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
             stop_in_second_batch(patch, after_commit)
             job(spark, awkward_dir, output=str(tmp_path))
     sql = expected_sql(job)

@@ -46,7 +46,12 @@ def test_top_k_per_group(spark, k):
 
 
 def test_moments_of_known_values(frame):
-    values = {"plain": [10, 20, 30, 40, 50], "offset": [1e9 + 1, 1e9 + 2, 1e9 + 3], "one": [4], "none": [NAN, None, INF]}
+    values = {
+        "plain": [10, 20, 30, 40, 50],
+        "offset": [1e9 + 1, 1e9 + 2, 1e9 + 3],
+        "one": [4],
+        "none": [NAN, None, INF],
+    }
     table = frame([(key, value) for key, group in values.items() for value in group], "key string, value double")
     assert_rows(
         moments.describe(moments.summarize(table, "value", ["key"]), ["key"]),
@@ -75,7 +80,9 @@ def test_sample_and_constant_z_scores(frame):
 
 def test_partial_revenue_merges_into_the_whole_report(spark, awkward_dir):
     lines = read_table(spark, awkward_dir, "purchases")
-    partials = joins.union_all(revenue.partial_band_revenue(lines.where(f"pmod(purchase_id, 3) = {n}")) for n in range(3))
+    partials = joins.union_all(
+        revenue.partial_band_revenue(lines.where(f"pmod(purchase_id, 3) = {n}")) for n in range(3)
+    )
     merged = revenue.band_report(revenue.merge_revenue(partials, revenue.BAND_KEYS))
     assert_rows(merged, purchases.price_bin_revenue(spark, awkward_dir))
 
@@ -91,7 +98,8 @@ def test_callers_batch_function_is_merged(spark, awkward_dir):
 
 def test_callers_row_formula_is_clipped(spark, awkward_dir):
     scores = trips.taxi_clipped_score(spark, awkward_dir, 0, 5, lambda batch: batch.passenger_count * 2.0)
-    sql = "SELECT trip_id, CASE WHEN passenger_count > -9 THEN least(greatest(2 * passenger_count, 0), 5) END::DOUBLE FROM taxi_trips"
+    sql = """SELECT trip_id, if(passenger_count IS NULL, NULL, least(greatest(2 * passenger_count, 0), 5))::DOUBLE
+        FROM taxi_trips"""
     assert_rows(scores, sql_rows(awkward_dir, sql))
 
 
@@ -178,3 +186,15 @@ def test_partition_loads_include_empty_partitions_and_salting_fills_them(spark):
 
     assert loads(1) == [0, 0, 0, 0, 1000]
     assert sum(salted := loads(100)) == 1000 and max(salted) < 400
+
+
+def test_salting_report_foretells_the_real_layouts(spark, tables_dir):
+    table = read_table(spark, tables_dir, "ventas")
+    report = sorted(sales.sales_salting_report(spark, tables_dir).collect())
+    for row in report:
+        sizes = [
+            n
+            for _, n in layout.lay_out(table, 5, ["pais"], row.salts).groupBy(F.spark_partition_id()).count().collect()
+        ]
+        assert_rows([row], [(row.salts, 5 - len(sizes), max(sizes), 5 * max(sizes) / sum(sizes))])
+    assert report[0].imbalance > 1.9 and report[-1].imbalance < 1.5
