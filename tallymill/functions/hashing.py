@@ -41,12 +41,6 @@ def seeded_hash(item: ColumnOrName, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), as_column(item).cast("string"))
 
 
-def hash_positions(item: ColumnOrName, n_hashes: int, size: int, seed: int) -> Column:
-    """An array of ``n_hashes`` independent positions below ``size``."""
-    base = seeded_hash(item, seed)
-    return F.array(*[F.pmod(F.xxhash64(F.lit(number), base), size) for number in range(n_hashes)])
-
-
 def unit_interval(hash64: ColumnOrName) -> Column:
     """Map a signed 64-bit hash into the open interval (0, 1), keeping its order."""
     return (F.shiftright(hash64, 12) + (2**51 + 0.5)) / 2.0**52

@@ -91,17 +91,20 @@ def band(column: str, edges: range) -> Column:
     return F.expr(f"{nearest} + int(`{column}` > {edges.start} + {edges.step} * {nearest})")
 
 
-def money(amount: ColumnOrName) -> Column:
-    """A finite amount as an exact decimal rounded to cents, whose sums do not depend on row order."""
-    return finite(amount).cast("decimal(28,2)")
+def cents(amount: str) -> Column:
+    """A finite amount as an exact number of cents, whose sums do not depend on row order. Halves go away from zero."""
+    x = f"`{amount}`"
+    # Most amounts are whole cents already and can skip the slow conversion through their decimal text.
+    return F.expr(
+        f"""CASE WHEN abs({x}) < 1e13 AND rint({x} * 100) / 100 = {x} THEN bigint(rint({x} * 100))
+        WHEN abs({x}) < double('inf') THEN cast(cast({x} AS decimal(28, 2)) * 100 AS decimal(28, 0)) END"""
+    )
 
 
-def mean_to_cents(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """An exact money total divided by a count and rounded once, halves away from zero.
+def rounded_quotient(total: str, count: str) -> Column:
+    """An exact whole total divided by a count and rounded once, halves away from zero.
 
-    Decimal division would round to six places first, which can carry a mean just short of half a cent over it.
+    Decimal division would round to six places first, which can carry a mean just short of a half over it.
     """
-    twice_cents = (F.abs(total) * 200).cast("decimal(36,0)") + as_column(count)
-    twice_count = as_column(count) * 2
-    whole_cents = F.try_divide(twice_cents - F.try_mod(twice_cents, twice_count), twice_count)
-    return F.when(as_column(total) < 0, -whole_cents).otherwise(whole_cents) / 100
+    lifted, twice = f"(2 * abs(`{total}`) + `{count}`)", f"(2 * `{count}`)"
+    return F.expr(f"if(`{total}` < 0, -1, 1) * try_divide({lifted} - try_mod({lifted}, {twice}), {twice})")

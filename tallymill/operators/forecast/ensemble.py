@@ -18,8 +18,8 @@ SLOTS = 16
 
 
 def _total(term: str) -> str:
-    """SQL that adds up a term over the members, each being ``x`` at 0-based rank ``i``."""
-    return f"aggregate(transform(members, (x, i) -> {term}), 0D, (total, term) -> total + term)"
+    """SQL that adds up a term over the members, each being ``x``."""
+    return f"aggregate(members, 0D, (total, x) -> total + ({term}))"
 
 
 def _percentile(share: float) -> Column:
@@ -44,9 +44,9 @@ def cases(ensemble: DataFrame) -> DataFrame:
         ensemble.where(is_finite("value"))
         .withColumn("slot", F.pmod("member_no", F.lit(SLOTS)))
         .groupBy(*keys, F.expr("member_no - slot"))
-        .agg(F.expr(f"array_compact(array({slots})) AS members"))
+        .agg(F.expr(f"array({slots}) AS members"))
         .groupBy(*keys)
-        .agg(F.expr("sort_array(flatten(collect_list(members))) AS members"))
+        .agg(F.expr("sort_array(array_compact(flatten(collect_list(members)))) AS members"))
         .withColumn("n_members", F.size("members"))
         .withColumn("mean_value", F.expr(f"members[0] + {_total('x - members[0]')} / n_members"))
         .withColumn("variance", F.expr(f"try_divide({_total('(x - mean_value) * (x - mean_value)')}, n_members - 1)"))
@@ -75,13 +75,14 @@ def scores(verified: DataFrame) -> DataFrame:
 
     Over sorted members, the mean distance between members is a sum weighted by rank, so no pairs are formed.
     """
-    crps = _total("abs(x - truth) / n_members - (2 * i + 1 - n_members) * (x - truth) / (n_members * n_members)")
-    per_lead = verified.where("n_members >= 2").groupBy("step_h")
-    return per_lead.agg(
-        F.count("*").alias("n_cases"),
-        F.expr(f"avg({crps}) AS crps"),
-        F.expr("sqrt(avg(pow(mean_value - truth, 2))) AS rmse"),
-        F.expr("sqrt(avg(variance)) AS spread"),
+    members = verified.where("n_members >= 2").select("*", F.posexplode("members").alias("rank", "x"))
+    n_cases = "count_if(rank = 0)"
+    crps = "(abs(x - truth) - (x - truth) * (2 * rank + 1 - n_members) / n_members) / n_members"
+    return members.groupBy("step_h").agg(
+        F.expr(f"{n_cases} AS n_cases"),
+        F.expr(f"sum({crps}) / {n_cases} AS crps"),
+        F.expr("sqrt(avg(pow(mean_value - truth, 2)) FILTER (WHERE rank = 0)) AS rmse"),
+        F.expr(f"sqrt(sum((x - mean_value) * (x - mean_value) / (n_members - 1)) / {n_cases}) AS spread"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.execution import estimated_bytes, few_waves, parallelism
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 10 << 20
 MAX_SALTS = 1024
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 SLAB_ROWS = 192
 STRIP_CELLS = 65_536
 MIN_STRIP_ROWS = 16
+FAR_EXPONENT = 200
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -34,32 +35,43 @@ def in_slabs(function: Callable[..., np.ndarray], *matrices: np.ndarray) -> np.n
     return np.concatenate(slabs)[:n_rows]
 
 
-def _exponent_factors(left: np.ndarray, right: np.ndarray, bandwidth: float) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices whose product is minus half the squared distances, in bandwidths."""
-    # Centring keeps the expanded squares small when the points lie far from the origin.
-    centre = np.sort(right[:: len(right) // 15 + 1], axis=0)
-    centre = centre[len(centre) // 2]
-    left, right = (left - centre) / bandwidth, (right - centre) / bandwidth
-    left_half, right_half = (-0.5 * np.einsum("ij,ij->i", side, side) for side in (left, right))
-    return np.column_stack([left, left_half, np.ones(len(left))]), np.vstack([right.T, np.ones(len(right)), right_half])
+def _scaled(vectors: np.ndarray, centre: np.ndarray, bandwidth: float) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets from the centre in bandwidths, short enough to be squared, and minus half their squared lengths."""
+    offsets = ((vectors - centre) / bandwidth).clip(-1e150, 1e150)
+    return offsets, -0.5 * np.einsum("ij,ij->i", offsets, offsets)
 
 
-def _exp_up_to_one(exponent: np.ndarray) -> np.ndarray:
-    return np.exp(np.minimum(exponent, 0.0, out=exponent), out=exponent)
+def _exponent_by_differences(left: np.ndarray, right: np.ndarray, bandwidth: float) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return -0.5 * sum(((a[:, None] - b) / bandwidth) ** 2 for a, b in zip(left.T, right.T))
 
 
-def kernel_block(left: np.ndarray, right: np.ndarray, bandwidth: float) -> np.ndarray:
-    """Gaussian kernel values between the rows of two matrices, through one matrix product."""
-    return _exp_up_to_one(np.matmul(*_exponent_factors(left, right, bandwidth)))
-
+def kernel_strips(
+    left: np.ndarray, right: np.ndarray, bandwidth: float, height: int | None = None
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Gaussian kernel values between the rows of two matrices, a few rows at a time.
 
-def kernel_strips(left: np.ndarray, right: np.ndarray, bandwidth: float) -> Iterator[tuple[slice, np.ndarray]]:
-    """:func:`kernel_block` a few rows at a time, for callers that never need all of it at once."""
-    left, right = _exponent_factors(left, right, bandwidth)
-    height = max(STRIP_CELLS // right.shape[1], MIN_STRIP_ROWS)
+    One matrix product gives the squared distances. That loses precision between two points that are both far from
+    the bulk of the data, so the few such pairs are measured directly.
+    """
+    probe = np.sort(right[:: len(right) // 15 + 1], axis=0)
+    (a, a_half), (b, b_half) = (_scaled(side, probe[len(probe) // 2], bandwidth) for side in (left, right))
+    a, b = np.column_stack([a, a_half, np.ones(len(a))]), np.vstack([b.T, np.ones(len(b)), b_half])
+    far_columns = np.flatnonzero(b_half < -FAR_EXPONENT)
+    height = height or max(STRIP_CELLS // len(right), MIN_STRIP_ROWS)
     for start in range(0, len(left), height):
         rows = slice(start, start + height)
-        yield rows, _exp_up_to_one(left[rows] @ right)
+        exponent = a[rows] @ b
+        if len(far_columns):
+            far_rows = np.flatnonzero(a_half[rows] < -FAR_EXPONENT)
+            exact = _exponent_by_differences(left[rows][far_rows], right[far_columns], bandwidth)
+            exponent[np.ix_(far_rows, far_columns)] = exact
+        yield rows, np.exp(np.minimum(exponent, 0.0, out=exponent), out=exponent)
+
+
+def kernel_block(left: np.ndarray, right: np.ndarray, bandwidth: float) -> np.ndarray:
+    """All of :func:`kernel_strips` at once."""
+    return next(kernel_strips(left, right, bandwidth, height=len(left)))[1]
 
 
 def kernel_products(

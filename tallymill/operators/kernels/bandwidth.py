@@ -23,8 +23,10 @@ def median_bandwidth(points: DataFrame, dimension: int | None = None, seed: int
     n_points = points.count()
     bucket_points = max(MIN_BUCKET_POINTS, 2 * TARGET_PAIRS / max(n_points, 1))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "point_id"), max(math.ceil(n_points / bucket_points), 1))
-    dealt = points.select(bucket.alias("bucket"), "point_id", "vec")
-    mates = dealt.join(dealt.toDF("bucket", "mate_id", "mate_vec"), "bucket").where("point_id < mate_id")
+    buckets = points.groupBy(bucket).agg(F.collect_list("vec").alias("vecs"))
+    mates = buckets.selectExpr("vecs", "posexplode(vecs) AS (n_before, vec)").selectExpr(
+        "vec", "explode(slice(vecs, 1, n_before)) AS mate_vec"
+    )
     bins = F.rint(F.ln(squared_distance("vec", "mate_vec", dimension)) * BINS_PER_E_FOLD)
     histogram = mates.groupBy(bins.alias("bin")).count()
     return histogram.selectExpr(

@@ -27,8 +27,10 @@ def exact_pairs(points: DataFrame, bandwidth: float, dimension: int | None = Non
     return pairs.withColumn("exact_kernel", gaussian(squared_distance("vec", "partner_vec", dimension), bandwidth))
 
 
-def approximate_kernels(spark: SparkSession, maps: Sequence[FeatureMap]) -> Column:
-    """An array with each map's dot product of the features of ``vec`` and ``partner_vec``.
+def approximate_kernels(
+    spark: SparkSession, maps: Sequence[FeatureMap], left: str = "vec", right: str = "partner_vec"
+) -> Column:
+    """An array with each map's dot product of the features of two vector columns.
 
     Features are made after the join and never leave the task, as they are far wider than the vectors.
     """
@@ -37,11 +39,11 @@ def approximate_kernels(spark: SparkSession, maps: Sequence[FeatureMap]) -> Colu
     @F.arrow_udf("array<double>")
     def approximate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         local_maps = cloudpickle.loads(shared.value)
-        for left, right in batches:
-            sides = to_matrix(left), to_matrix(right)
+        for batch in batches:
+            sides = [to_matrix(side) for side in batch]
             yield to_lists(np.column_stack([in_slabs(each.paired_kernel, *sides) for each in local_maps]))
 
-    return approximate("vec", "partner_vec")
+    return approximate(left, right)
 
 
 def relative_error(exact: ColumnOrName, approximate: ColumnOrName) -> Column:

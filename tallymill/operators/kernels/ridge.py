@@ -32,13 +32,23 @@ class Products:
         """How many points were added up."""
         return round(self.matrix[-1, -1])
 
+    @property
+    def features_by_label(self) -> np.ndarray:
+        """``Zᵀy``."""
+        return self.matrix[:-2, -2]
+
+    @property
+    def squared_labels(self) -> float:
+        """``yᵀy``."""
+        return self.matrix[-2, -2]
+
     def penalized(self, penalty: float) -> np.ndarray:
         """``ZᵀZ + penalty I``."""
         return self.matrix[:-2, :-2] + penalty * np.eye(len(self.matrix) - 2)
 
     def solve(self, penalty: float) -> np.ndarray:
         """The weights with the least summed squared error plus penalty. There is no intercept."""
-        return np.linalg.solve(self.penalized(penalty), self.matrix[:-2, -2])
+        return np.linalg.solve(self.penalized(penalty), self.features_by_label)
 
     def mean_squared_error(self, weights: np.ndarray) -> float | None:
         """The error of those weights on these points; None without points."""

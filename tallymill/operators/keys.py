@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.hashing import length_bucket, sha256_bucket
+from tallymill.functions.numeric import sum_or_zero
 
 HASH_SCHEMES = {"sha256": sha256_bucket, "length": length_bucket}
 
@@ -35,8 +36,13 @@ def duplicate_keys(df: DataFrame, key: str, *details: Column) -> DataFrame:
 
 def distinct_counts(df: DataFrame, by: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
     """``n_rows`` per group, and under each name in ``counted`` the exact number of distinct values of its column."""
-    counts = [F.count_distinct(column).alias(name) for name, column in counted.items()]
-    return df.groupBy(*by).agg(F.count("*").alias("n_rows"), *counts)
+    columns = list(counted.values())
+    # One grouping set per column. The rows are counted within the first, which saves copying each row once more.
+    values = df.groupingSets([[*by, column] for column in columns], *by, *columns).agg(
+        F.when(F.grouping(columns[0]) == 0, F.count("*")).alias("n_rows")
+    )
+    counts = [F.count(column).alias(name) for name, column in counted.items()]
+    return values.groupBy(*by).agg(sum_or_zero("n_rows").alias("n_rows"), *counts)
 
 
 def bucket_loads(

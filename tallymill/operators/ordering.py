@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallymill.execution import estimated_bytes, parallelism
+from tallymill.execution import estimated_bytes, few_waves, parallelism
 from tallymill.functions.columns import quoted
 from tallymill.operators.joins import join_groups
 
@@ -117,7 +117,7 @@ class OrderedBlocks:
         """Aggregates per group and block, for the groups that span blocks. Its size is bounded by ``MAX_BLOCKS``."""
         hashed = (self.rows if rows is None else rows).withColumn("_group", self._group_hash)
         spanning = hashed.where(_is_among("_group", self._cut_groups))
-        return spanning.groupBy(*self.by, BLOCK).agg(*aggregates)
+        return few_waves(spanning).groupBy(*self.by, BLOCK).agg(*aggregates)
 
     def shuffled(self) -> DataFrame:
         """The rows with one block per task."""

@@ -5,11 +5,22 @@ from dataclasses import dataclass, fields, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallymill.functions.hashing import seeded_hash
 from tallymill.operators.joins import union_all
 from tallymill.sources.stored_table import StoredTable
 
 
+def hashed_positions(items: DataFrame, item: str, n_hashes: int, size: int, seed: int) -> DataFrame:
+    """Repeat each row once per ``_hash_no``, with the ``_position`` below ``size`` that this hash gives its item."""
+    return (
+        items.withColumn("_position", seeded_hash(item, seed))
+        .withColumn("_hash_no", F.expr(f"explode(sequence(0, {n_hashes - 1}))"))
+        .withColumn("_position", F.expr(f"pmod(xxhash64(_hash_no, _position), {size})"))
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class Sketch(ABC):
     """A sketch is a lazy DataFrame, ``table``, together with the parameters that give its rows their meaning."""

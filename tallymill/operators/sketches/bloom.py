@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.execution import materialize
-from tallymill.functions.hashing import hash_positions
 from tallymill.operators.joins import union_all
 from tallymill.operators.keys import distinct_keys
-from tallymill.operators.sketches.base import Sketch
+from tallymill.operators.sketches.base import Sketch, hashed_positions
 
 MIN_BITS = 1000
 
@@ -22,8 +21,10 @@ def bits_for(n_items: int, bits_per_item: int) -> int:
 
 
 def _masks(items: DataFrame, item: str, n_bits: int, n_hashes: int, seed: int) -> DataFrame:
-    bits = items.select(item, F.explode(hash_positions(item, n_hashes, n_bits, seed)).alias("_bit"))
-    return bits.select(item, F.expr("_bit div 64 AS word_no"), F.expr("shiftleft(1L, int(_bit % 64)) AS _mask"))
+    bits = hashed_positions(items.select(item), item, n_hashes, n_bits, seed)
+    return bits.select(
+        item, F.expr("_position div 64 AS word_no"), F.expr("shiftleft(1L, int(_position % 64)) AS _mask")
+    )
 
 
 @dataclass(frozen=True, eq=False)

@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.execution import materialize
-from tallymill.functions.hashing import hash_positions
 from tallymill.functions.numeric import sum_or_zero
 from tallymill.operators.joins import union_all
 from tallymill.operators.keys import distinct_keys
-from tallymill.operators.sketches.base import Sketch
+from tallymill.operators.sketches.base import Sketch, hashed_positions
 
 MAX_BROADCAST_COUNTERS = 1_000_000
 _CELL = ["row_no", "column_no"]
 
 
 def _cells(items: DataFrame, item: str, width: int, depth: int, seed: int) -> DataFrame:
-    return items.select("*", F.posexplode(hash_positions(item, depth, width, seed)).alias(*_CELL))
+    positions = hashed_positions(items, item, depth, width, seed)
+    return positions.withColumnsRenamed({"_hash_no": "row_no", "_position": "column_no"})
 
 
 @dataclass(frozen=True, eq=False)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.execution import run_together
-from tallymill.functions.numeric import classify, finite, mean_to_cents, money
+from tallymill.functions.numeric import cents, classify, finite, rounded_quotient
 from tallymill.functions.temporal import strict_date
 from tallymill.functions.text import look_up, numbered_label
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import lookup_join, union_all
 from tallymill.operators.layout import lay_out, partition_loads, salted_loads, with_partition_no
 from tallymill.sources.parquet import store, write_parquet
 from tallymill.sources.tables import read_table
@@ -26,22 +26,19 @@ def segment_product_sales(
 ) -> DataFrame:
     """Count, total and mean of sales per product for one country and client type, largest total first.
 
-    Sales are summed per client and product ahead of the join, so a client with a huge share of them reaches
-    the join as a handful of rows.
+    Amounts are added as exact cents. A client with a huge share of the sales is no hot spot in the join.
     """
-    sales = read_table(spark, data_dir, "ventas").where(F.col("pais") == country).withColumn("amount", money("importe"))
+    sales = read_table(spark, data_dir, "ventas").where(F.col("pais") == country)
     clients = read_table(spark, data_dir, "clientes").where(F.col("tipo") == client_type).select("cliente_id")
-    per_client = sales.groupBy("cliente_id", "producto").agg(
-        F.count("*").alias("n_sales"), F.sum("amount").alias("total"), F.count("amount").alias("n_amounts")
-    )
     per_product = (
-        per_client.join(clients, "cliente_id")
+        lookup_join(sales.select("cliente_id", "producto", "importe"), clients, "cliente_id")
+        .withColumn("cents", cents("importe"))
         .groupBy("producto")
-        .agg(F.sum("n_sales").alias("num_ventas"), F.sum("total").alias("total"), F.sum("n_amounts").alias("n_amounts"))
+        .agg(F.count("*").alias("num_ventas"), F.sum("cents").alias("total"), F.count("cents").alias("n_amounts"))
+        .withColumn("media", rounded_quotient("total", "n_amounts"))
+        .selectExpr("producto", "num_ventas", "double(total / 100) AS total", "double(media / 100) AS media")
     )
-    mean = mean_to_cents("total", "n_amounts").cast("double").alias("media")
-    report = per_product.select("producto", "num_ventas", F.expr("double(total) AS total"), mean)
-    return report.orderBy(F.desc("total"), "producto")
+    return per_product.orderBy(F.desc("total"), "producto")
 
 
 def country_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:

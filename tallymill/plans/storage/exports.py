@@ -1,9 +1,12 @@
 """Storing tables in other formats and layouts, and checking the copies."""
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.execution import SMALLEST_SPLIT_BYTES, run_together, spread
 from tallymill.functions.numeric import sum_or_zero
@@ -12,20 +15,29 @@ from tallymill.operators.joins import union_all
 from tallymill.operators.ordering import with_position, with_slice
 from tallymill.operators.revenue import partial_revenue, revenue
 from tallymill.sources import files
-from tallymill.sources.csv_files import read_csv, write_csv
-from tallymill.sources.feather import read_feather, write_feather
+from tallymill.sources.csv_files import csv_columns, read_csv, write_csv
+from tallymill.sources.feather import feather_columns, read_feather, write_feather
 from tallymill.sources.footers import read_footers, summarize_footers
-from tallymill.sources.parquet import read_by_key, read_parquet, store, write_by_key, write_parquet
+from tallymill.sources.parquet import parquet_columns, read_by_key, read_parquet, store, write_by_key, write_parquet
 from tallymill.sources.reports import write_markdown, write_measured
 from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.versions import Versions, job_folder, output_path
 
+
+class FileFormat(NamedTuple):
+    """How to write a table, read it back under a schema, and find the columns that were stored."""
+
+    write: Callable[[DataFrame, str], None]
+    read: Callable[[SparkSession, str, StructType], DataFrame]
+    columns: Callable[[SparkSession, str], list[str]]
+
+
 FORMATS = {
-    "csv": (write_csv, read_csv),
-    "parquet_snappy": (partial(write_parquet, compression="snappy"), read_parquet),
-    "parquet_zstd": (partial(write_parquet, compression="zstd"), read_parquet),
-    "parquet_none": (partial(write_parquet, compression="none"), read_parquet),
-    "feather": (write_feather, read_feather),
+    "csv": FileFormat(write_csv, read_csv, csv_columns),
+    "parquet_snappy": FileFormat(partial(write_parquet, compression="snappy"), read_parquet, parquet_columns),
+    "parquet_zstd": FileFormat(partial(write_parquet, compression="zstd"), read_parquet, parquet_columns),
+    "parquet_none": FileFormat(partial(write_parquet, compression="none"), read_parquet, parquet_columns),
+    "feather": FileFormat(write_feather, read_feather, feather_columns),
 }
 
 
@@ -59,20 +71,22 @@ def log_csv_round_trip(
 def purchases_format_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the purchases as CSV, three kinds of Parquet and Feather; read each copy back and compare their sizes."""
     purchases = read_table(spark, data_dir, "purchases")
-    checked = purchases.select("price", "quantity", "note").schema
-    figures = [
-        F.count("*").alias("n_rows"),
-        F.lit(len(purchases.columns)).alias("n_columns"),
-        sum_or_zero(revenue()).alias("revenue"),
-        sum_or_zero(F.length("note")).alias("note_chars"),
-    ]
+    # Spark prunes the columns of its own formats by itself; the Feather reader has to be told.
+    schemas = {"feather": purchases.select("price", "quantity", "note").schema}
+    sums = [sum_or_zero(revenue()).alias("revenue"), sum_or_zero(F.length("note")).alias("note_chars")]
 
     def export(folder: str, name: str) -> tuple[DataFrame, int]:
-        (write, read), path = FORMATS[name], f"{folder}/{name}"
-        write(purchases, path)
+        form, path = FORMATS[name], f"{folder}/{name}"
+        form.write(purchases, path)
         size = files.size_bytes(spark, path)
-        copy = read(spark, path, checked if name == "feather" else purchases.schema)
-        return copy.agg(F.lit(name).alias("format_name"), *figures, F.expr(f"{size}L AS size_bytes")), size
+        report = form.read(spark, path, schemas.get(name, purchases.schema)).agg(
+            F.lit(name).alias("format_name"),
+            F.count("*").alias("n_rows"),
+            F.lit(len(form.columns(spark, path))).alias("n_columns"),
+            *sums,
+            F.lit(size).cast("long").alias("size_bytes"),
+        )
+        return report, size
 
     with job_folder(spark, output, "purchase-formats") as folder:
         reports, sizes = zip(*run_together(spark, *[partial(export, folder, name) for name in FORMATS]))

@@ -40,7 +40,8 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_t500_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 500 hPa temperature in Celsius over each run's steps per node, with the run's coldest and warmest mean."""
     per_node = field_values(_grid(spark, data_dir), fields.TEMPERATURE_500).groupBy("run_time", *NODE)
-    means = per_node.agg(F.count("*").alias("n_steps"), celsius(F.avg("value")).alias("mean_c"))
+    # Dividing by the reported count, rather than using avg, lets the totals share this aggregation's shuffle.
+    means = per_node.agg(F.count("*").alias("n_steps"), celsius(F.expr("sum(value) / count(*)")).alias("mean_c"))
     return with_totals(
         means, ["run_time"], F.min("mean_c").alias("region_min_c"), F.max("mean_c").alias("region_max_c")
     )

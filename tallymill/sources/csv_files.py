@@ -32,6 +32,11 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX").csv(path)
 
 
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header of one of the files."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a file, folder or glob of CSV files with headers, and fail on a malformed record.
 

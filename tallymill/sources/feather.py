@@ -15,18 +15,18 @@ from tallymill.sources.files import OwnFolder, arrow_location, list_files, quali
 
 
 def write_feather(df: DataFrame, path: str, compression: str | None = "lz4") -> None:
-    """Write a new folder with one Feather file per non-empty partition.
+    """Write a new folder with one Feather file for the first partition and for every other that has rows.
 
     A file gets its final name only once it is complete, and a task that runs again replaces its own file.
     """
     OwnFolder(df.sparkSession, path)
     target = qualified(df.sparkSession, path)
+    no_rows = pa.RecordBatch.from_pylist([], to_arrow_schema(df.schema))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
+        first, task = next(batches, no_rows), TaskContext.get()
+        if not len(first) and task.partitionId() > 0:
             return
-        task = TaskContext.get()
         system, folder = arrow_location(target)
         name = f"part-{task.partitionId():06d}.feather"
         draft = f"{folder}/_{name}.{task.taskAttemptId()}.draft"
@@ -40,6 +40,13 @@ def write_feather(df: DataFrame, path: str, compression: str | None = "lz4") ->
     df.mapInArrow(write_partition, "file string").write.format("noop").mode("append").save()
 
 
+def feather_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the footer of one of the files."""
+    system, name = arrow_location(list_files(spark, path, "*.feather").first().path)
+    with system.open_input_file(name) as source:
+        return pa.ipc.open_file(source).schema.names
+
+
 def read_feather(spark: SparkSession, path: str, schema: StructType | str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the columns named in ``schema`` from every Feather file under ``path``; other columns are not decoded.
 

@@ -17,6 +17,11 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy", partiti
     df.write.partitionBy(*partition_by).parquet(path, compression=compression)
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the footer of one of the files."""
+    return spark.read.parquet(path).columns
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Open Parquet files whose schema is known, without looking into any of them."""
     return spark.read.schema(schema).parquet(path)

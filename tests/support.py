@@ -59,7 +59,7 @@ def _same(actual: Any, expected: Any, tolerance: float) -> bool:
         return len(actual) == len(expected) and all(_same(a, e, tolerance) for a, e in zip(actual, expected))
     if isinstance(actual, float) and isinstance(expected, float | int):
         both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance)
+        return both_nan or math.isclose(actual, expected, rel_tol=min(tolerance, 1e-9), abs_tol=tolerance)
     return actual == expected
 
 

@@ -55,10 +55,16 @@ def test_band_is_exact_next_to_every_edge(apply, edges):
     assert apply(numeric.band("x", edges), [*values, None], "double") == [*expected, None]
 
 
+def test_cents_round_the_decimal_text(apply):
+    amounts = [0.07, -1234.56, 1.005, -2.675, 0.004, 1e20]
+    expected = [(Decimal(repr(amount)) * 100).quantize(1, ROUND_HALF_UP) for amount in amounts]
+    assert apply(numeric.cents("x"), [*amounts, NAN, INF, None], "double") == [*expected, None, None, None]
+
+
 def test_mean_is_rounded_only_once(frame):
-    rows = [(Decimal("0.03"), 2), (Decimal("-0.03"), 2), (Decimal("49999.99"), 10_000_000), (Decimal("1e22"), 3)]
-    means = frame([*rows, (None, 0)], "total decimal(38,2), n bigint").select(numeric.mean_to_cents("total", "n"))
-    assert rows_of(means) == [((total / n).quantize(Decimal("0.01"), ROUND_HALF_UP),) for total, n in rows] + [(None,)]
+    rows = [(Decimal(3), 2), (Decimal(-3), 2), (Decimal(4_999_999), 10_000_000), (Decimal(10**24), 3)]
+    means = frame([*rows, (None, 0)], "total decimal(38,0), n bigint").select(numeric.rounded_quotient("total", "n"))
+    assert rows_of(means) == [((total / n).quantize(1, ROUND_HALF_UP),) for total, n in rows] + [(None,)]
 
 
 @pytest.mark.parametrize("n_buckets", [1, 100, 1000, 2**31])

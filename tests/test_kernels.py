@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.kernels import sets
+from tallymill.operators.kernels.arrays import kernel_block
 from tallymill.operators.kernels.bandwidth import median_bandwidth
 from tallymill.operators.kernels.budget import search_budgets
 from tallymill.operators.kernels.conjugate_gradients import predict_dual, solve_dual
@@ -81,6 +82,15 @@ def expected_budgets(points, tolerance):
                 break
 
 
+@pytest.mark.parametrize("distance", [50.0, 1e7, 1e200])
+@pytest.mark.parametrize("n_far", [3, 30])
+def test_kernel_values_stay_exact_among_outliers(distance, n_far):
+    x = np.random.default_rng(0).normal(size=(40, 10))
+    x[:n_far, 0] += distance
+    with np.errstate(over="ignore"):
+        np.testing.assert_allclose(kernel_block(x, x, 3), kernel(x, x), atol=1e-12, rtol=0)
+
+
 def test_exact_ridge_per_set(spark, tables_dir):
     assert_rows(regression.ridge_exact_holdout(spark, tables_dir), expected_holdout(Points(tables_dir, "isfinite(y)")))
 

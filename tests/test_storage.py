@@ -31,9 +31,10 @@ def purchases(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", exports.FORMATS)
 def test_every_format_gives_back_every_value(spark, purchases, tmp_path, name):
-    write, read = exports.FORMATS[name]
+    write, read, columns = exports.FORMATS[name]
     write(purchases, f"{tmp_path}/a 100% odd name")
     assert_rows(read(spark, f"{tmp_path}/a 100% odd name", purchases.schema), purchases, tolerance=0)
+    assert columns(spark, f"{tmp_path}/a 100% odd name") == purchases.columns
 
 
 def test_csv_suits_other_readers_and_its_types_can_be_inferred(spark, purchases, tmp_path):
