@@ -15,15 +15,19 @@ from tallymill.sources import files
 SPLIT_BYTES = 128 << 20
 SMALLEST_SPLIT_BYTES = 4 << 20
 TASK_WAVES = 4
+MAX_SPLITS_PER_TASK = 64
 MAX_CONCURRENT_JOBS = 8
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once, or may grow to run."""
     cores = spark.sparkContext.defaultParallelism
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
-        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return cores
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(cores, _shuffle_partitions(spark)) if may_grow else cores
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -31,6 +35,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _tasks_for(df: DataFrame, bytes_per_task: int) -> int:
+    """One task per core, or as many more as the data's size warrants, up to the configured shuffle partitions."""
+    cores, configured = parallelism(df.sparkSession), _shuffle_partitions(df.sparkSession)
+    return cores if configured <= cores else max(cores, min(configured, estimated_bytes(df) // bytes_per_task))
+
+
 def spread(df: DataFrame, at_least: int = 1, enough_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Share a small input among all cores ahead of costly per-row work.
 
@@ -42,13 +52,17 @@ def spread(df: DataFrame, at_least: int = 1, enough_bytes: int = SPLIT_BYTES) ->
 
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by key ahead of work that is heavy for its bytes, which adaptive execution would give too few tasks."""
-    spark = df.sparkSession
-    return df.repartition(max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return df.repartition(_tasks_for(df, SMALLEST_SPLIT_BYTES), *keys)
+
+
+def summary_tasks(df: DataFrame) -> int:
+    """The most tasks that :func:`few_waves` leaves. A large input gets more if the cluster is still starting up."""
+    return TASK_WAVES * _tasks_for(df, MAX_SPLITS_PER_TASK * SPLIT_BYTES)
 
 
 def few_waves(df: DataFrame) -> DataFrame:
     """Let each task read many splits, so that per-task summaries grow in number with the cluster, not the data."""
-    return df.coalesce(TASK_WAVES * parallelism(df.sparkSession))
+    return df.coalesce(summary_tasks(df))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

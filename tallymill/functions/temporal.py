@@ -49,4 +49,4 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def minute_label(time: ColumnOrName) -> Column:
     """A timestamp to the minute, as in 2025-06-30T06:00."""
-    return F.translate(F.substring(as_column(time).cast("string"), 1, 16), " ", "T")
+    return F.overlay(F.substring(as_column(time).cast("string"), 1, 16), F.lit("T"), 11)

@@ -64,4 +64,4 @@ def valid_time() -> Column:
 
 def run_label() -> Column:
     """``run_time`` in a form fit for a folder name, as in 20250630T0600."""
-    return F.translate(minute_label("run_time"), "-:", "")
+    return F.replace(F.replace(minute_label("run_time"), F.lit("-")), F.lit(":"))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ordering import RowIndex
-from tallymill.operators.sketches.reservoir import sample_rows
+from tallymill.operators.ranking import top_k
+from tallymill.operators.sketches.reservoir import random_order
 
 STRATEGIES = ("stride", "random")
 TRAIN_SHARE = Fraction(4, 5)
@@ -25,9 +26,8 @@ def select_landmarks(points: DataFrame, n_landmarks: int, strategy: str = "strid
         raise ValueError(f"unknown strategy {strategy!r}; choose from {STRATEGIES}")
     points = points.select("point_id", "vec")
     if strategy == "random":
-        return sample_rows(points, "point_id", n_landmarks, seed).selectExpr(
-            "place - 1 AS landmark_no", "point_id", "vec"
-        )
+        drawn = top_k(points, random_order("point_id", seed), n_landmarks)
+        return drawn.selectExpr("place - 1 AS landmark_no", "point_id", "vec")
     index = RowIndex(points, ["point_id"])
     positions = stride_positions(index.n_rows, n_landmarks)
     number = f"int(array_position(cast(array({', '.join(map(str, positions))}) AS array<bigint>), position) - 1)"

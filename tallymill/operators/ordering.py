@@ -7,7 +7,7 @@ blocks, while small groups share one. If no group exceeds a task's share, none i
 blocks, and the table of totals is empty and drops out of the plan.
 
 The cuts are literals in the plan. A row's block never depends on the partitioning, nothing has to be stored, and
-lost tasks can be run again.
+lost tasks can be run again. The key columns are read more than once, so the input must be deterministic.
 """
 
 from bisect import bisect_right
@@ -27,6 +27,7 @@ BLOCK = "_block"
 
 MIN_TASK_ROWS = 4096
 TARGET_TASK_ROWS = 4_000_000
+MAX_TASKS = 1 << 16
 MAX_BLOCKS = 1 << 17
 SAMPLES_PER_TASK = 128
 MAX_SAMPLES = 1 << 19
@@ -57,6 +58,7 @@ class OrderedBlocks:
 
     def __init__(self, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), per_task: int = 1):
         self.by, self.order, self._per_task = list(by), list(order), per_task
+        self._cores = parallelism(df.sparkSession)
         self._keys = df.select(*by, *order)
         self._key = F.struct(*by, *order)
         self._group_hash = F.xxhash64(*by) if by else F.lit(0)
@@ -77,8 +79,9 @@ class OrderedBlocks:
             self.rows = self._search(df)
 
     def _tasks(self, n_rows: int) -> int:
-        busy_cores = min(parallelism(self._keys.sparkSession), n_rows // MIN_TASK_ROWS)
-        return min(_power_of_two_at_least(max(busy_cores, n_rows // TARGET_TASK_ROWS)), MAX_BLOCKS // self._per_task)
+        busy_cores = min(self._cores, n_rows // MIN_TASK_ROWS)
+        wanted = _power_of_two_at_least(max(busy_cores, n_rows // TARGET_TASK_ROWS))
+        return min(wanted, MAX_TASKS, MAX_BLOCKS // self._per_task)
 
     def _sample_size(self, n_rows: int) -> int:
         return min(SAMPLES_PER_TASK * self._tasks(n_rows), MAX_SAMPLES)

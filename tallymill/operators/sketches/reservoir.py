@@ -6,21 +6,27 @@ from typing import Self
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.ranking import top_k
+from tallymill.execution import few_waves
+from tallymill.functions.columns import ColumnOrName
 from tallymill.operators.sketches.base import Sketch
 
 
-def sample_rows(df: DataFrame, key: str, size: int, seed: int, place: str = "place") -> DataFrame:
-    """The ``size`` rows whose unique ``key`` has the smallest seeded hash, numbered in that order."""
-    return top_k(df, [F.xxhash64(F.lit(seed), key), key], size, place)
+def random_order(key: str, seed: int) -> list[ColumnOrName]:
+    """A seeded shuffle of the rows by their unique ``key``, which no partitioning or arrival order can change."""
+    return [F.xxhash64(F.lit(seed), key), key]
+
+
+def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """The first ``size`` rows in :func:`random_order`. Each task hands on only its own first ``size``."""
+    return few_waves(df).orderBy(*random_order(key, seed)).limit(size)
 
 
 @dataclass(frozen=True, eq=False)
 class Reservoir(Sketch):
     """A sample of exactly ``min(size, n_total)`` rows, each row being equally likely.
 
-    Rows are chosen by a hash of their key rather than by their arrival, so neither order nor partitioning
-    matters, and merging the samples of disjoint inputs gives the very sample of their union.
+    Merging the samples of disjoint inputs gives the very sample of their union. Besides the sampled rows, the table
+    has one row that holds nothing but ``n_total``, the number of rows seen.
     """
 
     key: str
@@ -32,14 +38,16 @@ class Reservoir(Sketch):
         """Sample a table in which ``key`` is unique."""
         if size < 1:
             raise ValueError("the sample size must be at least 1")
-        sample = sample_rows(df, key, size, seed, "_place").withColumn("n_total", df.agg(F.count("*")).scalar())
-        return cls(sample, key, size, seed)
+        total = df.agg(F.count("*").alias("n_total"))
+        return cls(sample_rows(df, key, size, seed).unionByName(total, allowMissingColumns=True), key, size, seed)
 
     def _pool(self, rows: DataFrame) -> DataFrame:
-        n_total = rows.where("_place = 1").agg(F.sum("n_total")).scalar()
-        return sample_rows(rows, self.key, self.size, self.seed, "_place").withColumn("n_total", n_total)
+        total = rows.where("n_total IS NOT NULL").agg(F.sum("n_total").alias("n_total"))
+        sample = sample_rows(rows.where("n_total IS NULL"), self.key, self.size, self.seed)
+        return sample.unionByName(total, allowMissingColumns=True)
 
     def rows(self) -> DataFrame:
-        """The sampled rows with ``n_total``, the number of rows seen, and ``sample_no``, from 1 by ascending key."""
-        sample = self.table.drop("_place").limit(self.size)
+        """The sampled rows with ``n_total`` and ``sample_no``, which counts from 1 by ascending key."""
+        total = self.table.where("n_total IS NOT NULL").select("n_total").scalar()
+        sample = self.table.where("n_total IS NULL").withColumn("n_total", total)
         return sample.withColumn("sample_no", F.row_number().over(Window.orderBy(self.key)))

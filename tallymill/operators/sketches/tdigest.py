@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.execution import TASK_WAVES, few_waves, parallelism
+from tallymill.execution import summary_tasks
 from tallymill.functions.numeric import is_finite
 from tallymill.operators.sketches.base import Sketch
 
@@ -93,13 +93,11 @@ class TDigest(Sketch):
         return cls(values.where(is_finite("mean")), compression, tuple(by))
 
     def _pool(self, rows: DataFrame) -> DataFrame:
-        by, compression = self.by, self.compression
-        partial = _compress_partitions(
-            few_waves(rows.select(*by, "mean", "weight")), by, compression * PARTIAL_REFINEMENT
-        )
-        middle_tasks = TASK_WAVES * parallelism(rows.sparkSession) // MAX_FAN_IN
-        if middle_tasks > 1:
-            partial = _compress_partitions(partial.repartition(middle_tasks), by, compression * PARTIAL_REFINEMENT)
+        by, compression, finer = self.by, self.compression, self.compression * PARTIAL_REFINEMENT
+        tasks = summary_tasks(rows)
+        partial = _compress_partitions(rows.select(*by, "mean", "weight").coalesce(tasks), by, finer)
+        if tasks > 2 * MAX_FAN_IN:
+            partial = _compress_partitions(partial.repartition(tasks // MAX_FAN_IN), by, finer)
         return partial.groupBy(*by).applyInArrow(lambda group: _compress_groups(group, by, compression), partial.schema)
 
     def rolled_up(self, by: Sequence[str] = ()) -> Self:

@@ -13,7 +13,7 @@ WITH split AS (
         unnest(range(7)) AS column_no,
         unnest(['order_id', 'product_id', 'category', 'price', 'quantity', 'country', 'timestamp']) AS column_name
     FROM (SELECT DISTINCT file_id FROM shop_csv)
-), judged AS (
+), checked AS (
     SELECT
         file_id,
         column_no,
@@ -29,4 +29,4 @@ WITH split AS (
     GROUP BY ALL
 )
 SELECT file_id, column_name, coalesce(fitting_type, 'string') AS inferred_type, coalesce(n, 0) AS n_values
-FROM names LEFT JOIN judged USING (file_id, column_no)
+FROM names LEFT JOIN checked USING (file_id, column_no)

@@ -5,7 +5,7 @@ WITH split AS (
     ) AS fields
     FROM shop_csv
     WHERE line_no > 1
-), judged AS (
+), checked AS (
     SELECT
         file_id,
         line_no,
@@ -25,6 +25,6 @@ WITH split AS (
     FROM split
 )
 SELECT file_id, reason, count(*) AS n_lines, min(line_no) AS first_line
-FROM judged
+FROM checked
 WHERE reason IS NOT NULL
 GROUP BY ALL

@@ -73,7 +73,7 @@ def taxi_profile(
     The output holds the profile as ``profile.md`` and a uniform ``sample`` of trips.
     """
     trips = read_table(spark, data_dir, "taxi_trips")
-    sample = sample_rows(trips, "trip_id", sample_size, seed).drop("place")
+    sample = sample_rows(trips, "trip_id", sample_size, seed)
     with job_folder(spark, output, "trip-profile") as folder:
         profile, _ = run_together(
             spark, numeric_profile(trips, columns).toArrow, lambda: write_parquet(sample, f"{folder}/sample")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources import files
-from tallymill.sources.versions import Versions, output_path
+from tallymill.sources.versions import Version, Versions, output_path
+
+MAX_FILES_PER_TASK = 6
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -71,7 +73,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, properties: Mapping | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, {}, batch_id, properties)
+        self._commit(self._labelled(rows), {}, batch_id, properties)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to an unpartitioned table."""
@@ -79,9 +81,9 @@ class StoredTable:
             raise ValueError("a partitioned table takes upserts, not appends")
         self._commit(rows, self.partitions, batch_id)
 
-    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the partitions that ``rows`` fall into and keep the others."""
-        self._commit(rows, self.partitions if self._labels else {}, batch_id)
+    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None, n_partitions: int | None = None) -> None:
+        """Replace the partitions that ``rows`` fall into and keep the others. Their number, if known, may save work."""
+        self._commit(self._labelled(rows, n_partitions), self.partitions if self._labels else {}, batch_id)
 
     def upsert(
         self, changes: DataFrame, merge: Merge, batch_id: int | None = None, touched_by: DataFrame | None = None
@@ -91,14 +93,23 @@ class StoredTable:
         ``touched_by`` may give rows that fall into the same partitions but are cheaper to scan.
         """
         if not self.has_applied(batch_id):
-            stored = self._read_touched(changes if touched_by is None else touched_by) if self.exists else None
-            self.replace_partitions(merge(changes.limit(0) if stored is None else stored, changes), batch_id)
+            touched = self._partitions_of(changes if touched_by is None else touched_by)
+            stored = self.read(touched) if self.exists else changes.limit(0)
+            self.replace_partitions(merge(stored, changes), batch_id, len(touched))
         return [name for name, folder in self.partitions.items() if folder.startswith(self._current.name)]
 
-    def _read_touched(self, rows: DataFrame) -> DataFrame:
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        if not self._labels:
+            return list(self.partitions)
+        return [name for (name,) in rows.select(self.partition_name()).distinct().collect()]
+
+    def _labelled(self, rows: DataFrame, n_partitions: int | None = None) -> DataFrame:
+        """Add the folder labels. Over many partitions, rebalance, or every task would write a small file to each."""
         if not self._labels:
-            return self.read()
-        return self.read([row[0] for row in rows.select(self.partition_name()).distinct().collect()])
+            return rows
+        rows = rows.withColumns(self._labels)
+        is_narrow = n_partitions is not None and n_partitions <= MAX_FILES_PER_TASK
+        return rows if is_narrow else rows.hint("rebalance", *self._labels)
 
     def _commit(
         self, rows: DataFrame, kept: Mapping[str, str], batch_id: int | None, properties: Mapping | None = None
@@ -108,8 +119,8 @@ class StoredTable:
         earlier = self._facts if self.exists else {"last_batch": -1, "properties": {}, "partitions": {}}
         with self._versions.publish() as version:
             version.facts.update(
-                schema=rows.schema.jsonValue(),
-                partitions={**kept, **self._write(rows, version.name)},
+                schema=StructType([column for column in rows.schema if column.name not in self._labels]).jsonValue(),
+                partitions={**kept, **self._write(rows, version)},
                 last_batch=earlier["last_batch"] if batch_id is None else batch_id,
                 properties=earlier["properties"] if properties is None else dict(properties),
             )
@@ -118,17 +129,13 @@ class StoredTable:
         in_use = [version.name, *earlier["partitions"].values(), *self.partitions.values()]
         self._versions.drop_own(keep={folder.split("/")[0] for folder in in_use})
 
-    def _write(self, rows: DataFrame, version: str) -> dict[str, str]:
-        folder = f"{self.path}/{version}"
-        if self._labels:
-            # Rebalancing gives a small partition one file and shares a large one among tasks.
-            rows = rows.withColumns(self._labels).hint("rebalance", *self._labels)
+    def _write(self, rows: DataFrame, version: Version) -> dict[str, str]:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(folder, mode="append", partitionBy=list(self._labels))
+        writer.parquet(version.folder, mode="append", partitionBy=list(self._labels))
         if not self._labels:
-            return {version: version}
-        written = files.matching(self.spark, folder, "/".join(f"{name}=*" for name in self._labels))
-        return {unquote(name): f"{version}/{name}" for name in written}
+            return {version.name: version.name}
+        written = files.matching(self.spark, version.folder, "/".join(f"{name}=*" for name in self._labels))
+        return {unquote(name): f"{version.name}/{name}" for name in written}
 
 
 def output_table(spark: SparkSession, output: str | None, job: str) -> StoredTable:

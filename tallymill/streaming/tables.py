@@ -119,7 +119,7 @@ def keep_trending(stream: DataFrame, target: Target, time: str, item: str, k: in
     def publish(rows: DataFrame, batch_id: int) -> None:
         days = counts.upsert(rows, _adding(keys), batch_id)
         ranked = top_k_per_group(counts.read(days), ["hour_start"], [F.desc("n_events"), item], k)
-        ranking.replace_partitions(ranked.select("hour_start", "place", item, "n_events"), batch_id)
+        ranking.replace_partitions(ranked.select("hour_start", "place", item, "n_events"), batch_id, len(days))
 
     events = stream.where(F.isnotnull(time) & F.isnotnull(item))
     return target.start(events.select(start_of_hour(time).alias("hour_start"), item, F.expr("1L AS n_events")), publish)

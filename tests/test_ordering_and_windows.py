@@ -49,11 +49,13 @@ def test_groups_that_are_all_small_are_not_cut(spark, monkeypatch):
 
 
 def test_positions_with_awkward_keys(frame):
-    values = [None, -INF, -0.0, 1e-320, INF, NAN]
-    times = [datetime(2024, 3, 31, 2, 30, 0, micros) for micros in range(12)]
-    rows = [(time, value) for time in times for value in values]
-    table = frame(random.Random(1).sample(rows, len(rows)), "time timestamp_ntz, value double")
-    assert_rows(with_position(table, ["value"], ["time"]), [(*row, n % len(values)) for n, row in enumerate(rows)])
+    values = [None, -INF, -0.0, 1e-320, *map(float, range(1, 15)), INF, NAN]
+    groups = [(datetime(2024, 3, 31, 2, 30, 0, micros), "it's \\n\n${x} \"📦\"") for micros in (1, 2)] + [(None, None)]
+    rows = [(*group, value) for group in groups for value in values]
+    table = frame(random.Random(1).sample(rows, len(rows)), "time timestamp_ntz, name string, value double")
+    numbered = with_position(table, ["value"], ["time", "name"])
+    assert_rows(numbered, [(*row, n % len(values)) for n, row in enumerate(rows)])
+    assert "BroadcastHashJoin" in plan_of(numbered)
 
 
 def test_a_dominant_key_is_shared_evenly(spark):
