@@ -20,7 +20,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, where null is a value like any other and matches itself."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    matches = [F.expr(f"`{key}` {'<=>' if left.schema[key].nullable else '='} `{to}`") for key, to in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

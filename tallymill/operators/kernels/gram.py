@@ -36,24 +36,23 @@ def kernel_matrix(
             .withColumn("n_tiles", F.expr(f"int(coalesce(ceil(set_size / {tile_points}), 1))"))
             .withColumn("tile", F.expr("pmod(hash(point_id), n_tiles)"))
         )
-        return tiled.selectExpr(
+        copies = tiled.selectExpr(
             "set_id",
             f"point_id AS {own}_id",
             f"vec AS {own}_vec",
             f"tile AS {own}_tile",
             f"explode(sequence({first}, {last})) AS {other}_tile",
-        ).transform(spread_by, *block)
-
-    if others is None:
-        upper = in_blocks(left, "left", "right", "tile", "n_tiles - 1").join(
-            in_blocks(right, "right", "left", "0", "tile"), block
         )
-        pairs = upper.where("left_tile < right_tile OR left_id <= right_id").withColumns(
+        # Spark's size estimate does not see the copies, so it must not be left to choose a broadcast.
+        return spread_by(copies, *block).hint("merge")
+
+    is_symmetric = others is None
+    rows = in_blocks(left, "left", "right", "tile" if is_symmetric else "0", "n_tiles - 1")
+    pairs = rows.join(in_blocks(right, "right", "left", "0", "tile" if is_symmetric else "n_tiles - 1"), block)
+    if is_symmetric:
+        pairs = pairs.where("left_tile < right_tile OR left_id <= right_id").withColumns(
             {"left_id": F.least("left_id", "right_id"), "right_id": F.greatest("left_id", "right_id")}
         )
-    else:
-        every = ("0", "n_tiles - 1")
-        pairs = in_blocks(left, "left", "right", *every).join(in_blocks(right, "right", "left", *every), block)
     value = gaussian(squared_distance("left_vec", "right_vec", dimension), bandwidth)
     return pairs.select("set_id", "left_id", "right_id", value.alias("kernel_value"))
 

@@ -63,9 +63,16 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
-        schema = StructType.fromJson(self._facts["schema"])
         names = self.partitions if partitions is None else sorted(self.partitions.keys() & set(partitions))
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{self.partitions[name]}" for name in names])
+        return self._read_folders([self.partitions[name] for name in names])
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The table as a batch finds it, even if that batch is being replayed after it has changed the table."""
+        return self._read_folders(self._facts["previous"]) if self.has_applied(batch_id) else self.read()
+
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._facts["schema"]))
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to."""
@@ -121,12 +128,13 @@ class StoredTable:
             version.facts.update(
                 schema=StructType([column for column in rows.schema if column.name not in self._labels]).jsonValue(),
                 partitions={**kept, **self._write(rows, version)},
+                previous=list(earlier["partitions"].values()),
                 last_batch=earlier["last_batch"] if batch_id is None else batch_id,
                 properties=earlier["properties"] if properties is None else dict(properties),
             )
         self._current = version
-        # The state before this change stays too, for readers that are still on it.
-        in_use = [version.name, *earlier["partitions"].values(), *self.partitions.values()]
+        # The state before this change stays too, for replays and for readers that are still on it.
+        in_use = [version.name, *version.facts["previous"], *self.partitions.values()]
         self._versions.drop_own(keep={folder.split("/")[0] for folder in in_use})
 
     def _write(self, rows: DataFrame, version: Version) -> dict[str, str]:

@@ -135,17 +135,22 @@ def keep_sliding_means(
     through the batch operator, so a frequent key is shared among tasks here too.
     """
     means, recent = target.table(MEANS), target.table(RECENT_VALUES)
-    arrival = ["batch_id", order]
+    sequence = ["arrival", order]
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        if recent.has_applied(batch_id):
-            return
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        known = rows.unionByName(recent.read()) if recent.exists else rows
-        new_means = sliding_stats(known, value, size, arrival, [key]).where(F.col("batch_id") == batch_id)
-        # The means go first: if the job stops in between, the replay still finds the values it started from.
-        means.append(new_means.select(order, key, "window_fill", "window_mean"), batch_id)
-        recent.replace(top_k_per_group(known, [key], [*map(F.desc, arrival)], size - 1).drop("place"), batch_id)
+        # Kept values have a negative ``arrival``, which puts them in order ahead of the batch's own.
+        rows = rows.withColumn("arrival", F.lit(0))
+        known = rows.unionByName(recent.read_before(batch_id)) if recent.exists else rows
+
+        def append_means() -> None:
+            new = sliding_stats(known, value, size, sequence, [key]).where("arrival = 0")
+            means.append(new.select(order, key, "window_fill", "window_mean"), batch_id)
+
+        def keep_latest() -> None:
+            latest = top_k_per_group(known, [key], [*map(F.desc, sequence)], size - 1)
+            recent.replace(latest.withColumn("arrival", F.negative("place")).drop("place"), batch_id)
+
+        run_together(target.spark, append_means, keep_latest)
 
     return target.start(stream.where(is_finite(value)).select(key, order, value), publish)
 

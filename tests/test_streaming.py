@@ -95,3 +95,18 @@ def test_a_running_job_revises_windows_up_to_its_watermark(spark, tmp_path, late
         query.stop()
     windows = target.table(tables.WINDOWS).read().select("window_start", "n_events")
     assert sorted(rows_of(windows)) == [(early, n_first_hour), (late, 2)]
+
+
+@pytest.mark.parametrize("unfinished", [tables.MEANS, tables.RECENT_VALUES])
+def test_sliding_means_survive_a_stop_between_their_two_tables(spark, awkward_dir, tmp_path, unfinished):
+    job, commit = live_tables.stream_sliding_mean, files.commit_json
+
+    def failing(session, path, facts):
+        if f"/{unfinished}/" in path and facts["last_batch"] == 1:
+            raise OSError("stopped for the test")
+        commit(session, path, facts)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "commit_json", failing)
+        job(spark, awkward_dir, output=str(tmp_path))
+    assert_rows(job(spark, awkward_dir, output=str(tmp_path)), sql_rows(awkward_dir, expected_sql(job).read_text()))
