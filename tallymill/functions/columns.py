@@ -1,5 +1,7 @@
 """Small helpers for building expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(text: str) -> str:
     """Any text as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def pick(values: Iterable, index: ColumnOrName) -> Column:
+    """The one of a few constant ``values`` that stands at a 0-based index."""
+    return F.get(F.lit(list(values)), index)

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import pick
 from tallymill.functions.hashing import unit_interval
 from tallymill.functions.numeric import bin_label
 
@@ -44,7 +45,7 @@ class Draws:
 
     def choice(self, name: str, labels: Sequence[str]) -> Column:
         """One of ``labels``, all equally likely."""
-        return F.get(F.lit(list(labels)), (self._unit(name) * len(labels)).cast("int")).alias(name)
+        return pick(labels, (self._unit(name) * len(labels)).cast("int")).alias(name)
 
     def weighted_choice(self, name: str, weights: Mapping[str, float]) -> Column:
         """One of the keys of ``weights``, as likely as its share of their total."""

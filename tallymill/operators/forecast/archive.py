@@ -41,21 +41,22 @@ def extract_region(
 ) -> DataFrame:
     """File the nodes in ``box`` of the ``wanted`` messages with one folder per run and step, and read those back.
 
-    Steps that an earlier call finished are skipped. Progress is saved every ``steps_per_commit`` steps.
+    Steps that an earlier call finished are skipped, so a path belongs to one box and one choice of fields. Progress
+    is saved every ``steps_per_commit`` steps.
     """
     table = StoredTable(messages.sparkSession, path, {"run": run_label(), "step": F.format_string("%03d", "step_h")})
     reaches_box = f"lat0 >= {float(box.south)}D AND lat0 - (n_lat - 1) / {NODES_PER_DEGREE} <= {float(box.north)}D"
     candidates = messages.where(wanted).where(reaches_box)
-    runs = dict(
-        candidates.select(*STEP).distinct().select(table.partition_name(), F.expr("string(run_time)")).collect()
-    )
+    found = candidates.select(*STEP).distinct().select(table.partition_name(), F.expr("string(run_time)"))
+    run_of_step = dict(found.collect())
 
     def rows_of(steps: Sequence[str]) -> DataFrame:
         # The range of runs is implied by the steps, but unlike them it lets the scan skip data.
-        first, last = (F.lit(bound(map(runs.get, steps), default=None)).cast("timestamp_ntz") for bound in (min, max))
+        runs = [run_of_step[step] for step in steps]
+        first, last = (F.lit(bound(runs, default=None)).cast("timestamp_ntz") for bound in (min, max))
         chosen = candidates.where(F.col("run_time").between(first, last) & table.partition_name().isin(list(steps)))
         return newest(unpack(chosen).where(box.contains())).withColumn("lon", signed_longitude()).drop("message_id")
 
-    for steps in batched(sorted(runs.keys() - table.partitions.keys()), steps_per_commit):
+    for steps in batched(sorted(run_of_step.keys() - table.partitions.keys()), steps_per_commit):
         table.replace_partitions(rows_of(steps))
-    return table.read(runs) if table.exists else rows_of([])
+    return table.read(run_of_step) if table.exists else rows_of([])

@@ -17,6 +17,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def with_placeholders(df: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """Add a row of nulls for each ``key`` from 0 below ``n_keys``, so that an aggregation reports empty groups too."""
+    every = df.sparkSession.range(0, n_keys, numPartitions=1).selectExpr(f"int(id) AS {key}")
+    return df.unionByName(every, allowMissingColumns=True)
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, where null is a value like any other and matches itself."""
     renamed = {key: f"_right_{key}" for key in keys}

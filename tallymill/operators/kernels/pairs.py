@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.execution import spread
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.vectors import gaussian, squared_distance
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_join, with_placeholders
 from tallymill.operators.kernels.arrays import in_slabs, to_lists, to_matrix
 from tallymill.operators.kernels.feature_maps import FeatureMap
 
@@ -56,9 +56,7 @@ def relative_error(exact: ColumnOrName, approximate: ColumnOrName) -> Column:
 def approximation_errors(pairs: DataFrame, maps: Sequence[FeatureMap]) -> DataFrame:
     """``n_pairs`` and the relative ``error`` per ``map_no`` over the result of :func:`exact_pairs`, in one pass."""
     values = pairs.select("exact_kernel", approximate_kernels(pairs.sparkSession, maps).alias("kernels"))
-    every = pairs.sparkSession.range(0, len(maps), numPartitions=1).selectExpr(
-        "double(NULL)", "int(id)", "double(NULL)"
-    )
-    kernels = values.selectExpr("exact_kernel", "posexplode(kernels) AS (map_no, kernel)")
-    per_map = kernels.union(every).groupBy("map_no")
+    # From a plain explode Spark would infer a "not empty" filter, and compute all kernels once more for it.
+    kernels = values.selectExpr("exact_kernel", "posexplode_outer(kernels) AS (map_no, kernel)")
+    per_map = with_placeholders(kernels, "map_no", len(maps)).groupBy("map_no")
     return per_map.agg(F.count("kernel").alias("n_pairs"), relative_error("exact_kernel", "kernel").alias("error"))

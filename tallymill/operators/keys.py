@@ -5,8 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import pick
 from tallymill.functions.hashing import length_bucket, sha256_bucket
 from tallymill.functions.numeric import sum_or_zero
+from tallymill.operators.joins import with_placeholders
 
 HASH_SCHEMES = {"sha256": sha256_bucket, "length": length_bucket}
 
@@ -50,13 +52,10 @@ def bucket_loads(
 ) -> DataFrame:
     """Keys and rows per hash scheme and bucket, unused buckets included. Each distinct key is hashed once."""
     keys = df.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"))
-    buckets = F.array(*[bucket(key, n_buckets) for bucket in schemes.values()])
-    used = keys.select(buckets.alias("buckets"), "n_rows").selectExpr(
-        "posexplode_outer(buckets) AS (scheme_no, bucket_no)", "n_rows"
+    # All schemes' buckets are numbered in one series of slots.
+    slots = F.array(*[bucket(key, n_buckets) + number * n_buckets for number, bucket in enumerate(schemes.values())])
+    used = keys.select(slots.alias("slots"), "n_rows").selectExpr("explode_outer(slots) AS slot", "n_rows")
+    loads = with_placeholders(used, "slot", len(schemes) * n_buckets).groupBy(
+        pick(schemes, F.expr(f"int(slot div {n_buckets})")).alias("scheme"), F.expr(f"slot % {n_buckets} AS bucket_no")
     )
-    every = df.sparkSession.range(0, len(schemes) * n_buckets, numPartitions=1).selectExpr(
-        f"int(id div {n_buckets})", f"int(id % {n_buckets})", "0L"
-    )
-    scheme = F.get(F.lit(list(schemes)), "scheme_no").alias("scheme")
-    loads = used.union(every).groupBy(scheme, "bucket_no")
-    return loads.agg(F.expr("count_if(n_rows > 0) AS n_keys"), F.sum("n_rows").alias("n_rows"))
+    return loads.agg(F.count("n_rows").alias("n_keys"), sum_or_zero("n_rows").alias("n_rows"))

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName
+from tallymill.functions.columns import ColumnOrName, pick
+from tallymill.functions.numeric import sum_or_zero
+from tallymill.operators.joins import with_placeholders
 
 
 def _salted_key(df: DataFrame, by: Sequence[str], salts: int) -> list[ColumnOrName]:
@@ -29,7 +31,7 @@ def salted_loads(df: DataFrame, n_partitions: int, by: Sequence[str], salt_count
     # Spark places a row by this very hash of its partitioning key.
     placements = F.array(*[F.pmod(F.hash(*_salted_key(df, by, salts)), n_partitions) for salts in salt_counts])
     loads = df.select(F.posexplode(placements).alias("trial", "partition_no")).groupBy("trial", "partition_no").count()
-    return loads.groupBy(F.get(F.lit(list(salt_counts)), "trial").alias("salts")).agg(
+    return loads.groupBy(pick(salt_counts, "trial").alias("salts")).agg(
         F.expr(f"int({n_partitions} - count(*)) AS n_empty"),
         F.max("count").alias("largest_rows"),
         F.expr(f"max(count) / sum(count) * {n_partitions} AS imbalance"),
@@ -49,9 +51,6 @@ def partition_loads(placed: DataFrame, n_partitions: int, key: str | None = None
     """
     keys = [key] if key else []
     counted = placed.groupBy("partition_no", *keys).agg(F.count("*").alias("n_rows"))
-    every = placed.sparkSession.range(0, n_partitions, numPartitions=1).selectExpr(
-        "int(id) AS partition_no", "0L AS n_rows"
-    )
     listed = [F.expr(f"sort_array(collect_list(struct(`{k}`)) FILTER (WHERE n_rows > 0)).`{k}` AS keys") for k in keys]
-    loads = counted.unionByName(every, allowMissingColumns=True).groupBy("partition_no")
-    return loads.agg(F.sum("n_rows").alias("n_rows"), *listed)
+    loads = with_placeholders(counted, "partition_no", n_partitions).groupBy("partition_no")
+    return loads.agg(sum_or_zero("n_rows").alias("n_rows"), *listed)

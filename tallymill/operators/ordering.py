@@ -25,7 +25,8 @@ from tallymill.operators.joins import join_groups
 
 BLOCK = "_block"
 
-MIN_TASK_ROWS = 4096
+MIN_TASKS = 2
+MIN_TASK_ROWS = 256
 TARGET_TASK_ROWS = 4_000_000
 MAX_TASKS = 1 << 16
 MAX_BLOCKS = 1 << 17
@@ -68,19 +69,19 @@ class OrderedBlocks:
         if not sample or 2 * len(sample) < min(n_rows, self._sample_size(n_rows)):
             n_rows, sample = self._sample(df.count())
         self.n_tasks = self._tasks(n_rows)
-        n_blocks = self.n_tasks * per_task if self.n_tasks > 1 else 1
+        n_blocks = self.n_tasks * per_task
         largest_group = max(Counter(row.group_hash for row in sample).values(), default=0)
-        if by and largest_group * self.n_tasks <= len(sample):
+        if largest_group * self.n_tasks <= len(sample):
             self._cuts, self._cut_groups = [], set()
             self.rows = df.withColumn(BLOCK, F.pmod(self._group_hash, n_blocks).cast("int"))
         else:
             cuts = [sample[block * len(sample) // n_blocks] for block in range(1, n_blocks)]
-            self._cuts, self._cut_groups = [cut.key for cut in cuts], {cut.group_hash for cut in cuts} if by else {0}
+            self._cuts, self._cut_groups = [cut.key for cut in cuts], {cut.group_hash for cut in cuts}
             self.rows = self._search(df)
 
     def _tasks(self, n_rows: int) -> int:
         busy_cores = min(self._cores, n_rows // MIN_TASK_ROWS)
-        wanted = _power_of_two_at_least(max(busy_cores, n_rows // TARGET_TASK_ROWS))
+        wanted = _power_of_two_at_least(max(MIN_TASKS, busy_cores, n_rows // TARGET_TASK_ROWS))
         return min(wanted, MAX_TASKS, MAX_BLOCKS // self._per_task)
 
     def _sample_size(self, n_rows: int) -> int:

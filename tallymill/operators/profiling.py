@@ -15,8 +15,10 @@ from pyspark.sql.types import (
 )
 
 from tallymill.execution import few_waves
-from tallymill.functions.numeric import finite
+from tallymill.functions.columns import pick
+from tallymill.functions.numeric import finite, sum_or_zero
 from tallymill.functions.temporal import epoch_micros
+from tallymill.operators.joins import with_placeholders
 from tallymill.operators.ranking import top_k_per_group
 
 # Bytes per value of the fixed-width types that are not 8 bytes wide.
@@ -28,24 +30,14 @@ def value_width(column: StructField) -> int:
     return NARROW_WIDTHS.get(column.dataType.simpleString(), 8)
 
 
-def _by_column_no(values: Sequence) -> Column:
-    return F.get(F.lit(list(values)), "column_no")
-
-
-def _with_every_column(counted: DataFrame, n_columns: int) -> DataFrame:
-    """Add a row that counts for nothing to each column, so that an empty table is described too."""
-    every = counted.sparkSession.range(0, n_columns, numPartitions=1).selectExpr("int(id) AS column_no", "0L AS n_rows")
-    return counted.unionByName(every, allowMissingColumns=True)
-
-
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Missing values, an estimated distinct count, the range and four moments of numeric columns, in one pass."""
     cells = df.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias("column_no", "x"))
     # Adding zero turns -0.0 into 0.0 before it is hashed.
-    values = _with_every_column(cells.withColumns({"x": finite("x") + 0.0, "n_rows": F.lit(1)}), len(columns))
+    values = cells.withColumns({"x": finite("x") + 0.0, "is_row": F.lit(True)})
     figures = [
         "count(x) AS n_values",
-        "sum(n_rows) - count(x) AS n_missing",
+        "count(is_row) - count(x) AS n_missing",
         "hll_sketch_estimate(hll_sketch_agg(if(x IS NULL, NULL, xxhash64(x)), 14)) AS distinct_estimate",
         "min(x) AS min_value",
         "max(x) AS max_value",
@@ -54,8 +46,9 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "if(min(x) < max(x), skewness(x), NULL) AS skewness",
         "if(min(x) < max(x), kurtosis(x), NULL) AS kurtosis",
     ]
-    profile = few_waves(values).groupBy("column_no").agg(*map(F.expr, figures))
-    return profile.select(_by_column_no(columns).alias("column_name"), "*").drop("column_no")
+    per_column = few_waves(with_placeholders(values, "column_no", len(columns))).groupBy("column_no")
+    profile = per_column.agg(*map(F.expr, figures))
+    return profile.select(pick(columns, "column_no").alias("column_name"), "*").drop("column_no")
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
@@ -72,7 +65,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataF
     return (
         ranked.where("value_text IS NOT NULL")
         .join(F.broadcast(totals), "column_no")
-        .withColumn("column_name", _by_column_no(columns))
+        .withColumn("column_name", pick(columns, "column_no"))
         .selectExpr("column_name", "place", "value_text", "n_rows", "n_rows / n_present AS share", "n_missing")
     )
 
@@ -97,7 +90,7 @@ def _first_values(df: DataFrame, columns: Sequence[str], order: str, k: int) ->
     first_seen = cells.groupBy("column_no", "text").agg(F.min(order).alias("first_seen"))
     earliest = top_k_per_group(first_seen, ["column_no"], ["first_seen", "text"], k)
     listed = earliest.groupBy("column_no").agg(F.expr("sort_array(collect_list(struct(place, text))).text AS samples"))
-    return listed.select(_by_column_no(columns).cast("string").alias("column_name"), "samples")
+    return listed.select(pick(columns, "column_no").cast("string").alias("column_name"), "samples")
 
 
 def column_ranges(df: DataFrame, order: str, n_samples: int = 5) -> DataFrame:
@@ -110,8 +103,8 @@ def column_ranges(df: DataFrame, order: str, n_samples: int = 5) -> DataFrame:
     cells = df.select(F.posexplode(F.array(*map(_cell, fields))).alias("column_no", "cell"))
     values = cells.groupBy("column_no", "cell.whole", "cell.real", "cell.text").agg(F.count("*").alias("n_rows"))
     measured = (
-        _with_every_column(values, len(fields))
-        .withColumn("is_number", _by_column_no([isinstance(field.dataType, NumericType) for field in fields]))
+        with_placeholders(values, "column_no", len(fields))
+        .withColumn("is_number", pick([isinstance(field.dataType, NumericType) for field in fields], "column_no"))
         .withColumn("number", F.expr("if(is_number, coalesce(whole, real, try_cast(text AS double)), NULL)"))
         .groupBy("column_no")
         .agg(
@@ -120,15 +113,15 @@ def column_ranges(df: DataFrame, order: str, n_samples: int = 5) -> DataFrame:
             F.max("number").alias("max_value"),
             F.max(F.length("text")).alias("max_length"),
             F.expr("coalesce(sum(octet_length(text) * n_rows), 0) AS text_bytes"),
-            F.sum("n_rows").alias("n_rows"),
+            sum_or_zero("n_rows").alias("n_rows"),
         )
     )
     text_columns = [field.name for field in fields if isinstance(field.dataType, StringType)]
     named = measured.withColumns(
         {
-            "column_name": _by_column_no(df.columns),
-            "column_type": _by_column_no([kind for _, kind in df.dtypes]),
-            "width": _by_column_no([value_width(field) for field in fields]),
+            "column_name": pick(df.columns, "column_no"),
+            "column_type": pick([kind for _, kind in df.dtypes], "column_no"),
+            "width": pick(map(value_width, fields), "column_no"),
         }
     )
     return named.join(F.broadcast(_first_values(df, text_columns, order, n_samples)), "column_name", "left").selectExpr(

@@ -63,11 +63,11 @@ class CountMinSketch(Sketch):
         The estimate is a decimal, because the join of two large tables can pass 64 bits.
         """
         self.require_like(other)
-        both = self.table.selectExpr(*_CELL, "counter AS a", "0L AS b").union(
-            other.table.selectExpr(*_CELL, "0L", "counter")
-        )
+        left = self.table.selectExpr(*_CELL, "counter AS a", "0L AS b")
+        right = other.table.selectExpr(*_CELL, "0L AS a", "counter AS b")
         rows = (
-            both.groupBy(*_CELL)
+            left.union(right)
+            .groupBy(*_CELL)
             .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
             .groupBy("row_no")
             .agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.expr("sum(cast(a AS decimal(18, 0)) * b) AS pairs"))

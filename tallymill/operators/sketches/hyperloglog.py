@@ -7,8 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import pick
 from tallymill.functions.hashing import seeded_hash, sha256_prefix
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import union_all, with_placeholders
 from tallymill.operators.sketches.base import Sketch
 
 # Each hash with its width in bits. SHA-256 can be reproduced by any other tool, but its 32 bits saturate beyond
@@ -95,13 +96,12 @@ def precision_report(df: DataFrame, columns: Sequence[str], precisions: Sequence
 
     The exact count needs the distinct values anyway, so only those are hashed, once, at the highest precision.
     """
-    texts = df.select(
-        F.posexplode(F.array(*[F.col(name).cast("string") for name in columns])).alias("column_no", "item")
-    )
-    every = df.sparkSession.range(0, len(columns), numPartitions=1).selectExpr("int(id)", "string(NULL)")
-    finest = HyperLogLog.build(texts.union(every).distinct(), "item", max(precisions), by=["column_no"])
+    is_one_type = len({df.schema[name].dataType for name in columns}) == 1
+    items = F.array(*(columns if is_one_type else [F.col(name).cast("string") for name in columns]))
+    cells = with_placeholders(df.select(F.posexplode(items).alias("column_no", "item")), "column_no", len(columns))
+    finest = HyperLogLog.build(cells.distinct(), "item", max(precisions), by=["column_no"])
     estimates = union_all(finest.reduced(p).estimate().withColumn("p", F.lit(p)) for p in precisions)
-    return estimates.withColumn("column_name", F.get(F.lit(list(columns)), "column_no")).selectExpr(
+    return estimates.withColumn("column_name", pick(columns, "column_no")).selectExpr(
         "column_name",
         "p",
         "shiftleft(1, p) AS n_registers",

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import pick
 from tallymill.functions.vectors import gaussian, is_usable, squared_distance
 from tallymill.operators.kernels.bandwidth import median_bandwidth
 from tallymill.operators.kernels.budget import search_budgets
@@ -84,8 +85,8 @@ def kernel_method_report(
 
     maps = [trial(*settings) for settings in product(METHODS, budgets, range(n_seeds))]
     errors = approximation_errors(exact_pairs(points, bandwidth, DIMENSION), maps)
-    method = F.get(F.lit(list(METHODS)), F.expr(f"int(map_no div {n_seeds * len(budgets)})")).alias("method")
-    budget = F.get(F.lit(list(budgets)), F.expr(f"int(map_no div {n_seeds} % {len(budgets)})")).alias("budget")
+    method = pick(METHODS, F.expr(f"int(map_no div {n_seeds * len(budgets)})")).alias("method")
+    budget = pick(budgets, F.expr(f"int(map_no div {n_seeds} % {len(budgets)})")).alias("budget")
     return errors.groupBy(method, budget).agg(
         F.max("n_pairs").alias("n_pairs"), F.avg("error").alias("mean_error"), F.stddev_pop("error").alias("std_error")
     )

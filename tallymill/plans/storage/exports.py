@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallymill.execution import SMALLEST_SPLIT_BYTES, run_together, spread
 from tallymill.functions.numeric import sum_or_zero
 from tallymill.operators.checksums import require_same_rows
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import union_all, with_placeholders
 from tallymill.operators.ordering import with_position, with_slice
 from tallymill.operators.revenue import partial_revenue, revenue
 from tallymill.sources import files
@@ -121,16 +121,11 @@ def purchases_split_files(
         stored = store(sliced, f"{folder}/parquet", partition_by=["slice_no"])
         write_csv(stored, f"{folder}/csv", partition_by=["slice_no"])
         require_same_rows(stored, read_csv(spark, f"{folder}/csv", stored.schema), "the CSV copy")
-    every = spark.range(0, n_slices, numPartitions=1).selectExpr("int(id)", "bigint(NULL)")
-    return (
-        stored.select("slice_no", "purchase_id")
-        .union(every)
-        .groupBy("slice_no")
-        .agg(
-            F.count("purchase_id").alias("n_rows"),
-            F.min("purchase_id").alias("first_id"),
-            F.max("purchase_id").alias("last_id"),
-        )
+    slices = with_placeholders(stored.select("slice_no", "purchase_id"), "slice_no", n_slices).groupBy("slice_no")
+    return slices.agg(
+        F.count("purchase_id").alias("n_rows"),
+        F.min("purchase_id").alias("first_id"),
+        F.max("purchase_id").alias("last_id"),
     )
 
 
@@ -139,9 +134,8 @@ def purchases_sorted_by_price(spark: SparkSession, data_dir: str, output: str |
     purchases = read_table(spark, data_dir, "purchases")
     # NaN sorts after every number, so it can stand for null as well.
     keyed = purchases.withColumn("sort_price", F.expr("coalesce(price, double('NaN'))"))
-    ordered = with_position(keyed, ["sort_price", "purchase_id"]).selectExpr(
-        *purchases.columns, "position + 1 AS row_no"
-    )
+    numbered = with_position(keyed, ["sort_price", "purchase_id"])
+    ordered = numbered.selectExpr(*purchases.columns, "position + 1 AS row_no")
     with job_folder(spark, output, "purchases-by-price") as folder:
         return store(ordered, f"{folder}/purchases").select("purchase_id", "price", "row_no")
 

@@ -6,7 +6,8 @@ variable, level or step. :func:`decode_grib` then shares the remaining fields am
 are in, and each task reads just their bytes.
 
 Supported are regular latitude-longitude grids stored row by row, and simple, complex and IEEE packing. Anything
-else, and any damaged message, is listed in the index with a ``problem`` and not decoded.
+else, and any message that is cut short or badly framed, is listed in the index with a ``problem`` and not decoded.
+Packed values that contradict their own header fail the job.
 """
 
 from collections.abc import Iterator

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.columns import pick
 from tallymill.functions.temporal import DAY_PATTERN
 
 # How a value of each supported type must be written.
@@ -30,25 +31,24 @@ INFERRED_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestam
 # A comma and the RFC 4180 field after it: quoted, with inner quotes doubled, or plain.
 _FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"|([^",\r]*+))'
 
-# With Unicode noncharacters as separator and quote, every line arrives as a single field.
-_WHOLE_LINES = {"header": True, "sep": "\uffff", "quote": "\ufffe", "lineSep": "\n", "columnNameOfCorruptRecord": "raw"}
-_LINE_SCHEMA = "line string, raw string"
+# No line holds a line break, so with that as separator and quote every line arrives unchanged as a single field.
+_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\n", "lineSep": "\n"}
 
 
-def _with_file(source: DataFrame, line: Column) -> DataFrame:
-    without_line_end = F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(line)
-    return source.select(F.col("_metadata.file_path").alias("file"), without_line_end.alias("line"))
+def _with_file(source: DataFrame) -> DataFrame:
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return source.selectExpr("_metadata.file_path AS file", f"{line} AS line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``line`` for the lines of all files under ``path``, without headers and blank lines."""
-    return _with_file(spark.read.options(**_WHOLE_LINES).csv(path, _LINE_SCHEMA), F.coalesce("raw", "line"))
+    """``file`` and ``line`` for the non-blank lines of all files under ``path``, except the first of each file."""
+    return _with_file(spark.read.options(**_WHOLE_LINES).csv(path, "value string"))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Like :func:`read_lines`, for a folder in which files keep arriving."""
     reader = spark.readStream.options(**_WHOLE_LINES, maxFilesPerTrigger=files_per_batch)
-    return _with_file(reader.csv(path, _LINE_SCHEMA), F.coalesce("raw", "line"))
+    return _with_file(reader.csv(path, "value string"))
 
 
 def _fields(line: Column) -> Column:
@@ -106,8 +106,7 @@ def read_valid(spark: SparkSession, path: str, schema: str, having: tuple[str, s
 
 def read_blank_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file`` and ``line`` for the lines that :func:`read_lines` passes over as blank."""
-    line = F.col("value")
-    return _with_file(spark.read.text(path, lineSep="\n").where(line.rlike(r"\A[\x00- ]*\z")), line)
+    return _with_file(spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\A[\x00- ]*\z")))
 
 
 def read_rejected(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -121,13 +120,12 @@ def infer_types(lines: DataFrame, column_names: Sequence[str], by: str = "file")
 
     A value is reduced to one bit for each type that it fits, so a column's type is a bitwise AND.
     """
+    width = len(column_names)
     texts = (
         lines.select(by, _fields(F.col("line")).alias("fields"))
-        .select(
-            by,
-            F.expr(f"if(size(fields) = {len(column_names)}, fields, array_repeat('', {len(column_names)})) AS fields"),
-        )
-        .select(by, F.posexplode("fields").alias("position", "text"))
+        .select(by, F.expr(f"if(size(fields) = {width}, fields, array_repeat('', {width})) AS fields"))
+        # From a plain explode Spark would infer a "not empty" filter, and split every line once more for it.
+        .select(by, F.posexplode_outer("fields").alias("position", "text"))
     )
     text = F.col("text")
     fits = sum(F.isnotnull(_typed(text, kind)).cast("int") * 2**bit for bit, kind in enumerate(INFERRED_TYPES.values()))
@@ -137,7 +135,7 @@ def infer_types(lines: DataFrame, column_names: Sequence[str], by: str = "file")
     candidates = [F.when(F.getbit("fits", F.lit(bit)) == 1, name) for bit, name in enumerate(INFERRED_TYPES)]
     return columns.select(
         by,
-        F.get(F.lit(list(column_names)), "position").alias("column_name"),
+        pick(column_names, "position").alias("column_name"),
         F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
         "n_values",
     )

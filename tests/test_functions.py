@@ -84,7 +84,7 @@ def test_hashes(apply):
 def test_labels_and_lookups(apply):
     assert apply(text.numbered_label("n", "x", digits=3), [7, 12345, None], "int") == ["n007", "n12345", None]
     assert apply(text.look_up("x", {"a": 1}), ["a", "A", None], "string") == [1, None, None]
-    assert apply(text.words("x"), [" Uno DOS\n", "", None], "string") == [["uno", "dos"], [], None]
+    assert apply(text.words("x"), [" Uno\u00a0DOS\n", "", None], "string") == [["uno", "dos"], [], None]
 
 
 def test_times_ignore_the_session_zone(apply):

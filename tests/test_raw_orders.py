@@ -1,7 +1,10 @@
 """Jobs over real folders of raw CSV files. The files are made up for the tests, with bad lines on purpose."""
 
+import csv
+import random
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -18,7 +21,7 @@ ORDERS = [
     (None,) * 7,
     (-(2**63), 7, "Electronics", 50.0, -2, "Korea, South", datetime(2024, 3, 31, 2, 30)),
     (2**63 - 1, 0, '12" "LP"', 1000.0, 1, '"', datetime(2024, 2, 29, 23, 59, 59)),
-    (1, 2, " Electronics", 200.0, None, "￿$1\\", datetime(1969, 12, 31, 23, 59, 59)),
+    (1, 2, " Electronics", 200.0, None, "\uffff$1\\", datetime(1969, 12, 31, 23, 59, 59)),
     (1, 2, "long, " * 3000, 0.0, 1, "Electronics", None),
 ] * 2
 
@@ -28,7 +31,7 @@ def csv_dir(tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "unix.csv").write_bytes("\n".join([HEADER, *GOOD_LINES]).encode())
-    (folder / "windows.csv").write_bytes("\r\n".join([f"﻿{HEADER}", *BAD_LINES, *GOOD_LINES, ""]).encode())
+    (folder / "windows.csv").write_bytes("\r\n".join([f"\ufeff{HEADER}", *BAD_LINES, *GOOD_LINES, ""]).encode())
     (folder / "first-line-is-no-header.csv").write_text("1,2,Home,3,4,Spain,\n")
     (folder / "empty.csv").touch()
     return str(folder)
@@ -96,3 +99,47 @@ def test_price_statistics_follow_arriving_files(spark, output, tmp_path):
             "\n".join([HEADER, *BAD_LINES, f"1,1,Home,{10 * number},1,Spain,"]), "utf-8"
         )
         assert_rows(watch_order_prices(spark, str(inbox), output=output), [expected])
+
+
+def strict_fields(line):
+    """The fields of a line if writing them, each quoted or not, gives that very line again."""
+    try:
+        (fields,) = csv.reader([line], strict=True)
+    except csv.Error:
+        return None
+    spellings = [
+        {'"' + text.replace('"', '""') + '"'} | (set() if set(text) & set('",\r') else {text}) for text in fields
+    ]
+    return fields if line in map(",".join, product(*spellings)) else None
+
+
+def test_random_lines_are_split_as_the_standard_says(spark, tmp_path):
+    pick = random.Random(5)
+    pieces = [
+        ",",
+        ",",
+        ",",
+        '"',
+        '""',
+        '","',
+        "a",
+        " ",
+        "\\",
+        "$1",
+        "#",
+        "\r",
+        "\x00",
+        "\u2028",
+        "\ufffe",
+        "\uffff",
+        "📦",
+    ]
+    lines = ["".join(pick.choices(pieces, k=pick.randint(0, 9))) for _ in range(20_000)]
+    (tmp_path / "random.csv").write_bytes("".join(f"{line}\r\n" for line in ["a,b,c", *lines]).encode())
+    records = {line: fields for line in lines if len(fields := strict_fields(line) or []) == 3}
+    schema = "a string, b string, c string"
+    valid = [[text or None for text in records[line]] for line in lines if line in records]
+    assert len(valid) > 500
+    assert_rows(raw_csv.read_valid(spark, str(tmp_path), schema), valid)
+    rejected = raw_csv.read_rejected(spark, str(tmp_path), schema).select("line")
+    assert_rows(rejected, [(line,) for line in lines if line not in records])

@@ -2,7 +2,10 @@
 
 import csv
 import json
+import random
+import struct
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.feather
@@ -37,6 +40,20 @@ def test_every_format_gives_back_every_value(spark, purchases, tmp_path, name):
     assert columns(spark, f"{tmp_path}/a 100% odd name") == purchases.columns
 
 
+@pytest.mark.parametrize("columns", [["first", "number", "last"], ["number"], ["last"]])
+def test_csv_keeps_random_text_and_numbers(spark, frame, tmp_path, columns):
+    pick = random.Random(6)
+
+    def text():
+        return "".join(pick.choices(',"" \t\r\n\\#a\x00\ufeff📦', k=pick.randint(0, 6))) if pick.random() > 0.1 else None
+
+    rows = [(text(), *struct.unpack("d", pick.randbytes(8)), text()) for _ in range(20_000)]
+    table = frame([*rows, (None, None, None)], "first string, number double, last string")
+    write_csv(table, f"{tmp_path}/csv")
+    copy = read_csv(spark, f"{tmp_path}/csv", table.schema)
+    assert Counter(map(repr, rows_of(copy.select(columns)))) == Counter(map(repr, rows_of(table.select(columns))))
+
+
 def test_csv_suits_other_readers_and_its_types_can_be_inferred(spark, purchases, tmp_path):
     write_csv(purchases.select("purchase_id", "country").coalesce(1), f"{tmp_path}/csv")
     with next(tmp_path.glob("csv/*.csv")).open(newline="", encoding="utf-8") as file:
@@ -126,9 +143,11 @@ def test_a_failed_attempt_leaves_the_earlier_output(spark, tmp_path):
 
 
 def test_upserts_touch_only_their_partitions_and_apply_once(spark, frame, tmp_path):
+    def add(stored, new):
+        return stored.union(new).groupBy("key").agg(F.sum("n").alias("n"))
+
     def upsert(rows, batch_id):
         table = StoredTable(spark, str(tmp_path), {"tens": F.expr("key div 10")})
-        add = lambda stored, new: stored.union(new).groupBy("key").agg(F.sum("n").alias("n"))
         return table.upsert(frame(rows, "key int, n bigint"), add, batch_id), table
 
     upsert([(1, 1), (11, 1), (None, 1)], 0)
@@ -153,6 +172,13 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_scratch_space(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "x")
+
+
 @pytest.mark.parametrize("n_files", [None, 2])
 def test_layouts(spark, tables_dir, tmp_path, n_files):
     counts = dict(sql_rows(tables_dir, "SELECT pais, count(*) FROM ventas GROUP BY 1"))
