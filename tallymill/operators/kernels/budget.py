@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.kernels.arrays import kernel_strips, to_matrix
 from tallymill.operators.kernels.feature_maps import NystromMap
 from tallymill.operators.kernels.landmarks import stride_positions
-from tallymill.operators.kernels.sets import MAX_TASK_POINTS, TILE_POINTS, PointSets, map_tile_pairs, pack_tiles
+from tallymill.operators.kernels.sets import MAX_TASK_POINTS, PointSets, count_tiles, map_tile_pairs, pack_tiles
 from tallymill.operators.ordering import RowIndex
 
 NEGLIGIBLE_ERROR = 1e-6
@@ -59,10 +59,10 @@ def _errors_of_tiles(tiles: DataFrame, maps: Sequence[NystromMap]) -> list[float
     return [error for _, error in sorted(totals.collect())]
 
 
-def _errors_across_tasks(points: DataFrame, bandwidth: float, tile_points: int) -> Iterator[float]:
+def _errors_across_tasks(points: DataFrame, bandwidth: float) -> Iterator[float]:
     points = points.select("point_id", "vec")
     index = RowIndex(points, ["point_id"])
-    tiles = pack_tiles(points, index.n_rows, tile_points)
+    tiles = pack_tiles(points, count_tiles(points.sparkSession, index.n_rows))
     budgets = _budgets(index.n_rows)
     cheap = [budget for budget in budgets if budget <= CHEAP_BUDGET]
     for together in [cheap, *([budget] for budget in budgets[len(cheap) :])]:
@@ -95,7 +95,7 @@ def search_budgets(
         return pa.Table.from_pylist([_first_sufficient(members["set_id"][0].as_py(), len(members), errors, tolerance)])
 
     def search_across_tasks(members: DataFrame, set_id: int, size: int) -> dict:
-        errors = _errors_across_tasks(members, bandwidth, min(TILE_POINTS, max_task_points))
+        errors = _errors_across_tasks(members, bandwidth)
         return _first_sufficient(set_id, size, errors, tolerance)
 
     sets = PointSets(points.select("point_id", "set_id", "vec"), max_task_points)

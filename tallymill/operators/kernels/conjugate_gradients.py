@@ -21,7 +21,7 @@ from tallymill.operators.kernels.feature_maps import NystromMap
 from tallymill.operators.kernels.landmarks import landmark_matrix
 from tallymill.operators.kernels.pairs import approximate_kernels
 from tallymill.operators.kernels.ridge import sum_products
-from tallymill.operators.kernels.sets import TILE_POINTS, count_tiles, map_tile_pairs, pack_tiles
+from tallymill.operators.kernels.sets import count_tiles, map_tile_pairs, pack_tiles
 from tallymill.operators.ranking import top_k
 
 LANDMARKS = 2500
@@ -113,18 +113,13 @@ def _preconditioning_map(train: DataFrame, n_landmarks: int, bandwidth: float) -
 
 
 def solve_dual(
-    train: DataFrame,
-    n_train: int,
-    bandwidth: float,
-    penalty: float,
-    tile_points: int = TILE_POINTS,
-    n_landmarks: int = LANDMARKS,
+    train: DataFrame, n_train: int, bandwidth: float, penalty: float, n_landmarks: int = LANDMARKS
 ) -> DataFrame:
     """Tiles of the training points, as rows of ``tile``, ``n_tiles``, ``vec`` and their dual coefficients ``alpha``."""
     nystrom = _preconditioning_map(train, n_landmarks, bandwidth)
     products, _ = sum_products(train, nystrom, F.lit(True))
     inverse = np.linalg.inv(products.penalized(penalty))
-    tiles = pack_tiles(train.select("point_id", "vec", "y"), n_train, tile_points)
+    tiles = pack_tiles(train.select("point_id", "vec", "y"), count_tiles(train.sparkSession, n_train))
     state = tiles.withColumn("zeros", F.expr("array_repeat(0D, size(y))")).selectExpr(
         "tile", "n_tiles", "vec", "zeros AS alpha", "y AS residual", "zeros AS direction", "zeros AS product"
     )
@@ -143,16 +138,14 @@ def solve_dual(
     raise ArithmeticError(f"no convergence in {MAX_STEPS} steps; raise the penalty or the number of landmarks")
 
 
-def predict_dual(
-    points: DataFrame, n_points: int, fitted: DataFrame, bandwidth: float, tile_points: int = TILE_POINTS
-) -> DataFrame:
+def predict_dual(points: DataFrame, n_points: int, fitted: DataFrame, bandwidth: float) -> DataFrame:
     """``point_id`` and ``prediction`` from the tiles of :func:`solve_dual`, one kernel block at a time."""
-    n_fitted_tiles = fitted.select("n_tiles").first()[0]
-    tiles = pack_tiles(points.select("point_id", "vec"), n_points, tile_points)
-    targets = tiles.selectExpr("tile", "point_id", "vec", f"explode(sequence(0, {n_fitted_tiles - 1})) AS source")
-    n_tiles = count_tiles(n_points, tile_points)
+    n_targets, n_sources = count_tiles(points.sparkSession, n_points), fitted.select("n_tiles").first()[0]
+    targets = pack_tiles(points.select("point_id", "vec"), n_targets).selectExpr(
+        "tile", "point_id", "vec", f"explode(sequence(0, {n_sources - 1})) AS source"
+    )
     sources = fitted.selectExpr(
-        "tile AS source", "vec AS source_vec", "alpha", f"explode(sequence(0, {n_tiles - 1})) AS tile"
+        "tile AS source", "vec AS source_vec", "alpha", f"explode(sequence(0, {n_targets - 1})) AS tile"
     )
 
     def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from tallymill.operators.joins import union_all
 from tallymill.operators.kernels.arrays import kernel_block, to_matrix
 from tallymill.operators.kernels.conjugate_gradients import predict_dual, solve_dual
 from tallymill.operators.kernels.landmarks import TRAIN_SHARE, holdout_split
-from tallymill.operators.kernels.sets import MAX_TASK_POINTS, TILE_POINTS, PointSets
+from tallymill.operators.kernels.sets import MAX_TASK_POINTS, PointSets
 
 _SCORED = "point_id bigint, set_id bigint, y double, prediction double, set_mse double"
 
@@ -43,10 +43,10 @@ def holdout_per_set(
 
     def score_across_tasks(points: DataFrame, _set_id: int, size: int) -> DataFrame:
         is_train, _ = holdout_split(points)
-        n_train, tile_points = int(size * TRAIN_SHARE), min(TILE_POINTS, max_task_points)
-        fitted = solve_dual(points.where(is_train), n_train, bandwidth, penalty, tile_points)
+        n_train = int(size * TRAIN_SHARE)
+        fitted = solve_dual(points.where(is_train), n_train, bandwidth, penalty)
         test = points.where(~is_train)
-        predictions = predict_dual(test, size - n_train, fitted, bandwidth, tile_points)
+        predictions = predict_dual(test, size - n_train, fitted, bandwidth)
         scored = materialize(test.drop("vec").join(predictions, "point_id"))
         return scored.withColumn("set_mse", scored.agg(F.expr("avg(pow(y - prediction, 2))")).scalar())
 

@@ -6,10 +6,10 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.execution import materialize, parallelism, run_together, spread_by
+from tallymill.execution import TASK_WAVES, materialize, parallelism, run_together, spread_by
 from tallymill.operators.joins import salted_join
 
 # Exact work on a set grows with the square of its size; above this many points a job says so.
@@ -18,7 +18,9 @@ WARN_POINTS = 5000
 # One task takes a whole set up to this size, whose kernel matrix is under 400 MB.
 MAX_TASK_POINTS = 7000
 
-TILE_POINTS = 2000
+MIN_TILES = 3
+MIN_TILE_POINTS = 1000
+MAX_TILE_POINTS = 20_000
 MAX_BROADCAST_SETS = 100_000
 
 
@@ -63,14 +65,14 @@ class PointSets:
         return run_together(points.sparkSession, *jobs)
 
 
-def count_tiles(n_points: int, tile_points: int) -> int:
-    """How many tiles :func:`pack_tiles` makes."""
-    return max(math.ceil(n_points / tile_points), 1)
+def count_tiles(spark: SparkSession, n_points: int) -> int:
+    """As few tiles as give every core a few blocks, because each tile is shuffled once per other tile."""
+    to_occupy_cores = math.isqrt(2 * TASK_WAVES * parallelism(spark))
+    return max(MIN_TILES, min(to_occupy_cores, n_points // MIN_TILE_POINTS), math.ceil(n_points / MAX_TILE_POINTS))
 
 
-def pack_tiles(points: DataFrame, n_points: int, tile_points: int = TILE_POINTS) -> DataFrame:
-    """One row per tile of about ``tile_points``: ``tile``, ``n_tiles``, and an array of each column's values."""
-    n_tiles = count_tiles(n_points, tile_points)
+def pack_tiles(points: DataFrame, n_tiles: int) -> DataFrame:
+    """Deal points at random into tiles, one row each: ``tile``, ``n_tiles``, and an array of each column's values."""
     tiles = points.groupBy(F.pmod(F.hash("point_id"), n_tiles).alias("tile"))
     packed = tiles.agg(F.sort_array(F.collect_list(F.struct(*points.columns))).alias("points"))
     return packed.selectExpr("tile", f"{n_tiles} AS n_tiles", *[f"points.{name} AS {name}" for name in points.columns])

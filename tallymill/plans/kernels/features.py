@@ -60,7 +60,7 @@ def nystrom_feature_table(
 
 
 def map_new_points(spark: SparkSession, data_dir: str, feature_map: str) -> DataFrame:
-    """Map further points alike; ``feature_map`` is the ``output`` path of one of the jobs above."""
+    """Map further points alike; ``feature_map`` is the ``output`` path of a feature job."""
     stored = FeatureMap.load(spark, f"{Versions(spark, feature_map).current().folder}/{MAP_FILE}")
     return _mapped(usable_points(spark, data_dir), stored)
 

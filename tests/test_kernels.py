@@ -104,9 +104,9 @@ def test_conjugate_gradients_are_exact_with_a_rough_preconditioner(frame):
     x = np.random.default_rng(1).normal(size=(500, 4))
     y = np.sin(x).sum(axis=1)
     points = frame(zip(range(500), x.tolist(), y), "point_id bigint, vec array<double>, y double")
-    fitted = solve_dual(points.where("point_id < 400"), 400, 3, 0.01, tile_points=90, n_landmarks=70)
+    fitted = solve_dual(points.where("point_id < 400"), 400, 3, 0.01, n_landmarks=70)
     expected = kernel(x[400:], x[:400]) @ dual_coefficients(kernel(x[:400], x[:400]), y[:400])
-    assert_rows(predict_dual(points.where("point_id >= 400"), 100, fitted, 3, tile_points=40), enumerate(expected, 400))
+    assert_rows(predict_dual(points.where("point_id >= 400"), 100, fitted, 3), enumerate(expected, 400))
 
 
 @pytest.mark.parametrize("n_distinct, scale", [(1, 1.0), (7, 1e6), (60, 0.0)])
@@ -114,7 +114,7 @@ def test_conjugate_gradients_with_copies_and_extreme_labels(frame, n_distinct, s
     random = np.random.default_rng(2)
     x, y = random.normal(size=(n_distinct, 3))[np.arange(60) % n_distinct], scale * random.normal(size=60)
     points = frame(zip(range(60), x.tolist(), y), "point_id bigint, vec array<double>, y double")
-    predictions = predict_dual(points, 60, solve_dual(points, 60, 3, 0.01, tile_points=25), 3)
+    predictions = predict_dual(points, 60, solve_dual(points, 60, 3, 0.01), 3)
     assert_rows(predictions, enumerate(kernel(x, x) @ dual_coefficients(kernel(x, x), y)))
 
 

@@ -11,7 +11,7 @@ import pytest
 from tallymill.cli import main
 from tallymill.plans.storage import shop_orders
 from tallymill.plans.streams.running_summaries import watch_order_prices
-from tallymill.sources import raw_csv
+from tallymill.sources import files, raw_csv
 from tallymill.sources.versions import MARKER
 from tests.awkward_tables import BAD_LINES, GOOD_LINES, HEADER
 from tests.support import INF, assert_rows, metrics_of, published, rows_of
@@ -83,6 +83,17 @@ def test_revenue_report_from_the_command_line(spark, csv_dir, output, tmp_path):
     assert (metrics["invalid_lines"], metrics["slices"]["rows"], metrics["report"]["rows"]) == (len(BAD_LINES), 12, 3)
 
 
+def test_a_report_that_was_stopped_counts_no_slice_twice(spark, output, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "orders.csv").write_text("\n".join([HEADER, *["1,1,Home,10,2,Spain,"] * 160]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "commit_json", lambda *_: 1 / 0)
+        shop_orders.order_revenue_report(spark, str(inbox), output=output)
+    report = shop_orders.order_revenue_report(spark, str(inbox), output=output)
+    assert rows_of(report) == [("Home", "low", 3200, 20, 160, 320)]
+    assert len(list(published(output).glob("slices/slice_no=*"))) == 16
+
+
 def test_types_are_inferred_per_file(spark, csv_dir):
     inferred = raw_csv.infer_types(raw_csv.read_lines(spark, csv_dir), shop_orders.ORDER_HEADER)
     prices = {
