@@ -11,7 +11,7 @@ from tallymill.sources import files
 from tallymill.sources.tables import SCHEMAS, table_path
 from tallymill.streaming import tables
 from tallymill.streaming.target import Target
-from tests.awkward_tables import write_table
+from tests.awkward_tables import HEADER, write_table
 from tests.support import assert_rows, expected_sql, rows_of, sql_rows
 
 JOBS = [
@@ -42,15 +42,28 @@ def stop_in_second_batch(patch, after_commit):
     patch.setattr(files, "commit_json", failing)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_stops_lose_and_double_nothing(spark, awkward_dir, tmp_path, job):
+def after_two_stops(run):
+    """The result of a job that was first stopped before a commit, and then after one."""
     for after_commit in (False, True):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
             stop_in_second_batch(patch, after_commit)
-            job(spark, awkward_dir, output=str(tmp_path))
+            run()
+    return run()
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_stops_lose_and_double_nothing(spark, awkward_dir, tmp_path, job):
     sql = expected_sql(job)
     expected = sql_rows(awkward_dir, sql.read_text()) if sql.exists() else job(spark, awkward_dir)
-    assert_rows(job(spark, awkward_dir, output=str(tmp_path)), expected)
+    assert_rows(after_two_stops(lambda: job(spark, awkward_dir, output=str(tmp_path))), expected)
+
+
+def test_stops_lose_and_double_no_price(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for price in (10, 20, 60):
+        (inbox / f"{price}.csv").write_text(f"{HEADER}\n1,1,Home,{price},1,Spain,\n")
+    figures = after_two_stops(lambda: running_summaries.watch_order_prices(spark, str(inbox), 1, f"{tmp_path}/job"))
+    assert_rows(figures, [(3, 30.0, (1400 / 3) ** 0.5, 10.0, 60.0)])
 
 
 def event(seq, ts=None, value=1.0):
