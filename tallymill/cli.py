@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,20 @@ _JOB_MODULES = (
     *(ingest, charts, skill),
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
 
 
 def _converter(annotation: Any) -> Callable[[str], Any] | None:
@@ -46,11 +54,11 @@ def _converter(annotation: Any) -> Callable[[str], Any] | None:
     return kinds[0] if kinds[0] in (str, int, float) else json.loads
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Run one of the ready-made Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -69,12 +77,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job named in ``argv`` on the session that ``spark-submit`` or the defaults provide."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, save = arguments.pop("job"), arguments.pop("save")
     spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"tallymill {name}").getOrCreate()
-    result = JOBS[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if save:
         write_parquet(result, save)
     else:

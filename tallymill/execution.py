@@ -84,11 +84,27 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+class ScratchTable:
+    """A DataFrame computed once into shared storage. ``rows`` continues from there, with no lineage and a known size.
+
+    The files go when the application ends, or earlier through :meth:`release`.
+    """
+
+    def __init__(self, df: DataFrame):
+        folder = scratch_folder(df.sparkSession, "table")
+        self._folder = files.OwnFolder(df.sparkSession, folder)
+        self._folder.remove_at_exit()
+        df.write.parquet(f"{folder}/rows")
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+    def release(self) -> None:
+        """Free the storage, once nothing will read ``rows`` again."""
+        self._folder.remove()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage and continue from there, with no lineage and a known size."""
-    path = f"{temporary_folder(df.sparkSession, 'table')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """The rows of a :class:`ScratchTable` that lasts as long as the application."""
+    return ScratchTable(df).rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

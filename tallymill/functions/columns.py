@@ -1,6 +1,6 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def quoted(text: str) -> str:
 def pick(values: Iterable, index: ColumnOrName) -> Column:
     """The one of a few constant ``values`` that stands at a 0-based index."""
     return F.get(F.lit(list(values)), index)
+
+
+def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once per row however often, and in whichever lambda, it is used."""
+    return F.transform(F.array(value), body)[0]
