@@ -28,16 +28,30 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns filled largest first. Each is used until one of its sizes runs out, which makes them independent."""
+    # A slight, fixed perturbation breaks the ties among which the simplex method could cycle.
+    left = demand + 1e-6 * np.random.default_rng(0).random(len(sizes))
+    basis, bins, unspent = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes)), np.arange(len(sizes))
+    for row, pattern in enumerate(basis):
+        room, available = capacity, sizes[unspent]
+        while n_fitting := np.searchsorted(available, room, "right"):
+            pattern[unspent[n_fitting - 1]], room = divmod(room, available[n_fitting - 1])
+        held = np.flatnonzero(pattern)
+        spent = held[(left[held] / pattern[held]).argmin()]
+        bins[row] = left[spent] / pattern[spent]
+        left, unspent = np.maximum(left - bins[row] * pattern, 0), unspent[unspent != spent]
+    return basis, bins
+
+
 def relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """One pattern per size and its fractional number of bins, by the revised simplex method.
 
-    It starts from patterns of one size each, and ends once the bins are within a hair of a lower bound. The
-    solution holds the whole demand after every pivot.
+    It ends once the bins are within a hair of a lower bound, or after ``MAX_PRICINGS`` knapsacks. The solution holds
+    the whole demand after every pivot.
     """
-    basis = np.diag(capacity // sizes).astype(float)
-    inverse = np.diag(1 / basis.diagonal())
-    # A slight, fixed perturbation keeps the method from cycling among ties.
-    bins = inverse @ (demand + 1e-6 * np.random.default_rng(0).random(len(sizes)))
+    basis, bins = _first_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
     bound = demand @ (sizes / capacity)
     for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
