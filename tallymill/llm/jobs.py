@@ -4,6 +4,8 @@ Tokenizer files are looked up in the folder that the environment variable ``TOKE
 is absolute. They are needed only where the job is submitted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,10 +116,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: in
 
 
 def deduplicated_lines(
-    spark: SparkSession, data_dir: str, unit: str = "line", min_chars: int = line_dedup.MIN_CHARS
+    spark: SparkSession, data_dir: str, units: Sequence[str] = line_dedup.UNITS, min_chars: int = line_dedup.MIN_CHARS
 ) -> DataFrame:
-    """Every document without the lines that occurred earlier in the corpus, and where those were."""
-    return line_dedup.find_repeated_units(read_table(spark, data_dir, "documents"), unit, min_chars)
+    """Every document without the lines and sentences that occurred earlier in the corpus, and where those were."""
+    return line_dedup.find_repeated_units(read_table(spark, data_dir, "documents"), units, min_chars)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

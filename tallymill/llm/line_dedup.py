@@ -1,5 +1,8 @@
 """Removing lines or paragraphs that have already occurred anywhere in the corpus.
 
+A passage that was pasted into the middle of a line leaves that line unique. So by default the sentences within lines
+are hashed as a second kind of unit, and a byte stays only if all the units that hold it do.
+
 Only digests and offsets are grouped. Each digest reduces to its earliest occurrence, first within each task, and a
 document is told what it keeps rather than what it loses. A line that occurs a billion times thus leaves one row,
 and nothing is ever joined on it.
@@ -7,8 +10,8 @@ and nothing is ever joined on it.
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, product
 
 import pyarrow as pa
 import xxhash
@@ -19,11 +22,12 @@ from tallymill.llm import spans
 from tallymill.llm.batches import bounded
 from tallymill.llm.documents import KEY, KEY_SCHEMA, doc_id, key, on_all_cores, text_or_empty
 
+UNITS = ("line", "sentence")
 MIN_CHARS = 32
 UNIT_BATCH_BYTES = 1 << 20
 
 # What ends a unit, and is removed with it.
-SEPARATORS = {"line": rb"\n", "paragraph": rb"\n(?:[ \t\r]*\n)+"}
+SEPARATORS = {"paragraph": r"\n(?:[ \t\r]*\n)+", "line": r"\n", "sentence": r"[.!?]\s+|[\n。！？]"}
 
 
 def normalise(unit: str) -> str:
@@ -31,52 +35,66 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _occurrences(docs: DataFrame, unit: str, min_chars: int) -> DataFrame:
+def _units(text: str, kind: str, min_chars: int) -> Iterator[tuple[int, int, str]]:
+    """The byte span and normal form of each unit. Short sentences join the next one on their line."""
+    start = end = 0
+    pending = []
+    for first, last in pairwise([0, *(found.end() for found in re.finditer(SEPARATORS[kind], text)), len(text)]):
+        part = text[first:last]
+        pending.append(form := normalise(part))
+        end += len(part.encode(errors="surrogateescape"))
+        if start < end and (kind != "sentence" or len(form) >= min_chars or "\n" in part or last == len(text)):
+            yield start, end, " ".join(pending)
+            start, pending = end, []
+
+
+def _occurrences(docs: DataFrame, kinds: Sequence[str], min_chars: int) -> DataFrame:
     """The byte span and 128-bit digest of every unit. That of a short unit comes from its place, so it is unique."""
-    separator = re.compile(SEPARATORS[unit])
 
     def digest_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, UNIT_BATCH_BYTES):
             rows = []
-            for id_key, text_key, text in zip(*batch.to_pydict().values()):
-                for start, end in pairwise([0, *(found.end() for found in separator.finditer(text)), len(text)]):
-                    if start < end:
-                        form = normalise(text[start:end].decode(errors="replace"))
-                        name = form if len(form) >= min_chars else f"\n{id_key} {text_key} {start}"
-                        rows.append((id_key, text_key, start, end, xxhash.xxh3_128_digest(name.encode())))
+            for (id_key, text_key, data), (number, kind) in product(zip(*batch.to_pydict().values()), enumerate(kinds)):
+                for start, end, form in _units(data.decode(errors="surrogateescape"), kind, min_chars):
+                    name = form if len(form) >= min_chars else f"\n{id_key} {text_key} {start}"
+                    digest = xxhash.xxh3_128_digest(name.encode(errors="surrogateescape"), number)
+                    rows.append((id_key, text_key, start, end, number, digest))
             if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), [*KEY, "start", "end", "digest"])
+                yield pa.record_batch(list(map(pa.array, zip(*rows))), [*KEY, "start", "end", "kind", "digest"])
 
     texts = on_all_cores(docs.select(*key(), text_or_empty().cast("binary").alias("text")))
-    return texts.mapInArrow(digest_units, f"{KEY_SCHEMA}, start bigint, end bigint, digest binary")
-
-
-def _with_kept_spans(docs: DataFrame, unit: str, min_chars: int) -> DataFrame:
-    """Each ``row`` of the documents with its ``kept`` spans and the ``text`` that they hold."""
-    if unit not in SEPARATORS or min_chars < 1:
-        raise ValueError(f"unit must be one of {list(SEPARATORS)}, and min_chars at least 1")
-    earliest = F.min(F.struct(*KEY, "start", "end")).alias("earliest")
-    winners = _occurrences(docs, unit, min_chars).groupBy("digest").agg(earliest).select("earliest.*")
-    kept = winners.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("kept"))
-    rows = docs.select(*key(), F.struct("*").alias("row")).join(kept, KEY, "left")
+    return texts.mapInArrow(digest_units, f"{KEY_SCHEMA}, start bigint, end bigint, kind bigint, digest binary")
+
+
+def _with_kept_spans(docs: DataFrame, units: Sequence[str], min_chars: int) -> DataFrame:
+    """Each ``row`` of the documents with its ``size`` in bytes, its ``kept`` spans and the ``text`` that they hold."""
+    if not units or not set(units) <= set(SEPARATORS) or min_chars < 1:
+        raise ValueError(f"units must be some of {list(SEPARATORS)}, and min_chars at least 1")
+    earliest = F.min(F.struct(*KEY, "start", "end", "kind")).alias("earliest")
+    winners = _occurrences(docs, units, min_chars).groupBy("digest").agg(earliest).select("earliest.*")
+    lists = [F.collect_list(F.when(F.col("kind") == n, F.struct("start", "end"))) for n in range(len(units))]
+    won = winners.groupBy(*KEY).agg(F.array(*lists).alias("won"))
+    rows = docs.select(*key(), F.struct("*").alias("row"), F.octet_length(text_or_empty()).alias("size"))
+    lost = F.concat(*(spans.complement(spans.or_none(F.col("won")[n]), F.col("size")) for n in range(len(units))))
     rest = F.when(F.isnotnull("row.text"), spans.extract("row.text", "kept").cast("string"))
-    return rows.withColumn("kept", spans.or_none("kept")).withColumn("text", rest)
+    kept = spans.complement(lost, F.col("size"))
+    return rows.join(won, KEY, "left").withColumn("kept", kept).withColumn("text", rest)
 
 
-def find_repeated_units(docs: DataFrame, unit: str = "line", min_chars: int = MIN_CHARS) -> DataFrame:
+def find_repeated_units(docs: DataFrame, units: Sequence[str] = UNITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_removed`` bytes and the ``removed`` spans of the original.
 
-    Of the units that :func:`normalise` makes equal, the one in the document with the smallest id stays, and there
-    the first. Null ids rank last, and different texts under one id by their hash. Rows equal in id and text are one
-    document, and all get its result. Units under ``min_chars`` characters recur by chance, and always stay. Null
-    and empty texts stay as they are, and a text of any length is read whole.
+    Of the units of a kind that :func:`normalise` makes equal, the one in the document with the smallest id stays,
+    and there the first. Null ids rank last, and different texts under one id by their hash. Rows equal in id and
+    text are one document, and all get its result. Units under ``min_chars`` characters recur by chance, and are never
+    repeats. Null and empty texts stay as they are, and a text of any length is read whole.
     """
-    rows = _with_kept_spans(docs.select(doc_id(), "text"), unit, min_chars)
-    found = rows.select("row.doc_id", "text", spans.complement("kept", F.octet_length("row.text")).alias("removed"))
+    rows = _with_kept_spans(docs.select(doc_id(), "text"), units, min_chars)
+    found = rows.select("row.doc_id", "text", spans.complement("kept", F.col("size")).alias("removed"))
     return found.select("doc_id", "text", spans.covered("removed").alias("n_removed"), "removed")
 
 
-def drop_repeated_units(docs: DataFrame, unit: str = "line", min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_units(docs: DataFrame, units: Sequence[str] = UNITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """All rows and columns, with the ``text`` that :func:`find_repeated_units` leaves."""
-    rows = _with_kept_spans(docs, unit, min_chars)
+    rows = _with_kept_spans(docs, units, min_chars)
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -36,12 +36,20 @@ def test_the_earliest_occurrence_stays(corpus):
 
 def test_paragraphs_and_other_columns(corpus):
     docs = corpus([(1, "a b\nc d\n \n\nfirst"), (2, "a b\n\na b c\nd\n\nsecond")])
-    cleaned = line_dedup.drop_repeated_units(docs, "paragraph", 1)
+    cleaned = line_dedup.drop_repeated_units(docs, ["paragraph"], 1)
     assert cleaned.columns == docs.columns
     expected = [(1, "a b\nc d\n \n\nfirst", "extra"), (2, "a b\n\nsecond", "extra")]
     assert_rows(cleaned.select("doc_id", "text", "kept"), expected)
 
 
+def test_a_passage_within_a_line_is_found_by_its_sentences(corpus):
+    passage = "The first sentence of it. Oh! And thé second sentence. "
+    docs = corpus([(1, f"One way to begin. {passage}One end."), (2, f"Another way to begin. {passage}Oh!\nOh!")])
+    (_, second) = sorted(found(line_dedup.find_repeated_units(docs, min_chars=10)))
+    assert second == (2, "Another way to begin. Oh!\nOh!", 56, [(22, 78)])
+    assert rows_of(line_dedup.find_repeated_units(docs, ["line"], 10).select("n_removed")) == [(0,), (0,)]
+
+
 def test_a_very_long_text(corpus):
     text = "".join(f"line {number}\nthe same line\n" for number in range(30_000))
     ((_, rest, n_removed, spans),) = found(line_dedup.find_repeated_units(corpus([(1, text)]), min_chars=1))
@@ -58,7 +66,7 @@ def test_job_matches_one_pass_in_order(spark, small_dir, small_docs):
             seen.add(form)
         expected.append((doc_id, rest, len(text.encode()) - len(rest.encode())))
     assert any(row[2] for row in expected)
-    assert_rows(jobs.deduplicated_lines(spark, small_dir).drop("removed"), expected)
+    assert_rows(jobs.deduplicated_lines(spark, small_dir, ["line"]).drop("removed"), expected)
 
 
 def test_no_rows(corpus):
