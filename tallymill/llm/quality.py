@@ -54,7 +54,7 @@ THRESHOLDS = (
     Threshold("non_letter_share", high=0.3),
     Threshold("stop_word_share", low=0.02),
     Threshold("repeat_word_share", high=0.5),
-    Threshold("dup_line_share", high=0.3),
+    Threshold("dup_line_share", high=0.4),
     Threshold("bullet_line_share", high=0.9),
     Threshold("ellipsis_line_share", high=0.3),
 )

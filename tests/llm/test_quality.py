@@ -40,7 +40,7 @@ def test_each_rule_catches_its_fault(corpus, prose):
         "non_letter_share": lines("{} 1234567890123456789012345678"),
         "stop_word_share": prose(100).replace("de ", "xe "),
         "repeat_word_share": f"{clean} {clean}".replace("\n", " "),
-        "dup_line_share": clean + "\nmenu" * 7,
+        "dup_line_share": clean + "\nmenu" * 10,
         "bullet_line_share": lines(" - {}"),
         "ellipsis_line_share": lines("{}... \r"),
     }
