@@ -55,7 +55,7 @@ def _buffered(batches: Iterable[pa.RecordBatch], read: RunReader) -> Iterator[np
 
 
 def _splitters(source: DataFrame, read: RunReader, layout: Runs, side: int) -> np.ndarray:
-    """Evenly spaced strings from a sample of all runs, which is sorted on the cluster. About ``MAX_BUCKETS`` at most."""
+    """Evenly spaced strings from a sample of all runs, sorted on the cluster. About ``MAX_BUCKETS`` at most."""
     runs_per_sample = RUNS_PER_SAMPLE
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

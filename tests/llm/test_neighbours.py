@@ -46,7 +46,7 @@ def test_quantizing(frame):
 
 
 def test_job_matches_its_sql(spark, small_dir):
-    sql = expected_sql(jobs.nearest_embeddings).read_text().replace("embeddings", f"'{small_dir}/embeddings.parquet'")
+    sql = expected_sql(jobs.nearest_embeddings).read_text()
     assert assert_matches_sql(jobs.nearest_embeddings(spark, small_dir), small_dir, sql) == 50
 
 

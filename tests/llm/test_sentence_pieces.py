@@ -12,7 +12,8 @@ from tallymill.llm.lattice import suffix_array
 from tests.support import assert_rows, rows_of
 
 ODD_TEXTS = [
-    *("", " ", "  two  spaces   ", " " * 37 + "x", "a\0b\tc\r\nd", "naïve Straße ﬁ 梦想家 🦜🦜 \U0010ffff", "<s>x</s><0x41>"),
+    *("", " ", "  two  spaces   ", " " * 37 + "x", "a\0b\tc\r\nd", "<s>x</s><0x41>"),
+    "naïve Straße ﬁ 梦想家 🦜🦜 \U0010ffff",
     *("a" * 3001, "=" * 77, "internationalization" * 400, "Быстрая лиса 1234567", "word " * 60_000),
 ]
 

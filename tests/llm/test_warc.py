@@ -63,7 +63,8 @@ def test_derivatives_are_linked_and_written(spark, tmp_path):
     first = record(page, about | {"WARC-Record-ID": "<urn:x:1>"} | digests)
     image = record(http(b"\x89PNG\r\nWARC/1.0\r\n", "Content-Type: image/png"), about | {"warc-record-id": "<urn:x:2>"})
     (archives := tmp_path / "in").mkdir()
-    (archives / "a.warc.gz").write_bytes(gzip.compress(record(b"GET /", {"WARC-Type": "request"})) + gzip.compress(first))
+    request = record(b"GET /", {"WARC-Type": "request"})
+    (archives / "a.warc.gz").write_bytes(gzip.compress(request) + gzip.compress(first))
     (archives / "b.warc").write_bytes(image)
 
     result = jobs.archive_derivatives(spark, str(archives), str(tmp_path / "out"))
@@ -93,8 +94,8 @@ def test_derivatives_are_linked_and_written(spark, tmp_path):
 
 def test_damage_is_reported_and_passed_over(spark, tmp_path):
     # Archives damaged on purpose.
-    good = record(b"good", {"WARC-Type": "resource"})
-    (tmp_path / "a.warc").write_bytes(b"junk\r\nmore\r\n" + good + b"WARC/1.0\r\nA: b\r\n\r\nlost\r\n" + good + good[:-6])
+    good, without_length = record(b"good", {"WARC-Type": "resource"}), b"WARC/1.0\r\nA: b\r\n\r\nlost\r\n"
+    (tmp_path / "a.warc").write_bytes(b"junk\r\nmore\r\n" + good + without_length + good + good[:-6])
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(good) + gzip.compress(good)[:20])
     (tmp_path / "c.warc").write_bytes(b"")
     rows = rows_of(warc.read_warc(spark, str(tmp_path)).orderBy("file", "record_no").select("block", "error"))
