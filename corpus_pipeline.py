@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that occurred earlier, update ``n_chars``, and drop the documents that have no word left."""
+    """Remove the lines and sentences that occurred earlier, update ``n_chars``, and drop emptied documents."""
     cleaned = line_dedup.drop_repeated_units(docs).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
