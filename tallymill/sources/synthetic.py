@@ -16,19 +16,14 @@ from tallymill.functions.text import numbered_label
 ROWS_PER_TASK = 4_000_000
 
 # The labels that the presets draw from.
-REGIONS = "North South East West".split()
-ACTIONS = "click view purchase scroll search".split()
-SALES_CATEGORIES = "Electronics Clothing Home Sports Food".split()
-SHOP_CATEGORIES = """Electronics Clothing Home Books Toys Sports Beauty Food Garden Automotive Health Office Pet Music
-    Games""".split()
-SHOP_COUNTRIES = """Spain France Germany Italy UK Portugal Netherlands Belgium Poland Sweden Norway Denmark Finland
-    Austria Switzerland Ireland Greece Czech Romania Hungary USA Canada Mexico Brazil Argentina Japan China Australia
-    India Korea""".split()
-CITY_CATEGORIES = "Electronica Ropa Hogar Deportes".split()
-CITIES = "Madrid Barcelona Valencia Sevilla Bilbao".split()
+REGIONS = ("North", "South", "East", "West")
+ACTIONS = ("open", "browse", "compare", "order", "leave")
+SALES_CATEGORIES = ("Electronics", "Clothing", "Home", "Sports", "Food")
+DEPARTMENTS = ("Bakery", "Hardware", "Pharmacy", "Stationery")
+CITIES = ("Accra", "Hanoi", "Lima", "Oslo", "Perth")
 STAR_COUNTRY_PERCENT = {"ES": 40, "FR": 20, "DE": 15, "IT": 15, "PT": 10}
-STAR_PRODUCTS = "laptop tablet phone monitor keyboard mouse headphones".split()
-CLIENT_TYPES = "premium standard".split()
+STAR_PRODUCTS = ("laptop", "tablet", "phone", "monitor", "keyboard", "mouse", "headphones")
+CLIENT_TYPES = ("premium", "standard")
 
 Preset = Callable[[Draws], list[Column]]
 
@@ -68,14 +63,14 @@ SALES_PRESETS: dict[str, Preset] = {
     "countries": lambda draw: [
         regular_times("2024-01-01", "id").alias("sold_at"),
         draw.integer("product_id", 1, 50_000),
-        draw.choice("category", SHOP_CATEGORIES),
+        numbered_label("aisle_", draw.integer("category", 1, 15)).alias("category"),
         draw.amount("price", 0.01, 999.99),
         draw.integer("quantity", 1, 100),
-        draw.choice("country", SHOP_COUNTRIES),
+        numbered_label("land_", draw.integer("country", 1, 30)).alias("country"),
     ],
     "cities": lambda draw: [
         regular_times("2020-01-01", "id").alias("sold_at"),
-        draw.choice("category", CITY_CATEGORIES),
+        draw.choice("category", DEPARTMENTS),
         numbered_label("prod_", draw.integer("product", 0, 999)).alias("product"),
         draw.amount("price", 1, 1000),
         draw.integer("quantity", 1, 49),
