@@ -48,7 +48,7 @@ def cms_join_size(spark: SparkSession, data_dir: str, width: int = 2000, depth:
     """Estimate how many rows a join of the log's items with the purchased products would give, without running it."""
     viewed = CountMinSketch.build(read_table(spark, data_dir, "user_log"), "item_id", width, depth)
     bought = CountMinSketch.build(read_table(spark, data_dir, "purchases"), "product_id", width, depth)
-    return viewed.join_size(bought).withColumn("estimate", F.expr("bigint(estimate)"))
+    return viewed.join_size(bought).withColumn("estimate", F.col("estimate").cast("decimal(38, 0)"))
 
 
 def hll_daily_users(spark: SparkSession, data_dir: str, precision: int = 8, output: str | None = None) -> DataFrame:
