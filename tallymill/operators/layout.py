@@ -43,6 +43,11 @@ def with_partition_no(df: DataFrame) -> DataFrame:
     return df.withColumn("partition_no", F.spark_partition_id())
 
 
+def with_file_no(stored: DataFrame) -> DataFrame:
+    """Record in ``partition_no`` which partition wrote each row of a stored table, as its file's name tells."""
+    return stored.withColumn("partition_no", F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int"))
+
+
 def partition_loads(placed: DataFrame, n_partitions: int, key: str | None = None) -> DataFrame:
     """``n_rows`` per ``partition_no``, empty partitions included.
 

@@ -11,7 +11,7 @@ from tallymill.functions.numeric import cents, classify, finite, rounded_quotien
 from tallymill.functions.temporal import strict_date
 from tallymill.functions.text import look_up, numbered_label
 from tallymill.operators.joins import lookup_join, union_all
-from tallymill.operators.layout import lay_out, partition_loads, salted_loads, with_partition_no
+from tallymill.operators.layout import lay_out, partition_loads, salted_loads, with_file_no, with_partition_no
 from tallymill.sources.parquet import store, write_parquet
 from tallymill.sources.tables import read_table
 from tallymill.sources.versions import job_folder
@@ -68,9 +68,11 @@ def sales_layout_report(
     sales = read_table(spark, data_dir, "ventas")
 
     def deliver(folder: str, layout: str) -> DataFrame:
-        placed = with_partition_no(lay_out(sales, n_partitions, LAYOUTS[layout]))
-        stored = store(placed.coalesce(n_files) if n_files else placed, f"{folder}/{layout}")
-        return partition_loads(stored, n_partitions, "pais").withColumn("layout", F.lit(layout))
+        arranged = lay_out(sales, n_partitions, LAYOUTS[layout])
+        stored = store(arranged.coalesce(n_files) if n_files else arranged, f"{folder}/{layout}")
+        # Merged files no longer tell the partitions apart, so the countries alone are laid out once more.
+        placed = with_partition_no(arranged) if n_files else with_file_no(stored)
+        return partition_loads(placed, n_partitions, "pais").withColumn("layout", F.lit(layout))
 
     with job_folder(spark, output, "sales-layouts") as folder:
         loads = union_all(run_together(spark, *[partial(deliver, folder, layout) for layout in LAYOUTS]))
