@@ -6,30 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import squared_distance
+from tallymill.operators.kernels.gram import TILE_POINTS, pairs_within_sets
 
-TARGET_PAIRS = 250_000
+TOLERANCE = 0.02
+STANDARD_ERRORS = 6
+
+FIRST_PAIRS = 250_000
 MIN_BUCKET_POINTS = 4
+GROWTH = 16
 BINS_PER_E_FOLD = 2000
 
 
-def median_bandwidth(points: DataFrame, dimension: int | None = None, seed: int = 42) -> DataFrame:
-    """One row: ``n_points``, and ``bandwidth``, the root of half the median squared distance between points.
+def _bandwidths(points: DataFrame, n_points: int, n_buckets: int, dimension: int | None, seed: int) -> list[float]:
+    """The low end, middle and high end of a confidence interval, from the pairs within random buckets.
+
+    Whether two points meet is independent of whether any other two do. So the share of p pairs that lies under the
+    true median has a standard error of at most ``0.5 / sqrt(p)``, and none if all points share one bucket.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "point_id"), n_buckets).alias("set_id")
+    dealt = points.select(bucket, "point_id", "vec", F.lit(n_points // n_buckets // TILE_POINTS + 1).alias("n_tiles"))
+    bins = F.rint(F.ln(squared_distance("left_vec", "right_vec", dimension)) * BINS_PER_E_FOLD)
+    histogram = pairs_within_sets(dealt).where("left_id != right_id").groupBy(bins.alias("bin")).count()
+    margin = min(STANDARD_ERRORS * 0.5 * math.sqrt((n_buckets - 1) / math.comb(n_points, 2)), 0.5)
+    squared = F.expr(f"coalesce(exp(bin / {BINS_PER_E_FOLD}), 0)")
+    (quantiles,) = histogram.agg(F.percentile(squared, [0.5 - margin, 0.5, 0.5 + margin], F.col("count"))).first()
+    return [math.sqrt(value / 2) for value in quantiles]
+
+
+def median_bandwidth(
+    points: DataFrame, dimension: int | None = None, seed: int = 42, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """One row: ``n_points``, and ``bandwidth``, the root of half the median squared distance over all pairs of points.
 
-    All points are dealt at random into small buckets and measured against their bucket mates. Any two points are
-    equally likely to meet, so the distances are a fair draw from all pairs, and their number is linear in the
-    points. A few hundred points share one bucket, which makes their median exact. The median is read from a
-    histogram with bins 0.05 % wide.
+    Points are measured against their mates in random buckets, and only the counts of a histogram with bins 0.05 %
+    wide leave the tasks. The buckets grow until the confidence interval lies within the relative ``tolerance``.
+    That takes all pairs only if the median falls right into a gap between clusters of distances.
     """
-    n_points = points.count()
-    bucket_points = max(MIN_BUCKET_POINTS, 2 * TARGET_PAIRS / max(n_points, 1))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "point_id"), max(math.ceil(n_points / bucket_points), 1))
-    buckets = points.groupBy(bucket).agg(F.collect_list("vec").alias("vecs"))
-    mates = buckets.selectExpr("vecs", "posexplode(vecs) AS (n_before, vec)").selectExpr(
-        "vec", "explode(slice(vecs, 1, n_before)) AS mate_vec"
-    )
-    bins = F.rint(F.ln(squared_distance("vec", "mate_vec", dimension)) * BINS_PER_E_FOLD)
-    histogram = mates.groupBy(bins.alias("bin")).count()
-    return histogram.selectExpr(
-        f"{n_points}L AS n_points",
-        f"sqrt(percentile(coalesce(exp(bin / {BINS_PER_E_FOLD}), 0), 0.5, count) / 2) AS bandwidth",
-    )
+    n_points, bandwidth = points.count(), None
+    n_buckets = max(min(n_points // MIN_BUCKET_POINTS, math.comb(n_points, 2) // FIRST_PAIRS), 1)
+    while n_points > 1:
+        low, bandwidth, high = _bandwidths(points, n_points, n_buckets, dimension, seed)
+        if n_buckets == 1 or high * (1 - tolerance) <= bandwidth <= low * (1 + tolerance):
+            break
+        n_buckets = max(n_buckets // GROWTH, 1)
+    figures = F.lit(n_points).cast("bigint").alias("n_points"), F.lit(bandwidth).cast("double").alias("bandwidth")
+    return points.sparkSession.range(1, numPartitions=1).select(*figures)

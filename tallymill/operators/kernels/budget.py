@@ -1,84 +1,55 @@
 """How many landmarks each data set needs for a Nyström approximation of a given accuracy."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.execution import ScratchTable, materialize
+from tallymill.operators.joins import lookup_join, union_all
 from tallymill.operators.kernels.arrays import kernel_strips, to_matrix
 from tallymill.operators.kernels.feature_maps import NystromMap
 from tallymill.operators.kernels.landmarks import stride_positions
-from tallymill.operators.kernels.sets import MAX_TASK_POINTS, PointSets, count_tiles, map_tile_pairs, pack_tiles
-from tallymill.operators.ordering import RowIndex
+from tallymill.operators.kernels.sets import MAX_TASK_POINTS, PointSets
+from tallymill.operators.kernels.tiled_nystrom import nystrom_errors
+from tallymill.operators.kernels.tiles import TILE, pack, with_tiles
 
 NEGLIGIBLE_ERROR = 1e-6
+TILE_POINTS = 2048
 
-# A large set tries all budgets up to this one in a single pass over its matrix, and later ones one by one.
-CHEAP_BUDGET = 64
+_RESULT = "set_id bigint, n_points bigint, rounds bigint, error double"
 
-_RESULT = "set_id bigint, n_points bigint, rounds bigint, n_landmarks bigint, final_error double"
 
-
-def _budgets(n_points: int) -> list[int]:
-    """2, 4, 8 and so on, ending with all points."""
-    return [min(2**power, n_points) for power in range(1, max((n_points - 1).bit_length(), 1) + 1)]
-
-
-def _squared_norms(left: np.ndarray, right: np.ndarray, maps: Sequence[NystromMap]) -> tuple[np.ndarray, float]:
-    """Over one block of the kernel matrix: each map's summed squared error, and the summed squared values."""
-    features = [(each.transform(left), each.transform(right).T.copy()) for each in maps]
-    errors, exact = np.zeros(len(maps)), 0.0
-    for rows, strip in kernel_strips(left, right, maps[0].bandwidth):
+def _error_in_task(vectors: np.ndarray, budget: int, bandwidth: float) -> float:
+    features = NystromMap.on(vectors[stride_positions(len(vectors), budget)], bandwidth).transform(vectors)
+    transposed, error, exact = features.T.copy(), 0.0, 0.0
+    for rows, strip in kernel_strips(vectors, vectors, bandwidth):
         exact += np.vdot(strip, strip)
-        for number, (of_left, of_right) in enumerate(features):
-            difference = of_left[rows] @ of_right
-            difference -= strip
-            errors[number] += np.vdot(difference, difference)
-    return errors, exact
-
-
-def _errors_in_task(vectors: np.ndarray, bandwidth: float) -> Iterator[float]:
-    for budget in _budgets(len(vectors)):
-        nystrom = NystromMap.on(vectors[stride_positions(len(vectors), budget)], bandwidth)
-        errors, exact = _squared_norms(vectors, vectors, [nystrom])
-        yield float(np.sqrt(errors[0] / exact))
-
-
-def _errors_of_tiles(tiles: DataFrame, maps: Sequence[NystromMap]) -> list[float]:
-    def measure(block: pa.Table) -> pa.Table:
-        sides = [to_matrix(cell.values) for cell in block["vec"]]
-        errors, exact = _squared_norms(sides[0], sides[-1], maps)
-        # A block off the diagonal stands for its mirror image too.
-        copies = len(sides)
-        return pa.table({"map_no": range(len(maps)), "error": errors * copies, "exact": [exact * copies] * len(maps)})
-
-    blocks = map_tile_pairs(tiles, measure, "map_no bigint, error double, exact double")
-    totals = blocks.groupBy("map_no").agg(F.expr("sqrt(sum(error) / sum(exact))"))
-    return [error for _, error in sorted(totals.collect())]
-
-
-def _errors_across_tasks(points: DataFrame, bandwidth: float) -> Iterator[float]:
-    points = points.select("point_id", "vec")
-    index = RowIndex(points, ["point_id"])
-    tiles = pack_tiles(points, count_tiles(points.sparkSession, index.n_rows))
-    budgets = _budgets(index.n_rows)
-    cheap = [budget for budget in budgets if budget <= CHEAP_BUDGET]
-    for together in [cheap, *([budget] for budget in budgets[len(cheap) :])]:
-        positions = [stride_positions(index.n_rows, budget) for budget in together]
-        vectors = {row.position: row.vec for row in index.rows_at(sorted(set().union(*positions))).collect()}
-        maps = [NystromMap.on(np.array([vectors[at] for at in each]), bandwidth) for each in positions]
-        yield from _errors_of_tiles(tiles, maps)
-
-
-def _first_sufficient(set_id: int, n_points: int, errors: Iterable[float], tolerance: float) -> dict:
-    """The result row of one set. ``errors`` is consumed only as far as needed."""
-    for number, (budget, error) in enumerate(zip(_budgets(n_points), errors), start=1):
-        if error < tolerance or budget == n_points:
-            break
-    error = 0.0 if error < NEGLIGIBLE_ERROR else error
-    return {"set_id": set_id, "n_points": n_points, "rounds": number, "n_landmarks": budget, "final_error": error}
+        strip -= features[rows] @ transposed
+        error += np.vdot(strip, strip)
+    return float(np.sqrt(error / exact))
+
+
+def _search_across_tasks(points: DataFrame, bandwidth: float, tolerance: float) -> DataFrame:
+    """All large sets try each budget together, and a set leaves once it has enough."""
+    tiled, found = with_tiles(points, TILE_POINTS), []
+    tiles = ScratchTable(pack(tiled, [*TILE, "n_tiles"], "vec"))
+    searching = materialize(points.where("position = 0").selectExpr("set_id", "set_size AS n_points"))
+    while largest := searching.agg(F.max("n_points")).first()[0]:
+        budget = 2 ** (len(found) + 1)
+        # Landmark i lies at position i * last div gaps. The first one at or after a point may be the point itself.
+        last, gaps = "greatest(set_size - 1, 1)", f"greatest(least({budget}, set_size) - 1, 1)"
+        numbered = tiled.selectExpr("*", f"(position * {gaps} + {last} - 1) div {last} AS number")
+        landmarks = numbered.where(f"number * {last} div {gaps} = position")
+        own = (lookup_join(rows, searching.select("set_id"), "set_id") for rows in (tiles.rows, landmarks))
+        tried = searching.join(nystrom_errors(*own, min(budget, largest), bandwidth), "set_id")
+        is_enough = (F.col("error") < tolerance) | (F.col("n_points") <= budget)
+        found.append(tried.where(is_enough).withColumn("rounds", F.lit(len(found) + 1)))
+        searching = materialize(tried.where(~is_enough).drop("error"))
+    tiles.release()
+    return union_all(found)
 
 
 def search_budgets(
@@ -86,20 +57,25 @@ def search_budgets(
 ) -> DataFrame:
     """Per set, double the evenly spaced landmarks until the error over the whole kernel matrix is under ``tolerance``.
 
-    The error is relative, in the Frobenius norm. A set of up to ``max_task_points`` is searched in one task; the
-    matrix of a larger one is measured block by block across the cluster.
+    The error is relative, in the Frobenius norm. A set of up to ``max_task_points`` is searched in one task. The
+    points and landmarks of larger ones stay in tiles across the cluster, however many they are.
     """
 
     def search_in_task(members: pa.Table) -> pa.Table:
-        errors = _errors_in_task(to_matrix(members.sort_by("point_id")["vec"]), bandwidth)
-        return pa.Table.from_pylist([_first_sufficient(members["set_id"][0].as_py(), len(members), errors, tolerance)])
-
-    def search_across_tasks(members: DataFrame, set_id: int, size: int) -> dict:
-        errors = _errors_across_tasks(members, bandwidth)
-        return _first_sufficient(set_id, size, errors, tolerance)
+        vectors = to_matrix(members.sort_by("point_id")["vec"])
+        errors = ((number, _error_in_task(vectors, 2**number, bandwidth)) for number in count(1))
+        number, error = next((n, error) for n, error in errors if error < tolerance or 2**n >= len(vectors))
+        figures = {"n_points": [len(vectors)], "rounds": [number], "error": [error]}
+        return pa.table({"set_id": members["set_id"][:1]} | figures)
 
     sets = PointSets(points.select("point_id", "set_id", "vec"), max_task_points)
     found = sets.map_small(search_in_task, _RESULT)
-    if large := sets.map_large(search_across_tasks):
-        found = found.unionByName(points.sparkSession.createDataFrame(pa.Table.from_pylist(large)))
-    return found.withColumns({name: F.col(name).cast("int") for name in ("rounds", "n_landmarks")})
+    if (large := sets.large()) is not None:
+        found = found.unionByName(_search_across_tasks(large, bandwidth, tolerance))
+    return found.selectExpr(
+        "set_id",
+        "n_points",
+        "int(rounds) AS rounds",
+        "int(least(pow(2, rounds), n_points)) AS n_landmarks",
+        f"if(error < {NEGLIGIBLE_ERROR}, 0, error) AS final_error",
+    )

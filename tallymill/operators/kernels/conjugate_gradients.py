@@ -1,162 +1,166 @@
-"""Solving ``(K + penalty I) alpha = y`` for a set whose kernel matrix fits on no single machine.
+"""Solving ``(K + penalty I) alpha = y`` for sets whose kernel matrices fit on no single machine.
 
-Preconditioned conjugate gradients over tiles of points. K is never stored: every step recomputes its blocks across
-the cluster. A Nyström approximation of K preconditions the system (Cutajar and others, 2016); it decides how many
-steps are needed but has no effect on the solution. The vectors stay in a table, and only sums whose size depends on
-the number of landmarks are collected.
+Preconditioned conjugate gradients, for all sets in the same steps. K is never stored: every step recomputes its
+blocks across the cluster. A Nyström approximation of K preconditions the system (Cutajar and others, 2016); it
+decides how many steps are needed but has no effect on the solution. The points are stored once, the vectors of a step
+replace those of the one before, and nothing is collected.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import materialize, parallelism, spread_by
-from tallymill.functions.hashing import unit_interval
-from tallymill.operators.kernels.arrays import kernel_products, to_matrix
+from tallymill.execution import ScratchTable, materialize
+from tallymill.operators.kernels.arrays import kernel_products
 from tallymill.operators.kernels.feature_maps import NystromMap
-from tallymill.operators.kernels.landmarks import landmark_matrix
-from tallymill.operators.kernels.pairs import approximate_kernels
-from tallymill.operators.kernels.ridge import sum_products
-from tallymill.operators.kernels.sets import count_tiles, map_tile_pairs, pack_tiles
-from tallymill.operators.ranking import top_k
+from tallymill.operators.kernels.tiles import TILE, Cells, map_groups, merged, pack, tile_pairs, to_each, with_tiles
+from tallymill.operators.ranking import top_k_per_group
 
 LANDMARKS = 2500
-RELATIVE_RESIDUAL = 1e-10
-MAX_STEPS = 2000
-
-_VECTORS = ("alpha", "residual", "direction", "product")
-_STATE = "tile int, n_tiles int, vec array<array<double>>, " + ", ".join(f"{name} array<double>" for name in _VECTORS)
-
-
-class _Sums:
-    """Sums over all points, from which the residual after a step of any length can be described."""
-
-    def __init__(self, totals: np.ndarray):
-        self.slope, self.curvature = totals[:2]
-        self._dots = totals[2:6].reshape(2, 2)
-        self._at_landmarks = totals[6:].reshape(-1, 2)
-
-    def squared_residual(self, length: float) -> float:
-        """The squared norm of ``residual - length * product``, but never less than rounding could hide."""
-        return max(self._dots @ (1.0, -length) @ (1.0, -length), 1e-13 * self._dots[0, 0])
-
-    def residual_at_landmarks(self, length: float) -> np.ndarray:
-        """That vector's kernel-weighted sum at each landmark."""
-        return self._at_landmarks @ (1.0, -length)
-
-
-@dataclass(frozen=True, eq=False)
-class _Step:
-    """One step as the tasks see it. ``product`` stands for ``(K + penalty I) direction`` throughout."""
-
-    landmarks: np.ndarray
-    bandwidth: float
-    penalty: float
-    length: float
-    momentum: float
-    correction: np.ndarray
-
-    def advance(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Move every tile along the last direction and give it its part of the next one."""
-        for tile in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-            alpha, residual, direction, product = (tile[name][0].values.to_numpy() for name in _VECTORS)
-            alpha, residual = alpha + self.length * direction, residual - self.length * product
-            points = to_matrix(tile["vec"][0].values)
-            explained, _ = kernel_products(points, self.landmarks, self.bandwidth, right_weights=self.correction)
-            moved = (alpha, residual, residual - explained + self.momentum * direction, product)
-            yield pa.record_batch([*tile.columns[:3], *(pa.array([vector]) for vector in moved)], tile.column_names)
-
-    def multiply(self, tiles: pa.Table) -> pa.Table:
-        """One block's contributions to ``product``. A diagonal block also carries its tile's state onward."""
-        points = [to_matrix(cell.values) for cell in tiles["vec"]]
-        directions = [cell.values.to_numpy() for cell in tiles["direction"]]
-        products = kernel_products(points[0], points[-1], self.bandwidth, directions[0], directions[-1])
-        state = tiles.select(["tile", "n_tiles", "vec", *_VECTORS[:-1]])
-        if len(tiles) == 1:
-            return state.append_column("product", pa.array([products[0] + self.penalty * directions[0]]))
-        blanks = [pa.nulls(2, column.type) for column in state.columns[1:]]
-        return pa.table([state["tile"], *blanks, pa.array(products)], [*state.column_names, "product"])
-
-    def gather(self, parts: pa.Table) -> pa.Table:
-        """Add up one tile's contributions and work out its share of the sums that steer the next step."""
-        product = to_matrix(parts["product"]).sum(axis=0)
-        tile = parts.drop_null().drop_columns("product")
-        residual, direction = (tile[name][0].values.to_numpy() for name in ("residual", "direction"))
-        points, both = to_matrix(tile["vec"][0].values), np.column_stack([residual, product])
-        _, at_landmarks = kernel_products(points, self.landmarks, self.bandwidth, left_weights=both)
-        sums = np.concatenate([direction @ both, (both.T @ both).ravel(), at_landmarks.ravel()])
-        return tile.append_column("product", pa.array([product])).append_column("sums", pa.array([sums]))
-
-    def run(self, state: DataFrame) -> tuple[DataFrame, _Sums]:
-        """The state after this step, written to shared storage, and its sums over all tiles."""
-        # Spark would count the ``self`` of a bound method as a parameter and pass the group's key as well.
-        multiply, gather = (lambda tiles: self.multiply(tiles)), (lambda parts: self.gather(parts))
-        parts = map_tile_pairs(state.mapInArrow(self.advance, _STATE), multiply, _STATE)
-        by_tile = parts.repartitionById(parallelism(state.sparkSession), "tile").groupBy("tile")
-        state = materialize(by_tile.applyInArrow(gather, f"{_STATE}, sums array<double>"))
-        sums = state.select(F.posexplode("sums")).groupBy("pos").sum("col").collect()
-        return state.drop("sums"), _Sums(np.array([total for _, total in sorted(sums)]))
-
-
-def _preconditioning_map(train: DataFrame, n_landmarks: int, bandwidth: float) -> NystromMap:
-    """Landmarks drawn mostly where a rough first map explains the points worst, which saves a third of the steps."""
-    rough = NystromMap.on(landmark_matrix(train, n_landmarks // 6 + 1, "random"), bandwidth)
-    explained = approximate_kernels(train.sparkSession, [rough], "vec", "vec")[0]
-    weight = F.pow(F.greatest(1 - explained, F.lit(1e-12)), 2)
-    waiting_time = -F.log(unit_interval(F.xxhash64("point_id"))) / weight
-    drawn = top_k(train.select("vec", waiting_time.alias("time")), ["time"], n_landmarks)
-    return NystromMap.on(to_matrix(drawn.toArrow()["vec"]), bandwidth)
-
-
-def solve_dual(
-    train: DataFrame, n_train: int, bandwidth: float, penalty: float, n_landmarks: int = LANDMARKS
-) -> DataFrame:
-    """Tiles of the training points, as rows of ``tile``, ``n_tiles``, ``vec`` and their dual coefficients ``alpha``."""
-    nystrom = _preconditioning_map(train, n_landmarks, bandwidth)
-    products, _ = sum_products(train, nystrom, F.lit(True))
-    inverse = np.linalg.inv(products.penalized(penalty))
-    tiles = pack_tiles(train.select("point_id", "vec", "y"), count_tiles(train.sparkSession, n_train))
-    state = tiles.withColumn("zeros", F.expr("array_repeat(0D, size(y))")).selectExpr(
-        "tile", "n_tiles", "vec", "zeros AS alpha", "y AS residual", "zeros AS direction", "zeros AS product"
-    )
-    correction = nystrom.whitening @ (inverse @ products.features_by_label)
-    step = _Step(nystrom.landmarks, bandwidth, penalty, length=0.0, momentum=0.0, correction=correction)
-    for _ in range(MAX_STEPS):
-        state, sums = step.run(state)
-        length = sums.slope / sums.curvature if sums.curvature else 0.0
-        if sums.squared_residual(length) <= RELATIVE_RESIDUAL**2 * products.squared_labels:
-            moved = F.zip_with("alpha", "direction", lambda alpha, direction: alpha + direction * float(length))
-            return state.select("tile", "n_tiles", "vec", moved.alias("alpha"))
-        projected = nystrom.whitening @ sums.residual_at_landmarks(length)
-        fitted = inverse @ projected
-        momentum = max(sums.squared_residual(length) - projected @ fitted, 0.0) / sums.slope
-        step = replace(step, length=length, momentum=momentum, correction=nystrom.whitening @ fitted)
-    raise ArithmeticError(f"no convergence in {MAX_STEPS} steps; raise the penalty or the number of landmarks")
-
-
-def predict_dual(points: DataFrame, n_points: int, fitted: DataFrame, bandwidth: float) -> DataFrame:
-    """``point_id`` and ``prediction`` from the tiles of :func:`solve_dual`, one kernel block at a time."""
-    n_targets, n_sources = count_tiles(points.sparkSession, n_points), fitted.select("n_tiles").first()[0]
-    targets = pack_tiles(points.select("point_id", "vec"), n_targets).selectExpr(
-        "tile", "point_id", "vec", f"explode(sequence(0, {n_sources - 1})) AS source"
-    )
-    sources = fitted.selectExpr(
-        "tile AS source", "vec AS source_vec", "alpha", f"explode(sequence(0, {n_targets - 1})) AS tile"
-    )
-
-    def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, vec, source_vec, alpha in zip(*batch.columns):
-                sides = to_matrix(vec.values), to_matrix(source_vec.values)
-                part, _ = kernel_products(*sides, bandwidth, right_weights=alpha.values.to_numpy())
-                yield pa.record_batch({"point_id": ids.values, "part": part})
-
-    blocks = spread_by(targets, "tile", "source").join(sources.hint("merge"), ["tile", "source"])
-    parts = blocks.select("point_id", "vec", "source_vec", "alpha").mapInArrow(
-        contributions, "point_id bigint, part double"
-    )
-    return parts.groupBy("point_id").agg(F.sum("part").alias("prediction"))
+CANDIDATES_PER_LANDMARK = 8
+FEATURE_ROWS = 2000
+
+# No prediction is further than this from that of the exact solution, rounding aside.
+TOLERANCE = 1e-9
+
+_STATE = "set_id bigint, tile int, vectors binary, sums binary"
+
+
+def _landmarks(tiled: DataFrame, n_landmarks: int, bandwidth: float) -> DataFrame:
+    """Per set, landmarks drawn mostly where a rough first map explains the points worst, which saves many steps."""
+
+    def draw(rows: Iterator[Cells]) -> Iterator[Cells]:
+        sample, random = merged(rows), np.random.default_rng(0)
+        points = random.permutation(sample["vec"])
+        explained = np.square(NystromMap.on(points[: n_landmarks // 6 + 1], bandwidth).transform(points)).sum(axis=1)
+        waiting_time = random.exponential(size=len(points)) / np.maximum(1 - explained, 1e-12) ** 2
+        nystrom = NystromMap.on(points[waiting_time.argsort()[:n_landmarks]], bandwidth)
+        yield sample | {"landmarks": nystrom.landmarks, "whitening": nystrom.whitening}
+
+    drawn = top_k_per_group(tiled, ["set_id"], [F.xxhash64("point_id")], CANDIDATES_PER_LANDMARK * n_landmarks)
+    schema = "set_id bigint, n_tiles int, landmarks binary, whitening binary"
+    return map_groups([pack(drawn, ["set_id", "n_tiles"], "vec")], ["set_id"], draw, schema)
+
+
+def _factors(tiles: DataFrame, whitenings: DataFrame, bandwidth: float, penalty: float) -> DataFrame:
+    """Per set, the ``factor`` G of its preconditioner ``I - C Gᵀ G Cᵀ``, C being the kernel with the landmarks."""
+
+    def moments(rows: Iterator[Cells]) -> Iterator[Cells]:
+        if "vec" in (tile := merged(rows)):
+            nystrom = NystromMap(tile["landmarks"], tile["whitening"], bandwidth)
+            slabs = map(nystrom.transform, np.array_split(tile["vec"], len(tile["vec"]) // FEATURE_ROWS + 1))
+            yield {"moments": sum(features.T @ features for features in slabs)}
+
+    def factor(rows: Iterator[Cells]) -> Iterator[Cells]:
+        whole = merged(rows)
+        values, vectors = np.linalg.eigh(whole["moments"])
+        yield whole | {"factor": (vectors / np.sqrt(values.clip(min=0) + penalty)).T @ whole["whitening"]}
+
+    parts = map_groups([tiles, to_each(whitenings)], TILE, moments, "set_id bigint, moments binary")
+    return map_groups([parts, whitenings], ["set_id"], factor, "set_id bigint, n_tiles int, factor binary")
+
+
+def _measured(tables: list[DataFrame], bandwidth: float) -> DataFrame:
+    """Per tile: its ``vectors`` alpha, residual, direction and product, and its share of the ``sums`` of a step.
+
+    The product is ``(K + penalty I) direction``. A tile without vectors starts with its labels as the residual.
+    """
+
+    def measure(rows: Iterator[Cells]) -> Iterator[Cells]:
+        if "vec" in (tile := merged(rows)) and ("y" in tile or "product" in tile):
+            vectors = np.outer([0, 1, 0, 0], tile["y"]) if "y" in tile else np.vstack([tile["moved"], tile["product"]])
+            both = vectors[[1, 3]].T
+            _, at_landmarks = kernel_products(tile["vec"], tile["landmarks"], bandwidth, left_weights=both)
+            yield {"vectors": vectors, "sums": np.vstack([vectors[2] @ both, both.T @ both, at_landmarks])}
+
+    return map_groups(tables, TILE, measure, _STATE)
+
+
+def _advanced(state: DataFrame, tiles: DataFrame, factors: DataFrame, bandwidth: float, penalty: float) -> DataFrame:
+    """Per tile: alpha and residual ``moved`` along the direction, with the next one, and whether it is ``done``."""
+
+    def steer(rows: Iterator[Cells]) -> Iterator[Cells]:
+        if "sums" not in (whole := merged(rows)):
+            return
+        if not np.isfinite(sums := whole["sums"]).all():
+            raise ArithmeticError(f"the labels of set {whole['set_id']} are too large to be squared")
+        (slope, curvature), dots, at_landmarks = sums[0], sums[1:3], sums[3:]
+        length = slope / curvature if curvature else 0.0
+        # The squared norm of the next residual, but never less than rounding could hide.
+        squared = max(dots @ (1, -length) @ (1, -length), 1e-13 * dots[0, 0])
+        projected = whole["factor"] @ (at_landmarks @ (1, -length))
+        momentum = max(squared - projected @ projected, 0.0) / slope if slope else 0.0
+        # A residual r moves no prediction by more than |r| / (2 sqrt(penalty)).
+        done = bool(squared <= 4 * penalty * TOLERANCE**2)
+        yield whole | {"length": length, "momentum": momentum, "done": done, "weights": projected @ whole["factor"]}
+
+    def advance(rows: Iterator[Cells]) -> Iterator[Cells]:
+        if "vectors" in (tile := merged(rows)):
+            alpha, residual, direction, product = tile["vectors"]
+            alpha, residual = alpha + tile["length"] * direction, residual - tile["length"] * product
+            explained, _ = kernel_products(tile["vec"], tile["landmarks"], bandwidth, right_weights=tile["weights"])
+            yield tile | {"moved": np.array([alpha, residual, residual - explained + tile["momentum"] * direction])}
+
+    schema = "set_id bigint, n_tiles int, length double, momentum double, done boolean, weights binary"
+    steps = map_groups([state.select("set_id", "sums"), factors], ["set_id"], steer, schema)
+    tables = [tiles, state.drop("sums"), to_each(steps)]
+    return map_groups(tables, TILE, advance, "set_id bigint, tile int, done boolean, moved binary")
+
+
+def _products(tiles: DataFrame, bandwidth: float, penalty: float) -> DataFrame:
+    """Each block's contributions to the ``product`` of its two tiles."""
+
+    def multiply(rows: Iterator[Cells]) -> Iterator[Cells]:
+        if "left_vec" in (block := merged(rows)) and "right_vec" in block:
+            directions = block["left_moved"][2], block["right_moved"][2]
+            at_left, at_right = kernel_products(block["left_vec"], block["right_vec"], bandwidth, *directions)
+            is_diagonal = block["left"] == block["right"]
+            yield {"tile": block["left"], "product": at_left}
+            yield {"tile": block["right"], "product": penalty * directions[1] if is_diagonal else at_right}
+
+    schema = "set_id bigint, tile int, product binary"
+    return map_groups(tile_pairs(tiles, "vec", "moved"), ["set_id", "left", "right"], multiply, schema)
+
+
+def solve_dual(train: DataFrame, bandwidth: float, penalty: float, n_landmarks: int = LANDMARKS) -> DataFrame:
+    """Tiles of the training points with their solution, for :func:`predict_dual`.
+
+    ``train`` has ``set_id``, ``point_id``, ``vec``, ``y``, and a ``set_size`` by which the tiles are counted.
+    """
+    tiled = with_tiles(train)
+    maps = ScratchTable(_landmarks(tiled, n_landmarks, bandwidth))
+    packed = pack(tiled, [*TILE, "n_tiles"], "vec", "y")
+    tiles = ScratchTable(packed.join(to_each(maps.rows).select(*TILE, "landmarks").hint("merge"), TILE))
+    points = tiles.rows.drop("y")
+    factors = ScratchTable(_factors(points, maps.rows.drop("landmarks"), bandwidth, penalty))
+    state, moved = ScratchTable(_measured([tiles.rows], bandwidth)), None
+    while True:
+        rows, superseded = _advanced(state.rows, points, factors.rows, bandwidth, penalty), [state, moved or maps]
+        moved = ScratchTable(rows.union(moved.rows.where("done")) if moved else rows)
+        for table in superseded:
+            table.release()
+        if (active := moved.rows.where("NOT done")).isEmpty():
+            break
+        products = _products(points.drop("landmarks").join(active, TILE), bandwidth, penalty)
+        state = ScratchTable(_measured([points, active, products], bandwidth))
+    solved = materialize(points.drop("landmarks").join(moved.rows.drop("done"), TILE))
+    for table in (tiles, factors, moved):
+        table.release()
+    return solved
+
+
+def predict_dual(points: DataFrame, solved: DataFrame, bandwidth: float) -> DataFrame:
+    """``point_id`` and ``prediction`` of points, which have the ``set_size`` that their set was solved with."""
+
+    def contribute(rows: Iterator[Cells]) -> Iterator[Cells]:
+        if "vec" in (block := merged(rows)) and "moved" in block:
+            part, _ = kernel_products(block["vec"], block["source_vec"], bandwidth, right_weights=block["moved"][0])
+            yield {"point_id": block["point_id"].tolist(), "part": part.tolist()}
+
+    targets = to_each(pack(with_tiles(points), [*TILE, "n_tiles"], "point_id", "vec"), "source")
+    sources = to_each(solved.withColumnsRenamed({"tile": "source", "vec": "source_vec"}))
+    parts = map_groups([targets, sources], [*TILE, "source"], contribute, "point_id array<bigint>, part array<double>")
+    single = parts.select(F.inline(F.arrays_zip("point_id", "part")))
+    return single.groupBy("point_id").agg(F.sum("part").alias("prediction"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.execution import materialize
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.kernels.arrays import kernel_block, to_matrix
-from tallymill.operators.kernels.conjugate_gradients import predict_dual, solve_dual
+from tallymill.operators.kernels.conjugate_gradients import LANDMARKS, predict_dual, solve_dual
 from tallymill.operators.kernels.landmarks import TRAIN_SHARE, holdout_split
 from tallymill.operators.kernels.sets import MAX_TASK_POINTS, PointSets
 
@@ -16,12 +16,17 @@ _SCORED = "point_id bigint, set_id bigint, y double, prediction double, set_mse
 
 
 def holdout_per_set(
-    labelled: DataFrame, bandwidth: float, penalty: float, max_task_points: int = MAX_TASK_POINTS
+    labelled: DataFrame,
+    bandwidth: float,
+    penalty: float,
+    max_task_points: int = MAX_TASK_POINTS,
+    n_landmarks: int = LANDMARKS,
 ) -> DataFrame:
     """Train on the first four fifths of each set by ``point_id``; return the rest with ``prediction`` and ``set_mse``.
 
-    A set of up to ``max_task_points`` is solved directly in one task. A larger one is solved to the same
-    accuracy by the whole cluster. Sets without a training point give no rows.
+    A set of up to ``max_task_points`` is solved directly in one task. All larger ones are solved together by the
+    whole cluster, to within 1e-9 of the same predictions; ``n_landmarks`` only decides how quickly. Sets without a
+    training point give no rows.
     """
     if bandwidth <= 0 or penalty <= 0:
         raise ValueError("bandwidth and penalty must be positive")
@@ -41,15 +46,14 @@ def holdout_per_set(
             errors = np.full(len(test), np.mean((test_y - predictions) ** 2))
         return test.append_column("prediction", pa.array(predictions)).append_column("set_mse", pa.array(errors))
 
-    def score_across_tasks(points: DataFrame, _set_id: int, size: int) -> DataFrame:
-        is_train, _ = holdout_split(points)
-        n_train = int(size * TRAIN_SHARE)
-        fitted = solve_dual(points.where(is_train), n_train, bandwidth, penalty)
-        test = points.where(~is_train)
-        predictions = predict_dual(test, size - n_train, fitted, bandwidth)
-        scored = materialize(test.drop("vec").join(predictions, "point_id"))
-        return scored.withColumn("set_mse", scored.agg(F.expr("avg(pow(y - prediction, 2))")).scalar())
+    def score_across_tasks(points: DataFrame) -> DataFrame:
+        is_train = F.expr(f"position < set_size * {TRAIN_SHARE.numerator} div {TRAIN_SHARE.denominator}")
+        solved, test = solve_dual(points.where(is_train), bandwidth, penalty, n_landmarks), points.where(~is_train)
+        predictions = predict_dual(test, solved, bandwidth)
+        scored = materialize(test.select("point_id", "set_id", "y").join(predictions, "point_id"))
+        errors = materialize(scored.groupBy("set_id").agg(F.expr("avg(pow(y - prediction, 2)) AS set_mse")))
+        return lookup_join(scored, errors, "set_id")
 
     sets = PointSets(labelled.select("point_id", "set_id", "vec", "y"), max_task_points)
-    small = sets.map_small(score_in_task, _SCORED)
-    return union_all([small, *sets.map_large(score_across_tasks)])
+    small, large = sets.map_small(score_in_task, _SCORED), sets.large()
+    return small if large is None else small.unionByName(score_across_tasks(large))

@@ -7,7 +7,6 @@ every task and mapping a table needs no shuffle.
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, fields
-from functools import cached_property
 from typing import Any, Self
 
 import numpy as np
@@ -20,6 +19,9 @@ from tallymill.sources import files
 
 EIGENVALUE_FLOOR = 1e-10
 
+# Keeps angles finite, since the cosine of infinity is NaN.
+MAX_COORDINATE = 1e290
+
 
 class FeatureMap(ABC):
     """The fixed parameters of a map from vectors to features."""
@@ -33,9 +35,9 @@ class FeatureMap(ABC):
     def transform(self, vectors: np.ndarray) -> np.ndarray:
         """One row of features per row of ``vectors``."""
 
-    @abstractmethod
     def paired_kernel(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The dot product of the features of each row of ``left`` with those of the same row of ``right``."""
+        return np.einsum("ij,ij->i", self.transform(left), self.transform(right))
 
     def features(self, vector: str = "vec") -> Column:
         """The features of a vector column."""
@@ -94,18 +96,10 @@ class FourierMap(FeatureMap):
     def width(self) -> int:
         return len(self.phases)
 
-    def _angles(self, vectors: np.ndarray) -> np.ndarray:
-        angles = vectors @ self.frequencies.T
-        angles += self.phases
-        return angles
-
     def transform(self, vectors: np.ndarray) -> np.ndarray:
-        return np.cos(self._angles(vectors)) * math.sqrt(2 / self.width)
-
-    def paired_kernel(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        # Single-precision cosines are many times faster, and their rounding is far below the sampling error.
-        left, right = (np.cos(self._angles(side), dtype=np.float32) for side in (left, right))
-        return np.einsum("ij,ij->i", left, right).astype(np.float64) * (2 / self.width)
+        angles = vectors.clip(-MAX_COORDINATE, MAX_COORDINATE) @ self.frequencies.T
+        angles += self.phases
+        return np.cos(angles, out=angles) * math.sqrt(2 / self.width)
 
 
 @dataclass(frozen=True, eq=False)
@@ -133,13 +127,5 @@ class NystromMap(FeatureMap):
             return np.empty((len(vectors), 0))
         return kernel_block(vectors, self.landmarks, self.bandwidth) @ self.whitening
 
-    @cached_property
-    def _inverse(self) -> np.ndarray:
-        return self.whitening @ self.whitening
-
-    def paired_kernel(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        left, right = (kernel_block(side, self.landmarks, self.bandwidth) for side in (left, right))
-        return np.einsum("ij,ij->i", left @ self._inverse, right)
-
 
 FOURIER_METHODS = {"rff": FourierMap.independent, "orf": FourierMap.orthogonal}

@@ -1,63 +1,79 @@
-"""Exact kernel matrices as long tables."""
+"""Exact kernel matrices as long tables.
 
-from pyspark.sql import DataFrame
+A matrix is cut into blocks, each of which is a join key of its own, so no task's work depends on its size.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import spread_by
+from tallymill.execution import parallelism, spread_by
 from tallymill.functions.vectors import gaussian, squared_distance
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.kernels.sets import PointSets
 
 TILE_POINTS = 512
 
+_BLOCK = ["set_id", "left_tile", "right_tile"]
+
+
+def _in_blocks(points: DataFrame, own: str, other: str, first: str, last: str) -> DataFrame:
+    """One side of the blocks: each point, in one of its ``n_tiles``, once for every tile of the other side."""
+    copies = points.withColumn("tile", F.expr("pmod(hash(point_id), n_tiles)")).selectExpr(
+        "set_id",
+        f"point_id AS {own}_id",
+        f"vec AS {own}_vec",
+        f"tile AS {own}_tile",
+        f"explode(sequence({first}, {last})) AS {other}_tile",
+    )
+    # Spark's size estimate does not see the copies, so it must not be left to choose a broadcast.
+    return spread_by(copies, *_BLOCK).hint("merge")
+
+
+def pairs_within_sets(points: DataFrame) -> DataFrame:
+    """Ids and vectors of every two points of a set, once, and of every point with itself. Needs ``n_tiles``."""
+    rows = _in_blocks(points, "left", "right", "tile", "n_tiles - 1")
+    pairs = rows.join(_in_blocks(points, "right", "left", "0", "tile"), _BLOCK)
+    return pairs.where("left_tile < right_tile OR left_id <= right_id")
+
 
 def kernel_matrix(
-    points: DataFrame,
-    bandwidth: float,
-    others: DataFrame | None = None,
-    dimension: int | None = None,
-    tile_points: int = TILE_POINTS,
+    points: DataFrame, bandwidth: float, dimension: int | None = None, tile_points: int = TILE_POINTS
 ) -> DataFrame:
-    """``set_id``, ``left_id``, ``right_id`` and ``kernel_value`` for the points of each set.
+    """``set_id``, ``left_id``, ``right_id`` and ``kernel_value`` within each set, for ``left_id <= right_id``.
 
-    With ``others``, every point meets each of the other table's points in its set. Without, the matrix is
-    symmetric and only ``left_id <= right_id`` is listed. The result is quadratic by definition, so prefer a
-    feature map wherever an approximation will do. A large set's matrix is cut into square blocks, each of which
-    is a join key of its own, so no task's work depends on the size of a set.
+    The result is quadratic by definition, so prefer a feature map wherever an approximation will do.
     """
-    columns = ["set_id", "point_id", "vec"]
-    left = points.select(*columns)
-    right = left if others is None else others.select(*columns)
-    sets = PointSets(left if others is None else left.union(right), tile_points)
-    block = ["set_id", "left_tile", "right_tile"]
-
-    def in_blocks(side: DataFrame, own: str, other: str, first: str, last: str) -> DataFrame:
-        tiled = (
-            sets.with_large_size(side)
-            .withColumn("n_tiles", F.expr(f"int(coalesce(ceil(set_size / {tile_points}), 1))"))
-            .withColumn("tile", F.expr("pmod(hash(point_id), n_tiles)"))
-        )
-        copies = tiled.selectExpr(
-            "set_id",
-            f"point_id AS {own}_id",
-            f"vec AS {own}_vec",
-            f"tile AS {own}_tile",
-            f"explode(sequence({first}, {last})) AS {other}_tile",
-        )
-        # Spark's size estimate does not see the copies, so it must not be left to choose a broadcast.
-        return spread_by(copies, *block).hint("merge")
-
-    is_symmetric = others is None
-    rows = in_blocks(left, "left", "right", "tile" if is_symmetric else "0", "n_tiles - 1")
-    pairs = rows.join(in_blocks(right, "right", "left", "0", "tile" if is_symmetric else "n_tiles - 1"), block)
-    if is_symmetric:
-        pairs = pairs.where("left_tile < right_tile OR left_id <= right_id").withColumns(
-            {"left_id": F.least("left_id", "right_id"), "right_id": F.greatest("left_id", "right_id")}
-        )
+    points = points.select("set_id", "point_id", "vec")
+    sized = PointSets(points, tile_points).with_large_size(points)
+    pairs = pairs_within_sets(sized.withColumn("n_tiles", F.expr(f"int(coalesce(ceil(set_size / {tile_points}), 1))")))
+    value = gaussian(squared_distance("left_vec", "right_vec", dimension), bandwidth).alias("kernel_value")
+    ids = F.least("left_id", "right_id").alias("left_id"), F.greatest("left_id", "right_id").alias("right_id")
+    return pairs.select("set_id", *ids, value)
+
+
+def cross_kernel(
+    left: DataFrame, right: DataFrame, bandwidth: float, dimension: int | None = None, tile_points: int = TILE_POINTS
+) -> DataFrame:
+    """``left_id``, ``right_id`` and ``kernel_value`` for every point of one table with every point of another.
+
+    Each table is tiled by its own size, so against a few landmarks no point is copied.
+    """
+    n_left, n_right = (side.count() // tile_points + 1 for side in (left, right))
+    n_left = max(n_left, parallelism(left.sparkSession) // n_right)
+
+    def side(points: DataFrame, own: str, other: str, n_own: int, n_other: int) -> DataFrame:
+        tiled = points.selectExpr("0 AS set_id", "point_id", "vec", f"{n_own} AS n_tiles")
+        return _in_blocks(tiled, own, other, "0", str(n_other - 1))
+
+    pairs = side(left, "left", "right", n_left, n_right).join(side(right, "right", "left", n_right, n_left), _BLOCK)
     value = gaussian(squared_distance("left_vec", "right_vec", dimension), bandwidth)
-    return pairs.select("set_id", "left_id", "right_id", value.alias("kernel_value"))
+    return pairs.select("left_id", "right_id", value.alias("kernel_value"))
+
 
+def predict_from_matrix(matrix: DataFrame, coefficients: DataFrame, *others: Column) -> DataFrame:
+    """``prediction`` per ``left_id``: its kernel values times the ``alpha`` of each training ``point_id``, summed.
 
-def predict_from_matrix(matrix: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """``prediction`` per ``left_id``: its kernel values times the ``alpha`` of each training ``point_id``, summed."""
-    weighted = matrix.join(coefficients.selectExpr("point_id AS right_id", "alpha"), "right_id")
-    return weighted.groupBy("left_id").agg(F.expr("sum(kernel_value * alpha) AS prediction"))
+    ``others`` are further aggregates over a point's row of the matrix.
+    """
+    weighted = lookup_join(matrix, coefficients.selectExpr("point_id AS right_id", "alpha"), "right_id")
+    return weighted.groupBy("left_id").agg(*others, F.expr("sum(kernel_value * alpha) AS prediction"))

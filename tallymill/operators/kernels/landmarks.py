@@ -1,5 +1,6 @@
 """Choosing a few points to stand for all of them, and splitting points by position."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -20,18 +21,20 @@ def stride_positions(n_points: int, n_landmarks: int) -> list[int]:
     return [i * (n_points - 1) // max(count - 1, 1) for i in range(count)]
 
 
-def select_landmarks(points: DataFrame, n_landmarks: int, strategy: str = "stride", seed: int = 42) -> DataFrame:
-    """``landmark_no``, ``point_id`` and ``vec`` of distinct points, evenly spaced by id or drawn uniformly."""
+def select_landmarks(
+    points: DataFrame, n_landmarks: int, strategy: str = "stride", seed: int = 42, carry: Sequence[str] = ()
+) -> DataFrame:
+    """``landmark_no``, ``point_id``, ``vec`` and ``carry`` of distinct points, evenly spaced by id or drawn."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose from {STRATEGIES}")
-    points = points.select("point_id", "vec")
+    points = points.select("point_id", "vec", *carry)
     if strategy == "random":
         drawn = top_k(points, random_order("point_id", seed), n_landmarks)
-        return drawn.selectExpr("place - 1 AS landmark_no", "point_id", "vec")
+        return drawn.selectExpr("place - 1 AS landmark_no", *points.columns)
     index = RowIndex(points, ["point_id"])
     positions = stride_positions(index.n_rows, n_landmarks)
     number = f"int(array_position(cast(array({', '.join(map(str, positions))}) AS array<bigint>), position) - 1)"
-    return index.rows_at(positions).selectExpr(f"{number} AS landmark_no", "point_id", "vec")
+    return index.rows_at(positions).selectExpr(f"{number} AS landmark_no", *points.columns)
 
 
 def landmark_matrix(points: DataFrame, n_landmarks: int, strategy: str = "stride", seed: int = 42) -> np.ndarray:

@@ -1,16 +1,15 @@
 """Telling the data sets that fit in one task from those that must be cut into tiles."""
 
-import math
 import warnings
 from collections.abc import Callable
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import TASK_WAVES, materialize, parallelism, run_together, spread_by
+from tallymill.execution import materialize, spread_by
 from tallymill.operators.joins import salted_join
+from tallymill.operators.ordering import with_position
 
 # Exact work on a set grows with the square of its size; above this many points a job says so.
 WARN_POINTS = 5000
@@ -18,9 +17,6 @@ WARN_POINTS = 5000
 # One task takes a whole set up to this size, whose kernel matrix is under 400 MB.
 MAX_TASK_POINTS = 7000
 
-MIN_TILES = 3
-MIN_TILE_POINTS = 1000
-MAX_TILE_POINTS = 20_000
 MAX_BROADCAST_SETS = 100_000
 
 
@@ -54,35 +50,9 @@ class PointSets:
         small = self.with_large_size(self._points).where("set_size IS NULL").drop("set_size")
         return spread_by(small, "set_id").groupBy("set_id").applyInArrow(function, schema)
 
-    def map_large[Result](self, job: Callable[[DataFrame, int, int], Result]) -> list[Result]:
-        """Run ``job(points, set_id, size)``, itself a series of Spark jobs, for every large set."""
+    def large(self) -> DataFrame | None:
+        """The points of all other sets, stored with their ``set_size`` and ``position`` by id, if there are any."""
         if not self._large:
-            return []
-        in_large_sets = self.with_large_size(self._points).where("set_size IS NOT NULL").drop("set_size")
-        points = materialize(in_large_sets.sortWithinPartitions("set_id"))
-        sets = self._large if len(self._large) <= MAX_BROADCAST_SETS else self._sizes.toLocalIterator()
-        jobs = [partial(job, points.where(F.col("set_id") == set_id), set_id, size) for set_id, size in sets]
-        return run_together(points.sparkSession, *jobs)
-
-
-def count_tiles(spark: SparkSession, n_points: int) -> int:
-    """As few tiles as give every core a few blocks, because each tile is shuffled once per other tile."""
-    to_occupy_cores = math.isqrt(2 * TASK_WAVES * parallelism(spark))
-    return max(MIN_TILES, min(to_occupy_cores, n_points // MIN_TILE_POINTS), math.ceil(n_points / MAX_TILE_POINTS))
-
-
-def pack_tiles(points: DataFrame, n_tiles: int) -> DataFrame:
-    """Deal points at random into tiles, one row each: ``tile``, ``n_tiles``, and an array of each column's values."""
-    tiles = points.groupBy(F.pmod(F.hash("point_id"), n_tiles).alias("tile"))
-    packed = tiles.agg(F.sort_array(F.collect_list(F.struct(*points.columns))).alias("points"))
-    return packed.selectExpr("tile", f"{n_tiles} AS n_tiles", *[f"points.{name} AS {name}" for name in points.columns])
-
-
-def map_tile_pairs(tiles: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``function`` to every two tiles once, and to every tile alone: the blocks of a symmetric matrix."""
-    copies = tiles.withColumn("_other", F.expr("explode(sequence(0, n_tiles - 1))"))
-    row = "bigint(greatest(tile, _other))"
-    keyed = copies.withColumn("_pair", F.expr(f"{row} * ({row} + 1) div 2 + least(tile, _other)"))
-    tasks = parallelism(tiles.sparkSession)
-    dealt = keyed.withColumn("_task", F.expr(f"int(_pair % {tasks})")).repartitionById(tasks, "_task")
-    return dealt.groupBy("_task", "_pair").applyInArrow(function, schema)
+            return None
+        points = self.with_large_size(self._points).where("set_size IS NOT NULL")
+        return materialize(with_position(points, ["point_id"], ["set_id"]))

@@ -3,14 +3,18 @@
 from collections.abc import Mapping
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.execution import run_together, spread
 from tallymill.functions.numeric import finite
+from tallymill.operators.kernels.arrays import kernel_block, to_matrix
 from tallymill.operators.kernels.exact_ridge import holdout_per_set
 from tallymill.operators.kernels.feature_maps import FOURIER_METHODS, FeatureMap, NystromMap
-from tallymill.operators.kernels.landmarks import holdout_split, landmark_matrix
+from tallymill.operators.kernels.gram import cross_kernel, predict_from_matrix
+from tallymill.operators.kernels.landmarks import holdout_split, landmark_matrix, select_landmarks
 from tallymill.operators.kernels.ridge import RidgeModel, fit_ridge
 from tallymill.plans.kernels.points import (
     BANDWIDTH,
@@ -23,6 +27,7 @@ from tallymill.plans.kernels.points import (
     usable_points,
 )
 from tallymill.sources import files
+from tallymill.sources.parquet import store
 from tallymill.sources.versions import Versions, job_folder, output_path
 
 
@@ -106,3 +111,29 @@ def ridge_score_unlabelled(
     maps = {"nystrom": NystromMap.on(landmark_matrix(points, n_landmarks), bandwidth)}
     _fit_and_store(points, maps, penalty, None, output)
     return score_unlabelled(spark, data_dir, output)
+
+
+def kernel_cross_predict(
+    spark: SparkSession,
+    data_dir: str,
+    n_landmarks: int = LANDMARKS,
+    bandwidth: float = BANDWIDTH,
+    penalty: float = PENALTY,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the exact kernel between all points and labelled landmarks, and predict every point from it.
+
+    The output holds ``kernel`` and the landmarks' ``coefficients``, and the predictions use nothing else.
+    """
+    chosen = select_landmarks(labelled_points(spark, data_dir), n_landmarks, carry=["y"]).toArrow()
+    alpha = np.empty(0)
+    if len(chosen):
+        system = kernel_block(vectors := to_matrix(chosen["vec"]), vectors, bandwidth) + penalty * np.eye(len(chosen))
+        alpha = np.linalg.solve(system, chosen["y"].to_numpy())
+    landmarks = spark.createDataFrame(chosen.append_column("alpha", pa.array(alpha)))
+    matrix = cross_kernel(usable_points(spark, data_dir), landmarks, bandwidth, DIMENSION)
+    with job_folder(spark, output, "cross-kernel") as folder:
+        matrix = store(matrix, f"{folder}/kernel")
+        coefficients = store(landmarks.select("point_id", "alpha").coalesce(1), f"{folder}/coefficients")
+    kernel_row = F.expr("sort_array(collect_list(struct(right_id, kernel_value))).kernel_value AS kernel_row")
+    return predict_from_matrix(matrix, coefficients, kernel_row).withColumnRenamed("left_id", "point_id")

@@ -4,19 +4,24 @@ from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import pick
 from tallymill.functions.vectors import gaussian, is_usable, squared_distance
+from tallymill.operators.custom import aggregate_batches
 from tallymill.operators.kernels.bandwidth import median_bandwidth
 from tallymill.operators.kernels.budget import search_budgets
 from tallymill.operators.kernels.feature_maps import FOURIER_METHODS, FeatureMap, NystromMap
-from tallymill.operators.kernels.gram import kernel_matrix
+from tallymill.operators.kernels.gram import cross_kernel, kernel_matrix
 from tallymill.operators.kernels.landmarks import landmark_matrix
 from tallymill.operators.kernels.pairs import approximate_kernels, approximation_errors, exact_pairs, with_partner
 from tallymill.plans.kernels.points import BANDWIDTH, DIMENSION, LANDMARKS, SEED, usable_points
+from tallymill.sources.parquet import store
 from tallymill.sources.tables import read_table
+from tallymill.sources.versions import job_folder
 
 METHODS = (*FOURIER_METHODS, "nystrom")
 
@@ -37,6 +42,44 @@ def kernel_gram_matrix(spark: SparkSession, data_dir: str, bandwidth: float = BA
     return kernel_matrix(usable_points(spark, data_dir), bandwidth, dimension=DIMENSION)
 
 
+def kernel_between_tables(
+    spark: SparkSession,
+    left_path: str,
+    right_path: str,
+    bandwidth: float = BANDWIDTH,
+    dimension: int = DIMENSION,
+    output: str | None = None,
+) -> DataFrame:
+    """Store as ``kernel`` the exact kernel between the usable points of two Parquet tables of ids and vectors."""
+    left, right = (spark.read.parquet(path).where(is_usable("vec", dimension)) for path in (left_path, right_path))
+    with job_folder(spark, output, "cross-kernel") as folder:
+        return store(cross_kernel(left, right, bandwidth, dimension), f"{folder}/kernel")
+
+
+def kernel_spectrum(
+    spark: SparkSession, data_dir: str, bandwidth: float = BANDWIDTH, n_landmarks: int = LANDMARKS
+) -> DataFrame:
+    """The eigenvalues of the whole table's approximate kernel matrix, and the share of its trace that they capture.
+
+    That matrix is Z Zᵀ for the Nyström features Z. It has the eigenvalues of the small matrix Zᵀ Z, to which every
+    batch of points adds its part.
+    """
+    points = usable_points(spark, data_dir)
+    nystrom = NystromMap.on(landmark_matrix(points, n_landmarks), bandwidth)
+
+    def moments(batch: pd.DataFrame) -> pd.DataFrame:
+        features, (row, col) = nystrom.transform(np.stack(batch["vec"])), np.tril_indices(nystrom.width)
+        return pd.DataFrame({"row": row, "col": col, "total": (features.T @ features)[row, col], "n": len(batch)})
+
+    sums = aggregate_batches(points.select("vec"), moments, "row int, col int, total double, n bigint", ["row", "col"])
+    row, col, total, n_points = (column.to_numpy() for column in sums.toArrow())
+    lower = np.zeros((nystrom.width, nystrom.width))
+    lower[row, col] = total
+    values, places = np.linalg.eigvalsh(lower)[::-1].clip(min=0), np.arange(1, nystrom.width + 1, dtype=np.int32)
+    shares = np.minimum(values.cumsum() / n_points.max(initial=1), 1)
+    return spark.createDataFrame(pa.table({"place": places, "eigenvalue": values, "captured_share": shares}))
+
+
 def kernel_median_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """A kernel bandwidth that suits the data, from the median distance between points."""
     return median_bandwidth(usable_points(spark, data_dir), DIMENSION)

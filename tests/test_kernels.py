@@ -1,21 +1,24 @@
 """Kernel jobs against dense linear algebra on all points at once."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.kernels import sets
+from tallymill.operators.kernels import sets, tiled_nystrom
 from tallymill.operators.kernels.arrays import kernel_block
 from tallymill.operators.kernels.bandwidth import median_bandwidth
 from tallymill.operators.kernels.budget import search_budgets
 from tallymill.operators.kernels.conjugate_gradients import predict_dual, solve_dual
 from tallymill.operators.kernels.exact_ridge import holdout_per_set
-from tallymill.operators.kernels.feature_maps import FOURIER_METHODS, FourierMap
-from tallymill.operators.kernels.gram import kernel_matrix, predict_from_matrix
+from tallymill.operators.kernels.feature_maps import FOURIER_METHODS, FourierMap, NystromMap
+from tallymill.operators.kernels.gram import cross_kernel, kernel_matrix, predict_from_matrix
 from tallymill.operators.kernels.pairs import relative_error
 from tallymill.plans.kernels import features, regression, similarity
 from tallymill.plans.kernels.points import labelled_points, usable_points
-from tests.support import assert_rows, metrics_of, plan_of, rows_of, run_sql
+from tests.awkward_tables import write_table
+from tests.support import assert_rows, metrics_of, plan_of, published, rows_of, run_sql
 
 USABLE = "len(vec) = 10 AND len(list_filter(vec, lambda x: isfinite(x))) = 10"
 
@@ -100,22 +103,27 @@ def test_exact_ridge_of_a_set_too_large_for_one_task(spark, awkward_dir):
     assert_rows(scored, expected_holdout(Points(awkward_dir, "isfinite(y)")))
 
 
-def test_conjugate_gradients_are_exact_with_a_rough_preconditioner(frame):
-    x = np.random.default_rng(1).normal(size=(500, 4))
-    y = np.sin(x).sum(axis=1)
-    points = frame(zip(range(500), x.tolist(), y), "point_id bigint, vec array<double>, y double")
-    fitted = solve_dual(points.where("point_id < 400"), 400, 3, 0.01, n_landmarks=70)
-    expected = kernel(x[400:], x[:400]) @ dual_coefficients(kernel(x[:400], x[:400]), y[:400])
-    assert_rows(predict_dual(points.where("point_id >= 400"), 100, fitted, 3), enumerate(expected, 400))
+POINTS = "point_id bigint, set_id bigint, vec array<double>, y double"
+
+
+def test_both_solvers_agree_on_sets_larger_than_the_preconditioner(spark, frame):
+    x, scratch = np.random.default_rng(1).normal(size=(900, 4)), Path(spark.conf.get("spark.checkpoint.dir"))
+    points = frame(zip(range(900), [0] * 500 + [1] * 280 + [2] * 80 + [3] * 40, x.tolist(), np.sin(x).sum(1)), POINTS)
+    n_tables = len(list(scratch.iterdir()))
+    iterated = holdout_per_set(points, 3, 0.01, max_task_points=50, n_landmarks=70)
+    assert_rows(iterated, holdout_per_set(points, 3, 0.01))
+    assert len(list(scratch.iterdir())) <= n_tables + 4
 
 
-@pytest.mark.parametrize("n_distinct, scale", [(1, 1.0), (7, 1e6), (60, 0.0)])
-def test_conjugate_gradients_with_copies_and_extreme_labels(frame, n_distinct, scale):
-    random = np.random.default_rng(2)
-    x, y = random.normal(size=(n_distinct, 3))[np.arange(60) % n_distinct], scale * random.normal(size=60)
-    points = frame(zip(range(60), x.tolist(), y), "point_id bigint, vec array<double>, y double")
-    predictions = predict_dual(points, 60, solve_dual(points, 60, 3, 0.01), 3)
-    assert_rows(predictions, enumerate(kernel(x, x) @ dual_coefficients(kernel(x, x), y)))
+def test_conjugate_gradients_with_copies_and_extreme_labels(frame):
+    rows, expected = [], []
+    for set_id, (n_distinct, scale) in enumerate([(1, 1.0), (7, 1e6), (60, 0.0)]):
+        random, ids = np.random.default_rng(2), range(60 * set_id, 60 * set_id + 60)
+        x, y = random.normal(size=(n_distinct, 3))[np.arange(60) % n_distinct], scale * random.normal(size=60)
+        rows += zip(ids, [set_id] * 60, x.tolist(), y)
+        expected += zip(ids, kernel(x, x) @ dual_coefficients(kernel(x, x), y))
+    points = frame(rows, POINTS).withColumn("set_size", F.lit(60))
+    assert_rows(predict_dual(points, solve_dual(points, 3, 0.01), 3), expected)
 
 
 def test_budget_search(spark, tables_dir):
@@ -128,6 +136,18 @@ def test_budget_search_of_a_set_too_large_for_one_task(spark, awkward_dir, toler
     assert_rows(found, expected_budgets(Points(awkward_dir), tolerance))
 
 
+def test_budget_search_with_landmarks_too_many_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tiled_nystrom, "COLUMN_LANDMARKS", 4)
+    x = np.random.default_rng(3).normal(scale=3, size=(33, 10))
+    # Two landmarks so close that an eigenvalue is floored, and a point in the direction that they span.
+    x[1], x[2], x[15] = x[0], x[0] + 5e-6, x[0] + 0.3
+    write_table(tmp_path, "kernel_points", [(n, (n > 16) + (n > 27), None, list(x[n]), None) for n in range(33)])
+    found = search_budgets(usable_points(spark, str(tmp_path)), 3, 0.1, max_task_points=2)
+    expected = list(expected_budgets(Points(str(tmp_path)), 0.1))
+    assert [row[3] for row in expected] == [16, 11, 5]
+    assert_rows(found, expected, tolerance=1e-6)
+
+
 def test_tiled_kernel_matrix_equals_the_untiled_one(spark, awkward_dir):
     tiled = kernel_matrix(usable_points(spark, awkward_dir), 3, dimension=10, tile_points=9)
     assert_rows(tiled, similarity.kernel_gram_matrix(spark, awkward_dir))
@@ -141,16 +161,40 @@ def test_kernel_matrix_with_more_large_sets_than_can_be_broadcast(spark, awkward
 
 
 def test_kernel_matrix_between_two_tables_gives_predictions(spark, awkward_dir):
-    points = labelled_points(spark, awkward_dir).withColumn("set_id", F.lit(0).cast("long"))
+    points = labelled_points(spark, awkward_dir)
     left, right = Points(awkward_dir, "isfinite(y) AND point_id < 0"), Points(
         awkward_dir, "isfinite(y) AND point_id > 0"
     )
-    matrix = kernel_matrix(points.where("point_id < 0"), 3, points.where("point_id > 0"), tile_points=50)
+    matrix = cross_kernel(points.where("point_id < 0"), points.where("point_id > 0"), 3, tile_points=50)
     assert matrix.count() == len(left.x) * len(right.x)
     predictions = predict_from_matrix(matrix, points.withColumnRenamed("y", "alpha"))
     assert_rows(predictions, zip(left.ids.tolist(), kernel(left.x, right.x) @ right.y))
 
 
+def test_kernel_between_any_two_tables_is_stored(spark, frame, tmp_path):
+    tables = {"a": [(1, [0.0, 0.0]), (2, [1.0])], "b": [(1, [0.0, 0.0]), (5, [3.0, 4.0])]}
+    for name, rows in tables.items():
+        frame(rows, "point_id bigint, vec array<double>").write.parquet(f"{tmp_path}/{name}")
+    similarity.kernel_between_tables(spark, f"{tmp_path}/a", f"{tmp_path}/b", 5, 2, f"{tmp_path}/out")
+    assert_rows(spark.read.parquet(f"{published(tmp_path / 'out')}/kernel"), [(1, 1, 1.0), (1, 5, np.exp(-0.5))])
+
+
+def test_predictions_from_a_stored_kernel(spark, tables_dir):
+    points, labelled = Points(tables_dir), Points(tables_dir, "isfinite(y)")
+    landmarks = strided(labelled.x, 100)
+    rows, alpha = kernel(points.x, landmarks), dual_coefficients(kernel(landmarks, landmarks), strided(labelled.y, 100))
+    expected = zip(points.ids.tolist(), rows.tolist(), rows @ alpha)
+    assert_rows(regression.kernel_cross_predict(spark, tables_dir), expected)
+
+
+def test_spectrum_equals_that_of_the_full_matrix(spark, awkward_dir, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    z = nystrom_features(x := Points(awkward_dir).x, strided(x, 100))
+    values = np.linalg.eigvalsh(z @ z.T)[::-1][:100]
+    expected = zip(range(1, 101), values, values.cumsum() / len(x))
+    assert_rows(similarity.kernel_spectrum(spark, awkward_dir), expected, tolerance=1e-7)
+
+
 def test_a_large_set_is_warned_about(spark):
     points = spark.range(5001).selectExpr("7L AS set_id", "id AS point_id", "array(double(id)) AS vec")
     with pytest.warns(RuntimeWarning, match="set 7 has 5,001 points"):
@@ -190,6 +234,27 @@ def test_random_features_are_unbiased(draw):
     assert mean == pytest.approx(kernel(a, b).item(), abs=0.01)
 
 
+@pytest.mark.parametrize("draw", FOURIER_METHODS.values(), ids=FOURIER_METHODS)
+def test_pair_kernels_far_from_the_origin(draw):
+    a, b = np.random.default_rng(0).normal(size=(2, 300, 10)) + np.eye(10)[0] * 1.7e9
+    a[0, 1], a[1] = 1e40, 1.7e308
+    exact = np.append([0, 0], kernel(a[2:], b[2:]).diagonal())
+    assert frobenius_error(draw(2000, 10, 3.0, 42).paired_kernel(a, b), exact) < 0.1
+
+
+def test_swapping_sides_changes_nothing_with_repeated_landmarks():
+    a, b = np.random.default_rng(0).normal(size=(2, 300, 10))
+    nystrom = NystromMap.on(a[np.arange(100) % 30], 3.0)
+    np.testing.assert_array_equal(nystrom.paired_kernel(a, b), nystrom.paired_kernel(b, a))
+
+
+def test_orthogonal_features_vary_less_than_independent_ones():
+    a, b = np.zeros((1, 10)), np.full((1, 10), 1.4)
+    maps = [[draw(20, 10, 3.0, seed) for seed in range(3000)] for draw in FOURIER_METHODS.values()]
+    rff, orf = ([each.paired_kernel(a, b) for each in of_method] for of_method in maps)
+    assert np.var(orf) < 0.85 * np.var(rff)
+
+
 def test_random_landmarks(spark, awkward_dir):
     chosen, other = (features.kernel_random_landmarks(spark, awkward_dir, 20, seed).collect() for seed in (1, 2))
     assert [row.landmark_no for row in chosen] == list(range(20)) and chosen != other
@@ -231,6 +296,14 @@ def test_median_bandwidth(spark, tables_dir):
     ]
 
 
+@pytest.mark.parametrize("n_shifted", [2000, 2050])
+def test_median_bandwidth_between_two_clusters(frame, n_shifted):
+    x = np.random.default_rng(0).normal(size=(4000, 10))
+    x[:n_shifted, 0] += 30
+    points = frame(enumerate(x.tolist()), "point_id bigint, vec array<double>")
+    assert rows_of(median_bandwidth(points, 10)) == [(4000, pytest.approx(median_target(x), rel=0.02))]
+
+
 @pytest.mark.parametrize("values", [[], [1.0], [2.0, 2.0], [0.0, 1.0, 10.0, 100.0]])
 def test_median_bandwidth_of_very_few_points(frame, values):
     points = frame([(number, [value]) for number, value in enumerate(values)], "point_id bigint, vec array<double>")
