@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.execution import run_together, spread
+from tallymill.execution import ScratchTable, run_together, spread
 from tallymill.functions.numeric import sum_or_zero
 from tallymill.operators.joins import union_all
 from tallymill.operators.revenue import BAND_KEYS, band_report, merge_revenue, partial_band_revenue
@@ -25,12 +25,15 @@ def orders_to_parquet(spark: SparkSession, csv_dir: str, output: str | None = No
     """
 
     def convert(folder: str) -> None:
-        def store(name: str, read) -> dict:
-            return write_measured(read(spark, csv_dir, ORDER_SCHEMA), f"{folder}/{name}", write_parquet)
-
+        lines = raw_csv.parse_lines(raw_csv.read_lines(spark, csv_dir), ORDER_SCHEMA)
+        parsed = ScratchTable(lines.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
+        valid, invalid = parsed.rows.where("reason IS NULL"), parsed.rows.where("reason IS NOT NULL")
         orders, quarantine = run_together(
-            spark, lambda: store("orders", raw_csv.read_valid), lambda: store("quarantine", raw_csv.read_rejected)
+            spark,
+            lambda: write_measured(valid.select("record.*"), f"{folder}/orders", write_parquet),
+            lambda: write_measured(invalid.drop("record"), f"{folder}/quarantine", write_parquet),
         )
+        parsed.release()
         files.write_json(spark, f"{folder}/metrics.json", {"orders": orders, "quarantine": quarantine})
 
     finished = Versions(spark, output_path(spark, output, "orders")).publish_once(convert)
@@ -71,19 +74,26 @@ def order_revenue_report(spark: SparkSession, csv_dir: str, n_slices: int = 16,
         parsed = raw_csv.parse_lines(spread(raw_csv.read_lines(spark, csv_dir), at_least=n_slices), ORDER_SCHEMA)
         orders = parsed.observe(lines, F.count("reason").alias("invalid")).where("reason IS NULL").select("record.*")
         sliced = orders.withColumn("slice_no", F.spark_partition_id() % n_slices)
-        slices, n_blank = run_together(
-            spark,
-            lambda: write_measured(sliced, f"{folder}/slices", write_parquet, partition_by=["slice_no"]),
-            raw_csv.read_blank_lines(spark, csv_dir).count,
-        )
+        slices = write_measured(sliced, f"{folder}/slices", write_parquet, partition_by=["slice_no"])
         partials = partial_band_revenue(spark.read.schema(sliced.schema).parquet(slices["path"]), by=["slice_no"])
         report = band_report(merge_revenue(partials, BAND_KEYS))
         saved = write_measured(report, f"{folder}/report", write_parquet)
-        metrics = {"invalid_lines": lines.get["invalid"] + n_blank, "slices": slices, "report": saved}
+        metrics = {"invalid_lines": lines.get["invalid"], "slices": slices, "report": saved}
         files.write_json(spark, f"{folder}/metrics.json", metrics)
     return spark.read.schema(report.schema).parquet(saved["path"])
 
 
+def infer_order_types(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The inferred type of every column of every file in a folder of raw order files."""
+    return raw_csv.infer_types(raw_csv.read_lines(spark, csv_dir), ORDER_HEADER)
+
+
+def count_order_rejects(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Per file in a folder of raw order files and per reason, how many lines are invalid, with an example."""
+    invalid = raw_csv.read_rejected(spark, csv_dir, ORDER_SCHEMA)
+    return invalid.groupBy("file", "reason").agg(F.count("*").alias("n_lines"), F.min("line").alias("example"))
+
+
 def shop_csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every order file, which shows the files whose content has drifted."""
     # A header is blanked rather than dropped, so that a file with nothing else is still reported.

@@ -1,16 +1,18 @@
 """CSV files that cannot be trusted: one record per line, checked strictly against a declared schema.
 
 Spark's own parser accepts padded numbers, exponents, stray quotes and half-written times, and cannot say why it
-turned a line down. So it is used here only to split files and skip headers, and column expressions do the rest.
+turned a line down. So the files are read as text, and column expressions do the rest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.columns import pick
+from tallymill.functions.columns import let, pick
 from tallymill.functions.temporal import DAY_PATTERN
 
 # How a value of each supported type must be written.
@@ -31,24 +33,51 @@ INFERRED_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestam
 # A comma and the RFC 4180 field after it: quoted, with inner quotes doubled, or plain.
 _FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"|([^",\r]*+))'
 
-# No line holds a line break, so with that as separator and quote every line arrives unchanged as a single field.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\n", "lineSep": "\n"}
+# Values that are surely of their type, as nearly all are: short numbers, and days that every year has.
+_SURE_DAY = (
+    r"(?!0000)\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+_SURE_PATTERNS = TYPE_PATTERNS | {
+    "tinyint": r"-?\d{1,2}+",
+    "smallint": r"-?\d{1,4}+",
+    "int": r"-?\d{1,9}+",
+    "bigint": r"-?\d{1,18}+",
+    "date": _SURE_DAY,
+    "timestamp_ntz": rf"{_SURE_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+    "string": r'[^",\r]++|"[^"]*+(?:""[^"]*+)*+"',
+}
+
 
+def _after_first_lines(source: DataFrame) -> DataFrame:
+    """Drop exactly the first line of each file. Spark's own header option would pass over blank lines to find one.
+
+    Lines have no numbers, but a task gets those of a split in order. Only a number that names the split goes to
+    Python to find where each begins; the lines stay in the JVM.
+    """
 
-def _with_file(source: DataFrame) -> DataFrame:
-    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    return source.selectExpr("_metadata.file_path AS file", f"{line} AS line")
+    @F.arrow_udf("boolean")
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for values in (batch.to_numpy() for batch in batches):
+            yield pa.array(np.append(values[0] != last, values[1:] != values[:-1]))
+            last = values[-1]
+
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    opens_split = changes.asNondeterministic()(F.xxhash64(file, start))
+    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    # As the line depends on the check, no filter on it can be moved ahead of the check.
+    line = F.when(~opens_split | (start > 0), text)
+    return source.select(file.alias("file"), line.alias("line")).where("line IS NOT NULL")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``line`` for the non-blank lines of all files under ``path``, except the first of each file."""
-    return _with_file(spark.read.options(**_WHOLE_LINES).csv(path, "value string"))
+    """``file`` and ``line`` for all lines of all files under ``path``, except the first of each file."""
+    return _after_first_lines(spark.read.text(path, lineSep="\n"))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Like :func:`read_lines`, for a folder in which files keep arriving."""
-    reader = spark.readStream.options(**_WHOLE_LINES, maxFilesPerTrigger=files_per_batch)
-    return _with_file(reader.csv(path, "value string"))
+    return _after_first_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n"))
 
 
 def _fields(line: Column) -> Column:
@@ -70,20 +99,32 @@ def _typed(text: Column, kind: str) -> Column:
     return F.when(F.rlike(text, F.lit(rf"\A{TYPE_PATTERNS[kind]}\z")), text.try_cast(kind))
 
 
-def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
-    """Add ``record``, the typed fields of ``line``, and ``reason``, which is null unless the line is invalid."""
-    columns = StructType.fromDDL(schema).fields
-    texts = [F.get("fields", index) for index in range(len(columns))]
-    record = F.struct(*[_typed(text, c.dataType.simpleString()).alias(c.name) for text, c in zip(texts, columns)])
-    reason = F.when(F.isnull("fields"), "broken quoting").when(
-        F.size("fields") != len(columns), F.format_string(f"%d fields instead of {len(columns)}", F.size("fields"))
+def _reason(fields: Column, kinds: dict[str, str]) -> Column:
+    reason = F.when(F.isnull(fields), "broken quoting").when(
+        F.size(fields) != len(kinds), F.format_string(f"%d fields instead of {len(kinds)}", F.size(fields))
     )
-    for index, column in enumerate(columns):
-        unreadable = F.expr(f"record.`{column.name}` IS NULL AND fields[{index}] != ''")
-        reason = reason.when(unreadable, f"{column.name} is not a {column.dataType.simpleString()}")
-    typed = lines.withColumn("fields", _fields(F.col("line"))).withColumn("record", record)
-    # Filters stop at a generator. Pushed any further, each of them would parse the line all over again.
-    return typed.select(*lines.columns, F.inline(F.array(F.struct("record", reason.alias("reason")))))
+    for index, (name, kind) in enumerate(kinds.items()):
+        reason = reason.when(F.isnull(_typed(fields[index], kind)) & (fields[index] != ""), f"{name} is not a {kind}")
+    return reason
+
+
+def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
+    """Add ``reason``, which is null unless ``line`` is invalid, and ``record``, the typed fields of a valid line.
+
+    One pattern over the whole line settles nearly all of them. Only the others are checked field by field, and only
+    the fields that the caller uses are converted.
+    """
+    kinds = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+    line = F.col("line")
+    by_field = let(_fields(line), lambda fields: _reason(fields, kinds))
+    is_sure = line.rlike(r"\A" + ",".join(f"(?:{_SURE_PATTERNS[kind]})?+" for kind in kinds.values()) + r"\z")
+    is_blank = (line < "!") & line.rlike(r"\A[\x00- ]*\z")
+    reason = F.when(is_blank, "blank line").when(~is_sure, by_field)
+    # Filters stop at a generator. Pushed any further, each of them would check the line all over again.
+    checked = lines.withColumn("reason", F.explode(F.array(reason))).withColumn("fields", _fields(line))
+    texts = [F.nullif(F.get("fields", index), F.lit("")) for index in range(len(kinds))]
+    record = F.struct(*[text.try_cast(kind).alias(name) for text, (name, kind) in zip(texts, kinds.items())])
+    return checked.select(*lines.columns, record.alias("record"), "reason")
 
 
 def valid_records(lines: DataFrame, schema: str) -> DataFrame:
@@ -104,15 +145,9 @@ def read_valid(spark: SparkSession, path: str, schema: str, having: tuple[str, s
     return valid_records(candidates, schema).where(F.col(column) == text)
 
 
-def read_blank_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``line`` for the lines that :func:`read_lines` passes over as blank."""
-    return _with_file(spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\A[\x00- ]*\z")))
-
-
 def read_rejected(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """``file``, ``line`` and ``reason`` for every line that is neither valid nor its file's header."""
-    invalid = parse_lines(read_lines(spark, path), schema).where("reason IS NOT NULL").drop("record")
-    return invalid.unionByName(read_blank_lines(spark, path).withColumn("reason", F.lit("blank line")))
+    return parse_lines(read_lines(spark, path), schema).where("reason IS NOT NULL").drop("record")
 
 
 def infer_types(lines: DataFrame, column_names: Sequence[str], by: str = "file") -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import random
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
 from itertools import product
 
@@ -54,6 +55,34 @@ def test_every_line_is_stored_or_quarantined(spark, csv_dir, output, settings, s
     assert [metrics_of(output)[part]["rows"] for part in ("orders", "quarantine")] == [len(ORDERS), len(BAD_LINES)]
 
 
+@pytest.mark.parametrize("first_line", ["", " ", "\r"])
+def test_a_blank_first_line_loses_nothing(spark, output, tmp_path, settings, first_line):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "orders.csv").write_bytes(f"{first_line}\n1,1,Home,10,1,,\n\n2,1,Home,30,1,,\n".encode())
+    assert_rows(shop_orders.orders_to_parquet(spark, str(inbox), output).select("order_id"), [(1,), (2,)])
+    assert metrics_of(output)["quarantine"]["rows"] == 1
+    assert_rows(watch_order_prices(spark, str(inbox)), [(2, 20.0, 10.0, 10.0, 30.0)])
+
+
+def test_every_day_and_hour_is_judged_by_the_calendar(frame):
+    days = product(("0000", "1900", "2000", "2023"), range(14), range(33))
+    lines = [f"{year}-{month:02d}-{day:02d} 23:59:59" for year, month, day in days]
+    lines += [f"2024-01-01 {time}" for time in ("24:00:00", "19:60:00", "00:00:61", "09:09:09")]
+
+    def real_time(line):
+        with suppress(ValueError):
+            return datetime.fromisoformat(line)
+
+    valid = raw_csv.valid_records(frame(zip(lines), "line string"), "at timestamp_ntz")
+    assert_rows(valid, zip(filter(None, map(real_time, lines))))
+
+
+def test_rejects_are_counted_per_file_and_reason(spark, csv_dir):
+    counts = {row.reason: row.n_lines for row in shop_orders.count_order_rejects(spark, csv_dir).collect()}
+    assert (sum(counts.values()), counts["blank line"], counts["broken quoting"]) == (len(BAD_LINES), 2, 3)
+
+
 def test_a_finished_conversion_is_kept_and_an_unfinished_one_redone(spark, csv_dir, output, tmp_path):
     spark.range(3).write.parquet(f"{output}/v00000001/orders")
     for _ in range(2):
@@ -95,7 +124,7 @@ def test_a_report_that_was_stopped_counts_no_slice_twice(spark, output, tmp_path
 
 
 def test_types_are_inferred_per_file(spark, csv_dir):
-    inferred = raw_csv.infer_types(raw_csv.read_lines(spark, csv_dir), shop_orders.ORDER_HEADER)
+    inferred = shop_orders.infer_order_types(spark, csv_dir)
     prices = {
         row.file.rsplit("/", 1)[1]: row.inferred_type for row in inferred.where("column_name = 'price'").collect()
     }
