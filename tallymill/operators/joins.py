@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.execution import estimated_bytes, few_waves, parallelism
 
 BROADCAST_BYTES = 10 << 20
+BROADCAST_ROWS = 200_000
 MAX_SALTS = 1024
 
 
@@ -47,6 +48,16 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "in
     return salted.join(dimension.withColumn("_salt", copies), [key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(totals: DataFrame) -> DataFrame:
+    """Narrow aggregates for a join: computed now and broadcast if they have up to ``BROADCAST_ROWS`` rows.
+
+    Spark cannot know their size beforehand, and would shuffle the other side on their few keys before finding out.
+    With more rows there are enough keys for that shuffle, and they are returned as they are.
+    """
+    few = totals.limit(BROADCAST_ROWS + 1).toArrow()
+    return totals if len(few) > BROADCAST_ROWS else F.broadcast(totals.sparkSession.createDataFrame(few, totals.schema))
+
+
 def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts to a dimension: by broadcast if its size allows, otherwise by :func:`salted_join`."""
     if estimated_bytes(dimension) <= BROADCAST_BYTES:

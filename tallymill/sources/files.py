@@ -4,8 +4,9 @@ import json
 import re
 import uuid
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern."""
     system, location = _locate(spark, f"{folder}/{pattern}")
@@ -110,6 +117,13 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return reader.load(path).select("path", "length")
 
 
+def list_all_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`list_files`, but with the empty files, which Spark lists and then does not scan."""
+    listed = list_files(spark, path)
+    paths = pa.array((unquote(uri).replace(":///", ":/", 1) for uri in listed.inputFiles()), pa.string())
+    return spark.createDataFrame(pa.table({"path": paths})).join(listed, "path", "left").fillna(0)
+
+
 def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """The PyArrow file system and path for a qualified path, for use inside tasks."""
     scheme, host, name = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()

@@ -5,6 +5,7 @@ every live partition, so untouched partitions are neither read nor rewritten.
 """
 
 from collections.abc import Callable, Collection, Mapping
+from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,10 +17,15 @@ from tallymill.sources import files
 from tallymill.sources.versions import Version, Versions, output_path
 
 MAX_FILES_PER_TASK = 6
+FOLDERS_PER_COMPACTION = 32
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.unionByName(changes)
+
+
 class StoredTable:
     """The table under ``path``, as it stood when opened plus the changes made through this object.
 
@@ -27,13 +33,19 @@ class StoredTable:
     A change that carries a ``batch_id`` is skipped if that batch was applied before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Mapping[str, Column] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Mapping[str, Column] | None = None,
+        versions: Versions | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._labels = {
             name: F.coalesce(label.cast("string"), F.lit("unknown")) for name, label in (partition_by or {}).items()
         }
-        self._versions = Versions(spark, path)
+        self._versions = versions or Versions(spark, path)
         self._current = self._versions.latest()
 
     @property
@@ -49,7 +61,7 @@ class StoredTable:
 
     @property
     def properties(self) -> dict[str, Any]:
-        """The values stored with the table by :meth:`replace`."""
+        """The values stored with the table by the last change that gave any."""
         return self._facts["properties"]
 
     @property
@@ -82,15 +94,29 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(self._labelled(rows), {}, batch_id, properties)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to an unpartitioned table."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, compact: Merge = _both) -> None:
+        """Add rows to an unpartitioned table.
+
+        Like digits that carry, ``FOLDERS_PER_COMPACTION`` folders of one generation are rewritten as one of the next,
+        by ``compact(their rows, rows)``. The folders thus number the logarithm of the appends.
+        """
         if self._labels:
             raise ValueError("a partitioned table takes upserts, not appends")
-        self._commit(rows, self.partitions, batch_id)
-
-    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None, n_partitions: int | None = None) -> None:
+        n_appends = 1 + (self.properties.get("n_appends", 0) if self.exists else 0)
+        n_carries = next(power for power in count() if n_appends % FOLDERS_PER_COMPACTION ** (power + 1))
+        kept = dict(list(self.partitions.items())[: len(self.partitions) - n_carries * (FOLDERS_PER_COMPACTION - 1)])
+        rows = compact(self.read(self.partitions.keys() - kept.keys()), rows) if n_carries else rows
+        self._commit(rows, kept, batch_id, (self.properties if self.exists else {}) | {"n_appends": n_appends})
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        n_partitions: int | None = None,
+        properties: Mapping | None = None,
+    ) -> None:
         """Replace the partitions that ``rows`` fall into and keep the others. Their number, if known, may save work."""
-        self._commit(self._labelled(rows, n_partitions), self.partitions if self._labels else {}, batch_id)
+        self._commit(self._labelled(rows, n_partitions), self.partitions if self._labels else {}, batch_id, properties)
 
     def upsert(
         self, changes: DataFrame, merge: Merge, batch_id: int | None = None, touched_by: DataFrame | None = None
@@ -133,9 +159,7 @@ class StoredTable:
                 properties=earlier["properties"] if properties is None else dict(properties),
             )
         self._current = version
-        # The state before this change stays too, for replays and for readers that are still on it.
-        in_use = [version.name, *version.facts["previous"], *self.partitions.values()]
-        self._versions.drop_own(keep={folder.split("/")[0] for folder in in_use})
+        self._versions.drop_own(keep=version.in_use())
 
     def _write(self, rows: DataFrame, version: Version) -> dict[str, str]:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)

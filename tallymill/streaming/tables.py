@@ -1,23 +1,23 @@
-"""Stored tables that a stream keeps up to date. A batch rewrites only the days or months that it touches."""
+"""Stored tables that a stream keeps up to date. A batch rewrites only the hours or months that it touches."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.execution import run_together
+from tallymill.execution import ScratchTable, run_together
 from tallymill.functions.numeric import finite, is_finite
-from tallymill.functions.temporal import epoch_micros, from_epoch_micros, start_of_hour
+from tallymill.functions.temporal import epoch_micros, from_epoch_micros, minute_label, start_of_hour
 from tallymill.operators.forecast.archive import ForecastArchive
 from tallymill.operators.forecast.fields import STEP
 from tallymill.operators.forecast.messages import is_whole, rejected
+from tallymill.operators.joins import broadcast_if_few, join_groups
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.revenue import merge_revenue, partial_revenue
 from tallymill.operators.windows import sliding_stats
 from tallymill.sources.stored_table import Merge
-from tallymill.streaming.target import Target, once_per_batch
+from tallymill.streaming.target import Target
 
 DAILY_REVENUE = "daily_revenue"
 WINDOWS = "windows"
@@ -26,17 +26,8 @@ MEANS, RECENT_VALUES = "means", "recent_values"
 CURRENT_VALUES, STEP_COUNTS, QUARANTINE = "current_values", "step_counts", "quarantine"
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _by_day(time: str) -> dict[str, Column]:
-    return {"day": F.col(time).cast("date")}
+def _by_hour(time: str) -> dict[str, Column]:
+    return {"hour": F.substring(minute_label(time), 1, 13)}
 
 
 def _adding(keys: Sequence[str]) -> Merge:
@@ -75,37 +66,33 @@ def keep_time_windows(
     slide: str | None = None,
     by: Sequence[str] = (),
     lateness: str | None = None,
-    small_state: bool = False,
 ) -> StreamingQuery:
     """Keep the count of events and the mean and extremes of their values per window of event time in ``WINDOWS``.
 
-    By default any late row revises its windows, and the state gains a row per window and group. With ``lateness``,
-    such as "2 days", a watermark frees older windows and rows that come later still are ignored.
+    Each batch's counts, sums and extremes are merged into the table, which is the only state. By default any late
+    row revises its windows. With ``lateness``, such as "2 days", a window is final once a stored one starts that
+    long after its end.
     """
-    # Watermarks need an instant, so the zone-less time is read as UTC and turned back afterwards.
-    events = stream.select(*by, F.timestamp_micros(epoch_micros(time)).alias("_instant"), finite(value).alias("_x"))
-    if lateness:
-        events = events.withWatermark("_instant", lateness)
-    windows = events.groupBy(F.window("_instant", length, slide), *by).agg(
-        F.count("*").alias("n_events"),
-        F.avg("_x").alias("mean_value"),
-        F.min("_x").alias("min_value"),
-        F.max("_x").alias("max_value"),
-    )
-    revised = windows.select(from_epoch_micros(F.unix_micros("window.start")).alias("window_start"), "*").drop("window")
-    keys = ["window_start", *by]
-    table = target.table(WINDOWS, _by_day("window_start"))
+    keys, table = ["window_start", *by], target.table(WINDOWS, _by_hour("window_start"))
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        # A revision has seen more events than the row that it replaces.
-        newest = [F.max_by(name, "n_events").alias(name) for name in changes.columns if name not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*newest)
+        sums = [F.sum(name).alias(name) for name in ("n_events", "n_values", "total")]
+        extremes = F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
+        windows = stored.select(*changes.columns).union(changes).groupBy(*keys).agg(*sums, *extremes)
+        return windows.withColumn("mean_value", F.try_divide("total", "n_values"))
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        with _cached(rows):
-            table.upsert(rows, merge, batch_id)
+        if lateness and table.partitions:
+            newest = table.read([max(table.partitions)]).agg(F.max("window_start")).scalar()
+            rows = rows.where(F.expr(f"window_start + INTERVAL '{length}' + INTERVAL '{lateness}'") > newest)
+        table.upsert(rows, merge, batch_id)
 
-    return target.start(revised, once_per_batch(table, publish), "update", small_state)
+    # Windows need an instant, so the zone-less time is read as UTC and turned back afterwards.
+    window = F.window(F.timestamp_micros(epoch_micros(time)), length, slide)
+    events = stream.select(window, *by, finite(value).alias("_x"))
+    started = events.withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
+    parts = "1L AS n_events", "bigint(_x IS NOT NULL) AS n_values", "_x AS total", "_x AS min_value", "_x AS max_value"
+    return target.start(started.selectExpr(*keys, *parts), publish)
 
 
 def keep_trending(stream: DataFrame, target: Target, time: str, item: str, k: int = 10) -> StreamingQuery:
@@ -114,43 +101,58 @@ def keep_trending(stream: DataFrame, target: Target, time: str, item: str, k: in
     A late row can lift any item, so all counts are kept, in the table ``HOURLY_COUNTS`` rather than in memory.
     """
     keys = ["hour_start", item]
-    counts, ranking = (target.table(name, _by_day("hour_start")) for name in (HOURLY_COUNTS, RANKING))
+    counts, ranking = (target.table(name, _by_hour("hour_start")) for name in (HOURLY_COUNTS, RANKING))
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        days = counts.upsert(rows, _adding(keys), batch_id)
-        ranked = top_k_per_group(counts.read(days), ["hour_start"], [F.desc("n_events"), item], k)
-        ranking.replace_partitions(ranked.select("hour_start", "place", item, "n_events"), batch_id, len(days))
+        hours = counts.upsert(rows, _adding(keys), batch_id)
+        ranked = top_k_per_group(counts.read(hours), ["hour_start"], [F.desc("n_events"), item], k)
+        ranking.replace_partitions(ranked.select("hour_start", "place", item, "n_events"), batch_id, len(hours))
 
     events = stream.where(F.isnotnull(time) & F.isnotnull(item))
     return target.start(events.select(start_of_hour(time).alias("hour_start"), item, F.expr("1L AS n_events")), publish)
 
 
+def current_values(recent: DataFrame, key: str) -> DataFrame:
+    """Each key's newest row of ``RECENT_VALUES``."""
+    return recent.groupBy(key).agg(F.max_by("kept", "batch_id").alias("kept"), F.max("batch_id").alias("batch_id"))
+
+
 def keep_sliding_means(
     stream: DataFrame, target: Target, key: str, order: str, value: str, size: int
 ) -> StreamingQuery:
     """Append to ``MEANS``, for every finite value, the mean of its key's last ``size`` values.
 
-    Rows count in ``order`` within a batch and after all rows of earlier batches. Between batches, ``RECENT_VALUES``
-    holds the last ``size - 1`` values of each key. They are put in front of the next batch, which then goes
-    through the batch operator, so a frequent key is shared among tasks here too.
+    Rows count in ``order`` within a batch and after all rows of earlier batches. ``RECENT_VALUES`` holds the last
+    ``size - 1`` values of each key. Those of a batch's keys are put in front of it, and it then goes through the batch
+    operator, so a frequent key is shared among tasks here too. Only these keys are shuffled and written again; the
+    rows that they supersede go when the table is compacted.
     """
     means, recent = target.table(MEANS), target.table(RECENT_VALUES)
     sequence = ["arrival", order]
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        # Kept values have a negative ``arrival``, which puts them in order ahead of the batch's own.
-        rows = rows.withColumn("arrival", F.lit(0))
-        known = rows.unionByName(recent.read_before(batch_id)) if recent.exists else rows
+        known, carried = rows.withColumn("arrival", F.lit(0)), None
+        if recent.exists:
+            keys = broadcast_if_few(rows.select(key).distinct())
+            stored = current_values(join_groups(recent.read_before(batch_id), keys, [key], "left_semi"), key)
+            # Kept values get a negative ``arrival``, which puts them in order ahead of the batch's own.
+            values = stored.select(key, F.posexplode("kept").alias("age", value))
+            carried = ScratchTable(values.select(key, value, F.expr("-1 - age AS arrival")))
+            known = known.unionByName(carried.rows, allowMissingColumns=True)
 
         def append_means() -> None:
             new = sliding_stats(known, value, size, sequence, [key]).where("arrival = 0")
             means.append(new.select(order, key, "window_fill", "window_mean"), batch_id)
 
         def keep_latest() -> None:
-            latest = top_k_per_group(known, [key], [*map(F.desc, sequence)], size - 1)
-            recent.replace(latest.withColumn("arrival", F.negative("place")).drop("place"), batch_id)
+            latest = top_k_per_group(known, [key], [*map(F.desc, sequence)], size - 1).groupBy(key)
+            newest_first = F.sort_array(F.collect_list(F.struct("place", value)))[value].alias("kept")
+            changed = latest.agg(newest_first, F.lit(batch_id).cast("bigint").alias("batch_id"))
+            recent.append(changed, batch_id, lambda earlier, new: current_values(earlier.unionByName(new), key))
 
         run_together(target.spark, append_means, keep_latest)
+        if carried:
+            carried.release()
 
     return target.start(stream.where(is_finite(value)).select(key, order, value), publish)
 

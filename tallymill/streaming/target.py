@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.execution import parallelism
 from tallymill.sources.stored_table import StoredTable
-from tallymill.sources.versions import output_path
+from tallymill.sources.versions import Versions, output_path
 
 Publish = Callable[[DataFrame, int], None]
 
@@ -28,10 +28,12 @@ class Target:
     spark: SparkSession
     path: str
     every: str | None = None
+    _versions: dict[str, Versions] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def table(self, name: str, partition_by: Mapping[str, Column] | None = None) -> StoredTable:
-        """One of the job's tables, as it stands now."""
-        return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
+        """One of the job's tables, as it stands now. Versions made through this target go once superseded."""
+        versions = self._versions.setdefault(name, Versions(self.spark, f"{self.path}/{name}"))
+        return StoredTable(self.spark, versions.path, partition_by, versions)
 
     def start(
         self, stream: DataFrame, publish: Publish, mode: str = "append", small_state: bool = False

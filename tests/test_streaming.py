@@ -3,16 +3,17 @@
 from datetime import datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.plans.streams import live_tables, running_summaries
-from tallymill.sources import files
+from tallymill.sources import files, stored_table
 from tallymill.sources.tables import SCHEMAS, table_path
 from tallymill.streaming import tables
 from tallymill.streaming.target import Target
-from tests.awkward_tables import HEADER, write_table
-from tests.support import assert_rows, expected_sql, rows_of, sql_rows
+from tests.awkward_tables import HEADER, as_arrow, write_table
+from tests.support import assert_rows, expected_sql, published, rows_of, sql_rows
 
 JOBS = [
     live_tables.stream_revenue_upsert,
@@ -75,18 +76,55 @@ def test_a_single_file_is_replayed_in_several_batches(spark, shared_dir, tmp_pat
     assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 3
 
 
-def test_a_copied_table_may_not_change_under_a_job(spark, tmp_path):
-    write_table(tmp_path, "user_log", [event(1)])
-    running_summaries.stream_hll_users(spark, str(tmp_path), output=f"{tmp_path}/job")
-    write_table(tmp_path, "user_log", [event(2)])
-    with pytest.raises(RuntimeError, match="has changed"):
+def test_a_single_file_may_not_change_under_a_job(spark, tmp_path):
+    def run_on(*events):
+        pq.write_table(as_arrow(events, SCHEMAS["user_log"]), tmp_path / "user_log.parquet")
         running_summaries.stream_hll_users(spark, str(tmp_path), output=f"{tmp_path}/job")
 
+    run_on(event(1))
+    with pytest.raises(RuntimeError, match="has changed"):
+        run_on(event(1), event(2))
+
 
-def test_only_a_few_values_per_user_are_kept(spark, awkward_dir, tmp_path):
-    live_tables.stream_sliding_mean(spark, awkward_dir, output=str(tmp_path))
-    kept = Target(spark, str(tmp_path)).table(tables.RECENT_VALUES).read()
-    assert max(n for _, n in kept.groupBy("user_id").count().collect()) == 4
+@pytest.mark.parametrize("partition_by", [[], ["region"]])
+def test_a_folder_may_grow_from_a_single_file(spark, frame, tmp_path, partition_by):
+    for seq in (1, 2):
+        rows = frame([event(seq)], SCHEMAS["user_log"]).coalesce(1)
+        rows.write.parquet(table_path(str(tmp_path), "user_log"), "append", partition_by)
+        users = running_summaries.stream_hll_users(spark, str(tmp_path), output=f"{tmp_path}/job")
+        assert rows_of(users.drop("estimate")) == [("North", seq)] and not (tmp_path / "job/input").exists()
+
+
+def test_only_a_few_values_per_user_are_kept(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_COMPACTION", 3)
+    job = live_tables.stream_sliding_mean
+    assert_rows(job(spark, awkward_dir, output=str(tmp_path)), sql_rows(awkward_dir, expected_sql(job).read_text()))
+    recent = Target(spark, str(tmp_path)).table(tables.RECENT_VALUES)
+    per_user = recent.read().selectExpr("user_id", "explode(kept)").groupBy("user_id").count()
+    assert len(recent.partitions) == 1 and max(n for _, n in per_user.collect()) == 4
+
+
+@pytest.mark.parametrize(
+    "job, table, n_written",
+    [
+        (live_tables.stream_sliding_mean, tables.RECENT_VALUES, 1),
+        (live_tables.stream_trending_items, tables.HOURLY_COUNTS, 1),
+        (live_tables.stream_time_windows, tables.WINDOWS, 4),
+    ],
+)
+def test_one_more_row_rewrites_only_its_user_or_hour(spark, tmp_path, job, table, n_written):
+    def add(*seqs):
+        times = {seq: datetime(2024, 1, 1, seq % 10, 50) for seq in seqs}
+        rows = [(seq, ts, seq % 10, None, 5, None, None, "North", seq) for seq, ts in times.items()]
+        write_table(tmp_path, "user_log", rows)
+        return job(spark, str(tmp_path), output=f"{tmp_path}/job")
+
+    add(*range(60))
+    assert_rows(add(63), sql_rows(str(tmp_path), expected_sql(job).read_text()))
+    assert spark.read.parquet(str(published(tmp_path / "job" / table))).count() == n_written
+    if job is live_tables.stream_sliding_mean:
+        with pytest.raises(RuntimeError, match="has changed"):
+            add(61)
 
 
 def test_broken_messages_are_quarantined(spark, awkward_dir, tmp_path):
