@@ -15,9 +15,10 @@ from tallymill.operators.joins import union_all, with_placeholders
 from tallymill.operators.ordering import with_position, with_slice
 from tallymill.operators.revenue import partial_revenue, revenue
 from tallymill.sources import files
-from tallymill.sources.csv_files import csv_columns, read_csv, write_csv
+from tallymill.sources.csv_files import csv_columns, read_csv, read_csv_text, write_csv
 from tallymill.sources.feather import feather_columns, read_feather, write_feather
 from tallymill.sources.footers import read_footers, summarize_footers
+from tallymill.sources.inferred_csv import describe_columns, with_inferred_types
 from tallymill.sources.parquet import parquet_columns, read_by_key, read_parquet, store, write_by_key, write_parquet
 from tallymill.sources.reports import write_markdown, write_measured
 from tallymill.sources.tables import read_table, table_path
@@ -149,3 +150,24 @@ def parquet_footer_audit(
     """
     with job_folder(spark, output, "footer-audit") as folder:
         return summarize_footers(store(read_footers(spark, table_path(data_dir, table)), f"{folder}/chunks"))
+
+
+def load_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
+    """Store any folder of CSV files as Parquet, with names from the headers and inferred types, and describe it.
+
+    The output holds ``table``, and its rows, columns and bytes in ``metrics.json``.
+    """
+    typed = with_inferred_types(read_csv_text(spark, csv_dir))
+    with job_folder(spark, output, "inferred-load") as folder:
+        files.write_json(spark, f"{folder}/metrics.json", write_measured(typed, f"{folder}/table", write_parquet))
+    return describe_columns(read_parquet(spark, f"{folder}/table", typed.schema))
+
+
+def superseded_versions(spark: SparkSession, output: str) -> DataFrame:
+    """The version folders of a job's output or stored table that are no longer needed, with their sizes.
+
+    Nothing is removed. Hand the list to the storage's retention tool once no reader is left on those versions.
+    """
+    folders = [f"{output}/{name}" for name in Versions(spark, output).superseded()]
+    sizes = [(folder, files.size_bytes(spark, folder)) for folder in folders]
+    return spark.createDataFrame(sizes, "folder string, n_bytes bigint")

@@ -189,8 +189,8 @@ def test_layouts(spark, tables_dir, tmp_path, n_files):
     assert all(n_rows == sum(map(counts.get, countries)) for *_, n_rows, countries in report[:5])
     assert all(abs(n_rows - total / 5) <= 5 for *_, n_rows, _ in report[5:])
     assert len(list(published(tmp_path).glob("even/*.parquet"))) == (n_files or 5)
-    stored = spark.read.parquet(str(published(tmp_path) / "by_country")).drop("partition_no")
-    assert_rows(stored, read_table(spark, tables_dir, "ventas"))
+    for layout in sales.LAYOUTS:
+        assert_rows(spark.read.parquet(str(published(tmp_path) / layout)), read_table(spark, tables_dir, "ventas"))
 
 
 @pytest.mark.parametrize(
@@ -240,3 +240,32 @@ def test_saved_reports(spark, awkward_dir, tmp_path):
     assert "| fare_amount |" in (published(tmp_path / "profile") / "profile.md").read_text()
     sample = spark.read.parquet(str(published(tmp_path / "profile") / "sample"))
     assert sample.select("trip_id").distinct().count() == 100
+
+
+def test_superseded_versions_are_listed_and_left_in_place(spark, tmp_path):
+    for part in (0, 1, 1, 1, 1):
+        StoredTable(spark, str(tmp_path), {"part": F.col("id")}).replace_partitions(spark.range(part, part + 1))
+    listed = rows_of(exports.superseded_versions(spark, str(tmp_path)))
+    assert [folder[-9:] for folder, size in listed if size > 0] == ["v00000002", "v00000003"]
+    assert len(list(tmp_path.iterdir())) == 5
+
+
+def test_types_are_inferred_from_every_file(spark, tmp_path):
+    header = "whole,long,a.b c,when,late text,nothing"
+    texts = {
+        "a.csv": f'{header}\n-7,1,NaN,2024-02-29 23:59:59.5,1,\n"8",2,1e3,,2,""\n',
+        "b.csv": f'{header}\r\n,9223372036854775808,-.5,2024-03-31 02:30:00," 3,""x""\n",\r\n',
+    }
+    (inbox := tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (inbox / name).write_bytes(text.encode())
+    expected = [
+        ("whole", 1, "bigint", 2, 1, -7.0, 8.0, None),
+        ("long", 2, "double", 3, 0, 1.0, 2.0**63, None),
+        ("a.b c", 3, "double", 3, 0, -0.5, 1000.0, None),
+        ("when", 4, "timestamp", 2, 1, None, None, None),
+        ("late text", 5, "string", 3, 0, None, None, 9),
+        ("nothing", 6, "string", 0, 3, None, None, None),
+    ]
+    assert_rows(exports.load_csv_folder(spark, str(inbox), f"{tmp_path}/out"), expected)
+    assert metrics_of(tmp_path / "out").items() > {"rows": 3, "columns": 6}.items()
