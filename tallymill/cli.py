@@ -19,7 +19,7 @@ from tallymill.plans.retail import column_types, purchases, sales
 from tallymill.plans.storage import exports, load_tests, shop_orders
 from tallymill.plans.streams import live_tables, running_summaries
 from tallymill.plans.taxi import trips
-from tallymill.plans.weather import charts, ingest, skill
+from tallymill.plans.weather import binary_files, charts, derived, ingest, skill
 from tallymill.sources.parquet import write_parquet
 
 _JOB_MODULES = (
@@ -27,7 +27,7 @@ _JOB_MODULES = (
     *(sales, purchases, column_types, trips, word_counts),
     *(statistics, estimates, running_summaries, live_tables),
     *(similarity, features, regression),
-    *(ingest, charts, skill),
+    *(ingest, binary_files, derived, charts, skill),
 )
 
 Jobs = dict[str, Callable[..., DataFrame]]

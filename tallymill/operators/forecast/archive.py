@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import finite
@@ -35,16 +35,30 @@ class ForecastArchive:
         whole = messages.where(is_whole())
         self.table.upsert(unpack(whole), lambda stored, new: newest(stored.unionByName(new)), batch_id, whole)
 
+    def catch_up(self, feed: DataFrame) -> None:
+        """Merge those messages of a feed that no earlier call has, so that runs without news stay untouched.
+
+        Ids are recorded after their merge. A stop in between only makes the next call merge them again.
+        """
+        applied = StoredTable(self.table.spark, f"{self.table.path}/applied")
+        new = feed.join(applied.read(), "message_id", "left_anti") if applied.exists else feed
+        if not self.table.exists or not new.isEmpty():
+            self.merge(new)
+            applied.append(new.select("message_id"))
+
 
 def extract_region(
-    messages: DataFrame, path: str, box: Box, wanted: Column, steps_per_commit: int = STEPS_PER_COMMIT
+    messages: DataFrame, path: str, box: Box, wanted: str, steps_per_commit: int = STEPS_PER_COMMIT
 ) -> DataFrame:
     """File the nodes in ``box`` of the ``wanted`` messages with one folder per run and step, and read those back.
 
-    Steps that an earlier call finished are skipped, so a path belongs to one box and one choice of fields. Progress
-    is saved every ``steps_per_commit`` steps.
+    ``wanted`` is an SQL condition. Steps that an earlier call finished are skipped, so a path that holds another box
+    or choice of messages is refused. Progress is saved every ``steps_per_commit`` steps.
     """
     table = StoredTable(messages.sparkSession, path, {"run": run_label(), "step": F.format_string("%03d", "step_h")})
+    choice = {"box": list(box), "wanted": " ".join(wanted.split())}
+    if table.exists and table.properties != choice:
+        raise ValueError(f"{path} holds another extract: {table.properties}")
     reaches_box = f"lat0 >= {float(box.south)}D AND lat0 - (n_lat - 1) / {NODES_PER_DEGREE} <= {float(box.north)}D"
     candidates = messages.where(wanted).where(reaches_box)
     found = candidates.select(*STEP).distinct().select(table.partition_name(), F.expr("string(run_time)"))
@@ -58,5 +72,5 @@ def extract_region(
         return newest(unpack(chosen).where(box.contains())).withColumn("lon", signed_longitude()).drop("message_id")
 
     for steps in batched(sorted(run_of_step.keys() - table.partitions.keys()), steps_per_commit):
-        table.replace_partitions(rows_of(steps))
+        table.replace_partitions(rows_of(steps), properties=choice)
     return table.read(run_of_step) if table.exists else rows_of([])

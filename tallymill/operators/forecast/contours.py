@@ -5,23 +5,29 @@ one cell edge to another. Only the segments, a small fraction of the cells, are
 The globe's million cells bound such a group, however many runs the table holds.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.execution import spread_by
-from tallymill.functions.numeric import is_finite
 from tallymill.functions.weather import NODES_AROUND_GLOBE, NODES_PER_DEGREE
-
-# The (row, column) offsets of a cell's corners, anticlockwise from the south-west. Edge k joins corners k and k + 1.
-_CORNERS = ((0, 0), (0, 1), (1, 1), (1, 0))
+from tallymill.operators.forecast.cells import CORNER_OFFSETS, CORNERS, grid_cells
 
 _LINE = "line_no int, is_closed boolean, n_points int, lats array<double>, lons array<double>"
 
 
+class Every(NamedTuple):
+    """Contour levels at all multiples of ``spacing`` from ``origin``, as far as the values go."""
+
+    spacing: float
+    origin: float = 0
+
+
 def _crossings(high_corners: int, centre_is_high: bool) -> list[tuple[int, int]]:
     """The (from, to) edges of a cell's segments, with higher ground on the left. The centre settles saddles."""
     high = [bool(high_corners >> (corner % 4) & 1) for corner in range(5)]
@@ -35,8 +41,8 @@ def _point_on(edge: str) -> str:
     """SQL for where the contour crosses an edge, and an id that both cells along that edge agree on."""
     branches = []
     for number in range(4):
-        first, second = sorted((number, (number + 1) % 4), key=_CORNERS.__getitem__)
-        (row, column), runs_north = _CORNERS[first], number % 2
+        first, second = sorted((number, (number + 1) % 4), key=CORNER_OFFSETS.__getitem__)
+        (row, column), runs_north = CORNER_OFFSETS[first], number % 2
         along = f"(contour - corner{first}) / (corner{second} - corner{first})"
         first_node = f"(row + {row}) * {NODES_AROUND_GLOBE} + (col + {column}) % {NODES_AROUND_GLOBE}"
         branches.append(
@@ -48,31 +54,22 @@ def _point_on(edge: str) -> str:
     return f"CASE {edge} {' '.join(branches)} END"
 
 
-def contour_segments(values: DataFrame, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
+def contour_segments(values: DataFrame, by: Sequence[str], levels: Every | Sequence[float]) -> DataFrame:
     """One row per piece of contour in a cell: ``by``, ``contour``, and the points ``start`` and ``end``.
 
     A cell that lacks a finite value at any corner has none. Cells wrap around the globe.
     """
-    cells_of_node = ", ".join(
-        f"struct(node_row - {row} AS row, pmod(node_col - {column}, {NODES_AROUND_GLOBE}) AS col, {corner} AS corner)"
-        for corner, (row, column) in enumerate(_CORNERS)
-    )
-    corners = [f"corner{corner}" for corner in range(4)]
-    cells = (
-        values.where(is_finite("value"))
-        .withColumns(
-            {f"node_{axis}": F.expr(f"int({x} * {NODES_PER_DEGREE})") for axis, x in (("row", "lat"), ("col", "lon"))}
-        )
-        .select(*by, "value", F.expr(f"inline(array({cells_of_node}))"))
-        .groupBy(*by, "row", "col")
-        .agg(*[F.expr(f"max(if(corner = {number}, value, NULL)) AS {name}") for number, name in enumerate(corners)])
-        .dropna(subset=corners)
-    )
-    crossed = cells.withColumn("contour", F.explode(F.lit([float(level) for level in levels]))).where(
-        f"least({', '.join(corners)}) <= contour AND contour < greatest({', '.join(corners)})"
-    )
+    lowest, highest = F.least(*CORNERS), F.greatest(*CORNERS)
+    cells = grid_cells(values, by).dropna(subset=CORNERS)
+    if isinstance(levels, Every):
+        spacing, origin = map(float, levels)
+        multiples = F.sequence(F.floor((lowest - origin) / spacing), F.ceil((highest - origin) / spacing))
+        tried = cells.withColumn("k", F.explode(multiples)).withColumn("contour", origin + spacing * F.col("k"))
+    else:
+        tried = cells.withColumn("contour", F.explode(F.lit([float(level) for level in levels])))
+    crossed = tried.where((lowest <= F.col("contour")) & (F.col("contour") < highest))
     shapes = [[4 * a + b for a, b in _crossings(high, centre)] for centre in (False, True) for high in range(16)]
-    heights = [*corners, f"({' + '.join(corners)}) / 4"]
+    heights = [*CORNERS, f"({' + '.join(CORNERS)}) / 4"]
     shape = F.expr(" + ".join(f"if({height} > contour, {2**bit}, 0)" for bit, height in enumerate(heights)))
     segments = crossed.withColumn(
         "edges", F.explode(F.get(F.from_json(F.lit(str(shapes)), "array<array<int>>"), shape))
@@ -81,16 +78,26 @@ def contour_segments(values: DataFrame, by: Sequence[str], levels: Sequence[floa
     return segments.select(*by, "contour", *[F.expr(point).alias(name) for name, point in ends.items()])
 
 
-def _chains(starts: list[dict], ends: list[dict]) -> Iterator[list[dict]]:
-    """Follow segments end to start: first the open lines from their loose ends, then the closed ones."""
-    segments = {start["id"]: (start, end) for start, end in zip(starts, ends)}
-    reached = {end["id"] for end in ends}
-    for origin in sorted(segments, key=lambda edge: (edge in reached, edge)):
-        if origin in segments:
-            line = list(segments.pop(origin))
-            while line[-1]["id"] in segments:
-                line.append(segments.pop(line[-1]["id"])[1])
-            yield line
+def _chains(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For segments sorted by their start: their order along the lines, and where in that order each line begins.
+
+    Open lines come first, from their loose ends, and a closed one begins at its smallest edge. Each pass doubles
+    how far back along its line a segment looks.
+    """
+    own, n_passes = np.arange(len(starts)), len(starts).bit_length()
+    following = np.searchsorted(starts, ends) % len(starts)
+    goes_on, previous = starts[following] == ends, own.copy()
+    previous[following[goes_on]] = own[goes_on]
+    smallest, back = own, previous
+    for _ in range(n_passes):
+        smallest, back = np.minimum(smallest, smallest[back]), back[back]
+    is_closed = previous[back] != back
+    first = np.where(is_closed & (smallest == own), own, previous)
+    place = (first != own).astype(np.int64)
+    for _ in range(n_passes):
+        place, first = place + place[first], first[first]
+    order = np.lexsort([place, first, is_closed])
+    return order, np.flatnonzero(place[order] == 0)
 
 
 def link_segments(segments: DataFrame) -> DataFrame:
@@ -103,15 +110,22 @@ def link_segments(segments: DataFrame) -> DataFrame:
     names = keys.names
 
     def link(group: pa.Table) -> pa.Table:
-        lines = list(_chains(group["start"].to_pylist(), group["end"].to_pylist()))
+        group = group.flatten()
+        group = group.take(np.argsort(group["start.id"].to_numpy()))
+        starts, ends = group["start.id"].to_numpy(), group["end.id"].to_numpy()
+        order, begins = _chains(starts, ends)
+        # A line's points are the start of its first segment and the ends of all of them.
+        points = np.insert(order + len(order), begins, order[begins])
+        offsets = np.append(begins + np.arange(len(begins)), len(points)).astype(np.int32)
+        ids, lats, lons = (np.append(group[f"start.{x}"], group[f"end.{x}"])[points] for x in ("id", "lat", "lon"))
         described = {
-            "line_no": pa.array(range(len(lines)), pa.int32()),
-            "is_closed": [line[0]["id"] == line[-1]["id"] for line in lines],
-            "n_points": pa.array(map(len, lines), pa.int32()),
-            "lats": [[point["lat"] for point in line] for line in lines],
-            "lons": [[point["lon"] for point in line] for line in lines],
+            "line_no": np.arange(len(begins), dtype=np.int32),
+            "is_closed": ids[offsets[:-1]] == ids[offsets[1:] - 1],
+            "n_points": np.diff(offsets),
+            "lats": pa.ListArray.from_arrays(offsets, lats),
+            "lons": pa.ListArray.from_arrays(offsets, lons),
         }
-        return pa.table({name: group[name].take([0] * len(lines)) for name in names} | described)
+        return pa.table({name: group[name][: len(begins)] for name in names} | described)
 
     per_contour = spread_by(segments, *names).groupBy(*names)
     return per_contour.applyInArrow(link, StructType([*keys, *StructType.fromDDL(_LINE)]))

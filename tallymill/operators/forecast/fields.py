@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import quoted
 from tallymill.functions.numeric import finite, is_finite
 from tallymill.functions.weather import celsius, fahrenheit, hectopascals, height_metres, signed_longitude
+from tallymill.operators.joins import broadcast_if_few
 
 STEP = ["run_time", "step_h"]
 FIELD = ["short_name", "level_type", "level"]
@@ -27,14 +28,24 @@ class Field(NamedTuple):
     level_type: str
     level: int
 
-    def matches(self) -> Column:
-        """Whether a row belongs to this field, in a form that reaches the Parquet scan."""
+    def condition(self) -> str:
+        """SQL for whether a row belongs to this field, in a form that reaches the Parquet scan."""
         name, kind = quoted(self.short_name), quoted(self.level_type)
-        return F.expr(f"short_name = {name} AND level_type = {kind} AND level = {self.level:d}")
+        return f"short_name = {name} AND level_type = {kind} AND level = {self.level:d}"
+
+    def matches(self) -> Column:
+        """The :meth:`condition` as a column."""
+        return F.expr(self.condition())
+
+
+def any_of(*fields: Field) -> Column:
+    """Whether a row belongs to one of the fields."""
+    return reduce(operator.or_, (field.matches() for field in fields))
 
 
 TEMPERATURE_2M = Field("2t", "heightAboveGround", 2)
 TEMPERATURE_500 = Field("t", ISOBARIC, 500)
+TEMPERATURE_850 = Field("t", ISOBARIC, 850)
 HEIGHT_500 = Field("gh", ISOBARIC, 500)
 HEIGHT_850 = Field("gh", ISOBARIC, 850)
 U_WIND_850 = Field("u", ISOBARIC, 850)
@@ -69,14 +80,18 @@ def finite_values(grid: DataFrame) -> DataFrame:
     return grid.where(is_finite("value")).distinct()
 
 
-def field_values(grid: DataFrame, field: Field) -> DataFrame:
-    """One field's finite values over all runs and steps, without the field's own columns."""
-    return finite_values(grid.where(field.matches()).drop(*FIELD))
+def field_values(grid: DataFrame, field: Field, together: Sequence[str] = ()) -> DataFrame:
+    """One field's finite values over all runs and steps, without the field's own columns.
+
+    The shuffle that drops repeated rows can be made on the keys ``together``, so that it serves the next step too.
+    """
+    rows = grid.where(field.matches()).drop(*FIELD)
+    return finite_values(rows.repartition(*together) if together else rows)
 
 
 def side_by_side(grid: DataFrame, **fields: Field) -> DataFrame:
     """One row per step and node that has any of the fields, with a column for each. One shuffle, and no join."""
-    wanted = grid.where(reduce(operator.or_, (field.matches() for field in fields.values()))).where(is_finite("value"))
+    wanted = grid.where(any_of(*fields.values())).where(is_finite("value"))
     value = F.col("value")
     columns = [F.max(F.when(field.matches(), value)).alias(name) for name, field in fields.items()]
     return wanted.groupBy(*STEP, *NODE).agg(*columns)
@@ -85,10 +100,9 @@ def side_by_side(grid: DataFrame, **fields: Field) -> DataFrame:
 def with_totals(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put aggregates over a run or step on each of its rows.
 
-    A window would pull the whole run through one task. A join lets Spark broadcast the totals once it has seen
-    their size, and otherwise split the large runs.
+    A window would pull the whole run through one task, and so would a shuffle for a join.
     """
-    return rows.join(rows.groupBy(*by).agg(*aggregates), list(by))
+    return rows.join(broadcast_if_few(rows.groupBy(*by).agg(*aggregates)), list(by))
 
 
 def at_nearest_level(grid: DataFrame, wanted: Field) -> DataFrame:
@@ -96,7 +110,7 @@ def at_nearest_level(grid: DataFrame, wanted: Field) -> DataFrame:
     rows = grid.where((F.col("short_name") == wanted.short_name) & (F.col("level_type") == wanted.level_type))
     # A quarter level of bias settles ties without changing any other order.
     nearest = rows.groupBy(*STEP).agg(F.expr(f"min_by(level, abs(level - {wanted.level + 0.25}D)) AS level"))
-    chosen = rows.join(nearest, [*STEP, "level"], "left_semi")
+    chosen = rows.join(broadcast_if_few(nearest), [*STEP, "level"], "left_semi")
     return chosen.select(*STEP, *NODE, "level", finite("value").alias("value")).distinct()
 
 

@@ -16,13 +16,13 @@ from tallymill.functions.weather import (
     wind_speed,
 )
 from tallymill.operators.forecast import fields
-from tallymill.operators.forecast.contours import contour_segments, link_segments
+from tallymill.operators.forecast.contours import Every, contour_segments, link_segments
 from tallymill.operators.forecast.fields import FIELD, NODE, STEP, Box, Field, field_values, side_by_side, with_totals
 from tallymill.operators.forecast.nodes import at_places, regular_nodes
 from tallymill.operators.joins import union_all
 from tallymill.sources.tables import read_table
 
-# The edges of the charts' colour bands and contours.
+# The edges of the charts' colour bands.
 TEMPERATURE_EDGES_C = range(10, 41, 2)
 PRESSURE_EDGES_HPA = range(990, 1027, 4)
 HEIGHT_EDGES_M = range(5400, 5881, 40)
@@ -39,9 +39,9 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_t500_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 500 hPa temperature in Celsius over each run's steps per node, with the run's coldest and warmest mean."""
-    per_node = field_values(_grid(spark, data_dir), fields.TEMPERATURE_500).groupBy("run_time", *NODE)
-    # Dividing by the reported count, rather than using avg, lets the totals share this aggregation's shuffle.
-    means = per_node.agg(F.count("*").alias("n_steps"), celsius(F.expr("sum(value) / count(*)")).alias("mean_c"))
+    series = ["run_time", *NODE]
+    per_node = field_values(_grid(spark, data_dir), fields.TEMPERATURE_500, series).groupBy(*series)
+    means = per_node.agg(F.count("*").alias("n_steps"), celsius(F.avg("value")).alias("mean_c"))
     return with_totals(
         means, ["run_time"], F.min("mean_c").alias("region_min_c"), F.max("mean_c").alias("region_max_c")
     )
@@ -87,12 +87,22 @@ def forecast_wind_map(spark: SparkSession, data_dir: str, barb_every: int = 4) -
     return nodes.withColumns({"speed_band": band("speed", WIND_EDGES_M_S), "has_barb": F.expr(has_barb)})
 
 
-def forecast_contour_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isobars in hPa and 500 hPa height contours in metres, as connected lines for every run and step."""
+def forecast_contour_lines(
+    spark: SparkSession,
+    data_dir: str,
+    isobar_hpa: float = PRESSURE_EDGES_HPA.step,
+    height_m: float = HEIGHT_EDGES_M.step,
+) -> DataFrame:
+    """Isobars in hPa and 500 hPa height contours in metres, as connected lines for every run and step.
+
+    They are ``isobar_hpa`` and ``height_m`` apart, in step with the charts' bands, and reach the deepest low and the
+    highest high.
+    """
     grid = _grid(spark, data_dir)
     pressure = grid.where(fields.SEA_LEVEL_PRESSURE.matches()).withColumn("value", hectopascals("value"))
-    isobars = contour_segments(pressure, [*STEP, *FIELD], PRESSURE_EDGES_HPA)
-    heights = contour_segments(grid.where(fields.HEIGHT_500.matches()), [*STEP, *FIELD], HEIGHT_EDGES_M)
+    height = grid.where(fields.HEIGHT_500.matches())
+    isobars = contour_segments(pressure, [*STEP, *FIELD], Every(isobar_hpa, PRESSURE_EDGES_HPA.start))
+    heights = contour_segments(height, [*STEP, *FIELD], Every(height_m, HEIGHT_EDGES_M.start))
     return link_segments(isobars.union(heights))
 
 

@@ -1,4 +1,4 @@
-"""From the forecast feed and from GRIB2 files to grid tables, and what those tables hold."""
+"""From the forecast feed to grid tables, and what those tables hold."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,11 +12,9 @@ from tallymill.operators.forecast import fields
 from tallymill.operators.forecast.archive import ForecastArchive, extract_region
 from tallymill.operators.forecast.fields import GRID_KEY, Box
 from tallymill.operators.forecast.messages import rejected
-from tallymill.sources.grib import decode_grib, index_grib
-from tallymill.sources.parquet import store
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.tables import read_table
-from tallymill.sources.versions import job_folder, output_path
+from tallymill.sources.versions import output_path
 
 # The regional extract: the Iberian Peninsula with a margin, and the steps, variables and levels of its charts.
 IBERIA = Box(south=34, north=46, west=-15, east=10)
@@ -46,12 +44,13 @@ def forecast_region_extract(
     """File a region's chart fields from the feed in ``region``, by run and step, and ``quarantine`` broken messages.
 
     ``box`` is south, north, west and east. ``run_date`` and ``run_hour`` limit the job to one run. Steps that are
-    in the output already are not done again.
+    in the output already are not done again, and an output made with another box or other steps is refused.
     """
     messages = read_table(spark, data_dir, "forecast_messages")
     if run_date:
         messages = messages.where(_is_run(run_date, run_hour))
-    wanted = F.col("step_h").isin(list(steps)) & F.expr(f"short_name IN {EXTRACT_VARIABLES} AND ({EXTRACT_LEVELS})")
+    hours = ", ".join(f"{step:d}" for step in sorted(steps))
+    wanted = f"step_h IN ({hours or 'NULL'}) AND short_name IN {EXTRACT_VARIABLES} AND ({EXTRACT_LEVELS})"
     output = output_path(spark, output, "region-extract")
     region, _ = run_together(
         spark,
@@ -74,25 +73,10 @@ def forecast_archive_upsert(spark: SparkSession, data_dir: str, output: str | No
     archive = ForecastArchive(spark, f"{output}/archive")
     grid = read_table(spark, data_dir, "forecast_grid")
     run_together(spark, lambda: archive.seed(grid), lambda: _quarantine(messages, output))
-    archive.merge(messages)
+    archive.catch_up(messages)
     return archive.table.read().select(*GRID_KEY, valid_time(), "value", "message_id")
 
 
-def decode_forecast_files(
-    spark: SparkSession, grib_dir: str, short_names: Sequence[str] = (), output: str | None = None
-) -> DataFrame:
-    """Decode a folder of GRIB2 files, or only some variables in them, into grid rows.
-
-    The output ``index`` lists every field with its place in its file, and the problem if it cannot be decoded.
-    Where fields overlap, the later one holds, by file name and then by offset. Ensemble members are left out.
-    """
-    with job_folder(spark, output, "grib-index") as folder:
-        index = store(index_grib(spark, grib_dir), f"{folder}/index").where("member_no IS NULL")
-    if short_names:
-        index = index.where(F.col("short_name").isin(list(short_names)))
-    return decode_grib(index).groupBy(*GRID_KEY).agg(F.expr("max_by(value, struct(file, offset)) AS value"))
-
-
 def forecast_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs, fields and steps that the archive holds, with its missing values and double loads."""
     return fields.catalog(read_table(spark, data_dir, "forecast_grid"))

@@ -10,7 +10,7 @@ else, and any message that is cut short or badly framed, is listed in the index
 Packed values that contradict their own header fail the job.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from tallymill.execution import few_waves, spread_by
 from tallymill.functions.numeric import finite
 from tallymill.functions.text import look_up
-from tallymill.sources.files import arrow_location, list_files
+from tallymill.sources.files import arrow_location, list_all_files, list_files
 from tallymill.sources.grib_packing import PACKINGS, unpack_values
 
 # WMO code table 4.2: "discipline.category.number" of the common variables, with their usual short names.
@@ -52,8 +52,9 @@ LEVEL_TYPES = {1: "surface", 100: "isobaricInhPa", 101: "meanSea", 103: "heightA
 HOURS_PER_UNIT = {1: 1, 2: 24, 10: 3, 11: 6, 12: 12}
 
 _HEADER_SECTIONS = {1: "identification", 3: "grid", 4: "product", 5: "packing"}
-_INDEX = """file string, offset bigint, problem string, discipline int, identification binary, grid binary,
-    product binary, packing binary, bitmap_at bigint, bitmap_bytes bigint, data_at bigint, data_bytes bigint"""
+_INDEX = """file string, offset bigint, n_bytes bigint, problem string, discipline int,
+    identification binary, grid binary, product binary, packing binary,
+    bitmap_at bigint, bitmap_bytes bigint, data_at bigint, data_bytes bigint"""
 _START, _END = b"GRIB", b"7777"
 _SEARCH_BYTES = 1 << 16
 _INDEX_BATCH_ROWS = 10_000
@@ -76,14 +77,14 @@ def _fields_of_message(source: pa.NativeFile, offset: int, size: int) -> tuple[l
     end = offset + int.from_bytes(indicator[8:])
     if indicator[7:8] != b"\x02":
         raise ValueError("not edition 2")
-    if not offset + 16 < end <= size or source.read_at(4, end - 4) != _END:
+    if not offset + 20 <= end <= size or source.read_at(4, end - 4) != _END:
         raise ValueError("cut short")
-    fields, current, last_bitmap, at = [], {"discipline": indicator[6]}, {}, offset + 16
+    fields, current, last_bitmap, at = [], {"discipline": indicator[6], "n_bytes": end - offset}, {}, offset + 16
     while at < end - len(_END):
         head = source.read_at(6, at).ljust(6)
         length, number = int.from_bytes(head[:4]), head[4]
         if not 5 <= length <= end - len(_END) - at:
-            raise ValueError("damaged section")
+            return [{"n_bytes": end - offset, "problem": "damaged section"}], end
         if number in _HEADER_SECTIONS:
             current[_HEADER_SECTIONS[number]] = source.read_at(length, at)
         elif number == 6:
@@ -93,7 +94,7 @@ def _fields_of_message(source: pa.NativeFile, offset: int, size: int) -> tuple[l
         elif number == 7:
             fields.append(current | {"data_at": at + 5, "data_bytes": length - 5})
         at += length
-    return fields, end
+    return fields or [current | {"problem": "no data section"}], end
 
 
 def _fields_of_file(path: str) -> Iterator[dict[str, Any]]:
@@ -119,7 +120,7 @@ def _signed(section: str, first: int, n_octets: int = 1) -> str:
     return f"if({number} >= {sign}, {sign} - {number}, {number})"
 
 
-def _decode_headers(sections: DataFrame) -> DataFrame:
+def _decode_headers(sections: DataFrame, names: Collection[str] | None) -> DataFrame:
     # Product templates 1 and 11 add an ensemble member; 8 and 11 add a time range, whose end is the step.
     range_at = "if(template = 8, 49, 52)"
     scaled_height = f"{_signed('product', 25, 4)} / pow(10, {_signed('product', 24)})"
@@ -127,7 +128,7 @@ def _decode_headers(sections: DataFrame) -> DataFrame:
         "*",
         f"concat_ws('.', discipline, {_unsigned('product', 10)}, {_unsigned('product', 11)}) AS variable",
         f"int({_unsigned('product', 23)}) AS surface",
-        f"if({_unsigned('product', 24)} = 255, 0, {scaled_height}) AS height",
+        f"if({_unsigned('product', 24)} = 255 OR surface IN (1, 101), 0, {scaled_height}) AS height",
         f"int({_unsigned('product', 18)}) AS lead_unit",
         f"{_signed('product', 19, 4)} AS lead",
         f"if(template IN (8, 11), int({_unsigned('product', range_at)}), 1) AS range_unit",
@@ -145,20 +146,24 @@ def _decode_headers(sections: DataFrame) -> DataFrame:
             "level": F.expr("try_cast(rint(if(surface = 100, height / 100, height)) AS int)"),
         }
     )
+    at_height = F.expr(f"if(surface = 103 AND concat(level, name) IN {NAMED_HEIGHTS}, concat(level, name), NULL)")
+    spellings = [name if names is None else F.when(name.isin(list(names)), name) for name in (at_height, F.col("name"))]
     problem = f"""CASE
         WHEN problem IS NOT NULL THEN problem
         WHEN ({_unsigned("grid", 13, 2)} = 0 AND (scanning & 63) = 0) IS NOT TRUE THEN 'unsupported grid'
         WHEN (template IN (0, 1, 8, 11)) IS NOT TRUE THEN 'unsupported product'
         WHEN ({_unsigned("packing", 10, 2)} IN {PACKINGS}) IS NOT TRUE THEN 'unsupported packing'
-        WHEN run_time IS NULL OR step_h IS NULL THEN 'unsupported time' END"""
-    return described.selectExpr(
+        WHEN run_time IS NULL OR step_h IS NULL THEN 'unsupported time'
+        WHEN short_name IS NULL THEN 'unnamed variable' END"""
+    return described.withColumn("short_name", F.coalesce(*spellings)).selectExpr(
         "file",
         "offset",
+        "n_bytes",
         f"{problem} AS problem",
         "run_time",
         "step_h",
         f"if(template IN (1, 11), int({_unsigned('product', 36)}), NULL) AS member_no",
-        f"if(surface = 103 AND concat(level, name) IN {NAMED_HEIGHTS}, concat(level, name), name) AS short_name",
+        "short_name",
         "level_type",
         "level",
         f"{_unsigned('grid', 35, 4)} AS n_lat",
@@ -167,12 +172,17 @@ def _decode_headers(sections: DataFrame) -> DataFrame:
         f"{_signed('grid', 51, 4)} AS lon0_micro",
         f"{_unsigned('grid', 68, 4)} * if((scanning & 64) = 0, -1, 1) AS lat_step_micro",
         f"{_unsigned('grid', 64, 4)} * if((scanning & 128) = 0, 1, -1) AS lon_step_micro",
+        f"int({_unsigned('packing', 10, 2)}) AS packing",
         "struct(packing, bitmap_at, bitmap_bytes, data_at, data_bytes) AS storage",
     )
 
 
-def index_grib(spark: SparkSession, path: str) -> DataFrame:
-    """One row per field of all GRIB2 files under ``path``: what it is, where it lies, and any ``problem``."""
+def index_grib(spark: SparkSession, path: str, names: Collection[str] | None = None) -> DataFrame:
+    """One row per field of all GRIB2 files under ``path``: what it is, where it lies, and any ``problem``.
+
+    ``n_bytes`` is the length of its message, and null for a start marker that opens none. A variable without a usual
+    name goes by its code. If ``names`` are given, only those are used, and a variable without one is a problem.
+    """
     schema = StructType.fromDDL(_INDEX)
     arrow_schema = to_arrow_schema(schema)
 
@@ -181,7 +191,19 @@ def index_grib(spark: SparkSession, path: str) -> DataFrame:
         for some in batched(fields, _INDEX_BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
 
-    return _decode_headers(few_waves(list_files(spark, path)).mapInArrow(index, schema))
+    return _decode_headers(few_waves(list_files(spark, path)).mapInArrow(index, schema), names)
+
+
+def audit_files(index: DataFrame, path: str) -> DataFrame:
+    """Per ``file`` under ``path``: its bytes, its messages, the unreadable ones, and the bytes outside all of them."""
+    framed = index.where("n_bytes IS NOT NULL")
+    messages = framed.groupBy("file", "offset", "n_bytes").agg(F.max("problem").alias("bad"))
+    found = messages.groupBy(F.col("file").alias("path")).agg(
+        F.count("*").alias("n_messages"), F.count("bad").alias("n_unreadable"), F.sum("n_bytes").alias("framed")
+    )
+    files = list_all_files(index.sparkSession, path).join(found, "path", "left").fillna(0)
+    sizes = "length AS n_bytes", "n_messages", "n_unreadable", "length - framed AS n_stray_bytes"
+    return files.selectExpr("path AS file", *sizes)
 
 
 def _values_of_fields(fields: pa.RecordBatch) -> Iterator[Any]:

@@ -26,6 +26,7 @@ SCHEMAS = {
     "ensemble_grid": f"run_time timestamp_ntz, step_h int, member_no int, {_FIELD}, {_NODE_VALUE}",
     "forecast_messages": f"""message_id bigint, received_at timestamp_ntz, run_time timestamp_ntz, step_h int,
         {_FIELD}, lat0 double, lon0 double, n_lat int, n_lon int, vals array<double>""",
+    "forecast_files": "file_id bigint, content binary",
     "climatology": f"{_FIELD}, month_no int, {_NODE_VALUE}",
     "places": "place_id bigint, place_name string, lat double, lon double",
 }

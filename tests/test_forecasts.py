@@ -1,18 +1,19 @@
 """The forecast archive, regional extracts and contour lines."""
 
 import math
+import re
 from collections import Counter
 from datetime import datetime
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
+from tallymill.operators import joins
 from tallymill.operators.forecast.archive import ForecastArchive, extract_region
-from tallymill.operators.forecast.contours import contour_segments, link_segments
+from tallymill.operators.forecast.contours import Every, contour_segments, link_segments
 from tallymill.operators.forecast.fields import Box
 from tallymill.operators.forecast.nodes import regular_nodes
-from tallymill.plans.weather import charts, ingest
+from tallymill.plans.weather import charts, derived, ingest
 from tallymill.sources import files
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.tables import read_table
@@ -33,11 +34,21 @@ def test_messages_may_come_twice_and_in_any_portions(spark, awkward_dir, tmp_pat
 def test_a_second_upsert_changes_nothing(spark, awkward_dir, tmp_path):
     job = ingest.forecast_archive_upsert
     job(spark, awkward_dir, str(tmp_path))
+    written = set(tmp_path.glob("archive/**/*.parquet"))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, expected_sql(job).read_text())
+    assert set(tmp_path.glob("archive/**/*.parquet")) == written
     broken = "SELECT message_id FROM forecast_messages WHERE len(vals) IS DISTINCT FROM n_lat::BIGINT * n_lon"
     assert_rows(StoredTable(spark, f"{tmp_path}/quarantine").read().select("message_id"), sql_rows(awkward_dir, broken))
 
 
+def test_a_late_message_rewrites_only_its_run(spark, awkward_dir, tmp_path):
+    feed, archive = read_table(spark, awkward_dir, "forecast_messages"), ForecastArchive(spark, str(tmp_path))
+    (oldest,) = min(sql_rows(awkward_dir, "SELECT message_id FROM forecast_messages WHERE len(vals) / n_lat = n_lon"))
+    archive.catch_up(feed.where(f"message_id != {oldest}"))
+    archive.catch_up(feed)
+    assert sorted(folder[:9] for folder in archive.table.partitions.values()) == ["v00000001", "v00000002"]
+
+
 def test_extract_of_one_run_is_not_done_again(spark, shared_dir, tmp_path):
     job = ingest.forecast_region_extract
     one_run = job(spark, shared_dir, "2025-07-01", 12, output=str(tmp_path))
@@ -46,13 +57,16 @@ def test_extract_of_one_run_is_not_done_again(spark, shared_dir, tmp_path):
     assert [path.parts[-3] for path in tmp_path.glob("region/*/run=20250701T1200/step=006")] == ["v00000001"]
     with pytest.raises(ValueError, match="runs start"):
         job(spark, shared_dir, "2025-07-01", 7)
+    for change in ({"box": (34, 46, 0, 10)}, {"steps": [0, 3]}):
+        with pytest.raises(ValueError, match="another extract"):
+            job(spark, shared_dir, output=str(tmp_path), **change)
 
 
 def test_a_stopped_extract_redoes_only_unfinished_steps(spark, awkward_dir, tmp_path):
     messages, commit = read_table(spark, awkward_dir, "forecast_messages"), files.commit_json
 
     def extract(name):
-        return extract_region(messages, f"{tmp_path}/{name}", ingest.IBERIA, F.lit(True), steps_per_commit=3)
+        return extract_region(messages, f"{tmp_path}/{name}", ingest.IBERIA, "true", steps_per_commit=3)
 
     def commit_only_first(session, path, facts):
         if "v00000002" in path:
@@ -80,6 +94,31 @@ def test_field_selection_reaches_the_scan(spark, shared_dir):
     assert "EqualTo(short_name,t)" in plan and "EqualTo(level,500)" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize("job", [charts.forecast_t500_mean, charts.forecast_thickness, charts.forecast_nearest_level])
+def test_grid_rows_are_shuffled_only_by_node(spark, awkward_dir, settings, monkeypatch, job):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    (keys,) = re.findall(r"Exchange hashpartitioning\(.*", plan_of(job(spark, awkward_dir)))
+    assert "lat" in keys and "lon" in keys
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, expected_sql(job).read_text())
+
+
+def test_a_lifted_parcel_keeps_its_theta(spark, tmp_path):
+    def theta(kelvin, hpa):
+        vapour = 6.112 * math.exp(17.67 * (kelvin - 273.15) / (kelvin - 29.65))
+        return kelvin * (1000 / hpa) ** (287 / 1004) * math.exp(2.5e6 * 0.622 * vapour / (hpa - vapour) / 1004 / kelvin)
+
+    starts = [149.9, 150, 250, 293.15, 330, 330.1, NAN]
+    levels = [(step, level, value) for step, start in enumerate(starts) for level, value in ((850, start), (500, 260))]
+    rows = [(datetime(2025, 1, 1), step, "t", "isobaricInhPa", level, 0, 0, value) for step, level, value in levels]
+    write_table(tmp_path, "forecast_grid", rows * 2)
+    found = sorted(rows_of(derived.forecast_parcel_stability(spark, str(tmp_path))))
+    too_cold, *lifted, too_hot = (row[4:] for row in found)
+    assert too_cold == too_hot == (None, None)
+    for start, (parcel, index) in zip(starts[1:5], lifted, strict=True):
+        assert theta(parcel - 1e-7, 500) < theta(start, 850) < theta(parcel + 1e-7, 500) and index == 260 - parcel
+
+
 @pytest.fixture
 def trace(frame):
     """The contour lines of a function of the node's (row, column), around the zero meridian and the equator."""
@@ -101,6 +140,11 @@ def test_a_peak_gives_closed_anticlockwise_rings(trace):
         assert points[0] == points[-1] and area == pytest.approx(math.pi * (ring.contour / 4) ** 2, rel=0.03)
 
 
+def test_evenly_spaced_levels_follow_the_values(trace):
+    lines = trace(lambda row, column: 1000 + 30 * column, Every(50, origin=10))
+    assert [(line.contour, line.n_points) for line in lines] == [(level, 17) for level in range(760, 1240, 50)]
+
+
 def test_a_missing_value_cuts_a_line(trace):
     south, north = trace(lambda row, column: NAN if (row, column) == (0, 0) else column, [-0.5])
     assert south.lats == [row / 4 for row in range(-1, -9, -1)] and north.lats == [row / 4 for row in range(8, 0, -1)]
@@ -124,7 +168,7 @@ def test_contours_use_every_crossing_of_every_whole_cell_once(spark, shared_dir)
         ]
         heights = [values.get((*chart, *corner)) for corner in corners]
         if None not in heights:
-            for level in charts.HEIGHT_EDGES_M if chart[2] == "gh" else charts.PRESSURE_EDGES_HPA:
+            for level in range(4800, 6400, 40) if chart[2] == "gh" else range(942, 1080, 4):
                 expected[(*chart, level)] += sum((a > level) != (b > level) for a, b in pairwise(heights)) // 2
     found = Counter()
     for line in charts.forecast_contour_lines(spark, shared_dir).toArrow().to_pylist():

@@ -7,10 +7,10 @@ from itertools import batched
 import numpy as np
 import pytest
 
-from tallymill.plans.weather.ingest import decode_forecast_files
+from tallymill.plans.weather.binary_files import decode_forecast_files, index_forecast_files, report_forecast_runs
 from tallymill.sources.grib import decode_grib, index_grib
 from tallymill.sources.grib_packing import unpack_values
-from tests.support import NAN, assert_rows, published
+from tests.support import NAN, assert_rows, metrics_of, published
 
 RUN = datetime(2024, 3, 31, 2)
 NUMBERS = [5, 9, 14, 14, 14, 14, 3, 0, 700, 701, 699]
@@ -138,7 +138,8 @@ def test_damage_is_listed_and_the_rest_is_decoded(spark, tmp_path):
     damaged = [temperature(1)[:60], b"GRIB\x00\x00\x10\x01", temperature(1, template=30), message(values([1]))]
     (inbox / "a.grb2").write_bytes(b"".join([*damaged, temperature(2), temperature(3), b"GRIB"]))
     (inbox / "b.grb2").write_bytes(message(grid(40, 0), product(3, 1, 6, 101, 0), values([9] * 6)))
-    rows = decode_forecast_files(spark, str(inbox), ["2t"], f"{tmp_path}/out")
+    with pytest.warns(RuntimeWarning, match="'unsupported grid': 2"):
+        rows = decode_forecast_files(spark, str(inbox), ["2t"], output=f"{tmp_path}/out")
     assert [(row.short_name, row.value) for row in rows.collect()] == [("2t", 3.0)] * 6
     problems = [
         row.problem for row in spark.read.parquet(str(published(tmp_path / "out") / "index")).sort("offset").collect()
@@ -150,3 +151,50 @@ def test_damage_is_listed_and_the_rest_is_decoded(spark, tmp_path):
         "unsupported grid",
         "not edition 2",
     ]
+
+
+def isobaric(category, number, step, hpa, *data, member=None):
+    ensemble = {} if member is None else {"template": 1, "rest": octets(3, 1, member, 1, 30, 1)}
+    return message(grid(40, 0), product(category, number, step, 100, 100 * hpa, **ensemble), values(*data))
+
+
+def test_members_are_kept_apart_and_levels_can_be_chosen(spark, tmp_path):
+    chosen = [isobaric(0, 0, 6, 500, [member or 9] * 6, member=member) for member in (None, 1, 2)]
+    (tmp_path / "a.grb2").write_bytes(b"".join([*chosen, isobaric(0, 0, 6, 850, [5] * 6)]))
+    rows = decode_forecast_files(spark, str(tmp_path), level_types=["isobaricInhPa"], levels=[500])
+    assert_rows(rows.select("member_no", "value"), [(None, 9.0), (1, 1.0), (2, 2.0)] * 6)
+
+
+@pytest.mark.filterwarnings("ignore:not everything")
+def test_index_and_audit_account_for_every_byte(spark, tmp_path):
+    wind = message(grid(40, 0), product(2, 2, 6, 103, 10), values([1] * 6))
+    private = message(grid(40, 0), product(0, 0, 6, 103, 2), packing(6, 50_000, 7), section(7, b"GRIB7777"))
+    unnamed = isobaric(2, 8, 0, 700, [1] * 6, member=4)
+    contents = {"a b%.grb2": b"ab" + wind + private + unnamed + wind[:50], "empty": b"", "page": b"<html>404"}
+    (inbox := tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+    expected = [
+        (2, len(wind), RUN, 6, None, "u", "heightAboveGround", 10, 2, 3, 0, True),
+        (2 + len(wind), len(private), RUN, 6, None, "2t", "heightAboveGround", 2, 2, 3, 50_000, False),
+        (2 + len(wind + private), len(unnamed), RUN, 0, 4, None, "isobaricInhPa", 700, 2, 3, 0, False),
+    ]
+    assert_rows(index_forecast_files(spark, str(inbox), output=f"{tmp_path}/out").drop("file"), expected)
+    audit = spark.read.parquet(str(published(tmp_path / "out") / "files")).drop("file")
+    assert_rows(audit, [(len(contents["a b%.grb2"]), 3, 2, 52), (0, 0, 0, 0), (9, 0, 0, 9)])
+    assert metrics_of(tmp_path / "out").items() > {"n_files": 3, "n_unreadable": 2, "n_stray_bytes": 61}.items()
+
+
+def test_run_report_takes_the_last_message_even_where_it_has_no_value(spark, tmp_path):
+    first_two, none = b"\x00\xc0", b"\x00\x00"
+    early = [isobaric(0, 0, step, 500, [99] * 6) for step in (0, 18)] + [isobaric(3, 5, 12, 850, [10] * 6)]
+    late = [
+        isobaric(0, 0, 0, 500, [1] * 6),
+        isobaric(0, 0, 0, 500, [10, 20], first_two),
+        isobaric(0, 0, 18, 500, [], none),
+        isobaric(0, 0, 6, 500, [30, 80], first_two),
+        isobaric(3, 5, 12, 500, [50, 60], first_two),
+    ]
+    (tmp_path / "1.grb2").write_bytes(b"".join(early))
+    (tmp_path / "2.grb2").write_bytes(b"".join([*late, isobaric(0, 0, 6, 500, [0] * 6, member=1)]))
+    assert_rows(report_forecast_runs(spark, str(tmp_path)), [(RUN, 3, 2, 20 - 273.15, 50 - 273.15, 2, 45.0)])
