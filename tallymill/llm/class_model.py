@@ -2,15 +2,17 @@
 
 Tokens are the runs of characters other than ASCII white space, with A-Z in lower case, and one end per text.
 
-All counts cover all training text. Exchange clustering moves *units* between classes: the end, each of the most
-frequent words, and the groups of all other words by their ending. So every word has a class, even an unseen one,
-while the matrix that is clustered has a fixed size. Every word keeps its own count for its emission probability.
-The counts of a bounded number of common words are broadcast, and all other words meet theirs in a join, which
-therefore has no frequent key from the training text.
+All counts cover all training text. Exchange clustering moves *units* between classes: the end, single words, and the
+groups of all other words by their ending. So every word has a class, even an unseen one. It runs in two phases. The
+classes take shape on a matrix of fixed size, in which only the most frequent words are single. Then the many words
+of middling frequency leave their groups and make their moves side by side on the cluster (Uszkoreit and Brants 2008).
+
+Every word keeps its own count for its emission probability. The counts of a bounded number of common words are
+broadcast, and all other words meet theirs in a join, which therefore has no frequent key from the training text.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import few_waves, materialize
+from tallymill.execution import few_waves, materialize, spread_by
 from tallymill.llm.batches import Words, as_lists, bounded, bytes_of, sums_between
 from tallymill.llm.documents import doc_id, on_all_cores
-from tallymill.llm.exchange import class_bigrams, exchange
+from tallymill.llm.exchange import class_bigrams, exchange, move
 
 N_CLASSES = 64
-SINGLE_WORDS = 1536
+FIRST_WORDS = 1536
+SINGLE_WORDS = 1 << 16
+MIN_SINGLE_COUNT = 20
 ENDING_GROUPS = 509
 SWEEPS = 6
+SHARES = 1024
 SMOOTHING = 0.5
 
 COMMON_WORDS = 1 << 18
@@ -37,19 +42,37 @@ END = 0
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``common`` holds the commonest words and their counts, by falling count; ``rare`` is the table of the rest."""
+    """``common`` holds the commonest words and their counts, by falling count. The first ``n_single`` are units."""
 
     common: Broadcast
-    rare: DataFrame
     n_single: int
     n_groups: int
 
+    @property
+    def n_units(self) -> int:
+        """The end comes first, then the single words, then the groups."""
+        return 1 + self.n_single + self.n_groups
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's rank among the common words, or their number if it is none of them, and its unit."""
+        common = self.common.value[0]
+        ranks = pc.index_in(words, common.cast(words.type)).fill_null(len(common)).to_numpy()
+        (data, offsets), ending = bytes_of(words), np.zeros(len(words), np.int64)
+        for back in range(ENDING_BYTES, 0, -1):
+            ending = ending << 8 | data[np.maximum(offsets[1:] - back, offsets[:-1])]
+        return ranks, 1 + np.where(ranks < self.n_single, ranks, self.n_single + ending % self.n_groups)
+
+    def bigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For batches of texts, the unit before each token and its own."""
+        return (_bigrams(words, self.look_up(words.distinct)[1]) for words in map(_words, bounded(batches)))
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The class of each unit, the counts of the bigrams of classes, and how many distinct tokens each class has."""
+    """The counts of the ``rare`` words, each unit's class, the class bigram counts, and the types per class."""
 
     lexicon: Lexicon
+    rare: DataFrame
     classes: np.ndarray
     transitions: np.ndarray
     class_types: np.ndarray
@@ -64,22 +87,15 @@ def _words(batch: pa.RecordBatch) -> Words:
     return Words.between_spaces(pc.ascii_lower(batch["text"]))
 
 
-def _look_up(words: pa.Array, common: pa.Array, n_single: int, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's rank among the common words, or their number if it is none of them, and its unit."""
-    ranks = pc.index_in(words, common.cast(words.type)).fill_null(len(common)).to_numpy()
-    (data, offsets), ending = bytes_of(words), np.zeros(len(words), np.int64)
-    for back in range(ENDING_BYTES, 0, -1):
-        ending = ending << 8 | data[np.maximum(offsets[1:] - back, offsets[:-1])]
-    return ranks, 1 + np.where(ranks < n_single, ranks, n_single + ending % n_groups)
-
-
-def _bigram_cells(words: Words, labels: np.ndarray, n_labels: int) -> np.ndarray:
-    """Per token, ends included, the cell of its label after that of the token before. A text starts after an end."""
+def _bigrams(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per token, ends included, the label of the token before and its own. A text starts after an end."""
     stream = np.insert(labels[words.numbers], words.offsets, END)
-    return stream[:-1] * n_labels + stream[1:]
+    return stream[:-1], stream[1:]
 
 
-def _count_words(texts: DataFrame, single_words: int, n_groups: int, common_words: int) -> Lexicon:
+def _count_words(texts: DataFrame, common_words: int) -> tuple[pa.Table, DataFrame]:
+    """``word`` and count ``n`` of at most ``common_words`` commonest words, in order, and of the rest."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in map(_words, bounded(batches)):
             yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.numbers)})
@@ -89,57 +105,103 @@ def _count_words(texts: DataFrame, single_words: int, n_groups: int, common_word
     histogram = counts.groupBy("n").count().orderBy(F.desc("n")).limit(common_words + 1).toArrow()
     too_many = np.cumsum(histogram["count"].to_numpy()) > common_words
     is_rare = F.col("n") <= int(histogram["n"].to_numpy()[too_many].max(initial=0))
-    common = counts.where(~is_rare).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    shared = texts.sparkSession.sparkContext.broadcast((common["word"].combine_chunks(), common["n"].to_numpy()))
-    return Lexicon(shared, counts.where(is_rare), min(single_words, len(common)), n_groups)
+    return counts.where(~is_rare).toArrow().sort_by([("n", "descending"), ("word", "ascending")]), counts.where(is_rare)
 
 
-def _summed_cells(source: DataFrame, n_cells: int, cells_of: Callable[..., Iterator[np.ndarray]]) -> np.ndarray:
-    """How often ``cells_of`` yields each cell for the batches of a table. Each task sends its totals once."""
+def _cell_counts(source: DataFrame, n_cells: int, cells_of: Callable[..., Iterator[np.ndarray]]) -> DataFrame:
+    """Per task, how often ``cells_of`` yields each ``cell`` for the batches of a table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_cells, np.int64)
         for cells in cells_of(batches):
             np.add.at(counts, cells, 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+        yield from pa.table({"cell": np.flatnonzero(counts), "n": counts[counts > 0]}).to_batches(1 << 16)
+
+    return few_waves(source).mapInArrow(count, "cell bigint, n bigint")
 
-    cells, sums = few_waves(source).mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
+
+def _summed_cells(source: DataFrame, n_cells: int, cells_of: Callable[..., Iterator[np.ndarray]]) -> np.ndarray:
+    cells, sums = _cell_counts(source, n_cells, cells_of).groupBy("cell").sum("n").toArrow()
     return np.bincount(cells.to_numpy(), sums.to_numpy(), n_cells).astype(float, copy=False)
 
 
+def _count_bigrams(texts: DataFrame, lexicon: Lexicon, labels: np.ndarray, n_labels: int) -> np.ndarray:
+    """The matrix of bigram counts by the labels of the units."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (labels[before] * n_labels + labels[own] for before, own in lexicon.bigrams(batches))
+
+    return _summed_cells(texts, n_labels**2, cells).reshape(n_labels, n_labels)
+
+
+def _moved_apart(texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, pairs: np.ndarray, first: int) -> np.ndarray:
+    """The classes after each single word from unit ``first`` on has made its move, in the task that got its counts."""
+    n_classes, end = len(pairs), 1 + lexicon.n_single
+    width = 2 * n_classes + 1
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for left, right in lexicon.bigrams(batches):
+            leads, follows = (first <= left) & (left < end), (first <= right) & (right < end) & (left != right)
+            yield left[leads] * width + np.where(left[leads] == right[leads], width - 1, classes[right[leads]])
+            yield right[follows] * width + n_classes + classes[left[follows]]
+
+    def make_moves(share: pa.Table) -> pa.Table:
+        units, row = np.unique(share["cell"].to_numpy() // width, return_inverse=True)
+        contexts, own_pairs = np.zeros((len(units), width)), pairs.copy()
+        contexts[row, share["cell"].to_numpy() % width] = share["n"].to_numpy()
+        after, before, loops = np.hsplit(contexts, [n_classes, 2 * n_classes])
+        moves = [move(own_pairs, *unit) for unit in zip(classes[units], after, before, loops[:, 0])]
+        return pa.table({"unit": units, "target": moves})
+
+    counts = _cell_counts(texts, end * width, neighbours).groupBy("cell").agg(F.sum("n").alias("n"))
+    shares = spread_by(counts.withColumn("share", F.expr(f"cell div {width} % {SHARES}")), "share")
+    units, targets = shares.groupBy("share").applyInArrow(make_moves, "unit bigint, target bigint").toArrow()
+    moved = classes.copy()
+    moved[units.to_numpy()] = targets.to_numpy()
+    return moved
+
+
 def train(
     docs: DataFrame,
     n_classes: int = N_CLASSES,
+    first_words: int = FIRST_WORDS,
     single_words: int = SINGLE_WORDS,
+    min_single_count: int = MIN_SINGLE_COUNT,
     ending_groups: int = ENDING_GROUPS,
-    sweeps: int = SWEEPS,
     common_words: int = COMMON_WORDS,
 ) -> ClassModel:
     """Learn from every whole ``text``, null being empty. Repeated rows count as often as they occur.
 
-    Up to ``single_words`` words, by falling count and then alphabetically, are clustered one by one. Memory grows
-    with the square of ``single_words + ending_groups``, and at most ``common_words`` words are broadcast.
+    Words rank by falling count and then alphabetically. The ``first_words`` shape the classes, in memory that grows
+    with the square of ``first_words + ending_groups``. Further words, up to ``single_words`` in all, choose their own
+    class if ``min_single_count`` occurrences speak for it. At most ``common_words`` words are broadcast.
     """
     if n_classes < 2 or ending_groups < 1:
         raise ValueError("there must be at least two classes and one group of endings")
     texts = on_all_cores(docs.select("text"))
-    lexicon = _count_words(texts, single_words, ending_groups, common_words)
-    common, shape = lexicon.common, (lexicon.n_single, lexicon.n_groups)
-    n_units = 1 + sum(shape)
+    common, rare = _count_words(texts, common_words)
+    words, counts = common["word"].combine_chunks(), common["n"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast((words, counts))
+
+    coarse = Lexicon(shared, min(first_words, len(words)), ending_groups)
+    bigrams = _count_bigrams(texts, coarse, np.arange(coarse.n_units), coarse.n_units)
+    classes = exchange(bigrams, n_classes, SWEEPS)
+    pairs = class_bigrams(bigrams, classes, n_classes)
 
-    def units_of(words: pa.Array) -> np.ndarray:
-        return _look_up(words, common.value[0], *shape)[1]
+    lexicon = replace(coarse, n_single=max(coarse.n_single, int(np.sum(counts[:single_words] >= min_single_count))))
+    if lexicon.n_single > coarse.n_single:
+        of_words = classes[coarse.look_up(words[: lexicon.n_single])[1]]
+        inherited = np.concatenate([classes[:1], of_words, classes[-ending_groups:]])
+        classes = _moved_apart(texts, lexicon, inherited, pairs, 1 + coarse.n_single)
+        pairs = _count_bigrams(texts, lexicon, classes, n_classes)
 
-    def unit_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (_bigram_cells(words, units_of(words.distinct), n_units) for words in map(_words, bounded(batches)))
+    def class_of(some_words: pa.Array) -> np.ndarray:
+        return classes[lexicon.look_up(some_words)[1]]
 
-    bigrams = _summed_cells(texts, n_units**2, unit_bigrams).reshape(n_units, n_units)
-    types = _summed_cells(lexicon.rare, n_units, lambda batches: (units_of(batch["word"]) for batch in batches))
-    types += np.bincount(units_of(common.value[0]), minlength=n_units)
-    types[END] = bigrams.any()
-    classes = exchange(bigrams, n_classes, sweeps)
-    class_types = np.bincount(classes, types, n_classes)
-    return ClassModel(lexicon, classes, class_bigrams(bigrams, classes, n_classes), class_types)
+    types = _summed_cells(rare, n_classes, lambda batches: (class_of(batch["word"]) for batch in batches))
+    types += np.bincount(class_of(words), minlength=n_classes)
+    types[END] = pairs.any()
+    return ClassModel(lexicon, rare, classes, pairs, types)
 
 
 def score(docs: DataFrame, model: ClassModel, smoothing: float = SMOOTHING) -> DataFrame:
@@ -154,18 +216,18 @@ def score(docs: DataFrame, model: ClassModel, smoothing: float = SMOOTHING) -> D
     sizes = counts.sum(axis=0)
     # Per bigram of classes, everything but the numerator of the emission, which alone depends on the word.
     log_step = np.log10((counts + smoothing) / (sizes[:, None] + smoothing * n_classes))
-    log_step = (log_step + np.log10(smoothing / (sizes + smoothing * (model.class_types + 1)))).ravel()
-    common, shape = model.lexicon.common, (model.lexicon.n_single, model.lexicon.n_groups)
+    log_step += np.log10(smoothing / (sizes + smoothing * (model.class_types + 1)))
+    lexicon, common = model.lexicon, model.lexicon.common
 
     def score_common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.append(common.value[1], [0, sizes[END]])
         terms = {"known": (n > 0).astype(np.int64), "unigram": np.log10(1 + n), "model": np.log10(1 + n / smoothing)}
         for batch in bounded(batches):
             words = _words(batch)
-            ranks, units = _look_up(words.distinct, common.value[0], *shape)
+            ranks, units = lexicon.look_up(words.distinct)
             sums = {name: words.totals(values[ranks]) + values[-1] for name, values in terms.items()}
             bounds = words.offsets + np.arange(len(words.offsets))
-            sums["model"] += sums_between(log_step[_bigram_cells(words, classes[units], n_classes)], bounds)
+            sums["model"] += sums_between(log_step[_bigrams(words, classes[units])], bounds)
             places = np.flatnonzero((ranks == len(common.value[0]))[words.numbers])
             rare = as_lists(words.distinct.take(words.numbers[places]), np.searchsorted(places, words.offsets))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums, "rare": rare})
@@ -173,7 +235,7 @@ def score(docs: DataFrame, model: ClassModel, smoothing: float = SMOOTHING) -> D
     schema = "doc_id bigint, n_tokens bigint, known bigint, unigram double, model double, rare array<string>"
     partial = on_all_cores(docs.select(doc_id(), "text")).mapInArrow(score_common_words, schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    known = partial.select("row", F.explode("rare").alias("word")).join(model.lexicon.rare, "word")
+    known = partial.select("row", F.explode("rare").alias("word")).join(model.rare, "word")
     rest = known.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(1 + F.col("n"))).alias("rare_unigram"),

@@ -1,4 +1,4 @@
-"""The exchange algorithm (Kneser and Ney 1993), on a matrix of bigram counts whose size is fixed beforehand."""
+"""The exchange algorithm (Kneser and Ney 1993): units move, one by one, to the class that suits them best."""
 
 import numpy as np
 
@@ -15,12 +15,33 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return members.T @ bigrams @ members
 
 
+def move(pairs: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, loops: float) -> int:
+    """Take a unit out of its class and put it where the likelihood of the class bigram model gains most.
+
+    ``after`` and ``before`` count the other units next to it by class, and ``loops`` its bigrams with itself. The
+    class bigram counts ``pairs`` are updated, and the new class, never class 0, is returned.
+    """
+
+    def add(target: int, times: int) -> None:
+        pairs[target] += times * after
+        pairs[:, target] += times * before
+        pairs[target, target] += times * loops
+
+    add(home, -1)
+    terms, sizes = _x_log_x(pairs), pairs.sum(axis=1) + before
+    in_rows, in_columns = _x_log_x(pairs + after) - terms, _x_log_x(pairs + before[:, None]) - terms
+    gain = in_rows.sum(axis=1) - in_rows.diagonal() + in_columns.sum(axis=0) - in_columns.diagonal()
+    gain += _x_log_x(pairs.diagonal() + after + before + loops) - terms.diagonal()
+    gain -= 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+    add(best := 1 + int(gain[1:].argmax()), 1)
+    return best
+
+
 def exchange(bigrams: np.ndarray, n_classes: int, sweeps: int) -> np.ndarray:
     """A class for each unit. Unit 0 has class 0 to itself.
 
-    The most frequent units start in classes of their own. Then each unit in turn is taken out of its class and put
-    where the likelihood of the class bigram model gains most, so the likelihood never falls. Every unit must start
-    as many bigrams as it ends.
+    The most frequent units start in classes of their own. Then each in turn makes its :func:`move`, so the likelihood
+    never falls. Every unit must start as many bigrams as it ends.
     """
     frequency = bigrams.sum(axis=1)
     units = 1 + np.argsort(-frequency[1:], kind="stable")
@@ -34,20 +55,7 @@ def exchange(bigrams: np.ndarray, n_classes: int, sweeps: int) -> np.ndarray:
             after, before = (np.bincount(classes, counts, n_classes) for counts in (bigrams[unit], bigrams[:, unit]))
             after[home] -= loops
             before[home] -= loops
-            pairs[home] -= after
-            pairs[:, home] -= before
-            pairs[home, home] -= loops
-
-            terms, sizes, within = _x_log_x(pairs), pairs.sum(axis=1) + before, pairs.diagonal()
-            in_rows, in_columns = _x_log_x(pairs + after) - terms, _x_log_x(pairs + before[:, None]) - terms
-            gain = in_rows.sum(axis=1) - in_rows.diagonal() + in_columns.sum(axis=0) - in_columns.diagonal()
-            gain += _x_log_x(within + after + before + loops) - terms.diagonal()
-            gain -= 2 * (_x_log_x(sizes + frequency[unit]) - _x_log_x(sizes))
-
-            classes[unit] = best = 1 + gain[1:].argmax()
-            pairs[best] += after
-            pairs[:, best] += before
-            pairs[best, best] += loops
+            classes[unit] = move(pairs, home, after, before, loops)
         if np.mean(classes != earlier) <= MIN_MOVED_SHARE:
             break
     return classes

@@ -43,7 +43,7 @@ def test_exchange_ends_where_no_move_gains():
 def test_scores_match_the_formula_on_odd_rows(corpus, prose):
     training = [(1, "The cat sat"), (1, "The cat sat"), (None, "the É é"), (2, None), (3, ""), (4, prose(30_000))]
     rows = [*training, (5, "unseen words the\vcat"), (None, None)]
-    model = class_model.train(corpus(training), n_classes=4, single_words=8, ending_groups=5, common_words=40)
+    model = class_model.train(corpus(training), 4, first_words=3, single_words=8, ending_groups=5, common_words=40)
     single = model.lexicon.common.value[0].to_pylist()[:8]
 
     def tokens(text):
@@ -80,6 +80,19 @@ def test_word_order_matters(corpus):
     assert perplexity[1] < 2.5 and perplexity[2] > 100
 
 
+def test_rarer_words_leave_their_group_for_the_class_of_their_kind(corpus):
+    rng, kinds = random.Random(3), [("the", "a", "one"), ("cat", "dog", "fox"), ("ran", "sat", "hid")]
+    texts = [" ".join(rng.choices(kind, [30, 1, 1])[0] for kind in kinds) for _ in range(2000)]
+    model = class_model.train(corpus(enumerate(texts)), 4, first_words=3, ending_groups=1)
+    found = [set(model.classes[model.lexicon.look_up(pa.array(kind))[1]]) for kind in kinds]
+    assert sorted(map(sorted, found)) == [[1], [2], [3]] and set(model.transitions.ravel()) == {0, 2000}
+
+
+def test_held_out_texts_are_likelier_than_by_unigrams(spark, shared_dir):
+    held_out = jobs.class_model_scores(spark, shared_dir).where("held_out")
+    assert held_out.selectExpr("sum(score) > sum(base_score)").first()[0]
+
+
 def test_job_matches_its_sql(spark, small_dir, small_docs):
     rows = [{"doc_id": n, "text": text, "held_out": zlib.crc32(b"%d" % n) % 7 == 2} for n, text, _ in small_docs]
     with duckdb.connect() as connection:
