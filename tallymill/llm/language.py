@@ -2,7 +2,8 @@
 
 Each language has its own probability for every piece. The probability of a word is the sum over all its
 segmentations, which the forward algorithm gives, and that of a text is the product over its words. The piece
-probabilities are learnt by expectation maximisation; the vocabulary itself stays as it is.
+probabilities are learnt by expectation maximisation; the vocabulary itself stays as it is. One more model, in which
+all pieces are equally likely, stands for the languages that were not learnt and keeps their texts' scores low.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,19 +54,22 @@ class LanguageModels:
     log_p: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The natural log of each text's probability in each language."""
-        words, n_models = Words.between_spaces(texts), len(self.languages)
+        """The natural log of each text's probability in each language and, last, in the uniform model."""
+        log_p = np.pad(self.log_p, ((0, 0), (0, 1)), constant_values=-np.log(len(self.log_p)))
+        # The end of a word is no choice among pieces, and would cost the uniform model far more than the others.
+        log_p[self.vocabulary.gap, -1] = self.log_p[self.vocabulary.gap].mean()
+        words, n_models = Words.between_spaces(texts), log_p.shape[1]
         runs = _letter_runs(words.distinct)
         per_run = np.empty((n_models, len(runs.distinct)))
         for share, lattice in _lattices(runs.distinct, self.vocabulary, n_models):
-            per_run[:, share] = lattice.word_log_probabilities(self.log_p).T
+            per_run[:, share] = lattice.word_log_probabilities(log_p).T
         return np.column_stack([words.totals(runs.totals(values)) for values in per_run])
 
     def prediction(self) -> Column:
         """A struct of ``lang_pred`` and ``score``, its posterior probability, from a row's ``text`` alone.
 
-        All languages are equally likely beforehand, and ties go to the first. A text that is null or has no letter
-        is ``und`` with score 0, and so is every text if no language was learnt.
+        All models are equally likely beforehand, and ties go to the first language. A text that is null or has no
+        letter is ``und`` with score 0, and so is every text if no language was learnt.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
@@ -73,8 +77,9 @@ class LanguageModels:
         def most_likely(texts: pa.Array) -> pa.Array:
             size = BATCH_BYTES // (len(self.languages) // 32 + 1)
             logs = np.concatenate([self.log_likelihoods(texts[rows]) for rows in portions(texts, size)])
-            score = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-            best = pa.array(self.languages).take(logs.argmax(axis=1))
+            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+            score = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+            best = pa.array(self.languages).take(logs[:, :-1].argmax(axis=1))
             return pa.StructArray.from_arrays([best, pa.array(score)], ["lang_pred", "score"])
 
         return F.when(_has_letter(), most_likely("text")).otherwise(undetermined) if self.languages else undetermined

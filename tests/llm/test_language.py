@@ -49,6 +49,13 @@ def test_held_out_accuracy(spark, small_dir, small_docs):
     hits = [truth[doc_id] == predicted for doc_id, held_out, predicted, _ in rows if held_out]
     assert len(rows) == len(truth) and all(0 <= row[3] <= 1 for row in rows)
     assert len(hits) > 30 and np.mean(hits) >= 0.95
+    assert np.mean([score >= language.MIN_SCORE for _, held_out, _, score in rows if held_out]) >= 0.95
+
+
+def test_a_language_that_was_not_learnt_scores_low(corpus, piece_model):
+    models = language.train(corpus([(1, "the weather is fine", "en")]), piece_model, steps=1)
+    predicted = language.identify(corpus([(1, "fine weather"), (2, "погода сегодня хорошая")]), models)
+    assert_rows(predicted, [(1, "en", 1.0), (2, "en", 0.0)], tolerance=1e-3)
 
 
 def test_odd_rows(corpus, piece_model):

@@ -18,16 +18,17 @@ def test_each_stage_takes_effect(spark, corpus, prose):
     def clean(n_words):
         return " ".join(f"the {prose(9)}" for _ in range(n_words // 10))
 
-    long, footer, twice, foreign = clean(30_000), clean(60), clean(80), clean(80).translate({97: "ж", 98: "щ", 99: "ю"})
+    long, footer, twice = clean(30_000), clean(60), clean(80)
+    foreign = "the of and " + prose(80).translate(str.maketrans("abcdeéfghij", "абвгдежзикл"))
     texts = [long, f"{long} tail", f"{clean(200)}\n{footer}", f"{twice}\n{footer}", footer, None, "", "### " * 99]
-    rows = [*((n, text, "en") for n, text in enumerate(texts)), (3, texts[3], "en"), (8, foreign, "xx")]
+    rows = [*((n, text, "en") for n, text in enumerate(texts)), (3, texts[3], "en"), (8, foreign, None)]
     docs = corpus([*rows, (None, clean(70), None)]).withColumn("n_chars", F.length("text").cast("bigint"))
     results = dict(stage_results(spark, docs))
     kept = {
         "quality_rules": [0, 1, 2, 3, 3, 4, 8, None],
-        "language_id": [0, 1, 2, 3, 3, 4, 8, None],
-        "simhash_near_dedup": [0, 2, 3, 4, 8, None],
-        "substring_dedup": [0, 2, 3, 8, None],
+        "language_id": [0, 1, 2, 3, 3, 4, None],
+        "simhash_near_dedup": [0, 2, 3, 4, None],
+        "substring_dedup": [0, 2, 3, None],
     }
     for name, ids in kept.items():
         assert results[name].dtypes == docs.dtypes
