@@ -9,7 +9,7 @@ from tallymill.execution import materialize
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.kernels.arrays import kernel_block, to_matrix
 from tallymill.operators.kernels.conjugate_gradients import LANDMARKS, predict_dual, solve_dual
-from tallymill.operators.kernels.landmarks import TRAIN_SHARE, holdout_split
+from tallymill.operators.kernels.landmarks import TRAIN_SHARE
 from tallymill.operators.kernels.sets import MAX_TASK_POINTS, PointSets
 
 _SCORED = "point_id bigint, set_id bigint, y double, prediction double, set_mse double"

@@ -42,12 +42,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many entries of a folder match a glob pattern."""
-    system, location = _locate(spark, f"{folder}/{pattern}")
-    return len(system.globStatus(location) or [])
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, new_path)
