@@ -11,6 +11,7 @@ WITH split AS (
         line_no,
         list_transform(fields, lambda x: x IS NULL OR TRY_CAST(regexp_extract(x, '^-?\d+$') AS BIGINT) IS NOT NULL) AS whole,
         CASE
+            WHEN regexp_full_match(line, '[\x00- ]*') THEN 'blank line'
             WHEN NOT regexp_full_match(line || ',', '(("([^"]|"")*"|[^",\r]*),)+') THEN 'broken quoting'
             WHEN len(fields) != 7 THEN len(fields) || ' fields instead of 7'
             WHEN NOT whole[1] THEN 'order_id is not a bigint'
