@@ -6,14 +6,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallymill.llm.batches import BATCH_BYTES, Words, as_lists, bounded, portions
+from tallymill.llm.batches import BATCH_BYTES, Words, as_lists, bounded, bytes_of, portions
 from tallymill.llm.documents import doc_id, on_all_cores, text_or_empty
 
 ID_BYTES = 4
 CALL_BYTES = 1 << 14
+MEMO_BYTES = 16 << 20
+
+_NO_LISTS = pa.array([], pa.list_(pa.uint32()))
 
 
 def locate(name: str) -> str:
@@ -21,39 +25,51 @@ def locate(name: str) -> str:
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
-def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    words, parts = Words.between_spaces(texts), [pa.array([], pa.list_(pa.uint32()))]
-    for share in portions(words.distinct, CALL_BYTES):
-        some = words.distinct[share].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        parts.append(as_lists(np.array(encoding.ids, np.uint32), offsets))
-    return words.chained(pa.concat_arrays(parts))
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return as_lists(np.array(encoding.ids, np.uint32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+
+
+def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict[str, pa.Array]) -> pa.ListArray:
+    """Encodes only the words that ``memo`` lacks, and leaves there the ``MEMO_BYTES`` of words seen most recently."""
+    words = Words.between_spaces(texts)
+    known, lists = memo.get("words", words.distinct[:0]), memo.get("ids", _NO_LISTS)
+    places = pc.index_in(words.distinct, known).fill_null(-1).to_numpy().copy()
+    new = words.distinct.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    encoded = (_encode_words(tokenizer, new[share].to_pylist()) for share in portions(new, CALL_BYTES))
+    known, lists = pa.concat_arrays([known, new]), pa.concat_arrays([lists, *encoded])
+
+    recent = np.concatenate([places, np.delete(np.arange(len(known)), places)])
+    recent = recent[np.cumsum(np.diff(bytes_of(known)[1])[recent]) <= MEMO_BYTES]
+    memo.update(words=known.take(recent), ids=lists.take(recent))
+    return words.chained(lists.take(places))
 
 
 def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     lists = (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
-    return pa.array(lists, pa.list_(pa.uint32()), size=len(texts))
+    return pa.array(lists, _NO_LISTS.type, size=len(texts))
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, by_word: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` of its whole text, null being empty, followed by ``end_id``.
 
     The strings of special tokens count as ordinary text. Set ``by_word`` for a tokenizer that splits at white space
-    and drops it: each distinct word of a batch is then encoded once, which gives the same ids several times faster.
+    and drops it: a worker then encodes only the words new to it, which gives the same ids several times faster.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
-    end, ids_of = end_id.to_bytes(ID_BYTES, "little"), _ids_by_word if by_word else _ids_by_text
+    # A worker keeps its copy of a broadcast from task to task, and so the memo that travels in it.
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), {}))
+    end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = shared.value
+        tokenizer, memo = shared.value
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in bounded(batches, 2 * BATCH_BYTES):
-            lists = ids_of(tokenizer, batch["text"])
+            lists = _ids_by_word(tokenizer, batch["text"], memo) if by_word else _ids_by_text(tokenizer, batch["text"])
             ids = lists.values.to_numpy().astype("<u4", copy=False)
             rows = (ids[start:stop].tobytes() + end for start, stop in pairwise(lists.offsets.to_pylist()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(rows, pa.binary(), size=len(batch))})

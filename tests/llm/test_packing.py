@@ -65,6 +65,13 @@ def test_ids_equal_those_of_the_whole_text(corpus, name, by_word):
     assert_rows(tokens.tokenize(corpus(enumerate(texts)), tokens.locate(name), 2, by_word), enumerate(expected))
 
 
+def test_remembered_and_forgotten_words_give_the_same_ids(corpus, prose, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 1500)
+    docs, path = corpus((n, prose(n % 5 * 40)) for n in range(40)), tokens.locate(jobs.WORD_TOKENIZER)
+    assert_rows(tokens.tokenize(docs, path, 2, by_word=True), tokens.tokenize(docs, path, 2))
+
+
 def test_every_id_is_placed_once(frame, tiny_blocks):
     lengths = [1, 50, 51, 100, 4000, 32, *np.random.default_rng(0).integers(1, 70, 40), *[7] * 40]
     rows = [(n, as_bytes(200 * n + np.arange(length))) for n, length in enumerate(lengths)]
