@@ -3,8 +3,6 @@
 Each response is handled by itself, so nothing is shuffled.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +30,13 @@ SOURCE_HEADERS = {
 def _parsed_responses(records: DataFrame) -> DataFrame:
     arrow_type = to_arrow_type(DataType.fromDDL(RESPONSE_TYPE))
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[at : at + BATCH_ROWS] for batch in batches for at in range(0, len(batch), BATCH_ROWS)):
-            responses = [tuple(read_response(block)) for block in rows["block"].to_pylist()]
-            yield rows.append_column("response", pa.array(responses, arrow_type))
+    @F.arrow_udf(RESPONSE_TYPE)
+    def parse(blocks: pa.Array) -> pa.Array:
+        portions = (blocks[start : start + BATCH_ROWS].to_pylist() for start in range(0, len(blocks), BATCH_ROWS))
+        return pa.concat_arrays([pa.array(list(map(read_response, some)), arrow_type) for some in portions])
 
     responses = records.select("headers", "block").where(F.lower(header("WARC-Type")) == "response")
-    parsed = responses.mapInArrow(parse, f"headers {HEADERS_TYPE}, block binary, response {RESPONSE_TYPE}")
+    parsed = responses.withColumn("response", parse("block"))
     return parsed.select(
         "headers",
         "response.*",

@@ -18,14 +18,16 @@ MAX_INFLATED_BYTES = 1 << 27
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 PLAIN_TYPES = ("text/plain",)
 HIDDEN_TAGS = ("script", "style", "noscript", "template", "title", "svg")
-INLINE_TAGS = ("a", "abbr", "b", "code", "em", "font", "i", "mark", "s", "small", "span", "strong", "sub", "sup", "u")
+INLINE_TAGS = {"a", "abbr", "b", "code", "em", "font", "i", "mark", "s", "small", "span", "strong", "sub", "sup", "u"}
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+(?:>|\Z)"""
 _HIDDEN = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({'|'.join(HIDDEN_TAGS)})(?![\w-]){_TAG_REST}(?<!/>)(.*?)(?:</\1\s*>|\Z))", re.I | re.S
+    rf"<(?!/)(?:!--.*?(?:-->|\Z)|({'|'.join(HIDDEN_TAGS)})(?![\w-]){_TAG_REST}(?<!/>)(.*?)(?:</\1\s*>|\Z))",
+    re.I | re.S,
 )
-_TAG = re.compile(rf"<([/!?]?)([a-zA-Z][\w:-]*+)({_TAG_REST})")
+_TAG = re.compile(rf"<[/!?]?([a-zA-Z][\w:-]*+)(>|{_TAG_REST})")
 _ADDRESS = re.compile(r"""\s(href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_OVERLONG_NUMBER = re.compile(r"&#\d{9,};?")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
@@ -41,9 +43,11 @@ class Response(NamedTuple):
     problem: str | None = None
 
 
-def _one_line(markup_text: str) -> str:
-    # A numeric reference of thousands of digits names no character, and is too long to be read as a number.
-    return " ".join(html.unescape(re.sub(r"&#\d{9,};?", "\ufffd", markup_text)).split())
+def _one_line(text: str) -> str:
+    """Markup text without escapes and with single spaces. Most needs neither, which is quicker to see than to do."""
+    if "&" in text:
+        text = html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def read_page(page: str) -> tuple[str | None, list[tuple[str, str]], str]:
@@ -51,15 +55,16 @@ def read_page(page: str) -> tuple[str | None, list[tuple[str, str]], str]:
     hidden = _HIDDEN.split(page)
     titles = (_one_line(text) for tag, text in zip(hidden[1::3], hidden[2::3]) if tag and tag.lower() == "title")
     parts = _TAG.split("".join(hidden[::3]))
-    links, blocks = [], [[parts[0]]]
-    for mark, tag, attributes, text in zip(*(parts[start::4] for start in range(1, 5))):
-        if not mark and (address := _ADDRESS.search(attributes)):
-            links.append((f"{tag.upper()}@/{address[1].lower()}", _one_line(address[address.lastindex])))
-        if tag.lower() in INLINE_TAGS:
-            blocks[-1].append(text)
-        else:
-            blocks.append([text])
-    return next(titles, None), links, "\n".join(filter(None, map(_one_line, filter(None, map("".join, blocks)))))
+    tags, attributes, texts = parts[1::3], parts[2::3], parts[3::3]
+    addresses = ((tag, _ADDRESS.search(rest)) for tag, rest in zip(tags, attributes) if "=" in rest)
+    links = [(f"{tag.upper()}@/{hit[1].lower()}", _one_line(hit[hit.lastindex])) for tag, hit in addresses if hit]
+    blocks = [block := [parts[0]]]
+    for tag, text in zip(tags, texts):
+        if block and tag.lower() not in INLINE_TAGS:
+            blocks.append(block := [])
+        if text:
+            block.append(text)
+    return next(titles, None), links, "\n".join(filter(None, map(_one_line, map("".join, blocks))))
 
 
 def _dechunked(body: bytes) -> bytes:

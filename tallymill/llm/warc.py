@@ -38,8 +38,11 @@ def header(name: str, headers: ColumnOrName = "headers") -> Column:
 
 def headers_of(values: Mapping[str, Column | str]) -> Column:
     """Headers from names and values. Null values are left out, and line breaks in a value become spaces."""
-    plain = {name: F.translate(F.lit(value).cast("string"), "\r\n", "  ") for name, value in values.items()}
-    fields = [F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in plain.items()]
+
+    def one_line(value: Column | str) -> Column:
+        return F.replace(F.replace(F.lit(value).cast("string"), F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+    fields = [F.struct(F.lit(name).alias("name"), one_line(value).alias("value")) for name, value in values.items()]
     return F.filter(F.array(*fields), lambda field: field["value"].isNotNull())
 
 
