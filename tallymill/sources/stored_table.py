@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.execution import SPLIT_BYTES, estimated_bytes, spread_by
 from tallymill.sources import files
 from tallymill.sources.versions import Version, Versions, output_path
 
@@ -141,8 +142,11 @@ class StoredTable:
         if not self._labels:
             return rows
         rows = rows.withColumns(self._labels)
-        is_narrow = n_partitions is not None and n_partitions <= MAX_FILES_PER_TASK
-        return rows if is_narrow else rows.hint("rebalance", *self._labels)
+        if n_partitions is not None and n_partitions <= MAX_FILES_PER_TASK:
+            return rows
+        # Adaptive execution would leave all the files of a small change to a single task.
+        is_small = estimated_bytes(rows) < SPLIT_BYTES
+        return spread_by(rows, *self._labels) if is_small else rows.hint("rebalance", *self._labels)
 
     def _commit(
         self, rows: DataFrame, kept: Mapping[str, str], batch_id: int | None, properties: Mapping | None = None
