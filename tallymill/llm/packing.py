@@ -58,19 +58,22 @@ def place(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, bins: int =
     width = -(-sequence_length // bins)
     capacity, length = sequence_length // width, F.col("length")
     size = F.when(length.between(1, sequence_length), F.least(F.ceil(length / width), F.lit(capacity)))
-    row = F.monotonically_increasing_id().alias("row")
-    stored = materialize(pieces.select(size.alias("size"), "doc_id", "start", row, F.struct("*").alias("piece")))
+    keys = size.alias("size"), "doc_id", "start", "length", F.monotonically_increasing_id().alias("row")
+    stored = materialize(pieces.select(*keys, F.struct("*").alias("piece")))
     sizes, demand = stored.groupBy("size").count().toArrow().sort_by("size")
     if sizes.null_count:
         raise ValueError(f"every length must lie between 1 and {sequence_length}")
     slots = pieces.sparkSession.createDataFrame(_slots(sizes.to_numpy(), demand.to_numpy(), capacity))
 
-    ranked = with_position(stored, ["doc_id", "start", "row"], ["size"], "rank").join(F.broadcast(slots), "size")
-    slotted = ranked.withColumn("slot", F.expr("element_at(filter(slots, slot -> slot.first_rank <= rank), -1)"))
+    # Places are worked out on the keys alone, so the ids are shuffled only once.
+    ranked = with_position(stored.drop("piece"), ["doc_id", "start", "row"], ["size"], "rank")
+    slot = F.expr("element_at(filter(slots, slot -> slot.first_rank <= rank), -1)")
+    slotted = ranked.join(F.broadcast(slots), "size").withColumn("slot", slot)
     placed = slotted.selectExpr("*", "slot.first_sequence + (rank - slot.first_rank) div slot.per_sequence AS sequence")
-    end = F.sum("piece.length").over(Window.partitionBy("sequence").orderBy(F.desc("size"), "rank"))
-    whole = F.col("piece").withField("sequence_id", F.col("sequence")).withField("offset", end - F.col("piece.length"))
-    return placed.select(whole.alias("piece")).select("piece.*")
+    end = F.sum(length).over(Window.partitionBy("sequence").orderBy(F.desc("size"), "rank"))
+    places = placed.select("row", "sequence", (end - length).alias("offset"))
+    whole = F.col("piece").withField("sequence_id", F.col("sequence")).withField("offset", F.col("offset"))
+    return stored.join(places, "row").select(whole.alias("piece")).select("piece.*")
 
 
 def assemble(placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
