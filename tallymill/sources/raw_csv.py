@@ -121,8 +121,12 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     is_blank = (line < "!") & line.rlike(r"\A[\x00- ]*\z")
     reason = F.when(is_blank, "blank line").when(~is_sure, by_field)
     # Filters stop at a generator. Pushed any further, each of them would check the line all over again.
-    checked = lines.withColumn("reason", F.explode(F.array(reason))).withColumn("fields", _fields(line))
-    texts = [F.nullif(F.get("fields", index), F.lit("")) for index in range(len(kinds))]
+    checked = lines.withColumn("reason", F.explode(F.array(reason)))
+    # A line without quotes is never split as a whole: each wanted field is cut out of it.
+    checked = checked.withColumn("unquoted", F.when(line.contains('"'), _fields(line)))
+    cut_out = [F.substring_index(F.substring_index(line, ",", index + 1), ",", -1) for index in range(len(kinds))]
+    texts = [F.coalesce(F.get("unquoted", index), plain) for index, plain in enumerate(cut_out)]
+    texts = [F.nullif(text, F.lit("")) if kind == "string" else text for text, kind in zip(texts, kinds.values())]
     record = F.struct(*[text.try_cast(kind).alias(name) for text, (name, kind) in zip(texts, kinds.items())])
     return checked.select(*lines.columns, record.alias("record"), "reason")
 
