@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,20 @@ TASK_WAVES = 4
 MAX_SPLITS_PER_TASK = 64
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a setting until the block ends. Threads take turns, so each puts back the user's own value."""
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
+
 
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

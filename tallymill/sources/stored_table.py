@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.execution import SPLIT_BYTES, estimated_bytes, spread_by
+from tallymill.execution import SPLIT_BYTES, estimated_bytes, parallelism, session_setting, spread_by
 from tallymill.sources import files
 from tallymill.sources.versions import Version, Versions, output_path
 
 MAX_FILES_PER_TASK = 6
 FOLDERS_PER_COMPACTION = 32
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -85,7 +86,9 @@ class StoredTable:
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._facts["schema"]))
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        # Left to itself, Spark starts a task for each folder just to list it.
+        with session_setting(self.spark, _LISTING_TASKS, parallelism(self.spark)):
+            return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to."""

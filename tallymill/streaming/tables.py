@@ -85,7 +85,7 @@ def keep_time_windows(
         if lateness and table.partitions:
             newest = table.read([max(table.partitions)]).agg(F.max("window_start")).scalar()
             rows = rows.where(F.expr(f"window_start + INTERVAL '{length}' + INTERVAL '{lateness}'") > newest)
-        table.upsert(rows, merge, batch_id)
+        table.upsert(rows, merge, batch_id, touched_by=rows.select("window_start").distinct())
 
     # Windows need an instant, so the zone-less time is read as UTC and turned back afterwards.
     window = F.window(F.timestamp_micros(epoch_micros(time)), length, slide)
@@ -104,7 +104,7 @@ def keep_trending(stream: DataFrame, target: Target, time: str, item: str, k: in
     counts, ranking = (target.table(name, _by_hour("hour_start")) for name in (HOURLY_COUNTS, RANKING))
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        hours = counts.upsert(rows, _adding(keys), batch_id)
+        hours = counts.upsert(rows, _adding(keys), batch_id, touched_by=rows.select("hour_start").distinct())
         ranked = top_k_per_group(counts.read(hours), ["hour_start"], [F.desc("n_events"), item], k)
         ranking.replace_partitions(ranked.select("hour_start", "place", item, "n_events"), batch_id, len(hours))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.execution import parallelism
+from tallymill.execution import parallelism, session_setting
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.versions import Versions, output_path
 
@@ -47,14 +47,10 @@ class Target:
         writer = writer.foreachBatch(publish)
         if not small_state:
             return writer.start()
+        n_partitions = math.ceil(parallelism(self.spark) / CORES_PER_SMALL_STATE_PARTITION)
         # A query copies the session's settings as it starts, so the change can be undone at once.
-        conf = stream.sparkSession.conf
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, math.ceil(parallelism(self.spark) / CORES_PER_SMALL_STATE_PARTITION))
-        try:
+        with session_setting(stream.sparkSession, _SHUFFLE_PARTITIONS, n_partitions):
             return writer.start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def output_target(spark: SparkSession, output: str | None, job: str) -> Target:

@@ -269,3 +269,17 @@ def test_types_are_inferred_from_every_file(spark, tmp_path):
     ]
     assert_rows(exports.load_csv_folder(spark, str(inbox), f"{tmp_path}/out"), expected)
     assert metrics_of(tmp_path / "out").items() > {"rows": 3, "columns": 6}.items()
+
+
+def test_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    setting, context = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext
+    n_folders, usual = context.defaultParallelism + 40, spark.conf.get(setting)
+    table = StoredTable(spark, str(tmp_path), {"part": F.col("id")})
+    table.replace(spark.range(n_folders))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    rows, tracker = table.read(), context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(rows, zip(range(n_folders)))
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert tracker.getStageInfo(job.stageIds[0]).numTasks == context.defaultParallelism
+    assert spark.conf.get(setting) == usual
