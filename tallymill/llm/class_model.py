@@ -8,7 +8,8 @@ classes take shape on a matrix of fixed size, in which only the most frequent wo
 of middling frequency leave their groups and make their moves side by side on the cluster (Uszkoreit and Brants 2008).
 
 Every word keeps its own count for its emission probability. The counts of a bounded number of common words are
-broadcast, and all other words meet theirs in a join, which therefore has no frequent key from the training text.
+broadcast, and all other words meet theirs in a join. A word may be rare in training and frequent in the texts to be
+scored, so that join is salted.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,6 +26,7 @@ from tallymill.execution import few_waves, materialize, spread_by
 from tallymill.llm.batches import Words, as_lists, bounded, bytes_of, sums_between
 from tallymill.llm.documents import doc_id, on_all_cores
 from tallymill.llm.exchange import class_bigrams, exchange, move
+from tallymill.operators.joins import salted_join
 
 N_CLASSES = 64
 FIRST_WORDS = 1536
@@ -235,7 +237,7 @@ def score(docs: DataFrame, model: ClassModel, smoothing: float = SMOOTHING) -> D
     schema = "doc_id bigint, n_tokens bigint, known bigint, unigram double, model double, rare array<string>"
     partial = on_all_cores(docs.select(doc_id(), "text")).mapInArrow(score_common_words, schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    known = partial.select("row", F.explode("rare").alias("word")).join(model.rare, "word")
+    known = salted_join(partial.select("row", F.explode("rare").alias("word")), model.rare, "word")
     rest = known.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(1 + F.col("n"))).alias("rare_unigram"),

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from tallymill.llm import class_model, jobs
 from tallymill.llm.exchange import class_bigrams, exchange
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def likelihood(bigrams, classes, n_classes):
@@ -71,6 +71,15 @@ def test_scores_match_the_formula_on_odd_rows(corpus, prose):
     assert_rows(class_model.score(corpus(rows), model), [expected(doc_id, tokens(text)) for doc_id, text in rows])
 
 
+def test_words_that_are_frequent_only_in_the_scored_texts_are_salted(corpus):
+    model = class_model.train(corpus([(1, "the the the seldom")]), 2, common_words=1)
+    scored = class_model.score(corpus((n, "seldom seldom unseen") for n in range(200)), model)
+    # Five training tokens of three kinds; "seldom" and the end were each seen once.
+    unigram = 3 * math.log10(2 / 9) + math.log10(1 / 9)
+    assert_rows(scored.select("doc_id", "n_known", "unigram_score"), [(n, 3, unigram) for n in range(200)])
+    assert "_salt" in plan_of(scored)
+
+
 def test_word_order_matters(corpus):
     rng, groups = random.Random(2), ["the a", "red old big", "cat dog fox", "ran sat"]
     texts = [" ".join(rng.choice(group.split()) for group in groups) for _ in range(300)]
