@@ -49,14 +49,18 @@ def _units(text: str, kind: str, min_chars: int) -> Iterator[tuple[int, int, str
 
 
 def _occurrences(docs: DataFrame, kinds: Sequence[str], min_chars: int) -> DataFrame:
-    """The byte span and 128-bit digest of every unit. That of a short unit comes from its place, so it is unique."""
+    """The byte span and 128-bit digest of every unit.
+
+    That of a blank unit or a short sentence comes from its place, so it is unique.
+    """
 
     def digest_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, UNIT_BATCH_BYTES):
             rows = []
             for (id_key, text_key, data), (number, kind) in product(zip(*batch.to_pydict().values()), enumerate(kinds)):
+                shortest = min_chars if kind == "sentence" else 1
                 for start, end, form in _units(data.decode(errors="surrogateescape"), kind, min_chars):
-                    name = form if len(form) >= min_chars else f"\n{id_key} {text_key} {start}"
+                    name = form if len(form) >= shortest else f"\n{id_key} {text_key} {start}"
                     digest = xxhash.xxh3_128_digest(name.encode(errors="surrogateescape"), number)
                     rows.append((id_key, text_key, start, end, number, digest))
             if rows:
@@ -86,8 +90,9 @@ def find_repeated_units(docs: DataFrame, units: Sequence[str] = UNITS, min_chars
 
     Of the units of a kind that :func:`normalise` makes equal, the one in the document with the smallest id stays,
     and there the first. Null ids rank last, and different texts under one id by their hash. Rows equal in id and
-    text are one document, and all get its result. Units under ``min_chars`` characters recur by chance, and are never
-    repeats. Null and empty texts stay as they are, and a text of any length is read whole.
+    text are one document, and all get its result. Whole lines and paragraphs are compared however short they are,
+    unless blank. Sentences under ``min_chars`` characters recur by chance, and are no repeats by themselves. Null and
+    empty texts stay as they are, and a text of any length is read whole.
     """
     rows = _with_kept_spans(docs.select(doc_id(), "text"), units, min_chars)
     found = rows.select("row.doc_id", "text", spans.complement("kept", F.col("size")).alias("removed"))

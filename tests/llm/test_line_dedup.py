@@ -22,8 +22,8 @@ def test_the_earliest_occurrence_stays(corpus):
         (10, "twice the row"),
     ]
     expected = [
-        (5, "ok\nown line five\n", 30, [(0, 16), (33, 47)]),
-        (2, rows[1][1], 0, []),
+        (5, "own line five\n", 33, [(0, 19), (33, 47)]),
+        (2, "ok\nGRÖSSE   matters\r\n", 3, [(22, 25)]),
         (None, "without an id", 14, [(0, 14)]),
         (7, None, 0, []),
         (8, "", 0, []),
@@ -50,6 +50,26 @@ def test_a_passage_within_a_line_is_found_by_its_sentences(corpus):
     assert rows_of(line_dedup.find_repeated_units(docs, ["line"], 10).select("n_removed")) == [(0,), (0,)]
 
 
+def test_a_short_footer_stays_only_once(corpus):
+    # The footer is made up for the test.
+    texts = [f"page {number}\nAll rights reserved.\n" for number in range(3)]
+    cleaned = line_dedup.drop_repeated_units(corpus(enumerate([*texts, "x\n" * 5])))
+    assert_rows(cleaned.select("doc_id", "text"), enumerate([texts[0], "page 1\n", "page 2\n", "x\n"]))
+
+
+def test_a_long_passage_in_short_lines_is_removed(corpus, prose):
+    lines = [f"{prose(3)}\n" for _ in range(20)]
+    passage = "".join(lines)
+    assert len(passage.split()) > 50 and max(map(len, lines)) < line_dedup.MIN_CHARS
+    result = line_dedup.find_repeated_units(corpus([(1, f"first\n{passage}"), (2, f"second\n{passage}end")]))
+    assert_rows(result.select("doc_id", "text"), [(1, f"first\n{passage}"), (2, "second\nend")])
+
+
+def test_blank_lines_and_short_sentences_within_lines_stay(corpus, prose):
+    rows = [(number, f"Yes. {prose(20)}. Yes.\n\n \n{prose(20)}") for number in range(2)]
+    assert_rows(line_dedup.find_repeated_units(corpus(rows)).select("doc_id", "text"), rows)
+
+
 def test_a_very_long_text(corpus):
     text = "".join(f"line {number}\nthe same line\n" for number in range(30_000))
     ((_, rest, n_removed, spans),) = found(line_dedup.find_repeated_units(corpus([(1, text)]), min_chars=1))
@@ -62,7 +82,7 @@ def test_job_matches_one_pass_in_order(spark, small_dir, small_docs):
         rest = ""
         for line in re.findall("[^\n]*\n?", text):
             form = line_dedup.normalise(line)
-            rest += line if len(form) < line_dedup.MIN_CHARS or form not in seen else ""
+            rest += line if not form or form not in seen else ""
             seen.add(form)
         expected.append((doc_id, rest, len(text.encode()) - len(rest.encode())))
     assert any(row[2] for row in expected)
