@@ -7,9 +7,9 @@ groups of all other words by their ending. So every word has a class, even an un
 classes take shape on a matrix of fixed size, in which only the most frequent words are single. Then the many words
 of middling frequency leave their groups and make their moves side by side on the cluster (Uszkoreit and Brants 2008).
 
-Every word keeps its own count for its emission probability. The counts of a bounded number of common words are
-broadcast, and all other words meet theirs in a join. A word may be rare in training and frequent in the texts to be
-scored, so that join is salted.
+Every word keeps its own count for its emission probability. The counts and classes of a bounded number of common words
+are broadcast. All other words are called rare, and meet theirs in a join, so any number of words can have a class of
+their own choice. A word may be rare in training and frequent in the texts to be scored, so that join is salted.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import few_waves, materialize, spread_by
+from tallymill.execution import ScratchTable, few_waves, materialize, spread_by
 from tallymill.llm.batches import Words, as_lists, bounded, bytes_of, sums_between
 from tallymill.llm.documents import doc_id, on_all_cores
 from tallymill.llm.exchange import class_bigrams, exchange, move
@@ -30,7 +30,6 @@ from tallymill.operators.joins import salted_join
 
 N_CLASSES = 64
 FIRST_WORDS = 1536
-SINGLE_WORDS = 1 << 16
 MIN_SINGLE_COUNT = 20
 ENDING_GROUPS = 509
 SWEEPS = 6
@@ -41,6 +40,9 @@ COMMON_WORDS = 1 << 18
 ENDING_BYTES = 3
 END = 0
 
+CELLS_PER_BATCH = 1 << 18
+RARE_TOKENS = "rare array<struct<word: string, place: bigint, context: bigint>>"
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -71,7 +73,10 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The counts of the ``rare`` words, each unit's class, the class bigram counts, and the types per class."""
+    """The table of ``rare`` words, each unit's class, the class bigram counts, and the types per class.
+
+    A rare ``word`` has its count ``n`` and the ``target`` class that it chose, or null if it has that of its group.
+    """
 
     lexicon: Lexicon
     rare: DataFrame
@@ -95,6 +100,39 @@ def _bigrams(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return stream[:-1], stream[1:]
 
 
+def _rare_tokens(words: Words, is_rare: np.ndarray, classes: np.ndarray, n_classes: int) -> pa.ListArray:
+    """Per text, the ``word``, ``place`` and ``context`` of its rare tokens. The arrays are given per distinct word."""
+    before, own = _bigrams(words, np.arange(1, len(classes) + 1, dtype=np.int32))
+    places = np.flatnonzero(np.append(False, is_rare)[own])
+    before, own, after, labels = before[places], own[places], own[places + 1], np.append(END, classes)
+    contexts = ((labels[before] * n_classes + labels[own]) * n_classes + labels[after]) * 2 + (own == after)
+    tokens = pa.StructArray.from_arrays([words.distinct.take(own - 1), places, contexts], ["word", "place", "context"])
+    return as_lists(tokens, np.searchsorted(places, words.offsets + np.arange(len(words.offsets))))
+
+
+def _unpacked(contexts: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
+    """Per context, the class before, the token's own and the one after, and 1 if the same word follows."""
+    return np.unravel_index(contexts, (n_classes, n_classes, n_classes, 2))
+
+
+def _moved_tokens() -> Column:
+    """The aggregate of a text's rare tokens that have a ``target``, in order."""
+    token = F.when(F.isnotnull("target"), F.struct("place", "context", "target"))
+    return F.sort_array(F.collect_list(token)).alias("moved")
+
+
+def _changed_bigrams(moved: pa.ListArray, n_classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per bigram that holds one of the :func:`_moved_tokens`, its text and its old and new cell among the classes."""
+    places, contexts, targets = (column.to_numpy() for column in moved.flatten().flatten())
+    texts, (before, own, after, _) = pc.list_parent_indices(moved).to_numpy(), _unpacked(contexts, n_classes)
+    # A bigram of two moved tokens counts once, with the second.
+    follows = (np.diff(places, prepend=0) == 1) & (np.diff(texts, prepend=-1) == 0)
+    new_before, last = np.where(follows, np.roll(targets, 1), before), ~np.roll(follows, -1)
+    old = np.append(before * n_classes + own, (own * n_classes + after)[last])
+    new = np.append(new_before * n_classes + targets, (targets * n_classes + after)[last])
+    return np.append(texts, texts[last]), old, new
+
+
 def _count_words(texts: DataFrame, common_words: int) -> tuple[pa.Table, DataFrame]:
     """``word`` and count ``n`` of at most ``common_words`` commonest words, in order, and of the rest."""
 
@@ -113,11 +151,21 @@ def _count_words(texts: DataFrame, common_words: int) -> tuple[pa.Table, DataFra
 def _cell_counts(source: DataFrame, n_cells: int, cells_of: Callable[..., Iterator[np.ndarray]]) -> DataFrame:
     """Per task, how often ``cells_of`` yields each ``cell`` for the batches of a table."""
 
+    def drain(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, n_cells, CELLS_PER_BATCH):
+            cells = start + np.flatnonzero(counts[start : start + CELLS_PER_BATCH])
+            yield pa.record_batch({"cell": cells, "n": counts[cells].astype(np.int64)})
+            counts[cells] = 0
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_cells, np.int64)
+        # Narrow counters halve the memory, and are handed on before any could overflow.
+        counts, held = np.zeros(n_cells, np.uint32), 0
         for cells in cells_of(batches):
-            np.add.at(counts, cells, 1)
-        yield from pa.table({"cell": np.flatnonzero(counts), "n": counts[counts > 0]}).to_batches(1 << 16)
+            if (held := held + len(cells)) > np.iinfo(counts.dtype).max:
+                yield from drain(counts)
+                held = len(cells)
+            np.add.at(counts, cells, np.uint32(1))
+        yield from drain(counts)
 
     return few_waves(source).mapInArrow(count, "cell bigint, n bigint")
 
@@ -163,11 +211,49 @@ def _moved_apart(texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, pairs:
     return moved
 
 
+def _moved_in_table(
+    texts: DataFrame, lexicon: Lexicon, classes: np.ndarray, pairs: np.ndarray, movers: DataFrame
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``target`` class that each rare ``word`` of ``movers`` moves to, and the class bigram counts afterwards."""
+    n_classes = len(pairs)
+
+    def find_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in map(_words, bounded(batches)):
+            ranks, units = lexicon.look_up(words.distinct)
+            is_rare = ranks == len(lexicon.common.value[0])
+            yield pa.record_batch({"rare": _rare_tokens(words, is_rare, classes[units], n_classes)})
+
+    def best_class(contexts: pa.ListScalar) -> int:
+        before, own, after, loops = _unpacked(contexts.values.to_numpy(), n_classes)
+        others = np.array([np.bincount(side, minlength=n_classes) for side in (after, before)], float)
+        others[:, own[0]] -= loops.sum()
+        return move(pairs.copy(), own[0], *others, loops.sum())
+
+    def make_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            targets = pa.array(map(best_class, batch["contexts"]), pa.int64())
+            yield pa.record_batch({"word": batch["word"], "target": targets})
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            _, old, new = _changed_bigrams(batch["moved"], n_classes)
+            yield np.append(old, pairs.size + new)
+
+    found = ScratchTable(texts.mapInArrow(find_tokens, RARE_TOKENS).withColumn("row", F.monotonically_increasing_id()))
+    tokens = found.rows.select("row", F.inline("rare"))
+    by_word = spread_by(tokens.join(movers, "word", "left_semi"), "word").groupBy("word")
+    contexts = by_word.agg(F.collect_list("context").alias("contexts"))
+    moves = materialize(contexts.mapInArrow(make_moves, "word string, target bigint"))
+    moved = tokens.join(moves, "word").groupBy("row").agg(_moved_tokens())
+    lost, gained = _summed_cells(moved, 2 * pairs.size, changes).reshape(2, *pairs.shape)
+    found.release()
+    return moves, pairs - lost + gained
+
+
 def train(
     docs: DataFrame,
     n_classes: int = N_CLASSES,
     first_words: int = FIRST_WORDS,
-    single_words: int = SINGLE_WORDS,
     min_single_count: int = MIN_SINGLE_COUNT,
     ending_groups: int = ENDING_GROUPS,
     common_words: int = COMMON_WORDS,
@@ -175,8 +261,8 @@ def train(
     """Learn from every whole ``text``, null being empty. Repeated rows count as often as they occur.
 
     Words rank by falling count and then alphabetically. The ``first_words`` shape the classes, in memory that grows
-    with the square of ``first_words + ending_groups``. Further words, up to ``single_words`` in all, choose their own
-    class if ``min_single_count`` occurrences speak for it. At most ``common_words`` words are broadcast.
+    with the square of ``first_words + ending_groups``. Every further word chooses its own class if
+    ``min_single_count`` occurrences speak for it. At most ``common_words`` words are broadcast.
     """
     if n_classes < 2 or ending_groups < 1:
         raise ValueError("there must be at least two classes and one group of endings")
@@ -190,17 +276,27 @@ def train(
     classes = exchange(bigrams, n_classes, SWEEPS)
     pairs = class_bigrams(bigrams, classes, n_classes)
 
-    lexicon = replace(coarse, n_single=max(coarse.n_single, int(np.sum(counts[:single_words] >= min_single_count))))
+    lexicon = replace(coarse, n_single=max(coarse.n_single, int(np.sum(counts >= min_single_count))))
     if lexicon.n_single > coarse.n_single:
         of_words = classes[coarse.look_up(words[: lexicon.n_single])[1]]
         inherited = np.concatenate([classes[:1], of_words, classes[-ending_groups:]])
         classes = _moved_apart(texts, lexicon, inherited, pairs, 1 + coarse.n_single)
         pairs = _count_bigrams(texts, lexicon, classes, n_classes)
 
+    movers = rare.where(F.col("n") >= min_single_count).select("word")
+    if movers.isEmpty():
+        rare = rare.withColumn("target", F.lit(None).cast("bigint"))
+    else:
+        moves, pairs = _moved_in_table(texts, lexicon, classes, pairs, materialize(movers))
+        rare = materialize(rare.join(moves, "word", "left"))
+
     def class_of(some_words: pa.Array) -> np.ndarray:
         return classes[lexicon.look_up(some_words)[1]]
 
-    types = _summed_cells(rare, n_classes, lambda batches: (class_of(batch["word"]) for batch in batches))
+    def rare_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (pc.coalesce(batch["target"], pa.array(class_of(batch["word"]))).to_numpy() for batch in batches)
+
+    types = _summed_cells(rare, n_classes, rare_classes)
     types += np.bincount(class_of(words), minlength=n_classes)
     types[END] = pairs.any()
     return ClassModel(lexicon, rare, classes, pairs, types)
@@ -230,19 +326,27 @@ def score(docs: DataFrame, model: ClassModel, smoothing: float = SMOOTHING) -> D
             sums = {name: words.totals(values[ranks]) + values[-1] for name, values in terms.items()}
             bounds = words.offsets + np.arange(len(words.offsets))
             sums["model"] += sums_between(log_step[_bigrams(words, classes[units])], bounds)
-            places = np.flatnonzero((ranks == len(common.value[0]))[words.numbers])
-            rare = as_lists(words.distinct.take(words.numbers[places]), np.searchsorted(places, words.offsets))
+            rare = _rare_tokens(words, ranks == len(common.value[0]), classes[units], n_classes)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums, "rare": rare})
 
-    schema = "doc_id bigint, n_tokens bigint, known bigint, unigram double, model double, rare array<string>"
+    def rescore_moved_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, old, new = _changed_bigrams(batch["moved"], n_classes)
+            gains = np.bincount(texts, log_step.take(new) - log_step.take(old), len(batch))
+            rescored = pa.array(batch["rare_model"].to_numpy() + gains)
+            yield batch.select(["row", "rare_known", "rare_unigram"]).append_column("rare_model", rescored)
+
+    schema = f"doc_id bigint, n_tokens bigint, known bigint, unigram double, model double, {RARE_TOKENS}"
     partial = on_all_cores(docs.select(doc_id(), "text")).mapInArrow(score_common_words, schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    known = salted_join(partial.select("row", F.explode("rare").alias("word")), model.rare, "word")
+    known = salted_join(partial.select("row", F.inline("rare")), model.rare, "word")
     rest = known.groupBy("row").agg(
         F.count("*").alias("rare_known"),
         F.sum(F.log10(1 + F.col("n"))).alias("rare_unigram"),
         F.sum(F.log10(1 + F.col("n") / smoothing)).alias("rare_model"),
+        _moved_tokens(),
     )
+    rest = rest.mapInArrow(rescore_moved_words, "row bigint, rare_known bigint, rare_unigram double, rare_model double")
     total = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("known", "unigram", "model")}
     log_denominator = float(np.log10(model.n_tokens + model.class_types.sum() + 1))
     return partial.join(rest, "row", "left").select(

@@ -43,15 +43,17 @@ def test_exchange_ends_where_no_move_gains():
 def test_scores_match_the_formula_on_odd_rows(corpus, prose):
     training = [(1, "The cat sat"), (1, "The cat sat"), (None, "the É é"), (2, None), (3, ""), (4, prose(30_000))]
     rows = [*training, (5, "unseen words the\vcat"), (None, None)]
-    model = class_model.train(corpus(training), 4, first_words=3, single_words=8, ending_groups=5, common_words=40)
-    single = model.lexicon.common.value[0].to_pylist()[:8]
+    model = class_model.train(corpus(training), 4, first_words=3, ending_groups=5, common_words=40)
+    single = model.lexicon.common.value[0].to_pylist()
+    chosen = dict(rows_of(model.rare.where("target IS NOT NULL").select("word", "target")))
 
     def tokens(text):
         return [word.decode() for word in (text or "").encode().lower().split()] + [""]
 
     def class_of(word):
         ending = int.from_bytes(word.encode().rjust(3, word.encode()[:1] or b" ")[-3:])
-        return model.classes[1 + (single.index(word) if word in single else 8 + ending % 5) if word else 0]
+        unit = 1 + (single.index(word) if word in single else len(single) + ending % 5) if word else 0
+        return chosen.get(word, model.classes[unit])
 
     stream = [token for _, text in training for token in tokens(text)]
     counts, sizes = Counter(stream), Counter(map(class_of, stream))
@@ -67,7 +69,8 @@ def test_scores_match_the_formula_on_odd_rows(corpus, prose):
         total = sum(map(log_probability, ["", *words], words))
         return doc_id, len(words), sum(word in counts for word in words), unigram, total, 10 ** (-total / len(words))
 
-    assert len(single) == 8
+    assert single and chosen and {*single, *chosen} == {word for word, n in counts.items() if n >= 20}
+    assert {cell: n for cell, n in np.ndenumerate(model.transitions) if n} == pairs
     assert_rows(class_model.score(corpus(rows), model), [expected(doc_id, tokens(text)) for doc_id, text in rows])
 
 
@@ -97,6 +100,13 @@ def test_rarer_words_leave_their_group_for_the_class_of_their_kind(corpus):
     assert sorted(map(sorted, found)) == [[1], [2], [3]] and set(model.transitions.ravel()) == {0, 2000}
 
 
+def test_words_that_are_not_broadcast_find_the_class_of_their_kind_too(corpus):
+    rng, kinds = random.Random(3), [("the", "a", "one"), ("cat", "dog", "fox"), ("ran", "sat", "hid")]
+    texts = [" ".join(rng.choices(kind, [30, 1, 1])[0] for kind in kinds) for _ in range(2000)]
+    model = class_model.train(corpus(enumerate(texts)), 4, first_words=3, ending_groups=1, common_words=3)
+    assert model.class_types.tolist() == [1, 3, 3, 3] and set(model.transitions.ravel()) == {0, 2000}
+
+
 def test_held_out_texts_are_likelier_than_by_unigrams(spark, shared_dir):
     held_out = jobs.class_model_scores(spark, shared_dir).where("held_out")
     assert held_out.selectExpr("sum(score) > sum(base_score)").first()[0]
