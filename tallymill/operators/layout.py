@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, pick
+from tallymill.functions.columns import ColumnOrName
 from tallymill.functions.numeric import sum_or_zero
-from tallymill.operators.joins import with_placeholders
+from tallymill.operators.joins import union_all, with_placeholders
 
 
 def _salted_key(df: DataFrame, by: Sequence[str], salts: int) -> list[ColumnOrName]:
@@ -24,17 +24,20 @@ def lay_out(df: DataFrame, n_partitions: int, by: Sequence[str] = (), salts: int
 
 
 def salted_loads(df: DataFrame, n_partitions: int, by: Sequence[str], salt_counts: Sequence[int]) -> DataFrame:
-    """How :func:`lay_out` would load the partitions with each number of ``salts``, worked out without moving a row.
+    """How :func:`lay_out` loads the partitions with each number of ``salts``. Each layout is made and counted.
 
     ``imbalance`` is the largest partition's size as a multiple of the mean.
     """
-    # Spark places a row by this very hash of its partitioning key.
-    placements = F.array(*[F.pmod(F.hash(*_salted_key(df, by, salts)), n_partitions) for salts in salt_counts])
-    loads = df.select(F.posexplode(placements).alias("trial", "partition_no")).groupBy("trial", "partition_no").count()
-    return loads.groupBy(pick(salt_counts, "trial").alias("salts")).agg(
+
+    def loads_with(salts: int) -> DataFrame:
+        placed = with_partition_no(lay_out(df, n_partitions, by, salts))
+        return partition_loads(placed, n_partitions).withColumn("salts", F.lit(salts))
+
+    loads = union_all(map(loads_with, dict.fromkeys(salt_counts))).where("n_rows > 0")
+    return loads.groupBy("salts").agg(
         F.expr(f"int({n_partitions} - count(*)) AS n_empty"),
-        F.max("count").alias("largest_rows"),
-        F.expr(f"max(count) / sum(count) * {n_partitions} AS imbalance"),
+        F.max("n_rows").alias("largest_rows"),
+        F.expr(f"max(n_rows) / sum(n_rows) * {n_partitions} AS imbalance"),
     )
 
 

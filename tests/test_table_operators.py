@@ -188,6 +188,12 @@ def test_partition_loads_include_empty_partitions_and_salting_fills_them(spark):
     assert sum(salted := loads(100)) == 1000 and max(salted) < 400
 
 
+def test_salted_loads_count_the_layout_that_was_made(spark, monkeypatch):
+    monkeypatch.setattr(layout, "lay_out", lambda df, n_partitions, by, salts: df.repartition(salts))
+    rows = spark.range(0, 100, numPartitions=1).withColumn("key", F.lit("same"))
+    assert_rows(layout.salted_loads(rows, 5, ["key"], [1, 4]), [(1, 4, 100, 5.0), (4, 1, 25, 1.25)])
+
+
 def test_salting_report_foretells_the_real_layouts(spark, tables_dir):
     table = read_table(spark, tables_dir, "ventas")
     report = sorted(sales.sales_salting_report(spark, tables_dir).collect())
