@@ -5,7 +5,6 @@ every live partition, so untouched partitions are neither read nor rewritten.
 """
 
 from collections.abc import Callable, Collection, Mapping
-from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
@@ -18,16 +17,11 @@ from tallymill.sources import files
 from tallymill.sources.versions import Version, Versions, output_path
 
 MAX_FILES_PER_TASK = 6
-FOLDERS_PER_COMPACTION = 32
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _both(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.unionByName(changes)
-
-
 class StoredTable:
     """The table under ``path``, as it stood when opened plus the changes made through this object.
 
@@ -98,19 +92,11 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(self._labelled(rows), {}, batch_id, properties)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, compact: Merge = _both) -> None:
-        """Add rows to an unpartitioned table.
-
-        Like digits that carry, ``FOLDERS_PER_COMPACTION`` folders of one generation are rewritten as one of the next,
-        by ``compact(their rows, rows)``. The folders thus number the logarithm of the appends.
-        """
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows to an unpartitioned table, as one more folder of Parquet files."""
         if self._labels:
             raise ValueError("a partitioned table takes upserts, not appends")
-        n_appends = 1 + (self.properties.get("n_appends", 0) if self.exists else 0)
-        n_carries = next(power for power in count() if n_appends % FOLDERS_PER_COMPACTION ** (power + 1))
-        kept = dict(list(self.partitions.items())[: len(self.partitions) - n_carries * (FOLDERS_PER_COMPACTION - 1)])
-        rows = compact(self.read(self.partitions.keys() - kept.keys()), rows) if n_carries else rows
-        self._commit(rows, kept, batch_id, (self.properties if self.exists else {}) | {"n_appends": n_appends})
+        self._commit(rows, self.partitions, batch_id)
 
     def replace_partitions(
         self,

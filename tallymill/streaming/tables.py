@@ -25,6 +25,8 @@ HOURLY_COUNTS, RANKING = "hourly_counts", "ranking"
 MEANS, RECENT_VALUES = "means", "recent_values"
 CURRENT_VALUES, STEP_COUNTS, QUARANTINE = "current_values", "step_counts", "quarantine"
 
+FOLDERS_PER_FOLD = 32
+
 
 def _by_hour(time: str) -> dict[str, Column]:
     return {"hour": F.substring(minute_label(time), 1, 13)}
@@ -125,7 +127,7 @@ def keep_sliding_means(
     Rows count in ``order`` within a batch and after all rows of earlier batches. ``RECENT_VALUES`` holds the last
     ``size - 1`` values of each key. Those of a batch's keys are put in front of it, and it then goes through the batch
     operator, so a frequent key is shared among tasks here too. Only these keys are shuffled and written again; the
-    rows that they supersede go when the table is compacted.
+    rows that they supersede go when ``FOLDERS_PER_FOLD`` folders are folded into one by :func:`current_values`.
     """
     means, recent = target.table(MEANS), target.table(RECENT_VALUES)
     sequence = ["arrival", order]
@@ -148,7 +150,10 @@ def keep_sliding_means(
             latest = top_k_per_group(known, [key], [*map(F.desc, sequence)], size - 1).groupBy(key)
             newest_first = F.sort_array(F.collect_list(F.struct("place", value)))[value].alias("kept")
             changed = latest.agg(newest_first, F.lit(batch_id).cast("bigint").alias("batch_id"))
-            recent.append(changed, batch_id, lambda earlier, new: current_values(earlier.unionByName(new), key))
+            if len(recent.partitions) + 1 < FOLDERS_PER_FOLD:
+                recent.append(changed, batch_id)
+            else:
+                recent.replace(current_values(recent.read().unionByName(changed), key), batch_id)
 
         run_together(target.spark, append_means, keep_latest)
         if carried:

@@ -158,6 +158,14 @@ def test_upserts_touch_only_their_partitions_and_apply_once(spark, frame, tmp_pa
     assert_rows(upsert([], 2)[1].read(), [(1, 1), (11, 6), (25, 1), (None, 2)])
 
 
+def test_appends_never_rewrite_earlier_batches(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for batch_id in range(32):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert len(table.partitions) == 32
+    assert_rows(table.read(), zip(range(32)))
+
+
 def test_a_table_drops_only_superseded_versions_of_its_own(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(1))
     table = StoredTable(spark, str(tmp_path))

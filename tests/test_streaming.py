@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.plans.streams import live_tables, running_summaries
-from tallymill.sources import files, stored_table
+from tallymill.sources import files
 from tallymill.sources.tables import SCHEMAS, table_path
 from tallymill.streaming import tables
 from tallymill.streaming.target import Target
@@ -96,7 +96,7 @@ def test_a_folder_may_grow_from_a_single_file(spark, frame, tmp_path, partition_
 
 
 def test_only_a_few_values_per_user_are_kept(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "FOLDERS_PER_COMPACTION", 3)
+    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 3)
     job = live_tables.stream_sliding_mean
     assert_rows(job(spark, awkward_dir, output=str(tmp_path)), sql_rows(awkward_dir, expected_sql(job).read_text()))
     recent = Target(spark, str(tmp_path)).table(tables.RECENT_VALUES)
