@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tallymill.execution import materialize
 from tallymill.llm import (
+    byte_pairs,
+    centroids,
     class_model,
     derivatives,
     language,
     line_dedup,
     neighbours,
     packing,
+    prefix_trie,
     quality,
     sentence_pieces,
     simhash,
@@ -30,6 +33,7 @@ from tallymill.sources.tables import read_table, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 
 
@@ -108,10 +112,14 @@ def archive_derivatives(spark: SparkSession, archives: str, output: str | None =
     return records.withColumn("content", F.col("block").cast("string")).drop("block")
 
 
+def _integer_embeddings(spark: SparkSession, data_dir: str, scale: int) -> DataFrame:
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return embeddings.select("vec_id", neighbours.quantized("embedding", scale).alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50, scale: int = 256) -> DataFrame:
     """For each embedding whose id is a multiple of ``every``, the k others with the highest integer inner product."""
-    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
-    vectors = embeddings.select("vec_id", neighbours.quantized("embedding", scale).alias("vector"))
+    vectors = _integer_embeddings(spark, data_dir, scale)
     return neighbours.top_k_join(vectors.where(F.col("vec_id") % every == 0), vectors, k, skip_own=True)
 
 
@@ -132,3 +140,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("kept") & ~base_failed).alias("kept"),
         "failed_rules",
     )
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str, ranks: str = BYTE_RANKS) -> DataFrame:
+    """Per document, the number and SHA-256 of its byte-level BPE ids, and the SHA-256 of the bytes they decode to."""
+    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), tokens.locate(ranks), decode_again=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    n_clusters: int = 40,
+    n_rounds: int = 5,
+    dimension: int = 64,
+    scale: int = 256,
+    seed: int = 2,
+) -> DataFrame:
+    """Every embedding's k-means cluster and squared distance, with the inertias and the SHA-256 of its centroid."""
+    clustering = centroids.fit(_integer_embeddings(spark, data_dir, scale), dimension, n_clusters, n_rounds, seed)
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    clusters = clustering.clusters().select("cluster", "cluster_inertia", "inertia", digest)
+    joined = clustering.members.join(F.broadcast(clusters), "cluster")
+    return joined.select(*clustering.members.columns, *clusters.columns[1:])
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, how many share it, and the words that sharing saves below it."""
+    return prefix_trie.build(spark.read.parquet(table_path(data_dir, "conversations"))).with_ends_digest()
