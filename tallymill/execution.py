@@ -4,9 +4,10 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,15 +25,14 @@ _SETTINGS_LOCK = threading.RLock()
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
-    """Change a setting until the block ends. Threads take turns, so each puts back the user's own value."""
-    with _SETTINGS_LOCK:
-        usual = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, usual)
+def session_settings(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
+    """Change settings until the block ends. Threads take turns, so each puts back the user's own values."""
+    with _SETTINGS_LOCK, ExitStack() as undo:
+        for name, value in settings.items():
+            usual = spark.conf.get(name, None)
+            undo.callback(partial(spark.conf.unset, name) if usual is None else partial(spark.conf.set, name, usual))
+            spark.conf.set(name, value)
+        yield
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.functions.columns import ColumnOrName, as_column, quoted
 
 DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -26,6 +26,21 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
 
 
+def as_instant(time: ColumnOrName) -> Column:
+    """A zone-less timestamp read as UTC, which Spark's windows and watermarks need."""
+    return F.timestamp_micros(epoch_micros(time))
+
+
+def from_instant(instant: ColumnOrName) -> Column:
+    """The inverse of :func:`as_instant`."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
+def duration_micros(duration: str) -> Column:
+    """The microseconds in a duration such as "15 minutes"."""
+    return epoch_micros(F.expr(f"{_EPOCH} + INTERVAL {quoted(duration)}"))
+
+
 def start_of_hour(time: ColumnOrName) -> Column:
     """A zone-less timestamp cut down to the hour."""
     micros = epoch_micros(time)

@@ -1,50 +1,79 @@
-"""Stored grid tables that are fed from forecast messages."""
+"""Grid tables in plain, partitioned Parquet that are fed from forecast messages."""
 
-from collections.abc import Sequence
-from itertools import batched
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.execution import ScratchTable
 from tallymill.functions.numeric import finite
 from tallymill.functions.weather import NODES_PER_DEGREE, run_label, signed_longitude
 from tallymill.operators.forecast.fields import GRID_KEY, STEP, Box
-from tallymill.operators.forecast.messages import is_whole, newest, unpack
-from tallymill.sources.stored_table import StoredTable
+from tallymill.operators.forecast.messages import newest, unpack
+from tallymill.operators.joins import broadcast_if_few, lookup_join
+from tallymill.sources import files
+from tallymill.sources.parquet import read_parquet, write_once, write_parquet
+from tallymill.sources.tables import SCHEMAS
 
 STEPS_PER_COMMIT = 500
 
+_VALUES = f"{SCHEMAS['forecast_grid']}, message_id bigint, run string"
+_INTERVALS = "first_id bigint, bits bigint"
+_FIRST_ID = "message_id & ~63L"
+
+
+def _intervals(messages: DataFrame) -> DataFrame:
+    """The ids as intervals of 64: each ``first_id``, and one of the ``bits`` for every id that occurs."""
+    bits = F.expr("bit_or(shiftleft(1L, int(message_id & 63))) AS bits")
+    return messages.groupBy(F.expr(f"{_FIRST_ID} AS first_id")).agg(bits)
+
+
+def _within(column: str, intervals: DataFrame) -> Column:
+    """A range of ids that covers all the intervals. Unlike a join, it lets a scan skip data."""
+    low, high = intervals.agg(F.min("first_id"), F.max("first_id") + 63).first()
+    return F.col(column).between(low, high)
+
 
 class ForecastArchive:
-    """The current value of every step, field and node, with one folder per run."""
+    """The current value of every step, field and node.
+
+    ``values`` has a folder per run, to which merges only add files. Each value remembers its message and the newest
+    one holds, so messages may come twice, late or in any portions, and a merge that was stopped is simply repeated.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, partition_by={"run": run_label()})
+        self._spark, self._values, self._applied = spark, f"{path}/values", f"{path}/applied"
 
     def seed(self, grid: DataFrame) -> None:
         """Start the archive from a grid table, unless it has been started already."""
-        if not self.table.exists:
-            rows = grid.select(*GRID_KEY, finite("value").alias("value")).distinct()
-            self.table.replace(rows.withColumn("message_id", F.expr("bigint(NULL)")))
-
-    def merge(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Apply whole messages, rewriting only their runs.
+        rows = grid.select(*GRID_KEY, finite("value").alias("value"), F.expr("bigint(NULL) AS message_id"))
+        write_once(rows.withColumn("run", run_label()), self._values, partition_by=["run"])
 
-        Each stored value remembers its message, so messages may come twice, late or in any portions.
-        """
-        whole = messages.where(is_whole())
-        self.table.upsert(unpack(whole), lambda stored, new: newest(stored.unionByName(new)), batch_id, whole)
+    def merge(self, messages: DataFrame) -> None:
+        """Apply whole messages. Only the folders of their runs change, and nothing stored is read."""
+        rows = unpack(messages).withColumn("run", run_label())
+        rows.write.parquet(self._values, mode="append", partitionBy="run")
 
     def catch_up(self, feed: DataFrame) -> None:
         """Merge those messages of a feed that no earlier call has, so that runs without news stay untouched.
 
-        Ids are recorded after their merge. A stop in between only makes the next call merge them again.
+        Applied ids are kept as intervals with a bit each, and only those in the feed's range are read. They are
+        recorded after their merge, so a stop in between only makes the next call merge them again.
         """
-        applied = StoredTable(self.table.spark, f"{self.table.path}/applied")
-        new = feed.join(applied.read(), "message_id", "left_anti") if applied.exists else feed
-        if not self.table.exists or not new.isEmpty():
-            self.merge(new)
-            applied.append(new.select("message_id"))
+        offered = new = ScratchTable(_intervals(feed))
+        if is_started := files.exists(self._spark, self._applied):
+            applied = read_parquet(self._spark, self._applied, _INTERVALS).where(_within("first_id", offered.rows))
+            both = offered.rows.join(applied.groupBy("first_id").agg(F.bit_or("bits").alias("old")), "first_id", "left")
+            new = ScratchTable(both.selectExpr("first_id", "bits & ~coalesce(old, 0) AS bits").where("bits != 0"))
+            offered.release()
+            in_range = feed.where(_within("message_id", new.rows)).withColumn("first_id", F.expr(_FIRST_ID))
+            feed = lookup_join(in_range, new.rows, "first_id").where("getbit(bits, int(message_id & 63)) = 1")
+        if not is_started or not new.rows.isEmpty():
+            self.merge(feed)
+            new.rows.sort("first_id").write.parquet(self._applied, mode="append")
+        new.release()
+
+    def read(self) -> DataFrame:
+        """The grid rows with their ``message_id``. A filter on run, step, field or node reaches the scan."""
+        return newest(read_parquet(self._spark, self._values, _VALUES))
 
 
 def extract_region(
@@ -52,25 +81,32 @@ def extract_region(
 ) -> DataFrame:
     """File the nodes in ``box`` of the ``wanted`` messages with one folder per run and step, and read those back.
 
-    ``wanted`` is an SQL condition. Steps that an earlier call finished are skipped, so a path that holds another box
-    or choice of messages is refused. Progress is saved every ``steps_per_commit`` steps.
+    ``wanted`` is an SQL condition. A step's folder appears only when it is complete, ``steps_per_commit`` at a time.
+    Steps that have one are skipped, so a path that holds another box or choice of messages is refused.
     """
-    table = StoredTable(messages.sparkSession, path, {"run": run_label(), "step": F.format_string("%03d", "step_h")})
-    choice = {"box": list(box), "wanted": " ".join(wanted.split())}
-    if table.exists and table.properties != choice:
-        raise ValueError(f"{path} holds another extract: {table.properties}")
+    spark, labels = messages.sparkSession, {"run": run_label(), "step": F.format_string("%03d", "step_h")}
+    files.pin_json(spark, f"{path}/_extract.json", {"box": list(box), "wanted": " ".join(wanted.split())}, "extract")
     reaches_box = f"lat0 >= {float(box.south)}D AND lat0 - (n_lat - 1) / {NODES_PER_DEGREE} <= {float(box.north)}D"
-    candidates = messages.where(wanted).where(reaches_box)
-    found = candidates.select(*STEP).distinct().select(table.partition_name(), F.expr("string(run_time)"))
-    run_of_step = dict(found.collect())
+    candidates, folder = messages.where(wanted).where(reaches_box), F.format_string("run=%s/step=%s", *labels.values())
+    steps = ScratchTable(candidates.select(*STEP).distinct()).rows
 
-    def rows_of(steps: Sequence[str]) -> DataFrame:
-        # The range of runs is implied by the steps, but unlike them it lets the scan skip data.
-        runs = [run_of_step[step] for step in steps]
-        first, last = (F.lit(bound(runs, default=None)).cast("timestamp_ntz") for bound in (min, max))
-        chosen = candidates.where(F.col("run_time").between(first, last) & table.partition_name().isin(list(steps)))
+    def nodes_of(chosen: DataFrame) -> DataFrame:
         return newest(unpack(chosen).where(box.contains())).withColumn("lon", signed_longitude()).drop("message_id")
 
-    for steps in batched(sorted(run_of_step.keys() - table.partitions.keys()), steps_per_commit):
-        table.replace_partitions(rows_of(steps), properties=choice)
-    return table.read(run_of_step) if table.exists else rows_of([])
+    def file_steps(run_of_folder: dict[str, str]) -> None:
+        # The range of runs is implied by the steps, but unlike them it lets the scan skip data.
+        first, last = (F.lit(bound(run_of_folder.values())).cast("timestamp_ntz") for bound in (min, max))
+        rows = nodes_of(candidates.where(F.col("run_time").between(first, last) & folder.isin(list(run_of_folder))))
+        own = files.OwnFolder(spark, draft := files.draft_beside(f"{path}/run"))
+        write_parquet(rows.withColumns(labels).hint("rebalance", *labels), f"{draft}/rows", partition_by=list(labels))
+        for name in files.matching(spark, f"{draft}/rows", "run=*/step=*"):
+            files.rename(spark, f"{draft}/rows/{name}", f"{path}/{name}")
+        own.remove()
+
+    listed, reached = steps.select(folder.alias("folder"), F.expr("string(run_time)")).orderBy("folder"), ""
+    while page := dict(listed.where(F.col("folder") > reached).take(steps_per_commit)):
+        if missing := {name: run for name, run in page.items() if not files.exists(spark, f"{path}/{name}")}:
+            file_steps(missing)
+        reached = max(page)
+    stored = read_parquet(spark, path, nodes_of(candidates).withColumns(labels).schema).drop(*labels)
+    return stored.join(broadcast_if_few(steps), STEP, "left_semi")

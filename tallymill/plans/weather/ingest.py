@@ -12,7 +12,8 @@ from tallymill.operators.forecast import fields
 from tallymill.operators.forecast.archive import ForecastArchive, extract_region
 from tallymill.operators.forecast.fields import GRID_KEY, Box
 from tallymill.operators.forecast.messages import rejected
-from tallymill.sources.stored_table import StoredTable
+from tallymill.sources import files
+from tallymill.sources.parquet import read_parquet
 from tallymill.sources.tables import read_table
 from tallymill.sources.versions import output_path
 
@@ -61,9 +62,12 @@ def forecast_region_extract(
 
 
 def _quarantine(messages: DataFrame, output: str) -> None:
-    table = StoredTable(messages.sparkSession, f"{output}/quarantine")
-    broken = rejected(messages)
-    table.append(broken.join(table.read(), "message_id", "left_anti") if table.exists else broken)
+    """Append the broken messages that the table lacks, so that a rerun completes a stopped one and doubles nothing."""
+    spark, path, broken = messages.sparkSession, f"{output}/quarantine", rejected(messages)
+    if is_started := files.exists(spark, path):
+        broken = broken.join(read_parquet(spark, path, broken.schema), "message_id", "left_anti")
+    if not is_started or not broken.isEmpty():
+        broken.write.parquet(path, mode="append")
 
 
 def forecast_archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,7 +78,7 @@ def forecast_archive_upsert(spark: SparkSession, data_dir: str, output: str | No
     grid = read_table(spark, data_dir, "forecast_grid")
     run_together(spark, lambda: archive.seed(grid), lambda: _quarantine(messages, output))
     archive.catch_up(messages)
-    return archive.table.read().select(*GRID_KEY, valid_time(), "value", "message_id")
+    return archive.read().select(*GRID_KEY, valid_time(), "value", "message_id")
 
 
 def forecast_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

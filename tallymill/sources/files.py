@@ -42,9 +42,15 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def draft_beside(path: str) -> str:
+    """An unused name in the same folder as ``path``, which readers of that folder pass over."""
+    return f"{path.rstrip('/').rpartition('/')[0] or '.'}/_draft-{uuid.uuid4().hex}"
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, new_path)
+    system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(_locate(spark, path)[1], location):
         raise OSError(f"could not rename {path} to {new_path}")
 
@@ -105,6 +111,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def pin_json(spark: SparkSession, path: str, choice: dict[str, Any], subject: str) -> None:
+    """Record the parameters that an output is started with, and refuse to carry it on with others."""
+    if not exists(spark, path):
+        commit_json(spark, path, choice)
+    elif (earlier := read_json(spark, path)) != choice:
+        raise ValueError(f"{path} belongs to another {subject}: {earlier}")
+
+
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """``path`` and ``length`` of the data files under a path, without opening them."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)

@@ -1,4 +1,4 @@
-"""Parquet: plain, filtered at the scan, or with one folder per key."""
+"""Parquet: plain, written exactly once, filtered at the scan, or with one folder per key."""
 
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallymill.functions.numeric import compare, is_finite
+from tallymill.sources import files
 
 Condition = tuple[str, str, Any]
 
@@ -17,6 +18,16 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy", partiti
     df.write.partitionBy(*partition_by).parquet(path, compression=compression)
 
 
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
+    """Write a folder of Parquet files that appears whole or not at all. Returns false if it was there already."""
+    if files.exists(df.sparkSession, path):
+        return False
+    draft = files.draft_beside(path)
+    write_parquet(df, draft, partition_by=partition_by)
+    files.rename(df.sparkSession, draft, path)
+    return True
+
+
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     """The column names in the footer of one of the files."""
     return spark.read.parquet(path).columns

@@ -1,46 +1,21 @@
-"""A Parquet table that takes replacements, appends and upserts, each exactly once.
+"""A Parquet table that is replaced as a whole, such as a sketch, together with a few properties."""
 
-A change is written as a new version that holds only the partitions it touches. Its marker lists the folder of
-every live partition, so untouched partitions are neither read nor rewritten.
-"""
-
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Mapping
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.execution import SPLIT_BYTES, estimated_bytes, parallelism, session_setting, spread_by
-from tallymill.sources import files
-from tallymill.sources.versions import Version, Versions, output_path
-
-MAX_FILES_PER_TASK = 6
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+from tallymill.sources.parquet import read_parquet
+from tallymill.sources.versions import Versions, output_path
 
 
 class StoredTable:
-    """The table under ``path``, as it stood when opened plus the changes made through this object.
+    """The table under ``path``, as it stood when opened or as it was last replaced through this object."""
 
-    ``partition_by`` maps folder names to the expressions that label a row's folder; all columns stay in the files.
-    A change that carries a ``batch_id`` is skipped if that batch was applied before.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Mapping[str, Column] | None = None,
-        versions: Versions | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, versions: Versions | None = None):
         self.spark = spark
         self.path = path
-        self._labels = {
-            name: F.coalesce(label.cast("string"), F.lit("unknown")) for name, label in (partition_by or {}).items()
-        }
         self._versions = versions or Versions(spark, path)
         self._current = self._versions.latest()
 
@@ -57,110 +32,28 @@ class StoredTable:
 
     @property
     def properties(self) -> dict[str, Any]:
-        """The values stored with the table by the last change that gave any."""
+        """The values that were stored with the rows."""
         return self._facts["properties"]
 
-    @property
-    def partitions(self) -> dict[str, str]:
-        """The name of each live partition, and its folder relative to ``path``."""
-        return self._facts["partitions"] if self.exists else {}
-
     def has_applied(self, batch_id: int | None) -> bool:
         """Whether this batch of a stream is in the table already."""
         return batch_id is not None and self.exists and batch_id <= self._facts["last_batch"]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or only the named partitions."""
-        names = self.partitions if partitions is None else sorted(self.partitions.keys() & set(partitions))
-        return self._read_folders([self.partitions[name] for name in names])
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The table as a batch finds it, even if that batch is being replayed after it has changed the table."""
-        return self._read_folders(self._facts["previous"]) if self.has_applied(batch_id) else self.read()
-
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._facts["schema"]))
-        # Left to itself, Spark starts a task for each folder just to list it.
-        with session_setting(self.spark, _LISTING_TASKS, parallelism(self.spark)):
-            return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def partition_name(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), label) for name, label in self._labels.items()])
+    def read(self) -> DataFrame:
+        """The rows."""
+        schema = StructType.fromJson(self._facts["schema"])
+        return read_parquet(self.spark, self._current.folder, schema)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, properties: Mapping | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self._labelled(rows), {}, batch_id, properties)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to an unpartitioned table, as one more folder of Parquet files."""
-        if self._labels:
-            raise ValueError("a partitioned table takes upserts, not appends")
-        self._commit(rows, self.partitions, batch_id)
-
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        n_partitions: int | None = None,
-        properties: Mapping | None = None,
-    ) -> None:
-        """Replace the partitions that ``rows`` fall into and keep the others. Their number, if known, may save work."""
-        self._commit(self._labelled(rows, n_partitions), self.partitions if self._labels else {}, batch_id, properties)
-
-    def upsert(
-        self, changes: DataFrame, merge: Merge, batch_id: int | None = None, touched_by: DataFrame | None = None
-    ) -> list[str]:
-        """Rewrite the partitions that ``changes`` touch as ``merge(stored rows, changes)``, and return their names.
-
-        ``touched_by`` may give rows that fall into the same partitions but are cheaper to scan.
-        """
-        if not self.has_applied(batch_id):
-            touched = self._partitions_of(changes if touched_by is None else touched_by)
-            stored = self.read(touched) if self.exists else changes.limit(0)
-            self.replace_partitions(merge(stored, changes), batch_id, len(touched))
-        return [name for name, folder in self.partitions.items() if folder.startswith(self._current.name)]
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        if not self._labels:
-            return list(self.partitions)
-        return [name for (name,) in rows.select(self.partition_name()).distinct().collect()]
-
-    def _labelled(self, rows: DataFrame, n_partitions: int | None = None) -> DataFrame:
-        """Add the folder labels. Over many partitions, rebalance, or every task would write a small file to each."""
-        if not self._labels:
-            return rows
-        rows = rows.withColumns(self._labels)
-        if n_partitions is not None and n_partitions <= MAX_FILES_PER_TASK:
-            return rows
-        # Adaptive execution would leave all the files of a small change to a single task.
-        is_small = estimated_bytes(rows) < SPLIT_BYTES
-        return spread_by(rows, *self._labels) if is_small else rows.hint("rebalance", *self._labels)
-
-    def _commit(
-        self, rows: DataFrame, kept: Mapping[str, str], batch_id: int | None, properties: Mapping | None = None
-    ) -> None:
+        """Make ``rows`` the whole table, unless that batch was applied before. The last version stays for its readers."""
         if self.has_applied(batch_id):
             return
-        earlier = self._facts if self.exists else {"last_batch": -1, "properties": {}, "partitions": {}}
         with self._versions.publish() as version:
-            version.facts.update(
-                schema=StructType([column for column in rows.schema if column.name not in self._labels]).jsonValue(),
-                partitions={**kept, **self._write(rows, version)},
-                previous=list(earlier["partitions"].values()),
-                last_batch=earlier["last_batch"] if batch_id is None else batch_id,
-                properties=earlier["properties"] if properties is None else dict(properties),
-            )
-        self._current = version
-        self._versions.drop_own(keep=version.in_use())
-
-    def _write(self, rows: DataFrame, version: Version) -> dict[str, str]:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(version.folder, mode="append", partitionBy=list(self._labels))
-        if not self._labels:
-            return {version.name: version.name}
-        written = files.matching(self.spark, version.folder, "/".join(f"{name}=*" for name in self._labels))
-        return {unquote(name): f"{version.name}/{name}" for name in written}
+            rows.write.parquet(version.folder, mode="append")
+            last_batch = -1 if batch_id is None else batch_id
+            version.facts.update(schema=rows.schema.jsonValue(), last_batch=last_batch, properties=properties or {})
+        earlier, self._current = self._current or version, version
+        self._versions.drop_own(keep=[earlier.name, version.name])
 
 
 def output_table(spark: SparkSession, output: str | None, job: str) -> StoredTable:

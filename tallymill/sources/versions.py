@@ -27,11 +27,6 @@ class Version:
     folder: str
     facts: dict[str, Any] = field(default_factory=dict)
 
-    def in_use(self) -> set[str]:
-        """The versions needed while this one is the newest. A stored table also needs its state before, for replays."""
-        folders = [self.name, *self.facts.get("partitions", {}).values(), *self.facts.get("previous", [])]
-        return {folder.split("/")[0] for folder in folders}
-
 
 class Versions:
     """The numbered folders under one output path."""
@@ -78,9 +73,9 @@ class Versions:
         return version.folder
 
     def superseded(self) -> list[str]:
-        """The earlier versions, finished or abandoned, that the newest finished one does not need."""
+        """The versions, finished or abandoned, before the newest finished one."""
         newest = self.latest()
-        return [name for name in self._names() if name < newest.name and name not in newest.in_use()] if newest else []
+        return [name for name in self._names() if name < newest.name] if newest else []
 
     def drop_own(self, keep: Collection[str]) -> None:
         """Remove the versions that this very object made, except those named in ``keep``."""

@@ -1,62 +1,74 @@
-"""Stored tables that a stream keeps up to date. A batch rewrites only the hours or months that it touches."""
+"""Tables that a stream keeps up to date, however late its rows.
 
-from collections.abc import Sequence
+Running totals live in Spark's state store. Each batch adds one folder of plain Parquet with the rows that it has
+changed, and reads nothing that earlier batches wrote, so its cost does not grow with their number. A ``keep_``
+function starts the stream, and the function named after the table folds its folders with a ``groupBy``.
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.execution import ScratchTable, run_together
-from tallymill.functions.numeric import finite, is_finite
-from tallymill.functions.temporal import epoch_micros, from_epoch_micros, minute_label, start_of_hour
+from tallymill.execution import run_together
+from tallymill.functions.numeric import finite
+from tallymill.functions.temporal import as_instant, duration_micros, from_instant, start_of_hour
 from tallymill.operators.forecast.archive import ForecastArchive
 from tallymill.operators.forecast.fields import STEP
 from tallymill.operators.forecast.messages import is_whole, rejected
-from tallymill.operators.joins import broadcast_if_few, join_groups
 from tallymill.operators.ranking import top_k_per_group
-from tallymill.operators.revenue import merge_revenue, partial_revenue
-from tallymill.operators.windows import sliding_stats
-from tallymill.sources.stored_table import Merge
-from tallymill.streaming.target import Target
+from tallymill.operators.revenue import partial_revenue, with_mean
+from tallymill.streaming.target import Target, discard
 
 DAILY_REVENUE = "daily_revenue"
-WINDOWS = "windows"
-HOURLY_COUNTS, RANKING = "hourly_counts", "ranking"
-MEANS, RECENT_VALUES = "means", "recent_values"
-CURRENT_VALUES, STEP_COUNTS, QUARANTINE = "current_values", "step_counts", "quarantine"
-
-FOLDERS_PER_FOLD = 32
-
-
-def _by_hour(time: str) -> dict[str, Column]:
-    return {"hour": F.substring(minute_label(time), 1, 13)}
+PANES = "panes"
+LEADERS = "leaders"
+ARCHIVE, STEP_COUNTS, QUARANTINE = "archive", "step_counts", "quarantine"
+
+_DAY = ["sale_day", "category"]
+_PANE = ["pane_start", "pane_end"]
+_PANE_FIGURES = {
+    "n_events": "count(*)",
+    "n_values": "count(_value)",
+    "total": "sum(_value)",
+    "min_value": "min(_value)",
+    "max_value": "max(_value)",
+}
+
+
+def keep_totals(
+    totals: DataFrame,
+    target: Target,
+    name: str,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+    small_state: bool = False,
+) -> StreamingQuery:
+    """Upsert the groups of any streaming aggregate into a table: all that a batch changes, or those it ``choose``s."""
 
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        if not target.add_batch(name, choose(changed) if choose else changed, batch_id):
+            discard(changed)
 
-def _adding(keys: Sequence[str]) -> Merge:
-    """A merge that adds up every column but the keys."""
+    return target.start(totals, publish, "update", small_state, growing_state=True)
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
 
-    return merge
+def current_totals(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each group among the batches that :func:`keep_totals` wrote."""
+    figures = [name for name in changes.columns if name not in (*keys, "batch_id")]
+    return changes.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in figures))
 
 
 def keep_daily_revenue(purchases: DataFrame, target: Target) -> StreamingQuery:
-    """Keep revenue per ``sale_day`` and ``category`` in ``DAILY_REVENUE``.
+    """Keep revenue per ``sale_day`` and ``category`` in ``DAILY_REVENUE``."""
+    totals = partial_revenue(purchases.withColumn("sale_day", F.col("sold_at").cast("date")), _DAY)
+    return keep_totals(totals, target, DAILY_REVENUE, small_state=True)
 
-    The table is itself the state, so a row can update its day however late it is, and old days take no memory.
-    """
-    keys = ["sale_day", "category"]
-    table = target.table(DAILY_REVENUE, {"month": F.trunc("sale_day", "month")})
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return merge_revenue(stored.select(*changes.columns).union(changes), keys)
-
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        table.upsert(partial_revenue(rows, keys), merge, batch_id, touched_by=rows)
 
-    return target.start(purchases.withColumn("sale_day", F.col("sold_at").cast("date")), publish)
+def daily_revenue(target: Target) -> DataFrame:
+    """The table of :func:`keep_daily_revenue` as it stands."""
+    return with_mean(current_totals(target.batches(DAILY_REVENUE), _DAY))
 
 
 def keep_time_windows(
@@ -68,112 +80,89 @@ def keep_time_windows(
     slide: str | None = None,
     by: Sequence[str] = (),
     lateness: str | None = None,
+    few_groups: bool = False,
 ) -> StreamingQuery:
-    """Keep the count of events and the mean and extremes of their values per window of event time in ``WINDOWS``.
+    """Keep in ``PANES`` what :func:`time_windows` needs for windows of event time, such as "1 hour" every "15 minutes".
 
-    Each batch's counts, sums and extremes are merged into the table, which is the only state. By default any late
-    row revises its windows. With ``lateness``, such as "2 days", a window is final once a stored one starts that
-    long after its end.
+    A pane is the longest stretch of time that no window's edge cuts (Li and others, 2005). An event is aggregated
+    once, into its pane, however many windows hold it. By default any late event revises its pane. With ``lateness``,
+    such as "2 days", a pane is final and leaves the state once the stream is that far past its end.
+    """
+    durations = target.spark.range(1, numPartitions=1).select(*map(duration_micros, (length, slide or length)))
+    pane = f"{math.gcd(*durations.first())} microseconds"
+    target.pin(time=time, value=value, pane=pane)
+    events = stream.select(as_instant(time).alias("_instant"), *by, finite(value).alias("_value"))
+    if lateness:
+        events = events.withWatermark("_instant", lateness)
+    panes = events.groupBy(F.window("_instant", pane).alias("_pane"), *by)
+    totals = panes.agg(*(F.expr(figure).alias(name) for name, figure in _PANE_FIGURES.items()))
+    edges = from_instant("_pane.start").alias("pane_start"), from_instant("_pane.end").alias("pane_end")
+    return keep_totals(totals.select(*edges, *by, *_PANE_FIGURES), target, PANES, small_state=few_groups)
+
+
+def time_windows(target: Target, length: str, slide: str | None = None) -> DataFrame:
+    """Per ``window_start`` and group: ``n_events``, and the mean and extremes of their finite values.
+
+    The stored panes serve any windows whose edges they share. One that would cut a pane is an error.
     """
-    keys, table = ["window_start", *by], target.table(WINDOWS, _by_hour("window_start"))
+    changes = target.batches(PANES)
+    by = [name for name in changes.columns if name not in (*_PANE, *_PANE_FIGURES, "batch_id")]
+    window = F.window(as_instant("pane_start"), length, slide)
+    panes = current_totals(changes, [*_PANE, *by]).withColumn("_window", window)
+    pane_micros = F.unix_micros(as_instant("pane_end")) - F.unix_micros(as_instant("pane_start"))
+    fits = (F.unix_micros("_window.start") % pane_micros == 0) & (duration_micros(length) % pane_micros == 0)
+    start = F.when(fits, from_instant("_window.start")).otherwise(F.raise_error("these windows cut the stored panes"))
+    return panes.groupBy(start.alias("window_start"), *by).agg(
+        F.sum("n_events").alias("n_events"),
+        F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n_events", "n_values", "total")]
-        extremes = F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
-        windows = stored.select(*changes.columns).union(changes).groupBy(*keys).agg(*sums, *extremes)
-        return windows.withColumn("mean_value", F.try_divide("total", "n_values"))
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        if lateness and table.partitions:
-            newest = table.read([max(table.partitions)]).agg(F.max("window_start")).scalar()
-            rows = rows.where(F.expr(f"window_start + INTERVAL '{length}' + INTERVAL '{lateness}'") > newest)
-        table.upsert(rows, merge, batch_id, touched_by=rows.select("window_start").distinct())
-
-    # Windows need an instant, so the zone-less time is read as UTC and turned back afterwards.
-    window = F.window(F.timestamp_micros(epoch_micros(time)), length, slide)
-    events = stream.select(window, *by, finite(value).alias("_x"))
-    started = events.withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
-    parts = "1L AS n_events", "bigint(_x IS NOT NULL) AS n_values", "_x AS total", "_x AS min_value", "_x AS max_value"
-    return target.start(started.selectExpr(*keys, *parts), publish)
+def _best(counts: DataFrame, item: str, k: int) -> DataFrame:
+    return top_k_per_group(counts, ["hour_start"], [F.desc("n_events"), item], k)
 
 
 def keep_trending(stream: DataFrame, target: Target, time: str, item: str, k: int = 10) -> StreamingQuery:
-    """Keep each hour's ``k`` most frequent items in ``RANKING``.
+    """Keep in ``LEADERS`` what :func:`trending` needs for each hour's ``k`` most frequent items.
 
-    A late row can lift any item, so all counts are kept, in the table ``HOURLY_COUNTS`` rather than in memory.
+    A late event can lift any item, so the state has all counts. A batch stores, for each hour that it touches, the
+    best ``k`` of the items that it has changed. Counts only grow, so no other item can have entered the ranking.
     """
-    keys = ["hour_start", item]
-    counts, ranking = (target.table(name, _by_hour("hour_start")) for name in (HOURLY_COUNTS, RANKING))
-
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        hours = counts.upsert(rows, _adding(keys), batch_id, touched_by=rows.select("hour_start").distinct())
-        ranked = top_k_per_group(counts.read(hours), ["hour_start"], [F.desc("n_events"), item], k)
-        ranking.replace_partitions(ranked.select("hour_start", "place", item, "n_events"), batch_id, len(hours))
-
+    target.pin(time=time, item=item, k=k)
     events = stream.where(F.isnotnull(time) & F.isnotnull(item))
-    return target.start(events.select(start_of_hour(time).alias("hour_start"), item, F.expr("1L AS n_events")), publish)
+    counts = events.groupBy(start_of_hour(time).alias("hour_start"), item).agg(F.count("*").alias("n_events"))
+    return keep_totals(counts, target, LEADERS, lambda changed: _best(changed, item, k).drop("place"))
 
 
-def current_values(recent: DataFrame, key: str) -> DataFrame:
-    """Each key's newest row of ``RECENT_VALUES``."""
-    return recent.groupBy(key).agg(F.max_by("kept", "batch_id").alias("kept"), F.max("batch_id").alias("batch_id"))
+def trending(target: Target, item: str, k: int = 10) -> DataFrame:
+    """``hour_start``, ``place``, item and ``n_events`` of each hour's first ``k``, which may be fewer than were kept."""
+    counts = current_totals(target.batches(LEADERS), ["hour_start", item])
+    return _best(counts, item, k).select("hour_start", "place", item, "n_events")
 
 
-def keep_sliding_means(
-    stream: DataFrame, target: Target, key: str, order: str, value: str, size: int
-) -> StreamingQuery:
-    """Append to ``MEANS``, for every finite value, the mean of its key's last ``size`` values.
-
-    Rows count in ``order`` within a batch and after all rows of earlier batches. ``RECENT_VALUES`` holds the last
-    ``size - 1`` values of each key. Those of a batch's keys are put in front of it, and it then goes through the batch
-    operator, so a frequent key is shared among tasks here too. Only these keys are shuffled and written again; the
-    rows that they supersede go when ``FOLDERS_PER_FOLD`` folders are folded into one by :func:`current_values`.
-    """
-    means, recent = target.table(MEANS), target.table(RECENT_VALUES)
-    sequence = ["arrival", order]
-
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        known, carried = rows.withColumn("arrival", F.lit(0)), None
-        if recent.exists:
-            keys = broadcast_if_few(rows.select(key).distinct())
-            stored = current_values(join_groups(recent.read_before(batch_id), keys, [key], "left_semi"), key)
-            # Kept values get a negative ``arrival``, which puts them in order ahead of the batch's own.
-            values = stored.select(key, F.posexplode("kept").alias("age", value))
-            carried = ScratchTable(values.select(key, value, F.expr("-1 - age AS arrival")))
-            known = known.unionByName(carried.rows, allowMissingColumns=True)
-
-        def append_means() -> None:
-            new = sliding_stats(known, value, size, sequence, [key]).where("arrival = 0")
-            means.append(new.select(order, key, "window_fill", "window_mean"), batch_id)
-
-        def keep_latest() -> None:
-            latest = top_k_per_group(known, [key], [*map(F.desc, sequence)], size - 1).groupBy(key)
-            newest_first = F.sort_array(F.collect_list(F.struct("place", value)))[value].alias("kept")
-            changed = latest.agg(newest_first, F.lit(batch_id).cast("bigint").alias("batch_id"))
-            if len(recent.partitions) + 1 < FOLDERS_PER_FOLD:
-                recent.append(changed, batch_id)
-            else:
-                recent.replace(current_values(recent.read().unionByName(changed), key), batch_id)
-
-        run_together(target.spark, append_means, keep_latest)
-        if carried:
-            carried.release()
-
-    return target.start(stream.where(is_finite(value)).select(key, order, value), publish)
+def forecast_archive(target: Target) -> ForecastArchive:
+    """The archive that :func:`keep_forecasts` feeds."""
+    return ForecastArchive(target.spark, f"{target.path}/{ARCHIVE}")
 
 
 def keep_forecasts(messages: DataFrame, target: Target) -> StreamingQuery:
-    """Apply forecast messages to ``CURRENT_VALUES``, count them in ``STEP_COUNTS`` and ``QUARANTINE`` broken ones."""
-    archive = ForecastArchive(target.spark, f"{target.path}/{CURRENT_VALUES}")
-    counts, quarantine = target.table(STEP_COUNTS), target.table(QUARANTINE)
+    """Merge forecast messages into ``ARCHIVE``, count them in ``STEP_COUNTS`` and ``QUARANTINE`` broken ones."""
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        tally = rows.select(*STEP, F.expr("1L AS n_messages"), (~is_whole()).cast("long").alias("n_rejected"))
+        counts = rows.groupBy(*STEP).agg(F.count("*").alias("n_messages"), F.count_if(~is_whole()).alias("n_rejected"))
         run_together(
             target.spark,
-            lambda: archive.merge(rows, batch_id),
-            lambda: counts.upsert(tally, _adding(STEP), batch_id),
-            lambda: quarantine.append(rejected(rows), batch_id),
+            lambda: forecast_archive(target).merge(rows),
+            lambda: target.add_batch(STEP_COUNTS, counts, batch_id),
+            lambda: target.add_batch(QUARANTINE, rejected(rows), batch_id),
         )
 
     return target.start(messages, publish)
+
+
+def step_counts(target: Target) -> DataFrame:
+    """``n_messages`` and ``n_rejected`` per run and step, over all that :func:`keep_forecasts` has seen."""
+    sums = (F.sum(name).alias(name) for name in ("n_messages", "n_rejected"))
+    return target.batches(STEP_COUNTS).groupBy(*STEP).agg(*sums)

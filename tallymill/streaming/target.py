@@ -1,20 +1,29 @@
-"""Where a streaming job keeps its progress and publishes its tables."""
+"""Where a streaming job keeps its progress and its state, and publishes its tables."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.execution import parallelism, session_setting
+from tallymill.execution import parallelism, session_settings
+from tallymill.sources import files
+from tallymill.sources.parquet import write_once
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.versions import Versions, output_path
 
 Publish = Callable[[DataFrame, int], None]
 
 CORES_PER_SMALL_STATE_PARTITION = 8
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# For state that grows with the stream: it lies on disk, and a commit uploads only the keys that have changed.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -30,27 +39,46 @@ class Target:
     every: str | None = None
     _versions: dict[str, Versions] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def table(self, name: str, partition_by: Mapping[str, Column] | None = None) -> StoredTable:
-        """One of the job's tables, as it stands now. Versions made through this target go once superseded."""
+    def table(self, name: str) -> StoredTable:
+        """A table that every batch replaces. Versions made through this target go once superseded."""
         versions = self._versions.setdefault(name, Versions(self.spark, f"{self.path}/{name}"))
-        return StoredTable(self.spark, versions.path, partition_by, versions)
+        return StoredTable(self.spark, versions.path, versions)
+
+    def pin(self, **parameters: int | str) -> None:
+        """Refuse to carry on with other parameters than those that shaped the job's state."""
+        files.pin_json(self.spark, f"{self.path}/parameters.json", parameters, "job")
+
+    def add_batch(self, name: str, rows: DataFrame, batch_id: int) -> bool:
+        """Add a batch's folder to a plain Parquet table, unless it is there. No other batch's is listed or read."""
+        return write_once(rows, f"{self.path}/{name}/batch_id={batch_id}")
+
+    def batches(self, name: str) -> DataFrame:
+        """All rows that :meth:`add_batch` has added to a table, with their ``batch_id``."""
+        # Left to itself, Spark starts a task for each folder just to list it.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(self.spark)}
+        with session_settings(self.spark, listing):
+            return self.spark.read.parquet(f"{self.path}/{name}")
 
     def start(
-        self, stream: DataFrame, publish: Publish, mode: str = "append", small_state: bool = False
+        self,
+        stream: DataFrame,
+        publish: Publish,
+        mode: str = "append",
+        small_state: bool = False,
+        growing_state: bool = False,
     ) -> StreamingQuery:
         """Call ``publish(rows, batch_id)`` for every batch.
 
         A ``small_state`` gets few partitions, so as not to commit thousands of nearly empty stores in every batch.
+        A ``growing_state`` is kept on disk rather than in memory.
         """
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.path}/progress")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        writer = writer.foreachBatch(publish)
-        if not small_state:
-            return writer.start()
-        n_partitions = math.ceil(parallelism(self.spark) / CORES_PER_SMALL_STATE_PARTITION)
+        few = {"spark.sql.shuffle.partitions": math.ceil(parallelism(self.spark) / CORES_PER_SMALL_STATE_PARTITION)}
+        settings = (few if small_state else {}) | (ON_DISK_STATE if growing_state else {})
         # A query copies the session's settings as it starts, so the change can be undone at once.
-        with session_setting(stream.sparkSession, _SHUFFLE_PARTITIONS, n_partitions):
-            return writer.start()
+        with session_settings(stream.sparkSession, settings):
+            return writer.foreachBatch(publish).start()
 
 
 def output_target(spark: SparkSession, output: str | None, job: str) -> Target:
@@ -58,15 +86,17 @@ def output_target(spark: SparkSession, output: str | None, job: str) -> Target:
     return Target(spark, output_path(spark, output, job))
 
 
-def once_per_batch(table: StoredTable, publish: Publish) -> Publish:
-    """For streaming aggregates: a batch that ``table`` has already is computed again but not written.
+def discard(rows: DataFrame) -> None:
+    """Pass over a replayed batch. It must still be computed, because Spark commits state only as its rows are read."""
+    rows.write.format("noop").mode("append").save()
 
-    It cannot simply be skipped, because Spark commits an aggregate's state only as its rows are read.
-    """
+
+def once_per_batch(table: StoredTable, publish: Publish) -> Publish:
+    """For streaming aggregates: a batch that ``table`` has already is not published again."""
 
     def guarded(rows: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
-            rows.write.format("noop").mode("append").save()
+            discard(rows)
         else:
             publish(rows, batch_id)
 

@@ -4,19 +4,20 @@ import math
 import re
 from collections import Counter
 from datetime import datetime
-from itertools import pairwise
+from itertools import count, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.operators import joins
 from tallymill.operators.forecast.archive import ForecastArchive, extract_region
 from tallymill.operators.forecast.contours import Every, contour_segments, link_segments
 from tallymill.operators.forecast.fields import Box
+from tallymill.operators.forecast.messages import newest, unpack
 from tallymill.operators.forecast.nodes import regular_nodes
 from tallymill.plans.weather import charts, derived, ingest
 from tallymill.sources import files
-from tallymill.sources.stored_table import StoredTable
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import write_table
 from tests.support import NAN, assert_matches_sql, assert_rows, expected_sql, plan_of, rows_of, sql_rows
 
@@ -25,10 +26,12 @@ def test_messages_may_come_twice_and_in_any_portions(spark, awkward_dir, tmp_pat
     messages = read_table(spark, awkward_dir, "forecast_messages")
     archive = ForecastArchive(spark, str(tmp_path))
     archive.seed(read_table(spark, awkward_dir, "forecast_grid"))
+    first_run = set(tmp_path.glob("values/run=20240331T0200/*"))
     for portion in ("message_id > 0", "message_id < 200", "message_id < -100"):
         archive.merge(messages.where(portion))
-    assert_rows(archive.table.read(), ingest.forecast_archive_upsert(spark, awkward_dir).drop("valid_time"))
-    assert archive.table.partitions["run=20240331T0200"].startswith("v00000001/")
+    assert_rows(archive.read(), ingest.forecast_archive_upsert(spark, awkward_dir).drop("valid_time"))
+    assert set(tmp_path.glob("values/run=20240331T0200/*")) == first_run != set()
+    assert "EqualTo(step_h,6)" in plan_of(archive.read().where("step_h = 6"))
 
 
 def test_a_second_upsert_changes_nothing(spark, awkward_dir, tmp_path):
@@ -38,23 +41,42 @@ def test_a_second_upsert_changes_nothing(spark, awkward_dir, tmp_path):
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, expected_sql(job).read_text())
     assert set(tmp_path.glob("archive/**/*.parquet")) == written
     broken = "SELECT message_id FROM forecast_messages WHERE len(vals) IS DISTINCT FROM n_lat::BIGINT * n_lon"
-    assert_rows(StoredTable(spark, f"{tmp_path}/quarantine").read().select("message_id"), sql_rows(awkward_dir, broken))
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("message_id"), sql_rows(awkward_dir, broken))
 
 
-def test_a_late_message_rewrites_only_its_run(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("late_no", [0, 50])
+def test_a_late_message_changes_only_its_run(spark, awkward_dir, tmp_path, late_no):
     feed, archive = read_table(spark, awkward_dir, "forecast_messages"), ForecastArchive(spark, str(tmp_path))
-    (oldest,) = min(sql_rows(awkward_dir, "SELECT message_id FROM forecast_messages WHERE len(vals) / n_lat = n_lon"))
-    archive.catch_up(feed.where(f"message_id != {oldest}"))
+    whole = "SELECT message_id, len(vals) FROM forecast_messages WHERE len(vals) / n_lat = n_lon ORDER BY 1"
+    late_id, n_values = sql_rows(awkward_dir, whole)[late_no]
+    archive.catch_up(feed.where(f"message_id != {late_id}"))
+    before = set(tmp_path.glob("values/*/*.parquet"))
     archive.catch_up(feed)
-    assert sorted(folder[:9] for folder in archive.table.partitions.values()) == ["v00000001", "v00000002"]
+    (added,) = set(tmp_path.glob("values/*/*.parquet")) - before
+    assert pq.read_table(added)["message_id"].to_pylist() == [late_id] * n_values
+    assert_rows(archive.read(), newest(unpack(feed)))
+
+
+def test_applied_ids_are_kept_as_intervals(spark, frame, tmp_path):
+    def feed(ids):
+        tile = (datetime(2025, 1, 1), datetime(2025, 1, 1), 0, "t", "surface", 0, 1.0, 1.0, 1, 1)
+        return frame([(message_id, *tile, [float(message_id)]) for message_id in ids], SCHEMAS["forecast_messages"])
+
+    archive, ids = ForecastArchive(spark, str(tmp_path)), [-(2**63), *range(-640, 640, 2), 2**63 - 1]
+    for offered in ([], ids, ids[100:200], [], [*ids, 7]):
+        archive.catch_up(feed(offered))
+    assert len(pq.read_table(tmp_path / "applied")) == 23
+    assert sorted(pq.read_table(tmp_path / "values")["message_id"].to_pylist()) == sorted([*ids, 7])
 
 
 def test_extract_of_one_run_is_not_done_again(spark, shared_dir, tmp_path):
     job = ingest.forecast_region_extract
     one_run = job(spark, shared_dir, "2025-07-01", 12, output=str(tmp_path))
     assert rows_of(one_run.select("run_time").distinct()) == [(datetime(2025, 7, 1, 12),)]
+    one_step = set(tmp_path.glob("region/run=20250701T1200/step=006/*"))
     assert_matches_sql(job(spark, shared_dir, output=str(tmp_path)), shared_dir, expected_sql(job).read_text())
-    assert [path.parts[-3] for path in tmp_path.glob("region/*/run=20250701T1200/step=006")] == ["v00000001"]
+    assert set(tmp_path.glob("region/run=20250701T1200/step=006/*")) == one_step != set()
+    assert_rows(job(spark, shared_dir, "2025-07-01", 12, output=str(tmp_path)), one_run)
     with pytest.raises(ValueError, match="runs start"):
         job(spark, shared_dir, "2025-07-01", 7)
     for change in ({"box": (34, 46, 0, 10)}, {"steps": [0, 3]}):
@@ -63,22 +85,22 @@ def test_extract_of_one_run_is_not_done_again(spark, shared_dir, tmp_path):
 
 
 def test_a_stopped_extract_redoes_only_unfinished_steps(spark, awkward_dir, tmp_path):
-    messages, commit = read_table(spark, awkward_dir, "forecast_messages"), files.commit_json
+    messages, rename, attempts = read_table(spark, awkward_dir, "forecast_messages"), files.rename, count()
 
     def extract(name):
         return extract_region(messages, f"{tmp_path}/{name}", ingest.IBERIA, "true", steps_per_commit=3)
 
-    def commit_only_first(session, path, facts):
-        if "v00000002" in path:
+    def finish_three_steps(session, path, new_path):
+        if "step=" in new_path and next(attempts) == 3:
             raise OSError("stopped for the test")
-        commit(session, path, facts)
+        rename(session, path, new_path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "commit_json", commit_only_first)
+        patch.setattr(files, "rename", finish_three_steps)
         extract("stopped")
+    finished = set(tmp_path.glob("stopped/run=*/step=*/*"))
     assert_rows(extract("stopped"), extract("whole"))
-    folders = StoredTable(spark, f"{tmp_path}/stopped").partitions.values()
-    assert min(folders).startswith("v00000001") and not any(folder.startswith("v00000002") for folder in folders)
+    assert len({path.parent for path in finished}) == 3 and finished < set(tmp_path.glob("stopped/run=*/step=*/*"))
 
 
 def test_a_box_may_span_the_date_line(spark):

@@ -17,6 +17,7 @@ from tallymill.execution import materialize, scratch_folder
 from tallymill.plans.retail import column_types, sales
 from tallymill.plans.storage import exports
 from tallymill.plans.taxi import trips
+from tallymill.sources import files
 from tallymill.sources.csv_files import read_csv, write_csv
 from tallymill.sources.feather import read_feather
 from tallymill.sources.footers import read_footers, summarize_footers
@@ -24,6 +25,7 @@ from tallymill.sources.parquet import read_by_key, write_by_key
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.tables import read_table
 from tallymill.sources.versions import Versions
+from tallymill.streaming.target import Target
 from tests.support import assert_rows, metrics_of, published, rows_of, sql_rows
 
 
@@ -142,28 +144,20 @@ def test_a_failed_attempt_leaves_the_earlier_output(spark, tmp_path):
     assert versions.publish_once(pytest.fail) == version.folder
 
 
-def test_upserts_touch_only_their_partitions_and_apply_once(spark, frame, tmp_path):
-    def add(stored, new):
-        return stored.union(new).groupBy("key").agg(F.sum("n").alias("n"))
+def test_a_batch_is_added_once_and_a_stopped_one_leaves_no_rows(spark, tmp_path):
+    target = Target(spark, str(tmp_path))
+    assert target.add_batch("log", spark.range(2), 0) and not target.add_batch("log", spark.range(9), 0)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "rename", lambda *_: 1 / 0)
+        target.add_batch("log", spark.range(9), 1)
+    assert target.add_batch("log", spark.range(1), 1) and target.add_batch("log", spark.range(0), 2)
+    assert_rows(spark.read.parquet(f"{tmp_path}/log"), [(0, 0), (1, 0), (0, 1)])
 
-    def upsert(rows, batch_id):
-        table = StoredTable(spark, str(tmp_path), {"tens": F.expr("key div 10")})
-        return table.upsert(frame(rows, "key int, n bigint"), add, batch_id), table
 
-    upsert([(1, 1), (11, 1), (None, 1)], 0)
-    for _ in range(2):
-        touched, table = upsert([(11, 5), (25, 1), (None, 1)], 1)
-        assert sorted(touched) == ["tens=1", "tens=2", "tens=unknown"]
-        assert table.partitions["tens=0"].startswith("v00000001")
-    assert_rows(upsert([], 2)[1].read(), [(1, 1), (11, 6), (25, 1), (None, 2)])
-
-
-def test_appends_never_rewrite_earlier_batches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    for batch_id in range(32):
-        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-    assert len(table.partitions) == 32
-    assert_rows(table.read(), zip(range(32)))
+def test_a_replayed_batch_does_not_replace_a_table(spark, tmp_path):
+    for size, batch_id in ((1, 0), (2, 1), (3, 1)):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(size), batch_id)
+    assert StoredTable(spark, str(tmp_path)).read().count() == 2
 
 
 def test_a_table_drops_only_superseded_versions_of_its_own(spark, tmp_path):
@@ -251,11 +245,11 @@ def test_saved_reports(spark, awkward_dir, tmp_path):
 
 
 def test_superseded_versions_are_listed_and_left_in_place(spark, tmp_path):
-    for part in (0, 1, 1, 1, 1):
-        StoredTable(spark, str(tmp_path), {"part": F.col("id")}).replace_partitions(spark.range(part, part + 1))
+    for size in (1, 2, 3):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(size))
     listed = rows_of(exports.superseded_versions(spark, str(tmp_path)))
-    assert [folder[-9:] for folder, size in listed if size > 0] == ["v00000002", "v00000003"]
-    assert len(list(tmp_path.iterdir())) == 5
+    assert [folder[-9:] for folder, size in listed if size > 0] == ["v00000001", "v00000002"]
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_types_are_inferred_from_every_file(spark, tmp_path):
@@ -279,15 +273,15 @@ def test_types_are_inferred_from_every_file(spark, tmp_path):
     assert metrics_of(tmp_path / "out").items() > {"rows": 3, "columns": 6}.items()
 
 
-def test_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
+def test_many_batches_are_listed_by_few_tasks(spark, tmp_path):
     setting, context = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext
     n_folders, usual = context.defaultParallelism + 40, spark.conf.get(setting)
-    table = StoredTable(spark, str(tmp_path), {"part": F.col("id")})
-    table.replace(spark.range(n_folders))
+    spark.range(n_folders).withColumn("batch_id", F.col("id")).write.parquet(f"{tmp_path}/log", partitionBy="batch_id")
     context.setLocalProperty("spark.jobGroup.id", "listing")
-    rows, tracker = table.read(), context.statusTracker()
+    rows, tracker = Target(spark, str(tmp_path)).batches("log").drop("batch_id"), context.statusTracker()
     context.setLocalProperty("spark.jobGroup.id", None)
     assert_rows(rows, zip(range(n_folders)))
-    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
-    assert tracker.getStageInfo(job.stageIds[0]).numTasks == context.defaultParallelism
+    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup("listing")))
+    # The second job reads one footer for the schema.
+    assert [tracker.getStageInfo(job.stageIds[0]).numTasks for job in jobs] == [context.defaultParallelism, 1]
     assert spark.conf.get(setting) == usual

@@ -1,8 +1,11 @@
-"""Streaming jobs end in the same tables wherever they are stopped."""
+"""Streaming jobs end in the same tables wherever they are stopped, and keep no more than they need."""
 
-from datetime import datetime
+import random
+from collections import Counter, defaultdict, deque
+from datetime import datetime, timedelta
 from itertools import count
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 from tallymill.plans.streams import live_tables, running_summaries
 from tallymill.sources import files
 from tallymill.sources.tables import SCHEMAS, table_path
-from tallymill.streaming import tables
+from tallymill.streaming import sliding, tables
 from tallymill.streaming.target import Target
 from tests.awkward_tables import HEADER, as_arrow, write_table
-from tests.support import assert_rows, expected_sql, published, rows_of, sql_rows
+from tests.support import NAN, assert_rows, expected_sql, rows_of, sql_rows
 
 JOBS = [
     live_tables.stream_revenue_upsert,
@@ -31,16 +34,22 @@ JOBS = [
 
 def stop_in_second_batch(patch, after_commit):
     """Make the first table commit of the second batch fail, just before or just after it takes effect."""
-    commit, attempts = files.commit_json, count()
+    attempts = count()
 
-    def failing(spark, path, facts):
-        fails = facts.get("last_batch") == 1 and next(attempts) == 0
-        if after_commit or not fails:
-            commit(spark, path, facts)
-        if fails:
-            raise OSError("stopped for the test")
+    def guard(name, is_second_batch):
+        commit = getattr(files, name)
 
-    patch.setattr(files, "commit_json", failing)
+        def failing(spark, path, subject):
+            fails = is_second_batch(subject) and next(attempts) == 0
+            if after_commit or not fails:
+                commit(spark, path, subject)
+            if fails:
+                raise OSError("stopped for the test")
+
+        patch.setattr(files, name, failing)
+
+    guard("commit_json", lambda facts: facts.get("last_batch") == 1)
+    guard("rename", lambda new_path: new_path.endswith("/batch_id=1"))
 
 
 def after_two_stops(run):
@@ -95,41 +104,138 @@ def test_a_folder_may_grow_from_a_single_file(spark, frame, tmp_path, partition_
         assert rows_of(users.drop("estimate")) == [("North", seq)] and not (tmp_path / "job/input").exists()
 
 
-def test_only_a_few_values_per_user_are_kept(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 3)
-    job = live_tables.stream_sliding_mean
-    assert_rows(job(spark, awkward_dir, output=str(tmp_path)), sql_rows(awkward_dir, expected_sql(job).read_text()))
-    recent = Target(spark, str(tmp_path)).table(tables.RECENT_VALUES)
-    per_user = recent.read().selectExpr("user_id", "explode(kept)").groupBy("user_id").count()
-    assert len(recent.partitions) == 1 and max(n for _, n in per_user.collect()) == 4
+def stored_tails(spark, job_folder, batch_id):
+    reader = spark.read.format("statestore").option("batchId", batch_id)
+    return dict(rows_of(reader.load(f"{job_folder}/progress").select("key.key", "value.groupState.tail")))
+
+
+def test_only_a_few_values_per_user_are_kept_after_every_batch(spark, shared_dir, tmp_path):
+    live_tables.stream_sliding_mean(spark, shared_dir, output=str(tmp_path))
+    ends = sorted(rows_of(Target(spark, str(tmp_path)).batches(sliding.WINDOW_STATS).groupBy("batch_id").max("seq")))
+    assert len(ends) == 3
+    for batch_id, last in ends:
+        usable = f"user_id IS NOT NULL AND isfinite(value) AND seq <= {last}"
+        last_four = f"SELECT user_id::VARCHAR, list(value ORDER BY seq)[-4:] FROM user_log WHERE {usable} GROUP BY 1"
+        assert stored_tails(spark, tmp_path, batch_id) == dict(sql_rows(shared_dir, last_four))
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Add events to an activity log, let a job on ``feed.target`` catch up, and return the figures of its state."""
+    write_table(tmp_path, "user_log", [])
+    stream = spark.readStream.schema(SCHEMAS["user_log"]).parquet(table_path(str(tmp_path), "user_log"))
+
+    def run(events, keep, *arguments, **options):
+        write_table(tmp_path, "user_log", events)
+        query = keep(stream, run.target, *arguments, **options)
+        query.awaitTermination()
+        return next(progress for progress in query.recentProgress if progress.numInputRows).stateOperators
+
+    run.target = Target(spark, f"{tmp_path}/job")
+    return run
+
+
+@pytest.mark.parametrize(("key", "size"), [("user_id", 1), ("user_id", 3), ("region", 40)])
+def test_sliding_figures_equal_those_of_a_queue_per_key(feed, tiny_blocks, monkeypatch, key, size):
+    monkeypatch.setattr(sliding, "ROWS_PER_REDUCTION", 1)
+    pick, numbers, windows, expected = random.Random(size), count(), defaultdict(lambda: deque(maxlen=size)), []
+    for n_events in (2, 150, 7):
+        events = []
+        for _, seq in zip(range(n_events), numbers):
+            user, region = pick.choice([2**62 + 1] * 4 + [2**62, -1, None]), pick.choice(["North"] * 3 + ["", "é"])
+            value = pick.choice([pick.uniform(-9, 9)] * 9 + [NAN, None])
+            events.append((seq, None, user, None, None, None, None, region, value))
+            if (own := user if key == "user_id" else region) is not None and value not in (NAN, None):
+                (window := windows[own]).append(value)
+                expected.append((seq, own, len(window), sum(window) / len(window), min(window), max(window)))
+        feed(events[::-1], sliding.keep_sliding_stats, key, "seq", "value", size)
+    assert_rows(feed.target.batches(sliding.WINDOW_STATS).drop("batch_id"), expected)
+    with pytest.raises(ValueError, match="another job"):
+        feed([], sliding.keep_sliding_stats, key, "seq", "value", size + 1)
+
+
+def test_the_state_gets_only_the_tail_of_a_frequent_key():
+    places = random.Random(0).sample(range(30_000), 30_000)
+    rows = pa.table({"key": [min(place, 2) for place in places], "place": places, "value": [0.5] * 30_000})
+    kept = pa.Table.from_batches(sliding.tails(rows.to_batches(1000), 4))["place"].to_pylist()
+    assert kept == [0, 1, *range(29_996, 30_000)]
+
+
+def test_the_windows_of_a_frequent_key_are_shared_among_tasks(feed, tmp_path, tiny_blocks):
+    feed(map(event, range(400)), sliding.keep_sliding_stats, "user_id", "seq", "value", 5)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"job/{sliding.WINDOW_STATS}/*/*.parquet")]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
+def spread_events(*seqs):
+    return [(seq, datetime(2024, 1, 1, seq % 10, 50), seq % 10, None, 5, None, None, "North", seq) for seq in seqs]
 
 
 @pytest.mark.parametrize(
-    "job, table, n_written",
+    ("table", "keep", "arguments"),
     [
-        (live_tables.stream_sliding_mean, tables.RECENT_VALUES, 1),
-        (live_tables.stream_trending_items, tables.HOURLY_COUNTS, 1),
-        (live_tables.stream_time_windows, tables.WINDOWS, 4),
+        (sliding.WINDOW_STATS, sliding.keep_sliding_stats, ("user_id", "seq", "value", 5)),
+        (tables.LEADERS, tables.keep_trending, ("ts", "item_id")),
+        (tables.PANES, tables.keep_time_windows, ("ts", "value", "1 hour", "15 minutes")),
     ],
 )
-def test_one_more_row_rewrites_only_its_user_or_hour(spark, tmp_path, job, table, n_written):
+def test_one_more_row_touches_one_key_and_no_earlier_file(feed, tmp_path, table, keep, arguments):
+    feed(spread_events(*range(60)), keep, *arguments)
+    # Damaged on purpose: a batch that opened an earlier batch's files would fail.
+    for path in tmp_path.glob(f"job/{table}/batch_id=0/*.parquet"):
+        path.write_bytes(b"damaged")
+    (state,) = feed(spread_events(63), keep, *arguments)
+    assert (state.numRowsTotal, state.numRowsUpdated) == (10, 1)
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert len(pq.read_table(tmp_path / "job" / table / "batch_id=1")) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [live_tables.stream_sliding_mean, live_tables.stream_trending_items, live_tables.stream_time_windows]
+)
+def test_a_finished_job_takes_up_rows_that_arrive_later(spark, tmp_path, job):
     def add(*seqs):
-        times = {seq: datetime(2024, 1, 1, seq % 10, 50) for seq in seqs}
-        rows = [(seq, ts, seq % 10, None, 5, None, None, "North", seq) for seq, ts in times.items()]
-        write_table(tmp_path, "user_log", rows)
+        write_table(tmp_path, "user_log", spread_events(*seqs))
         return job(spark, str(tmp_path), output=f"{tmp_path}/job")
 
     add(*range(60))
     assert_rows(add(63), sql_rows(str(tmp_path), expected_sql(job).read_text()))
-    assert spark.read.parquet(str(published(tmp_path / "job" / table))).count() == n_written
     if job is live_tables.stream_sliding_mean:
         with pytest.raises(RuntimeError, match="has changed"):
             add(61)
 
 
+def test_panes_serve_all_windows_that_share_their_edges(feed):
+    midnight, pick = datetime(1970, 1, 1), random.Random(2)
+    minutes = [pick.randrange(-200, 200) for _ in range(80)]
+    for some in (minutes[:50], minutes[50:]):
+        events = [event(0, midnight + timedelta(minutes=minute), float(minute)) for minute in some]
+        feed(events, tables.keep_time_windows, "ts", "value", "50 minutes", "20 minutes")
+    for length, slide in ((50, 20), (10, 10), (120, 30)):
+        held = {start: [m for m in minutes if start <= m < start + length] for start in range(-600, 600, slide)}
+        expected = [
+            (midnight + timedelta(minutes=start), len(values), sum(values) / len(values), min(values), max(values))
+            for start, values in held.items()
+            if values
+        ]
+        assert_rows(tables.time_windows(feed.target, f"{length} minutes", f"{slide} minutes"), expected)
+    with pytest.raises(Exception, match="cut the stored panes"):
+        rows_of(tables.time_windows(feed.target, "1 hour", "15 minutes"))
+
+
+def test_an_item_that_was_never_ranked_can_rise_with_late_events(feed):
+    hour, counts = datetime(2024, 1, 1, 5), Counter()
+    for items in ([1, 1, 1, 1, 2, 2, 2, 3, 3, 4], [3, 3, 5], [4, 4, 4, 4, 2, 5]):
+        events = [(0, hour, None, None, item, None, None, None, None) for item in items]
+        feed(events, tables.keep_trending, "ts", "item_id", k=2)
+        counts.update(items)
+        best = sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:2]
+        assert_rows(tables.trending(feed.target, "item_id", 2), [(hour, n, *pair) for n, pair in enumerate(best, 1)])
+
+
 def test_broken_messages_are_quarantined(spark, awkward_dir, tmp_path):
     steps = live_tables.stream_forecast_ingest(spark, awkward_dir, str(tmp_path)).collect()
-    quarantine = Target(spark, str(tmp_path)).table(tables.QUARANTINE).read()
+    quarantine = Target(spark, str(tmp_path)).batches(tables.QUARANTINE)
     assert quarantine.where("reason IS NOT NULL").count() == sum(step.n_rejected for step in steps) > 0
 
 
@@ -144,20 +250,5 @@ def test_a_running_job_revises_windows_up_to_its_watermark(spark, tmp_path, late
         query = tables.keep_time_windows(stream, target, "ts", "value", "1 hour", lateness=lateness)
         query.processAllAvailable()
         query.stop()
-    windows = target.table(tables.WINDOWS).read().select("window_start", "n_events")
+    windows = tables.time_windows(target, "1 hour").select("window_start", "n_events")
     assert sorted(rows_of(windows)) == [(early, n_first_hour), (late, 2)]
-
-
-@pytest.mark.parametrize("unfinished", [tables.MEANS, tables.RECENT_VALUES])
-def test_sliding_means_survive_a_stop_between_their_two_tables(spark, awkward_dir, tmp_path, unfinished):
-    job, commit = live_tables.stream_sliding_mean, files.commit_json
-
-    def failing(session, path, facts):
-        if f"/{unfinished}/" in path and facts["last_batch"] == 1:
-            raise OSError("stopped for the test")
-        commit(session, path, facts)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(files, "commit_json", failing)
-        job(spark, awkward_dir, output=str(tmp_path))
-    assert_rows(job(spark, awkward_dir, output=str(tmp_path)), sql_rows(awkward_dir, expected_sql(job).read_text()))
