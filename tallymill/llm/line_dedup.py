@@ -15,9 +15,10 @@ from itertools import pairwise, product
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import let
 from tallymill.llm import spans
 from tallymill.llm.batches import bounded
 from tallymill.llm.documents import KEY, KEY_SCHEMA, doc_id, key, on_all_cores, text_or_empty
@@ -27,7 +28,7 @@ MIN_CHARS = 32
 UNIT_BATCH_BYTES = 1 << 20
 
 # What ends a unit, and is removed with it.
-SEPARATORS = {"paragraph": r"\n(?:[ \t\r]*\n)+", "line": r"\n", "sentence": r"[.!?]\s+|[\n。！？]"}
+SEPARATORS = {"paragraph": r"\n(?:[ \t\r]*\n)+", "line": r"\n", "sentence": r"[.!?](?=\s)[^\S\n]*\n?|[\n。！？]"}
 
 
 def normalise(unit: str) -> str:
@@ -81,7 +82,11 @@ def _with_kept_spans(docs: DataFrame, units: Sequence[str], min_chars: int) -> D
     rows = docs.select(*key(), F.struct("*").alias("row"), F.octet_length(text_or_empty()).alias("size"))
     lost = F.concat(*(spans.complement(spans.or_none(F.col("won")[n]), F.col("size")) for n in range(len(units))))
     rest = F.when(F.isnotnull("row.text"), spans.extract("row.text", "kept").cast("string"))
-    kept = spans.complement(lost, F.col("size"))
+
+    def with_line_breaks(kept: Column) -> Column:
+        return F.sort_array(F.concat(kept, spans.line_breaks_to_keep("row.text", spans.complement(kept, F.col("size")))))
+
+    kept = let(spans.complement(lost, F.col("size")), with_line_breaks)
     return rows.join(won, KEY, "left").withColumn("kept", kept).withColumn("text", rest)
 
 
@@ -91,8 +96,9 @@ def find_repeated_units(docs: DataFrame, units: Sequence[str] = UNITS, min_chars
     Of the units of a kind that :func:`normalise` makes equal, the one in the document with the smallest id stays,
     and there the first. Null ids rank last, and different texts under one id by their hash. Rows equal in id and
     text are one document, and all get its result. Whole lines and paragraphs are compared however short they are,
-    unless blank. Sentences under ``min_chars`` characters recur by chance, and are no repeats by themselves. Null and
-    empty texts stay as they are, and a text of any length is read whole.
+    unless blank. Sentences under ``min_chars`` characters recur by chance, and are no repeats by themselves. A line
+    keeps its break unless all of it goes. Null and empty texts stay as they are, and a text of any length is read
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = _with_kept_spans(docs.select(doc_id(), "text"), units, min_chars)
     found = rows.select("row.doc_id", "text", spans.complement("kept", F.col("size")).alias("removed"))

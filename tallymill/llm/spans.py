@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName, as_column, let
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def or_none(spans: ColumnOrName) -> Column:
     """An array of spans, with the empty array in place of null."""
     return F.coalesce(spans, F.array().cast("array<struct<start: bigint, end: bigint>>"))
@@ -17,8 +21,23 @@ def complement(spans: ColumnOrName, size: Column) -> Column:
     # With starts and ends sorted separately, a gap opens wherever the n-th end lies before the next start.
     starts = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("bigint"))
     ends = F.array_append(F.sort_array(spans["start"]), size.cast("bigint"))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    return F.filter(gaps, lambda gap: gap["start"] < gap["end"])
+    return F.filter(F.zip_with(starts, ends, _span), lambda gap: gap["start"] < gap["end"])
+
+
+def line_breaks_to_keep(text: ColumnOrName, removed: ColumnOrName) -> Column:
+    """The spans of the line breaks, LF or CRLF, that lie in a removed span but end a line of which something stays."""
+
+    def breaks(data: Column) -> Column:
+        def first_break(span: Column) -> Column:
+            start, size = span["start"], span["end"] - span["start"]
+            feed = start + F.octet_length(F.substring_index(data.substr(start + 1, size).cast("string"), "\n", 1))
+            within_line = (start > 0) & (data.substr(start, F.lit(1)) != b"\n")
+            found = let(feed, lambda at: _span(at - (data.substr(at, F.lit(1)) == b"\r").cast("int"), at + 1))
+            return F.when(within_line & (feed < span["end"]), found)
+
+        return F.array_compact(F.transform(removed, first_break))
+
+    return let(as_column(text).cast("binary"), breaks)
 
 
 def covered(spans: ColumnOrName) -> Column:

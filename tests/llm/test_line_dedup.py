@@ -1,9 +1,13 @@
 """Line and paragraph deduplication."""
 
 import re
+import unicodedata
+from itertools import compress
+
+import pytest
 
 from tallymill.llm import jobs, line_dedup
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, sql_rows
 
 
 def found(result):
@@ -89,5 +93,45 @@ def test_job_matches_one_pass_in_order(spark, small_dir, small_docs):
     assert_rows(jobs.deduplicated_lines(spark, small_dir, ["line"]).drop("removed"), expected)
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n\n  "])
+def test_a_line_keeps_its_break_unless_all_of_it_goes(corpus, prose, end):
+    first, second, own = (f"{prose(12)}." for _ in range(3))
+    texts = [f"{first} {second}", f"{own} {first}{end}Heading", f"{second} {first}\nRest"]
+    cleaned = line_dedup.drop_repeated_units(corpus(enumerate(texts))).select("doc_id", "text")
+    assert_rows(cleaned, enumerate([texts[0], f"{own} {end}Heading", "Rest"]))
+
+
+def one_pass_over_lines_and_sentences(docs):
+    def form(unit):
+        return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+
+    lines, sentences = set(), set()
+    for doc_id, text, _ in sorted(docs):
+        stays = []
+        for line in re.findall("[^\n]*\n|[^\n]+", text):
+            own, group, parts = [], [], re.findall(r"(?s).*?(?:[.!?]\s+|[。！？])|.+", line)
+            for number, part in enumerate(parts, 1):
+                group.append(part)
+                if len(form(part)) >= 32 or number == len(parts):
+                    name = " ".join(map(form, group))
+                    own += [len(name) < 32 or name not in sentences] * len("".join(group))
+                    sentences.add(name)
+                    group = []
+            if form(line) and form(line) in lines:
+                own = [False] * len(line)
+            elif any(own):
+                body = len(re.sub(r"\r?\n", "", line))
+                own[body:] = [True] * (len(line) - body)
+            lines.add(form(line))
+            stays += own
+        mask = b"".join(bytes([flag]) * len(character.encode()) for character, flag in zip(text, stays))
+        yield doc_id, "".join(compress(text, stays)), mask.count(0), [run.span() for run in re.finditer(b"\0+", mask)]
+
+
+def test_job_with_its_defaults_matches_one_pass_in_order(spark, shared_dir):
+    docs = sql_rows(shared_dir, "SELECT doc_id, text, lang FROM documents")
+    assert_rows(found(jobs.deduplicated_lines(spark, shared_dir)), one_pass_over_lines_and_sentences(docs))
+
+
 def test_no_rows(corpus):
     assert rows_of(line_dedup.find_repeated_units(corpus([]))) == []
