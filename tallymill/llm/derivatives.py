@@ -3,6 +3,8 @@
 Each response is handled by itself, so nothing is shuffled.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +29,23 @@ SOURCE_HEADERS = {
 }
 
 
-def _parsed_responses(records: DataFrame) -> DataFrame:
+def _parsed_responses(records: DataFrame, max_inflated_bytes: int | None) -> DataFrame:
     arrow_type = to_arrow_type(DataType.fromDDL(RESPONSE_TYPE))
+    read = partial(read_response, max_inflated_bytes=max_inflated_bytes)
 
     @F.arrow_udf(RESPONSE_TYPE)
     def parse(blocks: pa.Array) -> pa.Array:
         portions = (blocks[start : start + BATCH_ROWS].to_pylist() for start in range(0, len(blocks), BATCH_ROWS))
-        return pa.concat_arrays([pa.array(list(map(read_response, some)), arrow_type) for some in portions])
+        return pa.concat_arrays([pa.array(list(map(read, some)), arrow_type) for some in portions])
 
-    responses = records.select("headers", "block").where(F.lower(header("WARC-Type")) == "response")
+    damage = "concat(error, ' (record ', record_no, ' of ', file, ')')"
+    damage = F.expr(damage if {"file", "record_no", "error"} <= set(records.columns) else "string(NULL)").alias("damage")
+    is_response = F.lower(header("WARC-Type")) == "response"
+    responses = records.select("headers", "block", damage).where(is_response | F.isnotnull("damage"))
     parsed = responses.withColumn("response", parse("block"))
     return parsed.select(
         "headers",
+        "damage",
         "response.*",
         *(header(name).alias(column) for column, name in SOURCE_HEADERS.items()),
         F.length("block").alias("block_length"),
@@ -78,18 +85,24 @@ def _description() -> Column:
     return F.to_json(_object({"Envelope": _object(envelope)}), {"ignoreNullFields": "true"})
 
 
-def derive(records: DataFrame) -> DataFrame:
-    """``record_id``, ``warc_type``, ``refers_to``, ``target_uri``, ``headers`` and ``block`` of the derivatives.
+def derive(records: DataFrame, max_inflated_bytes: int | None = None) -> DataFrame:
+    """``record_id``, ``warc_type``, ``refers_to``, ``target_uri``, ``problem``, ``headers`` and ``block`` of each.
 
     Every response gives a metadata record, whose JSON holds all its WARC and HTTP headers, its digests as stated and
     as computed, its title and its links. One with HTML or plain text, even empty, also gives a conversion record.
     Both refer to the response's id and repeat its address and date, and the metadata names the conversion as
-    concurrent. What a response lacks they lack too, and a null or unreadable block is reported as the metadata's
-    ``Problem``. Ids follow from the source, so repeated rows give repeated records. Other records give nothing.
+    concurrent. What a response lacks they lack too. A null, cut or unreadable block is a ``problem``, which the
+    metadata also holds, and so is all damage that ``read_warc`` met, whatever the record. Ids follow from the source,
+    so repeated rows give repeated records. Other records, other columns and an empty table give nothing.
+
+    Pages of any length are converted whole. For archives that may hold compression bombs, ``max_inflated_bytes``
+    makes a larger payload a problem instead.
     """
-    source = [*SOURCE_HEADERS, "block_digest"]
+    source = [*SOURCE_HEADERS, "block_digest", "damage"]
     conversion_id = F.when(F.isnotnull("text"), record_id(F.lit("conversion"), *source))
-    responses = _parsed_responses(records).withColumn("conversion_id", conversion_id)
+    responses = _parsed_responses(records, max_inflated_bytes).withColumns(
+        {"conversion_id": conversion_id, "problem": F.coalesce("damage", "problem")}
+    )
 
     def derivative(kind: str, own_id: Column, content_type: str, content: Column) -> Column:
         members = {"warc_type": F.lit(kind), "record_id": own_id, "content_type": F.lit(content_type)}
@@ -99,7 +112,7 @@ def derive(records: DataFrame) -> DataFrame:
         derivative("metadata", record_id(F.lit("metadata"), *source), "application/json", _description()),
         derivative("conversion", F.col("conversion_id"), "text/plain; charset=utf-8", F.col("text")),
     )
-    rows = responses.select(*SOURCE_HEADERS, "conversion_id", F.inline(both)).where(F.isnotnull("record_id"))
+    rows = responses.select(*SOURCE_HEADERS, "conversion_id", "problem", F.inline(both)).dropna(subset="record_id")
     headers = {
         "WARC-Type": F.col("warc_type"),
         "WARC-Record-ID": F.col("record_id"),
@@ -111,5 +124,5 @@ def derive(records: DataFrame) -> DataFrame:
         "Content-Type": F.col("content_type"),
         "Content-Length": F.length("block"),
     }
-    about = "record_id", "warc_type", "refers_to", "target_uri"
+    about = "record_id", "warc_type", "refers_to", "target_uri", "problem"
     return rows.select(*about, headers_of(headers).alias("headers"), "block")

@@ -99,12 +99,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, sequence_length: int = pac
     return packing.place(described, sequence_length)
 
 
-def archive_derivatives(spark: SparkSession, archives: str, output: str | None = None) -> DataFrame:
+def archive_derivatives(
+    spark: SparkSession, archives: str, output: str | None = None, max_inflated_bytes: int | None = None
+) -> DataFrame:
     """The metadata and plain-text records of the responses in a folder of WARC files.
 
-    With ``output``, they are also written there as WAT and WET files.
+    Whatever is damaged or cut gets a record with a ``problem``. With ``output``, they are also
+    written there as WAT and WET files.
     """
-    records = derivatives.derive(warc.read_warc(spark, archives))
+    records = derivatives.derive(warc.read_warc(spark, archives), max_inflated_bytes)
     if output:
         records = materialize(records)
         for extension, kind in (("wat", "metadata"), ("wet", "conversion")):

@@ -10,15 +10,21 @@ import re
 import zlib
 from typing import NamedTuple
 
+import zstandard
+
 from tallymill.llm.warc import read_headers
 
-MAX_INFLATED_BYTES = 1 << 27
+INFLATE_STEP_BYTES = 1 << 12
 
-# Media types that hold text, elements whose content is not shown, and elements that do not break a line.
+# Media types that hold text, elements whose content is not shown, and those that HTML shows on lines of their own.
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 PLAIN_TYPES = ("text/plain",)
 HIDDEN_TAGS = ("script", "style", "noscript", "template", "title", "svg")
-INLINE_TAGS = {"a", "abbr", "b", "code", "em", "font", "i", "mark", "s", "small", "span", "strong", "sub", "sup", "u"}
+BLOCK_TAGS = frozenset(
+    """address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre
+    search section summary table tbody td tfoot th thead tr ul""".split()
+)
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+(?:>|\Z)"""
 _HIDDEN = re.compile(
@@ -60,32 +66,43 @@ def read_page(page: str) -> tuple[str | None, list[tuple[str, str]], str]:
     links = [(f"{tag.upper()}@/{hit[1].lower()}", _one_line(hit[hit.lastindex])) for tag, hit in addresses if hit]
     blocks = [block := [parts[0]]]
     for tag, text in zip(tags, texts):
-        if block and tag.lower() not in INLINE_TAGS:
+        if block and tag.lower() in BLOCK_TAGS:
             blocks.append(block := [])
         if text:
             block.append(text)
     return next(titles, None), links, "\n".join(filter(None, map(_one_line, map("".join, blocks))))
 
 
-def _dechunked(body: bytes) -> bytes:
-    """The chunks of a body, joined. Some crawlers store it joined under the original headers; it then stays."""
-    stream, chunks = io.BytesIO(body), []
-    while size := re.match(rb"\s*([0-9a-fA-F]{1,8})\s*(;|$)", stream.readline()):
-        chunks.append(stream.read(int(size[1], 16)))
-        stream.readline()
-    return b"".join(chunks) if chunks else body
+def _transferred(body: bytes, fields: dict[str, str]) -> tuple[bytes, str | None]:
+    """A body with its chunks joined, and a problem if it ends early. Some crawlers store it joined; it then stays."""
+    stream, chunks, stated = io.BytesIO(body), [], fields.get("content-length", "")
+    is_cut = stated.isdecimal() and len(stated) < 19 and len(body) < int(stated)
+    if "chunked" in fields.get("transfer-encoding", ""):
+        while size := re.match(rb"\s*([0-9a-fA-F]{1,8})\s*(;|$)", stream.readline()):
+            chunks.append(stream.read(int(size[1], 16)))
+            is_cut = int(size[1], 16) > 0
+            stream.readline()
+    return b"".join(chunks) if chunks else body, "the body is cut short" if is_cut else None
 
 
-def _inflated(body: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
-        return body
-    if encoding not in ("gzip", "x-gzip", "deflate"):
+def _inflated(body: bytes, encoding: str, max_bytes: int | None) -> tuple[bytes, str | None]:
+    """The payload, from all its members or frames, and a problem if it is only as much as a cut one holds."""
+    if encoding in ("", "identity") or not body:
+        return body, None
+    if encoding not in ("gzip", "x-gzip", "deflate", "zstd"):
         raise ValueError(f"unsupported Content-Encoding {encoding}")
-    is_bare = encoding == "deflate" and body[:1] != b"\x78"
-    inflater = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
-    if len(body := inflater.decompress(body, MAX_INFLATED_BYTES + 1)) > MAX_INFLATED_BYTES:
-        raise ValueError(f"the payload inflates to over {MAX_INFLATED_BYTES} bytes")
-    return body
+    window = -zlib.MAX_WBITS if encoding == "deflate" and body[:1] != b"\x78" else zlib.MAX_WBITS | 32
+    payload, at = bytearray(), 0
+    while body.startswith(body[:2], at):
+        inflater = zstandard.ZstdDecompressor().decompressobj() if encoding == "zstd" else zlib.decompressobj(window)
+        while not inflater.eof:
+            if not (portion := body[at : at + INFLATE_STEP_BYTES]):
+                return bytes(payload), "the compressed payload is cut short"
+            payload += inflater.decompress(portion)
+            at += len(portion) - len(inflater.unused_data)
+            if max_bytes is not None and len(payload) > max_bytes:
+                raise ValueError(f"the payload inflates to over {max_bytes} bytes")
+    return bytes(payload), None
 
 
 def _decoded(body: bytes, content_type: str) -> str:
@@ -101,7 +118,7 @@ def _decoded(body: bytes, content_type: str) -> str:
     return body.decode("utf-8-sig", "replace")
 
 
-def read_response(block: bytes | None) -> Response:
+def read_response(block: bytes | None, max_inflated_bytes: int | None = None) -> Response:
     """Parse a response block. ``text`` is null unless it holds HTML or plain text; ``problem`` says what failed."""
     stream = io.BytesIO(block)
     if not (status := re.match(rb"HTTP/[\d.]+ +(\d{3})", stream.readline())):
@@ -111,10 +128,11 @@ def read_response(block: bytes | None) -> Response:
     content_type = fields.get("content-type", HTML_TYPES[0])
     if not content_type.startswith(HTML_TYPES + PLAIN_TYPES):
         return head
+    body, cut = _transferred(body, fields)
     try:
-        body = _dechunked(body) if "chunked" in fields.get("transfer-encoding", "") else body
-        content = _decoded(_inflated(body, fields.get("content-encoding", "")), content_type)
-    except (ValueError, zlib.error) as error:
+        payload, problem = _inflated(body, fields.get("content-encoding", ""), max_inflated_bytes)
+    except (ValueError, zlib.error, zstandard.ZstdError) as error:
         return head._replace(problem=str(error))
+    content = _decoded(payload, content_type)
     title, links, text = read_page(content) if content_type.startswith(HTML_TYPES) else (None, None, content)
-    return head._replace(title=title, links=links, text=text)
+    return head._replace(title=title, links=links, text=text, problem=problem or cut)

@@ -7,6 +7,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from itertools import chain
 from typing import BinaryIO
 
@@ -24,12 +25,15 @@ ARROW_HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string()
 
 VERSION = "WARC/1.1"
 BATCH_BYTES = 4 << 20
-MAX_LINE_BYTES = 1 << 20
+READ_BYTES = 1 << 16
+GZIP_MAGIC, RECORD_MAGIC = b"\x1f\x8b\x08", b"WARC/"
 
 # Spark's digits for base 32, and those of RFC 4648.
 SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
+Record = tuple[list | None, bytes | None, str | None]
+
 
 def header(name: str, headers: ColumnOrName = "headers") -> Column:
     """The first value of a header, whatever the case of its name, or null."""
@@ -65,7 +69,7 @@ def record_id(*names: ColumnOrName) -> Column:
 def read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
     """The ``name: value`` lines up to the next empty one, with folded values joined. Other lines are passed over."""
     fields = []
-    while line := stream.readline(MAX_LINE_BYTES).decode(errors="replace").rstrip("\r\n"):
+    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         name, colon, value = line.partition(":")
         if line[0] in " \t" and fields:
             fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}")
@@ -74,35 +78,88 @@ def read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
     return fields
 
 
-def _parse(stream: BinaryIO) -> Iterator[tuple[list | None, bytes | None, str | None]]:
+def _parse(stream: BinaryIO) -> Iterator[Record]:
     """Headers, block and error of each record. After damage, reading goes on at the next version line."""
     lost = False
-    try:
-        while line := stream.readline(MAX_LINE_BYTES):
-            if not line.startswith(b"WARC/"):
-                if line.strip() and not lost:
-                    lost = True
-                    yield None, None, "bytes outside any record"
-                continue
-            headers, block = read_headers(stream), bytearray()
-            length = next((value for name, value in headers if name.lower() == "content-length"), "")
-            if lost := not (length.isdecimal() and len(length) < 19):
-                yield headers, None, "no valid Content-Length"
-                continue
-            while part := stream.read(min(int(length) - len(block), BATCH_BYTES)):
-                block += part
-            yield headers, bytes(block), None if len(block) == int(length) else "the file ends within the block"
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield None, None, f"damaged compression: {error}"
+    while line := stream.readline(READ_BYTES):
+        if not line.startswith(RECORD_MAGIC):
+            if line.strip() and not lost:
+                lost = True
+                yield None, None, "bytes outside any record"
+            continue
+        headers, block = read_headers(stream), bytearray()
+        length = next((value for name, value in headers if name.lower() == "content-length"), "")
+        if lost := not (length.isdecimal() and len(length) < 19):
+            yield headers, None, "no valid Content-Length"
+            continue
+        while part := stream.read(min(int(length) - len(block), BATCH_BYTES)):
+            block += part
+        yield headers, bytes(block), None if len(block) == int(length) else "the file ends within the block"
+
+
+class _Members(io.RawIOBase):
+    """The contents of the gzip members of a file from an offset on. ``member_start`` is that of the current one."""
+
+    def __init__(self, source: pa.NativeFile, offset: int):
+        self.member_start, self._chunks, self._chunk = offset, self._inflate(source, offset), io.BytesIO()
+
+    def _inflate(self, source: pa.NativeFile, offset: int) -> Iterator[bytes]:
+        source.seek(offset)
+        data = b""
+        while data := data or source.read(READ_BYTES):
+            self.member_start, inflater, held = source.tell() - len(data), zlib.decompressobj(zlib.MAX_WBITS | 16), b""
+            while not inflater.eof:
+                if not (data := data or source.read(READ_BYTES)):
+                    raise zlib.error("the file ends within a member")
+                held += inflater.decompress(data, BATCH_BYTES)
+                data = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+                # A member's last bytes wait for its checksum, so that a damaged record is never taken for whole.
+                if ready := held if inflater.eof else held[:-READ_BYTES]:
+                    held = held[len(ready) :]
+                    yield ready
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if size := self._chunk.readinto(buffer):
+            return size
+        self._chunk = io.BytesIO(next(self._chunks, b""))
+        return self._chunk.readinto(buffer)
+
+
+def _next_member(source: pa.NativeFile, offset: int) -> int:
+    """The first gzip member from an offset on that begins with a record, or else the end of the file."""
+    while len(data := source.read_at(READ_BYTES, offset)) >= len(GZIP_MAGIC):
+        with suppress(zlib.error):
+            if zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(data, len(RECORD_MAGIC)) == RECORD_MAGIC:
+                return offset
+        offset += found if (found := data.find(GZIP_MAGIC, 1)) > 0 else len(data) - len(GZIP_MAGIC) + 1
+    return source.size()
+
+
+def _parse_members(source: pa.NativeFile) -> Iterator[Record]:
+    offset = 0
+    while True:
+        members = _Members(source, offset)
+        try:
+            yield from _parse(io.BufferedReader(members, READ_BYTES))
+            return
+        except zlib.error as error:
+            offset = _next_member(source, members.member_start + 1)
+            yield None, None, f"damaged compression in bytes {members.member_start} to {offset}: {error}"
 
 
 def _read_file(path: str) -> Iterator[pa.RecordBatch]:
     types = [pa.string(), pa.int64(), ARROW_HEADERS, pa.binary(), pa.string()]
     record = pa.struct(zip(["file", "record_no", "headers", "block", "error"], types))
     system, name = arrow_location(path)
-    with io.BufferedReader(system.open_input_stream(name, compression=None)) as raw:
-        stream, rows, size = gzip.GzipFile(fileobj=raw) if raw.peek(2)[:2] == b"\x1f\x8b" else raw, [], 0
-        for number, (headers, block, error) in enumerate(_parse(stream)):
+    with system.open_input_file(name) as source:
+        start, rows, size = source.read(len(RECORD_MAGIC)), [], 0
+        source.seek(0)
+        is_gzipped = start.startswith(GZIP_MAGIC) or (name.endswith(".gz") and start != RECORD_MAGIC)
+        records = _parse_members(source) if is_gzipped else _parse(io.BufferedReader(source, READ_BYTES))
+        for number, (headers, block, error) in enumerate(records):
             rows.append((path, number, headers, block, error))
             size += len(block or b"") + 1024
             if size >= BATCH_BYTES:
@@ -114,7 +171,8 @@ def _read_file(path: str) -> Iterator[pa.RecordBatch]:
 def read_warc(spark: SparkSession, path: str, pattern: str = "*.{warc,wat,wet}{,.gz}") -> DataFrame:
     """``file``, ``record_no``, ``headers``, ``block`` and ``error`` of all records in plain or gzipped files.
 
-    Damage does not fail the job: it gives a row with an ``error`` and whatever could be read.
+    Damage does not fail the job: it gives a row with an ``error`` and whatever could be read. Reading goes on
+    at the next record, or in a gzipped file at the next member that begins with one.
     """
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

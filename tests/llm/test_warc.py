@@ -4,12 +4,14 @@ import base64
 import gzip
 import hashlib
 import json
+from html.parser import HTMLParser
 
 import pytest
+import zstandard
 
 from tallymill.llm import derivatives, jobs, warc
 from tallymill.llm.responses import read_page, read_response
-from tests.support import assert_rows, plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of, sql_rows
 
 SCHEMA = f"headers {warc.HEADERS_TYPE}, block binary"
 
@@ -103,6 +105,79 @@ def test_damage_is_reported_and_passed_over(spark, tmp_path):
     assert [(block, bool(error)) for block, error in rows] == [*expected, (b"good", False), (None, True)]
 
 
+@pytest.mark.parametrize("place", [0, 30, -8], ids=["magic", "data", "checksum"])
+@pytest.mark.parametrize("damaged", [0, 10, 99])
+def test_a_bad_gzip_member_loses_only_its_own_record(spark, tmp_path, damaged, place):
+    headers = [{"WARC-Type": "response", "WARC-Record-ID": f"<urn:x:{n}>"} for n in range(100)]
+    members = [bytearray(gzip.compress(record(http(b"page %d" % n), own))) for n, own in enumerate(headers)]
+    # Damaged on purpose.
+    members[damaged][place] ^= 0xFF
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    rows = rows_of(jobs.archive_derivatives(spark, str(tmp_path)).select("warc_type", "problem", "content"))
+    assert [text for kind, _, text in rows if kind == "conversion"] == [f"page {n}" for n in range(100) if n != damaged]
+    ((problem, metadata),) = [row[1:] for row in rows if row[1]]
+    start = sum(map(len, members[:damaged]))
+    assert f"bytes {start} to {start + len(members[damaged])}" in problem == json.loads(metadata)["Envelope"]["Problem"]
+
+
+def test_one_gzip_member_may_hold_many_large_records(spark, tmp_path, prose):
+    blocks, long = [prose(40_000).encode(), b"\0" * (9 << 20), b""], "x" * (3 << 20)
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(record(block, {"Note": long}) for block in blocks)))
+    read = warc.read_warc(spark, str(tmp_path)).select("block", warc.header("Note") == long, "error")
+    assert rows_of(read) == [(block, True, None) for block in blocks]
+
+
+@pytest.mark.parametrize(("encoding", "pack"), [("gzip", gzip.compress), ("zstd", zstandard.compress)])
+def test_compressed_payloads_are_whole_or_reported(prose, encoding, pack):
+    text, lines = prose(60_000), ("Content-Type: text/plain", f"Content-Encoding: {encoding}")
+    packed = pack(text.encode())
+    assert read_response(http(packed * 2 + b"\r\n", *lines))[-2:] == (text * 2, None)
+    half = read_response(http(packed[: len(packed) // 2], *lines))
+    assert half.problem == "the compressed payload is cut short" and text.startswith(half.text[:-1]) and half.text
+    assert read_response(http(packed, *lines), 1000)[-2:] == (None, "the payload inflates to over 1000 bytes")
+
+
+def test_bodies_that_end_early_are_reported():
+    for block in (http(b"some", "Content-Length: 9"), http(b"9\r\nsome", "Transfer-Encoding: chunked")):
+        assert read_response(block)[-2:] == ("some", "the body is cut short")
+
+
+def test_only_block_elements_break_a_line():
+    assert read_page("<p>On <time>Monday</time>, <cite>A</cite> <my-tag>said</my-tag><li>so")[2] == "On Monday, A said\nso"
+
+
+class VisibleText(HTMLParser):
+    """The lines of a page that has only the few elements of the test pages, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.blocks, self.is_hidden = [""], False
+        self.feed(page)
+        self.close()
+        self.text = "\n".join(filter(None, (" ".join(block.split()) for block in self.blocks)))
+
+    def handle_starttag(self, tag, attributes):
+        self.handle_endtag(tag)
+        self.is_hidden = tag in ("script", "style", "title")
+
+    def handle_endtag(self, tag):
+        self.blocks, self.is_hidden = self.blocks + [""] * (tag not in ("a", "b")), False
+
+    def handle_data(self, data):
+        self.blocks[-1] += "" if self.is_hidden else data
+
+
+def test_job_gives_the_text_that_a_plain_parser_finds(spark, shared_dir, tmp_path):
+    pages = sql_rows(shared_dir, "SELECT '<urn:page:' || page_id || '>', url, html FROM pages")
+    with (tmp_path / "pages.warc.gz").open("wb") as archive:
+        for page_id, url, page in pages:
+            headers = {"WARC-Type": "response", "WARC-Record-ID": page_id, "WARC-Target-URI": url}
+            archive.write(gzip.compress(record(http(page.encode()), headers)))
+    conversions = jobs.archive_derivatives(spark, str(tmp_path)).where("warc_type = 'conversion'")
+    expected = [(page_id, url, VisibleText(page).text) for page_id, url, page in pages]
+    assert_rows(conversions.select("refers_to", "target_uri", "content"), expected)
+
+
 def test_odd_rows(frame):
     bare, long = [("WARC-Type", "response")], http(b"<p>word" * 100_000)
     rows = [(bare, None), (bare, None), (bare, b""), (bare, http(b"")), (bare, long), (None, long), ([], long)]
