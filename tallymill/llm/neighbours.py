@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu et al. 2012).
 
-Data vectors are lifted onto a sphere with one more dimension, where the highest inner product is the shortest
-distance (Bachrach et al. 2014). Pivots divide that sphere into cells. The summary of a data cell is its few members
-nearest the pivot. From all summaries, each query knows a distance within which it has k neighbours, and so each cell
-of queries has a *reach* from its pivot beyond which it needs nothing. A data row is sent only to the blocks of
-queries that have it in reach. How much that saves depends on how clustered the vectors are; the result is exact.
+Pivots divide all directions into cells. The summary of a data cell is its few members that score best against the
+pivot. From all summaries, each query knows a score that k rows reach. So a cell of queries, scaled to length 1, has a
+lowest such *threshold* and a widest *angle* from its pivot. A data row of length r, at an angle a from that pivot,
+scores at most r cos(a - angle) with any of them (Ram and Gray 2012), and is sent to them only if that reaches the
+threshold. How much that saves depends on how clustered the directions are; the result is exact.
 
 A task joins one block of queries with one shard of the data sent to it, both of bounded size. Small cells share a
 block and a large cell is spread over several, so no group of equal vectors is gathered anywhere.
@@ -16,11 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.execution import materialize, parallelism
 from tallymill.functions.columns import ColumnOrName
+from tallymill.functions.numeric import is_finite
 from tallymill.llm.batches import as_lists, offsets_of, ranges
 from tallymill.operators.ranking import top_k_per_group
 
@@ -30,21 +32,22 @@ BLOCK_VALUES = 1 << 22
 SHARD_VALUES = 1 << 22
 SLAB_CELLS = 1 << 21
 
-# Far above the rounding error of a distance on the unit sphere.
-SLACK = 1e-5
-MAX_SQUARED_NORM = 2.0**62
-EXACT_IN_DOUBLES = 2.0**52
+# Far above the rounding error of a cosine or an angle.
+SLACK = 1e-6
+LARGEST = 2**63 - 1
 
 
 def quantized(vector: ColumnOrName, scale: int) -> Column:
-    """``floor(scale * x)`` for each component, as a double. One that is not finite or too large becomes null."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < MAX_SQUARED_NORM, F.floor(x)))
+    """``floor(scale * x)`` for each component, as a double. One that is not finite becomes null.
 
+    A finite vector with a component beyond 64 bits is an error.
+    """
+
+    def floor(x: Column) -> Column:
+        too_large = F.when(F.forall(vector, is_finite), F.raise_error("a quantized component exceeds 64 bits"))
+        return F.when(F.abs(x) < 2.0**63, F.floor(x)).otherwise(too_large)
 
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = np.einsum("ij,ij->i", points, points)[:, None] + np.einsum("ij,ij->i", others, others)
-    return np.sqrt(np.maximum(squares - 2 * points @ others.T, 0))
+    return F.transform(F.transform(vector, lambda x: x.cast("double") * scale), floor)
 
 
 def _slabs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -52,65 +55,85 @@ def _slabs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
     return (batch[start : start + height] for batch in batches for start in range(0, len(batch), height))
 
 
-@dataclass(frozen=True)
-class _Sphere:
-    """Where vectors of up to ``n_dims`` components lie, if no data vector is longer than ``radius``."""
+def _matrix(rows: pa.RecordBatch | pa.Table, n_dims: int) -> np.ndarray:
+    vectors = pa.chunked_array([rows["vector"]]) if isinstance(rows, pa.RecordBatch) else rows["vector"]
+    vectors, matrix = vectors.combine_chunks(), np.zeros((len(rows), n_dims), np.int64)
+    places = ranges(np.arange(len(rows)) * n_dims, vectors.value_lengths().to_numpy())
+    matrix.ravel()[places] = vectors.flatten().to_numpy()
+    return matrix
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(matrix, axis=1, keepdims=True)
 
-    n_dims: int
-    radius: float
 
-    def matrix(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        vectors = pa.chunked_array([rows["vector"]]) if isinstance(rows, pa.RecordBatch) else rows["vector"]
-        vectors, matrix = vectors.combine_chunks(), np.zeros((len(rows), self.n_dims), np.int64)
-        places = ranges(np.arange(len(rows)) * self.n_dims, vectors.value_lengths().to_numpy())
-        matrix.ravel()[places] = vectors.flatten().to_numpy()
-        return matrix
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    """Integer vectors scaled to length 1. A zero vector stays zero."""
+    return matrix / np.maximum(_lengths(matrix), 1)
 
-    def data_points(self, matrix: np.ndarray) -> np.ndarray:
-        inside = matrix / self.radius
-        return np.column_stack([inside, np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", inside, inside), 0))])
 
-    def query_points(self, matrix: np.ndarray) -> np.ndarray:
-        return np.pad(matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1), ((0, 0), (0, 1)))
+@dataclass(frozen=True)
+class _Groups:
+    """The ``pivots`` of the cells that hold queries, with each one's widest angle and lowest threshold."""
+
+    pivots: np.ndarray
+    angles: np.ndarray
+    thresholds: np.ndarray
+
+    def need(self, directions: np.ndarray, lengths: np.ndarray, groups: slice = slice(None)) -> np.ndarray:
+        """Per data row and group, whether the row might be among the best of one of its queries."""
+        apart = np.arccos((directions @ self.pivots[groups].T).clip(-1, 1)) - self.angles[groups]
+        return lengths * (np.cos(apart.clip(min=0)) + SLACK) >= self.thresholds[groups]
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int, float]:
-    """The rows that take part, stored and numbered, with their count, greatest length and greatest squared norm."""
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows that take part, stored and numbered, with their count and their greatest number of components."""
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
-    rows = rows.withColumn("square", square).where(F.isnotnull("vec_id") & (F.col("square") < MAX_SQUARED_NORM))
+    rows = rows.where(F.isnotnull("vec_id") & ~F.exists("vector", F.isnull))
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    count, n_dims, greatest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max("square")).first()
-    return rows.drop("square"), count, n_dims or 1, greatest or 1.0
+    count, n_dims = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return rows, count, n_dims or 1
 
 
-def _summaries(data: DataFrame, sphere: _Sphere, pivots: np.ndarray, size: int) -> np.ndarray:
-    """The points of the ``size`` members of each cell that are nearest its pivot."""
+def _summaries(data: DataFrame, pivots: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` members of each cell that score best against its pivot."""
 
-    def nearest_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def best_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in _slabs(batches, max(pivots.shape)):
-            distances = _distances(sphere.data_points(sphere.matrix(slab)), pivots)
-            cell, gap = distances.argmin(axis=1), distances.min(axis=1)
-            order = np.lexsort([gap, cell])
+            scores = _matrix(slab, pivots.shape[1]) @ pivots.T
+            cell, score = scores.argmax(axis=1), scores.max(axis=1)
+            order = np.lexsort([-score, cell])
             best = order[np.arange(len(order)) - np.searchsorted(cell[order], cell[order]) < size]
-            yield pa.record_batch({"cell": cell[best], "gap": gap[best], "vector": slab["vector"].take(best)})
+            yield pa.record_batch({"cell": cell[best], "score": score[best], "vector": slab["vector"].take(best)})
 
-    members = data.mapInArrow(nearest_members, "cell bigint, gap double, vector array<bigint>")
-    return sphere.data_points(sphere.matrix(top_k_per_group(members, ["cell"], ["gap"], size).toArrow()))
+    members = data.mapInArrow(best_members, "cell bigint, score double, vector array<bigint>")
+    return _matrix(top_k_per_group(members, ["cell"], [F.desc("score")], size).toArrow(), pivots.shape[1])
 
 
-def _with_cells(queries: DataFrame, sphere: _Sphere, pivots: np.ndarray, known: np.ndarray, k: int) -> DataFrame:
-    """Add each query's ``cell``, and the ``reach`` from its pivot that covers its k nearest ``known`` points."""
+def _with_cells(queries: DataFrame, pivots: np.ndarray, known: np.ndarray, k: int) -> DataFrame:
+    """Add each query's ``cell``, its ``angle`` from the pivot, and the ``threshold`` that k ``known`` rows reach."""
+    known, margins = known.astype(float), SLACK * _lengths(known).T
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in _slabs(batches, max(known.shape)):
-            points = sphere.query_points(sphere.matrix(slab))
-            distances = _distances(points, pivots)
-            bound = np.partition(_distances(points, known), k - 1)[:, k - 1] if len(known) >= k else np.inf
-            reach = pa.array(distances.min(axis=1) + bound + SLACK)
-            yield slab.append_column("cell", pa.array(distances.argmin(axis=1))).append_column("reach", reach)
+            directions = _directions(_matrix(slab, pivots.shape[1]))
+            cosines, threshold = directions @ pivots.T, np.full(len(slab), -np.inf)
+            if len(known) >= k:
+                threshold = np.partition(directions @ known.T - margins, -k)[:, -k]
+            found = [cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1)), threshold]
+            yield pa.record_batch([*slab.columns, *found], [*slab.column_names, "cell", "angle", "threshold"])
+
+    schema = "vec_id bigint, vector array<bigint>, row bigint, cell bigint, angle double, threshold double"
+    return queries.mapInArrow(locate, schema)
+
 
-    return queries.mapInArrow(locate, "vec_id bigint, vector array<bigint>, row bigint, cell bigint, reach double")
+def _scores(asking: np.ndarray, offered: np.ndarray, bound: float) -> np.ndarray:
+    """Exact inner products, none above ``bound`` in size. Those beyond 64 bits are given as ``LARGEST``, signed."""
+    if bound < 2.0**52:
+        return asking.astype(float) @ offered.astype(float).T
+    if bound < 2.0**62:
+        return asking @ offered.T
+    return (asking.astype(object) @ offered.astype(object).T).clip(-LARGEST, LARGEST).astype(np.int64)
 
 
 def _blocks(counts: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,58 +154,62 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return higher | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= k - higher.sum(axis=1, keepdims=True)))
 
 
-def top_k_join(queries: DataFrame, data: DataFrame, k: int, skip_own: bool = False) -> DataFrame:
+def top_k_join(
+    queries: DataFrame, data: DataFrame, k: int, skip_own: bool = False, n_scored: Accumulator | None = None
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k highest inner products, or all.
 
-    Both tables have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id. With ``skip_own``, the queries
-    are rows of the data, and each passes over its own. Repeated rows count as often as they occur, on either side.
-    Shorter vectors are padded with zeros. A row takes no part if its id, its vector or a component is null, or if
-    the vector is so long, from 2^31, that a score might not fit 64 bits.
+    Both tables have a ``vec_id`` and an integer ``vector``, and other columns are ignored. Ties go to the smaller id.
+    With ``skip_own``, the queries are rows of the data, and each passes over its own. Repeated rows count as often as
+    they occur, on either side. Shorter vectors are padded with zeros. A row takes no part if its id, its vector or a
+    component is null, and an empty table gives no rows. Components may be of any size, but a score in the result that
+    does not fit 64 bits is an error. ``n_scored`` counts the pairs that the bounds could not rule out.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark, wanted = data.sparkSession, k + skip_own
-    queries, n_queries, query_dims, query_square = _usable(queries)
-    data, n_data, data_dims, data_square = _usable(data)
+    (queries, n_queries, query_dims), (data, n_data, data_dims) = _usable(queries), _usable(data)
     if not n_queries or not n_data:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    sphere = _Sphere(max(query_dims, data_dims), math.sqrt(data_square))
-    number_type = np.float64 if max(query_square, data_square) < EXACT_IN_DOUBLES else np.int64
-
-    n_pivots = max(1, min(math.isqrt(n_data), MAX_PIVOTS, SUMMARY_VALUES // (wanted * sphere.n_dims)))
-    drawn = data.orderBy(F.xxhash64("row")).limit(n_pivots).toArrow()
-    pivots = sphere.data_points(np.unique(sphere.matrix(drawn), axis=0))
-    located = materialize(_with_cells(queries, sphere, pivots, _summaries(data, sphere, pivots, wanted), wanted))
-    groups = located.groupBy("cell").agg(F.count("*"), F.max("reach")).toArrow().sort_by("cell")
-    cells, counts, reaches = (column.to_numpy() for column in groups)
-    first_blocks, spans = _blocks(counts, BLOCK_VALUES // sphere.n_dims + 1)
-    centres, n_blocks = pivots[cells], int(first_blocks[-1] + spans[-1])
-    n_shards = max(n_data * sphere.n_dims // SHARD_VALUES + 1, parallelism(spark) // n_blocks)
+    n_dims = max(query_dims, data_dims)
+
+    n_pivots = max(1, min(math.isqrt(n_data), MAX_PIVOTS, SUMMARY_VALUES // (wanted * n_dims)))
+    drawn = _matrix(data.orderBy(F.xxhash64("row")).limit(n_pivots).toArrow(), n_dims)
+    # Zero queries tie with every row and so need all of them. A zero pivot keeps them in a cell of their own.
+    pivots = np.pad(_directions(np.unique(drawn, axis=0)), ((1, 0), (0, 0)))
+    located = materialize(_with_cells(queries, pivots, _summaries(data, pivots, wanted), wanted))
+    summed = located.groupBy("cell").agg(F.count("*"), F.max("angle"), F.min("threshold")).toArrow().sort_by("cell")
+    cells, counts, angles, thresholds = (column.to_numpy() for column in summed)
+    first_blocks, spans = _blocks(counts, BLOCK_VALUES // n_dims + 1)
+    groups, n_blocks = _Groups(pivots[cells], angles, thresholds), int(first_blocks[-1] + spans[-1])
+    n_shards = max(n_data * n_dims // SHARD_VALUES + 1, parallelism(spark) // n_blocks)
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts, starts = np.unique(first_blocks, return_index=True)
-        for slab in _slabs(batches, max(*centres.shape, n_blocks)):
-            in_reach = _distances(sphere.data_points(sphere.matrix(slab)), centres) <= reaches
-            needed = np.logical_or.reduceat(in_reach, starts, axis=1)
+        for slab in _slabs(batches, max(*groups.pivots.shape, n_blocks)):
+            vectors = _matrix(slab, n_dims)
+            needed = np.logical_or.reduceat(groups.need(_directions(vectors), _lengths(vectors)), starts, axis=1)
             which = needed.nonzero()[1]
             blocks = as_lists(ranges(firsts[which], spans[starts][which]), offsets_of(needed @ spans[starts]))
             yield slab.append_column("blocks", blocks)
 
     def solve(block: pa.Table, shard: pa.Table) -> pa.Table:
         shard, found = shard.sort_by("vec_id"), [np.zeros((0, 5), np.int64)]
-        asking, offered, ids = sphere.matrix(block), sphere.matrix(shard), shard["vec_id"].to_numpy()
-        about = np.column_stack([block["row"], block["vec_id"], np.einsum("ij,ij->i", asking, asking)])
-        points, group_of = sphere.data_points(offered), np.searchsorted(cells, block["cell"].to_numpy())
-        asking, offered = asking.astype(number_type), offered.astype(number_type)
+        asking, offered, ids = _matrix(block, n_dims), _matrix(shard, n_dims), shard["vec_id"].to_numpy()
+        about, group_of = np.column_stack([block["row"], block["vec_id"]]), np.searchsorted(cells, block["cell"])
+        directions, lengths = _directions(offered), _lengths(offered)
         for group in np.unique(group_of):
-            if len(near := np.flatnonzero(2 - 2 * (points @ centres[group]) <= reaches[group] ** 2)):
+            if len(near := np.flatnonzero(groups.need(directions, lengths, slice(group, group + 1)))):
                 members, candidates = np.flatnonzero(group_of == group), offered.take(near, axis=0)
-                for rows in np.array_split(members, len(members) * len(near) // SLAB_CELLS + 1):
-                    scores = asking[rows] @ candidates.T
+                bound = _lengths(asking[members]).max() * lengths[near].max()
+                for rows in np.array_split(members, min(len(members), len(members) * len(near) // SLAB_CELLS + 1)):
+                    scores = _scores(asking[rows], candidates, bound)
                     row, column = _best(scores, wanted).nonzero()
-                    best = scores[row, column].astype(np.int64)
-                    found.append(np.column_stack([about[rows[row]], ids[near[column]], best]))
-        return pa.table(list(np.concatenate(found).T.copy()), ["row", "query_id", "own_score", "vec_id", "score"])
+                    is_equal, best = (asking[rows[row]] == candidates[column]).all(axis=1), scores[row, column]
+                    found.append(np.column_stack([about[rows[row]], is_equal, ids[near[column]], best.astype(np.int64)]))
+                if n_scored is not None:
+                    n_scored.add(len(members) * len(near))
+        return pa.table(list(np.concatenate(found).T.copy()), ["row", "query_id", "is_equal", "vec_id", "score"])
 
     layout = spark.createDataFrame(pa.table({"cell": cells, "first_block": first_blocks, "span": spans}))
     asked = located.join(F.broadcast(layout), "cell").selectExpr(
@@ -196,14 +223,15 @@ def top_k_join(queries: DataFrame, data: DataFrame, k: int, skip_own: bool = Fal
     )
     left, right = (side.repartition(n_blocks * n_shards, "block", "shard") for side in (asked, sent))
     tasks = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard"))
-    found = tasks.applyInArrow(solve, "row bigint, query_id bigint, own_score bigint, vec_id bigint, score bigint")
+    found = tasks.applyInArrow(solve, "row bigint, query_id bigint, is_equal bigint, vec_id bigint, score bigint")
     return _ranked(found, k, skip_own)
 
 
 def _ranked(found: DataFrame, k: int, skip_own: bool) -> DataFrame:
-    """Merge the shards' answers. Rows with a query's id and its score with itself look alike, so any is its own."""
+    """Merge the shards' answers. Rows with a query's id and vector look alike, so any is its own."""
     best = top_k_per_group(found, ["row"], [F.desc("score"), "vec_id"], k + skip_own)
-    is_own = F.expr("vec_id = query_id AND score = own_score") & F.lit(skip_own)
+    is_own = F.expr("vec_id = query_id AND is_equal = 1") & F.lit(skip_own)
     own_place = F.min(F.when(is_own, F.col("place")).otherwise(k + 1)).over(Window.partitionBy("row"))
     others = best.withColumn("own_place", own_place).where("place != own_place")
-    return others.selectExpr("query_id", "place - int(place > own_place) AS rank", "vec_id", "score")
+    score = f"if(abs(score) < {LARGEST}, score, raise_error('a score of query ' || query_id || ' exceeds 64 bits'))"
+    return others.selectExpr("query_id", "place - int(place > own_place) AS rank", "vec_id", f"{score} AS score")

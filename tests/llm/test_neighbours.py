@@ -1,10 +1,12 @@
 """The Voronoi join, against scoring all pairs."""
 
+import math
+
 import numpy as np
 import pytest
 
 from tallymill.llm import jobs, neighbours
-from tests.support import INF, NAN, assert_matches_sql, assert_rows, expected_sql, rows_of
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, expected_sql, rows_of, sql_rows
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
 
@@ -29,7 +31,7 @@ def test_clusters_and_copies_in_many_blocks(frame, monkeypatch):
 
 def test_odd_rows_and_fewer_than_k(frame):
     rows = [(0, [0, 0]), (1, [3, -1]), (1, [3, -1]), (1, [2, 5]), (2, []), (3, [1, 1, 7]), (-4, [2**30 + 1, 1])]
-    unusable = [(None, [9, 9]), (5, None), (6, [1, None]), (7, [2**40, 0])]
+    unusable = [(None, [9, 9]), (5, None), (6, [1, None])]
     data = frame(rows + unusable, SCHEMA).selectExpr("*", "'x' AS row", "'y' AS cell", "'z' AS score")
     assert_rows(neighbours.top_k_join(data, data, 9, skip_own=True), brute_force(rows, range(len(rows)), 9))
 
@@ -40,6 +42,39 @@ def test_queries_from_another_table(frame):
     assert_rows(neighbours.top_k_join(frame([(1, [2**30 + 1, 2**30])], SCHEMA), data, 2), expected)
 
 
+def test_a_huge_vector_takes_part_unless_a_score_overflows(frame):
+    rows = [(0, [256, 0]), (1, [2**54 + 1, 3]), (2, [2**54, 9]), (3, [5, 5]), (4, [-(2**62), 0])]
+    data = frame(rows, SCHEMA)
+    assert_rows(neighbours.top_k_join(data.where("vec_id IN (0, 3)"), data, 2, True), brute_force(rows, [0, 3], 2))
+    few = frame(rows[:2], SCHEMA)
+    assert_rows(neighbours.top_k_join(few, few, 2, True), brute_force(rows[:2], [0, 1], 2))
+    with pytest.raises(Exception, match="a score of query 1 exceeds 64 bits"):
+        rows_of(neighbours.top_k_join(data.where("vec_id = 1"), data, 2, True))
+
+
+def test_bounds_rule_out_most_pairs_among_clusters_of_mixed_length(spark, frame):
+    rng, n_scored = np.random.default_rng(0), spark.sparkContext.accumulator(0)
+    directions = rng.normal(size=(50, 16))[rng.integers(50, size=10_000)] + rng.normal(0, 0.03, (10_000, 16))
+    vectors = (directions * rng.uniform(30, 90, (10_000, 1))).astype(int)
+    vectors[1], vectors[50] = 2 * vectors[1], 0
+    data = frame(rows := list(enumerate(vectors.tolist())), SCHEMA)
+    result = neighbours.top_k_join(data.where("vec_id % 50 = 0"), data, 5, True, n_scored)
+    assert_rows(result, brute_force(rows, range(0, 10_000, 50), 5))
+    assert 0 < n_scored.value < 200 * 10_000 / 5
+
+
+def test_a_component_too_large_to_quantize_is_an_error(frame):
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        rows_of(frame([([0.5, 1e30],)], "v array<float>").select(neighbours.quantized("v", 256)))
+
+
+def test_job_agrees_with_scoring_all_pairs(spark, small_dir):
+    stored = sql_rows(small_dir, "SELECT vec_id, embedding FROM embeddings")
+    rows = [(vec_id, [math.floor(256 * x) for x in embedding]) for vec_id, embedding in stored]
+    expected = brute_force(rows, [number for number, row in enumerate(rows) if row[0] % 50 == 0], 5)
+    assert_rows(jobs.nearest_embeddings(spark, small_dir), expected)
+
+
 def test_quantizing(frame):
     vectors = frame([([0.5, -0.001, NAN, INF, None, 1e30],), (None,)], "v array<float>")
     assert_rows(vectors.select(neighbours.quantized("v", 256)), [([128, -1, None, None, None, None],), (None,)])
