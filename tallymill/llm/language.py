@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallymill.execution import ScratchTable, parallelism
 from tallymill.llm.batches import BATCH_BYTES, Words, portions
 from tallymill.llm.documents import doc_id, on_all_cores
-from tallymill.llm.lattice import Lattice, Vocabulary
+from tallymill.llm.lattice import Lattice, LongWord, Vocabulary, lattices
 from tallymill.llm.piece_model import PieceModel
 from tallymill.operators.ranking import top_k_per_group
 
@@ -40,9 +40,8 @@ def _letter_runs(words: pa.Array) -> Words:
     return runs._replace(distinct=pc.binary_replace_slice(runs.distinct, 0, 0, " "))
 
 
-def _lattices(words: pa.Array, vocabulary: Vocabulary, n_models: int) -> Iterator[tuple[slice, Lattice]]:
-    for share in portions(words, LATTICE_CELLS // max(n_models, 4)):
-        yield share, Lattice(words[share].to_pylist(), vocabulary)
+def _lattices(words: pa.Array, vocabulary: Vocabulary, n_models: int) -> Iterator[tuple[slice, Lattice | LongWord]]:
+    return lattices(words, vocabulary, LATTICE_CELLS // max(n_models, 4))
 
 
 @dataclass(frozen=True)
@@ -89,13 +88,13 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
+def _sample(labelled: DataFrame, size: int, max_languages: int) -> tuple[list[str], DataFrame]:
     """The languages, and for each the ``size`` distinct texts with the smallest hashes, or about as many."""
     usable = labelled.select("lang", "text").where(F.isnotnull("lang") & _has_letter())
     drawn = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    counts = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    counts = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"lang has more than max_languages = {max_languages} values")
     languages = sorted(counts)
     shares = F.lit([1.25 * size / max(counts[language], 1) for language in languages]).cast("array<double>")
     share = F.map_from_arrays(F.lit(languages).cast("array<string>"), shares)[F.col("lang")]
@@ -126,16 +125,21 @@ def _improved(models: LanguageModels, words: DataFrame) -> LanguageModels:
 
 
 def train(
-    labelled: DataFrame, model_path: str, sample_documents: int = SAMPLE_DOCUMENTS, steps: int = EM_STEPS
+    labelled: DataFrame,
+    model_path: str,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    steps: int = EM_STEPS,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``, over the pieces of the SentencePiece model at ``model_path``.
 
     At most ``sample_documents`` whole texts per language are used, chosen by their hash. Repeated texts count once,
-    and rows without a language or a letter not at all.
+    and rows without a language or a letter not at all. Every task gets all models, about 200 kB each, so more than
+    ``max_languages`` labels are an error.
     """
     pieces = PieceModel.load(model_path).normal_pieces()
     vocabulary = Vocabulary([piece for piece in pieces if piece == piece.lower()])
-    languages, sample = _sample(labelled, sample_documents)
+    languages, sample = _sample(labelled, sample_documents, max_languages)
     models = LanguageModels(languages, vocabulary, np.full((vocabulary.size, len(languages)), -np.log(vocabulary.size)))
     if languages:
         n_tasks = min(parallelism(labelled.sparkSession), TASKS_PER_LANGUAGE * len(languages))
@@ -148,7 +152,11 @@ def train(
 
 
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Per row: ``doc_id`` and the fields of :meth:`LanguageModels.prediction`. Nothing is shuffled at scale."""
+    """Per row: ``doc_id`` and the fields of :meth:`LanguageModels.prediction`. Nothing is shuffled at scale.
+
+    Texts and words of any length are scored whole. Rows are independent, whatever their ids. Other columns are
+    ignored, and an empty table gives no rows.
+    """
     texts = on_all_cores(docs.select(doc_id(), "text"))
     return texts.select("doc_id", F.inline(F.array(models.prediction())))
 

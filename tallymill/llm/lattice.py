@@ -4,18 +4,25 @@ The words are concatenated and their suffixes sorted. A binary search per piece
 start with it, and each such occurrence is an edge. Wherever no edge crosses a position, the text falls apart into
 independent *segments*. The edges are sorted by where they end within their segment, so a pass from left to right
 advances all segments at once.
+
+A word too long for one lattice is taken in windows. No piece is longer than the vocabulary's ``width``, so a window
+needs only what the one before it found for its last ``width`` positions, and the result is that of one lattice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from tallymill.llm.batches import offsets_of, ranges
+from tallymill.llm.batches import bytes_of, offsets_of, portions, ranges
 
 LAST_CHARACTER = 0x10FFFF
 PIECE_BITS = 24
 
+# Given a lattice and the values carried into it: the piece that ends on each position, and the values of all.
+Relax = Callable[["Lattice", np.ndarray | int], tuple[np.ndarray, np.ndarray]]
+
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The suffixes of an array of code points, ordered by at least their first ``depth``, by prefix doubling."""
@@ -40,14 +47,14 @@ class Vocabulary:
     def __init__(self, pieces: Sequence[str]):
         self.unknown, self.gap, self.size = len(pieces), len(pieces) + 1, len(pieces) + 2
         self.lengths = np.array([*map(len, pieces), 1, 1])
-        self._width = int(self.lengths.max())
+        self.width = int(self.lengths.max())
         self._numbers = np.argsort(pieces)
-        self._sorted = np.array(pieces, f"U{self._width}")[self._numbers]
+        self._sorted = np.array(pieces, f"U{self.width}")[self._numbers]
 
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position and number of every occurrence of every piece in an array of code points."""
-        padded = np.pad(text, (0, 2 * self._width))
-        order = suffix_array(padded[: -self._width], self._width)
+        padded = np.pad(text, (0, 2 * self.width))
+        order = suffix_array(padded[: -self.width], self.width)
         suffixes = np.ndarray(len(order), self._sorted.dtype, padded, strides=padded.strides)
         points = self._sorted.view(np.uint32)
         greatest = np.where(points > 0, points, LAST_CHARACTER).view(self._sorted.dtype)
@@ -56,69 +63,88 @@ class Vocabulary:
         return order[ranges(first, counts)], np.repeat(self._numbers, counts)
 
 
+def _walk_back(lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The positions where pieces end on the paths back from all segments' ends, given the piece's length at each."""
+    on_path, at = np.zeros(len(lengths) + 1, bool), ends
+    on_path[-1] = True
+    while len(at):
+        on_path[at] = True
+        at = at - lengths[at]
+        at = at[~on_path[at]]
+    return on_path[:-1]
+
+
 class Lattice:
     """The edges over the ``text`` of some words, each followed by a gap. ``word_offsets`` part the words.
 
     Edge i spells ``piece[i]``, ends on position ``last[i]`` and follows position ``before[i]``, which is ``origin``
     at the start of a segment. ``steps`` are slices of the edges that depend only on earlier steps; within one,
     edges with the same end are adjacent. ``ends`` are the last positions of the segments.
+
+    In a window of a long word, no edge ends on the first ``n_carried`` positions. If the word ``goes_on``, it has no
+    gap, and no segment ends where an edge of the next window could start.
     """
 
-    def __init__(self, words: Sequence[str], vocabulary: Vocabulary):
-        self.text = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32)
+    def __init__(self, words: Sequence[str], vocabulary: Vocabulary, n_carried: int = 0, goes_on: bool = False):
+        self.text = np.frombuffer("\0".join(words if goes_on else [*words, ""]).encode("utf-32-le"), np.uint32)
         self.word_offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         self.origin, positions = len(self.text), np.arange(len(self.text))
+        self.n_carried, self._vocabulary = n_carried, vocabulary
 
         first, piece = vocabulary.occurrences(self.text)
-        fallback = np.full(len(self.text), vocabulary.unknown)
+        fallback = np.full(len(self.text) + 1, vocabulary.unknown)
         fallback[self.word_offsets[1:] - 1] = vocabulary.gap
         bare = np.delete(positions, first[vocabulary.lengths[piece] == 1])
         first, piece = np.concatenate([first, bare]), np.concatenate([piece, fallback[bare]])
         last = first + vocabulary.lengths[piece] - 1
 
-        furthest = positions.copy()
+        furthest = np.maximum(positions, n_carried)
         np.maximum.at(furthest, first, last)
+        if goes_on:
+            furthest[-vocabulary.width :] = self.origin
         self.ends = np.flatnonzero(np.maximum.accumulate(furthest) == positions)
-        sizes = np.diff(self.ends, prepend=-1)
+        sizes = np.diff(self.ends, prepend=-1, append=self.origin - 1)
         depth = ranges(np.zeros_like(sizes), sizes)
 
         by_depth = np.sort(depth << 32 | positions) & 0xFFFFFFFF
         rank = np.empty_like(by_depth)
         rank[by_depth] = positions
-        edges = np.sort(rank[last] << PIECE_BITS | piece)
+        edges = np.sort((rank[last] << PIECE_BITS | piece)[last >= n_carried])
         self.last, self.piece = by_depth[edges >> PIECE_BITS], edges & ((1 << PIECE_BITS) - 1)
         length, edge_depth = vocabulary.lengths[self.piece], depth[self.last]
         self.before = np.where(length > edge_depth, self.origin, self.last - length)
         bounds = np.searchsorted(edge_depth, np.arange(sizes.max() + 1))
-        self.steps = [slice(start, end) for start, end in pairwise(bounds.tolist())]
+        self.steps = [slice(start, end) for start, end in pairwise(bounds.tolist()) if start < end]
         self._opens = np.append(True, self.last[1:] != self.last[:-1])
 
-    def path(self, chosen: np.ndarray) -> np.ndarray:
-        """The edges, in text order, that lead back from each segment's end, given the one chosen per position."""
-        on_path, at = np.zeros(self.origin, bool), self.ends
-        while len(at):
-            on_path[at] = True
-            at = self.before[chosen[at]]
-            at = at[at != self.origin]
-        return chosen[on_path]
-
-    def best_edges(self, scores: np.ndarray) -> np.ndarray:
-        """Per position, the last edge of the path with the highest sum of piece scores (Viterbi relaxation)."""
+    def spell(self, relax: Relax) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of the path that a relaxation chooses, gaps included, and the characters of the unknown ones."""
+        pieces = relax(self, 0)[0]
+        on_path = _walk_back(self._vocabulary.lengths[pieces], self.ends)
+        return pieces[on_path], self.text[on_path & (pieces == self._vocabulary.unknown)]
+
+    def best_pieces(self, carried: np.ndarray | int, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per position, the last piece and the sum of the path with the highest sum of scores (Viterbi relaxation).
+
+        Of paths that tie, the one with the longer last piece wins.
+        """
         best, chosen = np.zeros(self.origin + 1), np.zeros(self.origin, np.int64)
+        best[: self.n_carried] = carried
+        by_length = self._vocabulary.lengths[self.piece] << PIECE_BITS | self.piece
         for step in self.steps:
             last, heads = self.last[step], np.flatnonzero(self._opens[step])
             reached = best[self.before[step]] + scores[self.piece[step]]
             best[last[heads]] = np.maximum.reduceat(reached, heads)
-            winners = np.flatnonzero(reached == best[last])
-            chosen[last[winners]] = step.start + winners
-        return chosen
+            chosen[last[heads]] = np.maximum.reduceat(by_length[step] * (reached == best[last]), heads)
+        return chosen & ((1 << PIECE_BITS) - 1), best[:-1]
 
-    def forward(self, log_p: np.ndarray) -> np.ndarray:
+    def forward(self, log_p: np.ndarray, carried: np.ndarray | int = 0) -> np.ndarray:
         """Per position, the log of the summed probability of all paths there from the start of its segment.
 
         ``log_p`` has a row per piece and a column per model, and the result has the same columns.
         """
         totals = np.zeros((self.origin + 1, log_p.shape[1]))
+        totals[: self.n_carried] = carried
         for step in self.steps:
             opens = self._opens[step]
             heads, owner = np.flatnonzero(opens), np.cumsum(opens) - 1
@@ -130,17 +156,78 @@ class Lattice:
             totals[self.last[step][heads]] = base + np.log(sums)
         return totals
 
+    def backward(self, log_p: np.ndarray, totals: np.ndarray, mass: np.ndarray) -> np.ndarray:
+        """How much of the ``mass`` on the positions passes through each piece as it flows back, which changes it."""
+        flow = np.exp(totals[self.before] + log_p[self.piece] - totals[self.last])
+        for step in reversed(self.steps):
+            flow[step] *= mass[self.last[step]]
+            mass[self.before[step]] += flow[step]
+        return np.bincount(self.piece, flow, len(log_p))
+
     def word_log_probabilities(self, log_p: np.ndarray) -> np.ndarray:
         """Per word and model, the log of the summed probability of all its segmentations."""
         return np.add.reduceat(self.forward(log_p)[self.ends], np.searchsorted(self.ends, self.word_offsets[:-1]))
 
     def expected_counts(self, log_p: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, over all segmentations of words of given counts."""
-        totals = self.forward(log_p[:, None])[:, 0]
-        flow = np.exp(totals[self.before] + log_p[self.piece] - totals[self.last])
         mass = np.zeros(self.origin + 1)
         mass[self.ends] = word_counts[np.searchsorted(self.word_offsets, self.ends, "right") - 1]
-        for step in reversed(self.steps):
-            flow[step] *= mass[self.last[step]]
-            mass[self.before[step]] += flow[step]
-        return np.bincount(self.piece, flow, len(log_p))
+        return self.backward(log_p, self.forward(log_p[:, None])[:, 0], mass)
+
+
+class LongWord:
+    """What a :class:`Lattice` of one word would give, from windows of ``size`` new characters each."""
+
+    def __init__(self, word: str, vocabulary: Vocabulary, size: int):
+        self._word, self._vocabulary, self._width = word, vocabulary, vocabulary.width
+        self._starts = range(0, len(word), max(size, vocabulary.width))
+
+    def _window(self, start: int) -> Lattice:
+        n_carried, stop = min(start, self._width), start + self._starts.step
+        return Lattice([self._word[start - n_carried : stop]], self._vocabulary, n_carried, stop < len(self._word))
+
+    def _forward(self, log_p: np.ndarray) -> Iterator[tuple[np.ndarray | int, np.ndarray]]:
+        """Per window, the totals carried into it, and the sum of those of the segments that end in it."""
+        carried = 0
+        for window in map(self._window, self._starts):
+            totals = window.forward(log_p, carried)
+            yield carried, totals[window.ends].sum(axis=0)
+            carried = totals[-self._width - 1 : -1].copy()
+
+    def spell(self, relax: Relax) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`Lattice.spell`."""
+        pieces, ends, carried = np.empty(len(self._word) + 1, np.int32), [], 0
+        for start, window in zip(self._starts, map(self._window, self._starts)):
+            chosen, values = relax(window, carried)
+            pieces[start : start + window.origin - window.n_carried] = chosen[window.n_carried :]
+            ends.append((window.ends + start - window.n_carried).astype(np.int32))
+            carried = values[-self._width :]
+        on_path = _walk_back(self._vocabulary.lengths.astype(np.int16)[pieces], np.concatenate(ends))
+        text = np.frombuffer(self._word.encode("utf-32-le"), np.uint32)
+        return pieces[on_path], text[(on_path & (pieces == self._vocabulary.unknown))[:-1]]
+
+    def word_log_probabilities(self, log_p: np.ndarray) -> np.ndarray:
+        """As :meth:`Lattice.word_log_probabilities`."""
+        return sum(total for _, total in self._forward(log_p))[None]
+
+    def expected_counts(self, log_p: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """As :meth:`Lattice.expected_counts`."""
+        counts, returned = np.zeros(len(log_p)), np.zeros(0)
+        for start, (carried, _) in reversed(list(zip(self._starts, self._forward(log_p[:, None])))):
+            window = self._window(start)
+            mass = np.pad(returned, (window.origin - len(returned), 1))
+            mass[window.ends] = word_counts
+            counts += window.backward(log_p, window.forward(log_p[:, None], carried)[:, 0], mass)
+            returned = mass[: window.n_carried]
+        return counts
+
+
+def lattices(words: pa.Array, vocabulary: Vocabulary, size: int) -> Iterator[tuple[slice, Lattice | LongWord]]:
+    """Consecutive shares of the words with their lattices, none over more than about twice ``size`` characters."""
+    long = np.flatnonzero(np.diff(bytes_of(words)[1]) > size).tolist()
+    for previous, number in pairwise([-1, *long, len(words)]):
+        for part in portions(words[previous + 1 : number], size):
+            share = slice(previous + 1 + part.start, previous + 1 + part.stop)
+            yield share, Lattice(words[share].to_pylist(), vocabulary)
+        if number < len(words):
+            yield slice(number, number + 1), LongWord(words[number].as_py(), vocabulary, size)

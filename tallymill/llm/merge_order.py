@@ -71,9 +71,12 @@ class MergeOrder:
         """An empty table of recent verdicts, for one task. A slot holds twice a pair's number, plus 1 if stable."""
         return np.full(1 << MEMO_BITS, -1)
 
-    def stable_edges(self, lattice: Lattice, memo: np.ndarray) -> np.ndarray:
-        """Per position, the last edge that merging the text up to there would give."""
-        pieces, chosen = np.full(lattice.origin + 1, self.vocabulary.gap), np.zeros(lattice.origin, np.int64)
+    def stable_pieces(
+        self, lattice: Lattice, carried: np.ndarray | int, memo: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per position, the last piece that merging the text up to there would give, which is also what is carried."""
+        pieces = np.full(lattice.origin + 1, self.vocabulary.gap)
+        pieces[: lattice.n_carried] = carried
         for step in lattice.steps:
             pairs = pieces[lattice.before[step]] * self.vocabulary.size + lattice.piece[step]
             slots = (pairs * MIXER >> 64 - MEMO_BITS) & (len(memo) - 1)
@@ -82,6 +85,5 @@ class MergeOrder:
                 distinct, which = np.unique(pairs[new], return_inverse=True)
                 memo[slots[new]] = verdicts[new] = (2 * distinct + self._replay(distinct))[which]
             winners = step.start + np.flatnonzero(verdicts & 1)
-            last = lattice.last[winners]
-            pieces[last], chosen[last] = lattice.piece[winners], winners
-        return chosen
+            pieces[lattice.last[winners]] = lattice.piece[winners]
+        return pieces[:-1], pieces[:-1]

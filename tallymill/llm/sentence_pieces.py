@@ -7,7 +7,8 @@ which serves only to read the model and to normalise text. The model travels wit
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Words, as_lists, bounded, bytes_of, offsets_of, portions, texts_of
 from tallymill.llm.documents import doc_id, on_all_cores
-from tallymill.llm.lattice import Lattice, Vocabulary
+from tallymill.llm.lattice import Lattice, Vocabulary, lattices
 from tallymill.llm.merge_order import MergeOrder
 from tallymill.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 LATTICE_BYTES = 1 << 18
 DECODE_IDS = 1 << 18
+NO_ID = -1
 
 # How the SentencePiece library shows an unknown piece, and by how much it scores one below all others.
 UNKNOWN_TEXT = " ⁇ "
@@ -37,7 +39,7 @@ class _Encoder:
         self._merges = MergeOrder(scores) if model.algorithm == BPE else None
         pieces = self._merges.pieces if self._merges else list(ids)
         self._vocabulary = self._merges.vocabulary if self._merges else Vocabulary(pieces)
-        self._ids = np.array([*map(ids.get, pieces), np.argmax(model.kinds == UNKNOWN), -1], np.int32)
+        self._ids = np.array([*map(ids.get, pieces), np.argmax(model.kinds == UNKNOWN), NO_ID], np.int32)
         self._scores = np.array([*map(scores.get, pieces), min(scores.values()) - UNKNOWN_PENALTY, 0])
         self._byte_ids = np.array(sorted(np.flatnonzero(model.kinds == BYTE), key=model.pieces.__getitem__), np.int32)
         self._spans_words = any(" " in piece.lstrip(" ") for piece in ids)
@@ -52,26 +54,24 @@ class _Encoder:
         cuts = np.flatnonzero(opens)
         return Words.of(texts_of(data, cuts), np.searchsorted(cuts, offsets))
 
-    def _encode_words(self, words: list[str], memo: np.ndarray) -> pa.ListArray:
-        lattice = Lattice(words, self._vocabulary)
-        chosen = self._merges.stable_edges(lattice, memo) if self._merges else lattice.best_edges(self._scores)
-        path = lattice.path(chosen)
-        pieces, places = lattice.piece[path], lattice.last[path]
-        unknown, n_ids = pieces == self._vocabulary.unknown, (pieces != self._vocabulary.gap).astype(np.int64)
+    def _ids_per_word(self, pieces: np.ndarray, unknown_characters: np.ndarray) -> pa.ListArray:
+        ids, unknown = self._ids[pieces], np.flatnonzero(pieces == self._vocabulary.unknown)
         if len(self._byte_ids):
-            characters = lattice.text[places[unknown]]
-            n_ids[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], characters, "right")
-            ids, utf8 = np.repeat(self._ids[pieces], n_ids), characters.tobytes().decode("utf-32-le").encode()
-            ids[np.repeat(unknown, n_ids)] = self._byte_ids[np.frombuffer(utf8, np.uint8)]
+            utf8 = np.frombuffer(unknown_characters.tobytes().decode("utf-32-le").encode(), np.uint8)
+            is_lead = (utf8 & 0xC0) != 0x80
+            ids[unknown] = self._byte_ids[utf8[is_lead]]
+            ids = np.insert(ids, unknown[np.cumsum(is_lead)[~is_lead] - 1] + 1, self._byte_ids[utf8[~is_lead]])
         else:
-            n_ids[1:][unknown[1:] & unknown[:-1]] = 0
-            ids = np.repeat(self._ids[pieces], n_ids)
-        return as_lists(ids, offsets_of(n_ids)[np.searchsorted(places, lattice.word_offsets)])
+            ids = np.delete(ids, unknown[1:][np.diff(unknown) == 1])
+        gaps = np.flatnonzero(ids == NO_ID)
+        return as_lists(np.delete(ids, gaps), np.append(0, gaps - np.arange(len(gaps))))
 
     def __call__(self, normalised: pa.Array, memo: np.ndarray) -> pa.ListArray:
         words, none = self._words(normalised), pa.array([], pa.list_(pa.int32()))
-        shares = (words.distinct[share].to_pylist() for share in portions(words.distinct, LATTICE_BYTES))
-        return words.chained(pa.concat_arrays([none, *(self._encode_words(share, memo) for share in shares)]))
+        best_sum = partial(Lattice.best_pieces, scores=self._scores)
+        relax = partial(self._merges.stable_pieces, memo=memo) if self._merges else best_sum
+        spelled = (lattice.spell(relax) for _, lattice in lattices(words.distinct, self._vocabulary, LATTICE_BYTES))
+        return words.chained(pa.concat_arrays([none, *starmap(self._ids_per_word, spelled)]))
 
 
 class _Decoder:
@@ -113,7 +113,9 @@ def encode(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and the ``ids`` of its whole text. A null text gives null, and an empty one no ids.
 
     With ``verify``, ``round_trips`` tells whether decoding gives the text back, which it cannot where the model
-    normalises the text or the text holds the space mark itself. Rows are independent, whatever their ids.
+    normalises the text or the text holds the space mark itself. Rows are independent, whatever their ids, and a word of
+    any length is encoded whole. Of tied merges the leftmost goes first, and of tied unigram paths the one with the
+    longer last piece. Other columns are ignored, and an empty table gives no rows.
     """
     file_bytes, encoder, decoder = _load(model_path)
 

@@ -1,12 +1,18 @@
 """Language identification, and the sums over segmentations behind it."""
 
 import math
+import random
+import zlib
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
+import regex
 
 from tallymill.llm import jobs, language
-from tallymill.llm.lattice import Lattice, Vocabulary
+from tallymill.llm.lattice import Lattice, LongWord, Vocabulary
+from tallymill.llm.piece_model import PieceModel
 from tests.support import assert_rows, rows_of
 
 PIECES = ["a", "b", "ab", "ba", "aba", "bb", "xb"]
@@ -43,6 +49,69 @@ def test_a_long_word_does_not_underflow():
     assert total[0, 0] == pytest.approx(math.log(fibonacci[2000]) - 9 * 2000)
 
 
+@pytest.mark.parametrize("size", [1, 4, 7, 50, 500])
+def test_a_word_in_windows_gives_the_sums_of_one_lattice(size):
+    vocabulary, word = Vocabulary(PIECES), "".join(random.Random(size).choices("abx", [5, 5, 1], k=300))
+    log_p, count = np.log(np.random.default_rng(0).uniform(0.01, 0.5, (vocabulary.size, 2))), np.array([3.0])
+    whole, windows = Lattice([word], vocabulary), LongWord(word, vocabulary, size)
+    assert windows.word_log_probabilities(log_p) == pytest.approx(whole.word_log_probabilities(log_p))
+    assert windows.expected_counts(log_p[:, 0], count) == pytest.approx(whole.expected_counts(log_p[:, 0], count))
+
+
+class PlainUnigrams:
+    """One word at a time, in plain probabilities. The last two are those of an unknown character and a word's end."""
+
+    def __init__(self, pieces):
+        self.numbers, self.size = {piece: number for number, piece in enumerate(pieces)}, len(pieces) + 2
+        self.edges = cache(self.edges)
+
+    def edges(self, word):
+        spans = [(start, end) for end in range(1, len(word) + 1) for start in range(end)]
+        known = [(start, end, self.numbers.get(word[start:end], -2)) for start, end in spans]
+        return [(start, end, number) for start, end, number in known if number >= 0 or end == start + 1]
+
+    def forward(self, word, p):
+        reached = [1.0] + [0.0] * len(word)
+        for start, end, number in self.edges(word):
+            reached[end] += reached[start] * p[number]
+        return reached
+
+    def learn(self, words):
+        p = [1 / self.size] * self.size
+        for _ in range(3):
+            uses = [0.0] * (self.size - 1) + [words.total()]
+            for word, count in words.items():
+                reached, remaining = self.forward(word, p), [0.0] * len(word) + [1.0]
+                for start, end, number in reversed(self.edges(word)):
+                    remaining[start] += p[number] * remaining[end]
+                    uses[number] += count * reached[start] * p[number] * remaining[end] / reached[-1]
+            p = (0.99 * np.array(uses) / sum(uses) + 0.01 / self.size).tolist()
+        return p
+
+
+def test_job_agrees_with_a_plain_version(spark, small_dir, small_docs, piece_model):
+    def words_of(text):
+        return Counter(f" {run}" for run in regex.findall(r"[\p{L}\p{M}]+", text.lower()))
+
+    plain = PlainUnigrams([piece for piece in PieceModel.load(piece_model).normal_pieces() if piece == piece.lower()])
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id, _, _ in small_docs}
+    labelled = {(lang, text) for doc_id, text, lang in small_docs if not held_out[doc_id]}
+    names, expected = sorted({lang for lang, _ in labelled}), []
+    models = [plain.learn(words_of(" ".join(text for lang, text in labelled if lang == name))) for name in names]
+    models.append([1 / plain.size] * (plain.size - 1) + [math.prod(p[-1] for p in models) ** (1 / len(models))])
+    for doc_id, text, _ in small_docs:
+        words = words_of(text).items()
+        logs = np.array([sum(n * math.log(plain.forward(word, p)[-1] * p[-1]) for word, n in words) for p in models])
+        best = names[logs[:-1].argmax()], np.exp(logs[:-1].max() - np.logaddexp.reduce(logs))
+        expected.append((doc_id, held_out[doc_id], *(best if words else ("und", 0.0))))
+    assert_rows(jobs.language_predictions(spark, small_dir), expected, tolerance=1e-6)
+
+
+def test_the_number_of_languages_has_a_bound_that_can_be_set(corpus, piece_model):
+    with pytest.raises(ValueError, match="max_languages = 1"):
+        language.train(corpus([(1, "one", "en"), (2, "eins", "de")]), piece_model, max_languages=1)
+
+
 def test_held_out_accuracy(spark, small_dir, small_docs):
     truth = {doc_id: lang for doc_id, _, lang in small_docs}
     rows = rows_of(jobs.language_predictions(spark, small_dir))

@@ -46,18 +46,38 @@ def test_decoding_odd_ids(frame, piece_model):
     assert_rows(sentence_pieces.decode(frame(rows, "doc_id bigint, ids array<int>").coalesce(1), piece_model), expected)
 
 
-@pytest.mark.parametrize("extra", [[], ["b▁a"]])
-def test_a_unigram_model_takes_the_best_path(corpus, tmp_path, extra):
+def write_unigram_model(path, scores):
     def piece(text, score, kind):
         body = b"\x0a%c%s\x15%s\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
         return b"\x0a%c%s" % (len(body), body)
 
-    # A model file written by hand. No two ways to spell a text use the same pieces, so there are no ties.
-    rng, path = random.Random(4), tmp_path / "unigram.model"
-    normal = [piece(text, -rng.uniform(1, 6), 1) for text in ["▁", "a", "b", "c", "ab", "bc", "▁a", "cab", *extra]]
-    path.write_bytes(piece("<unk>", 0, 2) + b"".join(normal))
-    texts, library = ["".join(rng.choices("aabbcc  x", k=40)) for _ in range(60)], SentencePieceProcessor(str(path))
-    assert_rows(sentence_pieces.encode(corpus(enumerate(texts)), str(path)), enumerate(map(library.encode, texts)))
+    path.write_bytes(piece("<unk>", 0, 2) + b"".join(piece(text, score, 1) for text, score in scores.items()))
+    return str(path)
+
+
+@pytest.mark.parametrize("extra", [[], ["b▁a"]])
+def test_a_unigram_model_takes_the_best_path(corpus, tmp_path, extra):
+    rng = random.Random(4)
+    scores = {text: -rng.uniform(1, 6) for text in ["▁", "a", "b", "c", "ab", "bc", "▁a", "cab", *extra]}
+    path = write_unigram_model(tmp_path / "unigram.model", scores)
+    texts, library = ["".join(rng.choices("aabbcc  x", k=40)) for _ in range(60)], SentencePieceProcessor(path)
+    assert_rows(sentence_pieces.encode(corpus(enumerate(texts)), path), enumerate(map(library.encode, texts)))
+
+
+@pytest.mark.parametrize("lattice_bytes", [9, sentence_pieces.LATTICE_BYTES])
+def test_tied_unigram_paths_are_those_of_the_library(corpus, tmp_path, monkeypatch, lattice_bytes):
+    monkeypatch.setattr(sentence_pieces, "LATTICE_BYTES", lattice_bytes)
+    rng, pieces = random.Random(4), ["▁", "aba", "a", "b", "ab", "ba", "aa"]
+    path = write_unigram_model(tmp_path / "tied.model", {text: -len(text) for text in pieces})
+    texts, library = ["".join(rng.choices("aaabbxx", k=40)) for _ in range(30)], SentencePieceProcessor(path)
+    assert_rows(sentence_pieces.encode(corpus(enumerate(texts)), path), enumerate(map(library.encode, texts)))
+
+
+def test_words_longer_than_a_lattice_are_encoded_whole(corpus, piece_model, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "LATTICE_BYTES", 101)
+    library, rng = SentencePieceProcessor(model_file=piece_model), random.Random(1)
+    texts = [f"one {rng.randbytes(300).hex()} two", "b" + "a" * 700, "internationalization" * 30, "🦜梦" * 99, "é" * 60]
+    assert_rows(sentence_pieces.encode(corpus(enumerate(texts)), piece_model), enumerate(map(library.encode, texts)))
 
 
 def test_job(spark, small_dir, small_docs, piece_model):
