@@ -5,6 +5,8 @@ The input is a histogram of item sizes, so the work depends on the capacity and
 fractions of patterns, to hold exactly the demand.
 """
 
+import warnings
+
 import numpy as np
 
 MAX_PRICINGS = 500
@@ -44,16 +46,18 @@ def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
     return basis, bins
 
 
-def relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def relaxation(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, max_pricings: int = MAX_PRICINGS
+) -> tuple[np.ndarray, np.ndarray]:
     """One pattern per size and its fractional number of bins, by the revised simplex method.
 
-    It ends once the bins are within a hair of a lower bound, or after ``MAX_PRICINGS`` knapsacks. The solution holds
-    the whole demand after every pivot.
+    It ends once the bins are within a hair of a lower bound. If ``max_pricings`` knapsacks do not get there, a warning
+    gives the gap that remains. The solution holds the whole demand after every pivot.
     """
     basis, bins = _first_basis(sizes, demand, capacity)
     inverse = np.linalg.inv(basis.T)
     bound = demand @ (sizes / capacity)
-    for _ in range(MAX_PRICINGS):
+    for _ in range(max_pricings):
         prices = inverse.sum(axis=0)
         columns = best_patterns(sizes, prices, capacity)
         bound = max(bound, demand @ prices / (columns @ prices).max())
@@ -74,6 +78,9 @@ def relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np
             inverse[touched] -= np.outer(direction[touched], row)
             bins, prices = np.maximum(bins - amount * direction, 0), prices - gains[entering] * row
             inverse[leaving], bins[leaving], basis[leaving] = row, amount, columns[entering]
+    else:
+        gap = f"{bins.sum():.1f} bins against a lower bound of {bound:.1f}"
+        warnings.warn(f"column generation stopped after {max_pricings} pricings at {gap}", RuntimeWarning, stacklevel=2)
     return basis.astype(np.int64), bins
 
 

@@ -51,9 +51,10 @@ def _slots(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> pa.Table:
 def place(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The pieces with their ``sequence_id`` and their ``offset`` there, both gapless from 0.
 
-    Needs ``doc_id``, ``start`` and ``length``, and carries all other columns along. The plan sees lengths rounded up
-    to one of at most ``bins`` sizes, which bounds it and costs half a bin of padding per piece. Pieces of one size
-    rank by id, null first, and start; repeated rows are each placed.
+    Needs ``doc_id``, ``start`` and ``length``, and carries all other columns along, but for an earlier
+    ``sequence_id`` or ``offset``, which it replaces. The plan sees lengths rounded up to one of at most ``bins`` sizes,
+    which bounds it and costs half a bin of padding per piece. Pieces of one size rank by id, null first, and start.
+    Repeated rows are each placed, and an empty table gives no rows.
     """
     width = -(-sequence_length // bins)
     capacity, length = sequence_length // width, F.col("length")

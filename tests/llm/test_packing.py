@@ -44,6 +44,11 @@ def test_relaxation_reaches_the_known_optimum():
     assert sum(n_bins for _, n_bins in cutting_stock.cutting_plan(sizes, demand, 100)) == 453
 
 
+def test_a_relaxation_that_is_cut_short_reports_its_gap():
+    with pytest.warns(RuntimeWarning, match="after 1 pricings at .* bins against a lower bound of"):
+        cutting_stock.relaxation(np.array([14, 31, 36, 45]), np.array([211, 395, 610, 97]), 100, max_pricings=1)
+
+
 @pytest.mark.parametrize("n_items", [1_000, 250_000, 10**11])
 def test_plan_holds_the_demand_with_little_waste(n_items):
     sizes = np.arange(1, 513)
