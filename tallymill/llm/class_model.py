@@ -308,7 +308,8 @@ def score(docs: DataFrame, model: ClassModel, smoothing: float = SMOOTHING) -> D
     ``score`` is the log10 probability of the whole text. Transitions and emissions have ``smoothing`` added to each
     count, and every class keeps room for one unknown word. ``unigram_score`` is the add-one unigram baseline, and
     ``n_known`` counts the tokens seen in training. A null or empty text is just its end. Rows are scored one by one,
-    whatever their ids, and a model that has seen no text still gives finite scores.
+    whatever their ids, and a model that has seen no text still gives finite scores. Other columns are ignored, and
+    an empty table gives no rows.
     """
     counts, classes, n_classes = model.transitions, model.classes, len(model.transitions)
     sizes = counts.sum(axis=0)

@@ -130,7 +130,7 @@ def assess(
     """Per row: ``doc_id``, all counts, ``failed_rules``, and ``kept`` if there are none.
 
     Every row is judged by its own whole text, so repeated rows and null ids make no difference. A null or empty
-    text has all counts zero.
+    text has all counts zero. Other columns are ignored, and an empty table gives no rows.
     """
     # Unpacked by a generator, the verdict is not computed again for each filter that a caller adds.
     judged = on_all_cores(docs).select(doc_id(), F.inline(F.array(verdict(thresholds, stop_words))))

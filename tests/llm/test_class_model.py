@@ -40,11 +40,9 @@ def test_exchange_ends_where_no_move_gains():
     assert max(likelihood(bigrams, moved, 5) for moved in moves) <= likelihood(bigrams, classes, 5) + 1e-9
 
 
-def test_scores_match_the_formula_on_odd_rows(corpus, prose):
-    training = [(1, "The cat sat"), (1, "The cat sat"), (None, "the É é"), (2, None), (3, ""), (4, prose(30_000))]
-    rows = [*training, (5, "unseen words the\vcat"), (None, None)]
-    model = class_model.train(corpus(training), 4, first_words=3, ending_groups=5, common_words=40)
-    single = model.lexicon.common.value[0].to_pylist()
+def by_the_formula(model, training, rows):
+    """The scores of rows from plain counts over the training rows, given only the class of each word."""
+    single = dict(zip(model.lexicon.common.value[0].to_pylist(), range(model.lexicon.n_single)))
     chosen = dict(rows_of(model.rare.where("target IS NOT NULL").select("word", "target")))
 
     def tokens(text):
@@ -52,7 +50,7 @@ def test_scores_match_the_formula_on_odd_rows(corpus, prose):
 
     def class_of(word):
         ending = int.from_bytes(word.encode().rjust(3, word.encode()[:1] or b" ")[-3:])
-        unit = 1 + (single.index(word) if word in single else len(single) + ending % 5) if word else 0
+        unit = 1 + single.get(word, len(single) + ending % model.lexicon.n_groups) if word else 0
         return chosen.get(word, model.classes[unit])
 
     stream = [token for _, text in training for token in tokens(text)]
@@ -61,7 +59,7 @@ def test_scores_match_the_formula_on_odd_rows(corpus, prose):
 
     def log_probability(previous, word):
         before, own = class_of(previous), class_of(word)
-        transition = (pairs[before, own] + 0.5) / (sizes[before] + 0.5 * 4)
+        transition = (pairs[before, own] + 0.5) / (sizes[before] + 0.5 * len(model.transitions))
         return math.log10(transition * (counts[word] + 0.5) / (sizes[own] + 0.5 * (types[own] + 1)))
 
     def expected(doc_id, words):
@@ -69,9 +67,26 @@ def test_scores_match_the_formula_on_odd_rows(corpus, prose):
         total = sum(map(log_probability, ["", *words], words))
         return doc_id, len(words), sum(word in counts for word in words), unigram, total, 10 ** (-total / len(words))
 
-    assert single and chosen and {*single, *chosen} == {word for word, n in counts.items() if n >= 20}
     assert {cell: n for cell, n in np.ndenumerate(model.transitions) if n} == pairs
-    assert_rows(class_model.score(corpus(rows), model), [expected(doc_id, tokens(text)) for doc_id, text in rows])
+    return single, chosen, counts, [expected(doc_id, tokens(text)) for doc_id, text in rows]
+
+
+def test_scores_match_the_formula_on_odd_rows(corpus, prose):
+    training = [(1, "The cat sat"), (1, "The cat sat"), (None, "the É é"), (2, None), (3, ""), (4, prose(30_000))]
+    rows = [*training, (5, "unseen words the\vcat"), (None, None)]
+    model = class_model.train(corpus(training), 4, first_words=3, ending_groups=5, common_words=40)
+    single, chosen, counts, expected = by_the_formula(model, training, rows)
+    assert single and chosen and {*single, *chosen} == {word for word, n in counts.items() if n >= 20}
+    assert_rows(class_model.score(corpus(rows), model), expected)
+
+
+def test_job_matches_the_formula(spark, small_dir, small_docs, monkeypatch):
+    models, train = [], class_model.train
+    monkeypatch.setattr(class_model, "train", lambda docs: models.append(train(docs)) or models[0])
+    result, rows = jobs.class_model_scores(spark, small_dir), [row[:2] for row in small_docs]
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 7 == 2 for doc_id, _ in rows}
+    *_, counts, scores = by_the_formula(models[0], [row for row in rows if not held_out[row[0]]], rows)
+    assert_rows(result, [(row[0], held_out[row[0]], *row[1:3], counts.total(), *row[3:]) for row in scores])
 
 
 def test_words_that_are_frequent_only_in_the_scored_texts_are_salted(corpus):

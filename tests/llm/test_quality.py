@@ -1,11 +1,12 @@
 """Quality rules, against counts made in plain Python."""
 
 import re
+import unicodedata
 from collections import Counter
 
 from tallymill.llm import jobs, quality
 from tallymill.llm.quality import Threshold
-from tests.support import assert_rows, plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of, sql_rows
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -65,5 +66,29 @@ def test_job_is_native_and_does_not_shuffle(spark, small_dir, small_docs):
     assert verdicts[True, True] == 0 < verdicts[False, False] and verdicts[False, True] > 0.75 * len(rows)
 
 
+def plain_verdicts(doc_id, text):
+    _, n_words, n_chars, n_symbols, n_dup_lines, n_repeats = base_counts(doc_id, text)
+    if n_words < 50 or 2 * n_repeats > n_words:
+        return doc_id, True, False
+    words, lines = re.findall("[^ \t-\r]+", text), [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+    kinds = [unicodedata.category(character) for character in "".join(words)]
+    passes = [
+        3 <= n_chars / n_words <= 10,
+        n_symbols / n_words <= 0.1,
+        kinds.count("Lu") / n_chars <= 0.3,
+        sum(kind[0] not in "LM" for kind in kinds) / n_chars <= 0.3,
+        sum(word in quality.ALL_STOP_WORDS for word in words) / n_words >= 0.02,
+        n_dup_lines / len(lines) <= 0.4,
+        sum(line.lstrip(" ")[0] in "-*•" for line in lines) / len(lines) <= 0.9,
+        sum(line.rstrip(" \t\r").endswith(("...", "…")) for line in lines) / len(lines) <= 0.3,
+    ]
+    return doc_id, False, all(passes)
+
+
+def test_job_gives_the_verdicts_of_plain_rules(spark, shared_dir):
+    expected = [plain_verdicts(*row) for row in sql_rows(shared_dir, "SELECT doc_id, text FROM documents")]
+    assert_rows(jobs.quality_verdicts(spark, shared_dir).select("doc_id", "base_failed", "kept"), expected)
+
+
 def test_no_rows(corpus):
     assert rows_of(quality.assess(corpus([]))) == []
