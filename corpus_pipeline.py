@@ -6,6 +6,8 @@ Every stage is defined for null ids, texts and languages, repeated rows, other c
 operator describes. All but the last return the columns that they were given.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.keep_passing(docs)
 
 
-def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is clearly in one of the languages that the labelled documents teach."""
-    return language.keep_identified(on_all_cores(docs), language.train(docs, tokens.locate(PIECE_MODEL)))
+def filter_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the documents whose text is clearly in one of ``languages``, by default any that the labels teach."""
+    return language.keep_identified(on_all_cores(docs), language.train(docs, tokens.locate(PIECE_MODEL)), languages)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +56,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. A stage's files are freed once the next has written its own."""
+def run(spark: SparkSession, sf_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, keeping only the given ``languages`` if there are any.
+
+    A stage's files are freed once the next has written its own.
+    """
     docs, earlier = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        written = ScratchTable(stage(spark, docs, sf_dir))
+        options = {"languages": languages} if stage is filter_language else {}
+        written = ScratchTable(stage(spark, docs, sf_dir, **options))
         if earlier:
             earlier.release()
         docs, earlier = written.rows, written

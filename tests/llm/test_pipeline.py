@@ -52,3 +52,8 @@ def test_run_packs_most_documents_and_no_copies(spark, small_dir, small_docs):
     packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, small_dir).select("doc_id"))}
     texts = [text for doc_id, text, _ in small_docs if doc_id in packed]
     assert len(set(texts)) == len(texts) > 0.65 * len(small_docs)
+
+
+def test_run_keeps_only_the_wanted_languages(spark, small_dir, small_docs):
+    packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, small_dir, ["de", "fr"]).select("doc_id"))}
+    assert {lang for doc_id, _, lang in small_docs if doc_id in packed} == {"de", "fr"}
