@@ -38,7 +38,7 @@ END_ID = 2
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str, min_bytes: int = suffix_dedup.MIN_BYTES) -> DataFrame:
-    """Per document, how much lies in long strings that also occur elsewhere, and the SHA-256 of the rest."""
+    """Every document without the long strings that also occur elsewhere, with how much went and where it was."""
     cleaned = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes)
     return cleaned.select(
         "doc_id",
@@ -46,6 +46,8 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str, min_bytes: int = s
         spans.covered("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
+        "removed",
     )
 
 

@@ -24,6 +24,19 @@ def complement(spans: ColumnOrName, size: Column) -> Column:
     return F.filter(F.zip_with(starts, ends, _span), lambda gap: gap["start"] < gap["end"])
 
 
+def whole_characters(text: ColumnOrName, spans: ColumnOrName) -> Column:
+    """The spans of a UTF-8 text, each narrowed to the characters that lie wholly within it."""
+
+    def narrowed(data: Column) -> Column:
+        def moved(at: Column, step: int) -> Column:
+            goes_on = [data.substr(at + n * step + 1, F.lit(1)).between(b"\x80", b"\xbf") for n in range(3)]
+            return at + step * F.when(~goes_on[0], 0).when(~goes_on[1], 1).when(~goes_on[2], 2).otherwise(3)
+
+        return F.transform(spans, lambda span: _span(moved(span["start"], 1), moved(span["end"], -1)))
+
+    return F.filter(let(as_column(text).cast("binary"), narrowed), lambda span: span["start"] < span["end"])
+
+
 def line_breaks_to_keep(text: ColumnOrName, removed: ColumnOrName) -> Column:
     """The spans of the line breaks, LF or CRLF, that lie in a removed span but end a line of which something stays."""
 

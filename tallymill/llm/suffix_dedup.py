@@ -136,10 +136,11 @@ def _repeated_spans(texts: DataFrame, layout: Runs) -> DataFrame:
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` UTF-8 bytes that also starts elsewhere, in any document.
 
-    Per row: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans and the ``kept`` bytes, which may end or start
-    in the middle of a character. All occurrences go, overlapping ones too, and no string crosses two documents.
-    A null text is empty, and a text of any length is read whole. Repeated rows are copies of each other like any
-    others, and ids, null or not, play no part.
+    Per row: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans, the ``kept`` bytes, which may end or start in the
+    middle of a character, and the cleaned ``text``, which has the characters that lost no byte. All occurrences go,
+    overlapping ones too, and no string crosses two documents. A null text is empty, and a text of any length is read
+    whole. Repeated rows are copies of each other like any others, and ids, null or not, play no part. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if not 1 <= min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must lie between 1 and {MAX_MIN_BYTES}")
@@ -150,4 +151,5 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     size = F.length("text").cast("bigint")
     rows = texts.join(per_text, KEY, "left").withColumn("rest", spans.complement(spans.or_none("spans"), size))
     removed, kept = spans.complement("rest", size), spans.extract("text", "rest")
-    return rows.select("doc_id", size.alias("n_bytes"), removed.alias("removed"), kept.alias("kept"))
+    cleaned = spans.extract("text", spans.whole_characters("text", "rest")).cast("string").alias("text")
+    return rows.select("doc_id", size.alias("n_bytes"), removed.alias("removed"), kept.alias("kept"), cleaned)

@@ -4,7 +4,6 @@ import hashlib
 import random
 import re
 from collections import Counter
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +26,14 @@ def covered_bytes(texts, length):
 
 def brute_force(rows, length):
     texts = [(row[1] or "").encode() for row in rows]
-    return [
-        (row[0], len(text), [run.span() for run in re.finditer(b"\1+", mask)], bytes(compress(text, free)))
-        for row, text, mask in zip(rows, texts, covered_bytes(texts, length))
-        for free in [(not flag for flag in mask)]
-    ]
+    for row, text, mask in zip(rows, texts, covered_bytes(texts, length)):
+        removed = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", mask)]
+        parts = [text[run.start() : run.end()] for run in re.finditer(b"\0+", mask)]
+        yield row[0], len(text), removed, b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)
 
 
 def assert_right(corpus, rows, length):
-    result = rows_of(suffix_dedup.remove_repeats(corpus(rows), length))
-    plain = [(*row[:2], [(span["start"], span["end"]) for span in row[2]], row[3]) for row in result]
-    assert_rows(plain, brute_force(rows, length))
+    assert_rows(suffix_dedup.remove_repeats(corpus(rows), length), brute_force(rows, length))
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 500])
@@ -80,10 +76,16 @@ def test_common_passages_across_many_buckets(corpus, prose, monkeypatch):
     assert_right(corpus, list(enumerate(texts + [copied] * 60)), 50)
 
 
+def test_the_text_loses_every_character_that_lost_a_byte(corpus):
+    # Neighbours that share their first or last bytes, so that repeats start and end within characters.
+    rng = random.Random(5)
+    assert_right(corpus, [(number, "".join(rng.choices("aéèĩ€₫😀😁🙀", k=12))) for number in range(40)], 7)
+
+
 def test_job(spark, small_dir, small_docs):
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(small_docs, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), text, spans)
+        for doc_id, size, spans, kept, text in brute_force(small_docs, 400)
     ]
     assert_rows(jobs.repeated_bytes_report(spark, small_dir), expected)
 
