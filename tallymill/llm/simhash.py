@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import materialize, spread_by
+from tallymill.execution import materialize, parallelism
 from tallymill.llm.batches import bounded
 from tallymill.llm.components import component_roots, local_roots
 from tallymill.llm.documents import KEY, KEY_SCHEMA, doc_id, key, on_all_cores, text_or_empty
@@ -31,6 +31,7 @@ SEED = 42
 
 MIN_ROUTE_BITS = 8
 ROUTE_ROWS = 200_000
+TASK_ROWS = 500_000
 SLAB = 1 << 16
 SIEVE_BITS = 22
 MIXER = 0x9E3779B97F4A7C15
@@ -136,7 +137,9 @@ def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 
     sent = distinct.select("fingerprint", F.explode(F.lit(list(outer))).alias("turn"))
     routed = sent.withColumn("route", _route(F.col("fingerprint"), bits).bitwiseXOR(F.col("turn")))
-    return spread_by(routed, "route").groupBy("route").applyInArrow(link, "left bigint, right bigint")
+    # Spark's size estimate does not see the copies, so the tasks are counted from the rows.
+    n_tasks = max(parallelism(distinct.sparkSession), n_values * len(outer) // TASK_ROWS)
+    return routed.repartition(n_tasks, "route").groupBy("route").applyInArrow(link, "left bigint, right bigint")
 
 
 def _with_roots(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -153,7 +156,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that near fingerprints lead to.
 
     Null texts and those without words have the fingerprint 0 and are linked like any other. Repeated rows fall in
-    one group. A row without an id links others all the same; a group in which no row has one gets a null.
+    one group. A row without an id links others all the same; a group in which no row has one gets a null. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rooted = materialize(_with_roots(docs, shingle_words, max_distance).drop(*KEY))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
