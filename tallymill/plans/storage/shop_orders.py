@@ -11,6 +11,7 @@ from tallymill.sources import files, raw_csv
 from tallymill.sources.parquet import write_parquet
 from tallymill.sources.reports import write_measured
 from tallymill.sources.tables import read_table
+from tallymill.sources.text_lines import read_lines
 from tallymill.sources.versions import Versions, job_folder, output_path
 
 ORDER_HEADER = ("order_id", "product_id", "category", "price", "quantity", "country", "timestamp")
@@ -25,7 +26,7 @@ def orders_to_parquet(spark: SparkSession, csv_dir: str, output: str | None = No
     """
 
     def convert(folder: str) -> None:
-        lines = raw_csv.parse_lines(raw_csv.read_lines(spark, csv_dir), ORDER_SCHEMA)
+        lines = raw_csv.parse_lines(read_lines(spark, csv_dir), ORDER_SCHEMA)
         parsed = ScratchTable(lines.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
         valid, invalid = parsed.rows.where("reason IS NULL"), parsed.rows.where("reason IS NOT NULL")
         orders, quarantine = run_together(
@@ -71,7 +72,7 @@ def order_revenue_report(spark: SparkSession, csv_dir: str, n_slices: int = 16,
     """
     with job_folder(spark, output, "order-revenue") as folder:
         lines = Observation()
-        parsed = raw_csv.parse_lines(spread(raw_csv.read_lines(spark, csv_dir), at_least=n_slices), ORDER_SCHEMA)
+        parsed = raw_csv.parse_lines(spread(read_lines(spark, csv_dir), at_least=n_slices), ORDER_SCHEMA)
         orders = parsed.observe(lines, F.count("reason").alias("invalid")).where("reason IS NULL").select("record.*")
         sliced = orders.withColumn("slice_no", F.spark_partition_id() % n_slices)
         slices = write_measured(sliced, f"{folder}/slices", write_parquet, partition_by=["slice_no"])
@@ -85,7 +86,7 @@ def order_revenue_report(spark: SparkSession, csv_dir: str, n_slices: int = 16,
 
 def infer_order_types(spark: SparkSession, csv_dir: str) -> DataFrame:
     """The inferred type of every column of every file in a folder of raw order files."""
-    return raw_csv.infer_types(raw_csv.read_lines(spark, csv_dir), ORDER_HEADER)
+    return raw_csv.infer_types(read_lines(spark, csv_dir), ORDER_HEADER)
 
 
 def count_order_rejects(spark: SparkSession, csv_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tallymill.plans.activity.estimates import QUANTILES, SAMPLED_COLUMNS
 from tallymill.plans.storage.shop_orders import ORDER_SCHEMA
 from tallymill.sources import raw_csv
 from tallymill.sources.tables import read_table
+from tallymill.sources.text_lines import after_first_lines, stream_text
 from tallymill.streaming import summaries
 from tallymill.streaming.replay import replay_table
 from tallymill.streaming.summaries import ANSWERS, SKETCH
@@ -25,10 +26,14 @@ def watch_order_prices(
 ) -> DataFrame:
     """Count, mean, population deviation and extremes of the price, as raw order files arrive in a folder."""
     target = output_target(spark, output, "price-stats")
-    orders = raw_csv.valid_records(raw_csv.stream_lines(spark, csv_dir, files_per_batch), ORDER_SCHEMA)
-    summaries.keep_moments(orders, target, "price").awaitTermination()
-    answers = target.table(ANSWERS)
-    current = answers.read() if answers.exists else moments.describe(moments.summarize(spark.range(0), "id"))
+
+    def orders_of(text: DataFrame) -> DataFrame:
+        return raw_csv.valid_records(after_first_lines(text), ORDER_SCHEMA)
+
+    arriving = stream_text(spark, csv_dir, files_per_batch)
+    summaries.keep_moments(arriving, target, "price", parse=orders_of).awaitTermination()
+    of_nothing = moments.describe(moments.summarize(spark.range(0), "id"))
+    current = summaries.current_moments(target) if target.has_batches(summaries.MOMENTS) else of_nothing
     return current.selectExpr(
         "n_values AS n_prices",
         "mean AS mean_price",

@@ -13,7 +13,7 @@ from tallymill.operators.forecast.archive import ForecastArchive, extract_region
 from tallymill.operators.forecast.fields import GRID_KEY, Box
 from tallymill.operators.forecast.messages import rejected
 from tallymill.sources import files
-from tallymill.sources.parquet import read_parquet
+from tallymill.sources.parquet import read_parquet, write_once
 from tallymill.sources.tables import read_table
 from tallymill.sources.versions import output_path
 
@@ -62,12 +62,12 @@ def forecast_region_extract(
 
 
 def _quarantine(messages: DataFrame, output: str) -> None:
-    """Append the broken messages that the table lacks, so that a rerun completes a stopped one and doubles nothing."""
+    """Add the broken messages that the table lacks as one more folder, so that a rerun doubles nothing."""
     spark, path, broken = messages.sparkSession, f"{output}/quarantine", rejected(messages)
-    if is_started := files.exists(spark, path):
+    if n_loads := len(files.matching(spark, path, "load_no=*")):
         broken = broken.join(read_parquet(spark, path, broken.schema), "message_id", "left_anti")
-    if not is_started or not broken.isEmpty():
-        broken.write.parquet(path, mode="append")
+    if not n_loads or not broken.isEmpty():
+        write_once(broken, f"{path}/load_no={n_loads}")
 
 
 def forecast_archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

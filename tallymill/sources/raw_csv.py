@@ -4,16 +4,15 @@ Spark's own parser accepts padded numbers, exponents, stray quotes and half-writ
 turned a line down. So the files are read as text, and column expressions do the rest.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import let, pick
 from tallymill.functions.temporal import DAY_PATTERN
+from tallymill.sources.text_lines import read_lines
 
 # How a value of each supported type must be written.
 TYPE_PATTERNS = {
@@ -48,38 +47,6 @@ _SURE_PATTERNS = TYPE_PATTERNS | {
 }
 
 
-def _after_first_lines(source: DataFrame) -> DataFrame:
-    """Drop exactly the first line of each file. Spark's own header option would pass over blank lines to find one.
-
-    Lines have no numbers, but a task gets those of a split in order. Only a number that names the split goes to
-    Python to find where each begins; the lines stay in the JVM.
-    """
-
-    @F.arrow_udf("boolean")
-    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last = None
-        for values in (batch.to_numpy() for batch in batches):
-            yield pa.array(np.append(values[0] != last, values[1:] != values[:-1]))
-            last = values[-1]
-
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    opens_split = changes.asNondeterministic()(F.xxhash64(file, start))
-    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    # As the line depends on the check, no filter on it can be moved ahead of the check.
-    line = F.when(~opens_split | (start > 0), text)
-    return source.select(file.alias("file"), line.alias("line")).where("line IS NOT NULL")
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``line`` for all lines of all files under ``path``, except the first of each file."""
-    return _after_first_lines(spark.read.text(path, lineSep="\n"))
-
-
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Like :func:`read_lines`, for a folder in which files keep arriving."""
-    return _after_first_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n"))
-
-
 def _fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quotes are broken. Most lines need no regular expression."""
     led = F.concat(F.lit(","), line)

@@ -45,7 +45,7 @@ class StoredTable:
         return read_parquet(self.spark, self._current.folder, schema)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, properties: Mapping | None = None) -> None:
-        """Make ``rows`` the whole table, unless that batch was applied before. The last version stays for its readers."""
+        """Make ``rows`` the whole table, unless that batch was applied. The version before stays for its readers."""
         if self.has_applied(batch_id):
             return
         with self._versions.publish() as version:

@@ -10,19 +10,42 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.execution import ScratchTable
 from tallymill.operators import moments
+from tallymill.operators.joins import union_all
 from tallymill.operators.sketches.base import Sketch
+from tallymill.streaming.tables import current_totals
 from tallymill.streaming.target import Target, once_per_batch
 
+MOMENTS = "moments"
 SKETCH = "sketch"
 ANSWERS = "answers"
 
 
-def keep_moments(stream: DataFrame, target: Target, value: str, by: Sequence[str] = ()) -> StreamingQuery:
-    """Keep count, mean, variance and extremes per group in the table ``ANSWERS``."""
-    answers = target.table(ANSWERS)
-    statistics = moments.describe(moments.summarize(stream, value, by), by)
-    return target.start(statistics, once_per_batch(answers, answers.replace), "complete")
+def keep_moments(
+    stream: DataFrame,
+    target: Target,
+    value: str,
+    by: Sequence[str] = (),
+    parse: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """After each batch, add to ``MOMENTS`` the count, mean, variance and extremes per group of all values so far.
+
+    They are those of the batch before, merged with this one's. ``parse`` may first turn a batch into its rows.
+    """
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        new = ScratchTable(moments.summarize(parse(rows) if parse else rows, value, by))
+        earlier = [target.batch(MOMENTS, batch_id - 1, new.rows.schema)] if batch_id else []
+        target.add_batch(MOMENTS, moments.merge(union_all([new.rows, *earlier]), by), batch_id)
+        new.release()
+
+    return target.start(stream, publish)
+
+
+def current_moments(target: Target, by: Sequence[str] = ()) -> DataFrame:
+    """The statistics that :func:`keep_moments` published last."""
+    return moments.describe(current_totals(target.batches(MOMENTS), by), by)
 
 
 def keep_sketch[S: Sketch](

@@ -86,7 +86,8 @@ def keep_time_windows(
 
     A pane is the longest stretch of time that no window's edge cuts (Li and others, 2005). An event is aggregated
     once, into its pane, however many windows hold it. By default any late event revises its pane. With ``lateness``,
-    such as "2 days", a pane is final and leaves the state once the stream is that far past its end.
+    such as "2 days", a pane is final and leaves the state once the stream is that far past its end. With
+    ``few_groups`` the state gets few partitions.
     """
     durations = target.spark.range(1, numPartitions=1).select(*map(duration_micros, (length, slide or length)))
     pane = f"{math.gcd(*durations.first())} microseconds"
@@ -137,7 +138,7 @@ def keep_trending(stream: DataFrame, target: Target, time: str, item: str, k: in
 
 
 def trending(target: Target, item: str, k: int = 10) -> DataFrame:
-    """``hour_start``, ``place``, item and ``n_events`` of each hour's first ``k``, which may be fewer than were kept."""
+    """``hour_start``, ``place``, item and ``n_events`` of each hour's first ``k``, at most as many as were kept."""
     counts = current_totals(target.batches(LEADERS), ["hour_start", item])
     return _best(counts, item, k).select("hour_start", "place", item, "n_events")
 

@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallymill.execution import parallelism, session_settings
 from tallymill.sources import files
-from tallymill.sources.parquet import write_once
+from tallymill.sources.parquet import read_parquet, write_once
 from tallymill.sources.stored_table import StoredTable
 from tallymill.sources.versions import Versions, output_path
 
@@ -52,6 +53,14 @@ class Target:
         """Add a batch's folder to a plain Parquet table, unless it is there. No other batch's is listed or read."""
         return write_once(rows, f"{self.path}/{name}/batch_id={batch_id}")
 
+    def has_batches(self, name: str) -> bool:
+        """Whether a table has its first batch."""
+        return files.exists(self.spark, f"{self.path}/{name}/batch_id=0")
+
+    def batch(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
+        """The rows that one batch has added to a table."""
+        return read_parquet(self.spark, f"{self.path}/{name}/batch_id={batch_id}", schema)
+
     def batches(self, name: str) -> DataFrame:
         """All rows that :meth:`add_batch` has added to a table, with their ``batch_id``."""
         # Left to itself, Spark starts a task for each folder just to list it.

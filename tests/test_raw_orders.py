@@ -1,7 +1,9 @@
 """Jobs over real folders of raw CSV files. The files are made up for the tests, with bad lines on purpose."""
 
 import csv
+import gzip
 import random
+import re
 from collections import Counter
 from contextlib import suppress
 from datetime import datetime
@@ -13,9 +15,10 @@ from tallymill.cli import main
 from tallymill.plans.storage import shop_orders
 from tallymill.plans.streams.running_summaries import watch_order_prices
 from tallymill.sources import files, raw_csv
+from tallymill.sources.text_lines import read_lines
 from tallymill.sources.versions import MARKER
 from tests.awkward_tables import BAD_LINES, GOOD_LINES, HEADER
-from tests.support import INF, assert_rows, metrics_of, published, rows_of
+from tests.support import INF, assert_rows, metrics_of, plan_of, published, rows_of
 
 ORDERS = [
     (None,) * 7,
@@ -65,6 +68,30 @@ def test_a_blank_first_line_loses_nothing(spark, output, tmp_path, settings, fir
     assert_rows(watch_order_prices(spark, str(inbox)), [(2, 20.0, 10.0, 10.0, 30.0)])
 
 
+@pytest.fixture
+def headerless_dir(tmp_path):
+    """Many small files of two equal, valid lines, which Spark would pack into few tasks."""
+    (inbox := tmp_path / "headerless").mkdir()
+    for number in range(20):
+        (inbox / f"{number}.csv").write_text(f"{number},1,Home,{number},1,,\n" * 2)
+    (inbox / "20.csv.gz").write_bytes(gzip.compress(b"20,1,Home,20,1,,\n" * 2))
+    return str(inbox)
+
+
+def test_each_file_loses_its_first_line_without_python(spark, headerless_dir, settings):
+    settings({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.maxPartitionBytes": "1m"})
+    orders = raw_csv.read_valid(spark, headerless_dir, shop_orders.ORDER_SCHEMA).select("order_id")
+    assert not re.search("Python|Arrow|Exchange", plan_of(orders)) and orders.sparkSession is spark
+    for rows in (orders, orders.coalesce(1), spark.range(0).union(orders)):
+        assert_rows(rows, zip(range(21)))
+    assert read_lines(spark, headerless_dir).where("line LIKE '1_,%'").count() == 10
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "1"
+
+
+def test_each_file_of_a_batch_loses_its_first_line(spark, headerless_dir):
+    assert_rows(watch_order_prices(spark, headerless_dir).select("n_prices", "mean_price"), [(21, 10.0)])
+
+
 def test_every_day_and_hour_is_judged_by_the_calendar(frame):
     days = product(("0000", "1900", "2000", "2023"), range(14), range(33))
     lines = [f"{year}-{month:02d}-{day:02d} 23:59:59" for year, month, day in days]
