@@ -15,12 +15,13 @@ from tallymill.operators.joins import union_all, with_placeholders
 from tallymill.operators.ordering import with_position, with_slice
 from tallymill.operators.revenue import partial_revenue, revenue
 from tallymill.sources import files
-from tallymill.sources.csv_files import csv_columns, read_csv, read_csv_text, write_csv
+from tallymill.sources.csv_files import csv_columns, read_csv, write_csv
 from tallymill.sources.feather import feather_columns, read_feather, write_feather
 from tallymill.sources.footers import read_footers, summarize_footers
 from tallymill.sources.inferred_csv import describe_columns, with_inferred_types
 from tallymill.sources.parquet import parquet_columns, read_by_key, read_parquet, store, write_by_key, write_parquet
 from tallymill.sources.reports import write_markdown, write_measured
+from tallymill.sources.split_csv import read_csv_text
 from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.versions import Versions, job_folder, output_path
 
@@ -152,15 +153,27 @@ def parquet_footer_audit(
         return summarize_footers(store(read_footers(spark, table_path(data_dir, table)), f"{folder}/chunks"))
 
 
+def _store_typed(texts: DataFrame, output: str | None) -> DataFrame:
+    spark, typed = texts.sparkSession, with_inferred_types(texts)
+    with job_folder(spark, output, "inferred-load") as folder:
+        files.write_json(spark, f"{folder}/metrics.json", write_measured(typed, f"{folder}/table", write_parquet))
+    return read_parquet(spark, f"{folder}/table", typed.schema)
+
+
 def load_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
     """Store any folder of CSV files as Parquet, with names from the headers and inferred types, and describe it.
 
     The output holds ``table``, and its rows, columns and bytes in ``metrics.json``.
     """
-    typed = with_inferred_types(read_csv_text(spark, csv_dir))
-    with job_folder(spark, output, "inferred-load") as folder:
-        files.write_json(spark, f"{folder}/metrics.json", write_measured(typed, f"{folder}/table", write_parquet))
-    return describe_columns(read_parquet(spark, f"{folder}/table", typed.schema))
+    return describe_columns(_store_typed(read_csv_text(spark, csv_dir), output))
+
+
+def load_csv_file(spark: SparkSession, csv_file: str, output: str | None = None) -> DataFrame:
+    """Store one CSV file of any size as Parquet, with inferred types and each record's position, and read it back.
+
+    All cores share the file, though its records may span lines. The output holds ``table`` and ``metrics.json``.
+    """
+    return _store_typed(read_csv_text(spark, csv_file, record_no="record_no"), output)
 
 
 def superseded_versions(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Well-formed CSV, written and read in a way that loses nothing.
 
 Commas, quotes, outer blanks and line breaks survive, empty text stays apart from null, and times keep their
-microseconds. For files from elsewhere that may hold bad lines, see :mod:`tallymill.sources.raw_csv`.
+microseconds. For files from elsewhere, see :mod:`tallymill.sources.raw_csv` if they may hold bad lines, and
+:mod:`tallymill.sources.split_csv` if they are large or their schema is unknown.
 """
 
 from collections.abc import Sequence
@@ -45,12 +46,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_TEXT, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with equal headers as columns of text, and fail on a malformed record or a differing header.
-
-    Lines may end in LF or CRLF. In a CRLF file, line breaks within quotes are read as LF.
-    """
-    dialect = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
-    return spark.read.options(**dialect, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)

@@ -31,12 +31,14 @@ def _fitting_types(text: Column) -> Column:
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Cast each column of text to the first type that fits all its values, if it has any. Empty text is null."""
     plain = _by_position(texts)
-    values = plain.select(F.posexplode(F.array(*plain.columns)).alias("position", "text")).where("text != ''")
+    is_text = [kind == "string" for _, kind in plain.dtypes]
+    every = F.array(*(plain[position] if flag else F.lit("") for position, flag in enumerate(is_text)))
+    values = plain.select(F.posexplode(every).alias("position", "text")).where("text != ''")
     fits = dict(values.groupBy("position").agg(F.bit_and(_fitting_types(F.col("text")))).collect())
 
     def typed(position: int, name: str) -> Column:
         kind = next((kind for bit, kind in enumerate(SPELLINGS) if fits.get(position, 0) >> bit & 1), "string")
-        return F.nullif(plain[position], F.lit("")).cast(kind).alias(name)
+        return (F.nullif(plain[position], F.lit("")).cast(kind) if is_text[position] else plain[position]).alias(name)
 
     return plain.select(*(typed(position, name) for position, name in enumerate(texts.columns)))
 
