@@ -1,9 +1,9 @@
 """GRIB2 forecast files (WMO Manual on Codes, FM 92).
 
-A file is a run of messages with no index, so reading goes in two stages. :func:`index_grib` hops through each file
-reading only the small header sections, which column expressions decode. The caller may filter that table by
-variable, level or step. :func:`decode_grib` then shares the remaining fields among all tasks, whichever file they
-are in, and each task reads just their bytes.
+A file is a run of messages with no index, so reading goes in two stages. :func:`index_grib` hops through ranges of
+each file side by side, reading only the small header sections, which column expressions decode. The caller may filter
+that table by variable, level or step. :func:`decode_grib` then shares the remaining fields among all tasks, whichever
+file they are in, and each task reads just their bytes.
 
 Supported are regular latitude-longitude grids stored row by row, and simple, complex and IEEE packing. Anything
 else, and any message that is cut short or badly framed, is listed in the index with a ``problem`` and not decoded.
@@ -16,16 +16,17 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tallymill.execution import few_waves, spread_by
+from tallymill.execution import SMALLEST_SPLIT_BYTES, SPLIT_BYTES, ScratchTable, spread_by
 from tallymill.functions.numeric import finite
 from tallymill.functions.text import look_up
-from tallymill.sources.files import arrow_location, list_all_files, list_files
+from tallymill.sources.files import arrow_location, list_all_files
 from tallymill.sources.grib_packing import PACKINGS, unpack_values
+from tallymill.sources.ranges import byte_ranges
 
 # WMO code table 4.2: "discipline.category.number" of the common variables, with their usual short names.
 SHORT_NAMES = {
@@ -52,7 +53,8 @@ LEVEL_TYPES = {1: "surface", 100: "isobaricInhPa", 101: "meanSea", 103: "heightA
 HOURS_PER_UNIT = {1: 1, 2: 24, 10: 3, 11: 6, 12: 12}
 
 _HEADER_SECTIONS = {1: "identification", 3: "grid", 4: "product", 5: "packing"}
-_INDEX = """file string, offset bigint, n_bytes bigint, problem string, discipline int,
+_RANGE = ["file", "start"]
+_INDEX = """file string, start bigint, stop bigint, offset bigint, n_bytes bigint, problem string, discipline int,
     identification binary, grid binary, product binary, packing binary,
     bitmap_at bigint, bitmap_bytes bigint, data_at bigint, data_bytes bigint"""
 _START, _END = b"GRIB", b"7777"
@@ -61,13 +63,13 @@ _INDEX_BATCH_ROWS = 10_000
 _VALUES_PER_BATCH = 1_000_000
 
 
-def _find_message(source: pa.NativeFile, offset: int, size: int) -> int | None:
-    """The offset of the next start marker. Files may hold padding or bulletin headers between messages."""
-    window = len(_START)
-    while offset + len(_START) <= size:
-        if (found := source.read_at(window, offset).find(_START)) >= 0:
+def _find_message(source: pa.NativeFile, offset: int, stop: int) -> int | None:
+    """The offset of the next start marker before ``stop``. Files may hold padding or bulletins between messages."""
+    n_places = 1
+    while offset < stop:
+        if (found := source.read_at(min(n_places, stop - offset) + len(_START) - 1, offset).find(_START)) >= 0:
             return offset + found
-        offset, window = offset + window - len(_START) + 1, _SEARCH_BYTES
+        offset, n_places = offset + n_places, _SEARCH_BYTES
     return None
 
 
@@ -97,16 +99,49 @@ def _fields_of_message(source: pa.NativeFile, offset: int, size: int) -> tuple[l
     return fields or [current | {"problem": "no data section"}], end
 
 
-def _fields_of_file(path: str) -> Iterator[dict[str, Any]]:
-    system, name = arrow_location(path)
+def _fields_of_range(file: str, start: int, stop: int | None, entry: int) -> Iterator[dict[str, Any]]:
+    """The fields of the messages that start in a range, if the first is sought from ``entry`` on."""
+    system, name = arrow_location(file)
     with system.open_input_file(name) as source:
-        end, size = 0, source.size()
-        while (offset := _find_message(source, end, size)) is not None:
+        end, size = entry, source.size()
+        while (offset := _find_message(source, end, stop or size)) is not None:
             try:
                 fields, end = _fields_of_message(source, offset, size)
             except ValueError as damage:
                 fields, end = [{"problem": str(damage)}], offset + len(_START)
-            yield from (field | {"file": path, "offset": offset} for field in fields)
+            yield from (field | {"file": file, "start": start, "stop": stop, "offset": offset} for field in fields)
+
+
+def _scan(ranges: DataFrame) -> DataFrame:
+    schema = StructType.fromDDL(_INDEX)
+    arrow_schema = to_arrow_schema(schema)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = (field for batch in batches for part in batch.to_pylist() for field in _fields_of_range(**part))
+        for some in batched(fields, _INDEX_BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
+
+    return ranges.mapInArrow(index, schema)
+
+
+def _reconciled(guessed: DataFrame) -> DataFrame:
+    """What one pass through each file would find, from ranges that each sought a message from their own start.
+
+    A range is really entered where the messages before it end, and markers ahead of that lie within one of them. Its
+    later finds hold, unless a false message made it hop over that entry. Then it is scanned again from there.
+    """
+    found, earlier = ScratchTable(guessed), Window.partitionBy("file").orderBy("start")
+    while True:
+        reaches = found.rows.groupBy(*_RANGE).agg(F.expr("max(offset + n_bytes) AS reach"))
+        entry = F.greatest("start", F.max("reach").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        entered = found.rows.join(reaches.select(*_RANGE, entry.alias("entry")), _RANGE)
+        misled = entered.where("offset < entry AND entry < offset + n_bytes")
+        if misled.isEmpty():
+            return entered.where("offset >= entry")
+        # Only a file's first such range is sure to have its true entry.
+        first = misled.groupBy("file").agg(F.expr("min(struct(start, stop, entry)) AS part")).select("file", "part.*")
+        found, superseded = ScratchTable(found.rows.join(first, _RANGE, "left_anti").unionByName(_scan(first))), found
+        superseded.release()
 
 
 def _unsigned(section: str, first: int | str, n_octets: int = 1) -> str:
@@ -177,21 +212,17 @@ def _decode_headers(sections: DataFrame, names: Collection[str] | None) -> DataF
     )
 
 
-def index_grib(spark: SparkSession, path: str, names: Collection[str] | None = None) -> DataFrame:
+def index_grib(
+    spark: SparkSession, path: str, names: Collection[str] | None = None, range_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One row per field of all GRIB2 files under ``path``: what it is, where it lies, and any ``problem``.
 
     ``n_bytes`` is the length of its message, and null for a start marker that opens none. A variable without a usual
     name goes by its code. If ``names`` are given, only those are used, and a variable without one is a problem.
     """
-    schema = StructType.fromDDL(_INDEX)
-    arrow_schema = to_arrow_schema(schema)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = (field for batch in batches for file in batch["path"].to_pylist() for field in _fields_of_file(file))
-        for some in batched(fields, _INDEX_BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(list(some), schema=arrow_schema)
-
-    return _decode_headers(few_waves(list_files(spark, path)).mapInArrow(index, schema), names)
+    ranges = byte_ranges(spark, path, SMALLEST_SPLIT_BYTES, range_bytes)
+    found = _scan(ranges.rows.withColumn("entry", F.col("start")))
+    return _decode_headers(_reconciled(found) if ranges.cuts_a_file else found, names)
 
 
 def audit_files(index: DataFrame, path: str) -> DataFrame:

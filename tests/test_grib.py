@@ -6,11 +6,13 @@ from itertools import batched
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.plans.weather.binary_files import decode_forecast_files, index_forecast_files, report_forecast_runs
 from tallymill.sources.grib import decode_grib, index_grib
 from tallymill.sources.grib_packing import unpack_values
-from tests.support import NAN, assert_rows, metrics_of, published
+from tallymill.sources.ranges import byte_ranges
+from tests.support import NAN, assert_rows, metrics_of, published, rows_of
 
 RUN = datetime(2024, 3, 31, 2)
 NUMBERS = [5, 9, 14, 14, 14, 14, 3, 0, 700, 701, 699]
@@ -158,6 +160,29 @@ def isobaric(category, number, step, hpa, *data, member=None):
     return message(grid(40, 0), product(category, number, step, 100, 100 * hpa, **ensemble), values(*data))
 
 
+@pytest.mark.parametrize("range_bytes", [3, 100, 450])
+def test_a_file_in_ranges_has_the_index_of_one_pass(spark, tmp_path, range_bytes):
+    def holding(payload):
+        return message(grid(40, 0), product(0, 0, 6, 103, 2), packing(6, 50_000, 7), section(7, b" " * 450 + payload))
+
+    # Made up to mislead: a whole message within another, and a start marker whose length reaches into the next.
+    plain = [isobaric(0, 0, step, 500, [1] * 6) for step in range(8)]
+    overreaching = b"GRIB" + octets(2, 4, 20 + len(plain[2] + plain[3]), 8)
+    misleading = [holding(plain[1] + b"GRIB"), holding(overreaching)]
+    parts = [b"xGRI", plain[0], *misleading, *plain[2:6], plain[6][:70], plain[7]]
+    (tmp_path / "a.grb2").write_bytes(b"".join(parts * 2))
+    whole = rows_of(index_grib(spark, str(tmp_path)))
+    assert sorted(row[5] for row in whole if row[3] is None) == sorted([0, 2, 3, 4, 5, 7] * 2)
+    assert_rows(index_grib(spark, str(tmp_path), range_bytes=range_bytes), whole)
+
+
+def test_the_ranges_of_one_file_go_to_all_cores(spark, tmp_path):
+    (tmp_path / "a.grb2").write_bytes(bytes(100_000))
+    ranges = rows_of(byte_ranges(spark, str(tmp_path), 100).rows.select("start", "stop", F.spark_partition_id()))
+    starts, stops, tasks = zip(*sorted(ranges))
+    assert (*starts, None) == (0, *stops) and len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
 def test_members_are_kept_apart_and_levels_can_be_chosen(spark, tmp_path):
     chosen = [isobaric(0, 0, 6, 500, [member or 9] * 6, member=member) for member in (None, 1, 2)]
     (tmp_path / "a.grb2").write_bytes(b"".join([*chosen, isobaric(0, 0, 6, 850, [5] * 6)]))
