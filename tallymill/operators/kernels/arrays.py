@@ -74,19 +74,13 @@ def kernel_block(left: np.ndarray, right: np.ndarray, bandwidth: float) -> np.nd
     return next(kernel_strips(left, right, bandwidth, height=len(left)))[1]
 
 
-def kernel_products(
-    left: np.ndarray,
-    right: np.ndarray,
-    bandwidth: float,
-    left_weights: np.ndarray | None = None,
-    right_weights: np.ndarray | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """``K right_weights`` and ``Kᵀ left_weights`` for the block K between two matrices; zeros for absent weights."""
-    at_left = np.zeros(len(left))
-    at_right = np.zeros((len(right), *np.shape(left_weights)[1:]))
-    for rows, strip in kernel_strips(left, right, bandwidth):
-        if right_weights is not None:
-            at_left[rows] = strip @ right_weights
-        if left_weights is not None:
-            at_right += strip.T @ left_weights[rows]
-    return at_left, at_right
+def inverse_factor(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix's Cholesky factor. By halves, since NumPy cannot exploit triangles."""
+
+    def inverted(lower: np.ndarray) -> np.ndarray:
+        if (half := len(lower) // 2) < MIN_STRIP_ROWS:
+            return np.linalg.inv(lower)
+        first, second = inverted(lower[:half, :half]), inverted(lower[half:, half:])
+        return np.block([[first, lower[:half, half:]], [-second @ lower[half:, :half] @ first, second]])
+
+    return inverted(np.linalg.cholesky(matrix))

@@ -1,11 +1,25 @@
-"""The median heuristic for the kernel bandwidth."""
+"""The median heuristic for the kernel bandwidth, without measuring all pairs.
+
+Points are measured against their mates in random buckets, which brackets the median. That is enough unless the median
+lies at a gap between clusters of distances, where a few pairs more or less decide its side. The search then goes on
+as a dual tree does (Gray and Moore 2000), a level at a time:
+
+1. The points are divided into cells. Distance bounds settle whole pairs of cells as below or above the bracket.
+2. A cell whose pairs are all settled leaves the search, and the next level divides the rest more finely.
+3. The other pairs of cells are presumed *near* or *far*, and counted exactly as such. The sample has to estimate only
+   the pairs of points that belie this. At a gap they are few, so a small sample gives their number closely.
+"""
 
 import math
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import squared_distance
+from tallymill.operators.kernels.cell_pairs import CellPairs
 from tallymill.operators.kernels.gram import TILE_POINTS, pairs_within_sets
 
 TOLERANCE = 0.02
@@ -13,24 +27,99 @@ STANDARD_ERRORS = 6
 
 FIRST_PAIRS = 250_000
 MIN_BUCKET_POINTS = 4
-GROWTH = 16
+LEVEL_BUCKET_POINTS = 128
+GROWTH = 4
 BINS_PER_E_FOLD = 2000
 
 
-def _bandwidths(points: DataFrame, n_points: int, n_buckets: int, dimension: int | None, seed: int) -> list[float]:
-    """The low end, middle and high end of a confidence interval, from the pairs within random buckets.
+def _histogram(
+    points: DataFrame, n_points: int, n_buckets: int, near: DataFrame | None, dimension: int | None, seed: int
+) -> np.ndarray:
+    """The ascending squared distances within random buckets, in narrow bins, and the far and near pairs at each."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "point_id"), n_buckets)
+    dealt = points.withColumns({"set_id": bucket, "n_tiles": F.lit(n_points // n_buckets // TILE_POINTS + 1)})
+    if near is None:
+        pairs = pairs_within_sets(dealt).withColumn("is_near", F.lit(None))
+    else:
+        cells = {"left": F.least("left_cell", "right_cell"), "right": F.greatest("left_cell", "right_cell")}
+        pairs = pairs_within_sets(dealt, carry=["cell"]).withColumns(cells).join(F.broadcast(near), list(cells), "left")
+    bins = F.rint(F.ln(squared_distance("left_vec", "right_vec", dimension)) * BINS_PER_E_FOLD).alias("bin")
+    counts = pairs.where("left_id != right_id").groupBy(bins).agg(F.count_if(F.isnull("is_near")), F.count("is_near"))
+    squares = counts.withColumn("bin", F.expr(f"coalesce(exp(bin / {BINS_PER_E_FOLD}), 0)"))
+    return np.array(squares.toArrow().sort_by("bin").columns)
 
-    Whether two points meet is independent of whether any other two do. So the share of p pairs that lies under the
-    true median has a standard error of at most ``0.5 / sqrt(p)``, and none if all points share one bucket.
-    """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "point_id"), n_buckets).alias("set_id")
-    dealt = points.select(bucket, "point_id", "vec", F.lit(n_points // n_buckets // TILE_POINTS + 1).alias("n_tiles"))
-    bins = F.rint(F.ln(squared_distance("left_vec", "right_vec", dimension)) * BINS_PER_E_FOLD)
-    histogram = pairs_within_sets(dealt).where("left_id != right_id").groupBy(bins.alias("bin")).count()
-    margin = min(STANDARD_ERRORS * 0.5 * math.sqrt((n_buckets - 1) / math.comb(n_points, 2)), 0.5)
-    squared = F.expr(f"coalesce(exp(bin / {BINS_PER_E_FOLD}), 0)")
-    (quantiles,) = histogram.agg(F.percentile(squared, [0.5 - margin, 0.5, 0.5 + margin], F.col("count"))).first()
-    return [math.sqrt(value / 2) for value in quantiles]
+
+@dataclass
+class _Search:
+    """The two middle squared distances have these ``ranks`` among the pairs of ``points``, and lie in these bounds."""
+
+    points: DataFrame
+    n_points: int
+    ranks: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    best: np.ndarray | None = None
+    near: DataFrame | None = None
+    n_near: int = 0
+
+    def sample(self, n_buckets: int, dimension: int | None, seed: int) -> None:
+        """Narrow the bounds to a confidence interval, or with a single bucket to the exact values.
+
+        Two points meet with a chance of one in ``n_buckets``, whether or not any other two do. So the variance of a
+        count of sampled pairs is at most its mean.
+        """
+        squares, far, near = _histogram(self.points, self.n_points, n_buckets, self.near, dimension, seed)
+        edges = np.concatenate([[0], squares, [np.inf]])
+        far_below, near_above = np.cumsum([0, *far]), near.sum() - np.cumsum([0, *near])
+        deviation = np.sqrt(far_below + near_above + STANDARD_ERRORS**2 / 4) + STANDARD_ERRORS / 2
+        margin = STANDARD_ERRORS * math.sqrt(n_buckets * (n_buckets - 1)) * deviation
+        # Per rank and edge, by how many pairs those up to that edge exceed the rank.
+        excess = n_buckets * (far_below - near_above) + (self.n_near - self.ranks).astype(float)[:, None]
+        self.low = np.maximum(self.low, np.where(excess + margin < 0, edges[1:], 0).max(axis=1))
+        self.high = np.minimum(self.high, np.where(excess - margin >= 0, edges[:-1], np.inf).min(axis=1))
+        self.best = np.where(excess >= 0, edges[:-1], np.inf).min(axis=1)
+
+    def settle(self, cells: CellPairs) -> None:
+        """Narrow the bounds by those of the cells, drop the cells without open pairs, and presume which are near."""
+        self.low = np.maximum(self.low, cells.at_ranks(cells.lower, self.ranks))
+        self.high = np.minimum(self.high, cells.at_ranks(cells.upper, self.ranks))
+        one_bin = math.exp(1 / BINS_PER_E_FOLD)
+        is_below, is_above = cells.upper * one_bin < self.low[0], cells.lower > self.high[1] * one_bin
+        is_open = ~is_below & ~is_above
+        live = np.union1d(cells.left[is_open], cells.right[is_open])
+        stays = np.isin(cells.left, live) & np.isin(cells.right, live)
+        self.ranks = self.ranks - cells.n_pairs[is_below & ~stays].sum()
+        self.points = cells.members.rows.where(F.col("cell").isin(live.tolist()))
+        self.n_points = self.points.count()
+
+        nearest_first = np.flatnonzero(stays)[np.argsort(cells.typical[stays])]
+        totals = np.cumsum(np.append(0, cells.n_pairs[nearest_first]))
+        near = nearest_first[: np.abs(totals - self.ranks[0]).argmin()]
+        table = pa.table({"left": cells.left[near], "right": cells.right[near], "is_near": np.ones(len(near), bool)})
+        self.near, self.n_near = self.points.sparkSession.createDataFrame(table), totals[len(near)]
+
+    def bandwidth(self, tolerance: float) -> float | None:
+        """The value nearest the best guess that is within ``tolerance`` of all that the bounds allow, if any is."""
+        middles = self.low, self.best.clip(self.low, self.high), self.high
+        low, best, high = (math.sqrt(both.mean() / 2) for both in middles)
+        least, most = high * (1 - tolerance), low * (1 + tolerance)
+        return min(max(best, least), most) if least <= most else None
+
+
+def _search(points: DataFrame, n_points: int, dimension: int | None, seed: int, tolerance: float) -> float:
+    n_pairs, levels = math.comb(n_points, 2), []
+    ranks = np.array([(n_pairs + 1) // 2, n_pairs // 2 + 1], object)
+    search = _Search(points.select("point_id", "vec"), n_points, ranks, np.zeros(2), np.full(2, np.inf))
+    search.sample(n_buckets := max(min(n_points // MIN_BUCKET_POINTS, n_pairs // FIRST_PAIRS), 1), dimension, seed)
+    while search.bandwidth(tolerance) is None and n_buckets > 1:
+        levels.append(CellPairs.of(search.points, seed - len(levels) - 1))
+        search.settle(levels[-1])
+        n_buckets = max(min(n_buckets // GROWTH, search.n_points // LEVEL_BUCKET_POINTS), 1)
+        if search.bandwidth(tolerance) is None:
+            search.sample(n_buckets, dimension, seed + len(levels))
+    for level in levels:
+        level.members.release()
+    return search.bandwidth(tolerance)
 
 
 def median_bandwidth(
@@ -38,16 +127,10 @@ def median_bandwidth(
 ) -> DataFrame:
     """One row: ``n_points``, and ``bandwidth``, the root of half the median squared distance over all pairs of points.
 
-    Points are measured against their mates in random buckets, and only the counts of a histogram with bins 0.05 %
-    wide leave the tasks. The buckets grow until the confidence interval lies within the relative ``tolerance``.
-    That takes all pairs only if the median falls right into a gap between clusters of distances.
+    It is within the relative ``tolerance``, with the confidence of ``STANDARD_ERRORS``, and null without two points.
+    Only histograms and the summaries of a fixed number of cells leave the tasks.
     """
-    n_points, bandwidth = points.count(), None
-    n_buckets = max(min(n_points // MIN_BUCKET_POINTS, math.comb(n_points, 2) // FIRST_PAIRS), 1)
-    while n_points > 1:
-        low, bandwidth, high = _bandwidths(points, n_points, n_buckets, dimension, seed)
-        if n_buckets == 1 or high * (1 - tolerance) <= bandwidth <= low * (1 + tolerance):
-            break
-        n_buckets = max(n_buckets // GROWTH, 1)
+    n_points = points.count()
+    bandwidth = _search(points, n_points, dimension, seed, tolerance) if n_points > 1 else None
     figures = F.lit(n_points).cast("bigint").alias("n_points"), F.lit(bandwidth).cast("double").alias("bandwidth")
     return points.sparkSession.range(1, numPartitions=1).select(*figures)

@@ -18,6 +18,7 @@ from tallymill.operators.kernels.tiles import TILE, pack, with_tiles
 
 NEGLIGIBLE_ERROR = 1e-6
 TILE_POINTS = 2048
+FIRST_ROUNDS = 7
 
 _RESULT = "set_id bigint, n_points bigint, rounds bigint, error double"
 
@@ -33,21 +34,18 @@ def _error_in_task(vectors: np.ndarray, budget: int, bandwidth: float) -> float:
 
 
 def _search_across_tasks(points: DataFrame, bandwidth: float, tolerance: float) -> DataFrame:
-    """All large sets try each budget together, and a set leaves once it has enough."""
+    """All large sets try each budget together, the smallest all at once, and a set leaves once it has enough."""
     tiled, found = with_tiles(points, TILE_POINTS), []
-    tiles = ScratchTable(pack(tiled, [*TILE, "n_tiles"], "vec"))
+    tiles = ScratchTable(pack(tiled, [*TILE, "n_tiles", "set_size"], "vec"))
     searching = materialize(points.where("position = 0").selectExpr("set_id", "set_size AS n_points"))
-    while largest := searching.agg(F.max("n_points")).first()[0]:
-        budget = 2 ** (len(found) + 1)
-        # Landmark i lies at position i * last div gaps. The first one at or after a point may be the point itself.
-        last, gaps = "greatest(set_size - 1, 1)", f"greatest(least({budget}, set_size) - 1, 1)"
-        numbered = tiled.selectExpr("*", f"(position * {gaps} + {last} - 1) div {last} AS number")
-        landmarks = numbered.where(f"number * {last} div {gaps} = position")
-        own = (lookup_join(rows, searching.select("set_id"), "set_id") for rows in (tiles.rows, landmarks))
-        tried = searching.join(nystrom_errors(*own, min(budget, largest), bandwidth), "set_id")
-        is_enough = (F.col("error") < tolerance) | (F.col("n_points") <= budget)
-        found.append(tried.where(is_enough).withColumn("rounds", F.lit(len(found) + 1)))
-        searching = materialize(tried.where(~is_enough).drop("error"))
+    budgets = [2**number for number in range(1, FIRST_ROUNDS + 1)]
+    while not searching.isEmpty():
+        own = (lookup_join(rows, searching.select("set_id"), "set_id") for rows in (tiled, tiles.rows))
+        tried = searching.join(nystrom_errors(*own, budgets, bandwidth), "set_id")
+        enough = tried.where((F.col("error") < tolerance) | (F.col("n_points") <= F.col("budget")))
+        first = F.bit_count(F.min("budget") - 1).alias("rounds"), F.min_by("error", "budget").alias("error")
+        found.append(enough.groupBy("set_id", "n_points").agg(*first))
+        searching, budgets = materialize(searching.join(enough, "set_id", "left_anti")), [2 * budgets[-1]]
     tiles.release()
     return union_all(found)
 

@@ -1,32 +1,89 @@
 """Exact kernel ridge regression on every data set, scored on held-out points."""
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import materialize
+from tallymill.execution import ScratchTable, materialize
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.kernels.arrays import kernel_block, to_matrix
-from tallymill.operators.kernels.conjugate_gradients import LANDMARKS, predict_dual, solve_dual
+from tallymill.operators.kernels.arrays import inverse_factor, kernel_block, to_matrix
+from tallymill.operators.kernels.elimination import SHAPE, whiten_border
 from tallymill.operators.kernels.landmarks import TRAIN_SHARE
 from tallymill.operators.kernels.sets import MAX_TASK_POINTS, PointSets
+from tallymill.operators.kernels.tiles import Cells, map_groups, merged, pack, to_each
+
+TILE_POINTS = 1024
 
 _SCORED = "point_id bigint, set_id bigint, y double, prediction double, set_mse double"
 
 
+def _tiles(train: DataFrame, targets: DataFrame, tile_points: int) -> ScratchTable:
+    """Per set, rows of training points and then of targets. One more ``row``, the last, is left for the labels."""
+    points = train.selectExpr("set_id", "point_id", "vec", "y", "true AS trains").unionByName(
+        targets.selectExpr("set_id", "point_id", "vec", "0D AS y", "false AS trains")
+    )
+    n_columns, n_target_rows = (f"int(ceil(count_if({kind}) / {tile_points}))" for kind in ("trains", "NOT trains"))
+    shape = F.expr(f"{n_columns} AS n_columns"), F.expr(f"{n_columns} + {n_target_rows} + 1 AS n_rows")
+    shapes = ScratchTable(points.groupBy("set_id").agg(*shape).where("n_columns > 0 AND n_rows > n_columns + 1"))
+    row = "if(trains, pmod(hash(point_id), n_columns), n_columns + pmod(hash(point_id), n_rows - n_columns - 1))"
+    dealt = lookup_join(points, shapes.rows, "set_id").withColumn("row", F.expr(row))
+    tiles = ScratchTable(pack(dealt, ["set_id", *SHAPE, "row"], "point_id", "vec", "y"))
+    shapes.release()
+    return tiles
+
+
+def predict_across_tasks(
+    train: DataFrame, targets: DataFrame, bandwidth: float, penalty: float, tile_points: int = TILE_POINTS
+) -> DataFrame:
+    """``point_id`` and ``prediction`` of the targets, by the exact regression on the training points of their set.
+
+    The penalised kernel matrix is bordered by the targets' kernel values and by the labels. Once whitened, their
+    product is the prediction. Targets whose set has no training point give no rows.
+    """
+
+    def block_of(row: Cells, column: Cells) -> np.ndarray:
+        return kernel_block(row["vec"], column["vec"], bandwidth) if "vec" in row else column["y"]
+
+    def whiten(pivot: np.ndarray) -> np.ndarray:
+        return inverse_factor(pivot + penalty * np.eye(len(pivot))).T
+
+    def predict(parts: Iterator[Cells]) -> Iterator[Cells]:
+        by_column = (merged(some) for _, some in groupby(parts, lambda part: part.get("col")))
+        if "point_id" in (tile := next(by_column)):
+            predictions = sum(column["panel"] @ column["labels"] for column in by_column)
+            yield {"point_id": tile["point_id"].tolist(), "prediction": predictions.tolist()}
+
+    tiles = _tiles(train, targets, tile_points)
+    for_labels = tiles.rows.select("set_id", *SHAPE).distinct().withColumn("row", F.col("n_rows") - 1)
+    bordered = tiles.rows.drop("point_id").unionByName(for_labels, allowMissingColumns=True)
+    border = whiten_border(bordered, ["set_id"], block_of, whiten)
+    panels = border.rows.select("set_id", *SHAPE, "row", "col", "panel")
+    labels = panels.where("row = n_rows - 1").withColumnRenamed("panel", "labels")
+    ids = tiles.rows.where("row >= n_columns").select("set_id", "row", "point_id")
+    tables = [ids, panels.where("row < n_rows - 1"), to_each(labels, "row", "n_rows - 1", first="n_columns")]
+    schema = "point_id array<bigint>, prediction array<double>"
+    by_tile = map_groups(tables, ["set_id", "row"], predict, schema, order=["col"])
+    predictions = materialize(by_tile.select(F.inline(F.arrays_zip("point_id", "prediction"))))
+    tiles.release()
+    border.release()
+    return predictions
+
+
 def holdout_per_set(
     labelled: DataFrame,
     bandwidth: float,
     penalty: float,
     max_task_points: int = MAX_TASK_POINTS,
-    n_landmarks: int = LANDMARKS,
+    tile_points: int = TILE_POINTS,
 ) -> DataFrame:
     """Train on the first four fifths of each set by ``point_id``; return the rest with ``prediction`` and ``set_mse``.
 
-    A set of up to ``max_task_points`` is solved directly in one task. All larger ones are solved together by the
-    whole cluster, to within 1e-9 of the same predictions; ``n_landmarks`` only decides how quickly. Sets without a
-    training point give no rows.
+    A set of up to ``max_task_points`` is solved in one task. All larger ones are solved together by the whole cluster,
+    just as directly. Larger tiles take fewer steps and more memory. Sets without a training point give no rows.
     """
     if bandwidth <= 0 or penalty <= 0:
         raise ValueError("bandwidth and penalty must be positive")
@@ -48,8 +105,8 @@ def holdout_per_set(
 
     def score_across_tasks(points: DataFrame) -> DataFrame:
         is_train = F.expr(f"position < set_size * {TRAIN_SHARE.numerator} div {TRAIN_SHARE.denominator}")
-        solved, test = solve_dual(points.where(is_train), bandwidth, penalty, n_landmarks), points.where(~is_train)
-        predictions = predict_dual(test, solved, bandwidth)
+        test = points.where(~is_train)
+        predictions = predict_across_tasks(points.where(is_train), test, bandwidth, penalty, tile_points)
         scored = materialize(test.select("point_id", "set_id", "y").join(predictions, "point_id"))
         errors = materialize(scored.groupBy("set_id").agg(F.expr("avg(pow(y - prediction, 2)) AS set_mse")))
         return lookup_join(scored, errors, "set_id")

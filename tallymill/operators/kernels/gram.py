@@ -3,6 +3,8 @@
 A matrix is cut into blocks, each of which is a join key of its own, so no task's work depends on its size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,12 @@ TILE_POINTS = 512
 _BLOCK = ["set_id", "left_tile", "right_tile"]
 
 
-def _in_blocks(points: DataFrame, own: str, other: str, first: str, last: str) -> DataFrame:
+def _in_blocks(points: DataFrame, own: str, other: str, first: str, last: str, carry: Sequence[str] = ()) -> DataFrame:
     """One side of the blocks: each point, in one of its ``n_tiles``, once for every tile of the other side."""
     copies = points.withColumn("tile", F.expr("pmod(hash(point_id), n_tiles)")).selectExpr(
         "set_id",
         f"point_id AS {own}_id",
-        f"vec AS {own}_vec",
+        *(f"{name} AS {own}_{name}" for name in ("vec", *carry)),
         f"tile AS {own}_tile",
         f"explode(sequence({first}, {last})) AS {other}_tile",
     )
@@ -29,10 +31,10 @@ def _in_blocks(points: DataFrame, own: str, other: str, first: str, last: str) -
     return spread_by(copies, *_BLOCK).hint("merge")
 
 
-def pairs_within_sets(points: DataFrame) -> DataFrame:
-    """Ids and vectors of every two points of a set, once, and of every point with itself. Needs ``n_tiles``."""
-    rows = _in_blocks(points, "left", "right", "tile", "n_tiles - 1")
-    pairs = rows.join(_in_blocks(points, "right", "left", "0", "tile"), _BLOCK)
+def pairs_within_sets(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Ids, vectors and ``carry`` of every two points of a set, once, and of each with itself. Needs ``n_tiles``."""
+    rows = _in_blocks(points, "left", "right", "tile", "n_tiles - 1", carry)
+    pairs = rows.join(_in_blocks(points, "right", "left", "0", "tile", carry), _BLOCK)
     return pairs.where("left_tile < right_tile OR left_id <= right_id")
 
 

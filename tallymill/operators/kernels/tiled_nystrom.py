@@ -1,129 +1,89 @@
 """The error of a Nyström approximation whose landmarks, like its points, may be too many for one task.
 
-The kernel among the landmarks is held as a square of blocks and made diagonal by the block Jacobi method. Each step
-pairs up the block columns, finds the eigenvectors of each pair's own square, and rotates all blocks by them. The
-kernel between points and landmarks is rotated along, so it ends up in the basis of the eigenvectors, where flooring
-the eigenvalues and whitening are a division. Landmarks that fit one pair of columns need a single step.
+The landmarks' kernel matrix is bordered by that of the points and eliminated, which gives the points' features.
+Landmarks may repeat, so the factorisation must reveal their rank: a pivot block is whitened through its eigenvalues,
+with the usual floor. That is the dense result if the landmarks fit one column, or if only exact copies bring an
+eigenvalue under the floor. Landmarks that nearly coincide share a column, so that the floor meets them alike.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.execution import ScratchTable, materialize
 from tallymill.operators.kernels.arrays import kernel_block
+from tallymill.operators.kernels.elimination import SHAPE, whiten_border
 from tallymill.operators.kernels.feature_maps import EIGENVALUE_FLOOR
-from tallymill.operators.kernels.tiles import Cells, map_groups, merged, pack, tile_pairs, to_each
+from tallymill.operators.kernels.tiles import Cells, map_groups, merged, pack, tile_pairs
+from tallymill.operators.ordering import with_position
 
 COLUMN_LANDMARKS = 1024
 
-# Diagonal means that the other blocks hold no more than this share of the squared norm.
-OFF_DIAGONAL_SHARE = 1e-28
+# Up to so many landmarks in one cell of a grid that is this fine, in bandwidths, stay together.
+NEIGHBOURS = 64
+CELL_WIDTH = 0.01
 
-# Rows from 0 hold the landmarks of the column with that number, and row -1 - t the points of tile t.
-_BLOCKS = "set_id bigint, n_tiles int, row int, col int, block binary, weight double"
+TRIAL = ["set_id", "budget"]
 
 
-def _kernel_blocks(tiles: DataFrame, landmarks: DataFrame, n_columns: int, bandwidth: float) -> DataFrame:
-    def compute(rows: Iterator[Cells]) -> Iterator[Cells]:
-        if "vec" in (sides := merged(rows)) and "landmarks" in sides:
-            block = kernel_block(sides["vec"], sides["landmarks"], bandwidth)
-            yield sides | {"block": block}
+def _per_budget(rows: DataFrame, budgets: Sequence[int]) -> DataFrame:
+    return rows.withColumn("budget", F.explode(F.lit(list(budgets)).cast("array<bigint>"))).selectExpr(
+        "*", f"int(ceil(least(budget, set_size) / {COLUMN_LANDMARKS})) AS n_columns", "n_columns + n_tiles AS n_rows"
+    )
 
-    columns = pack(landmarks.selectExpr("*", f"int(number % {n_columns}) AS col"), ["set_id", "n_tiles", "col"], "vec")
-    rows = columns.withColumnRenamed("col", "row").unionByName(tiles.selectExpr("*", "-1 - tile AS row").drop("tile"))
-    copies = to_each(columns.withColumnRenamed("vec", "landmarks"), "row", str(n_columns), first="-n_tiles")
-    return map_groups([to_each(rows, "col", str(n_columns)), copies], ["set_id", "row", "col"], compute, _BLOCKS)
 
+def _landmark_tiles(points: DataFrame, budgets: Sequence[int], bandwidth: float) -> DataFrame:
+    # Landmark i lies at position i * last div gaps. The first one at or after a point may be the point itself.
+    last, gaps = "greatest(set_size - 1, 1)", "greatest(least(budget, set_size) - 1, 1)"
+    is_landmark = f"(position * {gaps} + {last} - 1) div {last} * {last} div {gaps} = position"
+    landmarks, row = _per_budget(points, budgets).where(is_landmark), F.lit(0)
+    if max(budgets) > COLUMN_LANDMARKS:
+        cell = F.xxhash64(F.transform("vec", lambda x: F.rint(x / (CELL_WIDTH * bandwidth))))
+        landmarks = with_position(landmarks.withColumn("cell", cell), ["point_id"], [*TRIAL, "cell"], "place")
+        row = F.expr(f"int(pmod(xxhash64(cell, place div {NEIGHBOURS}), n_columns))")
+    return pack(landmarks.withColumn("row", row), [*TRIAL, *SHAPE, "row"], "vec")
 
-def _pair(index: str, step: int, n_columns: int) -> Column:
-    """The smaller of an index and its partner. In ``n_columns - 1`` steps, each column meets every other."""
-    last = n_columns - 1
-    own = step % last
-    partner = f"CASE {index} WHEN {last} THEN {own} WHEN {own} THEN {last} ELSE pmod({2 * own} - {index}, {last}) END"
-    return F.least(index, F.expr(partner))
 
+def _whiten(pivot: np.ndarray) -> np.ndarray:
+    values, vectors = np.linalg.eigh(pivot)
+    return vectors / np.sqrt(values.clip(min=EIGENVALUE_FLOOR))
 
-def _joined(parts: list[Cells]) -> tuple[np.ndarray, dict[int, int], dict[int, int]]:
-    """Up to four blocks as one matrix, with the heights of its rows of blocks and the widths of its columns."""
-    blocks = dict(sorted(((part["row"], part["col"]), part["block"]) for part in parts))
-    heights, widths = ({place[axis]: block.shape[axis] for place, block in blocks.items()} for axis in (0, 1))
-    return np.block([[blocks[row, col] for col in widths] for row in heights]), heights, widths
 
+def nystrom_errors(points: DataFrame, tiles: DataFrame, budgets: Sequence[int], bandwidth: float) -> DataFrame:
+    """Per ``set_id`` and ``budget`` of evenly spaced landmarks, the relative ``error`` over its whole kernel matrix.
 
-def _rotated(blocks: DataFrame, step: int, n_columns: int) -> ScratchTable:
-    def decompose(rows: Iterator[Cells]) -> Iterator[Cells]:
-        values, vectors = np.linalg.eigh(_joined(parts := list(rows))[0])
-        yield parts[0] | {"values": values, "right": vectors}
-
-    def rotate(rows: Iterator[Cells]) -> Iterator[Cells]:
-        rows = list(rows)
-        if not (parts := [row for row in rows if "block" in row]):
-            return
-        turn, (matrix, heights, widths) = merged(row for row in rows if "block" not in row), _joined(parts)
-        if turn["row_pair"] == turn["col_pair"]:
-            matrix = np.diag(turn["values"])
-        else:
-            matrix = (turn["left"].T @ matrix if "left" in turn else matrix) @ turn["right"]
-        for row, strip in zip(heights, np.vsplit(matrix, np.cumsum([*heights.values()]))):
-            for col, block in zip(widths, np.hsplit(strip, np.cumsum([*widths.values()]))):
-                yield turn | {"row": row, "col": col, "block": block, "weight": np.vdot(block, block)}
-
-    paired = blocks.withColumns({f"{axis}_pair": _pair(axis, step, n_columns) for axis in ("row", "col")})
-    schema = "set_id bigint, n_tiles int, col_pair int, values binary, right binary"
-    turns = ScratchTable(map_groups([paired.where("row_pair = col_pair")], ["set_id", "col_pair"], decompose, schema))
-    from_right = to_each(turns.rows, "row_pair", str(n_columns - 1), first="-n_tiles")
-    as_left = turns.rows.selectExpr("set_id", "col_pair AS row_pair", "right AS left")
-    tables = [paired, from_right, to_each(as_left, "col_pair", str(n_columns - 1))]
-    result = ScratchTable(map_groups(tables, ["set_id", "row_pair", "col_pair"], rotate, _BLOCKS))
-    turns.release()
-    return result
-
-
-def _is_diagonal(blocks: DataFrame) -> bool:
-    share = F.expr("sum(if(row = col, 0, weight)) / sum(weight) AS share")
-    return blocks.where("row >= 0").groupBy("set_id").agg(share).where(F.col("share") > OFF_DIAGONAL_SHARE).isEmpty()
-
-
-def _features(blocks: DataFrame) -> DataFrame:
-    def whiten(rows: Iterator[Cells]) -> Iterator[Cells]:
-        if "block" in (part := merged(rows)):
-            yield part | {"features": part["block"] / np.sqrt(part["square"].diagonal().clip(min=EIGENVALUE_FLOOR))}
-
-    squares = to_each(blocks.where("row = col").withColumnRenamed("block", "square"))
-    of_points = blocks.where("row < 0").selectExpr("*", "-1 - row AS tile")
-    schema = "set_id bigint, tile int, n_tiles int, col int, features binary"
-    return map_groups([of_points, squares], ["set_id", "tile", "col"], whiten, schema)
-
-
-def nystrom_errors(tiles: DataFrame, landmarks: DataFrame, most_landmarks: int, bandwidth: float) -> DataFrame:
-    """Per ``set_id``, the relative ``error`` in the Frobenius norm over its whole kernel matrix.
-
-    ``tiles`` holds the packed points. ``landmarks`` holds single points with their ``n_tiles`` and their ``number``,
-    which is under ``most_landmarks``.
+    ``points`` have their ``position``, ``set_size`` and ``n_tiles``, and ``tiles`` holds them packed. Each block of the
+    exact kernel is computed once for all budgets.
     """
-    n_columns, step = 2 * -(-most_landmarks // (2 * COLUMN_LANDMARKS)), 0
-    blocks = ScratchTable(_kernel_blocks(tiles, landmarks, n_columns, bandwidth))
-    while not step or (n_columns > 2 and not _is_diagonal(blocks.rows)):
-        earlier, blocks, step = blocks, _rotated(blocks.rows, step, n_columns), step + 1
-        earlier.release()
+
+    def block_of(row: Cells, column: Cells) -> np.ndarray:
+        return kernel_block(row["vec"], column["vec"], bandwidth)
 
     def measure(rows: Iterator[Cells]) -> Iterator[Cells]:
-        by_column = (merged(parts) for _, parts in groupby(rows, lambda row: row.get("col")))
-        if "left_vec" in (sides := next(by_column)) and "right_vec" in sides:
-            difference = kernel_block(sides["left_vec"], sides["right_vec"], bandwidth)
+        by_budget = groupby(rows, lambda row: row.get("budget"))
+        if "left_vec" in (sides := merged(next(by_budget)[1])) and "right_vec" in sides:
             # A block off the diagonal stands for its mirror image too.
-            copies, exact = 1 + (sides["left"] != sides["right"]), np.vdot(difference, difference)
-            for column in by_column:
-                difference -= column["left_features"] @ column["right_features"].T
-            yield {"error": copies * np.vdot(difference, difference), "exact": copies * exact}
-
-    tables = [*tile_pairs(tiles, "vec"), *tile_pairs(_features(blocks.rows), "features")]
-    schema = "set_id bigint, error double, exact double"
-    sums = map_groups(tables, ["set_id", "left", "right"], measure, schema, order=["col"])
-    errors = materialize(sums.groupBy("set_id").agg(F.expr("sqrt(sum(error) / sum(exact)) AS error")))
-    blocks.release()
+            exact = kernel_block(sides["left_vec"], sides["right_vec"], bandwidth)
+            copies = 1 + (sides["left"] != sides["right"])
+            for budget, parts in by_budget:
+                left_over = exact.copy()
+                for column in (merged(some) for _, some in groupby(parts, lambda part: part["col"])):
+                    left_over -= column["left_panel"] @ column["right_panel"].T
+                sums = {"error": np.vdot(left_over, left_over), "exact": np.vdot(exact, exact)}
+                yield {"budget": budget} | {name: copies * value for name, value in sums.items()}
+
+    of_points = _per_budget(tiles, budgets).select(*TRIAL, *SHAPE, F.expr("n_columns + tile AS row"), "vec")
+    bordered = ScratchTable(_landmark_tiles(points, budgets, bandwidth).unionByName(of_points))
+    border = whiten_border(bordered.rows, TRIAL, block_of, _whiten)
+    place = "row - n_columns AS tile", "n_rows - n_columns AS n_tiles", "col"
+    features = border.rows.selectExpr(*TRIAL, *place, "panel")
+    tables = [*tile_pairs(tiles, "vec"), *tile_pairs(features, "panel")]
+    schema = "set_id bigint, budget bigint, error double, exact double"
+    sums = map_groups(tables, ["set_id", "left", "right"], measure, schema, order=["budget", "col"])
+    errors = materialize(sums.groupBy(*TRIAL).agg(F.expr("sqrt(sum(error) / sum(exact)) AS error")))
+    bordered.release()
+    border.release()
     return errors

@@ -21,7 +21,7 @@ TILE = ["set_id", "tile"]
 
 MIN_TILES = 3
 MIN_TILE_POINTS = 1000
-MAX_TILE_POINTS = 20_000
+GROUPS_PER_TASK = 4
 
 Cells = dict[str, Any]
 
@@ -53,10 +53,12 @@ def map_groups(
     function: Callable[[Iterator[Cells]], Iterable[Cells]],
     schema: str,
     order: Sequence[str] = (),
+    n_groups: int = 0,
 ) -> DataFrame:
     """Stream the rows of all tables that share their ``keys`` through ``function``, without their null cells.
 
-    What it yields is cut down to ``schema``, with the keys filled in.
+    What it yields is cut down to ``schema``, with the keys filled in. Spark cannot foresee how large the arrays will
+    be, so where it is known, the rough number of groups keeps each task's output small.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -67,10 +69,13 @@ def map_groups(
                 yield pa.RecordBatch.from_pylist([cells], arrow_schema)
 
     together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
-    return spread_by(together, *keys).sortWithinPartitions(*keys, *order).mapInArrow(each_group, schema)
+    n_tasks = n_groups // GROUPS_PER_TASK
+    is_many = n_tasks > parallelism(together.sparkSession)
+    grouped = together.repartition(n_tasks, *keys) if is_many else spread_by(together, *keys)
+    return grouped.sortWithinPartitions(*keys, *order).mapInArrow(each_group, schema)
 
 
-def with_tiles(points: DataFrame, max_points: int = MAX_TILE_POINTS) -> DataFrame:
+def with_tiles(points: DataFrame, max_points: int) -> DataFrame:
     """Deal points at random into ``n_tiles`` by their ``set_size``, and add their ``tile``.
 
     There are as few as give every core a few blocks, because each tile is shuffled once per other tile.

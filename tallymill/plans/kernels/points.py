@@ -14,9 +14,9 @@ FEATURES = 500
 SEED = 42
 
 
-def usable_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_points(spark: SparkSession, data_dir: str, table: str = "kernel_points") -> DataFrame:
     """The points whose vector holds exactly ``DIMENSION`` finite numbers."""
-    return read_table(spark, data_dir, "kernel_points").where(is_usable("vec", DIMENSION))
+    return read_table(spark, data_dir, table).where(is_usable("vec", DIMENSION))
 
 
 def labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,12 @@ def kernel_between_tables(
         return store(cross_kernel(left, right, bandwidth, dimension), f"{folder}/kernel")
 
 
+def left_right_kernel(spark: SparkSession, data_dir: str, bandwidth: float = BANDWIDTH) -> DataFrame:
+    """The kernel value of every usable point of ``left_points`` with every one of ``right_points``, as a long table."""
+    left, right = (usable_points(spark, data_dir, name) for name in ("left_points", "right_points"))
+    return cross_kernel(left, right, bandwidth, DIMENSION)
+
+
 def kernel_spectrum(
     spark: SparkSession, data_dir: str, bandwidth: float = BANDWIDTH, n_landmarks: int = LANDMARKS
 ) -> DataFrame:

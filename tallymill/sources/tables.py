@@ -22,6 +22,8 @@ SCHEMAS = {
         tolls_amount double, total_amount double""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "kernel_points": "point_id bigint, set_id bigint, paired_id bigint, vec array<double>, y double",
+    "left_points": "point_id bigint, vec array<double>",
+    "right_points": "point_id bigint, vec array<double>",
     "forecast_grid": f"run_time timestamp_ntz, step_h int, {_FIELD}, {_NODE_VALUE}",
     "ensemble_grid": f"run_time timestamp_ntz, step_h int, member_no int, {_FIELD}, {_NODE_VALUE}",
     "forecast_messages": f"""message_id bigint, received_at timestamp_ntz, run_time timestamp_ntz, step_h int,

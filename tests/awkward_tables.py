@@ -160,6 +160,11 @@ def _kernel_points(pick: random.Random) -> Iterator[tuple]:
         )
 
 
+def _bare_points(pick: random.Random) -> Iterator[tuple]:
+    vectors = [[1e200] * 10, *(row[3] for row in _kernel_points(pick))]
+    return zip(pick.sample(range(-50, 50), 70), vectors)
+
+
 def _weather_value(pick: random.Random, short_name: str) -> float | None:
     edges = EDGE_VALUES.get(short_name, [298.15, 283.15] if "t" in short_name else [0.0, 3.0, -4.0, 27.0])
     return pick.choice([pick.choice(edges), pick.choice(edges) + round(pick.uniform(-9, 9), 2)] * 12 + MISSING)
@@ -216,6 +221,8 @@ _MAKERS = {
     "taxi_trips": _taxi_trips,
     "documents": _documents,
     "kernel_points": _kernel_points,
+    "left_points": _bare_points,
+    "right_points": _bare_points,
     "forecast_grid": _forecast_grid,
     "ensemble_grid": _ensemble_grid,
     "forecast_messages": _forecast_messages,

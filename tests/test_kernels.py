@@ -4,14 +4,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tallymill.operators.kernels import sets, tiled_nystrom
+from tallymill.operators.kernels import bandwidth, budget, elimination, sets, tiled_nystrom
 from tallymill.operators.kernels.arrays import kernel_block
 from tallymill.operators.kernels.bandwidth import median_bandwidth
 from tallymill.operators.kernels.budget import search_budgets
-from tallymill.operators.kernels.conjugate_gradients import predict_dual, solve_dual
-from tallymill.operators.kernels.exact_ridge import holdout_per_set
+from tallymill.operators.kernels.cell_pairs import CellPairs
+from tallymill.operators.kernels.exact_ridge import holdout_per_set, predict_across_tasks
 from tallymill.operators.kernels.feature_maps import FOURIER_METHODS, FourierMap, NystromMap
 from tallymill.operators.kernels.gram import cross_kernel, kernel_matrix, predict_from_matrix
 from tallymill.operators.kernels.pairs import relative_error
@@ -106,24 +105,35 @@ def test_exact_ridge_of_a_set_too_large_for_one_task(spark, awkward_dir):
 POINTS = "point_id bigint, set_id bigint, vec array<double>, y double"
 
 
-def test_both_solvers_agree_on_sets_larger_than_the_preconditioner(spark, frame):
+def test_both_solvers_agree_on_sets_of_many_tiles(spark, frame):
     x, scratch = np.random.default_rng(1).normal(size=(900, 4)), Path(spark.conf.get("spark.checkpoint.dir"))
     points = frame(zip(range(900), [0] * 500 + [1] * 280 + [2] * 80 + [3] * 40, x.tolist(), np.sin(x).sum(1)), POINTS)
     n_tables = len(list(scratch.iterdir()))
-    iterated = holdout_per_set(points, 3, 0.01, max_task_points=50, n_landmarks=70)
-    assert_rows(iterated, holdout_per_set(points, 3, 0.01))
+    tiled = holdout_per_set(points, 3, 0.01, max_task_points=50, tile_points=70)
+    assert_rows(tiled, holdout_per_set(points, 3, 0.01))
     assert len(list(scratch.iterdir())) <= n_tables + 4
 
 
-def test_conjugate_gradients_with_copies_and_extreme_labels(frame):
-    rows, expected = [], []
+def test_tiled_ridge_takes_fixed_steps_even_with_copies_and_extreme_labels(frame, monkeypatch):
+    rows, expected, stored, store = [], [], [], elimination.ScratchTable
+    monkeypatch.setattr(elimination, "ScratchTable", lambda table: stored.append(table) or store(table))
     for set_id, (n_distinct, scale) in enumerate([(1, 1.0), (7, 1e6), (60, 0.0)]):
         random, ids = np.random.default_rng(2), range(60 * set_id, 60 * set_id + 60)
         x, y = random.normal(size=(n_distinct, 3))[np.arange(60) % n_distinct], scale * random.normal(size=60)
         rows += zip(ids, [set_id] * 60, x.tolist(), y)
         expected += zip(ids, kernel(x, x) @ dual_coefficients(kernel(x, x), y))
-    points = frame(rows, POINTS).withColumn("set_size", F.lit(60))
-    assert_rows(predict_dual(points, solve_dual(points, 3, 0.01), 3), expected)
+    points = frame(rows, POINTS)
+    assert_rows(predict_across_tasks(points, points, 3, 0.01, tile_points=20), expected)
+    assert len(stored) == 3
+
+
+def test_tiled_ridge_with_empty_tiles_and_sets_that_lack_a_side(frame):
+    x, y = np.random.default_rng(4).normal(size=(9, 3)), np.arange(9.0)
+    points = frame(zip(range(9), [0] * 7 + [1, 2], x.tolist(), y), POINTS)
+    train, targets = points.where("point_id < 4 OR set_id = 1"), points.where("point_id >= 4 AND set_id != 1")
+    expected = kernel(x[4:7], x[:4]) @ dual_coefficients(kernel(x[:4], x[:4]), y[:4])
+    assert_rows(predict_across_tasks(train, targets, 3, 0.01, tile_points=1), zip(range(4, 7), expected))
+    assert rows_of(predict_across_tasks(train.limit(0), targets, 3, 0.01)) == []
 
 
 def test_budget_search(spark, tables_dir):
@@ -148,6 +158,18 @@ def test_budget_search_with_landmarks_too_many_for_one_task(spark, tmp_path, mon
     assert_rows(found, expected, tolerance=1e-6)
 
 
+def test_budget_search_with_copies_in_several_columns_of_landmarks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tiled_nystrom, "COLUMN_LANDMARKS", 24)
+    monkeypatch.setattr(tiled_nystrom, "NEIGHBOURS", 2)
+    monkeypatch.setattr(budget, "FIRST_ROUNDS", 5)
+    x = np.random.default_rng(5).normal(scale=1.6, size=(150, 10))
+    x[:50] = x[0]
+    write_table(tmp_path, "kernel_points", [(n, 0, None, list(x[n]), None) for n in range(150)])
+    expected = list(expected_budgets(Points(str(tmp_path)), 0.13))
+    assert expected[0][3] == 64
+    assert_rows(search_budgets(usable_points(spark, str(tmp_path)), 3, 0.13, max_task_points=2), expected)
+
+
 def test_tiled_kernel_matrix_equals_the_untiled_one(spark, awkward_dir):
     tiled = kernel_matrix(usable_points(spark, awkward_dir), 3, dimension=10, tile_points=9)
     assert_rows(tiled, similarity.kernel_gram_matrix(spark, awkward_dir))
@@ -304,6 +326,68 @@ def test_median_bandwidth_between_two_clusters(frame, n_shifted):
     assert rows_of(median_bandwidth(points, 10)) == [(4000, pytest.approx(median_target(x), rel=0.02))]
 
 
+BARE_POINTS = "point_id bigint, vec array<double>"
+
+
+@pytest.fixture
+def measured(monkeypatch):
+    """The number of pairs in each sample that the search for the median measures."""
+    counts, histogram = [], bandwidth._histogram
+
+    def counting(*arguments):
+        counts.append((found := histogram(*arguments))[1:].sum())
+        return found
+
+    monkeypatch.setattr(bandwidth, "_histogram", counting)
+    return counts
+
+
+def test_the_pairs_measured_between_two_equal_clusters_grow_less_than_quadratically(frame, measured):
+    totals = []
+    for n_points in (3000, 9000, 27_000):
+        x, half = np.random.default_rng(0).normal(size=(n_points, 10)), n_points // 2
+        x[:half] += 8
+        # All pairs within a cluster are nearer, so the middle ones are those of ranks n / 4 and the next across.
+        (a, b), across = np.split(x, 2), np.empty(0)
+        for strip in np.array_split(a, 30):
+            squares = (strip**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * strip @ b.T
+            across = np.partition(np.append(across, squares), half)[:half]
+        target = np.sqrt(np.sort(across)[half // 2 - 1 : half // 2 + 1].mean() / 2)
+        found = median_bandwidth(frame(enumerate(x.tolist()), BARE_POINTS), 10)
+        assert rows_of(found) == [(n_points, pytest.approx(target, rel=0.02))]
+        totals.append(sum(measured) - sum(totals))
+    assert totals[1] < 3**1.5 * totals[0] and totals[2] < 3**1.5 * totals[1] and totals[2] < 27_000**2 / 20
+
+
+@pytest.mark.parametrize("sizes", [(1000, 1000), (1035, 990), (1036, 990)])
+def test_groups_of_copies_are_settled_by_their_bounds_alone(frame, measured, sizes):
+    x = np.repeat([[1e9, 1.0], [1e9, 7.0]], sizes, axis=0)
+    found = median_bandwidth(frame(enumerate(x.tolist()), BARE_POINTS))
+    assert rows_of(found) == [(len(x), pytest.approx(median_target(x), rel=0.001))] and len(measured) == 1
+
+
+def test_median_bandwidth_at_a_gap_with_far_outliers(frame):
+    x = np.random.default_rng(1).normal(size=(2020, 3))
+    x[:1100, 0] += 40
+    x[-10:] *= np.logspace(3, 200, 10)[:, None]
+    with np.errstate(over="ignore"):
+        target = median_target(x)
+    found = median_bandwidth(frame(enumerate(x.tolist()), BARE_POINTS))
+    assert rows_of(found) == [(2020, pytest.approx(target, rel=0.02))]
+
+
+def test_cell_bounds_hold_for_every_pair_of_points(frame):
+    x = np.random.default_rng(2).standard_cauchy(size=(900, 3)).round(1) + 1e6
+    cells = CellPairs.of(frame(enumerate(x.tolist()), BARE_POINTS), seed=1)
+    cell_of = np.array([cell for _, _, cell in sorted(rows_of(cells.members.rows))])
+    number = np.zeros((cell_of.max() + 1,) * 2, int)
+    number[cells.left, cells.right] = number[cells.right, cells.left] = range(len(cells.left))
+    a, b = np.triu_indices(len(x), 1)
+    own, squares = number[cell_of[a], cell_of[b]], squared_distances(x, x)[a, b]
+    assert np.bincount(own).tolist() == cells.n_pairs.tolist()
+    assert (cells.lower[own] <= squares * (1 + 1e-12)).all() and (squares <= cells.upper[own] * (1 + 1e-12)).all()
+
+
 @pytest.mark.parametrize("values", [[], [1.0], [2.0, 2.0], [0.0, 1.0, 10.0, 100.0]])
 def test_median_bandwidth_of_very_few_points(frame, values):
     points = frame([(number, [value]) for number, value in enumerate(values)], "point_id bigint, vec array<double>")
