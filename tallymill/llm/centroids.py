@@ -115,7 +115,7 @@ def _assigned(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
         for slab in _slabs(batches, shared.value.shape[1]):
             clusters, squares, _ = nearest(to_matrix(slab["vector"]), shared.value)
             if squares.max() >= 2**63:
-                raise OverflowError(f"the squared distance of vector {slab['vec_id'][squares.argmax()]} exceeds 64 bits")
+                raise OverflowError(f"the squared distance of {slab['vec_id'][squares.argmax()]} exceeds 64 bits")
             found = {"cluster": clusters.astype(np.int32), "distance": squares.astype(np.int64)}
             yield pa.record_batch({"vec_id": slab["vec_id"]} | found)
 

@@ -38,8 +38,9 @@ def _parsed_responses(records: DataFrame, max_inflated_bytes: int | None) -> Dat
         portions = (blocks[start : start + BATCH_ROWS].to_pylist() for start in range(0, len(blocks), BATCH_ROWS))
         return pa.concat_arrays([pa.array(list(map(read, some)), arrow_type) for some in portions])
 
-    damage = "concat(error, ' (record ', record_no, ' of ', file, ')')"
-    damage = F.expr(damage if {"file", "record_no", "error"} <= set(records.columns) else "string(NULL)").alias("damage")
+    damage = F.expr("string(NULL) AS damage")
+    if {"file", "record_no", "error"} <= set(records.columns):
+        damage = F.expr("concat(error, ' (record ', record_no, ' of ', file, ')') AS damage")
     is_response = F.lower(header("WARC-Type")) == "response"
     responses = records.select("headers", "block", damage).where(is_response | F.isnotnull("damage"))
     parsed = responses.withColumn("response", parse("block"))

@@ -84,7 +84,8 @@ def _with_kept_spans(docs: DataFrame, units: Sequence[str], min_chars: int) -> D
     rest = F.when(F.isnotnull("row.text"), spans.extract("row.text", "kept").cast("string"))
 
     def with_line_breaks(kept: Column) -> Column:
-        return F.sort_array(F.concat(kept, spans.line_breaks_to_keep("row.text", spans.complement(kept, F.col("size")))))
+        breaks = spans.line_breaks_to_keep("row.text", spans.complement(kept, F.col("size")))
+        return F.sort_array(F.concat(kept, breaks))
 
     kept = let(spans.complement(lost, F.col("size")), with_line_breaks)
     return rows.join(won, KEY, "left").withColumn("kept", kept).withColumn("text", rest)

@@ -205,8 +205,9 @@ def top_k_join(
                 for rows in np.array_split(members, min(len(members), len(members) * len(near) // SLAB_CELLS + 1)):
                     scores = _scores(asking[rows], candidates, bound)
                     row, column = _best(scores, wanted).nonzero()
-                    is_equal, best = (asking[rows[row]] == candidates[column]).all(axis=1), scores[row, column]
-                    found.append(np.column_stack([about[rows[row]], is_equal, ids[near[column]], best.astype(np.int64)]))
+                    is_equal = (asking[rows[row]] == candidates[column]).all(axis=1)
+                    best = scores[row, column].astype(np.int64)
+                    found.append(np.column_stack([about[rows[row]], is_equal, ids[near[column]], best]))
                 if n_scored is not None:
                     n_scored.add(len(members) * len(near))
         return pa.table(list(np.concatenate(found).T.copy()), ["row", "query_id", "is_equal", "vec_id", "score"])

@@ -83,8 +83,9 @@ class PrefixTrie:
     """The ``nodes`` of a trie, and its ``endings``: each ``conv_id`` with the ``KEY`` of the node where it ends.
 
     A node has its ``KEY`` and ``depth``; ``conv_id``, the smallest of its ``n_convs`` members, whose turn at that
-    depth holds its text; the ``parent_conv_id``; the ``n_words`` of its last turn; and ``n_children``. Over its subtree,
-    itself included, it has ``n_leaves`` and ``saved_tokens``, the words that sharing each node spares all members but one.
+    depth holds its text; the ``parent_conv_id``; the ``n_words`` of its last turn; and ``n_children``. Over its
+    subtree, itself included, it has ``n_leaves`` and ``saved_tokens``, the words that sharing each node spares all its
+    members but one.
     """
 
     nodes: DataFrame
@@ -132,9 +133,9 @@ def build(turns: DataFrame, conv_ids: DataFrame | None = None) -> PrefixTrie:
     linked = ScratchTable(_with_parents(distinct.rows))
     distinct.release()
 
-    broods = linked.rows.groupBy(F.expr("parent AS node"), F.expr("depth - 1 AS depth")).agg(F.count("*").alias("brood"))
-    counted = linked.rows.join(broods, NODE, "left").withColumn("n_children", F.coalesce("brood", F.lit(0)))
-    nodes = materialize(counted.drop("brood"))
+    of_parent = linked.rows.groupBy(F.expr("parent AS node"), F.expr("depth - 1 AS depth"))
+    children = of_parent.agg(F.count("*").alias("n_children"))
+    nodes = materialize(linked.rows.join(children, NODE, "left").fillna(0, ["n_children"]))
     linked.release()
     own = nodes.selectExpr("*", "int(n_children = 0) AS n_leaves", "(n_convs - 1) * n_words AS saved_tokens")
     described = nodes.join(subtree_totals(own, ["n_leaves", "saved_tokens"]), NODE).selectExpr(

@@ -143,7 +143,8 @@ def test_bodies_that_end_early_are_reported():
 
 
 def test_only_block_elements_break_a_line():
-    assert read_page("<p>On <time>Monday</time>, <cite>A</cite> <my-tag>said</my-tag><li>so")[2] == "On Monday, A said\nso"
+    page = "<p>On <time>Monday</time>, <cite>A</cite> <my-tag>said</my-tag><li>so"
+    assert read_page(page)[2] == "On Monday, A said\nso"
 
 
 class VisibleText(HTMLParser):
