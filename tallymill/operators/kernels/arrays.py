@@ -9,6 +9,7 @@ SLAB_ROWS = 192
 STRIP_CELLS = 65_536
 MIN_STRIP_ROWS = 16
 FAR_EXPONENT = 200
+FACTOR_ROWS = 384
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -84,3 +85,19 @@ def inverse_factor(matrix: np.ndarray) -> np.ndarray:
         return np.block([[first, lower[:half, half:]], [-second @ lower[half:, :half] @ first, second]])
 
     return inverted(np.linalg.cholesky(matrix))
+
+
+def solve_ridge(points: np.ndarray, labels: np.ndarray, bandwidth: float, penalty: float) -> np.ndarray:
+    """The solution of ``(K + penalty I) alpha = labels``, by a blocked Cholesky factorisation that holds half of K."""
+    alpha, rows = labels.astype(float), []
+    for own in (slice(start, start + FACTOR_ROWS) for start in range(0, len(points), FACTOR_ROWS)):
+        strip, pivot = np.hsplit(kernel_block(points[own], points[: own.stop], bandwidth), [own.start])
+        for column, earlier, inverse in rows:
+            strip[:, column] = (strip[:, column] - strip[:, : column.start] @ earlier.T) @ inverse.T
+        inverse = inverse_factor(pivot + penalty * np.eye(len(pivot)) - strip @ strip.T)
+        alpha[own] = inverse @ (alpha[own] - strip @ alpha[: own.start])
+        rows.append((own, strip, inverse))
+    for own, strip, inverse in reversed(rows):
+        alpha[own] = alpha[own] @ inverse
+        alpha[: own.start] -= alpha[own] @ strip
+    return alpha

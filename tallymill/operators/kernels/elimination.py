@@ -1,85 +1,85 @@
 """Blocked Cholesky factorisation of kernel matrices that fit on no single machine.
 
 The points of a matrix K are cut into tiles. Below its blocks lie those of a *border* B, one row per further tile.
-Step c multiplies the blocks below the pivot (c, c) by its whitening into a *panel*, adds the panel's outer product to
-what is *explained* of all later blocks, and whitens what is left of the next pivot. The panels of the border then
-form F with F Fᵀ = B K⁻¹ Bᵀ, so nothing has to be substituted backwards.
+In step c, every row below c takes its block in column c, subtracts what its earlier *panels* and those of row c
+explain of it, and multiplies the rest by the whitening of the pivot (c, c), which gives its next panel. Row c + 1
+also whitens its own pivot. The panels of the border then form F with F Fᵀ = B K⁻¹ Bᵀ, so nothing has to be
+substituted backwards.
 
-The method is direct: it takes one stored step per column of tiles, whatever the data. Many matrices go through the
-same steps together. A task holds three blocks at a time, K itself is never stored, and only counts are collected.
+The method is direct: it takes one step per column of tiles, whatever the data. Many matrices go through the same steps
+together. A task streams over its row two blocks at a time. Each panel is written once, and K itself never.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallymill.execution import ScratchTable
+from tallymill.execution import scratch_folder
 from tallymill.operators.kernels.tiles import Cells, map_groups, merged, to_each
+from tallymill.sources.files import OwnFolder
+from tallymill.sources.parquet import read_parquet, write_parquet
 
 SHAPE = ["n_columns", "n_rows"]
 
-# A block of a panel goes along its row, and one of the border also stays. One of K goes down its mirror column too.
-_DESTINATIONS = """inline(concat(
-    transform(sequence(col + int(row < n_columns), least(row, n_columns - 1)), c -> (row AS r, c AS c, false AS m)),
-    if(row < n_columns, transform(sequence(row, n_rows - 1), r -> (r AS r, row AS c, true AS m)), array())
-)) AS (row, col, is_mirrored)"""
 
-
-def whiten_border(
+@contextmanager
+def whitened_border(
     tiles: DataFrame,
     keys: Sequence[str],
     block_of: Callable[[Cells, Cells], np.ndarray],
     whiten: Callable[[np.ndarray], np.ndarray],
-) -> ScratchTable:
-    """F, as the ``panel`` of each ``row`` of the border and each ``col``.
+) -> Iterator[DataFrame]:
+    """F, as the ``panel`` of each ``row`` of the border and each ``col``. It is stored until the ``with`` block ends.
 
     ``tiles`` has the ``keys`` of a matrix, its ``SHAPE``, a ``row`` and any packed cells. The first ``n_columns`` rows
     are those of K, and any row may be absent. ``block_of`` gives the block for the cells of a row and of a column.
     ``whiten`` gives a W for which W Wᵀ is the inverse of a pivot block.
     """
-    cells = [name for name, kind in tiles.dtypes if kind == "binary"]
-    place = f"{tiles.select(*keys, *SHAPE).schema.toNullable().toDDL()}, row int, col int"
-    widths, marked = dict(tiles.groupBy("n_columns").count().collect()), tiles.selectExpr("*", "true AS is_tile")
-    of_pivot = ["whitening", *(f"pivot_{name}" for name in cells)]
-
-    def multiply(parts: Iterator[Cells]) -> Iterator[Cells]:
-        if "is_tile" in (tile := merged(parts)) and "whitening" in tile:
-            block = block_of(tile, {name: tile.get(f"pivot_{name}") for name in cells}) - tile.get("explained", 0)
-            yield tile | {"panel": block @ tile["whitening"]}
+    spark, cells = tiles.sparkSession, [name for name, kind in tiles.dtypes if kind == "binary"]
+    header, of_pivot = [*keys, *SHAPE, "row"], ["whitening", *(f"pivot_{name}" for name in cells)]
+    arrays = ", ".join(f"{name} binary" for name in ("panel", *of_pivot))
+    schema = f"{tiles.select(header).schema.toNullable().toDDL()}, col int, {arrays}"
+    widths = dict(tiles.groupBy("n_columns").count().collect())
 
-    def update(parts: Iterator[Cells]) -> Iterator[Cells]:
-        block = merged(parts)
-        if "left" in block and "right" in block:
-            block["explained"] = block.get("explained", 0) + block["left"] @ block["right"].T
-        if "is_tile" in block:
-            whitening = whiten(block_of(block, block) - block.pop("explained", 0))
-            block |= dict(zip(of_pivot, [whitening, *map(block.get, cells)]))
-        if block.keys() & {"panel", "explained", "whitening"}:
-            yield block
+    def extend_row(step: int, parts: Iterator[Cells]) -> Iterator[Cells]:
+        by_column = (merged(some) for _, some in groupby(parts, lambda part: part.get("col")))
+        if "is_tile" not in (tile := next(by_column)):
+            return
+        own = block_of(tile, tile) if tile["row"] == step + 1 < tile["n_columns"] else None
+        rest = block_of(tile, {name: tile.get(f"pivot_{name}") for name in cells}) if "whitening" in tile else None
+        for column in by_column:
+            if rest is not None:
+                rest = rest - column["panel"] @ column["pivot_panel"].T
+            if own is not None:
+                own -= column["panel"] @ column["panel"].T
+        about = {name: tile[name] for name in header}
+        if rest is not None:
+            yield about | {"col": step, "panel": (panel := rest @ tile["whitening"])}
+            own = None if own is None else own - panel @ panel.T
+        if own is not None:
+            yield about | dict(zip(of_pivot, [whiten(own), *map(tile.get, cells)]))
 
-    def updated(parts: list[DataFrame], step: int) -> DataFrame:
-        pivots = marked.where(f"row = {step} AND row < n_columns").selectExpr("*", "row AS col")
-        n_blocks = sum(n_tiles * n_columns for n_columns, n_tiles in widths.items()) // 2 if parts else 0
-        schema = ", ".join([place, *(f"{name} binary" for name in ("panel", "explained", *of_pivot))])
-        return map_groups([pivots, *parts], [*keys, "row", "col"], update, schema, n_groups=n_blocks)
+    def extended(step: int, is_wanted: str, *others: DataFrame) -> DataFrame:
+        marked = tiles.selectExpr("*", "true AS is_tile", "int(NULL) AS col")
+        tables = [rows.where(is_wanted) for rows in (marked, *others)]
+        n_rows = sum(n_tiles for n_columns, n_tiles in widths.items() if n_columns > step)
+        return map_groups(tables, [*keys, "row"], partial(extend_row, step), schema, ["col"], n_rows)
 
-    def eliminated(blocks: DataFrame, step: int) -> DataFrame:
-        pivots = blocks.where(f"row = {step} AND col = {step}").drop("panel", "explained")
-        column = [marked.where(f"row > {step} AND n_columns > {step}"), to_each(pivots, "row", "n_rows", "col + 1")]
-        rest = []
-        if step:
-            column.append(blocks.where(f"row > {step} AND col = {step}").drop("panel", *of_pivot))
-            rest.append(blocks.where(f"col != {step}").drop(*of_pivot))
-        panel = map_groups(column, [*keys, "row"], multiply, f"{place}, panel binary", n_groups=sum(widths.values()))
-        sent = panel.selectExpr(*keys, *SHAPE, "panel AS block", _DESTINATIONS).selectExpr(
-            *(*keys, *SHAPE, "row", "col", f"if(col = {step}, block, NULL) AS panel"),
-            *(f"if(col > {step} AND NOT is_mirrored, block, NULL) AS left", "if(is_mirrored, block, NULL) AS right"),
-        )
-        return updated([sent, *rest], step + 1)
+    def below(rows: DataFrame, step: int, *columns: str) -> DataFrame:
+        return to_each(rows.where(f"row = {step}").selectExpr(*header, *columns), "row", "n_rows", first="row + 1")
 
-    stored = ScratchTable(eliminated(updated([], 0), 0))
-    for step in range(1, max(widths, default=1)):
-        stored, earlier = ScratchTable(eliminated(stored.rows, step)), stored
-        earlier.release()
-    return stored
+    own_folder = OwnFolder(spark, folder := scratch_folder(spark, "panels"))
+    own_folder.remove_at_exit()
+    stored = extended(-1, "row = 0")
+    for step in range(max(widths, default=1)):
+        pivots, panels = below(stored.where("col IS NULL"), step, *of_pivot), stored.where("col IS NOT NULL")
+        earlier = [panels.select(*header, "col", "panel"), below(panels, step, "col", "panel AS pivot_panel")]
+        rows = extended(step, f"row > {step} AND n_columns > {step}", pivots, *(earlier if step else []))
+        write_parquet(rows, f"{folder}/step={step}", compression="none")
+        stored = read_parquet(spark, folder, schema)
+    yield stored.where("row >= n_columns").select(*header, "col", "panel")
+    own_folder.remove()

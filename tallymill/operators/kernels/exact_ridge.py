@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from tallymill.execution import ScratchTable, materialize
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.kernels.arrays import inverse_factor, kernel_block, to_matrix
-from tallymill.operators.kernels.elimination import SHAPE, whiten_border
+from tallymill.operators.kernels.arrays import inverse_factor, kernel_block, kernel_strips, solve_ridge, to_matrix
+from tallymill.operators.kernels.elimination import SHAPE, whitened_border
 from tallymill.operators.kernels.landmarks import TRAIN_SHARE
-from tallymill.operators.kernels.sets import MAX_TASK_POINTS, PointSets
+from tallymill.operators.kernels.sets import PointSets
 from tallymill.operators.kernels.tiles import Cells, map_groups, merged, pack, to_each
 
-TILE_POINTS = 1024
+# One task takes a whole set up to this size. Half the kernel matrix of its training points is 400 MB.
+MAX_TASK_POINTS = 12_500
+TILE_POINTS = 1500
 
 _SCORED = "point_id bigint, set_id bigint, y double, prediction double, set_mse double"
 
 
 def _tiles(train: DataFrame, targets: DataFrame, tile_points: int) -> ScratchTable:
-    """Per set, rows of training points and then of targets. One more ``row``, the last, is left for the labels."""
+    """Per set, rows of training points and then of targets. A last ``row`` without points stands for the labels."""
     points = train.selectExpr("set_id", "point_id", "vec", "y", "true AS trains").unionByName(
         targets.selectExpr("set_id", "point_id", "vec", "0D AS y", "false AS trains")
     )
@@ -31,7 +33,8 @@ def _tiles(train: DataFrame, targets: DataFrame, tile_points: int) -> ScratchTab
     shapes = ScratchTable(points.groupBy("set_id").agg(*shape).where("n_columns > 0 AND n_rows > n_columns + 1"))
     row = "if(trains, pmod(hash(point_id), n_columns), n_columns + pmod(hash(point_id), n_rows - n_columns - 1))"
     dealt = lookup_join(points, shapes.rows, "set_id").withColumn("row", F.expr(row))
-    tiles = ScratchTable(pack(dealt, ["set_id", *SHAPE, "row"], "point_id", "vec", "y"))
+    packed = pack(dealt, ["set_id", *SHAPE, "row"], "point_id", "vec", "y")
+    tiles = ScratchTable(packed.unionByName(shapes.rows.selectExpr("*", "n_rows - 1 AS row"), allowMissingColumns=True))
     shapes.release()
     return tiles
 
@@ -58,21 +61,23 @@ def predict_across_tasks(
             yield {"point_id": tile["point_id"].tolist(), "prediction": predictions.tolist()}
 
     tiles = _tiles(train, targets, tile_points)
-    for_labels = tiles.rows.select("set_id", *SHAPE).distinct().withColumn("row", F.col("n_rows") - 1)
-    bordered = tiles.rows.drop("point_id").unionByName(for_labels, allowMissingColumns=True)
-    border = whiten_border(bordered, ["set_id"], block_of, whiten)
-    panels = border.rows.select("set_id", *SHAPE, "row", "col", "panel")
-    labels = panels.where("row = n_rows - 1").withColumnRenamed("panel", "labels")
-    ids = tiles.rows.where("row >= n_columns").select("set_id", "row", "point_id")
-    tables = [ids, panels.where("row < n_rows - 1"), to_each(labels, "row", "n_rows - 1", first="n_columns")]
-    schema = "point_id array<bigint>, prediction array<double>"
-    by_tile = map_groups(tables, ["set_id", "row"], predict, schema, order=["col"])
-    predictions = materialize(by_tile.select(F.inline(F.arrays_zip("point_id", "prediction"))))
+    with whitened_border(tiles.rows.drop("point_id"), ["set_id"], block_of, whiten) as panels:
+        labels = panels.where("row = n_rows - 1").withColumnRenamed("panel", "labels")
+        ids = tiles.rows.where("row >= n_columns").select("set_id", "row", "point_id")
+        tables = [ids, panels.where("row < n_rows - 1"), to_each(labels, "row", "n_rows - 1", first="n_columns")]
+        schema = "point_id array<bigint>, prediction array<double>"
+        by_tile = map_groups(tables, ["set_id", "row"], predict, schema, order=["col"])
+        predictions = materialize(by_tile.select(F.inline(F.arrays_zip("point_id", "prediction"))))
     tiles.release()
-    border.release()
     return predictions
 
 
+def fit_across_tasks(train: DataFrame, bandwidth: float, penalty: float, tile_points: int = TILE_POINTS) -> DataFrame:
+    """``set_id``, ``point_id`` and the ``alpha`` that solves ``(K + penalty I) alpha = y`` within each set."""
+    fitted = train.join(predict_across_tasks(train, train, bandwidth, penalty, tile_points), "point_id")
+    return fitted.select("set_id", "point_id", ((F.col("y") - F.col("prediction")) / penalty).alias("alpha"))
+
+
 def holdout_per_set(
     labelled: DataFrame,
     bandwidth: float,
@@ -97,9 +102,8 @@ def holdout_per_set(
             (train_x, test_x), (train_y, test_y) = (
                 np.split(values, [n_train]) for values in (to_matrix(points["vec"]), points["y"].to_numpy())
             )
-            system = kernel_block(train_x, train_x, bandwidth)
-            np.fill_diagonal(system, 1.0 + penalty)
-            predictions = kernel_block(test_x, train_x, bandwidth) @ np.linalg.solve(system, train_y)
+            alpha = solve_ridge(train_x, train_y, bandwidth, penalty)
+            predictions = np.concatenate([strip @ alpha for _, strip in kernel_strips(test_x, train_x, bandwidth)])
             errors = np.full(len(test), np.mean((test_y - predictions) ** 2))
         return test.append_column("prediction", pa.array(predictions)).append_column("set_mse", pa.array(errors))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.execution import ScratchTable, materialize
 from tallymill.operators.kernels.arrays import kernel_block
-from tallymill.operators.kernels.elimination import SHAPE, whiten_border
+from tallymill.operators.kernels.elimination import SHAPE, whitened_border
 from tallymill.operators.kernels.feature_maps import EIGENVALUE_FLOOR
 from tallymill.operators.kernels.tiles import Cells, map_groups, merged, pack, tile_pairs
 from tallymill.operators.ordering import with_position
@@ -48,8 +48,9 @@ def _landmark_tiles(points: DataFrame, budgets: Sequence[int], bandwidth: float)
 
 
 def _whiten(pivot: np.ndarray) -> np.ndarray:
+    """The symmetric root. Unlike the eigenvectors it is unique, so a task that runs again elsewhere gives the same."""
     values, vectors = np.linalg.eigh(pivot)
-    return vectors / np.sqrt(values.clip(min=EIGENVALUE_FLOOR))
+    return vectors / np.sqrt(values.clip(min=EIGENVALUE_FLOOR)) @ vectors.T
 
 
 def nystrom_errors(points: DataFrame, tiles: DataFrame, budgets: Sequence[int], bandwidth: float) -> DataFrame:
@@ -77,13 +78,11 @@ def nystrom_errors(points: DataFrame, tiles: DataFrame, budgets: Sequence[int],
 
     of_points = _per_budget(tiles, budgets).select(*TRIAL, *SHAPE, F.expr("n_columns + tile AS row"), "vec")
     bordered = ScratchTable(_landmark_tiles(points, budgets, bandwidth).unionByName(of_points))
-    border = whiten_border(bordered.rows, TRIAL, block_of, _whiten)
-    place = "row - n_columns AS tile", "n_rows - n_columns AS n_tiles", "col"
-    features = border.rows.selectExpr(*TRIAL, *place, "panel")
-    tables = [*tile_pairs(tiles, "vec"), *tile_pairs(features, "panel")]
-    schema = "set_id bigint, budget bigint, error double, exact double"
-    sums = map_groups(tables, ["set_id", "left", "right"], measure, schema, order=["budget", "col"])
-    errors = materialize(sums.groupBy(*TRIAL).agg(F.expr("sqrt(sum(error) / sum(exact)) AS error")))
+    with whitened_border(bordered.rows, TRIAL, block_of, _whiten) as border:
+        features = border.selectExpr(*TRIAL, "row - n_columns AS tile", "n_rows - n_columns AS n_tiles", "col", "panel")
+        tables = [*tile_pairs(tiles, "vec"), *tile_pairs(features, "panel")]
+        schema = "set_id bigint, budget bigint, error double, exact double"
+        sums = map_groups(tables, ["set_id", "left", "right"], measure, schema, order=["budget", "col"])
+        errors = materialize(sums.groupBy(*TRIAL).agg(F.expr("sqrt(sum(error) / sum(exact)) AS error")))
     bordered.release()
-    border.release()
     return errors

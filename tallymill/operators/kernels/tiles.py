@@ -21,7 +21,6 @@ TILE = ["set_id", "tile"]
 
 MIN_TILES = 3
 MIN_TILE_POINTS = 1000
-GROUPS_PER_TASK = 4
 
 Cells = dict[str, Any]
 
@@ -57,8 +56,8 @@ def map_groups(
 ) -> DataFrame:
     """Stream the rows of all tables that share their ``keys`` through ``function``, without their null cells.
 
-    What it yields is cut down to ``schema``, with the keys filled in. Spark cannot foresee how large the arrays will
-    be, so where it is known, the rough number of groups keeps each task's output small.
+    What it yields is cut down to ``schema``, with the keys filled in. With ``n_groups`` there are as many tasks, and
+    consecutive numbers in the last key go to different ones, which hashing would not ensure.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -69,9 +68,10 @@ def map_groups(
                 yield pa.RecordBatch.from_pylist([cells], arrow_schema)
 
     together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
-    n_tasks = n_groups // GROUPS_PER_TASK
-    is_many = n_tasks > parallelism(together.sparkSession)
-    grouped = together.repartition(n_tasks, *keys) if is_many else spread_by(together, *keys)
+    if n_groups:
+        grouped = together.repartitionById(n_groups, F.pmod(F.hash(*keys[:-1]), n_groups) + F.col(keys[-1]))
+    else:
+        grouped = spread_by(together, *keys)
     return grouped.sortWithinPartitions(*keys, *order).mapInArrow(each_group, schema)
 
 

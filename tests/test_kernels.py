@@ -1,16 +1,17 @@
 """Kernel jobs against dense linear algebra on all points at once."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tallymill.operators.kernels import bandwidth, budget, elimination, sets, tiled_nystrom
-from tallymill.operators.kernels.arrays import kernel_block
+from tallymill.operators.kernels.arrays import kernel_block, solve_ridge
 from tallymill.operators.kernels.bandwidth import median_bandwidth
 from tallymill.operators.kernels.budget import search_budgets
 from tallymill.operators.kernels.cell_pairs import CellPairs
-from tallymill.operators.kernels.exact_ridge import holdout_per_set, predict_across_tasks
+from tallymill.operators.kernels.exact_ridge import fit_across_tasks, holdout_per_set, predict_across_tasks
 from tallymill.operators.kernels.feature_maps import FOURIER_METHODS, FourierMap, NystromMap
 from tallymill.operators.kernels.gram import cross_kernel, kernel_matrix, predict_from_matrix
 from tallymill.operators.kernels.pairs import relative_error
@@ -93,6 +94,13 @@ def test_kernel_values_stay_exact_among_outliers(distance, n_far):
         np.testing.assert_allclose(kernel_block(x, x, 3), kernel(x, x), atol=1e-12, rtol=0)
 
 
+@pytest.mark.parametrize("n_points", [1, 384, 1000])
+def test_the_blocked_solver_of_one_task_equals_the_dense_one(n_points):
+    x = np.random.default_rng(0).normal(size=(n_points, 3)).round()
+    y = np.sin(np.arange(n_points))
+    np.testing.assert_allclose(solve_ridge(x, y, 3, 0.01), dual_coefficients(kernel(x, x), y), atol=1e-8, rtol=0)
+
+
 def test_exact_ridge_per_set(spark, tables_dir):
     assert_rows(regression.ridge_exact_holdout(spark, tables_dir), expected_holdout(Points(tables_dir, "isfinite(y)")))
 
@@ -115,8 +123,8 @@ def test_both_solvers_agree_on_sets_of_many_tiles(spark, frame):
 
 
 def test_tiled_ridge_takes_fixed_steps_even_with_copies_and_extreme_labels(frame, monkeypatch):
-    rows, expected, stored, store = [], [], [], elimination.ScratchTable
-    monkeypatch.setattr(elimination, "ScratchTable", lambda table: stored.append(table) or store(table))
+    rows, expected, write = [], [], Mock(wraps=elimination.write_parquet)
+    monkeypatch.setattr(elimination, "write_parquet", write)
     for set_id, (n_distinct, scale) in enumerate([(1, 1.0), (7, 1e6), (60, 0.0)]):
         random, ids = np.random.default_rng(2), range(60 * set_id, 60 * set_id + 60)
         x, y = random.normal(size=(n_distinct, 3))[np.arange(60) % n_distinct], scale * random.normal(size=60)
@@ -124,7 +132,7 @@ def test_tiled_ridge_takes_fixed_steps_even_with_copies_and_extreme_labels(frame
         expected += zip(ids, kernel(x, x) @ dual_coefficients(kernel(x, x), y))
     points = frame(rows, POINTS)
     assert_rows(predict_across_tasks(points, points, 3, 0.01, tile_points=20), expected)
-    assert len(stored) == 3
+    assert write.call_count == 3
 
 
 def test_tiled_ridge_with_empty_tiles_and_sets_that_lack_a_side(frame):
@@ -136,6 +144,13 @@ def test_tiled_ridge_with_empty_tiles_and_sets_that_lack_a_side(frame):
     assert rows_of(predict_across_tasks(train.limit(0), targets, 3, 0.01)) == []
 
 
+def test_tiled_ridge_gives_the_dual_coefficients(frame):
+    x = np.random.default_rng(6).normal(size=(80, 3))
+    points = frame(zip(range(80), [5] * 80, x.tolist(), x[:, 0]), POINTS)
+    expected = zip([5] * 80, range(80), dual_coefficients(kernel(x, x), x[:, 0]))
+    assert_rows(fit_across_tasks(points, 3, 0.01, tile_points=40), expected)
+
+
 def test_budget_search(spark, tables_dir):
     assert_rows(similarity.kernel_budget_search(spark, tables_dir), expected_budgets(Points(tables_dir), 0.1))
 
