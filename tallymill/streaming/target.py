@@ -78,13 +78,15 @@ class Target:
     ) -> StreamingQuery:
         """Call ``publish(rows, batch_id)`` for every batch.
 
-        A ``small_state`` gets few partitions, so as not to commit thousands of nearly empty stores in every batch.
-        A ``growing_state`` is kept on disk rather than in memory.
+        A ``growing_state`` is kept on disk rather than in memory, in one partition per core. A ``small_state`` gets
+        fewer, so as not to commit thousands of nearly empty stores in every batch.
         """
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.path}/progress")
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        few = {"spark.sql.shuffle.partitions": math.ceil(parallelism(self.spark) / CORES_PER_SMALL_STATE_PARTITION)}
-        settings = (few if small_state else {}) | (ON_DISK_STATE if growing_state else {})
+        settings = dict(ON_DISK_STATE) if growing_state else {}
+        if small_state or growing_state:
+            cores_each = CORES_PER_SMALL_STATE_PARTITION if small_state else 1
+            settings["spark.sql.shuffle.partitions"] = math.ceil(parallelism(self.spark) / cores_each)
         # A query copies the session's settings as it starts, so the change can be undone at once.
         with session_settings(stream.sparkSession, settings):
             return writer.foreachBatch(publish).start()

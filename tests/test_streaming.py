@@ -1,5 +1,6 @@
 """Streaming jobs end in the same tables wherever they are stopped, and keep no more than they need."""
 
+import pickle
 import random
 from collections import Counter, defaultdict, deque
 from datetime import datetime, timedelta
@@ -157,8 +158,9 @@ def test_sliding_figures_equal_those_of_a_queue_per_key(feed, tiny_blocks, monke
 def test_the_state_gets_only_the_tail_of_a_frequent_key():
     places = random.Random(0).sample(range(30_000), 30_000)
     rows = pa.table({"key": [min(place, 2) for place in places], "place": places, "value": [0.5] * 30_000})
-    kept = pa.Table.from_batches(sliding.tails(rows.to_batches(1000), 4))["place"].to_pylist()
-    assert kept == [0, 1, *range(29_996, 30_000)]
+    reduced = rows_of(pa.Table.from_batches(sliding.tails(rows.to_batches(1000), 4)))
+    kept = sorted(place for _, tail in reduced for place, _ in pickle.loads(tail))
+    assert len(reduced) == 3 and kept == [0, 1, *range(29_996, 30_000)]
 
 
 def test_the_windows_of_a_frequent_key_are_shared_among_tasks(feed, tmp_path, tiny_blocks):
