@@ -22,12 +22,10 @@ _ROW_BITS = 2**33 - 1
 def _one_split_per_task(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """A scan for which opening a file costs as much as a full split, so that Spark never packs two into a task.
 
-    A scan takes these settings from the session that made it. So it is made in a session of its own, and the
-    caller's other scans stay as they are.
+    A scan takes these settings from the session that made it. So it is made in a copy of the session and then
+    handed back, and the caller's other scans stay as they are.
     """
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     source, size = scan(own), spark._jconf.filesMaxPartitionBytes()
     if not source.isStreaming:
         size = min(size, max(estimated_bytes(source.select("value")) // parallelism(spark) + 1, SMALLEST_SPLIT_BYTES))
