@@ -3,6 +3,9 @@
 A split pattern cuts each text into pieces that no token crosses. The distinct pieces of a batch are encoded together
 by the tree reduction of :mod:`tallymill.llm.merge_tree`, so an unbroken piece of n bytes takes about log n steps.
 Every row is handled by itself, and nothing is shuffled.
+
+Which characters are letters or digits comes from the Unicode tables of the ``regex`` package. A character that is
+newer than the tables of a given ``tiktoken`` release may be split differently there.
 """
 
 from collections.abc import Iterator
