@@ -43,19 +43,23 @@ def _digests(turns: DataFrame) -> DataFrame:
     return turns.where(F.isnotnull("conv_id")).select(F.col("conv_id").cast("bigint"), "turn", digest, n_words)
 
 
-def _steps(digests: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Every turn with its ``depth`` and what it adds to the key, and an empty step at depth 0 per conversation."""
+def _steps(digests: DataFrame) -> DataFrame:
+    """Every turn with its ``depth`` and what it adds to the key."""
     numbered = with_position(digests, ["turn", "digest"], ["conv_id"]).withColumn("depth", F.col("position") + 1)
     hashes = (F.xxhash64("depth", F.substring("digest", start, 8)).alias(name) for start, name in zip((1, 9), _STEP))
-    ids = digests.select("conv_id")
-    ids = ids if conv_ids is None else ids.union(conv_ids.select(F.col("conv_id").cast("bigint")).dropna())
-    starts = ids.distinct().selectExpr("conv_id", *(f"0L AS {name}" for name in ("depth", "n_words", *_STEP)))
-    return numbered.select("conv_id", "depth", "n_words", *hashes).unionByName(starts)
+    return numbered.select("conv_id", "depth", "n_words", *hashes)
+
+
+def _endings(steps: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+    parts = steps.select("conv_id", *_STEP)
+    if conv_ids is not None:
+        parts = parts.union(conv_ids.selectExpr("bigint(conv_id) AS conv_id", "0L", "0L").dropna(subset="conv_id"))
+    return parts.groupBy("conv_id").agg(*_xors(_STEP, KEY))
 
 
 def _prefixes(steps: DataFrame) -> DataFrame:
     """The steps with the ``KEY`` of the prefix that each ends."""
-    blocked = steps.withColumn("block", F.expr(f"depth div {BLOCK_TURNS}"))
+    blocked = steps.withColumn("block", F.expr(f"(depth - 1) div {BLOCK_TURNS}"))
     sums = blocked.groupBy("conv_id", "block").agg(F.count("*").alias("size"), *_xors(_STEP, _STEP))
     before = _xors(_STEP, [f"{name}_before" for name in KEY], Window.partitionBy("conv_id").orderBy("block"))
     carried = sums.where(F.col("size") == BLOCK_TURNS).select("conv_id", F.expr("block + 1 AS block"), *before)
@@ -64,9 +68,10 @@ def _prefixes(steps: DataFrame) -> DataFrame:
     return rows.selectExpr(*steps.columns, *(f"{name} ^ coalesce({name}_before, 0) AS {name}" for name in KEY))
 
 
-def _distinct_prefixes(steps: DataFrame) -> DataFrame:
-    members = F.min("conv_id").alias("node"), F.count("*").alias("n_convs")
-    return _prefixes(steps).groupBy(*KEY, *_STEP, "depth", "n_words").agg(*members)
+def _distinct_prefixes(steps: DataFrame, endings: DataFrame) -> DataFrame:
+    about, members = [*KEY, *_STEP, "depth", "n_words"], [F.min("conv_id").alias("node"), F.count("*").alias("n_convs")]
+    root = endings.agg(*members).where("n_convs > 0").withColumns(dict.fromkeys(about, F.expr("0L")))
+    return _prefixes(steps).groupBy(*about).agg(*members).unionByName(root)
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
@@ -125,10 +130,10 @@ def build(turns: DataFrame, conv_ids: DataFrame | None = None) -> PrefixTrie:
     conversation, other columns are ignored, and without any conversation there is not even a root.
     """
     digests = ScratchTable(_digests(turns))
-    steps = ScratchTable(_steps(digests.rows, conv_ids))
+    steps = ScratchTable(_steps(digests.rows))
     digests.release()
-    endings = materialize(steps.rows.groupBy("conv_id").agg(*_xors(_STEP, KEY)))
-    distinct = ScratchTable(_distinct_prefixes(steps.rows))
+    endings = materialize(_endings(steps.rows, conv_ids))
+    distinct = ScratchTable(_distinct_prefixes(steps.rows, endings))
     steps.release()
     linked = ScratchTable(_with_parents(distinct.rows))
     distinct.release()
