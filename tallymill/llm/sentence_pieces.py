@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import Words, as_lists, bounded, bytes_of, offsets_of, portions, texts_of
+from tallymill.llm.batches import Words, as_lists, bounded, bytes_of, offsets_of, texts_of
 from tallymill.llm.documents import doc_id, on_all_cores
 from tallymill.llm.lattice import Lattice, Vocabulary, lattices
 from tallymill.llm.merge_order import MergeOrder
