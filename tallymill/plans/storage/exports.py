@@ -18,7 +18,7 @@ from tallymill.sources import files
 from tallymill.sources.csv_files import csv_columns, read_csv, write_csv
 from tallymill.sources.feather import feather_columns, read_feather, write_feather
 from tallymill.sources.footers import read_footers, summarize_footers
-from tallymill.sources.inferred_csv import describe_columns, with_inferred_types
+from tallymill.sources.inferred_csv import describe_columns, store_with_inferred_types
 from tallymill.sources.parquet import parquet_columns, read_by_key, read_parquet, store, write_by_key, write_parquet
 from tallymill.sources.reports import write_markdown, write_measured
 from tallymill.sources.split_csv import read_csv_text
@@ -154,10 +154,10 @@ def parquet_footer_audit(
 
 
 def _store_typed(texts: DataFrame, output: str | None) -> DataFrame:
-    spark, typed = texts.sparkSession, with_inferred_types(texts)
-    with job_folder(spark, output, "inferred-load") as folder:
-        files.write_json(spark, f"{folder}/metrics.json", write_measured(typed, f"{folder}/table", write_parquet))
-    return read_parquet(spark, f"{folder}/table", typed.schema)
+    with job_folder(texts.sparkSession, output, "inferred-load") as folder:
+        table, metrics = store_with_inferred_types(texts, f"{folder}/table")
+        files.write_json(texts.sparkSession, f"{folder}/metrics.json", metrics)
+    return table
 
 
 def load_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
@@ -165,7 +165,7 @@ def load_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None
 
     The output holds ``table``, and its rows, columns and bytes in ``metrics.json``.
     """
-    return describe_columns(_store_typed(read_csv_text(spark, csv_dir), output))
+    return describe_columns(_store_typed(read_csv_text(spark, csv_dir, strict=False), output))
 
 
 def load_csv_file(spark: SparkSession, csv_file: str, output: str | None = None) -> DataFrame:
@@ -173,7 +173,7 @@ def load_csv_file(spark: SparkSession, csv_file: str, output: str | None = None)
 
     All cores share the file, though its records may span lines. The output holds ``table`` and ``metrics.json``.
     """
-    return _store_typed(read_csv_text(spark, csv_file, record_no="record_no"), output)
+    return _store_typed(read_csv_text(spark, csv_file, record_no="record_no", strict=False), output)
 
 
 def superseded_versions(spark: SparkSession, output: str) -> DataFrame:

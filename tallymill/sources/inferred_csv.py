@@ -1,13 +1,23 @@
 """Types for CSV files whose schema nobody declared, inferred from every value of every file.
 
-Spark's own inference trims numbers, takes many spellings of times and offers no say in the order of the types.
+Spark's own inference trims numbers, takes many spellings of times, offers no say in the order of the types, and reads
+everything twice. Here a few records propose the types, and all records are checked against them while they are
+written. Only if one objects is the table written a second time, with the types that this check has found.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.functions.numeric import finite
 from tallymill.functions.temporal import DAY_PATTERN
+from tallymill.sources import files
+from tallymill.sources.parquet import read_parquet, write_parquet
+from tallymill.sources.reports import write_measured
+
+PROPOSING_VALUES = 20_000
 
 # The types in the order in which they are tried, with how a value of each must be written.
 SPELLINGS = {
@@ -16,31 +26,73 @@ SPELLINGS = {
     "timestamp_ntz": rf"{DAY_PATTERN} \d\d:\d\d:\d\d(?:\.\d+)?",
 }
 
+# A set of types is an integer with a bit for each, so the types that fit a column are a bitwise AND over its values.
+_BITS = {kind: 1 << bit for bit, kind in enumerate(SPELLINGS)}
+_IMPLIED = _BITS | {"bigint": _BITS["bigint"] | _BITS["double"]}
+_NO_VALUE = sum(_BITS.values())
+
 
 def _by_position(df: DataFrame) -> DataFrame:
     """Headers may hold dots, blanks or backticks."""
     return df.toDF(*(f"c{number}" for number in range(len(df.columns))))
 
 
-def _fitting_types(text: Column) -> Column:
-    """One bit for each type that a value fits, so that those of a column are a bitwise AND."""
-    fits = [text.rlike(rf"\A(?:{pattern})\z") & F.isnotnull(text.try_cast(kind)) for kind, pattern in SPELLINGS.items()]
-    return sum(fit.cast("int") * 2**bit for bit, fit in enumerate(fits))
-
-
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Cast each column of text to the first type that fits all its values, if it has any. Empty text is null."""
-    plain = _by_position(texts)
-    is_text = [kind == "string" for _, kind in plain.dtypes]
-    every = F.array(*(plain[position] if flag else F.lit("") for position, flag in enumerate(is_text)))
-    values = plain.select(F.posexplode(every).alias("position", "text")).where("text != ''")
-    fits = dict(values.groupBy("position").agg(F.bit_and(_fitting_types(F.col("text")))).collect())
-
-    def typed(position: int, name: str) -> Column:
-        kind = next((kind for bit, kind in enumerate(SPELLINGS) if fits.get(position, 0) >> bit & 1), "string")
-        return (F.nullif(plain[position], F.lit("")).cast(kind) if is_text[position] else plain[position]).alias(name)
-
-    return plain.select(*(typed(position, name) for position, name in enumerate(texts.columns)))
+def _fitting_types(text: Column, possible: int) -> Column:
+    """Which of the ``possible`` types a value fits. The first match settles it, so most values meet one pattern."""
+    fitting = F.when(F.coalesce(text, F.lit("")) == "", possible)
+    for kind, pattern in SPELLINGS.items():
+        if possible & _BITS[kind]:
+            is_spelled = text.rlike(rf"\A(?:{pattern})\z")
+            fits = is_spelled if kind == "double" else is_spelled & F.isnotnull(text.try_cast(kind))
+            fitting = fitting.when(fits, possible & _IMPLIED[kind])
+    return fitting.otherwise(0)
+
+
+def _proposed(plain: DataFrame) -> list[int]:
+    """Per column, the types that fit the first values read. Only as many tasks run as it takes to find those."""
+    possible = [_NO_VALUE if kind == "string" else 0 for _, kind in plain.dtypes]
+    values = plain.selectExpr(f"posexplode(array({', '.join(f'string({name})' for name in plain.columns)}))")
+    for position, types in values.select("pos", _fitting_types(F.col("col"), _NO_VALUE)).take(PROPOSING_VALUES):
+        possible[position] &= types
+    return possible
+
+
+def _narrowed(possible: Sequence[int]) -> Column:
+    """The aggregate that leaves, of each column's ``possible`` types, those that fit all its values."""
+    narrowed = (
+        F.coalesce(F.bit_and(_fitting_types(F.col(f"c{number}"), types)), F.lit(types)) if types else F.lit(0)
+        for number, types in enumerate(possible)
+    )
+    return F.concat_ws(",", *narrowed).alias("types")
+
+
+def _first_types(possible: Sequence[int]) -> list[str]:
+    known = (0 if types == _NO_VALUE else types for types in possible)
+    return [next((kind for kind, bit in _BITS.items() if types & bit), "string") for types in known]
+
+
+def _typed(plain: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    texts = {name: kind for (name, given), kind in zip(plain.dtypes, kinds) if given == "string"}
+    return plain.withColumns({name: F.nullif(name, F.lit("")).try_cast(kind) for name, kind in texts.items()})
+
+
+def store_with_inferred_types(texts: DataFrame, path: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Write a new Parquet folder in which each column of text has the first type that fits all its values.
+
+    Empty text is null, and a column without values stays text. Returns the table as read back, and its rows, columns
+    and bytes with the number of ``passes`` that it took, one or two.
+    """
+    spark, plain = texts.sparkSession, _by_position(texts)
+    possible, written, metrics = _proposed(plain), None, {"passes": 0}
+    own = files.OwnFolder(spark, drafts := files.draft_beside(path))
+    while (kinds := _first_types(possible)) != written:
+        check, draft = Observation(), f"{drafts}/{metrics['passes']}"
+        typed = _typed(plain.observe(check, _narrowed(possible)), kinds).toDF(*texts.columns)
+        metrics = write_measured(typed, draft, write_parquet) | {"path": path, "passes": metrics["passes"] + 1}
+        possible, written = list(map(int, check.get["types"].split(","))), kinds
+    files.rename(spark, draft, path)
+    own.remove()
+    return read_parquet(spark, path, typed.schema), metrics
 
 
 def describe_columns(table: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
-"""RFC 4180 files of unknown schema, read in parallel although their quoted fields may span lines.
+"""CSV files of unknown schema, read in parallel although their quoted fields may span lines.
 
-Spark gives such a file to a single task, because a line break ends a record only if an even number of quotes comes
-before it. That parity is a prefix sum. So each range of bytes is first surveyed for both cases, that it starts
-outside quotes and that it starts inside. A window over these few numbers per range picks the true case, which gives
-every range the span of the records that end in it and the number of the first. Then the spans are parsed side by
-side, and no record is shuffled.
+Spark gives such a file to a single task, because a line break ends a record only outside quotes. But a run of quotes
+can do just three things. An even run changes nothing. An odd one at the start of a field leads from outside to
+inside or back. Any other odd one ends outside, whether it closes a field or is a stray, as in ``5" disk``. So the
+state is a prefix sum that starts anew at the last of those.
+
+Each range of bytes is first surveyed for both cases, that it starts outside quotes and that it starts inside. A window
+over these few numbers per range picks the true case, which gives every range the span of the records that end in it
+and the number of the first. Then the spans are parsed side by side, and no record is shuffled.
 """
 
 import codecs
+import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,61 +34,91 @@ MAX_RECORD_BYTES = 1 << 30
 QUOTE, COMMA, CR, LF = b'",\r\n'
 
 # The arrays hold a figure for a start outside quotes, and one for a start inside.
-_SURVEY = """file string, start bigint, is_last boolean, n_quotes bigint, header array<string>,
-    n_ends array<bigint>, n_blank array<bigint>, last_end array<bigint>"""
+_SURVEY = """file string, start bigint, is_last boolean, header array<string>,
+    n_ends array<bigint>, n_blank array<bigint>, last_end array<bigint>, ends_inside array<bigint>"""
 
 
-def _read(file: str, start: int, stop: int | None) -> Iterator[bytes]:
-    """The bytes of a range, a few at a time. The last range of a file always ends with a line break."""
-    system, name = arrow_location(file)
+def _lines(file: str, start: int, stop: int | None) -> Iterator[tuple[bytes, int]]:
+    """The lines that start in a range, a few at a time, with the offset after them. Each ends with a line feed."""
+    (system, name), at, end = arrow_location(file), max(start - 1, 0), math.inf if stop is None else stop
     with system.open_input_file(name) if start else system.open_input_stream(name) as source:
+        reader = io.BufferedReader(source, MIN_RANGE_BYTES)
         if start:
-            source.seek(start)
-        left, last = math.inf if stop is None else stop - start, LF
-        while data := source.read(min(READ_BYTES, left)):
-            left, last = left - len(data), data[-1]
-            yield data
-        if stop is None and last != LF:
-            yield b"\n"
+            reader.seek(at)
+            at += len(reader.readline(-1 if stop is None else stop - at))
+        while at < end and (data := reader.read(min(READ_BYTES, end - at))):
+            if data[-1] != LF:
+                if len(rest := reader.readline(MAX_RECORD_BYTES)) == MAX_RECORD_BYTES:
+                    raise ValueError(f"a line of {file} is longer than {MAX_RECORD_BYTES} bytes")
+                data += rest.removesuffix(b"\n") + b"\n"
+            yield data if at else data.removeprefix(codecs.BOM_UTF8), at + len(data)
+            at += len(data)
 
 
-def _line_ends(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Where the line feeds are, the parity of the quotes before each, and the number of quotes."""
-    quotes, ends = np.flatnonzero(data == QUOTE), np.flatnonzero(data == LF)
-    return ends, np.searchsorted(quotes, ends) % 2, len(quotes)
+def _is_mark(values: np.ndarray) -> np.ndarray:
+    return (values == COMMA) | (values == LF)
 
 
 def _is_blank(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return data[ends - 1 - (data[ends - 1] == CR)] == LF
 
 
-def _whole_records(reads: Iterable[bytes]) -> Iterator[bytes]:
-    """The same bytes, which start with a record, cut only where records end."""
-    rest, parity = bytearray(), 0
-    for data in reads:
-        ends, parities, n_quotes = _line_ends(np.frombuffer(data, np.uint8))
-        if cut := ends[parities == parity].max(initial=-1) + 1:
-            yield bytes(rest) + data[:cut]
+class _Quotes:
+    """The runs of quotes in whole lines, and whether one is ``inside`` quotes before each run and after the last."""
+
+    def __init__(self, lines: bytes, starts_inside: int = 0):
+        self.data = data = np.frombuffer(lines, np.uint8)
+        # The data end with a line feed, so one also seems to come before them.
+        self._places = np.flatnonzero(data == QUOTE)
+        firsts = np.flatnonzero(data[self._places - 1] != QUOTE)
+        self._starts, self._sizes = self._places[firsts], np.diff(firsts, append=len(self._places))
+        is_odd, begins_field = self._sizes % 2 == 1, _is_mark(data[self._starts - 1])
+        flips = np.cumsum(is_odd & begins_field)
+        forgotten = np.maximum.accumulate(np.where(is_odd & ~begins_field, flips, -starts_inside))
+        self.inside = np.append(starts_inside, (flips - forgotten) % 2)
+        self._is_stray = (self.inside[:-1] == 0) & ~begins_field
+
+    def outside(self, is_wanted: np.ndarray) -> np.ndarray:
+        """The places of the wanted bytes that are not quoted."""
+        places = np.flatnonzero(is_wanted)
+        return places[self.inside[np.searchsorted(self._starts, places)] == 0]
+
+    def syntax(self) -> np.ndarray:
+        """The places of the quotes that open, close or escape, and so are no part of a value."""
+        n_kept = np.where(self._is_stray, self._sizes, (self._sizes - 1 + self.inside[:-1]) // 2)
+        return self._places[self._places >= np.repeat(self._starts + n_kept, self._sizes)]
+
+    def misplaced(self) -> np.ndarray:
+        """The places of the runs that RFC 4180 forbids: strays, and closing quotes that do not end their field."""
+        stops = self._starts + self._sizes
+        ends_field = _is_mark(self.data[stops + (self.data[stops] == CR)])
+        return self._starts[self._is_stray | ((self.inside[1:] == 0) & ~ends_field)]
+
+
+def _whole_records(file: str, start: int, stop: int | None) -> Iterator[bytes]:
+    """The bytes of a span that starts with a record, cut only where records end."""
+    rest, inside = bytearray(), 0
+    for lines, _ in _lines(file, start, stop):
+        quotes = _Quotes(lines, inside)
+        if cut := quotes.outside(quotes.data == LF).max(initial=-1) + 1:
+            yield bytes(rest) + lines[:cut]
             rest.clear()
-        rest += data[cut:]
-        parity = (parity + n_quotes) % 2
+        rest += lines[cut:]
+        inside = quotes.inside[-1]
         if len(rest) > MAX_RECORD_BYTES:
             break
     if rest:
         raise ValueError(f"a quote is never closed in the record that starts {bytes(rest[:60])}")
 
 
-def _fields(records: bytes, width: int | None = None) -> pa.Array:
+def _fields(records: bytes, width: int | None = None, strict: bool = False) -> pa.Array:
     """The unquoted fields of whole records, in order. A blank line is a record only among those of one field."""
-    data = np.frombuffer(records, np.uint8)
-    quotes, marks = np.flatnonzero(data == QUOTE), np.flatnonzero((data == COMMA) | (data == LF))
-    opening, closing, marks = quotes[::2], quotes[1::2], marks[np.searchsorted(quotes, marks) % 2 == 0]
-    # The data end with a line feed, so one also seems to come before them.
-    neighbours = np.append(data[opening - 1], data[closing + 1 + (data[closing + 1] == CR)])
-    if len(stray := np.append(opening, closing)[~np.isin(neighbours, [COMMA, LF, QUOTE])]):
-        raise ValueError(f"a quote stands within a field at {records[max(stray.min() - 30, 0) : stray.min() + 30]}")
+    data = (quotes := _Quotes(records)).data
+    if strict and len(stray := quotes.misplaced()):
+        raise ValueError(f"a quote stands within a field at {records[max(stray[0] - 30, 0) : stray[0] + 30]}")
+    marks = quotes.outside(_is_mark(data))
     ends = marks[data[marks] == LF]
-    dropped = np.concatenate([marks, closing, opening[data[opening - 1] != QUOTE], ends[data[ends - 1] == CR] - 1])
+    dropped = np.concatenate([marks, quotes.syntax(), ends[data[ends - 1] == CR] - 1])
     if width and width > 1:
         marks = np.delete(marks, np.searchsorted(marks, ends[_is_blank(data, ends)]))
     counts = np.diff(np.flatnonzero(data[marks] == LF), prepend=-1)
@@ -95,31 +129,33 @@ def _fields(records: bytes, width: int | None = None) -> pa.Array:
 
 
 def _header(file: str) -> list[str] | None:
-    if not (records := next(_whole_records(_read(file, 0, None)), b"").removeprefix(codecs.BOM_UTF8)):
+    if not (records := next(_whole_records(file, 0, None), b"")):
         return None
-    ends, parities, _ = _line_ends(np.frombuffer(records, np.uint8))
-    return _fields(records[: ends[parities == 0][0] + 1]).to_pylist()
+    quotes = _Quotes(records)
+    return _fields(records[: quotes.outside(quotes.data == LF)[0] + 1]).to_pylist()
 
 
 def _survey(file: str, start: int, stop: int | None) -> dict:
-    n_ends, n_blank, last_end = figures = np.zeros((3, 2), np.int64)
-    before, at, n_quotes = b"".join(_read(file, max(start - 2, 0), start)).rjust(2), start, 0
-    for data in _read(file, start, stop):
-        padded = np.frombuffer(before + data, np.uint8)
-        ends, parities, n_more = _line_ends(padded[2:])
-        cases = (parities + n_quotes) % 2
-        n_ends += np.bincount(cases, minlength=2)
-        n_blank += np.bincount(cases[_is_blank(padded, ends + 2)], minlength=2)
-        np.maximum.at(last_end, cases, at + ends + 1)
-        before, at, n_quotes = padded[-2:].tobytes(), at + len(data), n_quotes + n_more
-    about = {"file": file, "start": start, "is_last": stop is None, "n_quotes": n_quotes}
-    return about | dict(zip(("n_ends", "n_blank", "last_end"), figures), header=None if start else _header(file))
+    n_ends, n_blank, last_end, inside = figures = np.array([[0, 0], [0, 0], [0, 0], [0, 1]])
+    for lines, after in _lines(file, start, stop):
+        # Both cases meet at the first closing quote, and are one from there on.
+        for state, cases in [(state, inside == state) for state in set(inside)]:
+            quotes = _Quotes(lines, state)
+            if len(ends := quotes.outside(quotes.data == LF)):
+                n_ends[cases] += len(ends)
+                n_blank[cases] += _is_blank(quotes.data, ends).sum()
+                last_end[cases] = after - len(lines) + ends[-1] + 1
+            inside[cases] = quotes.inside[-1]
+    about = {"file": file, "start": start, "is_last": stop is None, "header": None if start else _header(file)}
+    return about | dict(zip(("n_ends", "n_blank", "last_end", "ends_inside"), figures))
 
 
 def _spans(surveys: DataFrame, width: int) -> DataFrame:
     """``file``, ``start``, ``stop`` and the ``first_no`` of stretches of whole records. A header has the number 0."""
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    cased = surveys.withColumn("case", (F.coalesce(F.sum("n_quotes").over(earlier), F.lit(0)) % 2).cast("int"))
+    summed = surveys.withColumn("flips", F.coalesce(F.sum(F.expr("ends_inside[0]")).over(earlier), F.lit(0)))
+    forgotten = F.coalesce(F.max(F.expr("if(ends_inside[0] = ends_inside[1], flips, 0)")).over(earlier), F.lit(0))
+    cased = summed.withColumn("case", ((F.col("flips") - forgotten) % 2).cast("int"))
     n_records = F.get("n_ends", "case") - F.get("n_blank", "case") * int(width > 1)
     spans = cased.select(
         "file",
@@ -137,13 +173,14 @@ def _distinct_names(header: list[str], taken: str | None) -> list[str]:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, record_no: str | None = None, range_bytes: int = SPLIT_BYTES
+    spark: SparkSession, path: str, record_no: str | None = None, range_bytes: int = SPLIT_BYTES, strict: bool = True
 ) -> DataFrame:
     """The records of a UTF-8 file, or of a folder of files with equal headers, as columns of text.
 
     Records may end in LF or CRLF, and everything within quotes is kept exactly. ``record_no`` names a first column
-    that counts each file's records from 1. A stray quote or a wrong number of fields is an error. A compressed file
-    cannot be cut, and goes to one task.
+    that counts each file's records from 1. A wrong number of fields is an error. So is a quote within a field if
+    ``strict``; otherwise it is read as Python's ``csv`` module reads it. A compressed file cannot be cut, and goes to
+    one task.
     """
     ranges, survey_schema = byte_ranges(spark, path, MIN_RANGE_BYTES, range_bytes), StructType.fromDDL(_SURVEY)
     arrow_schema = to_arrow_schema(survey_schema)
@@ -159,8 +196,8 @@ def read_csv_text(
     width, names = len(headers[0]), [f"c{number}" for number in range(len(headers[0]))]
 
     def parse_span(file: str, start: int, stop: int | None, first_no: int) -> Iterator[pa.RecordBatch]:
-        for records in _whole_records(_read(file, start, stop)):
-            fields = _fields(records if first_no else records.removeprefix(codecs.BOM_UTF8), width)
+        for records in _whole_records(file, start, stop):
+            fields = _fields(records, width, strict)
             columns = [fields.take(np.arange(number, len(fields), width)) for number in range(width)]
             numbers = first_no + np.arange(len(columns[0]))
             yield pa.record_batch([numbers, *columns], ["number", *names]).slice(0 if first_no else 1)

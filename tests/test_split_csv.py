@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.plans.storage import exports
-from tallymill.sources import split_csv
+from tallymill.sources import inferred_csv, split_csv
 from tallymill.sources.csv_files import write_csv
 from tallymill.sources.split_csv import read_csv_text
 from tests.support import assert_rows, metrics_of, plan_of, rows_of
@@ -40,6 +40,17 @@ def test_it_does_not_matter_where_a_file_is_cut(spark, tmp_path, monkeypatch, wi
     assert_rows(read, [(number, *record) for number, record in enumerate(records, 1)])
 
 
+@pytest.mark.parametrize(("range_bytes", "read_bytes"), [(3, 64), (101, 7)])
+def test_stray_quotes_can_be_read_wherever_a_file_is_cut(spark, tmp_path, monkeypatch, range_bytes, read_bytes):
+    monkeypatch.setattr(split_csv, "READ_BYTES", read_bytes)
+    fields = ['5" disk', '3"', 'a""b', ' "x', '"a"b"c', '"\n"', '"a,\n,"', '"""\n"""', '"\n1,2,3\n4"', '""', "", "7"]
+    pick = random.Random(range_bytes)
+    text = "a,b,c\n" + "".join(",".join(pick.choices(fields, k=3)) + pick.choice(["\n", "\r\n"]) for _ in range(200))
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    expected = [(number, *record) for number, record in enumerate(csv.reader(io.StringIO(text, newline="")))]
+    assert_rows(read_csv_text(spark, f"{tmp_path}/a.csv", "number", range_bytes, strict=False), expected[1:])
+
+
 def test_one_file_is_read_by_many_tasks_and_no_record_is_shuffled(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(spelled([["a", "b", "c"], *random_records(30_000, 3)]).encode())
     read = read_csv_text(spark, str(tmp_path))
@@ -97,3 +108,23 @@ def test_one_file_is_stored_with_types_and_positions(spark, tmp_path):
 def test_the_empty_fields_of_a_single_column_count_as_missing(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n\n1\n\n""\n2\n')
     assert_rows(exports.load_csv_folder(spark, str(tmp_path)), [("n", 1, "bigint", 2, 2, 1.0, 2.0, None)])
+
+
+@pytest.mark.parametrize(
+    ("last", "kinds", "values", "passes"),
+    [
+        ("2,3,,", "bigint double timestamp_ntz string", (2, 3.0, None, None), 1),
+        (f"{2**63},1e3,,7", "double double timestamp_ntz bigint", (2.0**63, 1000.0, None, 7), 2),
+        (" 2,1d,2023-02-29 00:00:00,", "string string string string", (" 2", "1d", "2023-02-29 00:00:00", None), 2),
+    ],
+)
+def test_one_pass_unless_a_late_record_changes_a_type(spark, tmp_path, monkeypatch, last, kinds, values, passes):
+    # Any span may be read first, so fewer values propose than the shortest span holds.
+    monkeypatch.setattr(inferred_csv, "PROPOSING_VALUES", 100)
+    (tmp_path / "a.csv").write_text("a,b,c,d\n" + "01,1.50,2024-02-29 00:00:00,\n" * 9999 + last)
+    stored = exports.load_csv_file(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out")
+    assert [kind for _, kind in stored.dtypes[1:]] == kinds.split()
+    assert_rows(stored.where("record_no = 10000"), [(10_000, *values)])
+    assert stored.where("a = '01' AND b = '1.50'").count() == 9999
+    assert metrics_of(tmp_path / "out")["passes"] == passes
+    assert not list(tmp_path.glob("out/*/_draft*"))
