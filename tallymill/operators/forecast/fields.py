@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.execution import materialize
 from tallymill.functions.columns import quoted
 from tallymill.functions.numeric import finite, is_finite
 from tallymill.functions.weather import celsius, fahrenheit, hectopascals, height_metres, signed_longitude
@@ -100,9 +101,11 @@ def side_by_side(grid: DataFrame, **fields: Field) -> DataFrame:
 def with_totals(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Put aggregates over a run or step on each of its rows.
 
-    A window would pull the whole run through one task, and so would a shuffle for a join.
+    A window would pull the whole run through one task, and so would a shuffle for a join. The rows are stored first,
+    so that the archive behind them is read and shuffled once.
     """
-    return rows.join(broadcast_if_few(rows.groupBy(*by).agg(*aggregates)), list(by))
+    stored = materialize(rows)
+    return stored.join(broadcast_if_few(stored.groupBy(*by).agg(*aggregates)), list(by))
 
 
 def at_nearest_level(grid: DataFrame, wanted: Field) -> DataFrame:
