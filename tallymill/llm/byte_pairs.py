@@ -4,19 +4,20 @@ A split pattern cuts each text into pieces that no token crosses. The distinct p
 by the tree reduction of :mod:`tallymill.llm.merge_tree`, so an unbroken piece of n bytes takes about log n steps.
 Every row is handled by itself, and nothing is shuffled.
 
-Which characters are letters or digits comes from the Unicode tables of the ``regex`` package. A character that is
-newer than the tables of a given ``tiktoken`` release may be split differently there.
+The ``regex`` package does the splitting. Its Unicode tables are ahead of those in the tokenizer libraries, so a letter
+or digit that ``tokenizers`` does not know yet is split as the unassigned character that it is there.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import Words, as_lists, bounded, offsets_of, texts_of
+from tallymill.llm.batches import Words, as_lists, bounded, bytes_of, offsets_of, texts_of
 from tallymill.llm.documents import doc_id, on_all_cores, text_or_empty
 from tallymill.llm.merge_tree import Ragged, Vocabulary
 
@@ -25,12 +26,32 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 DECODE_IDS = 1 << 17
 
+_LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
+_UNASSIGNED = "\uffff"
+
+
+def _too_new(pieces: pa.Array) -> str:
+    """The characters of the pieces that only ``regex`` takes for letters or digits."""
+    data = bytes_of(pieces)[0]
+    present = "".join(set(data[data > 0x7F].tobytes().decode()))
+    without_known = tokenizers.normalizers.Replace(tokenizers.Regex(_LETTERS_AND_DIGITS), "")
+    return without_known.normalize_str("".join(regex.findall(_LETTERS_AND_DIGITS, present)))
+
 
 def _pieces(texts: pa.Array, pattern: str) -> Words:
     splitter = regex.compile(pattern)
-    found = (splitter.findall(text.as_py().decode(errors="replace")) for text in texts)
-    lists = pa.array(found, pa.large_list(pa.large_string()), size=len(texts))
-    return Words.of(lists.values, lists.offsets.to_numpy())
+
+    def split_by(split: Callable[[str], list[str]]) -> Words:
+        found = (split(text.as_py().decode(errors="replace")) for text in texts)
+        lists = pa.array(found, pa.large_list(pa.large_string()), size=len(texts))
+        return Words.of(lists.values, lists.offsets.to_numpy())
+
+    def with_stand_ins(text: str) -> list[str]:
+        return [text[slice(*match.span())] for match in splitter.finditer(text.translate(stand_ins))]
+
+    pieces = split_by(splitter.findall)
+    stand_ins = dict.fromkeys(map(ord, _too_new(pieces.distinct)), _UNASSIGNED)
+    return split_by(with_stand_ins) if stand_ins else pieces
 
 
 def _decoded(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.Array:

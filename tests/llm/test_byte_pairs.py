@@ -4,7 +4,7 @@ import base64
 import hashlib
 import random
 import unicodedata
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -74,6 +74,15 @@ def test_odd_texts_give_the_ids_of_the_library(corpus, prose, name):
     assert_rows(byte_pairs.decode(encoded, locate(name)), [(doc_id, (text or "").encode()) for doc_id, text in rows])
 
 
+def test_every_character_is_split_as_by_the_library(corpus):
+    # The contraction is one token after a letter or digit, and is torn apart after anything else.
+    codes = [code for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    rows = list(enumerate("".join(f"{chr(code)}'s" for code in some) for some in batched(codes, 4096)))
+    encoded, encoding = byte_pairs.encode(corpus(rows), locate(jobs.BYTE_RANKS)), library()
+    ids = dict(zip(*encoded.toArrow().to_pydict().values()))
+    assert [doc_id for doc_id, text in rows if ids[doc_id] != encoding.encode_ordinary(text)] == []
+
+
 def test_decoding_cut_characters_and_unknown_ids(frame):
     half, schema = library().encode_ordinary("👩")[:1], "doc_id bigint, ids array<bigint>"
     decoded = byte_pairs.decode(frame([(1, half), (2, None)], schema), locate(jobs.BYTE_RANKS))
