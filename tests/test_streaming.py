@@ -1,15 +1,18 @@
 """Streaming jobs end in the same tables wherever they are stopped, and keep no more than they need."""
 
+import gc
 import pickle
 import random
 from collections import Counter, defaultdict, deque
 from datetime import datetime, timedelta
 from itertools import count
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 
 from tallymill.plans.streams import live_tables, running_summaries
 from tallymill.sources import files
@@ -163,6 +166,32 @@ def test_the_state_gets_only_the_tail_of_a_frequent_key():
     assert len(reduced) == 3 and kept == [0, 1, *range(29_996, 30_000)]
 
 
+def test_a_worker_does_not_pile_up_the_state_of_new_keys(feed, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    monkeypatch.setattr("tallymill.streaming.target.parallelism", lambda spark: 1)
+    apply = GroupedData.applyInPandasWithState
+
+    def watched_apply(groups, function, *arguments):
+        calls, counts = [], []
+
+        def watched(key, frames, state):
+            if len(calls) % 100 == 0:
+                gc.collect()
+                counts.append(n_frames := sum(type(held) is pd.DataFrame for held in gc.get_objects()))
+                if n_frames - counts[0] > 60:
+                    raise MemoryError(f"{n_frames} frames are held after {len(calls)} keys")
+            calls.append(key)
+            return function(key, frames, state)
+
+        return apply(groups, watched, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", watched_apply)
+    events = [(seq, None, seq, None, None, None, None, None, 2.0) for seq in range(301)]
+    feed(events, sliding.keep_sliding_stats, "user_id", "seq", "value", 5)
+    expected = [(seq, seq, 1, 2.0, 2.0, 2.0) for seq in range(301)]
+    assert_rows(feed.target.batches(sliding.WINDOW_STATS).drop("batch_id"), expected)
+
+
 def test_the_windows_of_a_frequent_key_are_shared_among_tasks(feed, tmp_path, tiny_blocks):
     feed(map(event, range(400)), sliding.keep_sliding_stats, "user_id", "seq", "value", 5)
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"job/{sliding.WINDOW_STATS}/*/*.parquet")]
