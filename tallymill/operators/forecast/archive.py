@@ -1,14 +1,19 @@
 """Grid tables in plain, partitioned Parquet that are fed from forecast messages."""
 
+import math
+from collections.abc import Sequence
+
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.execution import ScratchTable
 from tallymill.functions.numeric import finite
 from tallymill.functions.weather import NODES_PER_DEGREE, run_label, signed_longitude
-from tallymill.operators.forecast.fields import GRID_KEY, STEP, Box
-from tallymill.operators.forecast.messages import newest, unpack
-from tallymill.operators.joins import broadcast_if_few, lookup_join
+from tallymill.operators.forecast.fields import FIELD, GRID_KEY, STEP, Box
+from tallymill.operators.forecast.messages import VALUES_PER_TASK, is_whole, newest, tasks_for_values, unpack
+from tallymill.operators.joins import broadcast_if_few, join_groups, lookup_join
 from tallymill.sources import files
 from tallymill.sources.parquet import read_parquet, write_once, write_parquet
 from tallymill.sources.tables import SCHEMAS
@@ -32,6 +37,24 @@ def _within(column: str, intervals: DataFrame) -> Column:
     return F.col(column).between(low, high)
 
 
+def _shared_by_run(rows: DataFrame, n_values: Column, together: Sequence[str]) -> DataFrame:
+    """Share rows of ``n_values`` each evenly among tasks, ahead of a write by run, which sorts all that a task has.
+
+    The runs are laid end to end, and a hash of ``together`` places each row within its run. So a large run gets many
+    tasks and small runs share one, which keeps the files few. Only the size of each run passes through the driver.
+    """
+    per_run = rows.groupBy("run_time").agg(F.greatest(F.sum(n_values), F.lit(1)).alias("_size"))
+    spark, sizes = rows.sparkSession, per_run.toArrow()
+    if (total := sum(sizes["_size"].to_pylist())) <= VALUES_PER_TASK:
+        return rows
+    ends = sizes.append_column("_end", pc.cumulative_sum(sizes["_size"]))
+    runs = spark.createDataFrame(ends, StructType([*per_run.schema]).add("_end", "long"))
+    n_tasks = tasks_for_values(spark, total)
+    task = F.expr(f"int((_end - 1 - pmod(xxhash64({', '.join(together)}), _size)) div {math.ceil(total / n_tasks)})")
+    placed = join_groups(rows, F.broadcast(runs), ["run_time"], "left").select(*rows.columns, task.alias("_task"))
+    return placed.repartitionById(n_tasks, "_task").drop("_task")
+
+
 class ForecastArchive:
     """The current value of every step, field and node.
 
@@ -44,12 +67,16 @@ class ForecastArchive:
 
     def seed(self, grid: DataFrame) -> None:
         """Start the archive from a grid table, unless it has been started already."""
-        rows = grid.select(*GRID_KEY, finite("value").alias("value"), F.expr("bigint(NULL) AS message_id"))
+        if files.exists(self._spark, self._values):
+            return
+        shared = _shared_by_run(grid, F.lit(1), ["step_h", *FIELD, "lat"])
+        rows = shared.select(*GRID_KEY, finite("value").alias("value"), F.expr("bigint(NULL) AS message_id"))
         write_once(rows.withColumn("run", run_label()), self._values, partition_by=["run"])
 
     def merge(self, messages: DataFrame) -> None:
         """Apply whole messages. Only the folders of their runs change, and nothing stored is read."""
-        rows = unpack(messages).withColumn("run", run_label())
+        shared = _shared_by_run(messages.where(is_whole()), F.array_size("vals"), ["message_id"])
+        rows = unpack(shared).withColumn("run", run_label())
         rows.write.parquet(self._values, mode="append", partitionBy="run")
 
     def catch_up(self, feed: DataFrame) -> None:
@@ -72,7 +99,10 @@ class ForecastArchive:
         new.release()
 
     def read(self) -> DataFrame:
-        """The grid rows with their ``message_id``. A filter on run, step, field or node reaches the scan."""
+        """The grid rows with their ``message_id``. A filter on run, step, field or node reaches the scan.
+
+        The call itself reads only the row counts in the files' footers.
+        """
         return newest(read_parquet(self._spark, self._values, _VALUES))
 
 
@@ -108,5 +138,5 @@ def extract_region(
         if missing := {name: run for name, run in page.items() if not files.exists(spark, f"{path}/{name}")}:
             file_steps(missing)
         reached = max(page)
-    stored = read_parquet(spark, path, nodes_of(candidates).withColumns(labels).schema).drop(*labels)
+    stored = read_parquet(spark, path, nodes_of(candidates.limit(0)).withColumns(labels).schema).drop(*labels)
     return stored.join(broadcast_if_few(steps), STEP, "left_semi")

@@ -4,13 +4,26 @@
 east and then north to south. Where messages overlap, the one with the highest ``message_id`` holds.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.execution import parallelism
 from tallymill.functions.numeric import finite
 from tallymill.functions.weather import NODES_PER_DEGREE
 from tallymill.operators.forecast.fields import FIELD, GRID_KEY, STEP
 
+VALUES_PER_TASK = 1_000_000
+
+
+def tasks_for_values(spark: SparkSession, n_values: int) -> int:
+    """One task per core, or as many more as keep each to ``VALUES_PER_TASK``.
+
+    Sizes in bytes are no guide: a value with its key takes a few bytes in a file and over a hundred in a task's memory.
+    """
+    return max(parallelism(spark), math.ceil(n_values / VALUES_PER_TASK))
+
 
 def is_whole() -> Column:
     """Whether a message holds as many values as its header says. Never null."""
@@ -39,7 +52,9 @@ def unpack(messages: DataFrame) -> DataFrame:
 def newest(rows: DataFrame) -> DataFrame:
     """One row per step, field and node: the newest message's, even if its value is missing.
 
-    Rows without a ``message_id`` are older than any message.
+    Rows without a ``message_id`` are older than any message. The rows are counted now, to size the tasks. They are
+    shuffled before they are grouped, because few share a key and a scan would only hold its whole split in memory.
     """
+    shared = rows.repartition(tasks_for_values(rows.sparkSession, rows.count()), *GRID_KEY)
     value = F.max_by("value", F.coalesce("message_id", F.lit(-(2**63))))
-    return rows.groupBy(*GRID_KEY).agg(value.alias("value"), F.max("message_id").alias("message_id"))
+    return shared.groupBy(*GRID_KEY).agg(value.alias("value"), F.max("message_id").alias("message_id"))

@@ -34,6 +34,13 @@ def tiny_blocks(monkeypatch):
     monkeypatch.setattr(ordering, "TARGET_TASK_ROWS", 25)
 
 
+@pytest.fixture
+def tiny_forecast_tasks(monkeypatch):
+    """Give a task 200 forecast values, so that a few thousand need more tasks than there are cores."""
+    for module in ("archive", "messages"):
+        monkeypatch.setattr(f"tallymill.operators.forecast.{module}.VALUES_PER_TASK", 200, raising=False)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     """A folder of small input tables full of edge values."""

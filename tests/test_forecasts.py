@@ -8,6 +8,7 @@ from itertools import count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.operators import joins
 from tallymill.operators.forecast.archive import ForecastArchive, extract_region
@@ -57,6 +58,30 @@ def test_a_late_message_changes_only_its_run(spark, awkward_dir, tmp_path, late_
     assert_rows(archive.read(), newest(unpack(feed)))
 
 
+def test_no_task_holds_a_whole_split_of_the_archive(spark, frame, tmp_path, tiny_forecast_tasks):
+    large, *small = (datetime(2025, 1, day) for day in range(1, 12))
+    field = (0, "t", "surface", 0)
+    grid = [(large, *field, row / 4, column / 4, 1.0) for row in range(300) for column in range(10)]
+    grid += [(run, *field, row / 4, 0.0, 1.0) for run in small for row in range(20)]
+    feed = [(row, large, large, *field, row / 4, 0.0, 1, 5, [2.0] * 5) for row in range(300)]
+    archive = ForecastArchive(spark, str(tmp_path))
+    archive.seed(frame(grid, SCHEMAS["forecast_grid"]).coalesce(1))
+    archive.merge(frame(feed, SCHEMAS["forecast_messages"]).coalesce(1))
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("values/*/*.parquet")) < 400
+    assert len(list(tmp_path.glob("values/run=20250102T0000/*.parquet"))) <= 2
+    assert max(Counter(rows_of(archive.read().select(F.spark_partition_id()))).values()) < 400
+    expected = [
+        (run, *field, lat, lon, *((2.0, int(4 * lat)) if run == large and lon <= 1 else (1.0, None)))
+        for run, *_, lat, lon, _ in grid
+    ]
+    assert_rows(archive.read(), expected)
+
+
+def test_awkward_messages_survive_being_shared_among_tasks(spark, awkward_dir, tiny_forecast_tasks):
+    job = ingest.forecast_archive_upsert
+    assert assert_matches_sql(job(spark, awkward_dir), awkward_dir, expected_sql(job).read_text()) > 400
+
+
 def test_applied_ids_are_kept_as_intervals(spark, frame, tmp_path):
     def feed(ids):
         tile = (datetime(2025, 1, 1), datetime(2025, 1, 1), 0, "t", "surface", 0, 1.0, 1.0, 1, 1)
