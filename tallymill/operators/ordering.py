@@ -27,7 +27,8 @@ BLOCK = "_block"
 
 MIN_TASKS = 2
 MIN_TASK_ROWS = 256
-TARGET_TASK_ROWS = 4_000_000
+# Stacked windows hold a task's rows once per sort, at some 350 bytes a row in all.
+TARGET_TASK_ROWS = 1_000_000
 MAX_TASKS = 1 << 16
 MAX_BLOCKS = 1 << 17
 SAMPLES_PER_TASK = 128

@@ -9,8 +9,8 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators import windows
-from tallymill.operators.ordering import BLOCK, OrderedBlocks, RowIndex, with_position, with_slice
+from tallymill.operators import ordering, windows
+from tallymill.operators.ordering import BLOCK, TARGET_TASK_ROWS, OrderedBlocks, RowIndex, with_position, with_slice
 from tests.support import INF, NAN, assert_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("tiny_blocks")
@@ -112,6 +112,13 @@ def test_an_outlier_leaves_no_trace(frame):
     assert rows_of(means) == [(1.0,)]
 
 
+def test_a_long_table_gets_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TARGET_TASK_ROWS", TARGET_TASK_ROWS)
+    monkeypatch.setattr(ordering, "parallelism", lambda spark: 2)
+    table = spark.range(8_000_000).selectExpr("id % 1000 AS key", "id", "double(id) AS value")
+    assert windows.sliding_stats(table, "value", 100, ["id"], ["key"]).rdd.getNumPartitions() >= 8
+
+
 def test_sliding_rows_are_shuffled_once(frame):
     plan = plan_of(windows.sliding_stats(frame(make_rows(200), SCHEMA), "value", 1000, ["seq"], ["key"]))
     assert plan.split("BroadcastExchange")[0].count("Exchange") == 1
