@@ -270,6 +270,16 @@ def test_broken_messages_are_quarantined(spark, awkward_dir, tmp_path):
     assert quarantine.where("reason IS NOT NULL").count() == sum(step.n_rejected for step in steps) > 0
 
 
+def test_one_file_of_messages_is_unpacked_by_many_tasks(spark, tmp_path, tiny_forecast_tasks):
+    run = datetime(2025, 1, 1)
+    tiles = [(row, run, run, 0, "t", "isobaricInhPa", 500, row / 4, 0.0, 1, 10, [250.0] * 10) for row in range(300)]
+    write_table(tmp_path, "forecast_messages", tiles)
+    steps = live_tables.stream_forecast_ingest(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_rows(steps, [(run, 0, 300, 0, 3000, 250.0)])
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob(f"job/{tables.ARCHIVE}/values/*/*.parquet")]
+    assert sum(sizes) == 3000 and max(sizes) < 400
+
+
 @pytest.mark.parametrize("lateness, n_first_hour", [(None, 2), ("1 day", 1)])
 def test_a_running_job_revises_windows_up_to_its_watermark(spark, tmp_path, lateness, n_first_hour):
     early, late = datetime(2024, 3, 31, 2), datetime(2024, 4, 9)
