@@ -3,8 +3,8 @@
 The rows, ordered by ``(*by, *order)``, are cut into consecutive blocks at sampled keys. Work inside a block is an
 ordinary window. What a block needs from the blocks before it comes from a table of per-block totals, which has at
 most two rows per block, because only a group that holds a cut can span blocks. A huge group thus becomes many
-blocks, while small groups share one. If no group exceeds a task's share, none is cut: whole groups are hashed into
-blocks, and the table of totals is empty and drops out of the plan.
+blocks, while small groups share one. If no group exceeds a task's share, and hashing crowds no task, none is cut: whole
+groups are hashed into blocks, and the table of totals is empty and drops out of the plan.
 
 The cuts are literals in the plan. A row's block never depends on the partitioning, nothing has to be stored, and
 lost tasks can be run again. The key columns are read more than once, so the input must be deterministic.
@@ -72,7 +72,9 @@ class OrderedBlocks:
         self.n_tasks = self._tasks(n_rows)
         n_blocks = self.n_tasks * per_task
         largest_group = max(Counter(row.group_hash for row in sample).values(), default=0)
-        if largest_group * self.n_tasks <= len(sample):
+        fullest_task = max(Counter(row.group_hash % n_blocks // per_task for row in sample).values(), default=0)
+        is_crowded = fullest_task * n_rows > 2 * TARGET_TASK_ROWS * len(sample)
+        if largest_group * self.n_tasks <= len(sample) and not is_crowded:
             self._cuts, self._cut_groups = [], set()
             self.rows = df.withColumn(BLOCK, F.pmod(self._group_hash, n_blocks).cast("int"))
         else:

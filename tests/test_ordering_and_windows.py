@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby
 from operator import itemgetter
@@ -138,6 +139,18 @@ def test_sliding_time_mean(frame, keyed, length):
     assert_rows(windows.sliding_time_mean(table, "value", "time", length, ["key"] * keyed), expected)
 
 
+def test_periods_that_hash_alike_do_not_crowd_one_task(spark, frame, monkeypatch):
+    monkeypatch.setattr(ordering, "TARGET_TASK_ROWS", 250)
+    monkeypatch.setattr(ordering, "parallelism", lambda spark: 2)
+    keys = rows_of(spark.range(1000).where("pmod(xxhash64(id, 0L), 8) = 0").limit(20))
+    rows = [(key, datetime(1970, 1, 1, 0, minute), float(minute)) for (key,) in keys for minute in range(50)]
+    table = frame(rows, "key bigint, time timestamp_ntz, value double")
+    means = windows.sliding_time_mean(table, "value", "time", timedelta(hours=1), ["key"])
+    found = rows_of(means.withColumn("task", F.spark_partition_id()))
+    assert_rows([row[:-1] for row in found], [(*row, int(row[2]) + 1, row[2] / 2) for row in rows])
+    assert max(Counter(task for *_, task in found).values()) <= 500
+
+
 def test_windows_must_have_a_size(frame):
     with pytest.raises(ValueError):
         windows.sliding_stats(frame([], SCHEMA), "value", 0, ["seq"])
