@@ -16,6 +16,7 @@ from tallymill.operators.forecast.messages import VALUES_PER_TASK, is_whole, new
 from tallymill.operators.joins import broadcast_if_few, join_groups, lookup_join
 from tallymill.sources import files
 from tallymill.sources.parquet import read_parquet, write_once, write_parquet
+from tallymill.sources.splits import one_split_per_task
 from tallymill.sources.tables import SCHEMAS
 
 STEPS_PER_COMMIT = 500
@@ -55,6 +56,11 @@ def _shared_by_run(rows: DataFrame, n_values: Column, together: Sequence[str]) -
     return placed.repartitionById(n_tasks, "_task").drop("_task")
 
 
+def _unpack_evenly(messages: DataFrame) -> DataFrame:
+    """The grid rows of the whole messages, which are shared among tasks while they are still packed."""
+    return unpack(_shared_by_run(messages.where(is_whole()), F.array_size("vals"), ["message_id"]))
+
+
 class ForecastArchive:
     """The current value of every step, field and node.
 
@@ -75,8 +81,7 @@ class ForecastArchive:
 
     def merge(self, messages: DataFrame) -> None:
         """Apply whole messages. Only the folders of their runs change, and nothing stored is read."""
-        shared = _shared_by_run(messages.where(is_whole()), F.array_size("vals"), ["message_id"])
-        rows = unpack(shared).withColumn("run", run_label())
+        rows = _unpack_evenly(messages).withColumn("run", run_label())
         rows.write.parquet(self._values, mode="append", partitionBy="run")
 
     def catch_up(self, feed: DataFrame) -> None:
@@ -101,9 +106,10 @@ class ForecastArchive:
     def read(self) -> DataFrame:
         """The grid rows with their ``message_id``. A filter on run, step, field or node reaches the scan.
 
-        The call itself reads only the row counts in the files' footers.
+        The call itself reads only the row counts in the files' footers. A file holds at most what one task wrote, so
+        each gets a task of its own: packed by their bytes, dozens would share one.
         """
-        return newest(read_parquet(self._spark, self._values, _VALUES))
+        return newest(one_split_per_task(self._spark, lambda own: read_parquet(own, self._values, _VALUES)))
 
 
 def extract_region(
@@ -121,7 +127,8 @@ def extract_region(
     steps = ScratchTable(candidates.select(*STEP).distinct()).rows
 
     def nodes_of(chosen: DataFrame) -> DataFrame:
-        return newest(unpack(chosen).where(box.contains())).withColumn("lon", signed_longitude()).drop("message_id")
+        nodes = newest(_unpack_evenly(chosen).where(box.contains()))
+        return nodes.withColumn("lon", signed_longitude()).drop("message_id")
 
     def file_steps(run_of_folder: dict[str, str]) -> None:
         # The range of runs is implied by the steps, but unlike them it lets the scan skip data.

@@ -54,7 +54,9 @@ def newest(rows: DataFrame) -> DataFrame:
 
     Rows without a ``message_id`` are older than any message. The rows are counted now, to size the tasks. They are
     shuffled before they are grouped, because few share a key and a scan would only hold its whole split in memory.
+    Both halves of Spark's aggregation then run in one task, so every row counts twice. The rows should arrive in
+    tasks of bounded size, since a shuffle into many partitions sorts all that a task sends.
     """
-    shared = rows.repartition(tasks_for_values(rows.sparkSession, rows.count()), *GRID_KEY)
+    shared = rows.repartition(tasks_for_values(rows.sparkSession, 2 * rows.count()), *GRID_KEY)
     value = F.max_by("value", F.coalesce("message_id", F.lit(-(2**63))))
     return shared.groupBy(*GRID_KEY).agg(value.alias("value"), F.max("message_id").alias("message_id"))

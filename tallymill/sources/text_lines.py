@@ -4,38 +4,17 @@ Spark's own header option passes over blank lines to find a header, and its line
 the rows of a task. If every task reads a single split, a file's first line is row 0 of the split at byte 0.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.execution import SMALLEST_SPLIT_BYTES, estimated_bytes, parallelism
-
-_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
-_OPEN_COST = "spark.sql.files.openCostInBytes"
+from tallymill.sources.splits import one_split_per_task
 
 # The bits of monotonically_increasing_id that count a task's rows.
 _ROW_BITS = 2**33 - 1
 
 
-def _one_split_per_task(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
-    """A scan for which opening a file costs as much as a full split, so that Spark never packs two into a task.
-
-    A scan takes these settings from the session that made it. So it is made in a copy of the session and then
-    handed back, and the caller's other scans stay as they are.
-    """
-    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    source, size = scan(own), spark._jconf.filesMaxPartitionBytes()
-    if not source.isStreaming:
-        size = min(size, max(estimated_bytes(source.select("value")) // parallelism(spark) + 1, SMALLEST_SPLIT_BYTES))
-    for name in (_SPLIT_SIZE, _OPEN_COST):
-        own.conf.set(name, size)
-    own.conf.unset("spark.sql.files.maxPartitionNum")
-    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(spark._jsparkSession, source._jdf.queryExecution().analyzed()), spark)
-
-
 def _text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     lines = reader.text(path, lineSep="\n")
     return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split_start", "value")
@@ -50,10 +29,14 @@ def after_first_lines(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file`` and ``line``, without its LF or CRLF, for all lines of all files under ``path`` but their first."""
-    return after_first_lines(_one_split_per_task(spark, lambda own: _text(own.read, path)))
+
+    def share_of_a_core(text: DataFrame) -> int:
+        return max(estimated_bytes(text.select("value")) // parallelism(spark) + 1, SMALLEST_SPLIT_BYTES)
+
+    return after_first_lines(one_split_per_task(spark, lambda own: _text(own.read, path), share_of_a_core))
 
 
 def stream_text(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """The text of the files that arrive in a folder. Spark numbers the rows of a batch, but not those of a stream."""
     limit = {"maxFilesPerTrigger": files_per_batch}
-    return _one_split_per_task(spark, lambda own: _text(own.readStream.options(**limit), path))
+    return one_split_per_task(spark, lambda own: _text(own.readStream.options(**limit), path))

@@ -1,12 +1,16 @@
 """The Spark session that all tests share."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.operators import ordering
+from tallymill.operators.forecast.messages import newest
 from tallymill.sources.tables import SCHEMAS
 from tests.awkward_tables import as_arrow, write_awkward_tables, write_table
-from tests.support import data_dir
+from tests.support import data_dir, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +45,21 @@ def tiny_forecast_tasks(monkeypatch):
         monkeypatch.setattr(f"tallymill.operators.forecast.{module}.VALUES_PER_TASK", 200, raising=False)
 
 
+@pytest.fixture
+def forecast_task_rows(monkeypatch, tiny_forecast_tasks):
+    """Two lists that gather the rows per task before and after the archive picks each node's newest value."""
+    before, after = [], []
+
+    def watched(rows):
+        picked = newest(rows)
+        for sizes, side in ((before, rows), (after, picked)):
+            sizes.extend(Counter(rows_of(side.select(F.spark_partition_id()))).values())
+        return picked
+
+    monkeypatch.setattr("tallymill.operators.forecast.archive.newest", watched)
+    return before, after
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     """A folder of small input tables full of edge values."""

@@ -77,6 +77,16 @@ def test_no_task_holds_a_whole_split_of_the_archive(spark, frame, tmp_path, tiny
     assert_rows(archive.read(), expected)
 
 
+def test_a_region_is_unpacked_in_bounded_tasks(spark, frame, tmp_path, forecast_task_rows):
+    run, field = datetime(2025, 1, 1), (0, "t", "surface", 0)
+    feed = [(row, run, run, *field, row / 4, 0.0, 1, 10, [2.0] * 10) for row in range(300)]
+    messages = frame(feed, SCHEMAS["forecast_messages"]).coalesce(1)
+    region = extract_region(messages, str(tmp_path), Box(0, 90, 0, 10), "true")
+    assert_rows(region, [(run, *field, row / 4, column / 4, 2.0) for row in range(300) for column in range(10)])
+    unpacked, _ = forecast_task_rows
+    assert sum(unpacked) == 3000 and max(unpacked) < 400
+
+
 def test_awkward_messages_survive_being_shared_among_tasks(spark, awkward_dir, tiny_forecast_tasks):
     job = ingest.forecast_archive_upsert
     assert assert_matches_sql(job(spark, awkward_dir), awkward_dir, expected_sql(job).read_text()) > 400

@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import GroupedData
 
+from tallymill.execution import session_settings
 from tallymill.plans.streams import live_tables, running_summaries
 from tallymill.sources import files
 from tallymill.sources.tables import SCHEMAS, table_path
@@ -280,6 +281,17 @@ def test_one_file_of_messages_is_unpacked_by_many_tasks(spark, tmp_path, tiny_fo
     assert sum(sizes) == 3000 and max(sizes) < 400
 
 
+def test_ingested_values_are_read_back_in_bounded_tasks(spark, tmp_path, forecast_task_rows):
+    run = datetime(2025, 1, 1)
+    tiles = [(row, run, run, 0, "t", "isobaricInhPa", 500, row / 4, 0.0, 1, 10, [250.0] * 10) for row in range(300)]
+    write_table(tmp_path, "forecast_messages", tiles)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        assert_rows(live_tables.stream_forecast_ingest(spark, str(tmp_path)), [(run, 0, 300, 0, 3000, 250.0)])
+    scanned, grouped = forecast_task_rows
+    assert sum(scanned) == 3000 and max(scanned) < 400
+    assert sum(grouped) == 3000 and max(grouped) < 150
+
+
 @pytest.mark.parametrize("lateness, n_first_hour", [(None, 2), ("1 day", 1)])
 def test_a_running_job_revises_windows_up_to_its_watermark(spark, tmp_path, lateness, n_first_hour):
     early, late = datetime(2024, 3, 31, 2), datetime(2024, 4, 9)
