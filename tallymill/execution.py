kernel_cross_predict: collect kernel rows in bounded tasks

Symptom: Predicting from the stored kernel spilled to disk on large point tables.
Evidence: collect_list sorts all that a task has, on both sides of the shuffle; for 198,400 points a scan task already held 369 MB and a final task 86 MB, and both grew with the input.
Fix: Store the kernel in files of a million values and scan each in its own task, collect two plain lists in place of a list of pairs, and repartition by point when the session has too few shuffle partitions for the kernel.
Effect: at 1 GB of input CPU 670 -> 458 s, shuffle 2.85 -> 1.99 GB, spill 2.24 -> 0.00 GB, read 1.87 -> 1.86 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2323 -> 1609 s, shuffle 17.06 -> 11.92 GB, spill 14.77 -> 0.00 GB, read 11.22 -> 11.14 GB, longest task 57 -> 45 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 656 -> 451 s, shuffle 2.85 -> 1.99 GB, spill 2.57 -> 0.00 GB, read 1.87 -> 1.86 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -35,6 +35,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, int | str]) ->
         yield
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, int | str]) -> DataFrame:
+    """The same rows in a copy of their session, for one action that needs other settings than the jobs beside it."""
+    spark = df.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(own._jsparkSession, df._jdf.queryExecution().analyzed()), own)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -8,12 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.execution import parallelism, spread_by
+from tallymill.execution import parallelism, spread_by, with_settings
 from tallymill.functions.vectors import gaussian, squared_distance
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.kernels.sets import PointSets
+from tallymill.sources.parquet import read_parquet, store
+from tallymill.sources.splits import one_split_per_task
 
 TILE_POINTS = 512
+# While rows are collected, a value takes some 150 bytes in the task that scans it, and 17 once it is in a list.
+VALUES_PER_FILE = 1_000_000
+LISTED_VALUES_PER_TASK = 20_000_000
 
 _BLOCK = ["set_id", "left_tile", "right_tile"]
 
@@ -72,6 +77,22 @@ def cross_kernel(
     return pairs.select("left_id", "right_id", value.alias("kernel_value"))
 
 
+def store_matrix(matrix: DataFrame, path: str) -> DataFrame:
+    """Write a matrix and read it back so that its rows can be collected by ``left_id`` in tasks of bounded size.
+
+    Spark collects lists by sorting all that a task has, on both sides of the shuffle. So the files are of bounded
+    size, and each is scanned by a task of its own. If the session has too few shuffle partitions even for the lists,
+    the values are shuffled first, into as many tasks as there are files.
+    """
+    spark = matrix.sparkSession
+    stored = store(with_settings(matrix, {"spark.sql.files.maxRecordsPerFile": VALUES_PER_FILE}), path)
+    values = one_split_per_task(spark, lambda own: read_parquet(own, path, stored.schema))
+    n_files, n_partitions = len(stored.inputFiles()), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_files * VALUES_PER_FILE <= n_partitions * LISTED_VALUES_PER_TASK:
+        return values
+    return values.repartition(n_files, "left_id")
+
+
 def predict_from_matrix(matrix: DataFrame, coefficients: DataFrame, *others: Column) -> DataFrame:
     """``prediction`` per ``left_id``: its kernel values times the ``alpha`` of each training ``point_id``, summed.
 

@@ -13,7 +13,7 @@ from tallymill.functions.numeric import finite
 from tallymill.operators.kernels.arrays import kernel_block, to_matrix
 from tallymill.operators.kernels.exact_ridge import holdout_per_set
 from tallymill.operators.kernels.feature_maps import FOURIER_METHODS, FeatureMap, NystromMap
-from tallymill.operators.kernels.gram import cross_kernel, predict_from_matrix
+from tallymill.operators.kernels.gram import cross_kernel, predict_from_matrix, store_matrix
 from tallymill.operators.kernels.landmarks import holdout_split, landmark_matrix, select_landmarks
 from tallymill.operators.kernels.ridge import RidgeModel, fit_ridge
 from tallymill.plans.kernels.points import (
@@ -133,7 +133,9 @@ def kernel_cross_predict(
     landmarks = spark.createDataFrame(chosen.append_column("alpha", pa.array(alpha)))
     matrix = cross_kernel(usable_points(spark, data_dir), landmarks, bandwidth, DIMENSION)
     with job_folder(spark, output, "cross-kernel") as folder:
-        matrix = store(matrix, f"{folder}/kernel")
+        matrix = store_matrix(matrix, f"{folder}/kernel")
         coefficients = store(landmarks.select("point_id", "alpha").coalesce(1), f"{folder}/coefficients")
-    kernel_row = F.expr("sort_array(collect_list(struct(right_id, kernel_value))).kernel_value AS kernel_row")
-    return predict_from_matrix(matrix, coefficients, kernel_row).withColumnRenamed("left_id", "point_id")
+    # Two plain lists take half the room of one list of pairs. Neither column holds a null here, so they stay in step.
+    lists = (F.collect_list(name).alias(f"{name}s") for name in ("right_id", "kernel_value"))
+    kernel_row = "sort_array(arrays_zip(right_ids, kernel_values)).kernel_values AS kernel_row"
+    return predict_from_matrix(matrix, coefficients, *lists).selectExpr("left_id AS point_id", kernel_row, "prediction")

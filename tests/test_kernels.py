@@ -1,10 +1,13 @@
 """Kernel jobs against dense linear algebra on all points at once."""
 
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.operators.kernels import bandwidth, budget, elimination, sets, tiled_nystrom
 from tallymill.operators.kernels.arrays import kernel_block, solve_ridge
@@ -224,6 +227,47 @@ def test_predictions_from_a_stored_kernel(spark, tables_dir):
     assert_rows(regression.kernel_cross_predict(spark, tables_dir), expected)
 
 
+@pytest.fixture(params=[10**6, 1000], ids=["enough partitions", "too few partitions"])
+def tiny_kernel_files(request, monkeypatch):
+    """Give a file 1,050 kernel values, so that some points have theirs in two files."""
+    for name, value in {"VALUES_PER_FILE": 1050, "LISTED_VALUES_PER_TASK": request.param}.items():
+        monkeypatch.setattr(f"tallymill.operators.kernels.gram.{name}", value, raising=False)
+    return request.param
+
+
+def test_a_stored_kernel_is_collected_in_bounded_tasks(spark, tmp_path, monkeypatch, tiny_kernel_files):
+    x = np.random.default_rng(0).normal(size=(400, 10))
+    write_table(tmp_path, "kernel_points", [(at, 0, None, vec, vec[0]) for at, vec in enumerate(x.tolist())])
+    monkeypatch.setattr(regression, "predict_from_matrix", predict := Mock(wraps=predict_from_matrix))
+    result = regression.kernel_cross_predict(spark, str(tmp_path), output=f"{tmp_path}/out")
+    rows = kernel(x, landmarks := strided(x, 100))
+    alpha = dual_coefficients(kernel(landmarks, landmarks), landmarks[:, 0])
+    assert_rows(result, zip(range(400), rows.tolist(), rows @ alpha))
+    assert plan_of(result).count("Exchange hashpartitioning") == 1
+
+    stored = [pq.read_metadata(path).num_rows for path in published(tmp_path / "out").glob("kernel/*.parquet")]
+    matrix = predict.call_args.args[0]
+    scanned, collected = (Counter(rows_of(df.select(F.spark_partition_id()))) for df in (matrix, result))
+    assert sum(stored) == 40_000 and max(stored) <= 1050
+    assert max(scanned.values()) < 3000 and 100 * max(collected.values()) < 3 * tiny_kernel_files
+    assert result.sparkSession is spark and spark.conf.get("spark.sql.files.maxRecordsPerFile") == "0"
+
+
+def test_points_that_share_an_id_or_lack_one_share_a_kernel_row(spark, tmp_path, settings, tiny_kernel_files):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    x = np.random.default_rng(0).normal(size=(6, 10))
+    points = zip([2, 1, 7, 7, None, None], x.tolist(), [1.0, -1.0, None, None, None, None])
+    unusable = [(8, 0, None, None, 1.0), (9, 0, None, [], 1.0), (10, 0, None, [None] * 10, 1.0)]
+    write_table(tmp_path, "kernel_points", [(point_id, 0, None, vec, y) for point_id, vec, y in points] + unusable)
+    rows = kernel(x, x[[1, 0]])
+    predictions = rows @ dual_coefficients(rows[[1, 0]], [-1.0, 1.0])
+    expected = [
+        (point_id, np.sort(rows[at].T).ravel().tolist(), predictions[at].sum())
+        for point_id, at in {2: [0], 1: [1], 7: [2, 3], None: [4, 5]}.items()
+    ]
+    assert_rows(regression.kernel_cross_predict(spark, str(tmp_path)), expected)
+
+
 def test_spectrum_equals_that_of_the_full_matrix(spark, awkward_dir, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     z = nystrom_features(x := Points(awkward_dir).x, strided(x, 100))
